@@ -27,8 +27,5 @@ def denoised(value: Column | str) -> Column:
 
 
 def all_present(*columns: str) -> Column:
-    """Whether no column is null. Unlike `dropna`, this filter reaches the file scan."""
-    present = F.lit(True)
-    for column in columns:
-        present &= F.col(column).isNotNull()
-    return present
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the file scan."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -18,7 +18,7 @@ from kioskflow.operators.retail.demand import Demand
 from kioskflow.periods import Period
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import tabulate
 
 # Each effect's keys, and the number of average pairs by which it is pulled towards no effect.
 EFFECTS = {
@@ -39,7 +39,7 @@ class RateModel:
 
     def __init__(self, deliveries: DataFrame) -> None:
         issues = F.count_distinct("item_id")
-        pairs = materialize(
+        pairs = tabulate(
             deliveries.where(all_present("demand"))
             .groupBy(*PAIR)
             .agg(
@@ -59,7 +59,7 @@ class RateModel:
             prior = pull * self._level
             expected = F.sum(weight * F.col("predicted_rate"))
             effect = ((F.sum(weight * rate) + prior) / (expected + prior)).alias(name)
-            self._effects[name] = materialize(self.predict(pairs).groupBy(*keys).agg(effect))
+            self._effects[name] = tabulate(self.predict(pairs).groupBy(*keys).agg(effect))
 
         # Rates are skewed upwards. Aiming at the typical outcome misses by less than the mean does.
         typical = quantiles(rate / F.col("predicted_rate"), median=0.5)

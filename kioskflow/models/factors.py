@@ -20,7 +20,7 @@ from kioskflow.models.solvers import components, newton_step, title_overlaps
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import PAIR
 from kioskflow.operators.retail.demand import Demand
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import materialize, tabulate
 
 # A system for this many titles takes 32 MB.
 NEWTON_TITLE_LIMIT = 2000
@@ -40,7 +40,7 @@ def fitted_rates(
     """
     is_observed = F.col("outlet_rate") > 0
     observed = demand.history().where(is_observed)
-    regions = materialize(_starting_strengths(observed))
+    regions = tabulate(_starting_strengths(observed))
     outlets = materialize(_assortments(observed, regions))
     for _ in range(max_passes):
         pending = regions.where(F.col("error") > tolerance)
@@ -48,7 +48,7 @@ def fitted_rates(
             break
         improved = _improve(pending, outlets, newton_title_limit)
         settled = regions.where(F.col("error") <= tolerance)
-        regions = materialize(improved.unionByName(settled).hint("rebalance"))
+        regions = tabulate(improved.unionByName(settled).hint("rebalance"))
     else:
         raise RuntimeError(f"The factors did not converge in {max_passes} passes")
 

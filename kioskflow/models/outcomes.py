@@ -18,7 +18,7 @@ from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import DELIVERY
 from kioskflow.periods import Period
 from kioskflow.rules import ForecastRules
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import materialize, tabulate
 
 RECORD_KEYS = {"title": ["family_id"], "outlet": ["outlet_id"], "pair": ["outlet_id", "family_id"]}
 
@@ -55,19 +55,21 @@ class DeliveryOutcomes:
         earlier = F.col("supply_ts") < period.start()
         usable = deliveries.where((F.col("received") > 0) & all_present("sold"))
         self._upcoming = period.select(usable, "supply_ts")
-        self._past = materialize(
+        self._past = tabulate(
             usable.where(earlier).select("outlet_id", "family_id", "received", "sold", "sold_out")
         )
-        observations = _observations()
-        self._overall = self._past.agg(
-            *(F.avg(value).alias(name) for name, value in observations.items()),
+        tracked = {**_observations(), "received": F.col("received"), "sold": F.col("sold")}
+        sums = [F.sum(name).alias(name) for name in tracked]
+        pairs = tabulate(self._past.withColumns(tracked).groupBy(*RECORD_KEYS["pair"]).agg(*sums))
+        self._records = {
+            "pair": pairs,
+            "outlet": pairs.groupBy(*RECORD_KEYS["outlet"]).agg(*sums),
+            "title": pairs.groupBy(*RECORD_KEYS["title"]).agg(*sums),
+        }
+        self._overall = pairs.agg(
+            *((F.sum(name) / F.sum("deliveries")).alias(name) for name in _observations()),
             (F.sum("sold").cast("double") / F.sum("received").cast("double")).alias("sold_share"),
         ).first()
-        self._pair_records = materialize(
-            self._past.groupBy(*RECORD_KEYS["pair"]).agg(
-                *(F.sum(value).alias(name) for name, value in observations.items())
-            )
-        )
 
     def sales(self) -> DataFrame:
         """Each delivery's `predicted_sold`, beside a `baseline_sold` at the overall past rate."""
@@ -97,9 +99,10 @@ class DeliveryOutcomes:
         return self._overall["deliveries"] is not None
 
     def _with_records(self, deliveries: DataFrame) -> DataFrame:
-        for level, keys in RECORD_KEYS.items():
-            totals = (F.sum(name).alias(f"{level}_{name}") for name in _observations())
-            deliveries = lookup(deliveries, self._pair_records.groupBy(*keys).agg(*totals), keys)
+        for level, records in self._records.items():
+            keys = RECORD_KEYS[level]
+            totals = (F.col(name).alias(f"{level}_{name}") for name in _observations())
+            deliveries = lookup(deliveries, records.select(*keys, *totals), keys)
         return deliveries
 
     def _features(self, *, in_records: bool) -> list[Column]:

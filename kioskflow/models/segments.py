@@ -10,7 +10,7 @@ from kioskflow.functions.numbers import all_present
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.ordering import row_numbers
 from kioskflow.operators.retail.deliveries import confirmed
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import materialize, tabulate
 
 # A squared distance below this is rounding noise.
 SAME_MIX = 1e-14
@@ -36,14 +36,15 @@ def segment_outlets(ledger: DataFrame, segments: int = 5, seed: int = 0) -> Data
 
 def _mixes(ledger: DataFrame) -> tuple[DataFrame, int]:
     """Each outlet's `shares` of the titles at its `places`, and the number of all titles sold."""
-    sales = materialize(
+    sales = tabulate(
         confirmed(ledger)
         .where(all_present("outlet_id", "family_id"))
         .groupBy("outlet_id", "family_id")
         .agg((-F.sum("sold_signed")).cast("double").alias("sales"))
         .where(F.col("sales") > 0)
     )
-    titles = row_numbers(sales.select("family_id").distinct(), ["family_id"], {"title_no": []})
+    sold = sales.select("family_id").distinct()
+    titles = tabulate(row_numbers(sold, ["family_id"], {"title_no": []}))
     entry = F.struct((F.col("title_no") - 1).cast("int").alias("place"), "sales")
     mixes = (
         lookup(sales, titles, "family_id")

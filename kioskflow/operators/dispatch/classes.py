@@ -1,5 +1,7 @@
 """Classifying issues as large runs or leaflets by what the warehouse received."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +13,49 @@ from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
 
+RECEIVED_ISSUE = ["retail", "item_id"]
 CLASS = ["retail", "family_key", "canonical_item_id"]
 
 
-def receipt_totals(
-    receipts: DataFrame, tables: Tables, period: Periods, rules: DispatchRules
-) -> DataFrame:
-    """Copies and lowest weight per class, and whether it `qualifies`. `receipts` may be a stream.
+def receipt_totals(receipts: DataFrame, period: Periods, rules: DispatchRules) -> DataFrame:
+    """The receipts of a period and its look-back, summed per flag and issue. Takes streams too."""
+    counted = receipts.where(F.col("receipt_type").isin(*rules.receipt_types))
+    return (
+        period.select(counted, "receipt_ts", lookback_days=rules.lookback_days)
+        .groupBy(*period.keys, *RECEIVED_ISSUE)
+        .agg(
+            F.sum("qty_received").alias("qty_received"),
+            F.sum("qty_error").alias("qty_error"),
+            F.min("weight_g").alias("min_weight_g"),
+            F.bool_or(F.col("receipt_ts") >= period.start()).alias("in_period"),
+        )
+    )
+
 
-    A class qualifies if something arrived within the period itself and its copies net to more than
-    nothing. They are unknown, so it doesn't, as long as no line states a correction, not even 0.
-    """
+def with_class(totals: DataFrame, tables: Tables, rules: DispatchRules) -> DataFrame:
+    """The `receipt_totals` of known titles other than catalogues, with the keys of their class."""
+    issues = tables.issues.select(
+        "item_id", "family_id", canonical_item().alias("canonical_item_id")
+    )
     titles = tables.families.where(~F.col("family_id").isin(*rules.catalogue_families)).select(
         "family_id", name_key("family_name").alias("family_key")
     )
-    issues = tables.issues.withColumn("canonical_item_id", canonical_item()).drop("weight_g")
-    receipts = receipts.where(F.col("receipt_type").isin(*rules.receipt_types))
-    receipts = period.select(receipts, "receipt_ts", lookback_days=rules.lookback_days)
+    return lookup(lookup(totals, issues, "item_id", "inner"), titles, "family_id", "inner")
+
+
+def classify(totals: DataFrame, rules: DispatchRules, runs: Sequence[str] = ()) -> DataFrame:
+    """Each class's copies, lowest weight and flags, and whether it `qualifies` for reports.
+
+    A class qualifies if something arrived within the period itself and its copies net to more than
+    nothing. They are unknown, so it doesn't, as long as no line states a correction, not even 0.
+    """
     copies = F.sum("qty_received") + F.sum("qty_error")
-    qualifies = F.bool_or(F.col("receipt_ts") >= period.start()) & (copies > 0)
     return (
-        lookup(receipts, issues, "item_id", "inner")
-        .transform(lookup, titles, "family_id", "inner")
-        .groupBy(*period.keys, *CLASS)
+        totals.groupBy(*runs, *CLASS)
         .agg(
             copies.alias("qty"),
-            F.min("weight_g").alias("min_weight_g"),
-            qualifies.alias("qualifies"),
+            F.min("min_weight_g").alias("min_weight_g"),
+            (F.bool_or("in_period") & (copies > 0)).alias("qualifies"),
         )
+        .withColumns({"large_run": is_large_run(rules), "leaflet": is_leaflet(rules)})
     )
-
-
-def classify(totals: DataFrame, rules: DispatchRules) -> DataFrame:
-    """The qualifying `receipt_totals`, marked as `large_run` and as `leaflet`."""
-    flags = {"large_run": is_large_run(rules), "leaflet": is_leaflet(rules)}
-    return totals.where("qualifies").drop("qualifies").withColumns(flags)

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present
-from kioskflow.operators.joins import lookup, salted_join
-from kioskflow.sources.workspace import materialize
+from kioskflow.operators.joins import fan_out_join, lookup
+from kioskflow.sources.workspace import tabulate
 
 TITLES_PER_TILE = 128
 
 
 def _tiles(titles: DataFrame, titles_per_tile: int) -> DataFrame:
     """Each sack's titles in lists of about `titles_per_tile` at most. Most sacks have one list."""
-    large = (
+    large = tabulate(
         titles.groupBy("sack_id")
         .agg(F.ceil(F.count("*") / titles_per_tile).alias("tiles"))
         .where(F.col("tiles") > 1)
@@ -36,7 +36,7 @@ def _shared_sacks(tiles: DataFrame) -> DataFrame:
     cut = tiles.where(all_present("tile"))
     others = cut.withColumnsRenamed({"tile": "partner_tile", "titles": "partners"})
     between = (
-        salted_join(cut, others, ["sack_id"], salt_by="tile")
+        fan_out_join(cut, others, ["sack_id"], salt_by="tile")
         .where(F.col("tile") != F.col("partner_tile"))
         .select("titles", "partners")
     )
@@ -56,7 +56,7 @@ def co_packed_titles(
     """For titles that share a sack, how often they do and how much more than chance (`lift`)."""
     known = issues.where(all_present("family_id"))
     packed = lookup(sack_lines.where(F.col("qty") > 0), known, "item_id", "inner")
-    titles = materialize(packed.select("sack_id", "family_id").distinct())
+    titles = tabulate(packed.select("sack_id", "family_id").distinct())
     all_sacks = titles.select("sack_id").distinct().count()
     sacks = titles.groupBy("family_id").count()
     by_chance = F.col("sacks_a").cast("double") * F.col("sacks_b") / max(all_sacks, 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kioskflow.functions.numbers import or_zero
 from kioskflow.functions.picks import canonical_item
 from kioskflow.operators.chains import chain_ends, chain_flows
-from kioskflow.operators.dispatch.shipments import unload_links
+from kioskflow.operators.dispatch.shipments import AIR, RAIL, unload_link
 from kioskflow.operators.joins import lookup
 
 
@@ -28,9 +28,9 @@ def unload_terminals(routes: DataFrame, routing: DataFrame) -> DataFrame:
     """Each route's final hub by air and by rail, with the shipments that pass through the route."""
     own = routing.groupBy("route_id", "mode").count()
     links = (
-        unload_links(routes)
+        routes.withColumn("mode", F.explode(F.lit([AIR, RAIL])))
         .join(own, ["route_id", "mode"], "left")
-        .select("mode", "route_id", "unload_id", or_zero("count"))
+        .select("mode", "route_id", unload_link(F.col("mode")), or_zero("count"))
         .toDF("mode", "node", "next", "own")
     )
     return chain_flows(links, ["mode"]).select(

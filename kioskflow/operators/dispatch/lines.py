@@ -59,9 +59,10 @@ class Dispatch:
 
     def classes(self) -> DataFrame:
         """The classes of the issues that were received."""
-        receipts = self.tables.receipt_lines
-        totals = classes.receipt_totals(receipts, self.tables, self.period, self.rules)
-        return classes.classify(totals, self.rules)
+        totals = classes.receipt_totals(self.tables.receipt_lines, self.period, self.rules)
+        totals = classes.with_class(totals, self.tables, self.rules)
+        found = classes.classify(totals, self.rules, self.period.keys)
+        return found.where("qualifies").drop("qualifies")
 
     def checks(self) -> DataFrame:
         """The rows of the weight checks that were made."""

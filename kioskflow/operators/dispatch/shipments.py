@@ -12,8 +12,8 @@ from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
 
-# The column of `routes` that says where mail is unloaded, for each mode of transport.
-UNLOAD_LINKS = {"air": "air_unload_id", "rail": "rail_unload_id"}
+AIR = "air"
+RAIL = "rail"
 
 
 def sent_in(shipments: DataFrame, period: Periods) -> DataFrame:
@@ -49,40 +49,30 @@ def with_sort_type(shipments: DataFrame, destinations: DataFrame, run_date: date
     )
 
 
-def unload_links(routes: DataFrame) -> DataFrame:
-    """Each route once per `mode`, with the `unload_id` that it has in that mode."""
-    links = (
-        F.struct(F.lit(mode).alias("mode"), F.col(link).alias("unload_id"))
-        for mode, link in UNLOAD_LINKS.items()
-    )
-    return routes.select("route_id", "route_name", "wagon", F.inline(F.array(*links)))
-
-
-def unload_points(routes: DataFrame) -> DataFrame:
-    """Per route and mode, the `unload_name`: that of the linked route, else of the wagon."""
-    hubs = routes.select(F.col("route_id").alias("unload_id"), F.rtrim("route_name").alias("hub"))
-    name = F.coalesce("hub", waybills.wagon_name(F.col("wagon")))
-    return lookup(unload_links(routes), hubs, "unload_id").select(
-        "route_id", "mode", "route_name", name.alias("unload_name")
-    )
+def unload_link(mode: Column) -> Column:
+    """The route at which mail for a row of `routes` is unloaded, in a mode of transport."""
+    return F.when(mode == AIR, F.col("air_unload_id")).otherwise(F.col("rail_unload_id"))
 
 
 def routed(
     shipments: DataFrame, tables: Tables, rules: DispatchRules = DispatchRules()
 ) -> DataFrame:
-    """The shipments that have a trip, a channel and a route, with their unload point.
+    """The shipments that have a trip, a channel and a route, with their `mode` and `unload_name`.
 
-    A shipment travels with its manifest, so `channel_type` becomes the manifest's.
+    A shipment travels with its manifest, so `channel_type` becomes the manifest's. Its unload point
+    is named after the route that its own links to, or failing that after its mail wagon.
     """
-    by_air = F.col("channel_type") == rules.air_channel_type
-    channels = tables.manifests.where(all_present("channel_id")).select(
-        "manifest_id", "channel_type", F.when(by_air, "air").otherwise("rail").alias("mode")
-    )
+    channels = tables.manifests.where(all_present("channel_id")).drop("form_ids")
     destinations = tables.destinations.select("destination_id", "route_id")
+    hubs = tables.routes.select("route_id", F.rtrim("route_name")).toDF("unload_id", "hub_name")
+    mode = F.when(F.col("channel_type") == rules.air_channel_type, AIR).otherwise(RAIL)
     return (
         shipments.where(all_present("trip_id"))
         .drop("channel_id", "channel_type")
         .transform(lookup, channels, "manifest_id", "inner")
         .transform(lookup, destinations, "destination_id", "inner")
-        .transform(lookup, unload_points(tables.routes), ["route_id", "mode"], "inner")
+        .transform(lookup, tables.routes, "route_id", "inner")
+        .withColumns({"mode": mode, "unload_id": unload_link(mode)})
+        .transform(lookup, hubs, "unload_id")
+        .withColumn("unload_name", F.coalesce("hub_name", waybills.wagon_name(F.col("wagon"))))
     )

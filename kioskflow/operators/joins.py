@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present
+from kioskflow.sources.workspace import stored_bytes, tabulate
+
+BROADCAST_BYTES = 10 * 2**20
+SALTS = 512
 
 
 def lookup(
@@ -30,21 +34,25 @@ def lookup(
         if how in ("inner", "semi"):
             rows = rows.where(all_present(*keys))
     theirs = {key: f"_other_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(renamed)) for key, renamed in theirs.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))
     return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """An inner join for few keys with many matches each, such as a region's outlets and titles.
 
     Spark judges skew by the size of a join's input, so it would leave a large region's whole
-    output to one task. Here `rows` are dealt over all shuffle partitions by `salt_by`, and `other`,
-    which should be the smaller side, is sent to each of them.
+    output to one task. Here `rows` are first dealt over all shuffle partitions by `salt_by`. The
+    smaller side, `other`, is then broadcast if it measures no more than `BROADCAST_BYTES`. If it
+    is larger, each key is split into `SALTS` parts and every part gets a copy of its matches.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    on = [*keys, "_lane"]
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(salt_by), F.lit(lanes)))
-    copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    # Spark's size estimate overlooks the copies, so it must not be allowed to broadcast them.
-    copied = copied.repartition(lanes, *on).hint("merge")
-    return dealt.repartition(lanes, *on).join(copied, on).drop("_lane")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    other = tabulate(other)
+    if stored_bytes(other) <= BROADCAST_BYTES:
+        return rows.repartition(partitions, *keys, salt_by).join(F.broadcast(other), list(keys))
+
+    salted = [*keys, "_salt"]
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    copied = copied.repartition(partitions, *salted).hint("merge")
+    return dealt.repartition(partitions, *salted).join(copied, salted).drop("_salt")

@@ -7,7 +7,7 @@ sums, which later bookings simply add to, and judges the sell-out anew from them
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import cycle_of, timestamp
@@ -45,22 +45,17 @@ def merge_bookings(
         }
     )
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        totals = (
-            stored.select(*new.columns)
-            .unionByName(new)
-            .groupBy(*DELIVERY, "cycle_start")
-            .agg(
-                F.sum("received").cast(QUANTITY).alias("received"),
-                F.sum("sold").cast(QUANTITY).alias("sold"),
-                F.sum("bookings").alias("bookings"),
-                F.min("first_batch").alias("first_batch"),
-                F.max("last_batch").alias("last_batch"),
-            )
+    def total(parts: GroupedData) -> DataFrame:
+        sums = parts.agg(
+            F.sum("received").cast(QUANTITY).alias("received"),
+            F.sum("sold").cast(QUANTITY).alias("sold"),
+            F.sum("bookings").alias("bookings"),
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
         )
-        return with_demand(totals, rules.sellout_uplift)
+        return with_demand(sums, rules.sellout_uplift)
 
-    table.merge(changes, add_up, batch)
+    table.accumulate(changes, ["cycle_start", *DELIVERY], total, batch)
 
 
 def booking_batches(cutoffs: Sequence[date]) -> list[Column]:

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import DEMAND, all_present, or_zero, reported
-from kioskflow.operators.joins import lookup, salted_join
+from kioskflow.operators.joins import fan_out_join, lookup
 from kioskflow.operators.ordering import row_numbers
 from kioskflow.operators.retail.deliveries import window_deliveries, with_demand
 from kioskflow.periods import Periods
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import tabulate
 
 
 def _is_own_history() -> Column:
@@ -62,7 +62,7 @@ class Demand:
         )
         locked = self._outlets.where(F.col("is_locked") == 1).select("outlet_id", "is_locked")
         flagged = lookup(totals, locked, "outlet_id").withColumn("locked", all_present("is_locked"))
-        return materialize(flagged.drop("is_locked"))
+        return tabulate(flagged.drop("is_locked"))
 
     def history(self) -> DataFrame:
         """Each open outlet's own figures for the titles that it was supplied with."""
@@ -113,7 +113,7 @@ class Demand:
 
     def pair_up(self, outlets: DataFrame, titles: DataFrame) -> DataFrame:
         """Give each of `outlets` all the `titles` of its region, however large the region is."""
-        return salted_join(outlets, titles, self.region_keys, salt_by="outlet_id")
+        return fan_out_join(outlets, titles, self.region_keys, salt_by="outlet_id")
 
     def grid(self) -> DataFrame:
         """Every title that each open outlet could order."""

@@ -16,7 +16,7 @@ from kioskflow.operators.retail.titles import highest_prices, planned_issues
 from kioskflow.periods import Periods
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import tabulate
 
 OWN_HISTORY_ZONE = 1
 COLD_START_ZONE = 2
@@ -96,7 +96,7 @@ class Forecast:
         """Regional figures per title, kept so that prices take one scan of the whole ledger."""
         planned = planned_issues(self._tables.planned_supplies, self._tables.issues, self._window)
         prices = highest_prices(self._ledger)
-        return materialize(
+        return tabulate(
             self.demand.titles()
             .join(prices, ["region_id", "family_id"], "left")
             .join(planned, [*self._window.keys, "family_id"], "left")

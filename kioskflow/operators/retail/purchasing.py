@@ -11,7 +11,7 @@ from kioskflow.operators.ordering import row_numbers
 from kioskflow.operators.retail.deliveries import PAIR
 from kioskflow.operators.retail.forecast import COLD_START_ZONE
 from kioskflow.rules import DispatchRules
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import tabulate
 
 
 def placed(orders: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def allocate_short_supply(orders: DataFrame, coverage: Fraction) -> DataFrame:
     """
     if not 0 <= coverage <= 1:
         raise ValueError(f"Coverage must lie between 0 and 1, not {coverage}")
-    lines = materialize(placed(orders).select(*PAIR, "order_qty"))
+    lines = tabulate(placed(orders).select(*PAIR, "order_qty"))
     supply, _ = _scaled(F.col("ordered"), F.lit(coverage.numerator), F.lit(coverage.denominator))
     share, remainder = _scaled(F.col("order_qty"), F.col("family_supply"), F.col("ordered"))
 
@@ -79,7 +79,7 @@ def allocate_short_supply(orders: DataFrame, coverage: Fraction) -> DataFrame:
     sizes = lines.groupBy("family_id", "order_qty").count()
     ordered = F.sum(F.col("order_qty") * F.col("count")).alias("ordered")
     supplies = sizes.groupBy("family_id").agg(ordered).withColumn("family_supply", supply)
-    print_runs = (
+    print_runs = tabulate(
         lookup(sizes, supplies, "family_id")
         .groupBy("family_id", "ordered", "family_supply")
         .agg((F.col("family_supply") - F.sum(share * F.col("count"))).alias("left_over"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from kioskflow.functions.dates import month_of
 from kioskflow.functions.estimates import distinct_sketch, merged_estimate, quantiles
 from kioskflow.functions.numbers import DEMAND, QUANTITY, all_present
-from kioskflow.operators.joins import lookup
 from kioskflow.operators.ordering import running_totals
 from kioskflow.operators.retail.deliveries import DELIVERY, PAIR, confirmed
 
@@ -32,34 +31,29 @@ def monthly_totals(deliveries: DataFrame) -> DataFrame:
 def streaks(deliveries: DataFrame, min_length: int) -> DataFrame:
     """The unbroken runs of at least `min_length` sold-out deliveries of a title at an outlet.
 
-    The deliveries of a run are those that follow the same number of deliveries with copies left.
+    The deliveries of a run are those that are followed by the same number of deliveries with copies
+    left. If that number is 0, the run is still open.
     """
     marked = running_totals(
         deliveries.select(*DELIVERY, "sold", "sold_out"),
-        [*PAIR, "supply_ts", "item_id"],
+        [*PAIR, F.desc("supply_ts"), F.desc("item_id")],
         (~F.col("sold_out")).cast("int"),
-        {"breaks": PAIR},
+        {"later_breaks": PAIR},
     )
-    runs = (
+    first = F.min(F.struct("supply_ts", "item_id"))
+    return (
         marked.where("sold_out")
-        .groupBy(*PAIR, "breaks")
+        .groupBy(*PAIR, "later_breaks")
         .agg(
-            F.min(F.struct("supply_ts", "item_id")).alias("first"),
+            first["supply_ts"].alias("first_ts"),
+            first["item_id"].alias("first_item_id"),
             F.max("supply_ts").alias("last_ts"),
             F.count("*").alias("deliveries"),
             F.sum("sold").cast(QUANTITY).alias("sold"),
         )
         .where(F.col("deliveries") >= min_length)
-    )
-    all_breaks = marked.groupBy(*PAIR).agg(F.count_if(~F.col("sold_out")).alias("all_breaks"))
-    return lookup(runs, all_breaks, PAIR).select(
-        *PAIR,
-        F.col("first.supply_ts").alias("first_ts"),
-        F.col("first.item_id").alias("first_item_id"),
-        "last_ts",
-        "deliveries",
-        "sold",
-        (F.col("breaks") == F.col("all_breaks")).alias("still_open"),
+        .withColumn("still_open", F.col("later_breaks") == 0)
+        .drop("later_breaks")
     )
 
 

@@ -1,18 +1,28 @@
-"""The few file operations that stored tables need, on any file system that Spark can reach."""
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class Folder:
-    """A folder that may not exist yet."""
+class Location:
+    """A file or folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def modified(self) -> int | None:
+        """When it last changed, in milliseconds since 1970."""
+        if not self._files.exists(self._root):
+            return None
+        return self._files.getFileStatus(self._root).getModificationTime()
+
+    def size(self) -> int:
+        """The bytes in it."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
         if not self._files.exists(self._root):
@@ -20,6 +30,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._root)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._root, name))
 

@@ -17,14 +17,14 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kioskflow.operators.joins import lookup
-from kioskflow.sources.files import Folder
+from kioskflow.sources.files import Location
 from kioskflow.sources.schemas import check_schema
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import materialize, tabulate
 
 UNDIVIDED = ""
 
@@ -51,7 +51,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._versions = Folder(spark, f"{self.path}/versions")
+        self._versions = Location(spark, f"{self.path}/versions")
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all. Later writes don't change them."""
@@ -82,45 +82,55 @@ class StoredTable:
         self, rows: DataFrame, partitions: Iterable[object] | None = None, batch: int | None = None
     ) -> None:
         """Make `rows` the content of the given partitions, or of the whole table."""
-        if self.has_batch(batch):
-            return
-        version = self._current()
-        folders = self._write(rows)
-        if partitions is not None:
-            emptied = {str(value): [] for value in partitions}
-            if strays := sorted(folders.keys() - emptied.keys()):
-                raise ValueError(f"Rows belong in partitions that are not being replaced: {strays}")
-            folders = version.folders | emptied | folders
-        self._commit(version, folders, batch)
+        if not self.has_batch(batch):
+            self._swap(self._rebalanced(rows), partitions, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if self.has_batch(batch):
             return
         version = self._current()
-        written = self._write(rows)
+        written = self._write(self._rebalanced(rows))
         grown = {value: version.folders.get(value, []) + new for value, new in written.items()}
         self._commit(version, version.folders | grown, batch)
 
-    def merge(
+    def upsert(
         self,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
         batch: int | None = None,
+        keep: Column | None = None,
     ) -> None:
-        """Replace the partitions that `changes` touch by `combine(their rows, changes)`."""
+        """Put `changes` in place of any rows with the same keys. Null keys match each other.
+
+        A change for which `keep` is not true only removes its row.
+        """
         if self.has_batch(batch):
             return
-        changes = materialize(changes)
+        changes = tabulate(changes)
         touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched), changes), touched, batch)
+        unchanged = lookup(self.read(touched), changes, keys, "anti", match_nulls=True)
+        kept = changes if keep is None else changes.where(keep)
+        self.replace(unchanged.unionByName(kept.select(*self.schema.names)), touched, batch)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
-        """Insert `changes` in place of any rows with the same keys. Null keys match each other."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return lookup(stored, new, keys, "anti", match_nulls=True).unionByName(new)
+    def accumulate(
+        self,
+        additions: DataFrame,
+        keys: Sequence[str],
+        total: Callable[[GroupedData], DataFrame],
+        batch: int,
+    ) -> None:
+        """Fold `additions`, one row per key, into the stored rows.
 
-        self.merge(changes, combine, batch)
+        `total` makes the new row of a key from its stored row and its addition. The partition
+        column must be the first key: one shuffle by range then both pairs the rows up and arranges
+        them for writing.
+        """
+        if self.has_batch(batch):
+            return
+        additions = materialize(additions)
+        touched = self.partitions_of(additions)
+        both = self.read(touched).select(*additions.columns).unionByName(additions)
+        self._swap(total(both.repartitionByRange(*keys).groupBy(*keys)), touched, batch)
 
     def live_folders(self) -> list[str]:
         """The folders of the current version. A retention policy may clear all others in `data`."""
@@ -140,6 +150,22 @@ class StoredTable:
             return _Version()
         return _Version(**json.loads(self._versions.read_text(f"{last}.json")))
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Rows arranged so that a small partition gets one file and a large one many tasks."""
+        return rows if self.partition_by is None else rows.hint("rebalance", self.partition_by)
+
+    def _swap(
+        self, rows: DataFrame, partitions: Iterable[object] | None, batch: int | None
+    ) -> None:
+        version = self._current()
+        folders = self._write(rows)
+        if partitions is not None:
+            emptied = {str(value): [] for value in partitions}
+            if strays := sorted(folders.keys() - emptied.keys()):
+                raise ValueError(f"Rows belong in partitions that are not being replaced: {strays}")
+            folders = version.folders | emptied | folders
+        self._commit(version, folders, batch)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
         check_schema(self.path, rows.schema, self.schema)
@@ -149,10 +175,8 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(target)
             return {UNDIVIDED: [folder]}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target)
-        names = Folder(self.spark, target).names()
+        rows.write.partitionBy(self.partition_by).parquet(target)
+        names = Location(self.spark, target).names()
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
     def _commit(self, previous: _Version, folders: dict[str, list[str]], batch: int | None) -> None:

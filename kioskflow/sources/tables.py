@@ -1,9 +1,12 @@
 """Access to the input tables, at rest or as streams."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kioskflow.sources.files import Location
 from kioskflow.sources.schemas import SCHEMAS, check_schema
 
 
@@ -52,10 +55,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Spark would fill a missing column with nulls, so the stored schema is checked first.
     """
     path = f"{data_dir}/{name}.parquet"
-    check_schema(name, spark.read.parquet(path).schema, SCHEMAS[name])
+    check_schema(name, _stored_schema(spark, path, Location(spark, path).modified()), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+@lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, modified: int | None) -> StructType:
+    """Reading a footer takes a Spark job, so its answer is kept until the path is `modified`."""
+    return spark.read.parquet(path).schema
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -7,9 +7,12 @@ executor.
 import re
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kioskflow.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,3 +43,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def tabulate(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table that lasts until the application ends.
+
+    Use it for the side of a join that may be small. Spark knows a table's real size when it plans,
+    so it can choose to broadcast it before it has begun to shuffle the other side.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    Location(spark, folder).remove_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_bytes(tabulated: DataFrame) -> int:
+    """The size of the files behind a result of `tabulate`."""
+    folders = {unquote(file).rpartition("/")[0] for file in tabulated.inputFiles()}
+    return sum(Location(tabulated.sparkSession, folder).size() for folder in folders)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.stored import StoredTable
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import tabulate
 
 ID_BLOCKS = 1024
 
@@ -31,10 +31,13 @@ def drain(
 
 def record(journal: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
     """Add a batch's `rows` to a journal, once, and return all that it holds under their `keys`."""
-    rows = materialize(rows)
+    rows = tabulate(rows)
+    stored = journal.read(journal.partitions_of(rows))
+    known = lookup(stored, rows.select(*keys).distinct(), keys, "semi")
+    if journal.has_batch(batch):
+        return known
     journal.append(rows, batch)
-    history = journal.read(journal.partitions_of(rows))
-    return lookup(history, rows.select(*keys).distinct(), keys, "semi")
+    return known.unionByName(rows)
 
 
 def id_block(column: str, bits: int) -> Column:

@@ -1,6 +1,6 @@
 """Picks, paperwork, issue classes and check results, kept current from warehouse streams."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import day_of
@@ -32,6 +32,11 @@ PAGES_SCHEMA = """
     register_pages bigint, total_pages bigint, block int
 """
 
+RECEIVED_SCHEMA = """
+    retail int, item_id bigint, qty_received bigint, qty_error bigint, min_weight_g double,
+    in_period boolean, batch bigint
+"""
+
 CLASSES_SCHEMA = """
     retail int, family_key string, canonical_item_id bigint, qty bigint, min_weight_g double,
     large_run boolean, leaflet boolean
@@ -62,14 +67,14 @@ def maintain_daily_picks(
         "shipment_id", day_of("sent_ts").alias("sent_date"), "retail", "sort_mode"
     )
 
-    def total(rows: DataFrame) -> DataFrame:
+    def total(parts: GroupedData) -> DataFrame:
         measures = (name for name in table.schema.names if name not in keys)
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+        return parts.agg(*(F.sum(name).alias(name) for name in measures))
 
     def add(rows: DataFrame, batch: int) -> None:
         lines = with_picks(lookup(rows, dated, "shipment_id", "inner"), tables.issues, rules)
-        additions = total(lines.withColumn("lines", F.lit(1)))
-        table.merge(additions, lambda stored, new: total(stored.unionByName(new)), batch)
+        additions = total(lines.withColumn("lines", F.lit(1)).groupBy(*keys))
+        table.accumulate(additions, keys, total, batch)
 
     drain(sack_lines, store, add)
     return table.read()
@@ -110,14 +115,19 @@ def maintain_classes(
     rules: DispatchRules = DispatchRules(),
 ) -> DataFrame:
     """Keep the classes of issues. A class enters and leaves the table as its totals change."""
-    table = StoredTable(receipts.sparkSession, f"{store}/classes", CLASSES_SCHEMA)
-
-    def reclassify(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        untouched = lookup(stored, changed, classes.CLASS, "anti", match_nulls=True)
-        return untouched.unionByName(classes.classify(changed, rules))
-
-    totals = classes.receipt_totals(receipts, tables, period, rules)
-    drain(totals, store, lambda changed, _: table.merge(changed, reclassify), mode="update")
+    spark = receipts.sparkSession
+    received = StoredTable(spark, f"{store}/received", RECEIVED_SCHEMA)
+    table = StoredTable(spark, f"{store}/classes", CLASSES_SCHEMA)
+
+    def reclassify(changed: DataFrame, batch: int) -> None:
+        stamped = changed.withColumn("batch", F.lit(batch).cast("long"))
+        received.upsert(stamped, classes.RECEIVED_ISSUE)
+        totals = classes.with_class(received.read(), tables, rules)
+        touched = totals.where(F.col("batch") == batch).select(*classes.CLASS).distinct()
+        members = lookup(totals, touched, classes.CLASS, "semi", match_nulls=True)
+        table.upsert(classes.classify(members, rules), classes.CLASS, keep=F.col("qualifies"))
+
+    drain(classes.receipt_totals(receipts, period, rules), store, reclassify, mode="update")
     return table.read()
 
 
