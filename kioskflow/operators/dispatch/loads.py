@@ -12,7 +12,7 @@ from kioskflow.operators.joins import lookup
 from kioskflow.sources.tables import Tables
 
 
-def _sacks(tables: Tables) -> DataFrame:
+def sack_contents(tables: Tables) -> DataFrame:
     """Copies and weight per shipment and sack; each is null if no line states it."""
     weights = tables.issues.select("item_id", "weight_g")
     return (
@@ -34,7 +34,7 @@ def unload_loads(routing: DataFrame, tables: Tables) -> DataFrame:
         name_key("unload_name").alias("unload_key"),
     )
     return (
-        _sacks(tables)
+        sack_contents(tables)
         .transform(lookup, drops, "shipment_id", "inner")
         .drop("shipment_id")
         .unionByName(drops, allowMissingColumns=True)
@@ -50,7 +50,7 @@ def unload_loads(routing: DataFrame, tables: Tables) -> DataFrame:
 
 def sack_weights(tables: Tables) -> DataFrame:
     """The number, top weight and estimated weight quantiles of sacks per channel type."""
-    weighed = _sacks(tables).where(all_present("weight_kg"))
+    weighed = sack_contents(tables).where(all_present("weight_kg"))
     return (
         lookup(weighed, tables.shipments, "shipment_id", "inner")
         .groupBy("channel_type")

@@ -53,7 +53,7 @@ class Demand:
         return cls(with_demand(deliveries, rules.sellout_uplift), tables.outlets, window.keys)
 
     @cached_property
-    def _supplied(self) -> DataFrame:
+    def supplied(self) -> DataFrame:
         """Totals per supplied pair. Everything else is derived from these, not from the ledger."""
         totals = self._deliveries.groupBy(*self.pair_keys).agg(
             F.sum("received").alias("received"),
@@ -66,7 +66,7 @@ class Demand:
 
     def history(self) -> DataFrame:
         """Each open outlet's own figures for the titles that it was supplied with."""
-        return self._supplied.where(_is_own_history()).select(
+        return self.supplied.where(_is_own_history()).select(
             *self.pair_keys,
             reported("received").alias("received"),
             reported("demand").alias("sold"),
@@ -77,13 +77,13 @@ class Demand:
 
     def active_outlets(self) -> DataFrame:
         """The outlets supplied in each region, and whether they are `locked`."""
-        return self._supplied.select(*self.outlet_keys, "locked").distinct()
+        return self.supplied.select(*self.outlet_keys, "locked").distinct()
 
     def open_outlets(self) -> DataFrame:
         return self.active_outlets().where(~F.col("locked")).drop("locked")
 
     def active_titles(self) -> DataFrame:
-        return self._supplied.select(*self.title_keys).distinct()
+        return self.supplied.select(*self.title_keys).distinct()
 
     def regions(self) -> DataFrame:
         """Per region, the identified outlets that were supplied and the outlets on the grid."""
@@ -103,7 +103,7 @@ class Demand:
         """
         rated = _is_own_history() & (F.col("issue_count") > 0)
         reach = F.count("outlet_id")
-        return self._supplied.groupBy(*self.title_keys).agg(
+        return self.supplied.groupBy(*self.title_keys).agg(
             reported(or_zero(F.sum("received"))).alias("region_received"),
             reported(or_zero(F.sum("demand"))).alias("region_sold"),
             reach.alias("family_outlets"),

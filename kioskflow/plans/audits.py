@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.operators.dispatch.checks import discrepancies
 from kioskflow.operators.quality import reconciliation
+from kioskflow.operators.quality.lateness import booking_delays
 from kioskflow.operators.quality.ledger_load import ValidatedLedger
 from kioskflow.operators.quality.links import audit_links
 from kioskflow.periods import Period
@@ -21,6 +22,11 @@ def ledger_validated_load(
     return validated.control_totals()
 
 
+def booking_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many weeks each region's bookings take to come in, and so when to forecast."""
+    return booking_delays(Tables.from_parquet(spark, data_dir).retail_ledger)
+
+
 def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and dangling ids that make the forecast and the reports lose rows."""
     return audit_links(Tables.from_parquet(spark, data_dir))

@@ -18,6 +18,19 @@ FROM retail_ledger
 GROUP BY ALL
 """
 
+BOOKING_DELAY_PROFILE = """
+WITH delays AS (
+    SELECT *, greatest(booked_ts::DATE - supply_ts::DATE, 0) // 7 AS weeks_late,
+        cume_dist() OVER (PARTITION BY region_id ORDER BY weeks_late) AS share_entered
+    FROM retail_ledger
+    WHERE ready = 1 AND region_id IS NOT NULL AND booked_ts - supply_ts IS NOT NULL
+)
+SELECT region_id, weeks_late, count(*) AS bookings,
+    coalesce(sum(-sold_signed), 0)::DECIMAL(28,6) AS sold, share_entered
+FROM delays
+GROUP BY ALL
+"""
+
 _REFERRERS = {
     "issues.item_id": [
         "retail_ledger.item_id",

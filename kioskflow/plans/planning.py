@@ -6,7 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kioskflow.operators.retail import evaluation, order_book, purchasing
+from kioskflow.operators.retail import diagnostics, evaluation, order_book, purchasing
 from kioskflow.operators.retail.forecast import Forecast
 from kioskflow.periods import add_months, history_window
 from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RUN_DATE, TESTED_RUN_DATE
@@ -114,3 +114,27 @@ def forecast_window_audit(
     """Show which runs the legacy year rule sends to the wrong window, and what each selects."""
     ledger = Tables.from_parquet(spark, data_dir).retail_ledger
     return evaluation.window_audit(ledger, run_dates, shifts)
+
+
+def forecast_demand_coverage(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Account for all demand in the window: what reaches an order, and why the rest does not."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return diagnostics.demand_coverage(tables, history_window(run_date))
+
+
+def locked_outlet_effect(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Show how much larger cold-start orders would be if locked outlets didn't dilute them."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return diagnostics.locked_outlet_drag(tables, history_window(run_date))
+
+
+def price_overstatement(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Show where a title's highest price ever, which its score uses, exceeds what buyers paid."""
+    ledger = Tables.from_parquet(spark, data_dir).retail_ledger
+    return diagnostics.price_gaps(ledger, history_window(run_date))

@@ -1,6 +1,6 @@
 """What the planning jobs return under their default settings, as DuckDB SQL."""
 
-from kioskflow.plans.forecast_sql import on_forecast
+from kioskflow.plans.forecast_sql import FAMILY_PRICES, on_forecast
 
 _PLACED = "FROM forecast WHERE order_qty > 0"
 
@@ -125,3 +125,52 @@ SELECT region_id, run_date, shift, window_start, legacy_start,
 FROM runs
 GROUP BY ALL
 """
+
+FORECAST_DEMAND_COVERAGE = on_forecast("""
+SELECT region_id,
+    CASE
+        WHEN is_locked = 1 THEN 'locked_outlet'
+        WHEN o.outlet_id IS NULL THEN 'unknown_outlet'
+        WHEN f.family_id IS NULL THEN 'unknown_title'
+        WHEN planned_issues IS NULL THEN 'unplanned_title'
+        ELSE 'forecast'
+    END AS fate,
+    count(DISTINCT [d.outlet_id, d.family_id]) AS pairs,
+    coalesce(sum(demand), 0)::DECIMAL(30,7) AS demand
+FROM deliveries d
+LEFT JOIN outlets o ON o.outlet_id = d.outlet_id
+LEFT JOIN families f ON f.family_id = d.family_id
+LEFT JOIN planned p ON p.family_id = d.family_id
+GROUP BY ALL
+""")
+
+LOCKED_OUTLET_EFFECT = on_forecast("""
+, diluted AS (
+    SELECT region_id, family_id, locked_outlets, count(*) FILTER (cold_start) AS cold_starts,
+        region_rate, sum(outlet_rate) / nullif(family_outlets - locked_outlets, 0) AS open_rate,
+        [round(rate / 0.7 / nullif(planned_issues, 0) * avg_issues, 9)
+            FOR rate IN [region_rate, open_rate]] AS raw
+    FROM region_demand
+    JOIN (
+        SELECT region_id, family_id, count(DISTINCT outlet_id) AS locked_outlets
+        FROM deliveries JOIN outlets USING (outlet_id) WHERE is_locked = 1 GROUP BY ALL
+    ) USING (region_id, family_id)
+    LEFT JOIN outlet_demand USING (region_id, family_id)
+    LEFT JOIN planned USING (family_id)
+    GROUP BY region_id, family_id, locked_outlets, region_rate, family_outlets, planned_issues,
+        avg_issues
+)
+SELECT * EXCLUDE raw,
+    if(raw[1] > 0.15 AND raw[1] < 1, 1, round(raw[1]))::BIGINT AS order_qty,
+    if(raw[2] > 0.15 AND raw[2] < 1, 1, round(raw[2]))::BIGINT AS open_order_qty
+FROM diluted
+""")
+
+PRICE_OVERSTATEMENT = f"""
+SELECT region_id, family_id, sum(-sold_signed)::DECIMAL(28,6) AS sold, price,
+    weighted_avg(retail_price, -sold_signed) AS paid_price, price / paid_price - 1 AS overstatement
+FROM retail_ledger JOIN ({FAMILY_PRICES}) USING (region_id, family_id)
+WHERE ready = 1 AND supply_ts >= '2024-09-15' AND supply_ts < '2024-12-15'
+    AND sold_signed < 0 AND retail_price > 0
+GROUP BY region_id, family_id, price
+"""

@@ -12,7 +12,9 @@ from kioskflow.operators.retail.delivery_table import (
     delivery_table,
     merge_bookings,
 )
-from kioskflow.plans.defaults import BOOKING_CUTOFFS
+from kioskflow.operators.retail.outlet_classes import revenue_classes
+from kioskflow.periods import Period
+from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import new_folder
@@ -44,6 +46,13 @@ def approx_family_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return sell_through.estimated_reach(_ledger(spark, data_dir))
 
 
+def outlet_revenue_classes(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, a_pct: int = 80, b_pct: int = 95
+) -> DataFrame:
+    """Class each region's outlets A, B or C by revenue, to show whose orders deserve attention."""
+    return revenue_classes(_ledger(spark, data_dir), period, a_pct, b_pct)
+
+
 def late_bookings_merge(
     spark: SparkSession,
     data_dir: str,

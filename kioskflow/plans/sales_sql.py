@@ -51,3 +51,26 @@ FROM sellouts
 GROUP BY region_id, outlet_id, family_id, streak
 HAVING count(*) >= 3
 """
+
+OUTLET_REVENUE_CLASSES = """
+WITH takings AS (
+    SELECT region_id, outlet_id,
+        sum(round(-sold_signed::DECIMAL(28,6) * retail_price::DECIMAL(18,2), 2))::DECIMAL(28,2)
+            AS revenue
+    FROM retail_ledger
+    WHERE ready = 1 AND year(supply_ts) = 2024 AND region_id IS NOT NULL AND outlet_id IS NOT NULL
+    GROUP BY ALL
+    HAVING revenue > 0
+), ranked AS (
+    SELECT *, sum(revenue) OVER (PARTITION BY region_id) AS total,
+        sum(revenue) OVER (PARTITION BY region_id ORDER BY revenue DESC, outlet_id) AS so_far
+    FROM takings
+)
+SELECT region_id, outlet_id, revenue, so_far / total AS cumulative_share,
+    CASE
+        WHEN so_far - revenue < 0.80 * total THEN 'A'
+        WHEN so_far - revenue < 0.95 * total THEN 'B'
+        ELSE 'C'
+    END AS revenue_class
+FROM ranked
+"""

@@ -1,8 +1,10 @@
 """Jobs about what passes through the warehouse and where it goes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kioskflow.operators.dispatch import daily_sketches, hierarchies, loads
+from kioskflow.operators.dispatch import daily_sketches, hierarchies, loads, savings
 from kioskflow.operators.dispatch.co_packing import co_packed_titles
 from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.periods import Period
@@ -42,6 +44,24 @@ def co_packed_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_packed_titles(tables.sack_lines, tables.issues)
 
 
+def pack_size_options(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = PERIOD,
+    pack_sizes: Sequence[int] = (5, 10, 20, 25, 40, 50, 100),
+) -> DataFrame:
+    """Find the pack size to ask of each title's printer, so that picking it takes least work."""
+    return savings.best_pack_sizes(Tables.from_parquet(spark, data_dir), period, pack_sizes)
+
+
+def shipment_consolidation(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, sack_limit_kg: float = 14.5
+) -> DataFrame:
+    """Count the waybills and sacks that merging same-day shipments would leave per branch."""
+    return savings.consolidation(Tables.from_parquet(spark, data_dir), period, sack_limit_kg)
+
+
 def sack_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme sack weights per channel type, as a basis for handling norms."""
     return loads.sack_weights(Tables.from_parquet(spark, data_dir))

@@ -95,3 +95,33 @@ SELECT a.family_id AS family_a, b.family_id AS family_b, count(*) AS sacks_both,
 FROM titles a JOIN titles b ON a.sack_id = b.sack_id AND a.family_id < b.family_id
 GROUP BY a.family_id, b.family_id, a.sacks, b.sacks
 """
+
+PACK_SIZE_OPTIONS = """
+WITH lines AS (
+    SELECT family_id, qty, pack_size, unnest([5, 10, 20, 25, 40, 50, 100]) AS tried
+    FROM sack_lines JOIN shipments USING (shipment_id) JOIN issues USING (item_id)
+    WHERE qty > 0 AND family_id IS NOT NULL AND sent_ts BETWEEN '2024-01-01' AND '2025-01-01'
+)
+SELECT DISTINCT ON (family_id) family_id, count(*) AS lines,
+    sum(if(pack_size > 0, qty // pack_size + qty % pack_size, qty))::BIGINT AS handfuls,
+    tried AS best_pack_size, sum(qty // tried + qty % tried)::BIGINT AS best_handfuls
+FROM lines
+GROUP BY family_id, tried
+ORDER BY best_handfuls, tried
+"""
+
+SHIPMENT_CONSOLIDATION = """
+WITH drops AS (
+    SELECT destination_id, trip_id, sent_ts::DATE, count(DISTINCT shipment_id) AS waybills,
+        count(DISTINCT sack_id) AS used, coalesce(sum(qty * weight_g / 1000), 0) AS weight_kg
+    FROM sack_lines JOIN shipments USING (shipment_id) LEFT JOIN issues USING (item_id)
+    WHERE sent_ts BETWEEN '2024-01-01' AND '2025-01-01'
+        AND destination_id IS NOT NULL AND trip_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT org_id, sum(waybills)::BIGINT AS shipments, count(*) AS shipments_needed,
+    sum(used)::BIGINT AS sacks,
+    sum(least(used, greatest(ceil(round(weight_kg / 14.5, 9)), 1)))::BIGINT AS sacks_needed
+FROM drops LEFT JOIN destinations USING (destination_id)
+GROUP BY org_id
+"""

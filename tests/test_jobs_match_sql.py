@@ -39,8 +39,12 @@ STATEMENTS = {
     "forecast_backtest": planning_sql.FORECAST_BACKTEST,
     "forecast_constant_sweep": planning_sql.FORECAST_CONSTANT_SWEEP,
     "forecast_window_audit": planning_sql.FORECAST_WINDOW_AUDIT,
+    "forecast_demand_coverage": planning_sql.FORECAST_DEMAND_COVERAGE,
+    "locked_outlet_effect": planning_sql.LOCKED_OUTLET_EFFECT,
+    "price_overstatement": planning_sql.PRICE_OVERSTATEMENT,
     "monthly_sell_through": sales_sql.MONTHLY_SELL_THROUGH,
     "sellout_streaks": sales_sql.SELLOUT_STREAKS,
+    "outlet_revenue_classes": sales_sql.OUTLET_REVENUE_CLASSES,
     "late_bookings_merge": sales_sql.COMPLETE_DELIVERIES,
     "issue_classes": dispatch_sql.ISSUE_CLASSES,
     "shipment_routing": dispatch_sql.SHIPMENT_ROUTING,
@@ -65,12 +69,15 @@ STATEMENTS = {
     "issue_root_resolution": warehouse_sql.ISSUE_ROOT_RESOLUTION,
     "issue_stock_balance": warehouse_sql.ISSUE_STOCK_BALANCE,
     "co_packed_families": warehouse_sql.CO_PACKED_FAMILIES,
+    "pack_size_options": warehouse_sql.PACK_SIZE_OPTIONS,
+    "shipment_consolidation": warehouse_sql.SHIPMENT_CONSOLIDATION,
     "ledger_validated_load": audits_sql.LEDGER_CONTROL_TOTALS,
     "reference_integrity_audit": audits_sql.LINK_INTEGRITY,
     "dispatch_line_reconciliation": audits_sql.DISPATCH_LINE_RECONCILIATION,
     "weight_check_discrepancies": audits_sql.WEIGHT_CHECK_DISCREPANCIES,
     "supply_plan_fulfilment": audits_sql.SUPPLY_PLAN_FULFILMENT,
     "dispatched_vs_booked": audits_sql.DISPATCHED_VS_BOOKED,
+    "booking_delay_profile": audits_sql.BOOKING_DELAY_PROFILE,
     "stream_outlet_demand": streams_sql.CYCLE_DEMAND,
     "stream_family_prices": streams_sql.PRICES_WITH_HISTORY,
     "stream_daily_picks": streams_sql.DAILY_PICKS,
