@@ -54,10 +54,11 @@ def demand_rates(deliveries: DataFrame) -> DataFrame:
         F.sum(F.when(ran_out, 0).otherwise(copies)).alias("visible_copies"),
         F.collect_list(F.when(ran_out, F.struct("stock", "times"))).alias("levels"),
     )
-    rate = _likeliest_rate(
+    likeliest = _likeliest_rate(
         F.col("visible_copies"),
         F.col("deliveries") - F.col("sellouts"),
         F.col("levels.stock"),
         F.col("levels.times"),
     )
+    rate = F.when(F.col("sellouts") == 0, F.col("mean_sold")).otherwise(likeliest)
     return pairs.select(*PAIR, "deliveries", "sellouts", "mean_sold", rate.alias("demand_rate"))

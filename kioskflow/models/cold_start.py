@@ -1,9 +1,8 @@
 """What an outlet would sell of a title that it doesn't carry yet.
 
-A rate is modelled as a product of effects: how strong the title is, how large the outlet is, and
-how well the title does in the outlet's region. Each effect is learned from the pairs that share it,
-so an outlet is judged against others that carry the same titles, and a title against others in the
-same outlets.
+A rate is modelled as the title's strength times the outlet's size. Each is learned from the pairs
+that share it: an outlet is measured against the others that carry the same titles, and a title
+against the others in the same outlets.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +23,10 @@ from kioskflow.sources.workspace import tabulate
 EFFECTS = {
     "strength": (["family_id"], 0.3),
     "size": (["outlet_id"], 1.0),
-    "local_appeal": (["region_id", "family_id"], 20.0),
 }
 
 # Strength and size depend on each other, so each is fitted again once the other is known.
-FITTING_ORDER = ["strength", "size", "strength", "size", "local_appeal"]
+FITTING_ORDER = ["strength", "size", "strength", "size"]
 
 # A rate that rests on this many issues gets half the weight of a long history.
 HALF_WEIGHT_ISSUES = 2

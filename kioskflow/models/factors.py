@@ -142,7 +142,7 @@ def _improve(regions: DataFrame, outlets: DataFrame, newton_title_limit: int) ->
         lookup(outlets, regions, "region_id", "inner")
         .select(
             "region_id",
-            F.array_size("families").alias("titles"),
+            F.array_size("strengths").alias("titles"),
             "total",
             "places",
             _own_strengths().alias("strengths"),

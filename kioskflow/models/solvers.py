@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PRECISION = np.finfo(float).eps
-_TERMS_PER_STEP = 16
+_NEWTON_STEPS = 200
 
 
 def hidden_demand(rate: np.ndarray, stock: np.ndarray) -> np.ndarray:
@@ -22,15 +22,17 @@ def hidden_demand(rate: np.ndarray, stock: np.ndarray) -> np.ndarray:
     needs no factorials. It is summed until it settles or is so large that the result vanishes.
     """
     series, term = np.ones_like(rate), np.ones_like(rate)
-    unsettled, offsets = np.arange(len(rate)), np.arange(1, _TERMS_PER_STEP + 1)
+    unsettled, summed = np.arange(len(rate)), 0
     while len(unsettled):
-        ratios = rate[unsettled, None] / (stock[unsettled, None] + offsets)
-        terms = term[unsettled, None] * np.cumprod(ratios, axis=1)
+        # The few series that are slow to settle are taken on in ever longer stretches.
+        stretch = max(16, min(summed, 2**20 // len(unsettled)))
+        divisors = stock[unsettled, None] + summed + np.arange(1, stretch + 1)
+        terms = term[unsettled, None] * np.cumprod(rate[unsettled, None] / divisors, axis=1)
         series[unsettled] += terms.sum(axis=1)
         term[unsettled] = terms[:, -1]
         negligible = series[unsettled] * _PRECISION
         unsettled = unsettled[(term[unsettled] > negligible) & (negligible < 1)]
-        offsets += _TERMS_PER_STEP
+        summed += stretch
     return stock / series
 
 
@@ -40,7 +42,7 @@ def censored_poisson_rates(
     group: np.ndarray,
     stock: np.ndarray,
     times: np.ndarray,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-9,
 ) -> np.ndarray:
     """The most likely Poisson rate of several groups, none of which sold out every time.
 
@@ -53,13 +55,14 @@ def censored_poisson_rates(
         return np.bincount(group, times * values, minlength=len(copies))
 
     rate = (copies + per_group(stock)) / (deliveries + per_group(np.ones_like(stock)))
-    while True:
+    for _ in range(_NEWTON_STEPS):
         hidden = hidden_demand(rate[group], stock)
         slope = per_group(hidden * (stock - rate[group] - hidden) / rate[group]) - deliveries
         step = (deliveries * rate - copies - per_group(hidden)) / slope
         rate = rate + step
-        if not (step > tolerance * rate).any():
+        if (abs(step) <= tolerance * rate).all():
             return rate
+    raise ArithmeticError("The demand rates did not converge")
 
 
 def title_overlaps(

@@ -28,23 +28,23 @@ class ValidatedLedger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         booking = SCHEMAS["retail_ledger"].toDDL()
         self.accepted = StoredTable(
-            spark, f"{path}/accepted", f"{booking}, month_start date", partition_by="month_start"
+            spark, f"{path}/accepted", f"{booking}, supply_month date", partition_by="supply_month"
         )
         self.quarantine = StoredTable(spark, f"{path}/quarantine", f"{booking}, verdict string")
 
     def load(self, ledger: DataFrame) -> None:
         """Replace both tables with the bookings of `ledger`, unchanged and repeats included."""
-        judged = ledger.withColumns({"verdict": verdict(), "month_start": month_of("supply_ts")})
+        judged = ledger.withColumns({"verdict": verdict(), "supply_month": month_of("supply_ts")})
         self.quarantine.replace(judged.where(F.col("verdict") != ACCEPTED).hint("rebalance"))
         self.accepted.replace(judged.where(F.col("verdict") == ACCEPTED))
 
     def control_totals(self) -> DataFrame:
         """The stored bookings and their quantities per verdict and supply month."""
         accepted = self.accepted.read().withColumn("verdict", F.lit(ACCEPTED))
-        rejected = self.quarantine.read().withColumn("month_start", month_of("supply_ts"))
+        rejected = self.quarantine.read().withColumn("supply_month", month_of("supply_ts"))
         return (
             accepted.unionByName(rejected)
-            .groupBy("verdict", "month_start")
+            .groupBy("verdict", F.col("supply_month").alias("month_start"))
             .agg(
                 F.count("*").alias("bookings"),
                 F.sum("received").cast(QUANTITY).alias("received"),

@@ -69,7 +69,8 @@ def with_orders(
 class Forecast:
     """A forecast from the sales in `window`, for one region or for each region on its own.
 
-    `demand` can stand in for the demand that the ledger shows, to try out other corrections.
+    `demand` can stand in for the demand that the ledger shows, to try out other corrections. With
+    `prices`, such as the table that the price stream keeps, only the window of the ledger is read.
     """
 
     def __init__(
@@ -78,15 +79,18 @@ class Forecast:
         window: Periods,
         rules: ForecastRules = ForecastRules(),
         region_id: int | None = None,
+        *,
         demand: Demand | None = None,
+        prices: DataFrame | None = None,
     ) -> None:
         self._tables = tables
         self._window = window
-        self._ledger = tables.retail_ledger
+        ledger = tables.retail_ledger
         if region_id is not None:
-            self._ledger = self._ledger.where(F.col("region_id") == region_id)
+            ledger = ledger.where(F.col("region_id") == region_id)
+        self._prices = highest_prices(ledger) if prices is None else prices
         if demand is None:
-            deliveries = with_demand(window_deliveries(self._ledger, window), rules.sellout_uplift)
+            deliveries = with_demand(window_deliveries(ledger, window), rules.sellout_uplift)
             demand = Demand(deliveries, tables.outlets, window.keys)
         self.rules = rules
         self.demand = demand
@@ -95,7 +99,7 @@ class Forecast:
     def _titles(self) -> DataFrame:
         """Regional figures per title, kept so that prices take one scan of the whole ledger."""
         planned = planned_issues(self._tables.planned_supplies, self._tables.issues, self._window)
-        prices = highest_prices(self._ledger)
+        prices = self._prices.select("region_id", "family_id", "price")
         return tabulate(
             self.demand.titles()
             .join(prices, ["region_id", "family_id"], "left")

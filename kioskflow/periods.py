@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import CYCLE_DAY, timestamp
+from kioskflow.sources.schemas import MONTH_COLUMNS
 
 HISTORY_MONTHS = 3
 HISTORY_LAG_MONTHS = 4
@@ -70,7 +71,11 @@ class Period:
         return (moment >= earliest) & (moment <= end if include_end else moment < end)
 
     def select(self, rows: DataFrame, column: str, **bounds) -> DataFrame:
-        """The rows for which `holds` is true."""
+        """The rows for which `holds` is true. Month partitions outside the period are not read."""
+        month = MONTH_COLUMNS.get(column)
+        if month in rows.columns:
+            earliest = self.begin - timedelta(days=bounds.get("lookback_days", 0))
+            rows = rows.where(F.col(month).between(add_months(earliest, 0), self.end.date()))
         return rows.where(self.holds(column, **bounds))
 
 

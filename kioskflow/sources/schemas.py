@@ -89,6 +89,15 @@ SCHEMAS = {
     ),
 }
 
+# Spark can't skip Parquet row groups by a time without a zone. A table may therefore be partitioned
+# by the first day of its time's month, in a column named as here; periods then read only theirs.
+MONTH_COLUMNS = {
+    "supply_ts": "supply_month",
+    "receipt_ts": "receipt_month",
+    "sent_ts": "sent_month",
+    "checked_ts": "checked_month",
+}
+
 
 def check_schema(table: str, found: StructType, declared: StructType) -> None:
     """Raise `SchemaError` unless every declared column is there with its type. Extras are fine."""

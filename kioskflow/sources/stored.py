@@ -59,7 +59,8 @@ class StoredTable:
         wanted = folders if partitions is None else {str(value) for value in partitions}
         paths = [f"{self.path}/{folder}" for value in wanted for folder in folders.get(value, [])]
         if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            blanks = (F.lit(None).cast(each.dataType).alias(each.name) for each in self.schema)
+            return self.spark.range(0).select(*blanks).where(F.lit(False))
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).select(*self.schema.names)
 

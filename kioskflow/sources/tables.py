@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kioskflow.sources.files import Location
-from kioskflow.sources.schemas import SCHEMAS, check_schema
+from kioskflow.sources.schemas import MONTH_COLUMNS, SCHEMAS, check_schema
 
 
 class Tables:
@@ -44,7 +44,8 @@ class Tables:
             raise AttributeError(f"There is no input table called {name}")
         rows = self._load(name)
         check_schema(name, rows.schema, SCHEMAS[name])
-        table = rows.select(*SCHEMAS[name].names)
+        months = (column for column in MONTH_COLUMNS.values() if column in rows.columns)
+        table = rows.select(*SCHEMAS[name].names, *months)
         setattr(self, name, table)
         return table
 

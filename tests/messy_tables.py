@@ -16,7 +16,8 @@ FORM_LISTS = [[], [1, 2, 3, 4, 5, 7], [2, 2, 7, 7, 7, None], [4, 4, 3, 6], [5]]
 
 _BOUNDS = [datetime(2024, month, day) for month in range(1, 13) for day in (1, 15)]
 _BOUNDS += [datetime(2023, 7, 5), datetime(2025, 1, 1), datetime(2025, 1, 20)]
-TIMES = [bound + timedelta(milliseconds=step) for bound in _BOUNDS for step in (-3, 0, 0, 4 * 10**8)]
+_OFFSETS = [timedelta(milliseconds=-3), timedelta(0), timedelta(0), timedelta(days=4, hours=15)]
+TIMES = [bound + offset for bound in _BOUNDS for offset in _OFFSETS]
 
 
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
@@ -51,7 +52,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         for _ in range(chance.choice([1, 1, 2, 3]))
     ]
     # A region that has only an unidentified outlet, and one whose only title is unidentified.
-    ledger += [(4, None, 1, 1, "2024-10-01", 3, -1, 5, 1), (5, 1, None, 1, "2024-10-01", 3, -1, 5, 1)]
+    ledger.append((4, None, 1, 1, "2024-10-01", 3, -1, 5, 1))
+    ledger.append((5, 1, None, 1, "2024-10-01", 3, -1, 5, 1))
 
     mains = [*items, *items[:3], 77, *[None] * 25]
     checks = repeating(500, [*sacks[60:], 999], TIMES, items[:16], copies)

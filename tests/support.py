@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -82,6 +83,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain(mode=mode)
+    return plan.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
     return exact, [float(f"{v:.7g}") if abs(v) > 1e-9 else 0 for v in row if isinstance(v, float)]

@@ -26,7 +26,7 @@ RETAIL_AT_THE_VERY_END = (2, 1, 1, 1, 2, 1, 1, "2019-04-01", "101")
 EXCLUDED = (3, 1, 1, 1, 1, 1, 0, "2019-03-10", "102/\N{CYRILLIC CAPITAL LETTER VE}")
 INPUTS = {
     "families": [(1, "Mag"), (2, "Leaf"), (706, "Catalogue")],
-    "issues": [(1, None, 1, 200, 10), (2, 1, 1, 200, 10), (3, None, 2, 10, 0), (4, None, 706, 5, 5)],
+    "issues": [(1, None, 1, 200, 10), (2, 1, 1, 200, 10), (3, None, 2, 10, 0), (4, None, 706)],
     "receipt_lines": [
         (1, 0, "2019-01-10", 1, 1, 700, 0, 200),
         (2, 0, "2019-03-05", 1, 2, 310, -10, 200),

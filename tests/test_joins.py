@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kioskflow.operators.joins import fan_out_join, lookup
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, rows_of, settings
 
 
 def largest_task_share(rows):
@@ -39,8 +39,8 @@ def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert largest_task_share(joined) < 0.15
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_fan_out_spreads_a_single_key_and_loses_no_pair(spark, monkeypatch, capsys, limit, strategy):
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (0, "SortMerge")])
+def test_fan_out_spreads_a_single_key_and_loses_no_pair(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr("kioskflow.operators.joins.BROADCAST_BYTES", limit)
     outlets = frame(spark, "region int, outlet int", [(1, outlet or None) for outlet in range(400)])
     titles = frame(spark, "region int, title int", [(1, 1), (1, 2), (1, None), (2, 9)])
@@ -50,5 +50,4 @@ def test_fan_out_spreads_a_single_key_and_loses_no_pair(spark, monkeypatch, caps
     expected = [(1, outlet or None, title) for outlet in range(400) for title in (1, 2, None)]
     assert_same_rows(grid, expected)
     assert largest_task_share(grid) < 0.25
-    grid.explain()
-    assert strategy in capsys.readouterr().out
+    assert strategy in plan_of(grid)

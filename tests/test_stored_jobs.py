@@ -91,7 +91,8 @@ def test_ledger_load_keeps_every_booking_and_a_rerun_replaces_it(
 ):
     stored = ValidatedLedger(spark, str(tmp_path))
     audits.ledger_validated_load(spark, messy_dir, store=str(tmp_path))
-    both = stored.accepted.read().drop("month_start").union(stored.quarantine.read().drop("verdict"))
+    accepted, quarantined = stored.accepted.read(), stored.quarantine.read()
+    both = accepted.drop("supply_month").union(quarantined.drop("verdict"))
     assert_same_rows(both, Tables.from_parquet(spark, messy_dir).retail_ledger)
     assert "2024-03-01" in stored.accepted.partitions()
 

@@ -5,7 +5,11 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kioskflow.plans import dispatch_sql, streams, streams_sql
+from kioskflow.operators.retail.forecast import Forecast
+from kioskflow.periods import history_window
+from kioskflow.plans import dispatch_sql, forecast_sql, streams, streams_sql
+from kioskflow.plans.defaults import RUN_DATE
+from kioskflow.sources.tables import Tables
 from tests.messy_tables import messy_tables
 from tests.support import (
     add_file,
@@ -57,6 +61,15 @@ def test_later_bookings_give_and_take_the_uplift(spark, tmp_path):
         assert rows_of(totals, "deliveries", "demand") == [(1, demand)]
 
 
+def test_forecast_can_take_its_prices_from_the_stream(spark, messy_dir):
+    tables, window = Tables.from_parquet(spark, messy_dir), history_window(RUN_DATE)
+    tables.retail_ledger = window.select(tables.retail_ledger, "supply_ts").drop("retail_price")
+
+    forecast = Forecast(tables, window, prices=streams.stream_family_prices(spark, messy_dir))
+
+    assert_same_rows(forecast.ranked(), run_sql(messy_dir, forecast_sql.RETAIL_FORECAST))
+
+
 def test_class_enters_changes_and_leaves(spark, tmp_path):
     inputs, store = tmp_path / "inputs", str(tmp_path / "store")
     write_tables(inputs, {"families": [(1, None)], "issues": [(1, None, 1), (2, 1, 1)]})
