@@ -58,7 +58,7 @@ def _scored_prices(ledger: DataFrame) -> DataFrame:
     )
     norms = prices.groupBy("family_id").agg(*quantiles(_level(), low=0.25, norm=0.5, high=0.75))
     spread = F.greatest((F.col("high") - F.col("low")) / QUARTILE_RANGE, F.lit(MIN_PRICE_SPREAD))
-    return _scored(lookup(prices, norms, "family_id"), F.col("norm"), spread)
+    return _scored(lookup(prices, norms, "family_id", hot_in=ledger), F.col("norm"), spread)
 
 
 def _scored_quantities(ledger: DataFrame) -> DataFrame:
@@ -93,5 +93,5 @@ def _scored_quantities(ledger: DataFrame) -> DataFrame:
     evidence = count - 1 + prior
     norm = (total - _level() + prior * F.col("outlet_level")) / evidence
     spread = F.sqrt(F.col("noise") * (1 + 1 / evidence))
-    compared = lookup(quantities, lookup(pairs, outlets, outlet), pair)
+    compared = lookup(quantities, lookup(pairs, outlets, outlet), pair, hot_in=ledger)
     return _scored(compared, norm, spread).where(F.col("score") > 0)

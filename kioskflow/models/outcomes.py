@@ -102,7 +102,7 @@ class DeliveryOutcomes:
         for level, records in self._records.items():
             keys = RECORD_KEYS[level]
             totals = (F.col(name).alias(f"{level}_{name}") for name in _observations())
-            deliveries = lookup(deliveries, records.select(*keys, *totals), keys)
+            deliveries = lookup(deliveries, records.select(*keys, *totals), keys, hot_in=self._past)
         return deliveries
 
     def _features(self, *, in_records: bool) -> list[Column]:

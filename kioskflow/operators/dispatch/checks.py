@@ -24,17 +24,19 @@ def checked_totals(checks: DataFrame) -> DataFrame:
 
 def discrepancies(checks: DataFrame, sack_lines: DataFrame) -> DataFrame:
     """The issues of which a sack's latest check found another number of copies than was packed."""
-
-    def copies(lines: DataFrame, name: str) -> DataFrame:
-        itemised = lines.where(all_present("item_id")).groupBy(*SACK_ITEM, "check_id")
-        return itemised.agg(or_zero(F.sum("qty")).alias(name))
-
     # A struct sorts nulls first, which makes an undated check the oldest.
-    last_check = F.max(F.struct("checked_ts", "check_id"))["check_id"]
-    latest = checks.where(all_present("sack_id")).groupBy("sack_id").agg(last_check.alias("latest"))
-    packed = lookup(sack_lines, latest, "sack_id", "inner").withColumn("check_id", F.col("latest"))
-    found = lookup(checks, latest, "sack_id", "inner").where(F.col("check_id") == F.col("latest"))
+    last_check = F.max(F.struct("checked_ts", "check_id"))["check_id"].alias("check_id")
+    latest = checks.where(all_present("sack_id")).groupBy("sack_id").agg(last_check)
+
+    def copies(lines: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return (
+            lookup(lines.where(all_present("item_id")), latest, keys, "inner", hot_in=lines)
+            .groupBy(*SACK_ITEM, "check_id")
+            .agg(or_zero(F.sum("qty")).alias(name))
+        )
 
+    packed = copies(sack_lines, ["sack_id"], "packed_qty")
+    found = copies(checks, ["sack_id", "check_id"], "checked_qty")
     packed_qty, checked_qty = F.col("packed_qty"), F.col("checked_qty")
     kind = (
         F.when(checked_qty.isNull(), "missing")
@@ -43,8 +45,7 @@ def discrepancies(checks: DataFrame, sack_lines: DataFrame) -> DataFrame:
         .otherwise("over")
     )
     return (
-        copies(packed, "packed_qty")
-        .join(copies(found, "checked_qty"), [*SACK_ITEM, "check_id"], "full")
+        packed.join(found, [*SACK_ITEM, "check_id"], "full")
         .withColumn("kind", kind)
         .fillna(0, ["packed_qty", "checked_qty"])
         .where(packed_qty != checked_qty)

@@ -55,7 +55,8 @@ def co_packed_titles(
 ) -> DataFrame:
     """For titles that share a sack, how often they do and how much more than chance (`lift`)."""
     known = issues.where(all_present("family_id"))
-    packed = lookup(sack_lines.where(F.col("qty") > 0), known, "item_id", "inner")
+    lines = sack_lines.where(F.col("qty") > 0)
+    packed = lookup(lines, known, "item_id", "inner", hot_in=lines)
     titles = tabulate(packed.select("sack_id", "family_id").distinct())
     all_sacks = titles.select("sack_id").distinct().count()
     sacks = titles.groupBy("family_id").count()

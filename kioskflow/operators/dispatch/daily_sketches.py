@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kioskflow.functions.dates import day_of
 from kioskflow.functions.estimates import distinct_sketch, merged_estimate
 from kioskflow.functions.numbers import all_present
-from kioskflow.operators.joins import lookup
+from kioskflow.operators.dispatch.shipments import lines_of
 from kioskflow.sources.stored import StoredTable
 
 SCHEMA = "retail int, day date, lines bigint, items binary, manifests binary"
@@ -19,7 +19,7 @@ def sketch_table(spark: SparkSession, path: str) -> StoredTable:
 def daily_summaries(sack_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """Per retail flag and day, the number of lines and sketches of their issues and manifests."""
     return (
-        lookup(sack_lines, shipments.where(all_present("sent_ts")), "shipment_id", "inner")
+        lines_of(shipments.where(all_present("sent_ts")), sack_lines)
         .groupBy("retail", day_of("sent_ts").alias("day"))
         .agg(
             F.count("*").alias("lines"),

@@ -6,7 +6,9 @@ Reports use `Dispatch.reported_lines`, where a line carries their number as a we
 gives the same sums, and no join in it can multiply the rows of a hot sack or issue.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,17 +23,18 @@ from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
 
-# A line finds its classes without their title name, which is why it can match several.
-CLASS_MATCH = ["retail", "canonical_item_id"]
 
-
-def with_picks(lines: DataFrame, issues: DataFrame, rules: DispatchRules) -> DataFrame:
-    """The lines of known issues, with their packs, loose copies, picks, weight and film."""
-    packing = issues.select(
-        "item_id", "pack_size", "weight_g", canonical_item().alias("canonical_item_id")
-    )
+def _with_picks(lines: DataFrame, rules: DispatchRules) -> DataFrame:
     picks = pick_columns(F.col("qty"), F.col("pack_size"), F.col("weight_g"), rules)
-    return lookup(lines, packing, "item_id", "inner").withColumns(picks)
+    return lines.withColumns(picks)
+
+
+def picked_lines(
+    sack_lines: DataFrame, sent: DataFrame, issues: DataFrame, rules: DispatchRules
+) -> DataFrame:
+    """The lines of known issues in the `sent` shipments, with their picks, weight and film."""
+    lines = shipments.lines_of(sent, sack_lines)
+    return _with_picks(lookup(lines, issues, "item_id", "inner", hot_in=sack_lines), rules)
 
 
 class Dispatch:
@@ -44,11 +47,13 @@ class Dispatch:
         self.period = period
         self.rules = rules
 
-    def shipments(self) -> DataFrame:
+    @cached_property
+    def sent(self) -> DataFrame:
+        """The shipments that left."""
         return shipments.sent_in(self.tables.shipments, self.period)
 
     def routing(self) -> DataFrame:
-        return shipments.routed(self.shipments(), self.tables, self.rules)
+        return shipments.routed(self.sent, self.tables, self.rules)
 
     def paperwork(self) -> DataFrame:
         """The pages that each manifest's routed shipments need."""
@@ -64,6 +69,20 @@ class Dispatch:
         found = classes.classify(totals, self.rules, self.period.keys)
         return found.where("qualifies").drop("qualifies")
 
+    def products(self, product: Column | None = None) -> DataFrame:
+        """Each issue per retail flag and `product`, with the number of `classes` that put it there.
+
+        An issue finds its classes by its main issue alone, so it can match those of several titles.
+        """
+        product = segments.product(self.rules) if product is None else product
+        counted = (
+            self.classes()
+            .groupBy(*self.period.keys, "retail", "canonical_item_id", product.alias("product"))
+            .agg(F.count("*").alias("classes"))
+        )
+        issues = self.tables.issues.withColumn("canonical_item_id", canonical_item())
+        return lookup(issues, counted, "canonical_item_id", "inner")
+
     def checks(self) -> DataFrame:
         """The rows of the weight checks that were made."""
         checks = self.period.select(self.tables.weight_checks, "checked_ts")
@@ -79,24 +98,22 @@ class Dispatch:
 
     def line_shares(self) -> DataFrame:
         """Every line with its share of its manifest, shipment and sack."""
-        return self._lines_of(self._shipments_with_shares())
+        manifests = shares.manifest_shares(self.sent, self.tables.sack_lines, self.period.keys)
+        return self._lines_of(self._with_shares(self.sent, manifests))
 
     def line_picks(self) -> DataFrame:
         """Every line of a known issue with what it took to pick and wrap."""
-        lines = lookup(self.tables.sack_lines, self.shipments(), "shipment_id", "inner")
-        return with_picks(lines, self.tables.issues, self.rules)
+        return picked_lines(self.tables.sack_lines, self.sent, self.tables.issues, self.rules)
 
     def line_facts(self, run_date: date) -> DataFrame:
         """One row per line, matching class and matching check row."""
-        runs = self.period.keys
-        products = self.classes().select(
-            *runs, *CLASS_MATCH, segments.product(self.rules).alias("product")
-        )
+        each_class = F.explode(F.sequence(F.lit(1), "classes"))
+        products = self.products().withColumn("class_no", each_class)
         return (
             self._lines_of(self._shipment_facts(run_date))
-            .transform(lookup, self.checks(), [*runs, *SACK_ITEM])
-            .transform(with_picks, self.tables.issues, self.rules)
-            .transform(lookup, products, [*runs, *CLASS_MATCH], "inner")
+            .transform(self._join, self.checks(), SACK_ITEM)
+            .transform(self._join, products, classes.RECEIVED_ISSUE, "inner")
+            .transform(_with_picks, self.rules)
         )
 
     def reported_lines(
@@ -111,42 +128,43 @@ class Dispatch:
             summed_checks: Don't repeat a line for its checks, and give it those of all time.
             product: Names the segment of an issue class, if not as the rules do.
         """
-        runs = self.period.keys
-        product = segments.product(self.rules) if product is None else product
-        products = (
-            self.classes()
-            .groupBy(*runs, *CLASS_MATCH, product.alias("product"))
-            .agg(F.count("*").alias("classes"))
-        )
         reported = self._shipment_facts(run_date).where(is_reportable(F.col("suffix")))
         lines = self._lines_of(reported)
         if summed_checks:
-            lines = lookup(lines, checked_totals(self.tables.weight_checks), SACK_ITEM)
+            totals = checked_totals(self.tables.weight_checks)
+            lines = lookup(lines, totals, SACK_ITEM, hot_in=self.tables.sack_lines)
             repeats = F.col("classes")
         else:
-            lines = lookup(lines, self.check_counts(), [*runs, *SACK_ITEM])
+            lines = self._join(lines, self.check_counts(), SACK_ITEM)
             repeats = F.col("classes") * F.coalesce("check_rows", F.lit(1))
+        lines = self._join(lines, self.products(product), classes.RECEIVED_ISSUE, "inner")
         weights = {"repeats": repeats, "checked_qty": F.col("checked_qty") * F.col("classes")}
-        return (
-            with_picks(lines, self.tables.issues, self.rules)
-            .transform(lookup, products, [*runs, *CLASS_MATCH], "inner")
-            .withColumns(weights)
-        )
-
-    def _shipments_with_shares(self) -> DataFrame:
-        sack_lines = self.tables.sack_lines
-        return shares.with_shipment_shares(self.shipments(), sack_lines, self.period.keys)
+        return _with_picks(lines, self.rules).withColumns(weights)
 
     def _shipment_facts(self, run_date: date) -> DataFrame:
         """All that a line takes from its shipment and manifest, to be joined to it in one go."""
+        runs, sack_lines = self.period.keys, self.tables.sack_lines
+        manifests = shares.manifest_shares(self.sent, sack_lines, runs).join(
+            self.paperwork(), [*runs, "manifest_id"], "left"
+        )
         return (
-            self._shipments_with_shares()
+            shipments.with_sort_type(self.sent, self.tables.destinations, run_date)
             .transform(shipments.with_tags, self.rules)
-            .transform(shipments.with_sort_type, self.tables.destinations, run_date)
-            .transform(lookup, self.paperwork(), [*self.period.keys, "manifest_id"])
+            .transform(self._with_shares, manifests)
             .fillna(0, [*paperwork.PAGE_COLUMNS, "total_pages"])
         )
 
+    def _with_shares(self, sent: DataFrame, manifests: DataFrame) -> DataFrame:
+        sent = shares.with_shipment_share(sent, self.tables.sack_lines)
+        return lookup(sent, manifests, [*self.period.keys, "manifest_id"], hot_in=self.sent)
+
     def _lines_of(self, sent: DataFrame) -> DataFrame:
         sack_lines = self.tables.sack_lines
-        return shares.with_sack_share(lookup(sack_lines, sent, "shipment_id", "inner"), sack_lines)
+        return shares.with_sack_share(shipments.lines_of(sent, sack_lines), sack_lines)
+
+    def _join(
+        self, lines: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
+    ) -> DataFrame:
+        """Join to each line the rows of `other` that belong to the line's own period."""
+        keys = [*self.period.keys, *keys]
+        return lookup(lines, other, keys, how, hot_in=self.tables.sack_lines)

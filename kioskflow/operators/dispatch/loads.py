@@ -1,6 +1,6 @@
 """Physical flows through the warehouse: loads per trip, sack weights and stock."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import day_of
@@ -8,6 +8,7 @@ from kioskflow.functions.estimates import quantiles
 from kioskflow.functions.numbers import all_present, or_zero
 from kioskflow.functions.picks import canonical_item, weight_kg
 from kioskflow.functions.text import name_key
+from kioskflow.operators.dispatch.shipments import lines_of
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.tables import Tables
 
@@ -16,7 +17,7 @@ def sack_contents(tables: Tables) -> DataFrame:
     """Copies and weight per shipment and sack; each is null if no line states it."""
     weights = tables.issues.select("item_id", "weight_g")
     return (
-        lookup(tables.sack_lines, weights, "item_id")
+        lookup(tables.sack_lines, weights, "item_id", hot_in=tables.sack_lines)
         .groupBy("shipment_id", "sack_id")
         .agg(
             F.sum("qty").alias("copies"),
@@ -35,7 +36,7 @@ def unload_loads(routing: DataFrame, tables: Tables) -> DataFrame:
     )
     return (
         sack_contents(tables)
-        .transform(lookup, drops, "shipment_id", "inner")
+        .transform(lookup, drops, "shipment_id", "inner", hot_in=tables.sack_lines)
         .drop("shipment_id")
         .unionByName(drops, allowMissingColumns=True)
         .groupBy("sent_date", "trip_id", "unload_key")
@@ -52,7 +53,7 @@ def sack_weights(tables: Tables) -> DataFrame:
     """The number, top weight and estimated weight quantiles of sacks per channel type."""
     weighed = sack_contents(tables).where(all_present("weight_kg"))
     return (
-        lookup(weighed, tables.shipments, "shipment_id", "inner")
+        lookup(weighed, tables.shipments, "shipment_id", "inner", hot_in=tables.sack_lines)
         .groupBy("channel_type")
         .agg(
             F.count("*").alias("sacks"),
@@ -67,27 +68,20 @@ def stock_balance(tables: Tables) -> DataFrame:
 
     Movements are summed per day first, so the running total spans one row per calendar day at most.
     """
-    nothing = F.lit(0).cast("long")
-    inbound = tables.receipt_lines.where(all_present("receipt_ts")).select(
-        "retail",
-        "item_id",
-        day_of("receipt_ts").alias("stock_date"),
-        (or_zero("qty_received").cast("long") + or_zero("qty_error")).alias("copies_in"),
-        nothing.alias("copies_out"),
-    )
-    dated = tables.shipments.where(all_present("sent_ts"))
-    outbound = lookup(tables.sack_lines, dated, "shipment_id", "inner").select(
-        "retail",
-        "item_id",
-        day_of("sent_ts").alias("stock_date"),
-        nothing.alias("copies_in"),
-        or_zero("qty").cast("long").alias("copies_out"),
-    )
-    issues = tables.issues.select("item_id", canonical_item().alias("canonical_item_id"))
+
+    def per_day(rows: DataFrame, moment: str, copies: Column) -> DataFrame:
+        dated = rows.where(all_present(moment))
+        return dated.groupBy("retail", "item_id", day_of(moment).alias("stock_date")).agg(copies)
+
+    arrived = F.sum(or_zero("qty_received").cast("long") + or_zero("qty_error"))
+    inbound = per_day(tables.receipt_lines, "receipt_ts", arrived.alias("copies_in"))
+    sent = lines_of(tables.shipments, tables.sack_lines)
+    outbound = per_day(sent, "sent_ts", F.sum("qty").alias("copies_out"))
     daily = (
-        lookup(inbound.unionByName(outbound), issues, "item_id", "inner")
-        .groupBy("retail", "canonical_item_id", "stock_date")
-        .agg(F.sum("copies_in").alias("copies_in"), F.sum("copies_out").alias("copies_out"))
+        inbound.unionByName(outbound, allowMissingColumns=True)
+        .transform(lookup, tables.issues, "item_id", "inner")
+        .groupBy("retail", canonical_item().alias("canonical_item_id"), "stock_date")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("copies_in", "copies_out")))
     )
     so_far = Window.partitionBy("retail", "canonical_item_id").orderBy("stock_date")
     return daily.withColumn("balance", F.sum(F.col("copies_in") - F.col("copies_out")).over(so_far))

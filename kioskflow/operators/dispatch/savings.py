@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kioskflow.functions.dates import day_of
 from kioskflow.functions.numbers import all_present, denoised, or_zero
 from kioskflow.operators.dispatch.loads import sack_contents
-from kioskflow.operators.dispatch.shipments import sent_in
+from kioskflow.operators.dispatch.shipments import lines_of, sent_in
 from kioskflow.operators.joins import lookup
 from kioskflow.periods import Period
 from kioskflow.sources.tables import Tables
@@ -27,10 +27,11 @@ def best_pack_sizes(tables: Tables, period: Period, candidates: Sequence[int]) -
         return F.sum(F.col("count") * F.expr(f"qty DIV {size} + qty % {size}"))
 
     present_size = F.greatest("pack_size", F.lit(1)).alias("present_size")
+    packed = tables.sack_lines.where(F.col("qty") > 0)
     tried = (
-        lookup(tables.sack_lines, sent_in(tables.shipments, period), "shipment_id", "semi")
-        .transform(lookup, tables.issues, "item_id", "inner")
-        .where((F.col("qty") > 0) & all_present("family_id"))
+        lines_of(sent_in(tables.shipments, period), packed)
+        .transform(lookup, tables.issues, "item_id", "inner", hot_in=packed)
+        .where(all_present("family_id"))
         .groupBy("family_id", "qty", present_size)
         .count()
         .withColumn("pack_size", F.explode(F.lit(sorted(set(candidates)))))
@@ -57,7 +58,7 @@ def consolidation(tables: Tables, period: Period, sack_limit_kg: float) -> DataF
         raise ValueError("A sack must be able to hold something")
     sent = sent_in(tables.shipments, period).where(all_present("destination_id", "trip_id"))
     drops = (
-        lookup(sack_contents(tables), sent, "shipment_id", "inner")
+        lookup(sack_contents(tables), sent, "shipment_id", "inner", hot_in=tables.sack_lines)
         .groupBy("destination_id", "trip_id", day_of("sent_ts"))
         .agg(
             F.count_distinct("shipment_id").alias("shipments"),

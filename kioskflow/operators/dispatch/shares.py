@@ -20,27 +20,27 @@ def _with_line_count(shipments: DataFrame, sack_lines: DataFrame) -> DataFrame:
     return shipments.join(counts, "shipment_id")
 
 
-def with_shipment_shares(
+def manifest_shares(
     shipments: DataFrame, sack_lines: DataFrame, runs: Sequence[str] = ()
 ) -> DataFrame:
-    """The shipments that have lines, with the `shipment_share` and `manifest_share` of one line.
-
-    A manifest is spread over the lines of the given shipments only.
-    """
-    counted = _with_line_count(shipments, sack_lines)
-    manifest = [*runs, "manifest_id"]
-    shares = counted.groupBy(*manifest).agg((1 / F.sum("lines")).alias("manifest_share"))
+    """Per manifest, the `manifest_share` of one line, among the lines of the given shipments."""
     return (
-        lookup(counted, shares, manifest)
-        .withColumn("shipment_share", 1 / F.col("lines"))
-        .drop("lines")
+        _with_line_count(shipments, sack_lines)
+        .groupBy(*runs, "manifest_id")
+        .agg((1 / F.sum("lines")).alias("manifest_share"))
     )
 
 
+def with_shipment_share(shipments: DataFrame, sack_lines: DataFrame) -> DataFrame:
+    """The shipments that have lines, with the `shipment_share` of one line."""
+    counted = _with_line_count(shipments, sack_lines)
+    return counted.withColumn("shipment_share", 1 / F.col("lines")).drop("lines")
+
+
 def with_sack_share(lines: DataFrame, sack_lines: DataFrame) -> DataFrame:
     """Add `sack_share` to some `lines`, by the size of their sack among all `sack_lines`."""
     shares = sack_lines.groupBy("sack_id").agg((1 / F.count("*")).alias("sack_share"))
-    return lookup(lines, shares, "sack_id")
+    return lookup(lines, shares, "sack_id", hot_in=sack_lines)
 
 
 def lifetime_manifest_shares(

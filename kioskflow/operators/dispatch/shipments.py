@@ -21,6 +21,11 @@ def sent_in(shipments: DataFrame, period: Periods) -> DataFrame:
     return period.select(shipments, "sent_ts", include_end=True)
 
 
+def lines_of(shipments: DataFrame, sack_lines: DataFrame) -> DataFrame:
+    """The lines of the given shipments, each with its shipment's columns."""
+    return lookup(sack_lines, shipments, "shipment_id", "inner", hot_in=sack_lines)
+
+
 def with_tags(shipments: DataFrame, rules: DispatchRules = DispatchRules()) -> DataFrame:
     """Add `sort_mode`, `suffix` and `pickup`."""
     number = F.col("shipment_no")
@@ -43,7 +48,7 @@ def with_sort_type(shipments: DataFrame, destinations: DataFrame, run_date: date
     branches = destinations.select("destination_id", "org_id", "sort_rules")
     in_force = waybills.sort_type_in_force(F.col("sort_rules"), F.col("sent_ts"), run_date)
     return (
-        lookup(shipments, branches, "destination_id")
+        lookup(shipments, branches, "destination_id", hot_in=shipments)
         .withColumn("sort_type", F.when(takes_sort_type(), in_force))
         .drop("sort_rules")
     )
@@ -69,8 +74,8 @@ def routed(
     return (
         shipments.where(all_present("trip_id"))
         .drop("channel_id", "channel_type")
-        .transform(lookup, channels, "manifest_id", "inner")
-        .transform(lookup, destinations, "destination_id", "inner")
+        .transform(lookup, channels, "manifest_id", "inner", hot_in=shipments)
+        .transform(lookup, destinations, "destination_id", "inner", hot_in=shipments)
         .transform(lookup, tables.routes, "route_id", "inner")
         .withColumns({"mode": mode, "unload_id": unload_link(mode)})
         .transform(lookup, hubs, "unload_id")

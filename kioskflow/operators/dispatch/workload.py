@@ -74,7 +74,7 @@ def by_shipment(dispatch: Dispatch, run_date: date) -> DataFrame:
     """The measures per shipment and product. Waybill texts are added after the lines are summed."""
     keys = ["shipment_id", "product", "sort_type"]
     totals = summarise(dispatch.reported_lines(run_date), keys, dispatch.rules)
-    waybills = with_tags(dispatch.shipments(), dispatch.rules)
+    waybills = with_tags(dispatch.sent, dispatch.rules)
     labels = ["product", "shipment_no", "sort_type", "sort_mode", "suffix", "pickup"]
     measures = totals.columns[len(keys) :]
     return totals.join(waybills, "shipment_id").select("shipment_id", *labels, *measures)

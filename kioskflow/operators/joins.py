@@ -1,6 +1,8 @@
 """Joins that stay parallel when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import lru_cache, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,14 @@ from pyspark.sql import functions as F
 from kioskflow.functions.numbers import all_present
 from kioskflow.sources.workspace import stored_bytes, tabulate
 
+# An id on about this many rows is hot. The hottest few are salted; Spark splits any others.
+HOT_ID_ROWS = 50_000
+HOT_ID_SAMPLE = 0.001
+HOT_IDS_PER_COLUMN = 32
+HOT_IDS_PER_TABLE = 1000
+
 BROADCAST_BYTES = 10 * 2**20
-SALTS = 512
+FAN_OUT_SALTS = 512
 
 
 def lookup(
@@ -19,23 +27,34 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `other` to `rows` on equally named keys, any of which may be hot in `rows`.
+    """Join `other` to `rows` on equally named keys: a left, inner, semi or anti join.
 
     Nothing is forced to be broadcast. Spark broadcasts a side that it measures to be small, and
     otherwise shuffles both and splits the oversized partitions. It can only split them if each
     side has a shuffle of its own that no neighbouring step relies on, which fails for the common
     join with an aggregate on the same key. A null-safe comparison shuffles on expressions that no
     aggregate shares, so it is used here even when nulls are not to match.
+
+    Spark goes by compressed size, however, and overlooks a mass of identical rows. When joining
+    raw rows to a large table, name the table they come from as `hot_in`: the ids that are hot
+    there are then salted. This changes where rows are joined, never the result.
     """
-    keys = [keys] if isinstance(keys, str) else keys
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
         other = other.where(all_present(*keys))
         if how in ("inner", "semi"):
             rows = rows.where(all_present(*keys))
+    if hot_in is not None:
+        hot = {key: ids for key, ids in _hot_ids(hot_in).items() if key in keys}
+        if hot and all(hot.values()):
+            rows, other = _salted(rows, other, hot)
+            keys.append("_salt")
     theirs = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))
-    return rows.join(other.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    joined = rows.join(other.withColumnsRenamed(theirs), condition, how)
+    return joined.drop("_salt", *theirs.values())
 
 
 def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
@@ -44,15 +63,52 @@ def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by
     Spark judges skew by the size of a join's input, so it would leave a large region's whole
     output to one task. Here `rows` are first dealt over all shuffle partitions by `salt_by`. The
     smaller side, `other`, is then broadcast if it measures no more than `BROADCAST_BYTES`. If it
-    is larger, each key is split into `SALTS` parts and every part gets a copy of its matches.
+    is larger, each key is split into parts and every part gets a copy of its matches.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     other = tabulate(other)
     if stored_bytes(other) <= BROADCAST_BYTES:
         return rows.repartition(partitions, *keys, salt_by).join(F.broadcast(other), list(keys))
 
     salted = [*keys, "_salt"]
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(SALTS)))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(FAN_OUT_SALTS)))
+    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
     copied = copied.repartition(partitions, *salted).hint("merge")
     return dealt.repartition(partitions, *salted).join(copied, salted).drop("_salt")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@lru_cache(maxsize=16)
+def _hot_ids(table: DataFrame) -> dict[str, list[int | None]]:
+    """The hottest values of each id column, estimated in one scan."""
+    columns = [name for name in table.columns if name.endswith("_id")]
+    hottest = (
+        table.select(*columns)
+        .sample(HOT_ID_SAMPLE, seed=0)
+        .unpivot([], None, "column", "id")
+        .groupBy("column", "id")
+        .count()
+        .where(F.col("count") >= HOT_ID_ROWS * HOT_ID_SAMPLE)
+        .orderBy(F.desc("count"))
+        .take(HOT_IDS_PER_TABLE)
+    )
+    return {
+        name: [row["id"] for row in hottest if row["column"] == name][:HOT_IDS_PER_COLUMN]
+        for name in columns
+    }
+
+
+def _salted(rows: DataFrame, other: DataFrame, hot: dict[str, list]) -> tuple[DataFrame, DataFrame]:
+    """Give each row whose ids are all hot one `_salt` of many, and each of its matches all of them.
+
+    The salt is the partition that a row arrives in. That tells even identical rows apart and,
+    unlike a random number, comes out the same when a lost task is run again.
+    """
+    salts = _shuffle_partitions(rows)
+    is_hot = reduce(and_, (F.isnull(key) | F.col(key).isin(ids) for key, ids in hot.items()))
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return rows.withColumn("_salt", own_salt), other.withColumn("_salt", F.explode(all_salts))

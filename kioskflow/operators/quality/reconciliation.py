@@ -8,8 +8,9 @@ from kioskflow.functions.numbers import QUANTITY, all_present, or_zero
 from kioskflow.functions.picks import canonical_item
 from kioskflow.functions.waybills import is_reportable
 from kioskflow.operators.dispatch.checks import SACK_ITEM
-from kioskflow.operators.dispatch.lines import CLASS_MATCH, Dispatch
-from kioskflow.operators.dispatch.shipments import with_tags
+from kioskflow.operators.dispatch.classes import RECEIVED_ISSUE
+from kioskflow.operators.dispatch.lines import Dispatch
+from kioskflow.operators.dispatch.shipments import lines_of, with_tags
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import confirmed
 from kioskflow.periods import Period
@@ -26,22 +27,23 @@ def line_fates(tables: Tables, period: Period, rules: DispatchRules = DispatchRu
         F.coalesce(period.holds("sent_ts", include_end=True), F.lit(False)).alias("in_period"),
         is_reportable(F.col("suffix")).alias("reportable"),
     )
-    issues = tables.issues.select("item_id", canonical_item().alias("canonical_item_id"))
-    classes = dispatch.classes().groupBy(*CLASS_MATCH).agg(F.count("*").alias("classes"))
+    issues = tables.issues.select("item_id", F.lit(True).alias("known_item"))
+    classes = dispatch.products().groupBy(*RECEIVED_ISSUE).agg(F.sum("classes").alias("classes"))
     left_out = (
         F.when(F.col("in_period").isNull(), "no_shipment")
         .when(~F.col("in_period"), "out_of_period")
-        .when(F.col("canonical_item_id").isNull(), "unknown_item")
+        .when(F.col("known_item").isNull(), "unknown_item")
         .when(F.col("classes").isNull(), "unclassified")
         .when(~F.col("reportable"), "excluded_number")
     )
     repeats = F.col("classes") * F.coalesce("check_rows", F.lit(1))
     counted = F.when(repeats == 1, "counted_once").otherwise("counted_repeatedly")
+    lines = tables.sack_lines
     return (
-        lookup(tables.sack_lines, dispatch.check_counts(), SACK_ITEM)
-        .transform(lookup, shipments, "shipment_id")
-        .transform(lookup, issues, "item_id")
-        .transform(lookup, classes, CLASS_MATCH)
+        lookup(lines, issues, "item_id", hot_in=lines)
+        .transform(lookup, dispatch.check_counts(), SACK_ITEM, hot_in=lines)
+        .transform(lookup, shipments, "shipment_id", hot_in=lines)
+        .transform(lookup, classes, RECEIVED_ISSUE, hot_in=lines)
         .withColumn("left_out", left_out)
         .groupBy(F.coalesce("left_out", counted).alias("fate"))
         .agg(
@@ -86,7 +88,7 @@ def dispatched_against_booked(tables: Tables) -> DataFrame:
     retail = tables.shipments.where(F.col("retail") == 1)
     sent = lookup(retail, regions, "destination_id", "inner").select("shipment_id", "region_id")
     dispatched = (
-        lookup(tables.sack_lines, sent, "shipment_id", "inner")
+        lines_of(sent, tables.sack_lines)
         .groupBy("region_id", "item_id")
         .agg(or_zero(F.sum("qty")).alias("dispatched"))
     )

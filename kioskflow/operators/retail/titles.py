@@ -20,9 +20,10 @@ def highest_prices(ledger: DataFrame) -> DataFrame:
 def planned_issues(supplies: DataFrame, issues: DataFrame, window: Periods) -> DataFrame:
     """The number of distinct times at which retail contracts plan to supply each title."""
     retail = window.select(supplies.where(F.col("retail") == 1), "supply_ts")
+    times = retail.select(*window.keys, "item_id", "supply_ts").distinct()
     titles = issues.where(all_present("family_id")).select("item_id", "family_id")
     return (
-        lookup(retail, titles, "item_id", "inner")
+        lookup(times, titles, "item_id", "inner")
         .groupBy(*window.keys, "family_id")
         .agg(F.count_distinct("supply_ts").alias("planned_issues"))
     )

@@ -33,7 +33,7 @@ def record(journal: StoredTable, rows: DataFrame, keys: Sequence[str], batch: in
     """Add a batch's `rows` to a journal, once, and return all that it holds under their `keys`."""
     rows = tabulate(rows)
     stored = journal.read(journal.partitions_of(rows))
-    known = lookup(stored, rows.select(*keys).distinct(), keys, "semi")
+    known = lookup(stored, rows.select(*keys).distinct(), keys, "semi", hot_in=stored)
     if journal.has_batch(batch):
         return known
     journal.append(rows, batch)

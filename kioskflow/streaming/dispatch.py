@@ -7,7 +7,7 @@ from kioskflow.functions.dates import day_of
 from kioskflow.functions.numbers import all_present
 from kioskflow.operators.dispatch import classes, paperwork, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM
-from kioskflow.operators.dispatch.lines import with_picks
+from kioskflow.operators.dispatch.lines import picked_lines
 from kioskflow.operators.joins import lookup
 from kioskflow.periods import Period
 from kioskflow.rules import DispatchRules
@@ -72,7 +72,7 @@ def maintain_daily_picks(
         return parts.agg(*(F.sum(name).alias(name) for name in measures))
 
     def add(rows: DataFrame, batch: int) -> None:
-        lines = with_picks(lookup(rows, dated, "shipment_id", "inner"), tables.issues, rules)
+        lines = picked_lines(rows, dated, tables.issues, rules)
         additions = total(lines.withColumn("lines", F.lit(1)).groupBy(*keys))
         table.accumulate(additions, keys, total, batch)
 
@@ -143,11 +143,7 @@ def match_checks(sack_lines: DataFrame, checks: DataFrame, store: str) -> DataFr
     def append_matches(rows: DataFrame, batch: int) -> None:
         rows = rows.withColumn("batch", F.lit(batch).cast("long"))
         history = materialize(record(journal, rows, SACK_ITEM, batch))
-        is_check, is_new = F.col("check_line_id").isNotNull(), F.col("batch") == batch
-        packed, checked = history.where(~is_check), history.where(is_check)
-        by_new_lines = _matches(packed.where(is_new), checked)
-        by_new_checks = _matches(packed.where(~is_new), checked.where(is_new))
-        table.append(by_new_lines.unionByName(by_new_checks), batch)
+        table.append(_new_matches(history, batch), batch)
 
     lines = (
         checks.select(*SACK_ITEM, "qty", "check_line_id", "checked_ts")
@@ -159,7 +155,18 @@ def match_checks(sack_lines: DataFrame, checks: DataFrame, store: str) -> DataFr
     return table.read()
 
 
-def _matches(packed: DataFrame, checked: DataFrame) -> DataFrame:
-    packed = packed.select(*SACK_ITEM, F.col("qty").alias("packed_qty"))
-    pairs = lookup(packed, checked.withColumnRenamed("qty", "checked_qty"), SACK_ITEM, "inner")
-    return pairs.withColumn("difference", F.col("checked_qty").cast("long") - F.col("packed_qty"))
+def _new_matches(history: DataFrame, batch: int) -> DataFrame:
+    """The pairs in `history` of which one half or both came with `batch`."""
+    is_check, is_new = F.col("check_line_id").isNotNull(), F.col("batch") == batch
+    packed, checked = history.where(~is_check), history.where(is_check)
+
+    def pairs(lines: DataFrame, checks: DataFrame) -> DataFrame:
+        lines = lines.select(*SACK_ITEM, F.col("qty").alias("packed_qty"))
+        checks = checks.withColumnRenamed("qty", "checked_qty")
+        return lookup(lines, checks, SACK_ITEM, "inner", hot_in=history)
+
+    return (
+        pairs(packed.where(is_new), checked)
+        .unionByName(pairs(packed.where(~is_new), checked.where(is_new)))
+        .withColumn("difference", F.col("checked_qty").cast("long") - F.col("packed_qty"))
+    )

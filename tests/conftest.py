@@ -29,6 +29,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def everything_hot(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Has joins salt any id that is on a handful of rows."""
+    monkeypatch.setattr("kioskflow.operators.joins.HOT_ID_ROWS", 5)
+    monkeypatch.setattr("kioskflow.operators.joins.HOT_ID_SAMPLE", 1.0)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each size."""

@@ -14,7 +14,7 @@ from kioskflow.plans import (
     workload_sql,
 )
 from kioskflow.plans.registry import JOBS
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
 
 STATEMENTS = {
     "retail_forecast": forecast_sql.RETAIL_FORECAST,
@@ -97,3 +97,20 @@ def test_job_matches_its_statement(spark, data_dir, name):
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "retail_forecast",
+        "sellout_streaks",
+        "dispatch_line_facts",
+        "monthly_workload_backfill",
+        "dispatch_line_reconciliation",
+        "weight_check_discrepancies",
+        "stream_check_matching",
+    ],
+)
+def test_plans_for_large_skewed_data_give_the_same_rows(spark, messy_dir, everything_hot, name):
+    with settings(spark, AS_IF_LARGE):
+        assert_same_rows(JOBS[name](spark, messy_dir), run_sql(messy_dir, STATEMENTS[name]))

@@ -39,6 +39,32 @@ def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
         assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_identical_rows_are_salted_without_help_from_spark(spark, hot_id):
+    sack = F.when(F.col("id") % 2 == 0, hot_id).otherwise(F.col("id") % 500)
+    rows = spark.range(0, 400_000, numPartitions=32).select(sack.alias("sack_id"))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+
+    with settings(spark, AS_IF_LARGE | unaided):
+        joined = lookup(rows, rows.groupBy("sack_id").count(), "sack_id", hot_in=rows)
+        joined = joined.where("coalesce(count, 1) > 0")
+        assert joined.count() == 400_000
+        assert largest_task_share(joined) < 0.15
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_salting_changes_no_result(spark, everything_hot, how, match_nulls):
+    rows = frame(spark, "run int, a_id int", [(n % 2, n % 5 or None) for n in range(60)] + [(0, 9)])
+    other = frame(spark, "run int, a_id int, n int", [(0, n % 4 or None, n) for n in range(9)])
+    plain, salted = (
+        lookup(rows, other, ["run", "a_id"], how, match_nulls=match_nulls, hot_in=table)
+        for table in (None, rows)
+    )
+    assert "_salt" in plan_of(salted, "extended")
+    assert_same_rows(salted, plain)
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (0, "SortMerge")])
 def test_fan_out_spreads_a_single_key_and_loses_no_pair(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr("kioskflow.operators.joins.BROADCAST_BYTES", limit)
