@@ -12,19 +12,21 @@ from kioskflow.functions.estimates import quantiles
 from kioskflow.functions.numbers import all_present
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import DELIVERY
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import tabulate
 
 BOOKING = [*DELIVERY, "booked_ts"]
+OUTLET_MEASURE = ["outlet_id", "measure"]
+PAIR_MEASURE = ["outlet_id", "family_id", "measure"]
 
-# Spreads are on the logarithmic scale. The first is assumed until an outlet has shown its own; the
-# floors keep a perfectly regular history from making every small change an anomaly.
+# Spreads are on the logarithmic scale. The usual one counts for as much as a few of an outlet's own
+# bookings. The floors keep a perfectly regular history from making every small change an anomaly.
 USUAL_QUANTITY_SPREAD = 0.4
+USUAL_SPREAD_BOOKINGS = 10
 MIN_QUANTITY_SPREAD = 0.25
 MIN_PRICE_SPREAD = 0.1
 
 # How far one title's level at an outlet tends to lie from that outlet's general level.
 SPREAD_BETWEEN_TITLES = 0.8
-SPREAD_PRIOR_BOOKINGS = 10
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
@@ -36,35 +38,37 @@ def implausible_bookings(ledger: DataFrame, threshold: float = 4.5) -> DataFrame
     The measure is `received`, `sold_signed` or `retail_price`. `expected` is the size that the
     `observed` value would normally have, and `score` is the signed distance in spreads.
     """
-    scored = _scored_quantities(ledger).unionByName(_scored_prices(ledger))
-    return scored.where(F.abs("score") > threshold)
+    columns = [*BOOKING, "measure", "observed", "expected", "score"]
+    quantities = _excessive_quantities(ledger, threshold).select(*columns)
+    return quantities.unionByName(_odd_prices(ledger, threshold).select(*columns))
 
 
 def _level() -> Column:
     return F.log1p(F.abs("observed"))
 
 
-def _scored(rows: DataFrame, norm: Column, spread: Column) -> DataFrame:
-    score = (_level() - norm) / spread
-    return rows.select(
-        *BOOKING, "measure", "observed", F.expm1(norm).alias("expected"), score.alias("score")
-    )
+def _compared_with(norm: Column, spread: Column) -> dict[str, Column]:
+    return {"expected": F.expm1(norm), "score": (_level() - norm) / spread}
 
 
-def _scored_prices(ledger: DataFrame) -> DataFrame:
-    """Prices against their title's median, in either direction."""
+def _odd_prices(ledger: DataFrame, threshold: float) -> DataFrame:
+    """Prices far above or below their title's median."""
     prices = ledger.where(all_present("family_id", "retail_price")).select(
         *BOOKING, F.lit("retail_price").alias("measure"), F.col("retail_price").alias("observed")
     )
     norms = prices.groupBy("family_id").agg(*quantiles(_level(), low=0.25, norm=0.5, high=0.75))
     spread = F.greatest((F.col("high") - F.col("low")) / QUARTILE_RANGE, F.lit(MIN_PRICE_SPREAD))
-    return _scored(lookup(prices, norms, "family_id", hot_in=ledger), F.col("norm"), spread)
+    return (
+        lookup(prices, tabulate(norms), "family_id", hot_in=ledger)
+        .withColumns(_compared_with(F.col("norm"), spread))
+        .where(F.abs("score") > threshold)
+    )
 
 
-def _scored_quantities(ledger: DataFrame) -> DataFrame:
-    """Quantities against the outlet's other bookings of the title, or else of any title.
+def _excessive_quantities(ledger: DataFrame, threshold: float) -> DataFrame:
+    """Quantities far above the outlet's other bookings of the title, or else of any title.
 
-    Small corrections and weak sales are everyday events, so only an excess is scored.
+    Small corrections and weak sales are everyday events, so low values are not flagged.
     """
     measures = [F.col(name).cast("double").alias(name) for name in ("received", "sold_signed")]
     quantities = (
@@ -72,26 +76,36 @@ def _scored_quantities(ledger: DataFrame) -> DataFrame:
         .unpivot(BOOKING, measures, "measure", "observed")
         .where(F.col("observed") != 0)
     )
-    outlet, pair = ["outlet_id", "measure"], ["outlet_id", "family_id", "measure"]
-    count, total = F.col("bookings"), F.col("total")
-    pairs = materialize(
-        quantities.groupBy(*pair).agg(
+    # The booking is left out of its own norm, and a norm that rests on little widens the spread.
+    prior = F.col("noise") / SPREAD_BETWEEN_TITLES**2
+    evidence = F.col("bookings") - 1 + prior
+    comparison = _compared_with(
+        norm=(F.col("total") - _level() + prior * F.col("outlet_level")) / evidence,
+        spread=F.sqrt(F.col("noise") * (1 + 1 / evidence)),
+    )
+    is_excessive = comparison["score"] > threshold
+
+    # Only a pair whose largest booking is excessive needs its bookings looked at one by one.
+    suspects = tabulate(_quantity_habits(quantities).where(is_excessive).drop("observed"))
+    suspected = lookup(quantities, suspects, PAIR_MEASURE, "inner", hot_in=ledger)
+    return suspected.where(is_excessive).withColumns(comparison)
+
+
+def _quantity_habits(quantities: DataFrame) -> DataFrame:
+    """Each pair's total level and largest `observed` value, with its outlet's level and noise."""
+    pairs = tabulate(
+        quantities.groupBy(*PAIR_MEASURE).agg(
             F.count("*").alias("bookings"),
             F.sum(_level()).alias("total"),
             F.var_pop(_level()).alias("variance"),
+            F.max(F.abs("observed")).alias("observed"),
         )
     )
-    squares = F.sum(count * F.col("variance")) + SPREAD_PRIOR_BOOKINGS * USUAL_QUANTITY_SPREAD**2
-    variance = squares / (F.sum(count - 1) + SPREAD_PRIOR_BOOKINGS)
-    outlets = pairs.groupBy(*outlet).agg(
-        F.avg(total / count).alias("outlet_level"),
-        F.greatest(variance, F.lit(MIN_QUANTITY_SPREAD**2)).alias("noise"),
+    bookings = F.col("bookings")
+    squares = F.sum(bookings * F.col("variance")) + USUAL_SPREAD_BOOKINGS * USUAL_QUANTITY_SPREAD**2
+    pooled_variance = squares / (F.sum(bookings - 1) + USUAL_SPREAD_BOOKINGS)
+    outlets = pairs.groupBy(*OUTLET_MEASURE).agg(
+        F.avg(F.col("total") / bookings).alias("outlet_level"),
+        F.greatest(pooled_variance, F.lit(MIN_QUANTITY_SPREAD**2)).alias("noise"),
     )
-
-    # The booking is left out of its own norm, and a norm that rests on little widens the spread.
-    prior = F.col("noise") / SPREAD_BETWEEN_TITLES**2
-    evidence = count - 1 + prior
-    norm = (total - _level() + prior * F.col("outlet_level")) / evidence
-    spread = F.sqrt(F.col("noise") * (1 + 1 / evidence))
-    compared = lookup(quantities, lookup(pairs, outlets, outlet), pair, hot_in=ledger)
-    return _scored(compared, norm, spread).where(F.col("score") > 0)
+    return lookup(pairs, outlets, OUTLET_MEASURE)

@@ -36,15 +36,12 @@ def demand_rates(deliveries: DataFrame) -> DataFrame:
     out. However long a history is, Spark first reduces it to two sums and one count per stock level
     that sold out; only those reach the solver.
     """
-    received, sold = F.col("received"), F.col("sold")
-    countable = (received >= 1) & (sold >= 0) & (received % 1 == 0) & (sold % 1 == 0)
+    received, sold = F.col("received").cast("long"), F.col("sold").cast("long")
+    is_whole = (F.col("received") == received) & (F.col("sold") == sold)
     levels = (
-        deliveries.where(countable)
-        .groupBy(*PAIR, F.when(F.col("sold_out"), received.cast("double")).alias("stock"))
-        .agg(
-            F.count("*").alias("times"),
-            F.sum(F.least(sold, received).cast("double")).alias("copies"),
-        )
+        deliveries.where(is_whole & (received >= 1) & (sold >= 0))
+        .groupBy(*PAIR, F.when(received <= sold, received.cast("double")).alias("stock"))
+        .agg(F.count("*").alias("times"), F.sum(F.least(sold, received)).alias("copies"))
     )
     ran_out, times, copies = F.col("stock").isNotNull(), F.col("times"), F.col("copies")
     pairs = levels.groupBy(*PAIR).agg(

@@ -66,12 +66,14 @@ def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by
     is larger, each key is split into parts and every part gets a copy of its matches.
     """
     partitions = _shuffle_partitions(rows)
+    # Spark would drop a shuffle on plain columns as a repeat of the aggregate that made `rows`.
+    lot = F.xxhash64(salt_by)
     other = tabulate(other)
     if stored_bytes(other) <= BROADCAST_BYTES:
-        return rows.repartition(partitions, *keys, salt_by).join(F.broadcast(other), list(keys))
+        return rows.repartition(partitions, lot).join(F.broadcast(other), list(keys))
 
     salted = [*keys, "_salt"]
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(FAN_OUT_SALTS)))
+    dealt = rows.withColumn("_salt", F.pmod(lot, F.lit(FAN_OUT_SALTS)))
     copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
     copied = copied.repartition(partitions, *salted).hint("merge")
     return dealt.repartition(partitions, *salted).join(copied, salted).drop("_salt")

@@ -1,5 +1,6 @@
 """The retail forecast: how many copies each outlet should order, and how its titles rank."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from kioskflow.sources.workspace import tabulate
 OWN_HISTORY_ZONE = 1
 COLD_START_ZONE = 2
 
-REPORT_COLUMNS = [
+REPORT_COLUMNS = (
     "zone",
     "outlet_name",
     "family_name",
@@ -36,7 +37,7 @@ REPORT_COLUMNS = [
     "outlet_id",
     "family_id",
     "max_families",
-]
+)
 
 
 def _by_zone(own: Column, regional: Column) -> Column:
@@ -140,33 +141,35 @@ class Forecast:
         Outlets and titles that aren't listed drop out only here, after adding to the totals. A
         cold start shows the history of the region's average outlet.
         """
+        return self._report().select(*self.demand.region_keys, *REPORT_COLUMNS)
 
-        def shown(own: str, regional: str) -> Column:
-            average = F.try_divide(F.col(regional).cast("double"), F.col("family_outlets"))
-            return _by_zone(F.col(own).cast("double"), or_zero(average))
-
-        scored = self._scored(self.listed_outlets(), self.listed_titles())
-        history = {name: shown(name, f"region_{name}") for name in ("received", "sold")}
-        report = with_orders(scored, self.rules).withColumns(history)
-        return report.select(*self.demand.region_keys, *REPORT_COLUMNS)
-
-    def ranked(self) -> DataFrame:
-        """The report with `row_no` in its region and `outlet_rank` under its outlet's name.
+    def ranked(self, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
+        """The report's `columns`, with `row_no` in the region and `outlet_rank` within the outlet.
 
         Rows go by outlet name, then best score first. Outlets that share a name share a ranking.
         """
         region = self.demand.region_keys
-        keyed = self.report().withColumns(
-            {
-                "outlet_key": name_key("outlet_name"),
-                "score_key": denoised("score"),
-                "family_key": name_key("family_name"),
-            }
-        )
         outlet = [*region, "outlet_key"]
-        order = [*outlet, F.desc_nulls_last("score_key"), "family_key", "family_id", "outlet_id"]
-        numbered = row_numbers(keyed, order, {"row_no": region, "outlet_rank": outlet})
-        return numbered.select(*region, "row_no", "outlet_rank", *REPORT_COLUMNS)
+        tie_breakers = ["family_key", "family_id", "outlet_id"]
+        carried = dict.fromkeys([*outlet, *tie_breakers, *columns])
+        numbered = row_numbers(
+            self._report().select(*carried, denoised("score").alias("score_key")),
+            [*outlet, F.desc_nulls_last("score_key"), *tie_breakers],
+            {"row_no": region, "outlet_rank": outlet},
+        )
+        return numbered.select(*region, "row_no", "outlet_rank", *columns)
+
+    def _report(self) -> DataFrame:
+        def shown(own: str, regional: str) -> Column:
+            average = F.try_divide(F.col(regional).cast("double"), F.col("family_outlets"))
+            return _by_zone(F.col(own).cast("double"), or_zero(average))
+
+        scored = self._scored(
+            self.listed_outlets().withColumn("outlet_key", name_key("outlet_name")),
+            self.listed_titles().withColumn("family_key", name_key("family_name")),
+        )
+        history = {name: shown(name, f"region_{name}") for name in ("received", "sold")}
+        return with_orders(scored, self.rules).withColumns(history)
 
     def _rated(self, pairs: DataFrame, titles: DataFrame) -> DataFrame:
         demand = self.demand

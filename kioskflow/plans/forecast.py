@@ -198,5 +198,7 @@ def capped_assortment(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
     """Keep each outlet's best-ranked titles, up to the number that it can stock."""
-    kept = within_capacity(_forecast(spark, data_dir, run_date, shift).ranked())
-    return kept.select(*PAIR, "outlet_rank", "max_families", "zone", "score", "order_qty")
+    details = ["max_families", "zone", "score", "order_qty"]
+    forecast = _forecast(spark, data_dir, run_date, shift)
+    ranked = forecast.ranked(["outlet_id", "family_id", *details])
+    return within_capacity(ranked).select(*PAIR, "outlet_rank", *details)

@@ -86,13 +86,15 @@ class StoredTable:
         if not self.has_batch(batch):
             self._swap(self._rebalanced(rows), partitions, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> list[str]:
+        """Add `rows` without rewriting any, and name the partitions that have grown."""
         if self.has_batch(batch):
-            return
+            return []
         version = self._current()
         written = self._write(self._rebalanced(rows))
         grown = {value: version.folders.get(value, []) + new for value, new in written.items()}
         self._commit(version, version.folders | grown, batch)
+        return list(grown)
 
     def upsert(
         self,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.stored import StoredTable
-from kioskflow.sources.workspace import tabulate
 
 ID_BLOCKS = 1024
 
@@ -29,15 +28,22 @@ def drain(
         query.stop()
 
 
+def stamped(rows: DataFrame, batch: int) -> DataFrame:
+    """The rows with the number of the `batch` that brought them."""
+    return rows.withColumn("batch", F.lit(batch).cast("long"))
+
+
 def record(journal: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
     """Add a batch's `rows` to a journal, once, and return all that it holds under their `keys`."""
-    rows = tabulate(rows)
-    stored = journal.read(journal.partitions_of(rows))
-    known = lookup(stored, rows.select(*keys).distinct(), keys, "semi", hot_in=stored)
     if journal.has_batch(batch):
-        return known
-    journal.append(rows, batch)
-    return known.unionByName(rows)
+        touched = journal.read(journal.partitions_of(rows))
+    else:
+        touched = journal.read(journal.append(stamped(rows, batch), batch))
+    if batch == 0:
+        return touched
+    new, earlier = touched.where(F.col("batch") == batch), touched.where(F.col("batch") < batch)
+    related = lookup(earlier, new.select(*keys).distinct(), keys, "semi", hot_in=earlier)
+    return related.unionByName(new)
 
 
 def id_block(column: str, bits: int) -> Column:

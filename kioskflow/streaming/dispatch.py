@@ -14,7 +14,7 @@ from kioskflow.rules import DispatchRules
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import materialize
-from kioskflow.streaming.batches import drain, id_block, record
+from kioskflow.streaming.batches import drain, id_block, record, stamped
 
 PICKS_SCHEMA = """
     sent_date date, retail int, sort_mode string, lines bigint, pack_picks bigint, packs bigint,
@@ -23,7 +23,7 @@ PICKS_SCHEMA = """
 
 STOPS_SCHEMA = """
     manifest_id bigint, trip_id bigint, unload_key string, route_id bigint, shipments bigint,
-    named_shipments bigint, block int
+    named_shipments bigint, batch bigint, block int
 """
 
 PAGES_SCHEMA = """
@@ -120,8 +120,7 @@ def maintain_classes(
     table = StoredTable(spark, f"{store}/classes", CLASSES_SCHEMA)
 
     def reclassify(changed: DataFrame, batch: int) -> None:
-        stamped = changed.withColumn("batch", F.lit(batch).cast("long"))
-        received.upsert(stamped, classes.RECEIVED_ISSUE)
+        received.upsert(stamped(changed, batch), classes.RECEIVED_ISSUE)
         totals = classes.with_class(received.read(), tables, rules)
         touched = totals.where(F.col("batch") == batch).select(*classes.CLASS).distinct()
         members = lookup(totals, touched, classes.CLASS, "semi", match_nulls=True)
@@ -141,7 +140,6 @@ def match_checks(sack_lines: DataFrame, checks: DataFrame, store: str) -> DataFr
     table = StoredTable(spark, f"{store}/matches", MATCHES_SCHEMA)
 
     def append_matches(rows: DataFrame, batch: int) -> None:
-        rows = rows.withColumn("batch", F.lit(batch).cast("long"))
         history = materialize(record(journal, rows, SACK_ITEM, batch))
         table.append(_new_matches(history, batch), batch)
 

@@ -22,7 +22,7 @@ PRICES_SCHEMA = """
 
 BOOKINGS_SCHEMA = """
     region_id bigint, outlet_id bigint, family_id bigint, item_id bigint, supply_ts timestamp_ntz,
-    received decimal(18,6), sold_signed decimal(18,6), cycle_start date
+    received decimal(18,6), sold_signed decimal(18,6), batch bigint, cycle_start date
 """
 
 DEMAND_SCHEMA = f"""

@@ -71,7 +71,7 @@ def test_fan_out_spreads_a_single_key_and_loses_no_pair(spark, monkeypatch, limi
     outlets = frame(spark, "region int, outlet int", [(1, outlet or None) for outlet in range(400)])
     titles = frame(spark, "region int, title int", [(1, 1), (1, 2), (1, None), (2, 9)])
 
-    grid = fan_out_join(outlets, titles, ["region"], salt_by="outlet")
+    grid = fan_out_join(outlets.distinct(), titles, ["region"], salt_by="outlet")
 
     expected = [(1, outlet or None, title) for outlet in range(400) for title in (1, 2, None)]
     assert_same_rows(grid, expected)
