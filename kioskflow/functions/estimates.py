@@ -16,8 +16,13 @@ def distinct_sketch(column: str) -> Column:
 
 
 def merged_estimate(sketches: str) -> Column:
-    """The estimated number of distinct values in all of a group's sketches together."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+    """The estimated number of distinct values in all of a group's sketches together.
+
+    A sketch that was never merged estimates from the order in which its values came. Merging it
+    with itself makes the result depend on the values alone, however they were partitioned.
+    """
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def quantiles(value: Column | str, **levels: float) -> list[Column]:

@@ -2,15 +2,15 @@
 
 A rate is modelled as the title's strength times the outlet's size. Each is learned from the pairs
 that share it: an outlet is measured against the others that carry the same titles, and a title
-against the others in the same outlets.
+against the others in the same outlets. The fit is made on logarithms, so that it aims at the
+typical outcome and one huge booking can't carry it away.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import timestamp
-from kioskflow.functions.estimates import quantiles
-from kioskflow.functions.numbers import all_present
+from kioskflow.functions.numbers import all_present, or_zero
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import PAIR, complete_deliveries
 from kioskflow.operators.retail.demand import Demand
@@ -19,58 +19,54 @@ from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import tabulate
 
-# Each effect's keys, and the number of average pairs by which it is pulled towards no effect.
-EFFECTS = {
-    "strength": (["family_id"], 0.3),
-    "size": (["outlet_id"], 1.0),
-}
+# The id that each effect belongs to, and how many pairs' worth of pull it has towards no effect.
+EFFECTS = {"strength": ("family_id", 0.3), "size": ("outlet_id", 1.0)}
 
-# Strength and size depend on each other, so each is fitted again once the other is known.
-FITTING_ORDER = ["strength", "size", "strength", "size"]
+# Rare titles are mostly carried by large outlets, so strength is fitted again once sizes are known.
+FITTING_ORDER = ["strength", "size", "strength"]
 
 # A rate that rests on this many issues gets half the weight of a long history.
 HALF_WEIGHT_ISSUES = 2
 
+# Added to a rate so that 0 has a logarithm.
+RATE_OFFSET = 0.5
+
 
 class RateModel:
     """Demand per issue for any outlet and title, learned from `deliveries`."""
 
     def __init__(self, deliveries: DataFrame) -> None:
         issues = F.count_distinct("item_id")
+        rate = F.greatest(F.sum("demand").cast("double") / issues, F.lit(0.0))
         pairs = tabulate(
             deliveries.where(all_present("demand"))
             .groupBy(*PAIR)
             .agg(
-                F.greatest(F.sum("demand").cast("double") / issues, F.lit(0.0)).alias("rate"),
+                F.log1p(rate / RATE_OFFSET).alias("level"),
                 (issues / (issues + HALF_WEIGHT_ISSUES)).alias("weight"),
             )
         )
-        rate, weight = F.col("rate"), F.col("weight")
+        level, weight = F.col("level"), F.col("weight")
+        self._usual_level = pairs.agg(F.sum(weight * level) / F.sum(weight)).first()[0] or 0.0
         self._effects: dict[str, DataFrame] = {}
-        self._level = pairs.agg(F.sum(weight * rate) / F.sum(weight)).first()[0] or 0.0
-        if self._level == 0:
-            return
-
         for name in FITTING_ORDER:
-            keys, pull = EFFECTS[name]
+            key, pull = EFFECTS[name]
             self._effects.pop(name, None)
-            prior = pull * self._level
-            expected = F.sum(weight * F.col("predicted_rate"))
-            effect = ((F.sum(weight * rate) + prior) / (expected + prior)).alias(name)
-            self._effects[name] = tabulate(self.predict(pairs).groupBy(*keys).agg(effect))
-
-        # Rates are skewed upwards. Aiming at the typical outcome misses by less than the mean does.
-        typical = quantiles(rate / F.col("predicted_rate"), median=0.5)
-        self._level *= self.predict(pairs).agg(*typical).first()["median"]
+            effect = F.sum(weight * (level - F.col("fitted"))) / (F.sum(weight) + pull)
+            self._effects[name] = tabulate(self._fitted(pairs).groupBy(key).agg(effect.alias(name)))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add `predicted_rate` to pairs. An effect that was never seen counts as neutral."""
-        predicted: Column = F.lit(self._level)
+        """Add `predicted_rate` to pairs. An outlet or title never seen counts as an average one."""
+        rate = F.greatest(RATE_OFFSET * F.expm1("fitted"), F.lit(0.0))
+        return self._fitted(pairs).select(*pairs.columns, rate.alias("predicted_rate"))
+
+    def _fitted(self, pairs: DataFrame) -> DataFrame:
+        fitted = F.lit(self._usual_level)
         for name, effects in self._effects.items():
-            keys, _ = EFFECTS[name]
-            pairs = lookup(pairs, effects, keys)
-            predicted *= F.coalesce(name, F.lit(1.0))
-        return pairs.withColumn("predicted_rate", predicted).drop(*self._effects)
+            key, _ = EFFECTS[name]
+            pairs = lookup(pairs, effects, key)
+            fitted += or_zero(name)
+        return pairs.withColumn("fitted", fitted)
 
 
 def cold_start_rates(

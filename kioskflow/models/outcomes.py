@@ -26,6 +26,9 @@ RECORD_KEYS = {"title": ["family_id"], "outlet": ["outlet_id"], "pair": ["outlet
 BROAD_PRIOR = 20
 PAIR_PRIOR = 5
 
+# Errors are judged in copies, so a delivery weighs as its size, but a freak one doesn't decide all.
+MAX_WEIGHT = 100
+
 REGULARISATION = 1e-4
 UNINFORMED_RISK = 0.5
 
@@ -75,7 +78,7 @@ class DeliveryOutcomes:
         """Each delivery's `predicted_sold`, beside a `baseline_sold` at the overall past rate."""
         share = F.lit(ForecastRules.sell_through)
         if self._has_past():
-            learner = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="copies")
+            learner = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="weight")
             model = learner.fit(self._examples("sell_through"))
             share = _clamped(self._linear(model.coefficients, model.intercept))
         return self._with_records(self._upcoming).select(
@@ -128,7 +131,7 @@ class DeliveryOutcomes:
         examples = self._with_records(self._past).select(
             F.array(*self._features(in_records=True)).alias("features"),
             _observations()[outcome].alias("label"),
-            _copies().alias("copies"),
+            F.least(_copies(), F.lit(MAX_WEIGHT)).alias("weight"),
         )
         return materialize(examples).withColumn("features", array_to_vector("features"))
 

@@ -36,9 +36,9 @@ def backfill(
 ) -> list[date]:
     """Store the report of every month that the table lacks or is to `redo`, and name those months.
 
-    Months are given by their first day. Sack lines carry no date, so a report has to read all of
-    them, and one pass therefore builds several months. Each pass is stored as a whole; after a
-    stop, the next call goes on with the months that are left. An empty month counts as done.
+    Months are given by their first day. Neighbouring months share most of their receipts, so one
+    pass builds several. Each pass is stored as a whole; after a stop, the next call goes on with
+    the months that are left. An empty month counts as done.
     """
     done = table.partitions()
     pending = sorted({month for month in months if str(month) not in done} | set(redo))

@@ -18,7 +18,7 @@ from kioskflow.functions.picks import canonical_item, pick_columns
 from kioskflow.functions.waybills import is_reportable
 from kioskflow.operators.dispatch import classes, paperwork, shares, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM, checked_totals
-from kioskflow.operators.joins import lookup
+from kioskflow.operators.joins import lookup, within_range_of
 from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
@@ -52,6 +52,11 @@ class Dispatch:
         """The shipments that left."""
         return shipments.sent_in(self.tables.shipments, self.period)
 
+    @cached_property
+    def sack_lines(self) -> DataFrame:
+        """A part of the sack lines that is cheap to read and holds all those of `sent`."""
+        return within_range_of(self.tables.sack_lines, self.sent, "shipment_id")
+
     def routing(self) -> DataFrame:
         return shipments.routed(self.sent, self.tables, self.rules)
 
@@ -98,12 +103,12 @@ class Dispatch:
 
     def line_shares(self) -> DataFrame:
         """Every line with its share of its manifest, shipment and sack."""
-        manifests = shares.manifest_shares(self.sent, self.tables.sack_lines, self.period.keys)
+        manifests = shares.manifest_shares(self.sent, self.sack_lines, self.period.keys)
         return self._lines_of(self._with_shares(self.sent, manifests))
 
     def line_picks(self) -> DataFrame:
         """Every line of a known issue with what it took to pick and wrap."""
-        return picked_lines(self.tables.sack_lines, self.sent, self.tables.issues, self.rules)
+        return picked_lines(self.sack_lines, self.sent, self.tables.issues, self.rules)
 
     def line_facts(self, run_date: date) -> DataFrame:
         """One row per line, matching class and matching check row."""
@@ -132,7 +137,7 @@ class Dispatch:
         lines = self._lines_of(reported)
         if summed_checks:
             totals = checked_totals(self.tables.weight_checks)
-            lines = lookup(lines, totals, SACK_ITEM, hot_in=self.tables.sack_lines)
+            lines = lookup(lines, totals, SACK_ITEM, hot_in=self.sack_lines)
             repeats = F.col("classes")
         else:
             lines = self._join(lines, self.check_counts(), SACK_ITEM)
@@ -143,8 +148,8 @@ class Dispatch:
 
     def _shipment_facts(self, run_date: date) -> DataFrame:
         """All that a line takes from its shipment and manifest, to be joined to it in one go."""
-        runs, sack_lines = self.period.keys, self.tables.sack_lines
-        manifests = shares.manifest_shares(self.sent, sack_lines, runs).join(
+        runs = self.period.keys
+        manifests = shares.manifest_shares(self.sent, self.sack_lines, runs).join(
             self.paperwork(), [*runs, "manifest_id"], "left"
         )
         return (
@@ -155,16 +160,20 @@ class Dispatch:
         )
 
     def _with_shares(self, sent: DataFrame, manifests: DataFrame) -> DataFrame:
-        sent = shares.with_shipment_share(sent, self.tables.sack_lines)
+        sent = shares.with_shipment_share(sent, self.sack_lines)
         return lookup(sent, manifests, [*self.period.keys, "manifest_id"], hot_in=self.sent)
 
     def _lines_of(self, sent: DataFrame) -> DataFrame:
-        sack_lines = self.tables.sack_lines
-        return shares.with_sack_share(shipments.lines_of(sent, sack_lines), sack_lines)
+        # A sack's size counts all its lines, even those that name a shipment outside the period.
+        sacks = shares.sack_shares(
+            within_range_of(self.tables.sack_lines, self.sack_lines, "sack_id")
+        )
+        lines = shipments.lines_of(sent, self.sack_lines)
+        return lookup(lines, sacks, "sack_id", hot_in=self.sack_lines)
 
     def _join(
         self, lines: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
     ) -> DataFrame:
         """Join to each line the rows of `other` that belong to the line's own period."""
         keys = [*self.period.keys, *keys]
-        return lookup(lines, other, keys, how, hot_in=self.tables.sack_lines)
+        return lookup(lines, other, keys, how, hot_in=self.sack_lines)

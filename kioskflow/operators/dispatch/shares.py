@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present, or_zero
-from kioskflow.operators.joins import lookup
 from kioskflow.periods import Period
 
 
@@ -37,10 +36,9 @@ def with_shipment_share(shipments: DataFrame, sack_lines: DataFrame) -> DataFram
     return counted.withColumn("shipment_share", 1 / F.col("lines")).drop("lines")
 
 
-def with_sack_share(lines: DataFrame, sack_lines: DataFrame) -> DataFrame:
-    """Add `sack_share` to some `lines`, by the size of their sack among all `sack_lines`."""
-    shares = sack_lines.groupBy("sack_id").agg((1 / F.count("*")).alias("sack_share"))
-    return lookup(lines, shares, "sack_id", hot_in=sack_lines)
+def sack_shares(sack_lines: DataFrame) -> DataFrame:
+    """Per sack, the `sack_share` of one line."""
+    return sack_lines.groupBy("sack_id").agg((1 / F.count("*")).alias("sack_share"))
 
 
 def lifetime_manifest_shares(

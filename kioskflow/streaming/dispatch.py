@@ -8,7 +8,7 @@ from kioskflow.functions.numbers import all_present
 from kioskflow.operators.dispatch import classes, paperwork, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM
 from kioskflow.operators.dispatch.lines import picked_lines
-from kioskflow.operators.joins import lookup
+from kioskflow.operators.joins import lookup, within_range_of
 from kioskflow.periods import Period
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.stored import StoredTable
@@ -72,7 +72,8 @@ def maintain_daily_picks(
         return parts.agg(*(F.sum(name).alias(name) for name in measures))
 
     def add(rows: DataFrame, batch: int) -> None:
-        lines = picked_lines(rows, dated, tables.issues, rules)
+        sent = within_range_of(dated, rows, "shipment_id")
+        lines = picked_lines(rows, sent, tables.issues, rules)
         additions = total(lines.withColumn("lines", F.lit(1)).groupBy(*keys))
         table.accumulate(additions, keys, total, batch)
 

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from kioskflow.functions.estimates import distinct_sketch, merged_estimate
 from kioskflow.plans import sales, warehouse
 from kioskflow.plans.sales_sql import COMPLETE_DELIVERIES
 from tests.support import rows_of, run_sql
@@ -30,6 +31,16 @@ def assert_quantiles(estimates, levels, values):
         assert first + 1 - slack <= level * len(values) <= last + slack
 
 
+def test_distinct_estimate_depends_on_neither_repeats_nor_partitions(spark):
+    def estimate(rows, partitions):
+        values = spark.range(0, rows, numPartitions=partitions).selectExpr("id % 50000 AS id")
+        sketch = values.agg(distinct_sketch("id").alias("sketch"))
+        return sketch.agg(merged_estimate("sketch")).first()[0]
+
+    assert estimate(50_000, partitions=1) == estimate(170_000, partitions=9)
+    assert_close_count(estimate(50_000, partitions=1), 50_000)
+
+
 def test_reach_of_titles(spark, data_dir):
     exact = """
         SELECT family_id, date_trunc('month', supply_ts)::DATE AS month_start, count(*),

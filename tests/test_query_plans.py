@@ -40,6 +40,12 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "retail_price" not in plan and "booked_ts" not in plan
 
 
+def test_every_scan_of_sack_lines_is_bounded_by_the_periods_ids(spark, sample_dir):
+    plan = plan_of(JOBS["dispatch_workload"](spark, sample_dir), "formatted")
+    scans = re.findall(r"sack_lines.parquet\]\nPushedFilters: (.*)", plan)
+    assert scans and all(re.search(r"LessThanOrEqual\((shipment|sack)_id", each) for each in scans)
+
+
 def test_window_reads_only_its_months_of_a_partitioned_ledger(spark, messy_dir, tmp_path):
     stored = ValidatedLedger(spark, str(tmp_path))
     stored.load(Tables.from_parquet(spark, messy_dir).retail_ledger)
