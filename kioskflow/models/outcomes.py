@@ -43,10 +43,12 @@ def _copies() -> Column:
 
 def _observations() -> dict[str, Column]:
     """What one delivery adds to a track record."""
+    sell_through = _clamped(F.col("sold").cast("double") / _copies())
     return {
         "deliveries": F.lit(1.0),
-        "sell_through": _clamped(F.col("sold").cast("double") / _copies()),
+        "sell_through": sell_through,
         "sellout": F.col("sold_out").cast("double"),
+        "copies_sold": sell_through * _copies(),
         "log_copies": F.log(_copies()),
     }
 
@@ -55,12 +57,10 @@ class DeliveryOutcomes:
     """Models that learn from the deliveries before `period` and predict those within it."""
 
     def __init__(self, deliveries: DataFrame, period: Period) -> None:
-        earlier = F.col("supply_ts") < period.start()
         usable = deliveries.where((F.col("received") > 0) & all_present("sold"))
         self._upcoming = period.select(usable, "supply_ts")
-        self._past = tabulate(
-            usable.where(earlier).select("outlet_id", "family_id", "received", "sold", "sold_out")
-        )
+        past = usable.where(F.col("supply_ts") < period.start())
+        self._past = tabulate(past.select(*RECORD_KEYS["pair"], "received", "sold", "sold_out"))
         tracked = {**_observations(), "received": F.col("received"), "sold": F.col("sold")}
         sums = [F.sum(name).alias(name) for name in tracked]
         pairs = tabulate(self._past.withColumns(tracked).groupBy(*RECORD_KEYS["pair"]).agg(*sums))
@@ -118,14 +118,23 @@ class DeliveryOutcomes:
         def blended(level: str, name: str, prior: Column | float, weight: int) -> Column:
             return (total(level, name) + weight * prior) / (total(level, "deliveries") + weight)
 
-        features = []
-        for outcome in ("sell_through", "sellout"):
+        def track_records(outcome: str) -> list[Column]:
             title = blended("title", outcome, self._overall[outcome], BROAD_PRIOR)
             outlet = blended("outlet", outcome, self._overall[outcome], BROAD_PRIOR)
-            features += [title, outlet, blended("pair", outcome, (title + outlet) / 2, PAIR_PRIOR)]
+            return [title, outlet, blended("pair", outcome, (title + outlet) / 2, PAIR_PRIOR)]
+
         size = own["log_copies"]
-        usual_size = blended("pair", "log_copies", size, 1)
-        return [*features, size, size - usual_size, 1 / F.sqrt(1 + _copies())]
+        oversize = size - blended("pair", "log_copies", size, 1)
+        usual_sales = blended("pair", "copies_sold", self._overall["sell_through"] * _copies(), 1)
+        return [
+            *track_records("sell_through"),
+            *track_records("sellout"),
+            size,
+            1 / F.sqrt(1 + _copies()),
+            oversize,
+            F.tanh(2 * oversize),
+            _clamped(usual_sales / _copies()),
+        ]
 
     def _examples(self, outcome: str) -> DataFrame:
         examples = self._with_records(self._past).select(

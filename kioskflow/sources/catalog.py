@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from kioskflow.sources.files import Location
 from kioskflow.sources.workspace import new_folder
 
 PUBLISHED = "Published by kioskflow"
@@ -23,7 +24,9 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     if exists and spark.table(name).dtypes != rows.dtypes:
         raise ValueError(f"The table {name} was published with other columns")
 
-    location = f"{folder}/run-{uuid.uuid4().hex}" if folder else new_folder(spark, "published")
+    path = f"{folder}/run-{uuid.uuid4().hex}" if folder else new_folder(spark, "published")
+    # The catalog would look for a relative path in its own warehouse folder.
+    location = Location(spark, path).absolute()
     rows.write.parquet(location)
     if exists:
         spark.sql(

@@ -13,6 +13,10 @@ class Location:
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """Its full path, with the file system's scheme."""
+        return self._files.makeQualified(self._root).toString()
+
     def modified(self) -> int | None:
         """When it last changed, in milliseconds since 1970."""
         if not self._files.exists(self._root):
@@ -52,4 +56,4 @@ class Location:
         finally:
             sink.close()
         if self.has(name) or not self._files.rename(draft, self._path_of(self._root, name)):
-            raise FileExistsError(f"Another writer has created {self._root.toString()}/{name}")
+            raise FileExistsError(f"Another writer has created {self.absolute()}/{name}")

@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -99,7 +100,7 @@ def test_second_writer_of_a_file_is_refused(spark, tmp_path):
 
 
 def test_publishing_replaces_the_table_for_other_sessions(spark, tmp_path):
-    folder = str(tmp_path / "planner's runs")
+    folder = os.path.relpath(tmp_path / "planner's runs")
     publish(frame(spark, SCHEMA, FIRST), "replaced", folder)
     publish(frame(spark, SCHEMA, [(7, 7, 7)]), "replaced", folder)
     assert_same_rows(spark.newSession().table("replaced"), [(7, 7, 7)])
