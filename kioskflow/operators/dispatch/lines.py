@@ -18,7 +18,7 @@ from kioskflow.functions.picks import canonical_item, pick_columns
 from kioskflow.functions.waybills import is_reportable
 from kioskflow.operators.dispatch import classes, paperwork, shares, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM, checked_totals
-from kioskflow.operators.joins import lookup, within_range_of
+from kioskflow.operators.joins import join_many, lookup, within_range_of
 from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
@@ -114,12 +114,10 @@ class Dispatch:
         """One row per line, matching class and matching check row."""
         each_class = F.explode(F.sequence(F.lit(1), "classes"))
         products = self.products().withColumn("class_no", each_class)
-        return (
-            self._lines_of(self._shipment_facts(run_date))
-            .transform(self._join, self.checks(), SACK_ITEM)
-            .transform(self._join, products, classes.RECEIVED_ISSUE, "inner")
-            .transform(_with_picks, self.rules)
-        )
+        lines = self._lines_of(self._shipment_facts(run_date))
+        keys = [*self.period.keys, *SACK_ITEM]
+        lines = join_many(lines, self.checks(), keys, "left", hot_in=self.sack_lines)
+        return _with_picks(self._join(lines, products, classes.RECEIVED_ISSUE, "inner"), self.rules)
 
     def reported_lines(
         self, run_date: date, *, summed_checks: bool = False, product: Column | None = None

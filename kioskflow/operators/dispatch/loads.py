@@ -8,35 +8,35 @@ from kioskflow.functions.estimates import quantiles
 from kioskflow.functions.numbers import all_present, or_zero
 from kioskflow.functions.picks import canonical_item, weight_kg
 from kioskflow.functions.text import name_key
+from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.operators.dispatch.shipments import lines_of
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.tables import Tables
 
 
-def sack_contents(tables: Tables) -> DataFrame:
-    """Copies and weight per shipment and sack; each is null if no line states it."""
-    weights = tables.issues.select("item_id", "weight_g")
-    return (
-        lookup(tables.sack_lines, weights, "item_id", hot_in=tables.sack_lines)
+def sacks_of(shipments: DataFrame, sack_lines: DataFrame, issues: DataFrame) -> DataFrame:
+    """The sacks of the given shipments, with `copies` and `weight_kg` if any line states them."""
+    sacks = (
+        lookup(sack_lines, issues, "item_id", hot_in=sack_lines)
         .groupBy("shipment_id", "sack_id")
         .agg(
             F.sum("qty").alias("copies"),
             F.sum(weight_kg(F.col("qty"), F.col("weight_g"))).alias("weight_kg"),
         )
     )
+    return lookup(sacks, shipments, "shipment_id", "inner", hot_in=sack_lines)
 
 
-def unload_loads(routing: DataFrame, tables: Tables) -> DataFrame:
+def unload_loads(dispatch: Dispatch) -> DataFrame:
     """The shipments, sacks, copies and weight that each trip drops at each unload point per day."""
-    drops = routing.select(
+    drops = dispatch.routing().select(
         "shipment_id",
         day_of("sent_ts").alias("sent_date"),
         "trip_id",
         name_key("unload_name").alias("unload_key"),
     )
     return (
-        sack_contents(tables)
-        .transform(lookup, drops, "shipment_id", "inner", hot_in=tables.sack_lines)
+        sacks_of(drops, dispatch.sack_lines, dispatch.tables.issues)
         .drop("shipment_id")
         .unionByName(drops, allowMissingColumns=True)
         .groupBy("sent_date", "trip_id", "unload_key")
@@ -51,9 +51,9 @@ def unload_loads(routing: DataFrame, tables: Tables) -> DataFrame:
 
 def sack_weights(tables: Tables) -> DataFrame:
     """The number, top weight and estimated weight quantiles of sacks per channel type."""
-    weighed = sack_contents(tables).where(all_present("weight_kg"))
     return (
-        lookup(weighed, tables.shipments, "shipment_id", "inner", hot_in=tables.sack_lines)
+        sacks_of(tables.shipments, tables.sack_lines, tables.issues)
+        .where(all_present("weight_kg"))
         .groupBy("channel_type")
         .agg(
             F.count("*").alias("sacks"),

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import day_of
 from kioskflow.functions.numbers import all_present, denoised, or_zero
-from kioskflow.operators.dispatch.loads import sack_contents
-from kioskflow.operators.dispatch.shipments import lines_of, sent_in
+from kioskflow.operators.dispatch.lines import Dispatch
+from kioskflow.operators.dispatch.loads import sacks_of
+from kioskflow.operators.dispatch.shipments import lines_of
 from kioskflow.operators.joins import lookup
-from kioskflow.periods import Period
-from kioskflow.sources.tables import Tables
 
 
-def best_pack_sizes(tables: Tables, period: Period, candidates: Sequence[int]) -> DataFrame:
+def best_pack_sizes(dispatch: Dispatch, candidates: Sequence[int]) -> DataFrame:
     """Per title, the pack size with which its lines would have taken the fewest handfuls.
 
     A handful is a whole pack or a loose copy; an issue without a pack size comes loose. The smaller
@@ -27,10 +26,10 @@ def best_pack_sizes(tables: Tables, period: Period, candidates: Sequence[int]) -
         return F.sum(F.col("count") * F.expr(f"qty DIV {size} + qty % {size}"))
 
     present_size = F.greatest("pack_size", F.lit(1)).alias("present_size")
-    packed = tables.sack_lines.where(F.col("qty") > 0)
+    packed = dispatch.sack_lines.where(F.col("qty") > 0)
     tried = (
-        lines_of(sent_in(tables.shipments, period), packed)
-        .transform(lookup, tables.issues, "item_id", "inner", hot_in=packed)
+        lines_of(dispatch.sent, packed)
+        .transform(lookup, dispatch.tables.issues, "item_id", "inner", hot_in=packed)
         .where(all_present("family_id"))
         .groupBy("family_id", "qty", present_size)
         .count()
@@ -48,7 +47,7 @@ def best_pack_sizes(tables: Tables, period: Period, candidates: Sequence[int]) -
     )
 
 
-def consolidation(tables: Tables, period: Period, sack_limit_kg: float) -> DataFrame:
+def consolidation(dispatch: Dispatch, sack_limit_kg: float) -> DataFrame:
     """Per branch, the waybills and sacks that it would take to send each drop as one shipment.
 
     A drop is all that goes to one destination on one trip and day. It needs its weight over
@@ -56,9 +55,9 @@ def consolidation(tables: Tables, period: Period, sack_limit_kg: float) -> DataF
     """
     if sack_limit_kg <= 0:
         raise ValueError("A sack must be able to hold something")
-    sent = sent_in(tables.shipments, period).where(all_present("destination_id", "trip_id"))
+    sent = dispatch.sent.where(all_present("destination_id", "trip_id"))
     drops = (
-        lookup(sack_contents(tables), sent, "shipment_id", "inner", hot_in=tables.sack_lines)
+        sacks_of(sent, dispatch.sack_lines, dispatch.tables.issues)
         .groupBy("destination_id", "trip_id", day_of("sent_ts"))
         .agg(
             F.count_distinct("shipment_id").alias("shipments"),
@@ -68,7 +67,7 @@ def consolidation(tables: Tables, period: Period, sack_limit_kg: float) -> DataF
     )
     filled = F.greatest(F.ceil(denoised(F.col("weight_kg") / sack_limit_kg)), F.lit(1))
     return (
-        lookup(drops, tables.destinations, "destination_id")
+        lookup(drops, dispatch.tables.destinations, "destination_id")
         .groupBy("org_id")
         .agg(
             F.sum("shipments").alias("shipments"),

@@ -1,21 +1,14 @@
 """Joins that stay parallel when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
-from functools import lru_cache, reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present
+from kioskflow.operators.hot_keys import SALT, hot_key_test, with_every_salt, with_one_salt
 from kioskflow.sources.workspace import stored_bytes, tabulate
 
-# An id on about this many rows is hot. The hottest few are salted; Spark splits any others.
-HOT_ID_ROWS = 50_000
-HOT_ID_SAMPLE = 0.001
-HOT_IDS_PER_COLUMN = 32
-HOT_IDS_PER_TABLE = 1000
-
 BROADCAST_BYTES = 10 * 2**20
 FAN_OUT_SALTS = 512
 
@@ -46,15 +39,35 @@ def lookup(
         other = other.where(all_present(*keys))
         if how in ("inner", "semi"):
             rows = rows.where(all_present(*keys))
-    if hot_in is not None:
-        hot = {key: ids for key, ids in _hot_ids(hot_in).items() if key in keys}
-        if hot and all(hot.values()):
-            rows, other = _salted(rows, other, hot)
-            keys.append("_salt")
+    is_hot = None if hot_in is None else hot_key_test(hot_in, keys)
+    if is_hot is not None:
+        salts = _shuffle_partitions(rows)
+        rows, other = with_one_salt(rows, is_hot, salts), with_every_salt(other, is_hot, salts)
+        keys.append(SALT)
     theirs = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))
     joined = rows.join(other.withColumnsRenamed(theirs), condition, how)
-    return joined.drop("_salt", *theirs.values())
+    return joined.drop(SALT, *theirs.values())
+
+
+def join_many(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame
+) -> DataFrame:
+    """A left or inner `lookup` for when a key may just as well be hot in `other`.
+
+    The task that holds a row would have to pair it with all of its matches. For the keys that are
+    hot in `other` the sides therefore change places, and the few rows go to their many matches.
+    """
+    crowded = hot_key_test(other, keys)
+    if crowded is None:
+        return lookup(rows, other, keys, how, hot_in=hot_in)
+    few, many = rows.where(crowded), other.where(crowded)
+    usual = lookup(rows.where(~crowded), other.where(~crowded), keys, how, hot_in=hot_in)
+    joined = usual.unionByName(lookup(many, few, keys, "inner", hot_in=other))
+    if how == "inner":
+        return joined
+    unmatched = lookup(few, many.select(*keys).distinct(), keys, "anti", hot_in=hot_in)
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
@@ -72,11 +85,11 @@ def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by
     if stored_bytes(other) <= BROADCAST_BYTES:
         return rows.repartition(partitions, lot).join(F.broadcast(other), list(keys))
 
-    salted = [*keys, "_salt"]
-    dealt = rows.withColumn("_salt", F.pmod(lot, F.lit(FAN_OUT_SALTS)))
-    copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))))
+    salted = [*keys, SALT]
+    dealt = rows.withColumn(SALT, F.pmod(lot, F.lit(FAN_OUT_SALTS)))
+    copied = with_every_salt(other, F.lit(True), FAN_OUT_SALTS)
     copied = copied.repartition(partitions, *salted).hint("merge")
-    return dealt.repartition(partitions, *salted).join(copied, salted).drop("_salt")
+    return dealt.repartition(partitions, *salted).join(copied, salted).drop(SALT)
 
 
 def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -91,36 +104,3 @@ def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-@lru_cache(maxsize=16)
-def _hot_ids(table: DataFrame) -> dict[str, list[int | None]]:
-    """The hottest values of each id column, estimated in one scan."""
-    columns = [name for name in table.columns if name.endswith("_id")]
-    hottest = (
-        table.select(*columns)
-        .sample(HOT_ID_SAMPLE, seed=0)
-        .unpivot([], None, "column", "id")
-        .groupBy("column", "id")
-        .count()
-        .where(F.col("count") >= HOT_ID_ROWS * HOT_ID_SAMPLE)
-        .orderBy(F.desc("count"))
-        .take(HOT_IDS_PER_TABLE)
-    )
-    return {
-        name: [row["id"] for row in hottest if row["column"] == name][:HOT_IDS_PER_COLUMN]
-        for name in columns
-    }
-
-
-def _salted(rows: DataFrame, other: DataFrame, hot: dict[str, list]) -> tuple[DataFrame, DataFrame]:
-    """Give each row whose ids are all hot one `_salt` of many, and each of its matches all of them.
-
-    The salt is the partition that a row arrives in. That tells even identical rows apart and,
-    unlike a random number, comes out the same when a lost task is run again.
-    """
-    salts = _shuffle_partitions(rows)
-    is_hot = reduce(and_, (F.isnull(key) | F.col(key).isin(ids) for key, ids in hot.items()))
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn("_salt", own_salt), other.withColumn("_salt", F.explode(all_salts))

@@ -15,8 +15,7 @@ from kioskflow.sources.workspace import new_folder
 
 def unload_point_loads(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
     """Total the shipments, sacks and weight that each trip drops at each unload point per day."""
-    tables = Tables.from_parquet(spark, data_dir)
-    return loads.unload_loads(Dispatch(tables, period).routing(), tables)
+    return loads.unload_loads(Dispatch(Tables.from_parquet(spark, data_dir), period))
 
 
 def unload_chain_terminals(
@@ -52,14 +51,16 @@ def pack_size_options(
     pack_sizes: Sequence[int] = (5, 10, 20, 25, 40, 50, 100),
 ) -> DataFrame:
     """Find the pack size to ask of each title's printer, so that picking it takes least work."""
-    return savings.best_pack_sizes(Tables.from_parquet(spark, data_dir), period, pack_sizes)
+    dispatch = Dispatch(Tables.from_parquet(spark, data_dir), period)
+    return savings.best_pack_sizes(dispatch, pack_sizes)
 
 
 def shipment_consolidation(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, sack_limit_kg: float = 14.5
 ) -> DataFrame:
     """Count the waybills and sacks that merging same-day shipments would leave per branch."""
-    return savings.consolidation(Tables.from_parquet(spark, data_dir), period, sack_limit_kg)
+    dispatch = Dispatch(Tables.from_parquet(spark, data_dir), period)
+    return savings.consolidation(dispatch, sack_limit_kg)
 
 
 def sack_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

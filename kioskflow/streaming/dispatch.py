@@ -8,7 +8,7 @@ from kioskflow.functions.numbers import all_present
 from kioskflow.operators.dispatch import classes, paperwork, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM
 from kioskflow.operators.dispatch.lines import picked_lines
-from kioskflow.operators.joins import lookup, within_range_of
+from kioskflow.operators.joins import join_many, lookup, within_range_of
 from kioskflow.periods import Period
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.stored import StoredTable
@@ -157,12 +157,11 @@ def match_checks(sack_lines: DataFrame, checks: DataFrame, store: str) -> DataFr
 def _new_matches(history: DataFrame, batch: int) -> DataFrame:
     """The pairs in `history` of which one half or both came with `batch`."""
     is_check, is_new = F.col("check_line_id").isNotNull(), F.col("batch") == batch
-    packed, checked = history.where(~is_check), history.where(is_check)
+    packed = history.where(~is_check).withColumnRenamed("qty", "packed_qty")
+    checked = history.where(is_check).withColumnRenamed("qty", "checked_qty")
 
     def pairs(lines: DataFrame, checks: DataFrame) -> DataFrame:
-        lines = lines.select(*SACK_ITEM, F.col("qty").alias("packed_qty"))
-        checks = checks.withColumnRenamed("qty", "checked_qty")
-        return lookup(lines, checks, SACK_ITEM, "inner", hot_in=history)
+        return join_many(lines.select(*SACK_ITEM, "packed_qty"), checks, SACK_ITEM, "inner", packed)
 
     return (
         pairs(packed.where(is_new), checked)

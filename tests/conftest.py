@@ -32,8 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def everything_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     """Has joins salt any id that is on a handful of rows."""
-    monkeypatch.setattr("kioskflow.operators.joins.HOT_ID_ROWS", 5)
-    monkeypatch.setattr("kioskflow.operators.joins.HOT_ID_SAMPLE", 1.0)
+    monkeypatch.setattr("kioskflow.operators.hot_keys.HOT_ID_ROWS", 5)
+    monkeypatch.setattr("kioskflow.operators.hot_keys.HOT_ID_SAMPLE", 1.0)
 
 
 @pytest.fixture(scope="session")

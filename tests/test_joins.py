@@ -1,9 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kioskflow.operators.joins import fan_out_join, lookup
+from kioskflow.operators.joins import fan_out_join, join_many, lookup
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, rows_of, settings
 
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+
 
 def largest_task_share(rows):
     sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
@@ -43,9 +45,8 @@ def test_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
 def test_identical_rows_are_salted_without_help_from_spark(spark, hot_id):
     sack = F.when(F.col("id") % 2 == 0, hot_id).otherwise(F.col("id") % 500)
     rows = spark.range(0, 400_000, numPartitions=32).select(sack.alias("sack_id"))
-    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
-    with settings(spark, AS_IF_LARGE | unaided):
+    with settings(spark, AS_IF_LARGE | UNAIDED):
         joined = lookup(rows, rows.groupBy("sack_id").count(), "sack_id", hot_in=rows)
         joined = joined.where("coalesce(count, 1) > 0")
         assert joined.count() == 400_000
@@ -65,6 +66,24 @@ def test_salting_changes_no_result(spark, everything_hot, how, match_nulls):
     assert_same_rows(salted, plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_changing_sides_for_crowded_keys_changes_no_result(spark, everything_hot, how):
+    rows = frame(spark, "a_id int, b_id int", [(n % 5 or None, n % 3) for n in range(30)])
+    pairs = [(1, 1)] * 6 + [(2, 2)] * 6 + [(None, 1)] * 6 + [(3, 0), (3, 1)]
+    other = frame(spark, "a_id int, b_id int, n int", [(*pair, n) for n, pair in enumerate(pairs)])
+    keys = ["a_id", "b_id"]
+    assert_same_rows(join_many(rows, other, keys, how, hot_in=rows), rows.join(other, keys, how))
+
+
+def test_one_row_with_very_many_matches_is_paired_by_many_tasks(spark):
+    rows = spark.range(500).toDF("sack_id")
+    sack = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 400).alias("sack_id")
+    matches = spark.range(0, 400_000, numPartitions=32).select(sack, F.lit(1).alias("qty"))
+
+    with settings(spark, AS_IF_LARGE | UNAIDED):
+        assert largest_task_share(join_many(rows, matches, ["sack_id"], "left", rows)) < 0.15
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (0, "SortMerge")])
 def test_fan_out_spreads_a_single_key_and_loses_no_pair(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr("kioskflow.operators.joins.BROADCAST_BYTES", limit)
