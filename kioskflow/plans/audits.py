@@ -16,41 +16,62 @@ from kioskflow.sources.workspace import new_folder
 def ledger_validated_load(
     spark: SparkSession, data_dir: str, *, store: str | None = None
 ) -> DataFrame:
-    """Load the ledger by supply month, quarantine what can't be placed, and total both."""
+    """Load the ledger by supply month, quarantine what can't be placed, and total both.
+
+    One row per verdict and supply month, read back from what was stored. A rerun replaces it all.
+    """
     validated = ValidatedLedger(spark, store or new_folder(spark, "validated-ledger"))
     validated.load(Tables.from_parquet(spark, data_dir).retail_ledger)
     return validated.control_totals()
 
 
 def booking_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many weeks each region's bookings take to come in, and so when to forecast."""
+    """Show how many weeks each region's bookings take to come in, and so when to forecast.
+
+    One row per region and whole week of delay.
+    """
     return booking_delays(Tables.from_parquet(spark, data_dir).retail_ledger)
 
 
 def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and dangling ids that make the forecast and the reports lose rows."""
+    """Count the null and dangling ids that make the forecast and the reports lose rows.
+
+    One row for each of the sixteen columns that point to another table.
+    """
     return audit_links(Tables.from_parquet(spark, data_dir))
 
 
 def dispatch_line_reconciliation(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD
 ) -> DataFrame:
-    """Account for every sack line: why the workload report drops it, or how often it counts."""
+    """Account for every sack line: why the workload report drops it, or how often it counts.
+
+    One row per `fate`. Their `lines` add up to the number of all sack lines.
+    """
     return reconciliation.line_fates(Tables.from_parquet(spark, data_dir), period)
 
 
 def weight_check_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the issues for which a sack's latest weight check disagrees with what was packed."""
+    """List the issues for which a sack's latest weight check disagrees with what was packed.
+
+    One row per sack and issue that is missing, foreign, short or over.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return discrepancies(tables.weight_checks, tables.sack_lines)
 
 
 def supply_plan_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per contract whether planned issues reached the warehouse on time, late or never."""
+    """Check per contract whether planned issues reached the warehouse on time, late or never.
+
+    One row per contract.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return reconciliation.plan_fulfilment(tables.planned_supplies, tables.receipt_lines)
 
 
 def dispatched_vs_booked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the retail copies sent to each branch with those that its outlets booked in."""
+    """Reconcile the retail copies sent to each branch with those that its outlets booked in.
+
+    One row per region and main issue that either side has, over all time.
+    """
     return reconciliation.dispatched_against_booked(Tables.from_parquet(spark, data_dir))

@@ -35,13 +35,19 @@ def issue_classes(
     leaflet_max_g: float = DispatchRules.leaflet_max_g,
     large_run_min: float = DispatchRules.large_run_min,
 ) -> DataFrame:
-    """Classify the issues received in a period as large print runs and as light leaflets."""
+    """Classify the issues received in a period as large print runs and as light leaflets.
+
+    One row per retail flag, title name and main issue.
+    """
     rules = DispatchRules(leaflet_max_g, large_run_min)
     return Dispatch(Tables.from_parquet(spark, data_dir), period, rules).classes()
 
 
 def shipment_routing(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
-    """Resolve each shipment's channel, trip, route and unload point."""
+    """Resolve each shipment's channel, trip, route and unload point.
+
+    One row per shipment of the period that has a trip, a channel and a route.
+    """
     routing = Dispatch(Tables.from_parquet(spark, data_dir), period).routing()
     return routing.select(
         "shipment_id",
@@ -55,14 +61,20 @@ def shipment_routing(spark: SparkSession, data_dir: str, *, period: Period = PER
 
 
 def manifest_paperwork(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
-    """Count the pages of each of the six forms that every manifest needs."""
+    """Count the pages of each of the six forms that every manifest needs.
+
+    One row per manifest with a routed shipment in the period.
+    """
     return Dispatch(Tables.from_parquet(spark, data_dir), period).paperwork()
 
 
 def retail_sort_types(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Find the sorting rule in force at the receiving branch when each retail shipment left."""
+    """Find the sorting rule in force at the receiving branch when each retail shipment left.
+
+    One row per retail shipment without an exclusion mark. The type is null if no rule applies.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     retail = shipments.sent_in(tables.shipments, period).where(shipments.takes_sort_type())
     typed = shipments.with_sort_type(retail, tables.destinations, run_date)
@@ -70,19 +82,28 @@ def retail_sort_types(
 
 
 def shipment_tags(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
-    """Tag each shipment by how it was sorted, by its waybill suffix and by who carries it."""
+    """Tag each shipment by how it was sorted, by its waybill suffix and by who carries it.
+
+    One row per shipment of the period.
+    """
     sent = shipments.sent_in(Tables.from_parquet(spark, data_dir).shipments, period)
     return shipments.with_tags(sent).select("shipment_id", *TAGS)
 
 
 def line_shares(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
-    """Spread each manifest, shipment and sack over its lines, so any segment can be charged."""
+    """Spread each manifest, shipment and sack over its lines, so any segment can be charged.
+
+    One row per sack line of the period. The shares of a manifest or shipment add up to 1.
+    """
     lines = Dispatch(Tables.from_parquet(spark, data_dir), period).line_shares()
     return lines.select(*LINE, "manifest_id", *SHARES)
 
 
 def line_picks(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
-    """Split each dispatched line into whole packs and loose copies, with its weight and film."""
+    """Split each dispatched line into whole packs and loose copies, with its weight and film.
+
+    One row per sack line of the period whose issue is known.
+    """
     return Dispatch(Tables.from_parquet(spark, data_dir), period).line_picks().select(*LINE, *PICKS)
 
 
@@ -95,7 +116,10 @@ def dispatch_line_facts(
     leaflet_max_g: float = DispatchRules.leaflet_max_g,
     large_run_min: float = DispatchRules.large_run_min,
 ) -> DataFrame:
-    """List the line-level facts behind every workload report, repeats included."""
+    """List the line-level facts behind every workload report, repeats included.
+
+    One row per sack line, matching issue class and matching row of a weight check.
+    """
     rules = DispatchRules(leaflet_max_g, large_run_min)
     facts = Dispatch(Tables.from_parquet(spark, data_dir), period, rules).line_facts(run_date)
     segment = ["sort_type", "product", *TAGS]
@@ -105,13 +129,19 @@ def dispatch_line_facts(
 
 
 def sack_checked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the copies that weight checks found of each issue in each sack, over all time."""
+    """Total the copies that weight checks found of each issue in each sack, over all time.
+
+    One row per sack and issue. Repeated checks add up.
+    """
     return checked_totals(Tables.from_parquet(spark, data_dir).weight_checks)
 
 
 def manifest_share_all_time(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD
 ) -> DataFrame:
-    """Spread manifests over their whole life, so that two periods aren't both charged in full."""
+    """Spread manifests over their whole life, so that two periods aren't both charged in full.
+
+    One row per manifest that has lines, with the portion of it that falls in the period.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return lifetime_manifest_shares(tables.shipments, tables.sack_lines, period)

@@ -41,8 +41,9 @@ def retail_forecast(
 ) -> DataFrame:
     """Publish the copies per issue that each outlet should order, with its titles ranked.
 
-    The run covers one region or all of them, and replaces whatever `table` held. `shift` moves the
-    history window back by whole months; see `history_window` for `legacy_year`.
+    One row per region, listed open outlet and listed title. The run covers one region or all of
+    them, and replaces whatever `table` held. `shift` moves the history window back by whole months;
+    see `history_window` for `legacy_year`.
     """
     window = history_window(run_date, shift, legacy_year=legacy_year)
     forecast = Forecast(Tables.from_parquet(spark, data_dir), window, region_id=region_id)
@@ -59,7 +60,10 @@ def retail_forecast_one_region(
     table: str = "regional_forecast",
     store: str | None = None,
 ) -> DataFrame:
-    """Publish a planner's forecast for one region, by default the one with the most bookings."""
+    """Publish a planner's forecast for one region, by default the one with the most bookings.
+
+    One row per listed open outlet and listed title, equal to that region's in a national run.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     if region_id is None:
         region_id = busiest_region(tables.retail_ledger)
@@ -75,7 +79,10 @@ def forecast_republish(
     table: str = "current_forecast",
     store: str | None = None,
 ) -> DataFrame:
-    """Publish successive runs under one name, and return what readers of that name then find."""
+    """Publish successive runs under one name, and return what readers of that name then find.
+
+    The rows are those of the last run alone; nothing of an earlier one remains.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     for run_date in run_dates:
         publish(Forecast(tables, history_window(run_date)).ranked(), table, store)
@@ -93,7 +100,8 @@ def forecast_region_refresh(
 ) -> DataFrame:
     """Rerun one region in the stored national forecast, leaving the other regions' files alone.
 
-    A new store first gets the unshifted national run. The region is by default the busiest one.
+    The rows are the whole stored forecast, each with the `shift` of the run that wrote it. A new
+    store first gets the unshifted national run. The region is by default the busiest one.
     """
     tables = Tables.from_parquet(spark, data_dir)
     national = order_book.forecast_table(spark, store or new_folder(spark, "national-forecast"))
@@ -109,7 +117,10 @@ def forecast_region_refresh(
 def delivery_demand(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Net the window's bookings into deliveries, and raise the sales of those that sold out."""
+    """Net the window's bookings into deliveries, and raise the sales of those that sold out.
+
+    One row per region, outlet, title, issue and time of supply.
+    """
     ledger = Tables.from_parquet(spark, data_dir).retail_ledger
     return with_demand(window_deliveries(ledger, history_window(run_date, shift)))
 
@@ -117,19 +128,28 @@ def delivery_demand(
 def assortment_grid(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """List and number every title that each open outlet could order in its region."""
+    """List and number every title that each open outlet could order in its region.
+
+    One row per region, outlet and title, whether or not the outlet ever had the title.
+    """
     return _demand(spark, data_dir, run_date, shift).numbered_grid()
 
 
 def family_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each title's price in each region: the highest ever booked."""
+    """Find each title's price in each region: the highest ever booked.
+
+    One row per region and title. Unconfirmed and old bookings count too.
+    """
     return highest_prices(Tables.from_parquet(spark, data_dir).retail_ledger)
 
 
 def planned_issue_counts(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Count the supplies of each title that retail contracts plan within the history window."""
+    """Count the supplies of each title that retail contracts plan within the history window.
+
+    One row per title that has any. Supplies at the same instant count once.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return planned_issues(tables.planned_supplies, tables.issues, history_window(run_date, shift))
 
@@ -137,7 +157,10 @@ def planned_issue_counts(
 def outlet_family_demand(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Give each outlet's demand and rate for every title of its region, marking cold starts."""
+    """Give each outlet's demand and rate for every title of its region, marking cold starts.
+
+    One row per region, open outlet and title.
+    """
     demand = _demand(spark, data_dir, run_date, shift)
     return demand.with_history(demand.grid())
 
@@ -145,7 +168,10 @@ def outlet_family_demand(
 def region_family_demand(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Give each title's regional totals, reach and rate, which stand in on a cold start."""
+    """Give each title's regional totals, reach and rate, which stand in on a cold start.
+
+    One row per region and title. Locked outlets add to the totals but have no rate.
+    """
     demand = _demand(spark, data_dir, run_date, shift)
     titles = demand.titles().where(all_present("family_id"))
     return lookup(titles, demand.regions(), demand.region_keys).select(
@@ -162,7 +188,10 @@ def region_family_demand(
 def assortment_scores(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Score each title at each outlet by its share of the potential copies and revenue."""
+    """Score each title at each outlet by its share of the potential copies and revenue.
+
+    One row per region, open outlet and title. A cold start takes the region's score.
+    """
     scores = _forecast(spark, data_dir, run_date, shift).scores()
     return scores.select(
         *PAIR,
@@ -180,7 +209,10 @@ def assortment_scores(
 def order_sizes(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Size each outlet's order per issue for the target sell-through, in whole copies."""
+    """Size each outlet's order per issue for the target sell-through, in whole copies.
+
+    One row per region, open outlet and title. The order is null if no issue is planned.
+    """
     orders = _forecast(spark, data_dir, run_date, shift).orders()
     return orders.select(*PAIR, "cold_start", "rate", "raw_order", "order_qty")
 
@@ -188,7 +220,10 @@ def order_sizes(
 def nonzero_orders(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """List the orders to act on, negative ones included, with their place on the grid."""
+    """List the orders to act on, negative ones included, with their place on the grid.
+
+    One row per region, outlet and title whose order is neither 0 nor null.
+    """
     forecast = _forecast(spark, data_dir, run_date, shift)
     orders = forecast.orders(forecast.demand.numbered_grid()).where(F.col("order_qty") != 0)
     return orders.select(*PAIR, "grid_no", "cold_start", "raw_order", "order_qty")
@@ -197,7 +232,10 @@ def nonzero_orders(
 def capped_assortment(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, shift: int = 0
 ) -> DataFrame:
-    """Keep each outlet's best-ranked titles, up to the number that it can stock."""
+    """Keep each outlet's best-ranked titles, up to the number that it can stock.
+
+    One row per title kept. A title takes up a place even if nothing is ordered of it.
+    """
     details = ["max_families", "zone", "score", "order_qty"]
     forecast = _forecast(spark, data_dir, run_date, shift)
     ranked = forecast.ranked(["outlet_id", "family_id", *details])

@@ -25,21 +25,30 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def censored_demand_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the demand that sell-outs hide, per outlet and title, in place of a flat uplift."""
+    """Estimate the demand that sell-outs hide, per outlet and title, in place of a flat uplift.
+
+    One row per region, outlet and title. The rate is null if every delivery sold out.
+    """
     return demand_rates(_deliveries(spark, data_dir))
 
 
 def family_demand_trends(
     spark: SparkSession, data_dir: str, *, origin: date = TREND_ORIGIN
 ) -> DataFrame:
-    """Fit a trend for every title in every region, to show where a flat average misleads."""
+    """Fit a trend for every title in every region, to show where a flat average misleads.
+
+    One row per region and title, with the change per day and the demand at `origin`.
+    """
     return demand_trends(_deliveries(spark, data_dir), origin)
 
 
 def outlet_family_factors(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Fit demand as outlet size times title strength, to give cold starts a rate of their own."""
+    """Fit demand as outlet size times title strength, to give cold starts a rate of their own.
+
+    One row per region, open outlet and title.
+    """
     return fitted_rates(Demand.of(Tables.from_parquet(spark, data_dir), history_window(run_date)))
 
 
@@ -50,7 +59,10 @@ def cold_start_rate_model(
     tested_run_date: date = TESTED_RUN_DATE,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Predict rates for an earlier run's cold starts, beside the rates that followed."""
+    """Predict rates for an earlier run's cold starts, beside the rates that followed.
+
+    One row per cold start. The model sees nothing supplied after that run's window.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return cold_start_rates(tables, history_window(tested_run_date), history_window(run_date))
 
@@ -58,26 +70,38 @@ def cold_start_rate_model(
 def delivery_sales_model(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Predict the sales of each delivery in a run's history window from the ones before it."""
+    """Predict the sales of each delivery in a run's history window from the ones before it.
+
+    One row per delivery, with its real sales and a naive baseline to judge the model by.
+    """
     return DeliveryOutcomes(_deliveries(spark, data_dir), history_window(run_date)).sales()
 
 
 def sellout_risk_model(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Predict which deliveries in a run's history window sell out, from the ones before it."""
+    """Predict which deliveries in a run's history window sell out, from the ones before it.
+
+    One row per delivery, with its probability of selling out and whether it did.
+    """
     return DeliveryOutcomes(_deliveries(spark, data_dir), history_window(run_date)).sellout_risk()
 
 
 def outlet_segments(
     spark: SparkSession, data_dir: str, *, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Group outlets by the mix of titles that they sell, as peers for assortment planning."""
+    """Group outlets by the mix of titles that they sell, as peers for assortment planning.
+
+    One row per outlet that sold anything, with its distance from its segment's mean mix.
+    """
     return segment_outlets(Tables.from_parquet(spark, data_dir).retail_ledger, segments, seed)
 
 
 def booking_anomaly_detection(
     spark: SparkSession, data_dir: str, *, threshold: float = 4.5
 ) -> DataFrame:
-    """Flag quantities and prices far from their norm, before they distort orders and scores."""
+    """Flag quantities and prices far from their norm, before they distort orders and scores.
+
+    One row per booking and implausible value, with the value expected and a score.
+    """
     return implausible_bookings(Tables.from_parquet(spark, data_dir).retail_ledger, threshold)

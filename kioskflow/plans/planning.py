@@ -23,14 +23,20 @@ def _orders(tables: Tables, run_date: date) -> DataFrame:
 def family_purchase_totals(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Roll the outlets' orders up into the copies of each title to buy, by region and in all."""
+    """Roll the outlets' orders up into the copies of each title to buy, by region and in all.
+
+    One row per title and region, and one per title with a null region for the whole country.
+    """
     return purchasing.purchase_totals(_orders(Tables.from_parquet(spark, data_dir), run_date))
 
 
 def order_packing_plan(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Turn the orders into the picks, weight and wrapping that each outlet would cause."""
+    """Turn the orders into the picks, weight and wrapping that each outlet would cause.
+
+    One row per region and outlet that orders anything, over all planned issues.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return purchasing.packing_plan(_orders(tables, run_date), tables.issues)
 
@@ -42,7 +48,10 @@ def short_supply_allocation(
     run_date: date = RUN_DATE,
     coverage: Fraction = Fraction(4, 5),
 ) -> DataFrame:
-    """Share out print runs that cover only part of the orders, in whole copies and fairly."""
+    """Share out print runs that cover only part of the orders, in whole copies and fairly.
+
+    One row per order. A title's `allocated` adds up to its `family_supply` exactly.
+    """
     orders = _orders(Tables.from_parquet(spark, data_dir), run_date)
     return purchasing.allocate_short_supply(orders, coverage)
 
@@ -54,7 +63,10 @@ def order_book_merge(
     run_dates: Sequence[date] = (PREVIOUS_RUN_DATE, RUN_DATE),
     store: str | None = None,
 ) -> DataFrame:
-    """Merge forecast runs into the stored book of standing orders, skipping those it has."""
+    """Merge forecast runs into the stored book of standing orders, skipping those it has.
+
+    One row per order ever placed, marked as opened, changed, kept or closed by the last run.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     book = order_book.book_table(spark, store or new_folder(spark, "order-book"))
     for run_date in sorted(run_dates):
@@ -69,7 +81,10 @@ def forecast_shift_sweep(
     run_date: date = RUN_DATE,
     shifts: Sequence[int] = (0, 1, 2, 3, 4, 5),
 ) -> DataFrame:
-    """Show how much each order varies when the history window is shifted back."""
+    """Show how much each order varies when the history window is shifted back.
+
+    One row per region, outlet and title that is in any of the runs.
+    """
     return evaluation.order_stability(Tables.from_parquet(spark, data_dir), run_date, shifts)
 
 
@@ -80,7 +95,10 @@ def forecast_backtest(
     tested_run_date: date = TESTED_RUN_DATE,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Compare an earlier run's orders with the demand in the history window of `run_date`."""
+    """Compare an earlier run's orders with the demand in the history window of `run_date`.
+
+    One row per region and zone, with the copies per issue ordered too many and too few.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return evaluation.backtest(tables, history_window(tested_run_date), history_window(run_date))
 
@@ -94,7 +112,10 @@ def forecast_constant_sweep(
     uplift_pcts: Sequence[int] = (100, 120, 140),
     sell_through_pcts: Sequence[int] = (60, 70, 80),
 ) -> DataFrame:
-    """Backtest other uplifts and sell-through targets, to weigh surplus against shortage."""
+    """Backtest other uplifts and sell-through targets, to weigh surplus against shortage.
+
+    One row per combination of the two, over all regions.
+    """
     return evaluation.backtest_constants(
         Tables.from_parquet(spark, data_dir),
         history_window(tested_run_date),
@@ -111,7 +132,10 @@ def forecast_window_audit(
     run_dates: Sequence[date] = YEAR_OF_RUNS,
     shifts: Sequence[int] = (0, 1, 2),
 ) -> DataFrame:
-    """Show which runs the legacy year rule sends to the wrong window, and what each selects."""
+    """Show which runs the legacy year rule sends to the wrong window, and what each selects.
+
+    One row per region, run date and shift, with the bookings that either rule selects.
+    """
     ledger = Tables.from_parquet(spark, data_dir).retail_ledger
     return evaluation.window_audit(ledger, run_dates, shifts)
 
@@ -119,7 +143,11 @@ def forecast_window_audit(
 def forecast_demand_coverage(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Account for all demand in the window: what reaches an order, and why the rest does not."""
+    """Account for all demand in the window: what reaches an order, and why the rest does not.
+
+    One row per region and `fate`: a locked or unknown outlet, an unknown or unplanned title, or
+    none of these.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return diagnostics.demand_coverage(tables, history_window(run_date))
 
@@ -127,7 +155,10 @@ def forecast_demand_coverage(
 def locked_outlet_effect(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Show how much larger cold-start orders would be if locked outlets didn't dilute them."""
+    """Show how much larger cold-start orders would be if locked outlets didn't dilute them.
+
+    One row per region and title that was supplied to a locked outlet.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return diagnostics.locked_outlet_drag(tables, history_window(run_date))
 
@@ -135,6 +166,9 @@ def locked_outlet_effect(
 def price_overstatement(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Show where a title's highest price ever, which its score uses, exceeds what buyers paid."""
+    """Show where a title's highest price ever, which its score uses, exceeds what buyers paid.
+
+    One row per region and title that sold anything in the history window.
+    """
     ledger = Tables.from_parquet(spark, data_dir).retail_ledger
     return diagnostics.price_gaps(ledger, history_window(run_date))

@@ -25,31 +25,46 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each title's sell-through and sell-outs per region and month."""
+    """Report each title's sell-through and sell-outs per region and month.
+
+    One row per region, title and month of supply, over the whole ledger.
+    """
     return sell_through.monthly_totals(complete_deliveries(_ledger(spark, data_dir)))
 
 
 def sellout_streaks(spark: SparkSession, data_dir: str, *, min_length: int = 3) -> DataFrame:
-    """Find outlets that sell out of a title time after time, a sign of too small an order."""
+    """Find outlets that sell out of a title time after time, a sign of too small an order.
+
+    One row per unbroken run of at least `min_length` sold-out deliveries.
+    """
     return sell_through.streaks(complete_deliveries(_ledger(spark, data_dir)), min_length)
 
 
 def sell_through_quantiles(
     spark: SparkSession, data_dir: str, *, target: float = ForecastRules.sell_through
 ) -> DataFrame:
-    """Estimate how each title's sell-through per delivery spreads around the target."""
+    """Estimate how each title's sell-through per delivery spreads around the target.
+
+    One row per title. The counts are exact; the quantiles are within 0.1% of their rank.
+    """
     return sell_through.spread(complete_deliveries(_ledger(spark, data_dir)), target)
 
 
 def approx_family_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many outlets carried each title, per month and over the whole ledger."""
+    """Estimate how many outlets carried each title, per month and over the whole ledger.
+
+    One row per title and month, and one per title with a null month. The error is about 1%.
+    """
     return sell_through.estimated_reach(_ledger(spark, data_dir))
 
 
 def outlet_revenue_classes(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, a_pct: int = 80, b_pct: int = 95
 ) -> DataFrame:
-    """Class each region's outlets A, B or C by revenue, to show whose orders deserve attention."""
+    """Class each region's outlets A, B or C by revenue, to show whose orders deserve attention.
+
+    One row per region and outlet that had revenue in the period.
+    """
     return revenue_classes(_ledger(spark, data_dir), period, a_pct, b_pct)
 
 
@@ -63,9 +78,9 @@ def late_bookings_merge(
 ) -> DataFrame:
     """Keep a stored table of deliveries current, so that late bookings revise earlier sell-outs.
 
-    The ledger is merged in batches that end at the `cutoffs`, and then one of all later bookings.
-    A batch is never taken twice. While bookings are still being entered, pass `closed_only` to hold
-    that last batch back, and add a cutoff with each run.
+    One row per delivery. The ledger is merged in batches that end at the `cutoffs`, and then one of
+    all later bookings. A batch is never taken twice. While bookings are still being entered, pass
+    `closed_only` to hold that last batch back, and add a cutoff with each run.
     """
     ledger = _ledger(spark, data_dir)
     table = delivery_table(spark, store or new_folder(spark, "deliveries"))

@@ -20,7 +20,10 @@ def stream_outlet_demand(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each outlet's corrected demand per title and cycle current as bookings arrive."""
+    """Keep each outlet's corrected demand per title and cycle current as bookings arrive.
+
+    One row per region, outlet, title and monthly cycle from the 15th.
+    """
     bookings = read_stream(spark, data_dir, "retail_ledger", files_per_batch)
     return retail.maintain_demand(bookings, store or new_folder(spark, "outlet-demand"))
 
@@ -32,7 +35,10 @@ def stream_family_prices(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each title's price per region current, so that nobody has to rescan the ledger."""
+    """Keep each title's price per region current, so that nobody has to rescan the ledger.
+
+    One row per region and title, with the time at which its price was first booked.
+    """
     bookings = read_stream(spark, data_dir, "retail_ledger", files_per_batch)
     return retail.maintain_prices(bookings, store or new_folder(spark, "family-prices"))
 
@@ -44,7 +50,10 @@ def stream_daily_picks(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep daily picks and weight per sorting mode current as sack lines arrive."""
+    """Keep daily picks and weight per sorting mode current as sack lines arrive.
+
+    One row per day, retail flag and sort mode. Shipments must be known before their lines arrive.
+    """
     return dispatch.maintain_daily_picks(
         read_stream(spark, data_dir, "sack_lines", files_per_batch),
         Tables.from_parquet(spark, data_dir),
@@ -60,7 +69,10 @@ def stream_manifest_paperwork(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each manifest's page counts current as its shipments arrive."""
+    """Keep each manifest's page counts current as its shipments arrive.
+
+    One row per manifest, equal to `manifest_paperwork` over the shipments seen so far.
+    """
     return dispatch.maintain_paperwork(
         read_stream(spark, data_dir, "shipments", files_per_batch),
         Tables.from_parquet(spark, data_dir),
@@ -77,7 +89,10 @@ def stream_issue_classes(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the large-run and leaflet classes of issues current as receipts arrive."""
+    """Keep the large-run and leaflet classes of issues current as receipts arrive.
+
+    The rows equal those of `issue_classes` over the receipts seen so far.
+    """
     return dispatch.maintain_classes(
         read_stream(spark, data_dir, "receipt_lines", files_per_batch),
         Tables.from_parquet(spark, data_dir),
@@ -93,7 +108,10 @@ def stream_check_matching(
     store: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Match weight checks to packed lines while both arrive, with each match's difference."""
+    """Match weight checks to packed lines while both arrive, with each match's difference.
+
+    One row per checked line and packed line of the same sack and issue, whichever came first.
+    """
     return dispatch.match_checks(
         read_stream(spark, data_dir, "sack_lines", files_per_batch),
         read_stream(spark, data_dir, "weight_checks", files_per_batch),

@@ -14,31 +14,46 @@ from kioskflow.sources.workspace import new_folder
 
 
 def unload_point_loads(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
-    """Total the shipments, sacks and weight that each trip drops at each unload point per day."""
+    """Total the shipments, sacks and weight that each trip drops at each unload point per day.
+
+    One row per day, trip and unload point. No line is left out for its class or waybill.
+    """
     return loads.unload_loads(Dispatch(Tables.from_parquet(spark, data_dir), period))
 
 
 def unload_chain_terminals(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD
 ) -> DataFrame:
-    """Follow each route's unload links to the final hub, counting the shipments on the way."""
+    """Follow each route's unload links to the final hub, counting the shipments on the way.
+
+    One row per route and mode, air or rail. The hub is null if the links run into a cycle.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return hierarchies.unload_terminals(tables.routes, Dispatch(tables, period).routing())
 
 
 def issue_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow variants of variants to their root issue, and total the copies sent under it."""
+    """Follow variants of variants to their root issue, and total the copies sent under it.
+
+    One row per issue. The root is null if its main items run into a cycle.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return hierarchies.issue_roots(tables.issues, tables.sack_lines)
 
 
 def issue_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the warehouse stock of each issue day by day, from receipts and dispatched lines."""
+    """Follow the warehouse stock of each issue day by day, from receipts and dispatched lines.
+
+    One row per retail flag, main issue and day with a movement. The balance starts from 0.
+    """
     return loads.stock_balance(Tables.from_parquet(spark, data_dir))
 
 
 def co_packed_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which titles go into the same sacks, to place them side by side for picking."""
+    """Find which titles go into the same sacks, to place them side by side for picking.
+
+    One row per two titles that share a sack.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     return co_packed_titles(tables.sack_lines, tables.issues)
 
@@ -50,7 +65,10 @@ def pack_size_options(
     period: Period = PERIOD,
     pack_sizes: Sequence[int] = (5, 10, 20, 25, 40, 50, 100),
 ) -> DataFrame:
-    """Find the pack size to ask of each title's printer, so that picking it takes least work."""
+    """Find the pack size to ask of each title's printer, so that picking it takes least work.
+
+    One row per title, with the packs and loose copies handled now and at the best size.
+    """
     dispatch = Dispatch(Tables.from_parquet(spark, data_dir), period)
     return savings.best_pack_sizes(dispatch, pack_sizes)
 
@@ -58,20 +76,29 @@ def pack_size_options(
 def shipment_consolidation(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, sack_limit_kg: float = 14.5
 ) -> DataFrame:
-    """Count the waybills and sacks that merging same-day shipments would leave per branch."""
+    """Count the waybills and sacks that merging same-day shipments would leave per branch.
+
+    One row per receiving branch, with the numbers used and the numbers needed.
+    """
     dispatch = Dispatch(Tables.from_parquet(spark, data_dir), period)
     return savings.consolidation(dispatch, sack_limit_kg)
 
 
 def sack_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and extreme sack weights per channel type, as a basis for handling norms."""
+    """Estimate typical and extreme sack weights per channel type, as a basis for handling norms.
+
+    One row per channel type. Count and maximum are exact; quantiles are within 0.1% of their rank.
+    """
     return loads.sack_weights(Tables.from_parquet(spark, data_dir))
 
 
 def approx_dispatch_distincts(
     spark: SparkSession, data_dir: str, *, days: int = 28, store: str | None = None
 ) -> DataFrame:
-    """Store a small summary per day, and estimate trailing distinct counts from those alone."""
+    """Store a small summary per day, and estimate trailing distinct counts from those alone.
+
+    One row per retail flag and day with lines, for the `days` days that end with it.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     summaries = daily_sketches.sketch_table(spark, store or new_folder(spark, "daily-sketches"))
     summaries.replace(daily_sketches.daily_summaries(tables.sack_lines, tables.shipments))

@@ -38,7 +38,10 @@ def dispatch_workload(
     end: datetime = PERIOD.end,
     run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Report the manifests, shipments, sacks, picks, film and paper that each segment used."""
+    """Report the manifests, shipments, sacks, picks, film and paper that each segment used.
+
+    One row per sort type, product and sort mode, in that order.
+    """
     rules = DispatchRules(leaflet_max_g, large_run_min)
     dispatch = Dispatch(Tables.from_parquet(spark, data_dir), Period(begin, end), rules)
     report = summarise(dispatch.reported_lines(run_date), SEGMENT, rules)
@@ -48,7 +51,10 @@ def dispatch_workload(
 def workload_summed_checks(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Report the workload without counting a line again for each repeated weight check."""
+    """Report the workload without counting a line again for each repeated weight check.
+
+    The rows are those of `dispatch_workload`, with checked copies taken over all time.
+    """
     lines = _dispatch(spark, data_dir, period).reported_lines(run_date, summed_checks=True)
     return show_sort_type(summarise(lines, SEGMENT)).orderBy(*SEGMENT)
 
@@ -56,7 +62,10 @@ def workload_summed_checks(
 def paper_by_form(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Break each segment's paper down into the six forms."""
+    """Break each segment's paper down into the six forms.
+
+    One row per segment. Its six columns add up to the report's `paper_pages`.
+    """
     lines = _dispatch(spark, data_dir, period).reported_lines(run_date)
     return show_sort_type(pages_by_form(lines))
 
@@ -64,7 +73,10 @@ def paper_by_form(
 def workload_by_suffix_pickup(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Split the workload further by waybill suffix and by whether the customer collected."""
+    """Split the workload further by waybill suffix and by whether the customer collected.
+
+    One row per segment, suffix and kind of pickup. The case of a suffix doesn't count.
+    """
     lines = _dispatch(spark, data_dir, period).reported_lines(run_date)
     keyed = lines.withColumn("suffix_key", name_key("suffix"))
     return show_sort_type(summarise(keyed, [*SEGMENT, "suffix_key", "pickup"]))
@@ -73,14 +85,20 @@ def workload_by_suffix_pickup(
 def workload_by_shipment(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Drill the workload down to single waybills, to trace where a segment's work came from."""
+    """Drill the workload down to single waybills, to trace where a segment's work came from.
+
+    One row per shipment and product.
+    """
     return show_sort_type(by_shipment(_dispatch(spark, data_dir, period), run_date))
 
 
 def branch_workload_rollup(
     spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Charge the workload to the receiving branches by product, with subtotals and a total."""
+    """Charge the workload to the receiving branches by product, with subtotals and a total.
+
+    One row per branch and product, per branch, per product and for all, as `level` says.
+    """
     return branch_rollup(_dispatch(spark, data_dir, period).reported_lines(run_date))
 
 
@@ -93,7 +111,10 @@ def workload_threshold_sweep(
     leaflet_limits: Sequence[int] = (20, 50, 100),
     run_limits: Sequence[int] = (100, 1000, 10000),
 ) -> DataFrame:
-    """Show how work moves between products under other leaflet and large-run limits."""
+    """Show how work moves between products under other leaflet and large-run limits.
+
+    One row per pair of limits and product.
+    """
     return threshold_sweep(_dispatch(spark, data_dir, period), run_date, leaflet_limits, run_limits)
 
 
@@ -107,7 +128,10 @@ def monthly_workload_backfill(
     run_date: date = RUN_DATE,
     store: str | None = None,
 ) -> DataFrame:
-    """Store the workload report of each month that the store lacks or that is to be redone."""
+    """Store the workload report of each month that the store lacks or that is to be redone.
+
+    One row per month and segment. Each month stands alone, with its own classes and shares.
+    """
     tables = Tables.from_parquet(spark, data_dir)
     table = monthly_table(spark, store or new_folder(spark, "monthly-workload"))
     backfill(table, tables, months, run_date, redo=redo, months_per_pass=months_per_pass)

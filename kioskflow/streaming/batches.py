@@ -4,24 +4,48 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.stored import StoredTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = 32
 ID_BLOCKS = 1024
 
 
-def drain(
-    stream: DataFrame, store: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, store: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand each available batch to `apply`, which may see the last one again after a stop."""
-    query = (
+    _await(_start(stream, store, apply, "append"))
+
+
+def drain_totals(totals: DataFrame, store: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Like `drain` for a streaming aggregate with few groups; `apply` gets those that changed.
+
+    A stream keeps the shuffle partitions that it first starts with, and saves each one's state with
+    every batch. So it is started with few, however many the session has for its large shuffles.
+    """
+    conf = totals.sparkSession.conf
+    usual = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, min(int(usual), STATE_PARTITIONS))
+    try:
+        query = _start(totals, store, apply, "update")
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, usual)
+    _await(query)
+
+
+def _start(stream: DataFrame, store: str, apply: Callable, mode: str) -> StreamingQuery:
+    return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store}/checkpoint")
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:

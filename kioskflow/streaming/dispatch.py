@@ -14,7 +14,7 @@ from kioskflow.rules import DispatchRules
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import materialize
-from kioskflow.streaming.batches import drain, id_block, record, stamped
+from kioskflow.streaming.batches import drain, drain_totals, id_block, record, stamped
 
 PICKS_SCHEMA = """
     sent_date date, retail int, sort_mode string, lines bigint, pack_picks bigint, packs bigint,
@@ -127,7 +127,7 @@ def maintain_classes(
         members = lookup(totals, touched, classes.CLASS, "semi", match_nulls=True)
         table.upsert(classes.classify(members, rules), classes.CLASS, keep=F.col("qualifies"))
 
-    drain(classes.receipt_totals(receipts, period, rules), store, reclassify, mode="update")
+    drain_totals(classes.receipt_totals(receipts, period, rules), store, reclassify)
     return table.read()
 
 

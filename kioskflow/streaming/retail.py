@@ -14,7 +14,7 @@ from kioskflow.operators.retail.deliveries import (
 )
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.stored import StoredTable
-from kioskflow.streaming.batches import drain, record
+from kioskflow.streaming.batches import drain, drain_totals, record
 
 PRICES_SCHEMA = """
     region_id bigint, family_id bigint, price double, price_since timestamp_ntz, bookings bigint
@@ -46,7 +46,7 @@ def maintain_prices(bookings: DataFrame, store: str) -> DataFrame:
             F.count("*").alias("bookings"),
         )
     )
-    drain(prices, store, lambda changed, _: table.upsert(changed, keys), mode="update")
+    drain_totals(prices, store, lambda changed, _: table.upsert(changed, keys))
     return table.read()
 
 

@@ -1,5 +1,6 @@
 from datetime import date
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
@@ -35,6 +36,11 @@ def test_help_lists_every_job():
     assert set(JOBS) <= set(listed)
 
 
+def test_every_job_is_documented():
+    catalogue = Path(__file__).parents[1].joinpath("docs", "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}`" not in catalogue] == []
+
+
 def test_job_writes_a_spreadsheet_file(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     output = str(tmp_path / "pages")

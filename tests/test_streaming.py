@@ -10,12 +10,14 @@ from kioskflow.periods import history_window
 from kioskflow.plans import dispatch_sql, forecast_sql, streams, streams_sql
 from kioskflow.plans.defaults import RUN_DATE
 from kioskflow.sources.tables import Tables
+from kioskflow.streaming.batches import SHUFFLE_PARTITIONS, STATE_PARTITIONS
 from tests.messy_tables import messy_tables
 from tests.support import (
     add_file,
     assert_same_rows,
     rows_of,
     run_sql,
+    settings,
     stop_at_commit,
     write_tables,
 )
@@ -61,6 +63,13 @@ def test_later_bookings_give_and_take_the_uplift(spark, tmp_path):
         assert rows_of(totals, "deliveries", "demand") == [(1, demand)]
 
 
+def test_small_state_is_not_cut_into_all_the_sessions_partitions(spark, messy_dir, tmp_path):
+    with settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        streams.stream_family_prices(spark, messy_dir, store=str(tmp_path))
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
+
+
 def test_forecast_can_take_its_prices_from_the_stream(spark, messy_dir):
     tables, window = Tables.from_parquet(spark, messy_dir), history_window(RUN_DATE)
     tables.retail_ledger = window.select(tables.retail_ledger, "supply_ts").drop("retail_price")
