@@ -1,6 +1,6 @@
 """Finding the keys that hold very many rows, and salting them for a join.
 
-The estimate only decides where rows are joined. Every row is joined whatever it says.
+The estimate only decides how work is shared out. Every row is processed whatever it says.
 """
 
 from collections.abc import Sequence
@@ -31,6 +31,11 @@ def hot_key_test(table: DataFrame, keys: Sequence[str]) -> Column | None:
     return reduce(and_, tests)
 
 
+def has_hot_group(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any one combination of `keys` is hot."""
+    return not _hot_groups(table.sample(HOT_ID_SAMPLE, seed=0), keys).isEmpty()
+
+
 def with_one_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     """Give each hot row one of the salts, and all other rows the first.
 
@@ -46,20 +51,16 @@ def with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
     return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def _hot_groups(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sampled.groupBy(*keys).count().where(F.col("count") >= HOT_ID_ROWS * HOT_ID_SAMPLE)
+
+
 @lru_cache(maxsize=16)
 def _hot_ids(table: DataFrame) -> dict[str, list[int | None]]:
     """The hottest values of each id column, found in one scan however many joins ask."""
     columns = [name for name in table.columns if name.endswith("_id")]
-    hottest = (
-        table.select(*columns)
-        .sample(HOT_ID_SAMPLE, seed=0)
-        .unpivot([], None, "column", "id")
-        .groupBy("column", "id")
-        .count()
-        .where(F.col("count") >= HOT_ID_ROWS * HOT_ID_SAMPLE)
-        .orderBy(F.desc("count"))
-        .take(HOT_IDS_PER_TABLE)
-    )
+    ids = table.select(*columns).sample(HOT_ID_SAMPLE, seed=0).unpivot([], None, "column", "id")
+    hottest = _hot_groups(ids, ids.columns).orderBy(F.desc("count")).take(HOT_IDS_PER_TABLE)
     return {
         name: [row["id"] for row in hottest if row["column"] == name][:HOT_IDS_PER_COLUMN]
         for name in columns

@@ -20,24 +20,28 @@ def running_totals(
     order: Sequence[Column | str],
     value: Column,
     groups: Mapping[str, Sequence[str]],
+    *,
+    split: bool = True,
 ) -> DataFrame:
     """Add up `value` along `order`, up to and including each row.
 
     `groups` maps the name of each new column to the columns within which its total runs. Those
-    must be the leading columns of `order`, and `order` must leave no ties.
+    must be the leading columns of `order`, and `order` must leave no ties. A caller that has found
+    all groups to be small can save the shuffle that it takes to `split` them.
     """
+
+    def so_far(group: Sequence[str], *within: str) -> Column:
+        window = Window.partitionBy(*within, *group).orderBy(*order[len(group) :])
+        return F.sum(or_zero(value)).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    if not split:
+        return rows.withColumns({name: so_far(group) for name, group in groups.items()})
+
     # Slice bounds come from a sample, so they are pinned before two branches depend on them.
     sliced = materialize(
         rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
     )
-    result = sliced
-    for name, group in groups.items():
-        so_far = (
-            Window.partitionBy("_slice", *group)
-            .orderBy(*order[len(group) :])
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        result = result.withColumn(name, F.sum(or_zero(value)).over(so_far))
+    result = sliced.withColumns({name: so_far(group, "_slice") for name, group in groups.items()})
     for name, group in groups.items():
         carried = _carried_over(sliced, group, value)
         result = (

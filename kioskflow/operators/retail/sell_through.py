@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from kioskflow.functions.dates import month_of
 from kioskflow.functions.estimates import distinct_sketch, merged_estimate, quantiles
 from kioskflow.functions.numbers import DEMAND, QUANTITY, all_present
+from kioskflow.operators.hot_keys import has_hot_group
 from kioskflow.operators.ordering import running_totals
-from kioskflow.operators.retail.deliveries import DELIVERY, PAIR, confirmed
+from kioskflow.operators.retail.deliveries import DELIVERY, PAIR, complete_deliveries, confirmed
 
 
 def monthly_totals(deliveries: DataFrame) -> DataFrame:
@@ -28,17 +29,18 @@ def monthly_totals(deliveries: DataFrame) -> DataFrame:
     return totals.withColumn("sell_through", F.when(received > 0, sold / received))
 
 
-def streaks(deliveries: DataFrame, min_length: int) -> DataFrame:
+def streaks(ledger: DataFrame, min_length: int) -> DataFrame:
     """The unbroken runs of at least `min_length` sold-out deliveries of a title at an outlet.
 
     The deliveries of a run are those that are followed by the same number of deliveries with copies
     left. If that number is 0, the run is still open.
     """
     marked = running_totals(
-        deliveries.select(*DELIVERY, "sold", "sold_out"),
+        complete_deliveries(ledger).select(*DELIVERY, "sold", "sold_out"),
         [*PAIR, F.desc("supply_ts"), F.desc("item_id")],
         (~F.col("sold_out")).cast("int"),
         {"later_breaks": PAIR},
+        split=has_hot_group(ledger, PAIR),
     )
     first = F.min(F.struct("supply_ts", "item_id"))
     return (

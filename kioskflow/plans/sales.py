@@ -37,7 +37,7 @@ def sellout_streaks(spark: SparkSession, data_dir: str, *, min_length: int = 3)
 
     One row per unbroken run of at least `min_length` sold-out deliveries.
     """
-    return sell_through.streaks(complete_deliveries(_ledger(spark, data_dir)), min_length)
+    return sell_through.streaks(_ledger(spark, data_dir), min_length)
 
 
 def sell_through_quantiles(

@@ -107,13 +107,15 @@ class StoredTable:
 
         A change for which `keep` is not true only removes its row.
         """
-        if self.has_batch(batch):
-            return
-        changes = tabulate(changes)
-        touched = self.partitions_of(changes)
-        unchanged = lookup(self.read(touched), changes, keys, "anti", match_nulls=True)
-        kept = changes if keep is None else changes.where(keep)
-        self.replace(unchanged.unionByName(kept.select(*self.schema.names)), touched, batch)
+        keep = F.lit(True) if keep is None else keep
+        if not self.partitions():
+            self.replace(changes.where(keep), batch=batch)
+        elif not self.has_batch(batch):
+            changes = tabulate(changes)
+            touched = self.partitions_of(changes)
+            unchanged = lookup(self.read(touched), changes, keys, "anti", match_nulls=True)
+            kept = changes.where(keep).select(*self.schema.names)
+            self.replace(unchanged.unionByName(kept), touched, batch)
 
     def accumulate(
         self,
@@ -128,12 +130,13 @@ class StoredTable:
         column must be the first key: one shuffle by range then both pairs the rows up and arranges
         them for writing.
         """
-        if self.has_batch(batch):
-            return
-        additions = materialize(additions)
-        touched = self.partitions_of(additions)
-        both = self.read(touched).select(*additions.columns).unionByName(additions)
-        self._swap(total(both.repartitionByRange(*keys).groupBy(*keys)), touched, batch)
+        if not self.partitions():
+            self.replace(total(additions.groupBy(*keys)), batch=batch)
+        elif not self.has_batch(batch):
+            additions = materialize(additions)
+            touched = self.partitions_of(additions)
+            both = self.read(touched).select(*additions.columns).unionByName(additions)
+            self._swap(total(both.repartitionByRange(*keys).groupBy(*keys)), touched, batch)
 
     def live_folders(self) -> list[str]:
         """The folders of the current version. A retention policy may clear all others in `data`."""

@@ -1,6 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kioskflow.operators.hot_keys import has_hot_group
 from kioskflow.operators.ordering import row_numbers, running_totals
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
@@ -36,3 +37,9 @@ def test_running_totals_carry_over_between_slices(spark):
     with settings(spark, AS_IF_LARGE):
         found = running_totals(rows, ["outer_key", "id"], F.col("amount"), {"total": ["outer_key"]})
         assert_same_rows(found, plain)
+
+
+def test_group_is_hot_only_if_all_its_keys_agree(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 0, id) AS outlet", "id % 1000 AS title")
+    assert has_hot_group(rows, ["outlet"])
+    assert not has_hot_group(rows, ["outlet", "title"])
