@@ -54,9 +54,21 @@ def with_sort_type(shipments: DataFrame, destinations: DataFrame, run_date: date
     )
 
 
-def unload_link(mode: Column) -> Column:
-    """The route at which mail for a row of `routes` is unloaded, in a mode of transport."""
-    return F.when(mode == AIR, F.col("air_unload_id")).otherwise(F.col("rail_unload_id"))
+def unload_links(routes: DataFrame) -> DataFrame:
+    """Each route once per `mode`, with the `unload_id` of the route where its mail then goes."""
+    link = F.when(F.col("mode") == AIR, F.col("air_unload_id")).otherwise(F.col("rail_unload_id"))
+    return routes.withColumn("mode", F.explode(F.lit([AIR, RAIL]))).withColumn("unload_id", link)
+
+
+def _ways_to_destinations(tables: Tables) -> DataFrame:
+    """Per destination and mode, its route and unload point: the linked route, or else the wagon."""
+    hubs = tables.routes.select("route_id", F.rtrim("route_name")).toDF("unload_id", "hub_name")
+    unload_name = F.coalesce("hub_name", waybills.wagon_name(F.col("wagon"))).alias("unload_name")
+    return (
+        unload_links(lookup(tables.destinations, tables.routes, "route_id", "inner"))
+        .transform(lookup, hubs, "unload_id")
+        .select("destination_id", "mode", "route_id", "route_name", unload_name)
+    )
 
 
 def routed(
@@ -64,20 +76,14 @@ def routed(
 ) -> DataFrame:
     """The shipments that have a trip, a channel and a route, with their `mode` and `unload_name`.
 
-    A shipment travels with its manifest, so `channel_type` becomes the manifest's. Its unload point
-    is named after the route that its own links to, or failing that after its mail wagon.
+    A shipment travels with its manifest, so `channel_type` becomes the manifest's.
     """
-    channels = tables.manifests.where(all_present("channel_id")).drop("form_ids")
-    destinations = tables.destinations.select("destination_id", "route_id")
-    hubs = tables.routes.select("route_id", F.rtrim("route_name")).toDF("unload_id", "hub_name")
     mode = F.when(F.col("channel_type") == rules.air_channel_type, AIR).otherwise(RAIL)
+    channels = tables.manifests.where(all_present("channel_id")).withColumn("mode", mode)
+    ways = _ways_to_destinations(tables)
     return (
         shipments.where(all_present("trip_id"))
         .drop("channel_id", "channel_type")
         .transform(lookup, channels, "manifest_id", "inner", hot_in=shipments)
-        .transform(lookup, destinations, "destination_id", "inner", hot_in=shipments)
-        .transform(lookup, tables.routes, "route_id", "inner")
-        .withColumns({"mode": mode, "unload_id": unload_link(mode)})
-        .transform(lookup, hubs, "unload_id")
-        .withColumn("unload_name", F.coalesce("hub_name", waybills.wagon_name(F.col("wagon"))))
+        .transform(lookup, ways, ["destination_id", "mode"], "inner", hot_in=shipments)
     )
