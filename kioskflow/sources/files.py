@@ -48,11 +48,14 @@ class Location:
             source.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Add a new file, which appears whole or not at all."""
         draft = self._path_of(self._root, f"_{uuid.uuid4().hex}")
         sink = self._files.create(draft, False)
         try:
-            sink.write(text.encode())
+            sink.write(content)
         finally:
             sink.close()
         if self.has(name) or not self._files.rename(draft, self._path_of(self._root, name)):

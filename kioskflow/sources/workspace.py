@@ -4,9 +4,13 @@ Intermediate results go to the folder named by `spark.checkpoint.dir`, where the
 executor.
 """
 
+import gc
+import io
 import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kioskflow.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PACKAGE_ARCHIVE = "kioskflow.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder.
+
+    Only a single-machine session may leave it unset. It then gets one that lasts as long as it does.
+    """
     context = spark.sparkContext
     active = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or active
@@ -25,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="kioskflow-")
+        Location(spark, folder).remove_on_exit()
     if active is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,3 +71,24 @@ def stored_bytes(tabulated: DataFrame) -> int:
     """The size of the files behind a result of `tabulate`."""
     folders = {unquote(file).rpartition("/")[0] for file in tabulated.inputFiles()}
     return sum(Location(tabulated.sparkSession, folder).size() for folder in folders)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished steps now, not at its half-hourly sweep."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python, unless `--py-files` has done so."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    if not package.is_dir() or any(file.endswith(PACKAGE_ARCHIVE) for file in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    folder = Location(spark, new_folder(spark, "package"))
+    folder.create(PACKAGE_ARCHIVE, content.getvalue())
+    folder.remove_on_exit()
+    context.addPyFile(f"{folder.absolute()}/{PACKAGE_ARCHIVE}")
