@@ -117,16 +117,24 @@ class PieceModel:
         return special.get(piece.kind, piece.text.replace(MARKER, " ")).encode()
 
     def to_tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer(self._unigram() if self.algorithm == Algorithm.UNIGRAM else self._bpe())
+        is_unigram = self.algorithm == Algorithm.UNIGRAM
+        tokenizer = Tokenizer(self._unigram() if is_unigram else self._bpe())
         tokenizer.normalizer = self._normaliser()
+        tokenizer.pre_tokenizer = self._pre_tokenizer()
         tokenizer.decoder = self._decoder()
-        reserved = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
-        if reserved:
-            escaped = ("".join(f"\\x{{{ord(each):x}}}" for each in text) for text in reserved)
-            longest_first = "|".join(sorted(escaped, key=len, reverse=True))
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(longest_first), "isolated")
         return tokenizer
 
+    def _pre_tokenizer(self) -> pre_tokenizers.PreTokenizer:
+        steps = []
+        if reserved := [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]:
+            longest_first = sorted(reserved, key=len, reverse=True)
+            escaped = ("".join(f"\\x{{{ord(each):x}}}" for each in text) for text in longest_first)
+            steps.append(pre_tokenizers.Split(Regex("|".join(escaped)), "isolated"))
+        if self.algorithm == Algorithm.UNIGRAM and self.byte_fallback:
+            # Text that spells the name of a byte piece would otherwise be taken for that byte.
+            steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        return pre_tokenizers.Sequence(steps)
+
     def _normaliser(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
