@@ -35,8 +35,12 @@ IMPLIED_ENDS = {
 }
 
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to convert numbers of thousands of digits. None so long names a character.
+ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+
 TEXT = "#text"
 
 
@@ -50,6 +54,7 @@ class Node:
     names: str = ""
     text: str = ""
     link_chars: int = 0
+    links: int = 0
 
 
 class _Open(NamedTuple):
@@ -61,7 +66,7 @@ class _Open(NamedTuple):
 def parse(html: str) -> list[Node]:
     """The nodes of a page. The first is its root, whose parent is -1."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(ENDLESS_REFERENCE.sub("&#xFFFD;", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
     return builder.nodes
 
@@ -73,7 +78,7 @@ class _TreeBuilder(HTMLParser):
         self._stack = [_Open("", 0, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
         self._pending: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY or tag in ("html", "head", "body"):
@@ -97,6 +102,7 @@ class _TreeBuilder(HTMLParser):
             names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
             self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, names))
             block = len(self.nodes) - 1
+        self._links += tag == "a" and not hidden
         self._places[tag].append(len(self._stack))
         self._stack.append(_Open(tag, block, hidden))
 
@@ -112,8 +118,14 @@ class _TreeBuilder(HTMLParser):
             if self._places["a"]:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read `<![...>` as a comment, where the base class would raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
-        super().close()
+        # What is still unread may be a tag or comment that the end of the page has cut off.
+        if not MARKUP_START.match(self.rawdata):
+            super().close()
         self._end_block()
 
     def _innermost(self, tags: frozenset[str] | tuple[str, ...]) -> int:
@@ -132,9 +144,9 @@ class _TreeBuilder(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pending).split()):
-            block, links = self._stack[-1].block, min(self._link_chars, len(text))
-            self.nodes.append(Node(block, self.nodes[block].depth + 1, TEXT, "", text, links))
-        self._pending, self._link_chars = [], 0
+            block, links = self._stack[-1].block, (min(self._link_chars, len(text)), self._links)
+            self.nodes.append(Node(block, self.nodes[block].depth + 1, TEXT, "", text, *links))
+        self._pending, self._link_chars, self._links = [], 0, 0
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -62,34 +62,45 @@ def describe(pages: list[list[Node]]) -> Pages:
     nodes = [node for page in pages for node in page]
     sizes = np.array([len(page) for page in pages])
     root = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    facts = [
-        (n.parent, n.depth, GROUP_OF_TAG[n.tag], len(n.text), n.link_chars, _is_sentence(n.text))
-        for n in nodes
-    ]
-    parent, depth, group, own_chars, own_links, own_sentence = np.array(facts).T
+    places = [(n.parent, n.depth, GROUP_OF_TAG[n.tag], _name_bits(n.names)) for n in nodes]
+    parent, depth, group, name_bits = np.array(places).T
     forest = Forest(np.where(parent < 0, -1, parent + root), depth)
     parent = np.maximum(parent, 0) + root
 
     tags = group[:, None] == np.arange(len(TAG_GROUPS))
-    is_text, is_article, is_title = (tags[:, GROUP_OF_TAG[tag]] for tag in (TEXT, "article", "h1"))
-    names = np.array([_name_bits(node.names) for node in nodes])[:, None] >> range(len(NAME_WORDS)) & 1
+    names = name_bits[:, None] >> np.arange(len(NAME_WORDS)) & 1
+    chars, measures = _measures(nodes, forest, root, group, names)
+    # A layout box is judged otherwise than a paragraph, and so is text that stands bare in one.
+    is_text, is_box = _among(group, TEXT), _among(group, "div", "td", "ul", "header")
+    by_kind = (measures * kind[:, None] for kind in (~is_text, is_box, is_text & is_box[parent]))
+    shares = chars / np.maximum(chars[parent], 1)
+    return Pages(nodes, forest, np.hstack([tags, names, *by_kind]), shares)
+
+
+def _measures(
+    nodes: list[Node], forest: Forest, root: np.ndarray, group: np.ndarray, names: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The characters below each node, and numbers from 0 to 1 for what it holds and lies in."""
     is_named_other = names[:, 1:].any(axis=1)
-    is_named_content = (is_article | names[:, 0].astype(bool)) & ~is_named_other
+    is_named_content = (_among(group, "article") | (names[:, 0] > 0)) & ~is_named_other
+    texts = [(len(n.text), n.link_chars, n.links, n.text.endswith(SENTENCE_ENDS)) for n in nodes]
+    own = np.column_stack([texts, _among(group, TEXT), _among(group, "h1"), is_named_content])
+    own[:, 3] *= own[:, 0]
+    chars, link_chars, links, sentences, blocks, titles, contents = forest.totals_below(own).T
 
-    own = [own_chars, own_links, own_chars * own_sentence, is_text, is_title, is_named_content]
-    chars, links, sentences, blocks, titles, contents = forest.totals_below(np.column_stack(own)).T
-    plain, some_chars = chars - links, np.maximum(chars, 1)
+    plain, link_share = chars - link_chars, link_chars / np.maximum(chars, 1)
+    page_share = plain / np.maximum(plain[root], 1)
     in_content = forest.totals_above(is_named_content) > 0
     in_titled_content = forest.totals_above(is_named_content & (titles > 0)) > 0
-    page_share = plain / np.maximum(plain[root], 1)
-    measures = np.column_stack(
+    return chars, np.column_stack(
         [
             np.ones(len(nodes)),
             chars == 0,
             np.minimum(np.log1p(plain), 7) / 7,
             np.minimum(np.log1p(plain / np.maximum(blocks, 1)), 6) / 6,
-            links / some_chars,
-            sentences / some_chars,
+            link_share,
+            (link_share > 0.5) & (links > 1),
+            sentences / np.maximum(chars, 1),
             page_share,
             blocks > 1,
             titles > 0,
@@ -104,16 +115,11 @@ def describe(pages: list[list[Node]]) -> Pages:
             is_named_other & (titles > 0) & ((contents > 0) | in_content),
         ]
     )
-    # A layout box is judged otherwise than a paragraph, and a block of text by the tag around it.
-    is_box = tags[:, [GROUP_OF_TAG[tag] for tag in ("div", "td", "ul", "header")]].any(axis=1)
-    by_kind = [measures * ~is_text[:, None], measures * is_box[:, None]]
-    in_box = is_text & is_box[parent]
-    features = np.hstack([tags, names, *by_kind, measures * in_box[:, None]])
-    return Pages(nodes, forest, features, chars / some_chars[parent])
 
 
-def _is_sentence(text: str) -> bool:
-    return text.endswith(SENTENCE_ENDS)
+def _among(group: np.ndarray, *tags: str) -> np.ndarray:
+    """Whether each node is in the same one of `TAG_GROUPS` as any of `tags`."""
+    return np.isin(group, [GROUP_OF_TAG[tag] for tag in tags])
 
 
 @lru_cache(maxsize=2**14)

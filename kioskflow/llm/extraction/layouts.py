@@ -46,6 +46,7 @@ class _PageComposer:
             sides = [self._wrapped(column), self._some(self._sidebar)]
             self._rng.shuffle(sides)
             if self._chance(0.08):
+                sides.insert(0, self._some(lambda: self._links(2)))
                 sides = ["<table><tr>", *(f"<td>{side}</td>" for side in sides), "</tr></table>"]
             bottom = self._some(self._form, self._footer, self._notice)
             html = self._wrapped(top + self._wrapped("".join(sides)) + bottom)
