@@ -4,64 +4,102 @@ The estimate only decides how work is shared out. Every row is processed whateve
 """
 
 from collections.abc import Sequence
-from functools import lru_cache, reduce
-from operator import and_
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-# An id on about this many rows is hot. The hottest few are salted; Spark splits any others.
+# In a table of counts, this column says how many rows each of its rows stands for.
+ROWS = "_rows"
+
+# An id is hot if it fills a quarter of an average shuffle partition, or else one of `MIN_PARTS`
+# equal parts of its table, and has at least `HOT_ID_ROWS` rows. A column can thus have no more hot
+# ids than there are parts, however large it is, and every one of them is salted.
+PARTS_PER_PARTITION = 4
+MIN_PARTS = 10_000
 HOT_ID_ROWS = 50_000
 HOT_ID_SAMPLE = 0.001
-HOT_IDS_PER_COLUMN = 32
-HOT_IDS_PER_TABLE = 1000
 
+# An id that is at most so many times too large gets so many salts, and a hotter one all there are.
+FEW_SALTS = 64
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def hot_key_test(table: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for rows whose ids among `keys` are all hot in `table`; None if no row's can be."""
+
+def salts_for(table: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts a row needs: one, unless its ids among `keys` are all hot in `table`.
+
+    None if that can't be so for any row.
+    """
     hot = {column: ids for column, ids in _hot_ids(table).items() if column in keys}
     if not hot or not all(hot.values()):
         return None
-    tests = (
-        F.isnull(column) | F.col(column).isin([each for each in ids if each is not None])
+    most = shuffle_partitions(table)
+    by_column = (
+        F.when(F.isnull(column) | F.col(column).isin(_hotter_than(FEW_SALTS, ids)), most)
+        .when(F.col(column).isin(_hotter_than(0, ids)), FEW_SALTS)
+        .otherwise(1)
         for column, ids in hot.items()
     )
-    return reduce(and_, tests)
+    return F.least(F.lit(most), *by_column)
 
 
 def has_hot_group(table: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any one combination of `keys` is hot."""
-    return not _hot_groups(table.sample(HOT_ID_SAMPLE, seed=0), keys).isEmpty()
+    """Whether any one combination of `keys` has `HOT_ID_ROWS` rows."""
+    return not _large_groups(_sampled(table), keys).isEmpty()
 
 
-def with_one_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    """Give each hot row one of the salts, and all other rows the first.
+def with_one_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Give each row one of its `salts`.
 
-    The salt is the partition that a row arrives in. That tells even identical rows apart and,
-    unlike a random number, comes out the same when a lost task is run again.
+    The row's ids tell apart the rows that arrive in one partition, and the partition tells apart
+    identical rows. Unlike a random number, both come out the same when a lost task is run again.
     """
-    return rows.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    ids = F.hash(F.lit(0), *_id_columns(rows)).cast("long")
+    return rows.withColumn(SALT, F.pmod(ids + F.spark_partition_id(), salts).cast("int"))
+
+
+def with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
+    """Repeat each row for all of its `salts`."""
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _id_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.endswith("_id")]
+
+
+def _hotter_than(heat: float, ids: dict[int | None, float]) -> list[int]:
+    return [each for each, its_heat in ids.items() if each is not None and its_heat > heat]
 
 
-def with_every_salt(rows: DataFrame, is_hot: Column, salts: int) -> DataFrame:
-    """Repeat each hot row for all the salts, and give all other rows the first."""
-    last = F.when(is_hot, salts - 1).otherwise(0)
-    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+def _sampled(table: DataFrame) -> DataFrame:
+    """A sample, with the `ROWS` of the whole table that each of its rows stands for."""
+    rows = F.col(ROWS) if ROWS in table.columns else F.lit(1)
+    drawn = table.where(F.rand(0) < rows * HOT_ID_SAMPLE)
+    return drawn.withColumn(ROWS, F.greatest(rows, F.lit(1 / HOT_ID_SAMPLE)))
 
 
-def _hot_groups(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sampled.groupBy(*keys).count().where(F.col("count") >= HOT_ID_ROWS * HOT_ID_SAMPLE)
+def _large_groups(sampled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sampled.groupBy(*keys).agg(F.sum(ROWS).alias(ROWS)).where(F.col(ROWS) >= HOT_ID_ROWS)
 
 
 @lru_cache(maxsize=16)
-def _hot_ids(table: DataFrame) -> dict[str, list[int | None]]:
-    """The hottest values of each id column, found in one scan however many joins ask."""
-    columns = [name for name in table.columns if name.endswith("_id")]
-    ids = table.select(*columns).sample(HOT_ID_SAMPLE, seed=0).unpivot([], None, "column", "id")
-    hottest = _hot_groups(ids, ids.columns).orderBy(F.desc("count")).take(HOT_IDS_PER_TABLE)
-    return {
-        name: [row["id"] for row in hottest if row["column"] == name][:HOT_IDS_PER_COLUMN]
-        for name in columns
-    }
+def _hot_ids(table: DataFrame) -> dict[str, dict[int | None, float]]:
+    """The hot values of each id column, and how many times too large each is. Joins share this."""
+    columns = _id_columns(table)
+    parts = max(PARTS_PER_PARTITION * shuffle_partitions(table), MIN_PARTS)
+    sampled = _sampled(table.select(*columns, *({ROWS} & set(table.columns))))
+    large = _large_groups(sampled.unpivot(ROWS, columns, "column", "id"), ["column", "id"])
+    # No column has more than `parts` ids that fill a part, so all of those are among these.
+    largest = large.orderBy(F.desc(ROWS)).take(parts * len(columns))
+    hot = {name: {} for name in columns}
+    if largest:
+        threshold = max(HOT_ID_ROWS, sampled.agg(F.sum(ROWS)).first()[0] / parts)
+        for column, value, rows in largest:
+            if rows >= threshold:
+                hot[column][value] = rows / threshold
+    return hot

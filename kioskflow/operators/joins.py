@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present
-from kioskflow.operators.hot_keys import SALT, hot_key_test, with_every_salt, with_one_salt
+from kioskflow.operators.hot_keys import (
+    SALT,
+    salts_for,
+    shuffle_partitions,
+    with_every_salt,
+    with_one_salt,
+)
 from kioskflow.sources.workspace import stored_bytes, tabulate
 
 BROADCAST_BYTES = 10 * 2**20
@@ -39,10 +45,9 @@ def lookup(
         other = other.where(all_present(*keys))
         if how in ("inner", "semi"):
             rows = rows.where(all_present(*keys))
-    is_hot = None if hot_in is None else hot_key_test(hot_in, keys)
-    if is_hot is not None:
-        salts = _shuffle_partitions(rows)
-        rows, other = with_one_salt(rows, is_hot, salts), with_every_salt(other, is_hot, salts)
+    salts = None if hot_in is None else salts_for(hot_in, keys)
+    if salts is not None:
+        rows, other = with_one_salt(rows, salts), with_every_salt(other, salts)
         keys.append(SALT)
     theirs = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))
@@ -50,17 +55,28 @@ def lookup(
     return joined.drop(SALT, *theirs.values())
 
 
-def join_many(
+def lookup_small(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame
+) -> DataFrame:
+    """A `lookup` that leaves `rows` where they are if `other` measures at most `BROADCAST_BYTES`."""
+    other = tabulate(other)
+    if stored_bytes(other) <= BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(other), keys, how)
+    return lookup(rows, other, keys, how, hot_in=hot_in)
+
+
+def join_many(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame | None
 ) -> DataFrame:
     """A left or inner `lookup` for when a key may just as well be hot in `other`.
 
     The task that holds a row would have to pair it with all of its matches. For the keys that are
     hot in `other` the sides therefore change places, and the few rows go to their many matches.
     """
-    crowded = hot_key_test(other, keys)
-    if crowded is None:
+    salts = salts_for(other, keys)
+    if salts is None:
         return lookup(rows, other, keys, how, hot_in=hot_in)
+    crowded = salts > 1
     few, many = rows.where(crowded), other.where(crowded)
     usual = lookup(rows.where(~crowded), other.where(~crowded), keys, how, hot_in=hot_in)
     joined = usual.unionByName(lookup(many, few, keys, "inner", hot_in=other))
@@ -70,26 +86,29 @@ def join_many(
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
-def fan_out_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str, *, keep_salt: bool = False
+) -> DataFrame:
     """An inner join for few keys with many matches each, such as a region's outlets and titles.
 
     Spark judges skew by the size of a join's input, so it would leave a large region's whole
     output to one task. Here `rows` are first dealt over all shuffle partitions by `salt_by`. The
     smaller side, `other`, is then broadcast if it measures no more than `BROADCAST_BYTES`. If it
     is larger, each key is split into parts and every part gets a copy of its matches.
+
+    With `keep_salt`, a window over `SALT`, `keys` and `salt_by` can follow without a shuffle.
     """
-    partitions = _shuffle_partitions(rows)
-    # Spark would drop a shuffle on plain columns as a repeat of the aggregate that made `rows`.
-    lot = F.xxhash64(salt_by)
-    other = tabulate(other)
+    partitions, lot, other = shuffle_partitions(rows), F.xxhash64(*keys, salt_by), tabulate(other)
     if stored_bytes(other) <= BROADCAST_BYTES:
-        return rows.repartition(partitions, lot).join(F.broadcast(other), list(keys))
-
-    salted = [*keys, SALT]
-    dealt = rows.withColumn(SALT, F.pmod(lot, F.lit(FAN_OUT_SALTS)))
-    copied = with_every_salt(other, F.lit(True), FAN_OUT_SALTS)
-    copied = copied.repartition(partitions, *salted).hint("merge")
-    return dealt.repartition(partitions, *salted).join(copied, salted).drop(SALT)
+        # Spark would drop a shuffle on plain columns as a repeat of the aggregate that made `rows`.
+        dealt = rows.withColumn(SALT, lot).repartition(partitions, SALT)
+        joined = dealt.join(F.broadcast(other), list(keys))
+    else:
+        salted = [*keys, SALT]
+        dealt = rows.withColumn(SALT, F.pmod(lot, F.lit(FAN_OUT_SALTS)).cast("int"))
+        copied = with_every_salt(other, F.lit(FAN_OUT_SALTS)).repartition(partitions, *salted)
+        joined = dealt.repartition(partitions, *salted).join(copied.hint("merge"), salted)
+    return joined if keep_salt else joined.drop(SALT)
 
 
 def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -100,7 +119,3 @@ def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """
     lowest, highest = other.agg(F.min(key), F.max(key)).first()
     return rows.where(F.col(key).between(lowest, highest))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

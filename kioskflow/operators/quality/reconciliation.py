@@ -86,9 +86,9 @@ def dispatched_against_booked(tables: Tables) -> DataFrame:
     """Per region and main issue, the retail copies sent there and those its outlets booked in."""
     regions = tables.destinations.select("destination_id", F.col("org_id").alias("region_id"))
     retail = tables.shipments.where(F.col("retail") == 1)
-    sent = lookup(retail, regions, "destination_id", "inner").select("shipment_id", "region_id")
+    sent = lookup(retail, regions, "destination_id", "inner", hot_in=retail)
     dispatched = (
-        lines_of(sent, tables.sack_lines)
+        lines_of(sent.select("shipment_id", "region_id"), tables.sack_lines)
         .groupBy("region_id", "item_id")
         .agg(or_zero(F.sum("qty")).alias("dispatched"))
     )

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kioskflow.operators.joins import fan_out_join, join_many, lookup
+from kioskflow.operators import hot_keys
+from kioskflow.operators.joins import fan_out_join, join_many, lookup, lookup_small
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, rows_of, settings
 
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -53,6 +54,50 @@ def test_identical_rows_are_salted_without_help_from_spark(spark, hot_id):
         assert largest_task_share(joined) < 0.15
 
 
+def test_hot_key_that_arrives_in_one_partition_is_spread(spark):
+    hot = spark.range(0, 200_000, numPartitions=1).select(F.lit(7).cast("long"), "id")
+    others = spark.range(0, 200_000, numPartitions=8).select(F.col("id") % 500, "id")
+    rows = hot.union(others).toDF("sack_id", "item_id")
+
+    with settings(spark, AS_IF_LARGE | UNAIDED):
+        joined = lookup(rows, rows.groupBy("sack_id").count(), "sack_id", "inner", hot_in=rows)
+        assert largest_task_share(joined) < 0.15
+
+
+def test_hot_sack_is_salted_beside_many_hotter_items(spark, everything_hot):
+    sack = F.when(F.col("id") < 10, 0).otherwise(F.col("id")).alias("sack_id")
+    rows = spark.range(24_000).select(sack, (F.col("id") % 1200).alias("item_id"))
+
+    def salted(column):
+        return rows.where(hot_keys.salts_for(rows, [column]) > 1).select(column).distinct().count()
+
+    assert (salted("sack_id"), salted("item_id")) == (1, 1200)
+
+
+def test_what_is_hot_and_how_far_it_is_spread_follow_the_partition_size(
+    spark, everything_hot, monkeypatch
+):
+    monkeypatch.setattr(hot_keys, "MIN_PARTS", 1)
+    sack = F.when(F.col("id") < 20_000, 0).when(F.col("id") < 20_200, 1)
+    rows = spark.range(40_000).select(sack.otherwise(F.col("id") % 400 + 2).alias("sack_id"))
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        salts = hot_keys.salts_for(rows, ["sack_id"])
+
+    found = rows.select(F.least("sack_id", F.lit(2)), salts).distinct()
+    assert_same_rows(found, [(0, 100), (1, hot_keys.FEW_SALTS), (2, 1)])
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHash"), (0, "SortMerge")])
+def test_small_side_is_broadcast_only_within_its_limit(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr("kioskflow.operators.joins.BROADCAST_BYTES", limit)
+    rows, other = spark.range(5).toDF("a_id"), spark.range(3, 9).toDF("a_id")
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup_small(rows, other, ["a_id"], "inner", rows)
+        assert strategy in plan_of(joined)
+        assert_same_rows(joined, [(3,), (4,)])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_salting_changes_no_result(spark, everything_hot, how, match_nulls):
