@@ -4,9 +4,11 @@ A line counts once for every issue class that it matches and, within that, once
 weight check that names its sack and issue. `Dispatch.line_facts` lists those repeats one by one.
 Reports use `Dispatch.reported_lines`, where a line carries their number as a weight instead: it
 gives the same sums, and no join in it can multiply the rows of a hot sack or issue.
+
+Lines are by far the most rows, so they move as little as possible, and only while they are narrow:
+once to meet their checks, and once to meet all the facts of their sack, shipment and manifest.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -18,10 +20,12 @@ from kioskflow.functions.picks import canonical_item, pick_columns
 from kioskflow.functions.waybills import is_reportable
 from kioskflow.operators.dispatch import classes, paperwork, shares, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM, checked_totals
-from kioskflow.operators.joins import join_many, lookup, within_range_of
+from kioskflow.operators.hot_keys import salts_for
+from kioskflow.operators.joins import join_many, lookup, lookup_small, within_range_of
 from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
+from kioskflow.sources.workspace import tabulate
 
 
 def _with_picks(lines: DataFrame, rules: DispatchRules) -> DataFrame:
@@ -103,8 +107,8 @@ class Dispatch:
 
     def line_shares(self) -> DataFrame:
         """Every line with its share of its manifest, shipment and sack."""
-        manifests = shares.manifest_shares(self.sent, self.sack_lines, self.period.keys)
-        return self._lines_of(self._with_shares(self.sent, manifests))
+        manifests = shares.manifest_shares(self.sent, self._line_counts, self.period.keys)
+        return self._with_facts(self.sack_lines, self._with_shares(self.sent, manifests))
 
     def line_picks(self) -> DataFrame:
         """Every line of a known issue with what it took to pick and wrap."""
@@ -112,12 +116,18 @@ class Dispatch:
 
     def line_facts(self, run_date: date) -> DataFrame:
         """One row per line, matching class and matching check row."""
+        facts, keys = self._shipment_facts(run_date), [*self.period.keys, *SACK_ITEM]
+
+        def with_checks(lines: DataFrame) -> DataFrame:
+            return join_many(lines, self.checks(), keys, "left", self._lines_if_a_sack_is_hot())
+
+        # In a series, only its shipment tells a line which period's checks are its own.
+        if self.period.keys:
+            lines = with_checks(self._with_facts(self.sack_lines, facts))
+        else:
+            lines = self._with_facts(with_checks(self.sack_lines), facts)
         each_class = F.explode(F.sequence(F.lit(1), "classes"))
-        products = self.products().withColumn("class_no", each_class)
-        lines = self._lines_of(self._shipment_facts(run_date))
-        keys = [*self.period.keys, *SACK_ITEM]
-        lines = join_many(lines, self.checks(), keys, "left", hot_in=self.sack_lines)
-        return _with_picks(self._join(lines, products, classes.RECEIVED_ISSUE, "inner"), self.rules)
+        return self._with_products(lines, self.products().withColumn("class_no", each_class))
 
     def reported_lines(
         self, run_date: date, *, summed_checks: bool = False, product: Column | None = None
@@ -131,23 +141,34 @@ class Dispatch:
             summed_checks: Don't repeat a line for its checks, and give it those of all time.
             product: Names the segment of an issue class, if not as the rules do.
         """
-        reported = self._shipment_facts(run_date).where(is_reportable(F.col("suffix")))
-        lines = self._lines_of(reported)
         if summed_checks:
-            totals = checked_totals(self.tables.weight_checks)
-            lines = lookup(lines, totals, SACK_ITEM, hot_in=self.sack_lines)
-            repeats = F.col("classes")
+            totals = checked_totals(self.tables.weight_checks).withColumn("check_rows", F.lit(1))
+            checks, found = _by_sack_and_issue(totals, runs=[])
         else:
-            lines = self._join(lines, self.check_counts(), SACK_ITEM)
-            repeats = F.col("classes") * F.coalesce("check_rows", F.lit(1))
-        lines = self._join(lines, self.products(product), classes.RECEIVED_ISSUE, "inner")
-        weights = {"repeats": repeats, "checked_qty": F.col("checked_qty") * F.col("classes")}
-        return _with_picks(lines, self.rules).withColumns(weights)
+            checks, found = _by_sack_and_issue(self.check_counts(), self.period.keys)
+        lines = lookup(self.sack_lines, checks, SACK_ITEM, hot_in=self._lines_if_a_sack_is_hot())
+        reported = self._shipment_facts(run_date).where(is_reportable(F.col("suffix")))
+        lines = self._with_products(self._with_facts(lines, reported), self.products(product))
+        weights = {
+            "repeats": F.col("classes") * F.coalesce(found["check_rows"], F.lit(1)),
+            "checked_qty": F.col("classes") * found["checked_qty"],
+        }
+        return lines.withColumns(weights).drop("found")
+
+    @cached_property
+    def _line_counts(self) -> DataFrame:
+        # A sack's size counts all its lines, even those that name a shipment outside the period.
+        whole_sacks = within_range_of(self.tables.sack_lines, self.sack_lines, "sack_id")
+        return tabulate(shares.line_counts(whole_sacks))
+
+    def _lines_if_a_sack_is_hot(self) -> DataFrame | None:
+        """The lines need be searched for hot issues only if the counts show a hot sack."""
+        return None if salts_for(self._line_counts, ["sack_id"]) is None else self.sack_lines
 
     def _shipment_facts(self, run_date: date) -> DataFrame:
         """All that a line takes from its shipment and manifest, to be joined to it in one go."""
         runs = self.period.keys
-        manifests = shares.manifest_shares(self.sent, self.sack_lines, runs).join(
+        manifests = shares.manifest_shares(self.sent, self._line_counts, runs).join(
             self.paperwork(), [*runs, "manifest_id"], "left"
         )
         return (
@@ -158,20 +179,24 @@ class Dispatch:
         )
 
     def _with_shares(self, sent: DataFrame, manifests: DataFrame) -> DataFrame:
-        sent = shares.with_shipment_share(sent, self.sack_lines)
+        sent = shares.with_shipment_share(sent, self._line_counts)
         return lookup(sent, manifests, [*self.period.keys, "manifest_id"], hot_in=self.sent)
 
-    def _lines_of(self, sent: DataFrame) -> DataFrame:
-        # A sack's size counts all its lines, even those that name a shipment outside the period.
-        sacks = shares.sack_shares(
-            within_range_of(self.tables.sack_lines, self.sack_lines, "sack_id")
-        )
-        lines = shipments.lines_of(sent, self.sack_lines)
-        return lookup(lines, sacks, "sack_id", hot_in=self.sack_lines)
+    def _with_facts(self, lines: DataFrame, sent: DataFrame) -> DataFrame:
+        """The lines of the `sent` shipments, with these shipments' columns and `sack_share`."""
+        counts = self._line_counts
+        sacks = lookup(shares.sack_shares(counts), sent, "shipment_id", "inner", hot_in=counts)
+        return lookup(lines, sacks, ["shipment_id", "sack_id"], "inner", hot_in=counts)
 
-    def _join(
-        self, lines: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
-    ) -> DataFrame:
-        """Join to each line the rows of `other` that belong to the line's own period."""
-        keys = [*self.period.keys, *keys]
-        return lookup(lines, other, keys, how, hot_in=self.sack_lines)
+    def _with_products(self, lines: DataFrame, products: DataFrame) -> DataFrame:
+        keys = [*self.period.keys, *classes.RECEIVED_ISSUE]
+        return _with_picks(lookup_small(lines, products, keys, "inner", self.sack_lines), self.rules)
+
+
+def _by_sack_and_issue(counts: DataFrame, runs: list[str]) -> tuple[DataFrame, Column]:
+    """Check counts as one row per sack and issue, and how a line picks those of its own period."""
+    rows, own = counts.withColumn("found", F.struct("check_rows", "checked_qty")), F.col("found")
+    for run in runs:
+        by_period = F.map_from_entries(F.collect_list(F.struct(run, "found")))
+        rows, own = rows.groupBy(*SACK_ITEM).agg(by_period.alias("found")), own[F.col(run)]
+    return rows.select(*SACK_ITEM, "found"), own

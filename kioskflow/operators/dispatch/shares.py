@@ -1,8 +1,8 @@
 """Spreading manifests, shipments and sacks evenly over their lines.
 
 Every line counts towards a share, whatever its item or quantity and whether or not a report goes on
-to drop it. Lines are counted by aggregates and joined back, since a window would have to hold the
-largest manifest in one task.
+to drop it. Lines are counted once, per shipment and sack. All three shares are summed from these
+counts and joined back, since a window would have to hold the largest manifest in one task.
 """
 
 from collections.abc import Sequence
@@ -11,34 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present, or_zero
+from kioskflow.operators.hot_keys import ROWS
+from kioskflow.operators.joins import lookup
 from kioskflow.periods import Period
 
 
-def _with_line_count(shipments: DataFrame, sack_lines: DataFrame) -> DataFrame:
-    counts = sack_lines.groupBy("shipment_id").agg(F.count("*").alias("lines"))
-    return shipments.join(counts, "shipment_id")
+def line_counts(sack_lines: DataFrame) -> DataFrame:
+    """The `ROWS` of `sack_lines` per shipment and sack."""
+    return sack_lines.groupBy("shipment_id", "sack_id").agg(F.count("*").alias(ROWS))
 
 
-def manifest_shares(
-    shipments: DataFrame, sack_lines: DataFrame, runs: Sequence[str] = ()
-) -> DataFrame:
+def _with_line_count(shipments: DataFrame, counts: DataFrame) -> DataFrame:
+    totals = counts.groupBy("shipment_id").agg(F.sum(ROWS).alias("lines"))
+    return shipments.join(totals, "shipment_id")
+
+
+def manifest_shares(shipments: DataFrame, counts: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     """Per manifest, the `manifest_share` of one line, among the lines of the given shipments."""
     return (
-        _with_line_count(shipments, sack_lines)
+        _with_line_count(shipments, counts)
         .groupBy(*runs, "manifest_id")
         .agg((1 / F.sum("lines")).alias("manifest_share"))
     )
 
 
-def with_shipment_share(shipments: DataFrame, sack_lines: DataFrame) -> DataFrame:
+def with_shipment_share(shipments: DataFrame, counts: DataFrame) -> DataFrame:
     """The shipments that have lines, with the `shipment_share` of one line."""
-    counted = _with_line_count(shipments, sack_lines)
+    counted = _with_line_count(shipments, counts)
     return counted.withColumn("shipment_share", 1 / F.col("lines")).drop("lines")
 
 
-def sack_shares(sack_lines: DataFrame) -> DataFrame:
-    """Per sack, the `sack_share` of one line."""
-    return sack_lines.groupBy("sack_id").agg((1 / F.count("*")).alias("sack_share"))
+def sack_shares(counts: DataFrame) -> DataFrame:
+    """Per shipment and sack, the `sack_share` of one line, among all the lines of that sack."""
+    sacks = counts.groupBy("sack_id").agg((1 / F.sum(ROWS)).alias("sack_share"))
+    return lookup(counts.drop(ROWS), sacks, "sack_id", hot_in=counts)
 
 
 def lifetime_manifest_shares(
@@ -47,8 +53,9 @@ def lifetime_manifest_shares(
     """Each manifest spread over all the lines it ever had, and the part that falls in `period`."""
     in_period = period.holds("sent_ts", include_end=True)
     all_lines, period_lines = F.sum("lines"), or_zero(F.sum(F.when(in_period, F.col("lines"))))
+    single_lines = sack_lines.withColumn(ROWS, F.lit(1))
     return (
-        _with_line_count(shipments.where(all_present("manifest_id")), sack_lines)
+        _with_line_count(shipments.where(all_present("manifest_id")), single_lines)
         .groupBy("manifest_id")
         .agg(
             all_lines.alias("all_lines"),
