@@ -144,10 +144,41 @@ class Demand:
 
     def with_history(self, pairs: DataFrame) -> DataFrame:
         """Add their own figures to grid pairs. A pair without any quantity is a `cold_start`."""
-        return pairs.join(self.history(), self.pair_keys, "left").withColumns(
-            {
-                "sold_total": or_zero("sold_total"),
-                "issue_count": or_zero("issue_count"),
-                "cold_start": F.col("received").isNull() & F.col("sold").isNull(),
-            }
+        return _with_cold_starts(pairs.join(self.history(), self.pair_keys, "left"))
+
+    def filled_grid(
+        self,
+        outlets: DataFrame | None = None,
+        titles: DataFrame | None = None,
+        together: str | None = None,
+    ) -> DataFrame:
+        """The grid, or that of some `outlets` and `titles`, as `with_history` would give it.
+
+        Each outlet takes its figures, at most one set per title of the catalogue, into the pairing,
+        so the grid itself is never shuffled. Outlets that are equal in the column `together` end up
+        in one task, and the result then has the `SALT` that a window needs to make use of that.
+        """
+        history = self.history()
+        figures = F.struct(*(name for name in history.columns if name not in self.pair_keys))
+        by_title = F.map_from_entries(F.collect_list(F.struct("family_id", figures)))
+        packed = history.groupBy(*self.outlet_keys).agg(by_title.alias("history"))
+        outlets = self.open_outlets() if outlets is None else outlets
+        pairs = fan_out_join(
+            outlets.join(packed, self.outlet_keys, "left"),
+            self.active_titles() if titles is None else titles,
+            self.region_keys,
+            salt_by=together or "outlet_id",
+            keep_salt=together is not None,
         )
+        own = pairs.withColumn("history", F.col("history")[F.col("family_id")])
+        return _with_cold_starts(own.select("*", "history.*").drop("history"))
+
+
+def _with_cold_starts(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns(
+        {
+            "sold_total": or_zero("sold_total"),
+            "issue_count": or_zero("issue_count"),
+            "cold_start": F.col("received").isNull() & F.col("sold").isNull(),
+        }
+    )

@@ -1,16 +1,16 @@
 """The retail forecast: how many copies each outlet should order, and how its titles rank."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present, denoised, or_zero
 from kioskflow.functions.orders import blended_score, raw_order, whole_order
 from kioskflow.functions.text import name_key
+from kioskflow.operators.hot_keys import SALT
 from kioskflow.operators.joins import lookup
-from kioskflow.operators.ordering import row_numbers
+from kioskflow.operators.ordering import row_numbers, running_totals
 from kioskflow.operators.retail.deliveries import window_deliveries, with_demand
 from kioskflow.operators.retail.demand import Demand
 from kioskflow.operators.retail.titles import highest_prices, planned_issues
@@ -22,6 +22,11 @@ from kioskflow.sources.workspace import tabulate
 OWN_HISTORY_ZONE = 1
 COLD_START_ZONE = 2
 
+# One task ranks up to this many outlets of one name, and counts through up to this many names.
+# Beyond that the work is split, with the same result.
+NAMESAKES_PER_TASK = 1000
+NAMES_PER_TASK = 1_000_000
+
 REPORT_COLUMNS = (
     "zone",
     "outlet_name",
@@ -56,6 +61,16 @@ def _score(level: str, rules: ForecastRules) -> Column:
     return blended_score(*(F.col(f"{level}_{part}") for part in parts), rules)
 
 
+def _with_rate(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns(
+        {
+            "zone": _by_zone(F.lit(OWN_HISTORY_ZONE), F.lit(COLD_START_ZONE)),
+            "rate": _by_zone(F.col("outlet_rate"), F.col("region_rate")),
+            "issues_at_outlet": _by_zone(F.col("issue_count"), F.col("avg_issues")),
+        }
+    )
+
+
 def with_orders(
     pairs: DataFrame, rules: ForecastRules, sell_through: Column | None = None
 ) -> DataFrame:
@@ -71,7 +86,8 @@ class Forecast:
     """A forecast from the sales in `window`, for one region or for each region on its own.
 
     `demand` can stand in for the demand that the ledger shows, to try out other corrections. With
-    `prices`, such as the table that the price stream keeps, only the window of the ledger is read.
+    `prices`, here or among the `tables`, only the window of the ledger is read. They may differ by
+    run if they have the window's key.
     """
 
     def __init__(
@@ -89,6 +105,7 @@ class Forecast:
         ledger = tables.retail_ledger
         if region_id is not None:
             ledger = ledger.where(F.col("region_id") == region_id)
+        prices = tables.prices if prices is None else prices
         self._prices = highest_prices(ledger) if prices is None else prices
         if demand is None:
             deliveries = with_demand(window_deliveries(ledger, window), rules.sellout_uplift)
@@ -100,10 +117,10 @@ class Forecast:
     def _titles(self) -> DataFrame:
         """Regional figures per title, kept so that prices take one scan of the whole ledger."""
         planned = planned_issues(self._tables.planned_supplies, self._tables.issues, self._window)
-        prices = self._prices.select("region_id", "family_id", "price")
+        priced = [key for key in self.demand.title_keys if key in self._prices.columns]
         return tabulate(
             self.demand.titles()
-            .join(prices, ["region_id", "family_id"], "left")
+            .join(self._prices.select(*priced, "price"), priced, "left")
             .join(planned, [*self._window.keys, "family_id"], "left")
             .withColumn("planned_issues", or_zero("planned_issues"))
             .withColumns(_potential("region"))
@@ -111,11 +128,14 @@ class Forecast:
 
     def rated(self, pairs: DataFrame) -> DataFrame:
         """Add to grid pairs their history, their title's figures, their `zone` and their `rate`."""
-        return self._rated(pairs, self._titles)
+        filled = self.demand.with_history(pairs)
+        return _with_rate(lookup(filled, self._titles, self.demand.title_keys, match_nulls=True))
 
     def orders(self, pairs: DataFrame | None = None) -> DataFrame:
         """Order sizes for the given grid pairs, or for the whole grid."""
-        return with_orders(self.rated(self.demand.grid() if pairs is None else pairs), self.rules)
+        if pairs is None:
+            return self._orders(self.demand.open_outlets(), self._titles)
+        return with_orders(self.rated(pairs), self.rules)
 
     def scores(self) -> DataFrame:
         """The grid with each title's `score`: its share of what the outlet could sell."""
@@ -131,9 +151,7 @@ class Forecast:
 
     def listed_orders(self) -> DataFrame:
         """The orders of `report`, for jobs that need neither scores nor names."""
-        demand = self.demand
-        outlets = self.listed_outlets().select(*demand.outlet_keys)
-        return self.orders(demand.pair_up(outlets, self.listed_titles().select(*demand.title_keys)))
+        return self._orders(self.listed_outlets(), self.listed_titles())
 
     def report(self) -> DataFrame:
         """Orders and scores with names, and with the history that they rest on.
@@ -141,54 +159,65 @@ class Forecast:
         Outlets and titles that aren't listed drop out only here, after adding to the totals. A
         cold start shows the history of the region's average outlet.
         """
-        return self._report().select(*self.demand.region_keys, *REPORT_COLUMNS)
+        return self._report(self.listed_outlets()).select(*self.demand.region_keys, *REPORT_COLUMNS)
 
-    def ranked(self, columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
-        """The report's `columns`, with `row_no` in the region and `outlet_rank` within the outlet.
+    def ranked(self, *, numbered: bool = True) -> DataFrame:
+        """The report with `outlet_rank` within the outlet and, if `numbered`, `row_no` in the region.
 
         Rows go by outlet name, then best score first. Outlets that share a name share a ranking.
+        All outlets of a region have the same titles, so a row's number follows from its rank and
+        from the outlets with earlier names, and only the names are sorted across the region.
         """
         region = self.demand.region_keys
-        outlet = [*region, "outlet_key"]
-        tie_breakers = ["family_key", "family_id", "outlet_id"]
-        carried = dict.fromkeys([*outlet, *tie_breakers, *columns])
-        numbered = row_numbers(
-            self._report().select(*carried, denoised("score").alias("score_key")),
-            [*outlet, F.desc_nulls_last("score_key"), *tie_breakers],
-            {"row_no": region, "outlet_rank": outlet},
-        )
-        return numbered.select(*region, "row_no", "outlet_rank", *columns)
-
-    def _report(self) -> DataFrame:
+        name = [*region, "outlet_key"]
+        outlets = self.listed_outlets().withColumn("outlet_key", name_key("outlet_name"))
+        names = outlets.groupBy(*name).agg(F.count("*").alias("namesakes"))
+        count, most = names.agg(F.count("*"), or_zero(F.max("namesakes"))).first()
+        numbers = [F.col("outlet_rank")]
+        if numbered:
+            split = count > NAMES_PER_TASK
+            names = running_totals(names, name, F.col("namesakes"), {"so_far": region}, split=split)
+            rows_before = (F.col("so_far") - F.col("namesakes")) * F.col("region_titles")
+            numbers.insert(0, (rows_before + F.col("outlet_rank")).alias("row_no"))
+
+        outlets = lookup(outlets, names, name, match_nulls=True)
+        crowded = F.col("namesakes") > NAMESAKES_PER_TASK
+        order = [denoised("score").desc_nulls_last(), "family_key", "family_id", "outlet_id"]
+        rank = F.row_number().over(Window.partitionBy(SALT, *name).orderBy(*order)).cast("long")
+        ranked = self._report(outlets.where(~crowded), "outlet_key").withColumn("outlet_rank", rank)
+        if most > NAMESAKES_PER_TASK:
+            report = self._report(outlets.where(crowded))
+            spread = row_numbers(report, [*name, *order], {"outlet_rank": name})
+            ranked = ranked.drop(SALT).unionByName(spread)
+        return ranked.select(*region, *numbers, *REPORT_COLUMNS)
+
+    def _orders(self, outlets: DataFrame, titles: DataFrame) -> DataFrame:
+        return with_orders(_with_rate(self.demand.filled_grid(outlets, titles)), self.rules)
+
+    def _report(self, outlets: DataFrame, together: str | None = None) -> DataFrame:
         def shown(own: str, regional: str) -> Column:
             average = F.try_divide(F.col(regional).cast("double"), F.col("family_outlets"))
             return _by_zone(F.col(own).cast("double"), or_zero(average))
 
-        scored = self._scored(
-            self.listed_outlets().withColumn("outlet_key", name_key("outlet_name")),
-            self.listed_titles().withColumn("family_key", name_key("family_name")),
-        )
+        of_titles = {
+            "family_key": name_key("family_name"),
+            "region_titles": F.count("*").over(Window.partitionBy(*self.demand.region_keys)),
+        }
+        scored = self._scored(outlets, self.listed_titles().withColumns(of_titles), together)
         history = {name: shown(name, f"region_{name}") for name in ("received", "sold")}
-        return with_orders(scored, self.rules).withColumns(history)
-
-    def _rated(self, pairs: DataFrame, titles: DataFrame) -> DataFrame:
-        demand = self.demand
-        filled = lookup(demand.with_history(pairs), titles, demand.title_keys, match_nulls=True)
-        return filled.withColumns(
-            {
-                "zone": _by_zone(F.lit(OWN_HISTORY_ZONE), F.lit(COLD_START_ZONE)),
-                "rate": _by_zone(F.col("outlet_rate"), F.col("region_rate")),
-                "issues_at_outlet": _by_zone(F.col("issue_count"), F.col("avg_issues")),
-            }
-        )
+        report = with_orders(scored, self.rules).withColumns(history)
+        wanted = {*outlets.columns, *of_titles, *REPORT_COLUMNS, SALT}
+        return report.select(*(name for name in report.columns if name in wanted))
 
-    def _scored(self, outlets: DataFrame, titles: DataFrame) -> DataFrame:
+    def _scored(
+        self, outlets: DataFrame, titles: DataFrame, together: str | None = None
+    ) -> DataFrame:
         demand = self.demand
         outlets = outlets.join(self._outlet_totals(), demand.outlet_keys, "left")
-        pairs = demand.pair_up(outlets, titles.select(*demand.title_keys))
         titles = lookup(titles, self._region_totals(), demand.region_keys)
+        titles = titles.withColumn("region_score", _score("region", self.rules))
         return (
-            self._rated(pairs, titles.withColumn("region_score", _score("region", self.rules)))
+            _with_rate(demand.filled_grid(outlets, titles, together))
             .withColumns(_potential("outlet"))
             .withColumn("outlet_score", _score("outlet", self.rules))
             .withColumn("score", _by_zone(F.col("outlet_score"), F.col("region_score")))

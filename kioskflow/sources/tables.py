@@ -26,6 +26,9 @@ class Tables:
     sack_lines: DataFrame
     weight_checks: DataFrame
 
+    # Each title's `price` per region, where it is kept apart and need not be sought in the ledger.
+    prices: DataFrame | None = None
+
     def __init__(self, load: Callable[[str], DataFrame]) -> None:
         """Take the tables from any source: `load` gets a table's name and returns its rows."""
         self._load = load
@@ -39,6 +42,12 @@ class Tables:
     def from_catalog(cls, spark: SparkSession, database: str) -> "Tables":
         return cls(lambda name: spark.table(f"{database}.{name}"))
 
+    def replacing(self, **others: DataFrame) -> "Tables":
+        """The same tables, but for those given by name."""
+        tables = Tables(lambda name: others[name] if name in others else getattr(self, name))
+        tables.prices = others.get("prices", self.prices)
+        return tables
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"There is no input table called {name}")

@@ -1,5 +1,6 @@
 """The forecast on three outlets and two titles, with results worked out by hand."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -13,7 +14,7 @@ from kioskflow.operators.retail.forecast import Forecast, busiest_region, within
 from kioskflow.operators.retail.purchasing import allocate_short_supply
 from kioskflow.periods import history_window
 from kioskflow.rules import ForecastRules
-from tests.support import assert_same_rows, frame, rows_of, tables_of
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of, settings, tables_of
 
 WINDOW = history_window(date(2019, 7, 20))
 
@@ -153,3 +154,19 @@ def test_left_over_copies_go_to_the_largest_remainders_then_the_lowest_outlet(sp
 def test_coverage_is_a_share(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         allocate_short_supply(frame(spark, ORDERS, []), Fraction(6, 5))
+
+
+def test_a_third_of_the_outlets_under_one_name_stay_spread_and_rank_alike(spark, monkeypatch):
+    outlets = [(n, None if n % 3 == 0 else f"{n // 2:03}", 0, 1) for n in range(300)]
+    ledger = [(1, n, 10 + n % 2 * 10, 101, "2019-04-01", 99, -(n % 7), 50, 1) for n in range(300)]
+    forecast = forecast_of(spark, outlets=outlets, retail_ledger=ledger)
+    in_one_task = rows_of(forecast.ranked())
+    for limit in ("NAMESAKES_PER_TASK", "NAMES_PER_TASK"):
+        monkeypatch.setattr(f"kioskflow.operators.retail.forecast.{limit}", 10)
+
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}):
+        spread = rows_of(forecast.ranked().withColumn("task", F.spark_partition_id()))
+
+    assert_same_rows([row[:-1] for row in spread], in_one_task)
+    assert sorted(row[1] for row in spread) == list(range(1, 601))
+    assert max(Counter(row[-1] for row in spread if row[4] is None).values()) < 200 / 3
