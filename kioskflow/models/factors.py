@@ -1,155 +1,132 @@
 """Demand as outlet size times title strength, fitted exactly within each region.
 
-Given the strengths, an outlet's size follows from its own total. So only the strengths are solved
-for: one number per title, however many outlets there are. Each pass reads the outlets where they
-lie, Spark adds up their parts of the normal equations, and one small system per region gives a
-Newton step. About five passes suffice, even where titles are only loosely connected and rescaling
-outlets and titles in turn would take hundreds. A region with too many titles for such a system is
-fitted by that rescaling instead.
+Given the strengths, an outlet's size follows from its own total, so only the strengths are solved
+for. In each pass Spark spreads every outlet's total over its titles by their strengths, and sums
+the result over groups of outlets that have the same best-selling title. That leaves a sparse table
+of groups and titles, whose size does not depend on the number of outlets. One task per region
+balances it exactly, which can only improve the fit of the outlets themselves.
+
+Grouping keeps the chains by which titles are connected. The number of passes therefore does not
+grow with the length of these chains, as it would if outlets and titles were rescaled in turn.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present
-from kioskflow.models.solvers import components, newton_step, title_overlaps
+from kioskflow.models.solvers import balancing_step, components, extrapolate
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import PAIR
 from kioskflow.operators.retail.demand import Demand
-from kioskflow.sources.workspace import materialize, tabulate
+from kioskflow.sources.workspace import tabulate
+
+OUTLET = ["region_id", "outlet_id"]
+TITLE = ["region_id", "family_id"]
 
-# A system for this many titles takes 32 MB.
-NEWTON_TITLE_LIMIT = 2000
+# Outlets with one best seller are dealt into this many groups. More groups take fewer passes.
+LOTS = 256
 
 
-def fitted_rates(
-    demand: Demand,
-    *,
-    tolerance: float = 1e-10,
-    max_passes: int = 1000,
-    newton_title_limit: int = NEWTON_TITLE_LIMIT,
-) -> DataFrame:
+def fitted_rates(demand: Demand, *, tolerance: float = 1e-10, max_passes: int = 1000) -> DataFrame:
     """The grid with rates whose sums over `observed` pairs match for every outlet and title.
 
     A pair is observed if its rate is positive. `fitted_rate` is null where no chain of observed
     pairs connects the outlet with the title, because nothing then fixes their relative scale.
     """
     is_observed = F.col("outlet_rate") > 0
-    observed = demand.history().where(is_observed)
-    regions = tabulate(_starting_strengths(observed))
-    outlets = materialize(_assortments(observed, regions))
+    observed = demand.history().where(is_observed).select(*PAIR, "outlet_rate")
+    titles = tabulate(_starting_strengths(observed))
+    pairs = tabulate(_grouped(observed, titles))
     for _ in range(max_passes):
-        pending = regions.where(F.col("error") > tolerance)
+        pending = titles.where(F.col("error") > tolerance)
         if pending.isEmpty():
             break
-        improved = _improve(pending, outlets, newton_title_limit)
-        settled = regions.where(F.col("error") <= tolerance)
-        regions = tabulate(improved.unionByName(settled).hint("rebalance"))
+        settled = titles.where(F.col("error") <= tolerance)
+        titles = tabulate(_improve(pending, pairs).unionByName(settled).hint("rebalance"))
     else:
         raise RuntimeError(f"The factors did not converge in {max_passes} passes")
 
-    total_strength = F.aggregate(_own_strengths(), F.lit(0.0), lambda total, each: total + each)
-    sizes = lookup(outlets, regions, "region_id").select(
-        *demand.outlet_keys,
-        (F.col("total") / total_strength).alias("size"),
-        F.col("components")[F.col("places")[0]].alias("outlet_component"),
+    sizes = (
+        _with_sizes(pairs, titles)
+        .groupBy(*OUTLET)
+        .agg(F.max("log_size").alias("log_size"), F.max("component").alias("outlet_component"))
     )
-    strengths = regions.select(
-        "region_id", F.inline(F.arrays_zip("families", "strengths", "components"))
-    ).toDF("region_id", "family_id", "strength", "title_component")
-    grid = demand.pair_up(
-        demand.open_outlets().join(sizes, demand.outlet_keys, "left"),
-        demand.active_titles().join(strengths, demand.title_keys, "left"),
+    grid = demand.filled_grid(
+        demand.open_outlets().join(sizes, OUTLET, "left"),
+        demand.active_titles().join(titles.select(*TITLE, "log_strength", "component"), TITLE, "left"),
     )
-    connected = F.col("outlet_component") == F.col("title_component")
-    return demand.with_history(grid.where(all_present(*PAIR))).select(
+    connected = F.col("outlet_component") == F.col("component")
+    return grid.where(all_present(*PAIR)).select(
         *PAIR,
         F.coalesce(is_observed, F.lit(False)).alias("observed"),
-        F.when(connected, F.col("size") * F.col("strength")).alias("fitted_rate"),
+        F.when(connected, F.exp(F.col("log_size") + F.col("log_strength"))).alias("fitted_rate"),
     )
 
 
 def _starting_strengths(observed: DataFrame) -> DataFrame:
-    """The model, one row per region. Its arrays have a place for each title, best-selling first."""
-    titles = observed.groupBy("region_id", "family_id").agg(
-        F.sum("outlet_rate").alias("total"), F.avg("outlet_rate").alias("strength")
-    )
-    listed = F.sort_array(F.collect_list(F.struct("total", "family_id", "strength")), asc=False)
-    return (
-        titles.groupBy("region_id")
-        .agg(listed.alias("titles"))
-        .select(
-            "region_id",
-            F.col("titles.family_id").alias("families"),
-            F.col("titles.total").alias("totals"),
-            F.col("titles.strength").alias("strengths"),
-            F.lit(None).cast("array<bigint>").alias("components"),
-            F.lit(float("inf")).alias("error"),
-        )
+    """The model, one row per title, with the strengths `tried` lately and the `steps` they took."""
+    nothing = F.array().cast("array<double>")
+    return observed.groupBy(*TITLE).agg(
+        F.sum("outlet_rate").alias("total"),
+        F.log(F.avg("outlet_rate")).alias("log_strength"),
+        F.lit(0).cast("long").alias("component"),
+        F.lit(float("inf")).alias("error"),
+        nothing.alias("tried"),
+        nothing.alias("steps"),
     )
 
 
-def _assortments(observed: DataFrame, regions: DataFrame) -> DataFrame:
-    """Each outlet's total rate and the places of its titles, with a region's outlets adjacent."""
-    places = regions.select("region_id", F.posexplode("families").alias("place", "family_id"))
-    return (
-        lookup(observed, places, ["region_id", "family_id"])
-        .groupBy("region_id", "outlet_id")
-        .agg(
-            F.sum("outlet_rate").alias("total"),
-            F.sort_array(F.collect_list("place")).alias("places"),
-        )
-        .repartitionByRange("region_id", "outlet_id")
-        .sortWithinPartitions("region_id")
+def _grouped(observed: DataFrame, titles: DataFrame) -> DataFrame:
+    """The pairs with their outlet's total and group. An outlet has at most one pair per title."""
+    outlet = Window.partitionBy(*OUTLET)
+    return lookup(observed, titles.select(*TITLE, "total"), TITLE).select(
+        *PAIR,
+        F.sum("outlet_rate").over(outlet).alias("outlet_total"),
+        F.max(F.struct("total", "family_id")).over(outlet)["family_id"].alias("best_seller"),
+        F.pmod(F.xxhash64("outlet_id"), F.lit(LOTS)).alias("lot"),
     )
 
 
-def _own_strengths() -> Column:
-    return F.transform("places", lambda place: F.col("strengths")[place])
-
+def _with_sizes(pairs: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add the `log_size` with which the outlet's fitted rates add up to its total."""
+    outlet, strength = Window.partitionBy(*OUTLET), F.col("log_strength")
+    relative_total = F.sum(F.exp(strength - F.col("top"))).over(outlet)
+    return (
+        lookup(pairs, titles.select(*TITLE, strength, "component"), TITLE, "inner")
+        .withColumn("top", F.max(strength).over(outlet))
+        .withColumn("log_size", F.log(F.col("outlet_total") / relative_total) - F.col("top"))
+    )
 
-def _improve(regions: DataFrame, outlets: DataFrame, newton_title_limit: int) -> DataFrame:
-    """The `regions` after one pass over their outlets, with an estimate of the `error` left."""
 
-    def partial_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for (region_id, titles), some in batch.groupby(["region_id", "titles"]):
-                inputs = (some[name].to_numpy() for name in ("total", "places", "strengths"))
-                rows, columns, values = title_overlaps(*inputs, titles <= newton_title_limit)
-                cells = {"region_id": region_id, "row": rows, "column": columns, "value": values}
-                yield pd.DataFrame(cells)
+def _improve(titles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The `titles` after one pass over their outlets, with an estimate of the `error` left."""
 
     def take_step(region: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-        totals, strengths = region.at[0, "totals"], region.at[0, "strengths"]
-        rows, columns, values = (cells[name].to_numpy() for name in ("row", "column", "value"))
-        component = components(len(totals), rows, columns)
-        if len(totals) <= newton_title_limit:
-            overlaps = np.zeros((len(totals), len(totals)))
-            overlaps[rows, columns] = values
-            step = newton_step(overlaps, totals, component)
-            error = np.ptp(step) ** 2
-        else:
-            step = np.log(totals / np.bincount(rows, values))
-            error = np.ptp(step)
-        strengths = strengths * np.exp(step)
-        return region.assign(strengths=[strengths], components=[component], error=error)
+        place = pd.Index(region["family_id"]).get_indexer
+        title, best_seller = place(cells["family_id"]), place(cells["best_seller"])
+        group = cells.groupby(["best_seller", "lot"]).ngroup().to_numpy()
+        component = components(len(region), title, best_seller)
+        totals, current = region["total"].to_numpy(), region["log_strength"].to_numpy()
+        step = balancing_step(group, title, cells["fitted"].to_numpy(), totals, component)
+
+        tried = np.column_stack([np.stack(region["tried"]), current])
+        steps = np.column_stack([np.stack(region["steps"]), step])
+        better, remembered = extrapolate(tried.T, steps.T)
+        recent = slice(tried.shape[1] - remembered, None)
+        return region.assign(
+            log_strength=better,
+            component=component,
+            error=max(np.ptp(step), np.ptp(better - current)),
+            tried=tried[:, recent].tolist(),
+            steps=steps[:, recent].tolist(),
+        )
 
     cells = (
-        lookup(outlets, regions, "region_id", "inner")
-        .select(
-            "region_id",
-            F.array_size("strengths").alias("titles"),
-            "total",
-            "places",
-            _own_strengths().alias("strengths"),
-        )
-        .mapInPandas(partial_overlaps, "region_id bigint, row int, column int, value double")
-        .groupBy("region_id", "row", "column")
-        .agg(F.sum("value").alias("value"))
+        _with_sizes(pairs, titles)
+        .groupBy(*TITLE, "best_seller", "lot")
+        .agg(F.sum(F.exp(F.col("log_size") + F.col("log_strength"))).alias("fitted"))
     )
-    by_region = regions.groupBy("region_id").cogroup(cells.groupBy("region_id"))
-    return by_region.applyInPandas(take_step, regions.schema.toNullable())
+    by_region = titles.groupBy("region_id").cogroup(cells.groupBy("region_id"))
+    return by_region.applyInPandas(take_step, titles.schema.toNullable())

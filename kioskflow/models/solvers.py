@@ -13,6 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PRECISION = np.finfo(float).eps
 _NEWTON_STEPS = 200
+_PASSES_REMEMBERED = 10
 
 
 def hidden_demand(rate: np.ndarray, stock: np.ndarray) -> np.ndarray:
@@ -65,30 +66,6 @@ def censored_poisson_rates(
     raise ArithmeticError("The demand rates did not converge")
 
 
-def title_overlaps(
-    totals: np.ndarray, places: np.ndarray, strengths: np.ndarray, in_full: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Some outlets' part of the matrix that says which titles compete for the same demand.
-
-    Each outlet's total is split over the titles at its `places`, by their `strengths`. A row of the
-    matrix sums to the demand that its title gets, and linked titles are those with a common outlet.
-    Unless it is wanted `in_full`, each title is linked to its outlet's first title only, which
-    keeps both properties at linear cost. Returns the rows, columns and values of the filled cells.
-    """
-    sizes = np.array([len(each) for each in places])
-    outlet = np.repeat(np.arange(len(totals)), sizes)
-    place, strength = np.concatenate(places), np.concatenate(strengths)
-    share = strength / np.bincount(outlet, strength)[outlet]
-    if not in_full:
-        return place, place[np.cumsum(sizes) - sizes][outlet], totals[outlet] * share
-    carried, column = np.unique(place, return_inverse=True)
-    shares = np.zeros((len(totals), len(carried)))
-    shares[outlet, column] = share
-    overlaps = (shares.T * totals) @ shares
-    rows, columns = np.nonzero(overlaps)
-    return carried[rows], carried[columns], overlaps[rows, columns]
-
-
 def components(size: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """For each of `size` nodes, the lowest node that the given links connect it to."""
     lowest = np.arange(size)
@@ -100,16 +77,75 @@ def components(size: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def newton_step(overlaps: np.ndarray, totals: np.ndarray, component: np.ndarray) -> np.ndarray:
-    """The change in log strength that brings each title's fitted demand towards its total.
+def balancing_step(
+    group: np.ndarray,
+    title: np.ndarray,
+    demand: np.ndarray,
+    totals: np.ndarray,
+    component: np.ndarray,
+) -> np.ndarray:
+    """The change in log strength with which each title gets its total, while each group keeps its own.
 
-    Only ratios of strengths matter, so the first title of each component is held still. A long step
-    is shortened to a length at which the fit is sure to improve.
+    The first three arrays list the filled cells of a table of demand by group and title. Newton
+    steps are shortened to a length at which the fit is sure to improve. Only ratios of strengths
+    matter, so the changes within a component average zero.
+    """
+    group_totals = np.bincount(group, demand)
+    change = np.zeros(len(totals))
+    for _ in range(_NEWTON_STEPS):
+        step = _newton_step(group, title, demand, totals, component)
+        shift = _beyond_group_mean(step[title], group, demand)
+        length = abs(shift).max()
+        damping = np.log1p(length) / length if length > 0.5 else 1.0
+        change += damping * step
+        if length < 1e-7:
+            break
+        demand = demand * np.exp(damping * shift)
+        demand *= (group_totals / np.bincount(group, demand))[group]
+    return _beyond_group_mean(change, component, np.ones(len(totals)))
+
+
+def extrapolate(tried: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, int]:
+    """Where an iteration is heading, by Anderson's method, and how many passes to remember.
+
+    Each row holds a point that was `tried` and the step that it called for, the latest last. If the
+    last extrapolation made things worse, the plain step from the point before it is taken instead.
     """
-    fitted = overlaps.sum(axis=1)
-    free = np.flatnonzero(component != np.arange(len(totals)))
-    curvature = (np.diag(fitted) - overlaps)[np.ix_(free, free)]
-    step = np.zeros(len(totals))
-    step[free] = np.linalg.solve(curvature, (totals - fitted)[free])
-    length = np.ptp(step)
-    return step if length <= 1.5 else step * max(1.5, np.log1p(length)) / length
+    targets, lengths = tried + steps, np.linalg.norm(steps, axis=1)
+    if len(steps) > 2 and lengths[-1] > 2 * lengths[-2]:
+        return targets[-2], 0
+    changes = np.diff(steps, axis=0)
+    scales = np.linalg.norm(changes, axis=1) + _PRECISION
+    weights = np.linalg.lstsq(changes.T / scales, steps[-1], rcond=1e-6)[0] / scales
+    # Far from the solution the iteration is not yet linear, so such passes are soon forgotten.
+    useful = min(np.count_nonzero(lengths < 1000 * lengths[-1]), _PASSES_REMEMBERED)
+    return targets[-1] - weights @ np.diff(targets, axis=0), useful * (abs(steps[-1]).max() < 0.1)
+
+
+def _beyond_group_mean(values: np.ndarray, group: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return values - np.bincount(group, weights * values)[group] / np.bincount(group, weights)[group]
+
+
+def _newton_step(
+    group: np.ndarray,
+    title: np.ndarray,
+    demand: np.ndarray,
+    totals: np.ndarray,
+    component: np.ndarray,
+) -> np.ndarray:
+    """Solved by conjugate gradients, which need only sums over the cells and no matrix."""
+    fitted = np.bincount(title, demand)
+    step, residual = np.zeros(len(totals)), totals - fitted
+    direction = scaled = _beyond_group_mean(residual / fitted, component, fitted)
+    first = size = scaled @ (scaled * fitted)
+    for _ in range(20 * len(totals)):
+        moved = _beyond_group_mean(direction[title], group, demand)
+        curvature = moved @ (demand * moved)
+        if size <= 1e-20 * first or curvature <= _PRECISION * size:
+            break
+        step = step + size / curvature * direction
+        residual = scaled * fitted - size / curvature * np.bincount(title, demand * moved)
+        scaled, before = _beyond_group_mean(residual / fitted, component, fitted), size
+        size = scaled @ (scaled * fitted)
+        direction = scaled + size / before * direction
+    return step
