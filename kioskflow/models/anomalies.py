@@ -5,7 +5,7 @@ for good, since the forecast takes the highest. Values are compared on a logarit
 slipped digit looks the same for a small outlet as for a large one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskflow.functions.estimates import quantiles
@@ -15,6 +15,7 @@ from kioskflow.operators.retail.deliveries import DELIVERY
 from kioskflow.sources.workspace import tabulate
 
 BOOKING = [*DELIVERY, "booked_ts"]
+REGIONAL_TITLE = ["region_id", "family_id"]
 OUTLET_MEASURE = ["outlet_id", "measure"]
 PAIR_MEASURE = ["outlet_id", "family_id", "measure"]
 
@@ -28,6 +29,14 @@ MIN_PRICE_SPREAD = 0.1
 # How far one title's level at an outlet tends to lie from that outlet's general level.
 SPREAD_BETWEEN_TITLES = 0.8
 
+# Levels are counted in steps of this size. One that lies more than so many steps above its pair's
+# median, about eightfold, is left out of all norms, or it would widen the spread and hide in it.
+LEVEL_STEP = 0.1
+GROSS_STEPS = 21
+
+# A title's prices in a region are their own norm once there are this many.
+REGIONAL_PRICES = 20
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 QUARTILE_RANGE = 1.349
 
@@ -52,60 +61,89 @@ def _compared_with(norm: Column, spread: Column) -> dict[str, Column]:
 
 
 def _odd_prices(ledger: DataFrame, threshold: float) -> DataFrame:
-    """Prices far above or below their title's median."""
+    """Prices far above or below their title's median in the region, or else in the country."""
     prices = ledger.where(all_present("family_id", "retail_price")).select(
         *BOOKING, F.lit("retail_price").alias("measure"), F.col("retail_price").alias("observed")
     )
-    norms = prices.groupBy("family_id").agg(*quantiles(_level(), low=0.25, norm=0.5, high=0.75))
-    spread = F.greatest((F.col("high") - F.col("low")) / QUARTILE_RANGE, F.lit(MIN_PRICE_SPREAD))
+    quartiles = F.struct(*quantiles(_level(), low=0.25, norm=0.5, high=0.75))
+    levels = tabulate(
+        prices.groupingSets([REGIONAL_TITLE, ["family_id"]], *REGIONAL_TITLE).agg(
+            quartiles.alias("quartiles"), F.count("*").alias("prices"), F.grouping_id().alias("wide")
+        )
+    )
+    national = levels.where("wide > 0").select("family_id", F.col("quartiles").alias("national"))
+    usual = F.when(F.col("prices") >= REGIONAL_PRICES, F.col("quartiles")).otherwise(F.col("national"))
+    spread = F.greatest((usual["high"] - usual["low"]) / QUARTILE_RANGE, F.lit(MIN_PRICE_SPREAD))
+    norms = lookup(levels.where("wide = 0"), national, "family_id").select(
+        *REGIONAL_TITLE, usual["norm"].alias("norm"), spread.alias("spread")
+    )
     return (
-        lookup(prices, tabulate(norms), "family_id", hot_in=ledger)
-        .withColumns(_compared_with(F.col("norm"), spread))
+        lookup(prices, tabulate(norms), REGIONAL_TITLE, match_nulls=True, hot_in=ledger)
+        .withColumns(_compared_with(F.col("norm"), F.col("spread")))
         .where(F.abs("score") > threshold)
     )
 
 
+def _step() -> Column:
+    return F.floor(_level() / LEVEL_STEP)
+
+
 def _excessive_quantities(ledger: DataFrame, threshold: float) -> DataFrame:
     """Quantities far above the outlet's other bookings of the title, or else of any title.
 
-    Small corrections and weak sales are everyday events, so low values are not flagged.
+    Small corrections and weak sales are everyday events, so low values are not flagged. Bookings
+    without an outlet, or without a title, are compared with each other.
     """
     measures = [F.col(name).cast("double").alias(name) for name in ("received", "sold_signed")]
-    quantities = (
-        ledger.where(all_present("outlet_id", "family_id"))
-        .unpivot(BOOKING, measures, "measure", "observed")
-        .where(F.col("observed") != 0)
-    )
+    quantities = ledger.unpivot(BOOKING, measures, "measure", "observed").where("observed <> 0")
     # The booking is left out of its own norm, and a norm that rests on little widens the spread.
+    in_norm = (_step() <= F.col("ceiling")).cast("int")
     prior = F.col("noise") / SPREAD_BETWEEN_TITLES**2
-    evidence = F.col("bookings") - 1 + prior
+    evidence = F.col("bookings") - in_norm + prior
     comparison = _compared_with(
-        norm=(F.col("total") - _level() + prior * F.col("outlet_level")) / evidence,
+        norm=(F.col("total") - in_norm * _level() + prior * F.col("outlet_level")) / evidence,
         spread=F.sqrt(F.col("noise") * (1 + 1 / evidence)),
     )
     is_excessive = comparison["score"] > threshold
 
-    # Only a pair whose largest booking is excessive needs its bookings looked at one by one.
-    suspects = tabulate(_quantity_habits(quantities).where(is_excessive).drop("observed"))
-    suspected = lookup(quantities, suspects, PAIR_MEASURE, "inner", hot_in=ledger)
+    # Only a pair whose largest bookings are excessive needs its bookings looked at one by one.
+    largest = _quantity_habits(quantities).withColumn("observed", F.explode("largest"))
+    suspects = tabulate(largest.where(is_excessive).drop("observed", "largest").distinct())
+    suspected = lookup(quantities, suspects, PAIR_MEASURE, "inner", match_nulls=True, hot_in=ledger)
     return suspected.where(is_excessive).withColumns(comparison)
 
 
 def _quantity_habits(quantities: DataFrame) -> DataFrame:
-    """Each pair's total level and largest `observed` value, with its outlet's level and noise."""
+    """Each pair's bookings up to its `ceiling` and their total level, with its outlet's habits.
+
+    `largest` holds its largest value up to the ceiling, and its largest of all.
+    """
+    steps = quantities.groupBy(*PAIR_MEASURE, _step().alias("step")).agg(
+        F.count("*").alias("bookings"),
+        F.sum(_level()).alias("total"),
+        F.sum(_level() ** 2).alias("squares"),
+        F.max(F.abs("observed")).alias("observed"),
+    )
+    pair, bookings, step = Window.partitionBy(*PAIR_MEASURE), F.col("bookings"), F.col("step")
+    upper_half = 2 * F.sum(bookings).over(pair.orderBy(step)) >= F.sum(bookings).over(pair)
+
+    def usual(name: str) -> Column:
+        return F.when(step <= F.col("ceiling"), F.col(name))
+
     pairs = tabulate(
-        quantities.groupBy(*PAIR_MEASURE).agg(
-            F.count("*").alias("bookings"),
-            F.sum(_level()).alias("total"),
-            F.var_pop(_level()).alias("variance"),
-            F.max(F.abs("observed")).alias("observed"),
+        steps.withColumn("upper_step", F.when(upper_half, step))
+        .withColumn("ceiling", F.min("upper_step").over(pair) + GROSS_STEPS)
+        .groupBy(*PAIR_MEASURE, "ceiling")
+        .agg(
+            *(F.sum(usual(name)).alias(name) for name in ("bookings", "total", "squares")),
+            F.array(F.max(usual("observed")), F.max("observed")).alias("largest"),
         )
     )
-    bookings = F.col("bookings")
-    squares = F.sum(bookings * F.col("variance")) + USUAL_SPREAD_BOOKINGS * USUAL_QUANTITY_SPREAD**2
+    deviations = F.sum(F.col("squares") - F.col("total") ** 2 / bookings)
+    squares = deviations + USUAL_SPREAD_BOOKINGS * USUAL_QUANTITY_SPREAD**2
     pooled_variance = squares / (F.sum(bookings - 1) + USUAL_SPREAD_BOOKINGS)
     outlets = pairs.groupBy(*OUTLET_MEASURE).agg(
-        F.avg(F.col("total") / bookings).alias("outlet_level"),
+        *quantiles(F.col("total") / bookings, outlet_level=0.5),
         F.greatest(pooled_variance, F.lit(MIN_QUANTITY_SPREAD**2)).alias("noise"),
     )
-    return lookup(pairs, outlets, OUTLET_MEASURE)
+    return lookup(pairs, outlets, OUTLET_MEASURE, match_nulls=True)

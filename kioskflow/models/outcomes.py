@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +26,11 @@ RECORD_KEYS = {"title": ["family_id"], "outlet": ["outlet_id"], "pair": ["outlet
 BROAD_PRIOR = 20
 PAIR_PRIOR = 5
 
-# Errors are judged in copies, so a delivery weighs as its size, but a freak one doesn't decide all.
-MAX_WEIGHT = 100
+# The loss for an error of e copies is log(1 + (e / ERROR_SCALE) ** 2), minimised by reweighting.
+# It grows ever more slowly, so a freak delivery, however large, hardly moves the fit.
+ERROR_SCALE = 3.0
+SHARE_NOISE = 0.05
+REWEIGHTINGS = 3
 
 REGULARISATION = 1e-4
 UNINFORMED_RISK = 0.5
@@ -53,6 +56,20 @@ def _observations() -> dict[str, Column]:
     }
 
 
+def _robust_fit(examples: DataFrame, usual_share: float) -> LinearRegressionModel:
+    """Fit the share sold so that the loss over errors in copies is least, starting from the usual."""
+    learner = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="weight")
+    share = F.lit(usual_share)
+    for _ in range(REWEIGHTINGS):
+        # No share is known to better than a few percent, however many copies it is a share of.
+        tolerance = (ERROR_SCALE / F.col("copies")) ** 2 + SHARE_NOISE**2
+        weight = 1 / (tolerance + (F.col("label") - share) ** 2)
+        model = learner.fit(examples.withColumn("weight", weight))
+        terms = (float(each) * F.col("values")[at] for at, each in enumerate(model.coefficients))
+        share = model.intercept + sum(terms)
+    return model
+
+
 class DeliveryOutcomes:
     """Models that learn from the deliveries before `period` and predict those within it."""
 
@@ -78,8 +95,7 @@ class DeliveryOutcomes:
         """Each delivery's `predicted_sold`, beside a `baseline_sold` at the overall past rate."""
         share = F.lit(ForecastRules.sell_through)
         if self._has_past():
-            learner = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="weight")
-            model = learner.fit(self._examples("sell_through"))
+            model = _robust_fit(self._examples("sell_through"), self._overall["sell_through"])
             share = _clamped(self._linear(model.coefficients, model.intercept))
         return self._with_records(self._upcoming).select(
             *DELIVERY,
@@ -138,11 +154,11 @@ class DeliveryOutcomes:
 
     def _examples(self, outcome: str) -> DataFrame:
         examples = self._with_records(self._past).select(
-            F.array(*self._features(in_records=True)).alias("features"),
+            F.array(*self._features(in_records=True)).alias("values"),
             _observations()[outcome].alias("label"),
-            F.least(_copies(), F.lit(MAX_WEIGHT)).alias("weight"),
+            _copies().alias("copies"),
         )
-        return materialize(examples).withColumn("features", array_to_vector("features"))
+        return materialize(examples).withColumn("features", array_to_vector("values"))
 
     def _linear(self, weights: Sequence[float], intercept: float) -> Column:
         features = self._features(in_records=False)

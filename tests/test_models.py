@@ -140,12 +140,46 @@ def test_factors_carry_along_a_chain_but_not_between_islands(spark):
     )
 
 
-def test_regions_with_too_many_titles_for_newton_get_the_same_factors(spark):
-    rates = {(n, m): 1 + n * m % 5 for n in range(6) for m in range(6) if n != m}
-    demand = demand_with_rates(spark, rates | {(9, 9): 3})
-    assert_same_rows(fitted_rates(demand, newton_title_limit=2), fitted_rates(demand))
+def test_factors_converge_quickly_on_a_chain_of_over_two_thousand_titles(spark):
+    chance, length = random.Random(0), 2100
+    sizes, strengths = ([chance.randint(1, 9) for _ in range(length + 1)] for _ in range(2))
+    chain = {(n, m): sizes[n] * strengths[m] for n in range(length) for m in (n, n + 1)}
+
+    found = fitted_rates(demand_with_rates(spark, chain), max_passes=30)
+
+    ends = (0, length - 1)
+    assert_same_rows(
+        found.where(F.col("outlet_id").isin(*ends)).select("outlet_id", "family_id", "fitted_rate"),
+        [(n, m, float(sizes[n] * strengths[m])) for n in ends for m in range(length + 1)],
+    )
+
+
+def test_outlets_summed_into_few_groups_get_the_same_factors(spark, monkeypatch):
+    rates = {(n, m): 1 + n * m % 5 for n in range(40) for m in range(n // 2, n // 2 + 3)}
+    demand = demand_with_rates(spark, rates | {(99, 99): 3})
+    expected = rows_of(fitted_rates(demand))
+    monkeypatch.setattr("kioskflow.models.factors.LOTS", 1)
+    assert_same_rows(fitted_rates(demand), expected)
     with pytest.raises(RuntimeError, match="did not converge"):
-        fitted_rates(demand, newton_title_limit=2, max_passes=1)
+        fitted_rates(demand, max_passes=1)
+
+
+def test_a_freak_delivery_hardly_moves_the_sales_model(spark):
+    chance = random.Random(0)
+
+    def history(outlet, family, first_day):
+        sizes = [chance.randint(5, 30) for _ in range(20)]
+        share = 0.2 + outlet / 20 + family / 20
+        return bookings(outlet, family, [(size, round(share * size)) for size in sizes], first_day)
+
+    def error(ledger):
+        deliveries = complete_deliveries(frame(spark, "retail_ledger", ledger))
+        sales = DeliveryOutcomes(deliveries, WINDOW).sales()
+        return sales.agg(F.avg(F.abs(F.col("predicted_sold") - F.col("sold")))).first()[0]
+
+    starts = datetime(2024, 1, 1), WINDOW.begin
+    ledger = [row for each in product(range(8), range(6), starts) for row in history(*each)]
+    assert error(ledger + bookings(99, 9, [(10**9, 0)], starts[0])) < error(ledger) + 0.1 < 0.6
 
 
 def test_sales_model_beats_the_overall_rate(spark, sample_dir):
@@ -290,3 +324,22 @@ def test_norms_are_the_outlets_own(spark):
     flagged = implausible_bookings(ledger).select("outlet_id", "measure", "observed")
 
     assert_same_rows(flagged, [(1, "received", 300.0), (2, "retail_price", 0.0)])
+
+
+@pytest.mark.parametrize(
+    ("usual", "slips", "outlet", "family"),
+    [(6, [10**6], 1, 1), (15, [300, 300], 1, 1), (6, [10**6], None, 1), (6, [10**6], 1, None)],
+)
+def test_gross_errors_do_not_hide_in_a_short_history(spark, usual, slips, outlet, family):
+    copies = [(3 + day % 2, 2) for day in range(usual)] + [(slip, 2) for slip in slips]
+    flagged = implausible_bookings(frame(spark, "retail_ledger", bookings(outlet, family, copies)))
+    assert_same_rows(flagged.select("measure", "observed"), [("received", slip) for slip in slips])
+
+
+def test_a_region_with_prices_of_its_own_is_judged_by_them(spark):
+    def priced(region, price, count):
+        return [(region, *row[1:]) for row in bookings(region, 1, [(3, 2)] * count, price=price)]
+
+    ledger = priced(1, 50, 200) + priced(2, 120, 30) + priced(2, 50, 1) + priced(3, 5000, 1)
+    flagged = implausible_bookings(frame(spark, "retail_ledger", ledger))
+    assert_same_rows(flagged.select("region_id", "observed"), [(2, 50.0), (3, 5000.0)])
