@@ -1,21 +1,21 @@
-"""Publishing results under a name in Spark's catalog."""
+"""Publishing results under a name, for this application and for all that come after it."""
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.sources.files import Location
-from kioskflow.sources.workspace import new_folder
+from kioskflow.sources.stored import StoredTable
 
 PUBLISHED = "Published by kioskflow"
 
 
 def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Make `rows` the content of the table `name`, and return that table as readers find it.
+    """Make `rows` the content of `name`, and return it as readers find it.
 
-    The rows are written to a new place under `folder` (by default in the shared folder) before the
-    table is pointed at them. Readers therefore never meet a missing or half-written table, and a
-    failed run leaves the earlier one in place. A table that something else made is not taken over.
+    The rows become the current version of a stored table under `folder`, by default in Spark's
+    warehouse. They are written before anything points at them, so readers never meet a missing or
+    half-written result, and a failed run leaves the earlier one in place. Any application finds
+    them with `read_published`. For SQL they are also a view in the catalog, which every session
+    looks up anew with each query. A name that something else has there is not taken over.
     """
     spark = rows.sparkSession
     exists = spark.catalog.tableExists(name)
@@ -24,17 +24,23 @@ def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     if exists and spark.table(name).dtypes != rows.dtypes:
         raise ValueError(f"The table {name} was published with other columns")
 
-    path = f"{folder}/run-{uuid.uuid4().hex}" if folder else new_folder(spark, "published")
-    # The catalog would look for a relative path in its own warehouse folder.
-    location = Location(spark, path).absolute()
-    rows.write.parquet(location)
-    if exists:
-        spark.sql(
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION {location}",
-            args={"name": name},
-            location=location,
-        )
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, location, "parquet", rows.schema, PUBLISHED)
-    return spark.table(name)
+    table = StoredTable(spark, _path(spark, name, folder), rows.schema.toNullable().toDDL())
+    table.replace(rows)
+    (run,) = table.live_folders()
+    view = ".".join(map(_quoted, name.split(".")))
+    command = f"ALTER VIEW {view}" if exists else f"CREATE VIEW {view} COMMENT '{PUBLISHED}'"
+    spark.sql(f"{command} AS SELECT * FROM parquet.{_quoted(Location(spark, run).absolute())}")
+    return table.read()
+
+
+def read_published(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
+    """What was last published as `name` under `folder`, by whichever application."""
+    return StoredTable.open(spark, _path(spark, name, folder)).read()
+
+
+def _path(spark: SparkSession, name: str, folder: str | None) -> str:
+    return f"{folder or spark.conf.get('spark.sql.warehouse.dir') + '/published'}/{name}"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -8,12 +8,11 @@ file names the folders that now make up the table:
     <path>/versions/<number>.json
 
 Readers see the old version or the new one, untouched partitions are not rewritten, and nothing is
-ever deleted. A table takes one writer at a time.
+ever deleted. A table takes one writer at a time. A change to a row rewrites its partition, so tables
+that grow with the traffic and change in small batches are kept as `layers` instead.
 """
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +23,7 @@ from pyspark.sql.types import StructType
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.files import Location
 from kioskflow.sources.schemas import check_schema
+from kioskflow.sources.versions import Versions, no_rows
 from kioskflow.sources.workspace import materialize, tabulate
 
 UNDIVIDED = ""
@@ -34,14 +34,16 @@ class _Version:
     number: int = 0
     last_batch: int | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str | None = None
+    partition_by: str | None = None
 
 
 class StoredTable:
     """A table at `path` with a declared schema, empty until it is first written.
 
-    `partition_by` names a column of non-null dates or whole numbers with few distinct values. A
-    write that is given a `batch` number does nothing if the table has taken in that batch or a
-    later one, so a job can safely repeat its last step after a stop.
+    `partition_by` names a column of dates or whole numbers with few distinct values. A write that
+    is given a `batch` number does nothing if the table has taken in that batch or a later one, so
+    a job can safely repeat its last step after a stop.
     """
 
     def __init__(
@@ -51,7 +53,18 @@ class StoredTable:
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._versions = Location(spark, f"{self.path}/versions")
+        self._versions = Versions(spark, self.path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """The table that has been written at `path`, with the schema that it was written with."""
+        version = _Version(**Versions(spark, path).latest())
+        if version.schema is None:
+            raise FileNotFoundError(f"No table is stored at {path}")
+        return cls(spark, path, version.schema, version.partition_by)
+
+    def exists(self) -> bool:
+        return self._current().number > 0
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all. Later writes don't change them."""
@@ -59,8 +72,7 @@ class StoredTable:
         wanted = folders if partitions is None else {str(value) for value in partitions}
         paths = [f"{self.path}/{folder}" for value in wanted for folder in folders.get(value, [])]
         if not paths:
-            blanks = (F.lit(None).cast(each.dataType).alias(each.name) for each in self.schema)
-            return self.spark.range(0).select(*blanks).where(F.lit(False))
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*paths).select(*self.schema.names)
 
@@ -144,17 +156,7 @@ class StoredTable:
         return sorted(f"{self.path}/{folder}" for partition in folders for folder in partition)
 
     def _current(self) -> _Version:
-        def is_missing(number: int) -> bool:
-            return not self._versions.has(f"{number}.json")
-
-        # Versions are numbered without gaps, so the last is found without listing them all.
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
-        if last == 0:
-            return _Version()
-        return _Version(**json.loads(self._versions.read_text(f"{last}.json")))
+        return _Version(**self._versions.latest())
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rows arranged so that a small partition gets one file and a large one many tasks."""
@@ -187,5 +189,5 @@ class StoredTable:
 
     def _commit(self, previous: _Version, folders: dict[str, list[str]], batch: int | None) -> None:
         last_batch = previous.last_batch if batch is None else batch
-        version = _Version(previous.number + 1, last_batch, folders)
-        self._versions.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        layout = self.schema.toDDL(), self.partition_by
+        self._versions.commit(asdict(_Version(previous.number + 1, last_batch, folders, *layout)))

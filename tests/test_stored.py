@@ -1,11 +1,13 @@
 import os
+import subprocess
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kioskflow.sources.catalog import publish
+from kioskflow.sources.catalog import publish, read_published
 from kioskflow.sources.files import Location
 from kioskflow.sources.schemas import SchemaError
 from kioskflow.sources.stored import StoredTable
@@ -112,6 +114,33 @@ def test_publishing_replaces_the_table_for_other_sessions(spark, tmp_path):
     assert_same_rows(publish(frame(spark, SCHEMA, []), "replaced"), [])
 
 
+def test_a_session_that_read_before_gets_the_new_run(spark, tmp_path):
+    reader = spark.newSession()
+    for rows in (FIRST, [(7, 7, 7)]):
+        publish(frame(spark, SCHEMA, rows), "reread", str(tmp_path))
+        assert_same_rows(reader.sql("SELECT * FROM reread"), rows)
+        assert_same_rows(read_published(reader, "reread", str(tmp_path)), rows)
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, "never_published", str(tmp_path))
+
+
+READER = """
+import sys
+from kioskflow.session import build_session
+from kioskflow.sources.catalog import read_published
+spark = build_session("reader", {"spark.master": "local[1]"})
+print([tuple(row) for row in read_published(spark, "lasting", sys.argv[1]).collect()])
+"""
+
+
+def test_another_application_finds_the_current_run(spark, tmp_path):
+    for rows in (FIRST, [(7, 7, 7)]):
+        publish(frame(spark, SCHEMA, rows), "lasting", str(tmp_path))
+    command, root = [sys.executable, "-c", READER, str(tmp_path)], Path(__file__).parents[1]
+    reader = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True)
+    assert reader.stdout.strip() == "[(7, 7, 7)]"
+
+
 def test_publishing_does_not_take_over_a_foreign_table(spark):
     frame(spark, SCHEMA, FIRST).write.saveAsTable("foreign_table")
     with pytest.raises(ValueError, match="is taken"):
