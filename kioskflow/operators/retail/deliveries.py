@@ -4,11 +4,13 @@ A delivery is one issue supplied to one outlet at one time. It may be booked in
 intake, sales and corrections. Whether it sold out can only be judged once they are netted.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kioskflow.functions.dates import day_of
 from kioskflow.functions.numbers import DEMAND, QUANTITY, all_present
 from kioskflow.periods import Periods
 from kioskflow.rules import ForecastRules
@@ -26,15 +28,21 @@ def complete_bookings(ledger: DataFrame) -> DataFrame:
     return confirmed(ledger).where(all_present(*DELIVERY))
 
 
-def net_bookings(bookings: DataFrame, *more: Column) -> DataFrame:
-    """One row per delivery, with copies `received` and `sold` and any `more` aggregates."""
-    return bookings.groupBy(*DELIVERY).agg(
+def net_bookings(bookings: DataFrame, *more: Column, runs: Sequence[str] = ()) -> DataFrame:
+    """One row per delivery and run, with copies `received` and `sold` and any `more` aggregates."""
+    return bookings.groupBy(*runs, *DELIVERY).agg(
         F.sum("received").cast(QUANTITY).alias("received"),
         (-F.sum("sold_signed")).cast(QUANTITY).alias("sold"),
         *more,
     )
 
 
+def supply_place() -> Column:
+    """Where a delivery lies in a layered table: by day, and within it beside others of its issue."""
+    day = F.unix_date(day_of("supply_ts")).cast("long")
+    return F.shiftleft(day, 24) + F.pmod(F.xxhash64("item_id"), F.lit(2**24))
+
+
 def is_sold_out() -> Column:
     """A delivery with an unknown quantity does not count as sold out."""
     return F.coalesce(F.col("received") <= F.col("sold"), F.lit(False))

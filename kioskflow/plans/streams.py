@@ -11,6 +11,7 @@ from kioskflow.plans.defaults import PERIOD
 from kioskflow.sources.tables import Tables, read_stream
 from kioskflow.sources.workspace import new_folder
 from kioskflow.streaming import dispatch, retail
+from kioskflow.streaming.batches import STATE_PARTITIONS, session_for_small_state
 
 
 def stream_outlet_demand(
@@ -34,13 +35,16 @@ def stream_family_prices(
     *,
     store: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each title's price per region current, so that nobody has to rescan the ledger.
 
     One row per region and title, with the time at which its price was first booked.
     """
-    bookings = read_stream(spark, data_dir, "retail_ledger", files_per_batch)
-    return retail.maintain_prices(bookings, store or new_folder(spark, "family-prices"))
+    store = store or new_folder(spark, "family-prices")
+    session = session_for_small_state(spark, state_partitions)
+    retail.maintain_prices(read_stream(session, data_dir, "retail_ledger", files_per_batch), store)
+    return retail.price_table(spark, store).read()
 
 
 def stream_daily_picks(
@@ -88,17 +92,17 @@ def stream_issue_classes(
     period: Period = PERIOD,
     store: str | None = None,
     files_per_batch: int | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the large-run and leaflet classes of issues current as receipts arrive.
 
     The rows equal those of `issue_classes` over the receipts seen so far.
     """
-    return dispatch.maintain_classes(
-        read_stream(spark, data_dir, "receipt_lines", files_per_batch),
-        Tables.from_parquet(spark, data_dir),
-        period,
-        store or new_folder(spark, "issue-classes"),
-    )
+    store = store or new_folder(spark, "issue-classes")
+    session = session_for_small_state(spark, state_partitions)
+    receipts = read_stream(session, data_dir, "receipt_lines", files_per_batch)
+    dispatch.maintain_classes(receipts, Tables.from_parquet(session, data_dir), period, store)
+    return dispatch.class_table(spark, store).read()
 
 
 def stream_check_matching(

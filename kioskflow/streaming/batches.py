@@ -1,78 +1,55 @@
-"""Running a stream batch by batch, and remembering what earlier batches brought."""
+"""Running a stream batch by batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from kioskflow.operators.joins import lookup
-from kioskflow.sources.stored import StoredTable
+from kioskflow.sources.layers import Journal
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PARTITIONS = 32
-ID_BLOCKS = 1024
 
 
-def drain(stream: DataFrame, store: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Hand each available batch to `apply`, which may see the last one again after a stop."""
-    _await(_start(stream, store, apply, "append"))
+def drain(
+    stream: DataFrame, store: str, apply: Callable[[DataFrame, int], None], *tables: Journal
+) -> None:
+    """Hand each available batch to `apply`, which may see the last one again after a stop.
+
+    Then, when no batch can come again, compact the `tables` that they went into.
+    """
+    _run(stream, store, apply, "append")
+    for table in tables:
+        table.compact()
 
 
 def drain_totals(totals: DataFrame, store: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Like `drain` for a streaming aggregate with few groups; `apply` gets those that changed.
+    """Like `drain` for a streaming aggregate with few groups; `apply` gets those that changed."""
+    _run(totals, store, apply, "update")
+
+
+def session_for_small_state(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A session like `spark`, but with at most so many shuffle partitions.
 
-    A stream keeps the shuffle partitions that it first starts with, and saves each one's state with
-    every batch. So it is started with few, however many the session has for its large shuffles.
+    A stream keeps the partitions that it first starts with, and saves each one's state with every
+    batch. An aggregate with few groups is therefore best read and run in a session of its own.
     """
-    conf = totals.sparkSession.conf
-    usual = conf.get(SHUFFLE_PARTITIONS)
-    conf.set(SHUFFLE_PARTITIONS, min(int(usual), STATE_PARTITIONS))
-    try:
-        query = _start(totals, store, apply, "update")
-    finally:
-        conf.set(SHUFFLE_PARTITIONS, usual)
-    _await(query)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if not key.startswith("spark.") or spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), partitions))
+    return session
 
 
-def _start(stream: DataFrame, store: str, apply: Callable, mode: str) -> StreamingQuery:
-    return (
+def _run(stream: DataFrame, store: str, apply: Callable, mode: str) -> None:
+    query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store}/checkpoint")
         .foreachBatch(apply)
         .trigger(availableNow=True)
         .start()
     )
-
-
-def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def stamped(rows: DataFrame, batch: int) -> DataFrame:
-    """The rows with the number of the `batch` that brought them."""
-    return rows.withColumn("batch", F.lit(batch).cast("long"))
-
-
-def record(journal: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
-    """Add a batch's `rows` to a journal, once, and return all that it holds under their `keys`."""
-    if journal.has_batch(batch):
-        touched = journal.read(journal.partitions_of(rows))
-    else:
-        touched = journal.read(journal.append(stamped(rows, batch), batch))
-    if batch == 0:
-        return touched
-    new, earlier = touched.where(F.col("batch") == batch), touched.where(F.col("batch") < batch)
-    related = lookup(earlier, new.select(*keys).distinct(), keys, "semi", hot_in=earlier)
-    return related.unionByName(new)
-
-
-def id_block(column: str, bits: int) -> Column:
-    """A partition for an id, shared with its `2 ** bits` neighbours.
-
-    Where ids are issued in sequence, a batch touches only a few of the partitions.
-    """
-    return F.pmod(F.shiftright(column, bits), F.lit(ID_BLOCKS)).cast("int")

@@ -1,6 +1,6 @@
 """Picks, paperwork, issue classes and check results, kept current from warehouse streams."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import day_of
@@ -11,10 +11,11 @@ from kioskflow.operators.dispatch.lines import picked_lines
 from kioskflow.operators.joins import join_many, lookup, within_range_of
 from kioskflow.periods import Period
 from kioskflow.rules import DispatchRules
+from kioskflow.sources.layers import Journal, SummedTable, UpsertedTable
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import materialize
-from kioskflow.streaming.batches import drain, drain_totals, id_block, record, stamped
+from kioskflow.sources.workspace import tabulate
+from kioskflow.streaming.batches import drain, drain_totals
 
 PICKS_SCHEMA = """
     sent_date date, retail int, sort_mode string, lines bigint, pack_picks bigint, packs bigint,
@@ -23,13 +24,13 @@ PICKS_SCHEMA = """
 
 STOPS_SCHEMA = """
     manifest_id bigint, trip_id bigint, unload_key string, route_id bigint, shipments bigint,
-    named_shipments bigint, batch bigint, block int
+    named_shipments bigint
 """
 
 PAGES_SCHEMA = """
     manifest_id bigint, shipments bigint, annex_pages bigint, general_pages bigint,
     unload_list_pages bigint, route_list_pages bigint, trip_sheet_pages bigint,
-    register_pages bigint, total_pages bigint, block int
+    register_pages bigint, total_pages bigint
 """
 
 RECEIVED_SCHEMA = """
@@ -44,8 +45,7 @@ CLASSES_SCHEMA = """
 
 # Packed and checked lines share a journal. Only checked ones have a `check_line_id`.
 LINES_SCHEMA = """
-    sack_id bigint, item_id bigint, qty int, check_line_id bigint, checked_ts timestamp_ntz,
-    batch bigint, block int
+    sack_id bigint, item_id bigint, qty int, check_line_id bigint, checked_ts timestamp_ntz
 """
 
 MATCHES_SCHEMA = """
@@ -53,9 +53,6 @@ MATCHES_SCHEMA = """
     checked_qty int, difference bigint
 """
 
-MANIFEST_BLOCK_BITS = 20
-SACK_BLOCK_BITS = 24
-
 
 def maintain_daily_picks(
     sack_lines: DataFrame, tables: Tables, store: str, rules: DispatchRules = DispatchRules()
@@ -89,23 +86,28 @@ def maintain_paperwork(
     rules: DispatchRules = DispatchRules(),
 ) -> DataFrame:
     """Keep each manifest's page counts. A new shipment has its manifest counted again in full."""
-    spark = sent.sparkSession
-    journal = StoredTable(spark, f"{store}/journal", STOPS_SCHEMA, partition_by="block")
-    table = StoredTable(spark, f"{store}/pages", PAGES_SCHEMA, partition_by="block")
-    block = id_block("manifest_id", MANIFEST_BLOCK_BITS)
+    spark, manifest = sent.sparkSession, F.col("manifest_id")
+    stops = SummedTable(spark, f"{store}/stops", STOPS_SCHEMA, paperwork.STOP, manifest)
+    pages = UpsertedTable(spark, f"{store}/pages", PAGES_SCHEMA, ["manifest_id"], manifest)
 
     def revise(rows: DataFrame, batch: int) -> None:
-        new_stops = paperwork.stops(shipments.routed(rows, tables, rules))
+        manifests = within_range_of(tables.manifests, rows, "manifest_id")
+        routed = shipments.routed(rows, tables.replacing(manifests=manifests), rules)
+        stops.add(paperwork.stops(routed), batch)
+        added = stops.added_by(batch)
         all_stops = (
-            record(journal, new_stops.withColumn("block", block), ["manifest_id"], batch)
+            added.union(stops.matching(added.select(manifest), batch))
             .groupBy(*paperwork.STOP)
             .agg(*(F.sum(name).alias(name) for name in ("shipments", "named_shipments")))
         )
-        pages = paperwork.page_counts(all_stops, tables.manifests, rules.forms)
-        table.upsert(pages.withColumn("block", block), ["manifest_id"], batch)
+        pages.add(paperwork.page_counts(all_stops, manifests, rules.forms), batch)
+
+    drain(shipments.sent_in(sent, period), store, revise, stops, pages)
+    return pages.read()
 
-    drain(shipments.sent_in(sent, period), store, revise)
-    return table.read().drop("block")
+
+def class_table(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, f"{store}/classes", CLASSES_SCHEMA)
 
 
 def maintain_classes(
@@ -118,10 +120,11 @@ def maintain_classes(
     """Keep the classes of issues. A class enters and leaves the table as its totals change."""
     spark = receipts.sparkSession
     received = StoredTable(spark, f"{store}/received", RECEIVED_SCHEMA)
-    table = StoredTable(spark, f"{store}/classes", CLASSES_SCHEMA)
+    table = class_table(spark, store)
 
     def reclassify(changed: DataFrame, batch: int) -> None:
-        received.upsert(stamped(changed, batch), classes.RECEIVED_ISSUE)
+        stamped = changed.withColumn("batch", F.lit(batch).cast("long"))
+        received.upsert(stamped, classes.RECEIVED_ISSUE)
         totals = classes.with_class(received.read(), tables, rules)
         touched = totals.where(F.col("batch") == batch).select(*classes.CLASS).distinct()
         members = lookup(totals, touched, classes.CLASS, "semi", match_nulls=True)
@@ -136,35 +139,36 @@ def match_checks(sack_lines: DataFrame, checks: DataFrame, store: str) -> DataFr
 
     A pair is appended by the batch that brings its second half, and so exactly once.
     """
-    spark = sack_lines.sparkSession
-    journal = StoredTable(spark, f"{store}/journal", LINES_SCHEMA, partition_by="block")
-    table = StoredTable(spark, f"{store}/matches", MATCHES_SCHEMA)
+    spark, sack = sack_lines.sparkSession, F.col("sack_id")
+    journal = Journal(spark, f"{store}/lines", LINES_SCHEMA, SACK_ITEM, sack)
+    matches = Journal(spark, f"{store}/matches", MATCHES_SCHEMA, ["check_line_id"], sack)
 
     def append_matches(rows: DataFrame, batch: int) -> None:
-        history = materialize(record(journal, rows, SACK_ITEM, batch))
-        table.append(_new_matches(history, batch), batch)
+        journal.add(rows, batch)
+        new = journal.added_by(batch)
+        old = journal.matching(new, batch)
+        matches.add(_new_matches(tabulate(old) if batch else old, new), batch)
 
     lines = (
         checks.select(*SACK_ITEM, "qty", "check_line_id", "checked_ts")
         .unionByName(sack_lines.select(*SACK_ITEM, "qty"), allowMissingColumns=True)
         .where(all_present(*SACK_ITEM))
-        .withColumn("block", id_block("sack_id", SACK_BLOCK_BITS))
     )
-    drain(lines, store, append_matches)
-    return table.read()
+    drain(lines, store, append_matches, journal, matches)
+    return matches.read()
 
 
-def _new_matches(history: DataFrame, batch: int) -> DataFrame:
-    """The pairs in `history` of which one half or both came with `batch`."""
-    is_check, is_new = F.col("check_line_id").isNotNull(), F.col("batch") == batch
-    packed = history.where(~is_check).withColumnRenamed("qty", "packed_qty")
-    checked = history.where(is_check).withColumnRenamed("qty", "checked_qty")
+def _new_matches(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The pairs of a packed and a checked line of which one or both are `new`."""
+    is_check = F.col("check_line_id").isNotNull()
 
     def pairs(lines: DataFrame, checks: DataFrame) -> DataFrame:
-        return join_many(lines.select(*SACK_ITEM, "packed_qty"), checks, SACK_ITEM, "inner", packed)
+        packed = lines.where(~is_check).select(*SACK_ITEM, F.col("qty").alias("packed_qty"))
+        checked = checks.where(is_check).withColumnRenamed("qty", "checked_qty")
+        return join_many(packed, checked, SACK_ITEM, "inner", packed)
 
     return (
-        pairs(packed.where(is_new), checked)
-        .unionByName(pairs(packed.where(~is_new), checked.where(is_new)))
+        pairs(new, old.union(new))
+        .unionByName(pairs(old, new))
         .withColumn("difference", F.col("checked_qty").cast("long") - F.col("packed_qty"))
     )

@@ -1,28 +1,31 @@
 """Prices and demand, kept current from the stream of ledger bookings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import cycle_of
 from kioskflow.functions.numbers import DEMAND, QUANTITY, all_present
+from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import (
     DELIVERY,
     PAIR,
     complete_bookings,
     net_bookings,
+    supply_place,
     with_demand,
 )
 from kioskflow.rules import ForecastRules
+from kioskflow.sources.layers import SummedTable
 from kioskflow.sources.stored import StoredTable
-from kioskflow.streaming.batches import drain, drain_totals, record
+from kioskflow.streaming.batches import drain, drain_totals
 
 PRICES_SCHEMA = """
     region_id bigint, family_id bigint, price double, price_since timestamp_ntz, bookings bigint
 """
 
-BOOKINGS_SCHEMA = """
+DELIVERIES_SCHEMA = f"""
     region_id bigint, outlet_id bigint, family_id bigint, item_id bigint, supply_ts timestamp_ntz,
-    received decimal(18,6), sold_signed decimal(18,6), batch bigint, cycle_start date
+    received {QUANTITY}, sold {QUANTITY}
 """
 
 DEMAND_SCHEMA = f"""
@@ -31,9 +34,13 @@ DEMAND_SCHEMA = f"""
 """
 
 
+def price_table(spark: SparkSession, store: str) -> StoredTable:
+    return StoredTable(spark, f"{store}/prices", PRICES_SCHEMA)
+
+
 def maintain_prices(bookings: DataFrame, store: str) -> DataFrame:
     """Keep each title's highest price per region, and when that price was first booked."""
-    table = StoredTable(bookings.sparkSession, f"{store}/prices", PRICES_SCHEMA)
+    table = price_table(bookings.sparkSession, store)
     keys = ["region_id", "family_id"]
     price, booked = F.col("retail_price"), F.col("booked_ts")
     dearest_then_earliest = F.when(price.isNotNull(), F.struct(-price, booked.isNull(), booked))
@@ -55,30 +62,44 @@ def maintain_demand(
 ) -> DataFrame:
     """Keep each outlet's corrected demand per title and forecast cycle.
 
-    A later booking can give a delivery its uplift or take it away, so the totals that a batch
-    touches are worked out again from all of their bookings.
+    A later booking can give a delivery its uplift or take it away. So each delivery's sums are kept,
+    and a batch changes a total by what its deliveries now count for, less what they did before.
     """
-    spark = bookings.sparkSession
-    journal = StoredTable(spark, f"{store}/journal", BOOKINGS_SCHEMA, partition_by="cycle_start")
-    table = StoredTable(spark, f"{store}/demand", DEMAND_SCHEMA, partition_by="cycle_start")
-    keys = [*PAIR, "cycle_start"]
+    spark, keys = bookings.sparkSession, [*PAIR, "cycle_start"]
+    netted = SummedTable(spark, f"{store}/deliveries", DELIVERIES_SCHEMA, DELIVERY, supply_place())
+    totals = SummedTable(spark, f"{store}/demand", DEMAND_SCHEMA, keys, F.unix_date("cycle_start"))
 
     def revise(rows: DataFrame, batch: int) -> None:
-        history = record(journal, rows, keys, batch)
-        totals = (
-            with_demand(net_bookings(history), rules.sellout_uplift)
-            .groupBy(*PAIR, cycle_of("supply_ts").alias("cycle_start"))
-            .agg(
-                F.count("*").alias("deliveries"),
-                F.count_if("sold_out").alias("sellouts"),
-                F.sum("received").cast(QUANTITY).alias("received"),
-                F.sum("demand").cast(DEMAND).alias("demand"),
-            )
-        )
-        table.upsert(totals, keys, batch)
+        netted.add(net_bookings(rows), batch)
+        added = netted.added_by(batch)
+        totals.add(_demand_changes(netted.matching(added, batch), added, rules), batch)
+
+    counted = complete_bookings(bookings).select(*DELIVERY, "received", "sold_signed")
+    drain(counted, store, revise, netted, totals)
+    return totals.read()
+
+
+def _demand_changes(before: DataFrame, added: DataFrame, rules: ForecastRules) -> DataFrame:
+    """By how much the totals change when the sums `added` join those that deliveries had `before`."""
+    quantities = "received", "sold"
+    was = F.col("was")
 
-    counted = complete_bookings(bookings).select(
-        *DELIVERY, "received", "sold_signed", cycle_of("supply_ts").alias("cycle_start")
+    def summed(name: str) -> Column:
+        return F.coalesce(F.col(name) + was[name], name, was[name]).cast(QUANTITY).alias(name)
+
+    def change(value: Column) -> Column:
+        return F.sum(F.when(F.col("is_new"), value).otherwise(-value))
+
+    old = before.select(*DELIVERY, F.struct(*quantities, F.lit(False).alias("is_new")).alias("was"))
+    new = F.struct(*map(summed, quantities), F.lit(True).alias("is_new"))
+    states = lookup(added, old, DELIVERY).select(*DELIVERY, F.inline(F.array(new, was)))
+    return (
+        with_demand(states.where(all_present("is_new")), rules.sellout_uplift)
+        .groupBy(*PAIR, cycle_of("supply_ts").alias("cycle_start"))
+        .agg(
+            change(F.lit(1)).alias("deliveries"),
+            change(F.col("sold_out").cast("int")).alias("sellouts"),
+            change(F.col("received")).cast(QUANTITY).alias("received"),
+            change(F.col("demand")).cast(DEMAND).alias("demand"),
+        )
     )
-    drain(counted, store, revise)
-    return table.read()

@@ -1,6 +1,12 @@
 """Streams end in the same table however their rows are batched, ordered and interrupted."""
 
+import os
 import random
+from collections import Counter
+from datetime import datetime, timedelta
+from itertools import product
+from time import time
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +15,7 @@ from kioskflow.operators.retail.forecast import Forecast
 from kioskflow.periods import history_window
 from kioskflow.plans import dispatch_sql, forecast_sql, streams, streams_sql
 from kioskflow.plans.defaults import RUN_DATE
+from kioskflow.sources.layers import Journal
 from kioskflow.sources.tables import Tables
 from kioskflow.streaming.batches import SHUFFLE_PARTITIONS, STATE_PARTITIONS
 from tests.messy_tables import messy_tables
@@ -55,6 +62,66 @@ def test_stream_survives_a_stop_within_a_batch(spark, tmp_path, job, streamed, s
     assert_same_rows(job(spark, data_dir, store=store), expected)
 
 
+BATCHES, BATCH_ROWS = 20, 30
+
+
+def traffic(batch: int) -> dict[str, list[tuple]]:
+    """A day's rows. A third of them come late, for the deliveries, manifest and sacks of yesterday."""
+    days = [batch - (row % 3 == 0) for row in range(BATCH_ROWS)]
+    rows = [(row, day, datetime(2024, 3, 16) + timedelta(day)) for row, day in enumerate(days)]
+    return {
+        "retail_ledger": [(1, row // 3, 1, day, at, 2, -(row % 4), 9, 1) for row, day, at in rows],
+        "shipments": [(100 * batch + row, day, 1, 1, 1, row, 0, at, "1") for row, day, at in rows],
+        "sack_lines": [(10 * day + row // 3, 1, 1, row) for row, day, _ in rows if day == batch],
+        "weight_checks": [
+            (100 * batch + row, 1, 10 * day + row // 3, at, 1, 5)
+            for row, day, at in rows
+            if day < batch
+        ],
+    }
+
+
+@pytest.mark.parametrize("stream", [0, 3, 5], ids=lambda number: STREAMS[number][0].__name__)
+def test_rows_read_and_written_per_batch_do_not_grow_with_history(
+    spark, tmp_path, monkeypatch, stream
+):
+    job, streamed, statement, _ = STREAMS[stream]
+    manifests = [(day, 1, 1, [1, 7]) for day in range(-1, BATCHES)]
+    inputs = {"manifests": manifests, "routes": [(1, "R")], "destinations": [(1, "P", 1, 1)]}
+    data_dir = write_tables(tmp_path / "inputs", inputs | traffic(0))
+    for batch, name in product(range(1, BATCHES), streamed):
+        add_file(tmp_path / "inputs", name, traffic(batch)[name])
+    for file in tmp_path.glob("inputs/*/part-*"):
+        os.utime(file, (0, time() - 1000 + int(file.stem.removeprefix("part-"))))
+
+    # Whole layers are counted as read, although a scan skips most of the pages of a large one.
+    read, written, now = Counter(), Counter(), []
+    add, scan, compact = Journal.add, Journal._scan, Journal.compact
+
+    def noting_add(table, rows, batch):
+        now.append(batch)
+        add(table, rows, batch)
+        written[batch] += table.layers()[-1].rows
+
+    def noting_scan(table, layers):
+        read[now[-1]] += sum(layer.rows for layer in layers)
+        return scan(table, layers)
+
+    def noting_compact(table):
+        now.append("afterwards")
+        compact(table)
+        assert len(table.layers()) == 1
+
+    for name, method in (("add", noting_add), ("_scan", noting_scan), ("compact", noting_compact)):
+        monkeypatch.setattr(Journal, name, method)
+
+    result = job(spark, data_dir, store=str(tmp_path / "store"), files_per_batch=1)
+
+    assert_same_rows(result, run_sql(data_dir, statement))
+    costs = {(read[batch], written[batch]) for batch in range(2, BATCHES)}
+    assert len(costs) == 1 and all(0 < rows <= 2 * BATCH_ROWS for rows in costs.pop())
+
+
 def test_later_bookings_give_and_take_the_uplift(spark, tmp_path):
     inputs, store = tmp_path / "inputs", str(tmp_path / "store")
     for received, sold_signed, demand in [(10, -9, 9), (None, -1, 12), (0, 2, 8)]:
@@ -64,7 +131,8 @@ def test_later_bookings_give_and_take_the_uplift(spark, tmp_path):
 
 
 def test_small_state_is_not_cut_into_all_the_sessions_partitions(spark, messy_dir, tmp_path):
-    with settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+    untouched = patch.object(spark.conf, "set", side_effect=AssertionError)
+    with settings(spark, {SHUFFLE_PARTITIONS: "5000"}), untouched:
         streams.stream_family_prices(spark, messy_dir, store=str(tmp_path))
         assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == STATE_PARTITIONS
