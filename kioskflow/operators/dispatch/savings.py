@@ -17,7 +17,8 @@ def best_pack_sizes(dispatch: Dispatch, candidates: Sequence[int]) -> DataFrame:
     """Per title, the pack size with which its lines would have taken the fewest handfuls.
 
     A handful is a whole pack or a loose copy; an issue without a pack size comes loose. The smaller
-    size wins a tie. Lines are counted by quantity first, so trying a size costs little.
+    size wins a tie, and none is named unless it saves something over the sizes that the issues have
+    now. Lines are counted by quantity first, so trying a size costs little.
     """
     if min(candidates) < 1:
         raise ValueError("A pack holds at least one copy")
@@ -41,9 +42,13 @@ def best_pack_sizes(dispatch: Dispatch, candidates: Sequence[int]) -> DataFrame:
             handfuls("pack_size").alias("handfuls_then"),
         )
     )
-    best = F.min(F.struct("handfuls_then", "pack_size"))
+    saves = F.col("handfuls_then") < F.col("handfuls")
+    best = F.min(F.when(saves, F.struct("handfuls_then", "pack_size")))
+    fewest = F.coalesce(best["handfuls_then"], "handfuls")
     return tried.groupBy("family_id", "lines", "handfuls").agg(
-        best["pack_size"].alias("best_pack_size"), best["handfuls_then"].alias("best_handfuls")
+        best["pack_size"].alias("best_pack_size"),
+        fewest.alias("best_handfuls"),
+        (F.col("handfuls") - fewest).alias("handfuls_saved"),
     )
 
 

@@ -90,15 +90,6 @@ class PeriodSeries:
         if not self.periods:
             raise ValueError("A series needs at least one period")
 
-    def __str__(self) -> str:
-        return f"{self.begin.isoformat()}/{self.end.isoformat()}"
-
-    @classmethod
-    def fromisoformat(cls, text: str) -> "Period":
-        """Read two dates or times with a slash between them, such as `2024-01-01/2024-04-01`."""
-        begin, end = text.split("/")
-        return cls(datetime.fromisoformat(begin), datetime.fromisoformat(end))
-
     @classmethod
     def of_months(cls, first_days: Iterable[date]) -> "PeriodSeries":
         return cls("month_start", {day: Period.of_months(day) for day in first_days})

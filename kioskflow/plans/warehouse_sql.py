@@ -101,13 +101,17 @@ WITH lines AS (
     SELECT family_id, qty, pack_size, unnest([5, 10, 20, 25, 40, 50, 100]) AS tried
     FROM sack_lines JOIN shipments USING (shipment_id) JOIN issues USING (item_id)
     WHERE qty > 0 AND family_id IS NOT NULL AND sent_ts BETWEEN '2024-01-01' AND '2025-01-01'
+), best AS (
+    SELECT DISTINCT ON (family_id) family_id, count(*) AS lines,
+        sum(if(pack_size > 0, qty // pack_size + qty % pack_size, qty))::BIGINT AS handfuls,
+        tried, sum(qty // tried + qty % tried)::BIGINT AS fewest
+    FROM lines
+    GROUP BY family_id, tried
+    ORDER BY fewest, tried
 )
-SELECT DISTINCT ON (family_id) family_id, count(*) AS lines,
-    sum(if(pack_size > 0, qty // pack_size + qty % pack_size, qty))::BIGINT AS handfuls,
-    tried AS best_pack_size, sum(qty // tried + qty % tried)::BIGINT AS best_handfuls
-FROM lines
-GROUP BY family_id, tried
-ORDER BY best_handfuls, tried
+SELECT family_id, lines, handfuls, CASE WHEN fewest < handfuls THEN tried END AS best_pack_size,
+    least(fewest, handfuls) AS best_handfuls, handfuls - best_handfuls AS handfuls_saved
+FROM best
 """
 
 SHIPMENT_CONSOLIDATION = """
