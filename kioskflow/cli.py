@@ -13,6 +13,11 @@ from kioskflow.session import build_session
 
 PREVIEW_ROWS = 40
 
+SOURCE_HELP = (
+    "the folder of the input tables; jobs other than streams also take "
+    "[normalised:][catalog:]NAME[,ledger=STORE][,prices=STORE]"
+)
+
 PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: Period.fromisoformat}
 
 
@@ -46,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = jobs.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.add_argument("data_dir", help=SOURCE_HELP)
         command.add_argument("--output", help="a new folder for the result; default: a preview")
         command.add_argument(
             "--format", choices=["parquet", "orc", "csv", "json"], default="parquet"

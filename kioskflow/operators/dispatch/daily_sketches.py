@@ -1,5 +1,8 @@
 """Small daily summaries that answer distinct counts for any run of days."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from kioskflow.functions.dates import day_of
 from kioskflow.functions.estimates import distinct_sketch, merged_estimate
 from kioskflow.functions.numbers import all_present
 from kioskflow.operators.dispatch.shipments import lines_of
+from kioskflow.operators.joins import within_range_of
 from kioskflow.sources.stored import StoredTable
+from kioskflow.sources.tables import Tables
 
 SCHEMA = "retail int, day date, lines bigint, items binary, manifests binary"
 
@@ -29,6 +34,13 @@ def daily_summaries(sack_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def redo_days(summaries: StoredTable, tables: Tables, days: Sequence[date]) -> None:
+    """Summarise the given days anew, reading only the sack lines around their shipments."""
+    sent = tables.shipments.where(day_of("sent_ts").isin(*days))
+    redone = daily_summaries(within_range_of(tables.sack_lines, sent, "shipment_id"), sent)
+    summaries.replace(summaries.read().where(~F.col("day").isin(*days)).unionByName(redone))
+
+
 def trailing_distincts(summaries: DataFrame, days: int) -> DataFrame:
     """For each summary, the lines, issues and manifests of the `days` days that end with it."""
     if days < 1:

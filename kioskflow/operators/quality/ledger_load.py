@@ -23,28 +23,31 @@ def verdict() -> Column:
 
 
 class ValidatedLedger:
-    """The `accepted` bookings, divided by supply month, and the `quarantine` of all others."""
+    """The accepted bookings, divided by supply month, and a quarantine of all others.
+
+    The quarantine is the table's partition without a month, so one write replaces both together.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        booking = SCHEMAS["retail_ledger"].toDDL()
-        self.accepted = StoredTable(
-            spark, f"{path}/accepted", f"{booking}, supply_month date", partition_by="supply_month"
-        )
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", f"{booking}, verdict string")
+        schema = f"{SCHEMAS['retail_ledger'].toDDL()}, verdict string, supply_month date"
+        self.table = StoredTable(spark, path, schema, partition_by="supply_month")
 
     def load(self, ledger: DataFrame) -> None:
-        """Replace both tables with the bookings of `ledger`, unchanged and repeats included."""
-        judged = ledger.withColumns({"verdict": verdict(), "supply_month": month_of("supply_ts")})
-        self.quarantine.replace(judged.where(F.col("verdict") != ACCEPTED).hint("rebalance"))
-        self.accepted.replace(judged.where(F.col("verdict") == ACCEPTED))
+        """Replace everything with the bookings of `ledger`, unchanged and repeats included."""
+        month = F.when(F.col("verdict") == ACCEPTED, month_of("supply_ts"))
+        self.table.replace(ledger.withColumn("verdict", verdict()).withColumn("supply_month", month))
+
+    def accepted(self) -> DataFrame:
+        return self.table.read().where(all_present("supply_month")).drop("verdict")
+
+    def quarantined(self) -> DataFrame:
+        return self.table.read().where(F.col("supply_month").isNull()).drop("supply_month")
 
     def control_totals(self) -> DataFrame:
         """The stored bookings and their quantities per verdict and supply month."""
-        accepted = self.accepted.read().withColumn("verdict", F.lit(ACCEPTED))
-        rejected = self.quarantine.read().withColumn("supply_month", month_of("supply_ts"))
         return (
-            accepted.unionByName(rejected)
-            .groupBy("verdict", F.col("supply_month").alias("month_start"))
+            self.table.read()
+            .groupBy("verdict", month_of("supply_ts").alias("month_start"))
             .agg(
                 F.count("*").alias("bookings"),
                 F.sum("received").cast(QUANTITY).alias("received"),

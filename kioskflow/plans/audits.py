@@ -9,7 +9,7 @@ from kioskflow.operators.quality.ledger_load import ValidatedLedger
 from kioskflow.operators.quality.links import audit_links
 from kioskflow.periods import Period
 from kioskflow.plans.defaults import PERIOD
-from kioskflow.sources.tables import Tables
+from kioskflow.plans.inputs import open_tables
 from kioskflow.sources.workspace import new_folder
 
 
@@ -21,7 +21,7 @@ def ledger_validated_load(
     One row per verdict and supply month, read back from what was stored. A rerun replaces it all.
     """
     validated = ValidatedLedger(spark, store or new_folder(spark, "validated-ledger"))
-    validated.load(Tables.from_parquet(spark, data_dir).retail_ledger)
+    validated.load(open_tables(spark, data_dir).retail_ledger)
     return validated.control_totals()
 
 
@@ -30,7 +30,7 @@ def booking_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per region and whole week of delay.
     """
-    return booking_delays(Tables.from_parquet(spark, data_dir).retail_ledger)
+    return booking_delays(open_tables(spark, data_dir).retail_ledger)
 
 
 def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def reference_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for each of the sixteen columns that point to another table.
     """
-    return audit_links(Tables.from_parquet(spark, data_dir))
+    return audit_links(open_tables(spark, data_dir))
 
 
 def dispatch_line_reconciliation(
@@ -48,7 +48,7 @@ def dispatch_line_reconciliation(
 
     One row per `fate`. Their `lines` add up to the number of all sack lines.
     """
-    return reconciliation.line_fates(Tables.from_parquet(spark, data_dir), period)
+    return reconciliation.line_fates(open_tables(spark, data_dir), period)
 
 
 def weight_check_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def weight_check_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per sack and issue that is missing, foreign, short or over.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return discrepancies(tables.weight_checks, tables.sack_lines)
 
 
@@ -65,7 +65,7 @@ def supply_plan_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per contract.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return reconciliation.plan_fulfilment(tables.planned_supplies, tables.receipt_lines)
 
 
@@ -74,4 +74,4 @@ def dispatched_vs_booked(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per region and main issue that either side has, over all time.
     """
-    return reconciliation.dispatched_against_booked(Tables.from_parquet(spark, data_dir))
+    return reconciliation.dispatched_against_booked(open_tables(spark, data_dir))

@@ -10,8 +10,8 @@ from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.operators.dispatch.shares import lifetime_manifest_shares
 from kioskflow.periods import Period
 from kioskflow.plans.defaults import PERIOD, RUN_DATE
+from kioskflow.plans.inputs import open_tables
 from kioskflow.rules import DispatchRules
-from kioskflow.sources.tables import Tables
 
 LINE = ["shipment_id", "sack_id", "item_id", "qty"]
 TAGS = ["sort_mode", "suffix", "pickup"]
@@ -40,7 +40,7 @@ def issue_classes(
     One row per retail flag, title name and main issue.
     """
     rules = DispatchRules(leaflet_max_g, large_run_min)
-    return Dispatch(Tables.from_parquet(spark, data_dir), period, rules).classes()
+    return Dispatch(open_tables(spark, data_dir), period, rules).classes()
 
 
 def shipment_routing(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -> DataFrame:
@@ -48,7 +48,7 @@ def shipment_routing(spark: SparkSession, data_dir: str, *, period: Period = PER
 
     One row per shipment of the period that has a trip, a channel and a route.
     """
-    routing = Dispatch(Tables.from_parquet(spark, data_dir), period).routing()
+    routing = Dispatch(open_tables(spark, data_dir), period).routing()
     return routing.select(
         "shipment_id",
         "manifest_id",
@@ -65,7 +65,7 @@ def manifest_paperwork(spark: SparkSession, data_dir: str, *, period: Period = P
 
     One row per manifest with a routed shipment in the period.
     """
-    return Dispatch(Tables.from_parquet(spark, data_dir), period).paperwork()
+    return Dispatch(open_tables(spark, data_dir), period).paperwork()
 
 
 def retail_sort_types(
@@ -75,7 +75,7 @@ def retail_sort_types(
 
     One row per retail shipment without an exclusion mark. The type is null if no rule applies.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     retail = shipments.sent_in(tables.shipments, period).where(shipments.takes_sort_type())
     typed = shipments.with_sort_type(retail, tables.destinations, run_date)
     return typed.select("shipment_id", "sort_type")
@@ -86,7 +86,7 @@ def shipment_tags(spark: SparkSession, data_dir: str, *, period: Period = PERIOD
 
     One row per shipment of the period.
     """
-    sent = shipments.sent_in(Tables.from_parquet(spark, data_dir).shipments, period)
+    sent = shipments.sent_in(open_tables(spark, data_dir).shipments, period)
     return shipments.with_tags(sent).select("shipment_id", *TAGS)
 
 
@@ -95,7 +95,7 @@ def line_shares(spark: SparkSession, data_dir: str, *, period: Period = PERIOD)
 
     One row per sack line of the period. The shares of a manifest or shipment add up to 1.
     """
-    lines = Dispatch(Tables.from_parquet(spark, data_dir), period).line_shares()
+    lines = Dispatch(open_tables(spark, data_dir), period).line_shares()
     return lines.select(*LINE, "manifest_id", *SHARES)
 
 
@@ -104,7 +104,7 @@ def line_picks(spark: SparkSession, data_dir: str, *, period: Period = PERIOD) -
 
     One row per sack line of the period whose issue is known.
     """
-    return Dispatch(Tables.from_parquet(spark, data_dir), period).line_picks().select(*LINE, *PICKS)
+    return Dispatch(open_tables(spark, data_dir), period).line_picks().select(*LINE, *PICKS)
 
 
 def dispatch_line_facts(
@@ -121,7 +121,7 @@ def dispatch_line_facts(
     One row per sack line, matching issue class and matching row of a weight check.
     """
     rules = DispatchRules(leaflet_max_g, large_run_min)
-    facts = Dispatch(Tables.from_parquet(spark, data_dir), period, rules).line_facts(run_date)
+    facts = Dispatch(open_tables(spark, data_dir), period, rules).line_facts(run_date)
     segment = ["sort_type", "product", *TAGS]
     return facts.select(
         *LINE, "manifest_id", *segment, "checked_qty", "total_pages", *SHARES, *PICKS
@@ -133,7 +133,7 @@ def sack_checked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per sack and issue. Repeated checks add up.
     """
-    return checked_totals(Tables.from_parquet(spark, data_dir).weight_checks)
+    return checked_totals(open_tables(spark, data_dir).weight_checks)
 
 
 def manifest_share_all_time(
@@ -143,5 +143,5 @@ def manifest_share_all_time(
 
     One row per manifest that has lines, with the portion of it that falls in the period.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return lifetime_manifest_shares(tables.shipments, tables.sack_lines, period)

@@ -15,17 +15,17 @@ from kioskflow.operators.retail.forecast import Forecast, busiest_region, within
 from kioskflow.operators.retail.titles import highest_prices, planned_issues
 from kioskflow.periods import history_window
 from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RUN_DATE
+from kioskflow.plans.inputs import open_tables
 from kioskflow.sources.catalog import publish
-from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import new_folder
 
 
 def _demand(spark: SparkSession, data_dir: str, run_date: date, shift: int) -> Demand:
-    return Demand.of(Tables.from_parquet(spark, data_dir), history_window(run_date, shift))
+    return Demand.of(open_tables(spark, data_dir), history_window(run_date, shift))
 
 
 def _forecast(spark: SparkSession, data_dir: str, run_date: date, shift: int) -> Forecast:
-    return Forecast(Tables.from_parquet(spark, data_dir), history_window(run_date, shift))
+    return Forecast(open_tables(spark, data_dir), history_window(run_date, shift))
 
 
 def retail_forecast(
@@ -46,7 +46,7 @@ def retail_forecast(
     see `history_window` for `legacy_year`.
     """
     window = history_window(run_date, shift, legacy_year=legacy_year)
-    forecast = Forecast(Tables.from_parquet(spark, data_dir), window, region_id=region_id)
+    forecast = Forecast(open_tables(spark, data_dir), window, region_id=region_id)
     return publish(forecast.ranked(), table, store)
 
 
@@ -64,7 +64,7 @@ def retail_forecast_one_region(
 
     One row per listed open outlet and listed title, equal to that region's in a national run.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     if region_id is None:
         region_id = busiest_region(tables.retail_ledger)
     forecast = Forecast(tables, history_window(run_date, shift), region_id=region_id)
@@ -83,7 +83,7 @@ def forecast_republish(
 
     The rows are those of the last run alone; nothing of an earlier one remains.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     for run_date in run_dates:
         publish(Forecast(tables, history_window(run_date)).ranked(), table, store)
     return spark.table(table)
@@ -103,7 +103,7 @@ def forecast_region_refresh(
     The rows are the whole stored forecast, each with the `shift` of the run that wrote it. A new
     store first gets the unshifted national run. The region is by default the busiest one.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     national = order_book.forecast_table(spark, store or new_folder(spark, "national-forecast"))
     if not national.partitions():
         order_book.store_forecast(national, tables, run_date)
@@ -121,7 +121,7 @@ def delivery_demand(
 
     One row per region, outlet, title, issue and time of supply.
     """
-    ledger = Tables.from_parquet(spark, data_dir).retail_ledger
+    ledger = open_tables(spark, data_dir).retail_ledger
     return with_demand(window_deliveries(ledger, history_window(run_date, shift)))
 
 
@@ -140,7 +140,7 @@ def family_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per region and title. Unconfirmed and old bookings count too.
     """
-    return highest_prices(Tables.from_parquet(spark, data_dir).retail_ledger)
+    return highest_prices(open_tables(spark, data_dir).retail_ledger)
 
 
 def planned_issue_counts(
@@ -150,7 +150,7 @@ def planned_issue_counts(
 
     One row per title that has any. Supplies at the same instant count once.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return planned_issues(tables.planned_supplies, tables.issues, history_window(run_date, shift))
 
 
@@ -161,8 +161,7 @@ def outlet_family_demand(
 
     One row per region, open outlet and title.
     """
-    demand = _demand(spark, data_dir, run_date, shift)
-    return demand.with_history(demand.grid())
+    return _demand(spark, data_dir, run_date, shift).filled_grid()
 
 
 def region_family_demand(
@@ -237,6 +236,5 @@ def capped_assortment(
     One row per title kept. A title takes up a place even if nothing is ordered of it.
     """
     details = ["max_families", "zone", "score", "order_qty"]
-    forecast = _forecast(spark, data_dir, run_date, shift)
-    ranked = forecast.ranked(["outlet_id", "family_id", *details])
+    ranked = _forecast(spark, data_dir, run_date, shift).ranked(numbered=False)
     return within_capacity(ranked).select(*PAIR, "outlet_rank", *details)

@@ -15,13 +15,13 @@ from kioskflow.operators.retail.deliveries import complete_deliveries
 from kioskflow.operators.retail.demand import Demand
 from kioskflow.periods import history_window
 from kioskflow.plans.defaults import PERIOD, RUN_DATE, TESTED_RUN_DATE
-from kioskflow.sources.tables import Tables
+from kioskflow.plans.inputs import open_tables
 
 TREND_ORIGIN = PERIOD.begin.date()
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_deliveries(Tables.from_parquet(spark, data_dir).retail_ledger)
+    return complete_deliveries(open_tables(spark, data_dir).retail_ledger)
 
 
 def censored_demand_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def outlet_family_factors(
 
     One row per region, open outlet and title.
     """
-    return fitted_rates(Demand.of(Tables.from_parquet(spark, data_dir), history_window(run_date)))
+    return fitted_rates(Demand.of(open_tables(spark, data_dir), history_window(run_date)))
 
 
 def cold_start_rate_model(
@@ -63,7 +63,7 @@ def cold_start_rate_model(
 
     One row per cold start. The model sees nothing supplied after that run's window.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return cold_start_rates(tables, history_window(tested_run_date), history_window(run_date))
 
 
@@ -94,7 +94,7 @@ def outlet_segments(
 
     One row per outlet that sold anything, with its distance from its segment's mean mix.
     """
-    return segment_outlets(Tables.from_parquet(spark, data_dir).retail_ledger, segments, seed)
+    return segment_outlets(open_tables(spark, data_dir).retail_ledger, segments, seed)
 
 
 def booking_anomaly_detection(
@@ -104,4 +104,4 @@ def booking_anomaly_detection(
 
     One row per booking and implausible value, with the value expected and a score.
     """
-    return implausible_bookings(Tables.from_parquet(spark, data_dir).retail_ledger, threshold)
+    return implausible_bookings(open_tables(spark, data_dir).retail_ledger, threshold)

@@ -10,6 +10,7 @@ from kioskflow.operators.retail import diagnostics, evaluation, order_book, purc
 from kioskflow.operators.retail.forecast import Forecast
 from kioskflow.periods import add_months, history_window
 from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RUN_DATE, TESTED_RUN_DATE
+from kioskflow.plans.inputs import open_tables
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import new_folder
 
@@ -27,7 +28,7 @@ def family_purchase_totals(
 
     One row per title and region, and one per title with a null region for the whole country.
     """
-    return purchasing.purchase_totals(_orders(Tables.from_parquet(spark, data_dir), run_date))
+    return purchasing.purchase_totals(_orders(open_tables(spark, data_dir), run_date))
 
 
 def order_packing_plan(
@@ -37,7 +38,7 @@ def order_packing_plan(
 
     One row per region and outlet that orders anything, over all planned issues.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return purchasing.packing_plan(_orders(tables, run_date), tables.issues)
 
 
@@ -52,7 +53,7 @@ def short_supply_allocation(
 
     One row per order. A title's `allocated` adds up to its `family_supply` exactly.
     """
-    orders = _orders(Tables.from_parquet(spark, data_dir), run_date)
+    orders = _orders(open_tables(spark, data_dir), run_date)
     return purchasing.allocate_short_supply(orders, coverage)
 
 
@@ -67,7 +68,7 @@ def order_book_merge(
 
     One row per order ever placed, marked as opened, changed, kept or closed by the last run.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     book = order_book.book_table(spark, store or new_folder(spark, "order-book"))
     for run_date in sorted(run_dates):
         order_book.merge_run(book, tables, run_date)
@@ -85,7 +86,7 @@ def forecast_shift_sweep(
 
     One row per region, outlet and title that is in any of the runs.
     """
-    return evaluation.order_stability(Tables.from_parquet(spark, data_dir), run_date, shifts)
+    return evaluation.order_stability(open_tables(spark, data_dir), run_date, shifts)
 
 
 def forecast_backtest(
@@ -99,7 +100,7 @@ def forecast_backtest(
 
     One row per region and zone, with the copies per issue ordered too many and too few.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return evaluation.backtest(tables, history_window(tested_run_date), history_window(run_date))
 
 
@@ -117,7 +118,7 @@ def forecast_constant_sweep(
     One row per combination of the two, over all regions.
     """
     return evaluation.backtest_constants(
-        Tables.from_parquet(spark, data_dir),
+        open_tables(spark, data_dir),
         history_window(tested_run_date),
         history_window(run_date),
         uplift_pcts,
@@ -136,7 +137,7 @@ def forecast_window_audit(
 
     One row per region, run date and shift, with the bookings that either rule selects.
     """
-    ledger = Tables.from_parquet(spark, data_dir).retail_ledger
+    ledger = open_tables(spark, data_dir).retail_ledger
     return evaluation.window_audit(ledger, run_dates, shifts)
 
 
@@ -148,7 +149,7 @@ def forecast_demand_coverage(
     One row per region and `fate`: a locked or unknown outlet, an unknown or unplanned title, or
     none of these.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return diagnostics.demand_coverage(tables, history_window(run_date))
 
 
@@ -159,7 +160,7 @@ def locked_outlet_effect(
 
     One row per region and title that was supplied to a locked outlet.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return diagnostics.locked_outlet_drag(tables, history_window(run_date))
 
 
@@ -170,5 +171,5 @@ def price_overstatement(
 
     One row per region and title that sold anything in the history window.
     """
-    ledger = Tables.from_parquet(spark, data_dir).retail_ledger
+    ledger = open_tables(spark, data_dir).retail_ledger
     return diagnostics.price_gaps(ledger, history_window(run_date))

@@ -1,6 +1,7 @@
 """Jobs about what passes through the warehouse and where it goes."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from kioskflow.operators.dispatch.co_packing import co_packed_titles
 from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.periods import Period
 from kioskflow.plans.defaults import PERIOD
-from kioskflow.sources.tables import Tables
+from kioskflow.plans.inputs import open_tables
 from kioskflow.sources.workspace import new_folder
 
 
@@ -18,7 +19,7 @@ def unload_point_loads(spark: SparkSession, data_dir: str, *, period: Period = P
 
     One row per day, trip and unload point. No line is left out for its class or waybill.
     """
-    return loads.unload_loads(Dispatch(Tables.from_parquet(spark, data_dir), period))
+    return loads.unload_loads(Dispatch(open_tables(spark, data_dir), period))
 
 
 def unload_chain_terminals(
@@ -28,7 +29,7 @@ def unload_chain_terminals(
 
     One row per route and mode, air or rail. The hub is null if the links run into a cycle.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return hierarchies.unload_terminals(tables.routes, Dispatch(tables, period).routing())
 
 
@@ -37,7 +38,7 @@ def issue_root_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per issue. The root is null if its main items run into a cycle.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return hierarchies.issue_roots(tables.issues, tables.sack_lines)
 
 
@@ -46,7 +47,7 @@ def issue_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per retail flag, main issue and day with a movement. The balance starts from 0.
     """
-    return loads.stock_balance(Tables.from_parquet(spark, data_dir))
+    return loads.stock_balance(open_tables(spark, data_dir))
 
 
 def co_packed_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def co_packed_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per two titles that share a sack.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return co_packed_titles(tables.sack_lines, tables.issues)
 
 
@@ -69,7 +70,7 @@ def pack_size_options(
 
     One row per title, with the packs and loose copies handled now and at the best size.
     """
-    dispatch = Dispatch(Tables.from_parquet(spark, data_dir), period)
+    dispatch = Dispatch(open_tables(spark, data_dir), period)
     return savings.best_pack_sizes(dispatch, pack_sizes)
 
 
@@ -80,7 +81,7 @@ def shipment_consolidation(
 
     One row per receiving branch, with the numbers used and the numbers needed.
     """
-    dispatch = Dispatch(Tables.from_parquet(spark, data_dir), period)
+    dispatch = Dispatch(open_tables(spark, data_dir), period)
     return savings.consolidation(dispatch, sack_limit_kg)
 
 
@@ -89,17 +90,26 @@ def sack_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per channel type. Count and maximum are exact; quantiles are within 0.1% of their rank.
     """
-    return loads.sack_weights(Tables.from_parquet(spark, data_dir))
+    return loads.sack_weights(open_tables(spark, data_dir))
 
 
 def approx_dispatch_distincts(
-    spark: SparkSession, data_dir: str, *, days: int = 28, store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 28,
+    redo: Sequence[date] = (),
+    store: str | None = None,
 ) -> DataFrame:
     """Store a small summary per day, and estimate trailing distinct counts from those alone.
 
-    One row per retail flag and day with lines, for the `days` days that end with it.
+    One row per retail flag and day with lines, for the `days` days that end with it. A new store
+    gets all days. After that the input tables are read only for the new or changed days to `redo`.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     summaries = daily_sketches.sketch_table(spark, store or new_folder(spark, "daily-sketches"))
-    summaries.replace(daily_sketches.daily_summaries(tables.sack_lines, tables.shipments))
+    if not summaries.exists():
+        summaries.replace(daily_sketches.daily_summaries(tables.sack_lines, tables.shipments))
+    elif redo:
+        daily_sketches.redo_days(summaries, tables, redo)
     return daily_sketches.trailing_distincts(summaries.read(), days)

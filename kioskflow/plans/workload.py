@@ -19,13 +19,13 @@ from kioskflow.operators.dispatch.workload import (
 )
 from kioskflow.periods import Period
 from kioskflow.plans.defaults import PERIOD, PERIOD_MONTHS, RUN_DATE
+from kioskflow.plans.inputs import open_tables
 from kioskflow.rules import DispatchRules
-from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import new_folder
 
 
-def _dispatch(spark: SparkSession, data_dir: str, period: Period) -> Dispatch:
-    return Dispatch(Tables.from_parquet(spark, data_dir), period)
+def _dispatch(spark: SparkSession, data_dir: str, period: Period, *limits: float) -> Dispatch:
+    return Dispatch(open_tables(spark, data_dir), period, DispatchRules(*limits))
 
 
 def dispatch_workload(
@@ -42,64 +42,98 @@ def dispatch_workload(
 
     One row per sort type, product and sort mode, in that order.
     """
-    rules = DispatchRules(leaflet_max_g, large_run_min)
-    dispatch = Dispatch(Tables.from_parquet(spark, data_dir), Period(begin, end), rules)
-    report = summarise(dispatch.reported_lines(run_date), SEGMENT, rules)
+    dispatch = _dispatch(spark, data_dir, Period(begin, end), leaflet_max_g, large_run_min)
+    report = summarise(dispatch.reported_lines(run_date), SEGMENT, dispatch.rules)
     return show_sort_type(report).orderBy(*SEGMENT)
 
 
 def workload_summed_checks(
-    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
+    period: Period = PERIOD,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Report the workload without counting a line again for each repeated weight check.
 
     The rows are those of `dispatch_workload`, with checked copies taken over all time.
     """
-    lines = _dispatch(spark, data_dir, period).reported_lines(run_date, summed_checks=True)
+    dispatch = _dispatch(spark, data_dir, period, leaflet_max_g, large_run_min)
+    lines = dispatch.reported_lines(run_date, summed_checks=True)
     return show_sort_type(summarise(lines, SEGMENT)).orderBy(*SEGMENT)
 
 
 def paper_by_form(
-    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
+    period: Period = PERIOD,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Break each segment's paper down into the six forms.
 
     One row per segment. Its six columns add up to the report's `paper_pages`.
     """
-    lines = _dispatch(spark, data_dir, period).reported_lines(run_date)
+    dispatch = _dispatch(spark, data_dir, period, leaflet_max_g, large_run_min)
+    lines = dispatch.reported_lines(run_date)
     return show_sort_type(pages_by_form(lines))
 
 
 def workload_by_suffix_pickup(
-    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
+    period: Period = PERIOD,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Split the workload further by waybill suffix and by whether the customer collected.
 
     One row per segment, suffix and kind of pickup. The case of a suffix doesn't count.
     """
-    lines = _dispatch(spark, data_dir, period).reported_lines(run_date)
+    dispatch = _dispatch(spark, data_dir, period, leaflet_max_g, large_run_min)
+    lines = dispatch.reported_lines(run_date)
     keyed = lines.withColumn("suffix_key", name_key("suffix"))
     return show_sort_type(summarise(keyed, [*SEGMENT, "suffix_key", "pickup"]))
 
 
 def workload_by_shipment(
-    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
+    period: Period = PERIOD,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Drill the workload down to single waybills, to trace where a segment's work came from.
 
     One row per shipment and product.
     """
-    return show_sort_type(by_shipment(_dispatch(spark, data_dir, period), run_date))
+    dispatch = _dispatch(spark, data_dir, period, leaflet_max_g, large_run_min)
+    return show_sort_type(by_shipment(dispatch, run_date))
 
 
 def branch_workload_rollup(
-    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
+    period: Period = PERIOD,
+    run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Charge the workload to the receiving branches by product, with subtotals and a total.
 
     One row per branch and product, per branch, per product and for all, as `level` says.
     """
-    return branch_rollup(_dispatch(spark, data_dir, period).reported_lines(run_date))
+    dispatch = _dispatch(spark, data_dir, period, leaflet_max_g, large_run_min)
+    return branch_rollup(dispatch.reported_lines(run_date))
 
 
 def workload_threshold_sweep(
@@ -122,6 +156,8 @@ def monthly_workload_backfill(
     spark: SparkSession,
     data_dir: str,
     *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
     months: Sequence[date] = PERIOD_MONTHS,
     redo: Sequence[date] = (),
     months_per_pass: int = 12,
@@ -130,9 +166,10 @@ def monthly_workload_backfill(
 ) -> DataFrame:
     """Store the workload report of each month that the store lacks or that is to be redone.
 
-    One row per month and segment. Each month stands alone, with its own classes and shares.
+    One row per month and segment. Each month stands alone, with its own classes and shares. A
+    stored month keeps the limits that it was built with until it is redone.
     """
-    tables = Tables.from_parquet(spark, data_dir)
+    tables, rules = open_tables(spark, data_dir), DispatchRules(leaflet_max_g, large_run_min)
     table = monthly_table(spark, store or new_folder(spark, "monthly-workload"))
-    backfill(table, tables, months, run_date, redo=redo, months_per_pass=months_per_pass)
+    backfill(table, tables, months, run_date, rules, redo=redo, months_per_pass=months_per_pass)
     return table.read()
