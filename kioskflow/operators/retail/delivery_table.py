@@ -1,68 +1,119 @@
 """A stored table of deliveries that takes in bookings batch by batch.
 
-Sales and corrections can be booked months after the supply. The table keeps each delivery's plain
-sums, which later bookings simply add to, and judges the sell-out anew from them.
+Sales and corrections can be booked months after the supply. Each batch upserts just the deliveries
+that it has bookings for, with their sums brought up to date and the sell-out judged anew.
+
+The table notes with each batch which times of entry it spans, and a checksum of its bookings. A
+later run goes on from the first batch for which either differs, and replaces it and all after it.
+So no booking is lost or counted twice, however the ledger or the cutoffs have changed in between.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kioskflow.functions.dates import cycle_of, timestamp
+from kioskflow.functions.dates import timestamp
 from kioskflow.functions.numbers import DEMAND, QUANTITY
 from kioskflow.operators.retail.deliveries import (
     DELIVERY,
     complete_bookings,
     net_bookings,
+    supply_place,
     with_demand,
 )
 from kioskflow.rules import ForecastRules
-from kioskflow.sources.stored import StoredTable
+from kioskflow.sources.layers import UpsertedTable
+from kioskflow.sources.workspace import tabulate
 
 SCHEMA = f"""
     region_id bigint, outlet_id bigint, family_id bigint, item_id bigint, supply_ts timestamp_ntz,
     received {QUANTITY}, sold {QUANTITY}, sold_out boolean, demand {DEMAND}, bookings bigint,
-    first_batch int, last_batch int, cycle_start date
+    first_batch int, last_batch int
 """
 
 
-def delivery_table(spark: SparkSession, path: str) -> StoredTable:
-    """Divided by forecast cycle, so that a batch rewrites only the cycles it has bookings for."""
-    return StoredTable(spark, path, SCHEMA, partition_by="cycle_start")
+def delivery_table(spark: SparkSession, path: str) -> UpsertedTable:
+    return UpsertedTable(spark, path, SCHEMA, DELIVERY, supply_place())
 
 
-def merge_bookings(
-    table: StoredTable, bookings: DataFrame, batch: int, rules: ForecastRules = ForecastRules()
-) -> None:
-    """Add a batch of ledger rows to the table. Batches go in order, and each counts only once."""
-    changes = net_bookings(complete_bookings(bookings), F.count("*").alias("bookings")).withColumns(
-        {
-            "first_batch": F.lit(batch),
-            "last_batch": F.lit(batch),
-            "cycle_start": cycle_of("supply_ts"),
-        }
-    )
+def merge_ledger(
+    table: UpsertedTable,
+    ledger: DataFrame,
+    cutoffs: Sequence[date],
+    *,
+    closed_only: bool = False,
+    rules: ForecastRules = ForecastRules(),
+) -> list[int]:
+    """Bring the table in line with the ledger, and name the batches that this took.
+
+    Batches end at the `cutoffs`, and undated bookings come in the first. One more holds all later
+    bookings, unless `closed_only`. The ledger is scanned once, and a second time only if a batch
+    that had been closed turns out to have changed.
+    """
+    cutoffs = sorted(cutoffs)
+    spans = [f"{begin}/{end}" for begin, end in pairwise(["", *cutoffs, ""])]
+    spans = spans[:-1] if closed_only else spans
+    stored = [layer.note for layer in table.layers()]
+    bookings = complete_bookings(ledger).withColumn("batch", _batch_of(cutoffs))
+    bookings = bookings.where(F.col("batch") < len(spans))
+
+    trusted = _agreeing([note["span"] for note in stored], spans[: len(cutoffs)])
+    netted = _net_from(bookings, trusted)
+    notes = [{"span": span, "content": each} for span, each in zip(spans, _contents(netted, spans))]
+    done = _agreeing(stored, notes)
+    if done < trusted:
+        netted = _net_from(bookings, done)
+
+    pending = list(range(done, len(spans)))
+    if pending:
+        changes = netted.where(F.col("batch") >= done)
+        states = tabulate(_after_each_batch(table.matching(changes, done), changes, rules))
+        for batch in pending:
+            table.restate(states.where(F.col("last_batch") == batch), batch, notes[batch])
+    table.rewind(len(spans))
+    return pending
+
+
+def _batch_of(cutoffs: Sequence[date]) -> Column:
+    passed = (F.when(F.col("booked_ts") >= timestamp(each), 1).otherwise(0) for each in cutoffs)
+    return F.size(F.array_remove(F.array(F.lit(0), *passed), 0))
+
 
-    def total(parts: GroupedData) -> DataFrame:
-        sums = parts.agg(
-            F.sum("received").cast(QUANTITY).alias("received"),
-            F.sum("sold").cast(QUANTITY).alias("sold"),
-            F.sum("bookings").alias("bookings"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-        return with_demand(sums, rules.sellout_uplift)
-
-    table.accumulate(changes, ["cycle_start", *DELIVERY], total, batch)
-
-
-def booking_batches(cutoffs: Sequence[date]) -> list[Column]:
-    """Filters that cut the ledger at the given times of entry. Undated bookings come first."""
-    booked = F.col("booked_ts")
-    bounds = [timestamp(cutoff) for cutoff in sorted(cutoffs)]
-    if not bounds:
-        return [F.lit(True)]
-    between = [(booked >= begin) & (booked < end) for begin, end in zip(bounds, bounds[1:])]
-    return [booked.isNull() | (booked < bounds[0]), *between, booked >= bounds[-1]]
+def _agreeing(left: Sequence, right: Sequence) -> int:
+    """The number of leading elements in which both are equal."""
+    equal = [ours == theirs for ours, theirs in zip(left, right)]
+    return [*equal, False].index(False)
+
+
+def _net_from(bookings: DataFrame, first: int) -> DataFrame:
+    """Sums per batch and delivery. A batch before `first` is only checked, and so is one row."""
+    checksum = F.xxhash64(*DELIVERY, "received", F.lit(0), "sold_signed")
+    wanted = F.col("batch") >= first
+    marked = bookings.withColumn("checksum", F.shiftright(checksum, 32))
+    blanked = marked.withColumns({key: F.when(wanted, F.col(key)) for key in DELIVERY})
+    totals = F.count("*").alias("bookings"), F.sum("checksum").alias("checksum")
+    return tabulate(net_bookings(blanked, *totals, runs=["batch"]))
+
+
+def _contents(netted: DataFrame, spans: Sequence[str]) -> list[str | None]:
+    """For each batch, its number of bookings and their checksum."""
+    totals = F.sum("bookings"), F.sum(F.col("checksum").cast("decimal(28,0)"))
+    found = dict(netted.groupBy("batch").agg(F.concat_ws(":", *totals)).collect())
+    return [found.get(batch) for batch in range(len(spans))]
+
+
+def _after_each_batch(earlier: DataFrame, changes: DataFrame, rules: ForecastRules) -> DataFrame:
+    """Every state that the changed deliveries pass through. One has at most a row per batch."""
+    changes = changes.withColumns({"first_batch": F.col("batch"), "last_batch": F.col("batch")})
+    so_far = Window.partitionBy(*DELIVERY).orderBy("last_batch")
+    totals = earlier.unionByName(changes, allowMissingColumns=True).select(
+        *DELIVERY,
+        *(F.sum(name).over(so_far).cast(QUANTITY).alias(name) for name in ("received", "sold")),
+        F.sum("bookings").over(so_far).alias("bookings"),
+        F.min("first_batch").over(so_far).alias("first_batch"),
+        "last_batch",
+    )
+    return with_demand(totals, rules.sellout_uplift)

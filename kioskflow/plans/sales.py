@@ -7,21 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.operators.retail import sell_through
 from kioskflow.operators.retail.deliveries import complete_deliveries
-from kioskflow.operators.retail.delivery_table import (
-    booking_batches,
-    delivery_table,
-    merge_bookings,
-)
+from kioskflow.operators.retail.delivery_table import delivery_table, merge_ledger
 from kioskflow.operators.retail.outlet_classes import revenue_classes
 from kioskflow.periods import Period
 from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD
+from kioskflow.plans.inputs import open_tables
 from kioskflow.rules import ForecastRules
-from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import new_folder
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables.from_parquet(spark, data_dir).retail_ledger
+    return open_tables(spark, data_dir).retail_ledger
 
 
 def monthly_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +75,9 @@ def late_bookings_merge(
     """Keep a stored table of deliveries current, so that late bookings revise earlier sell-outs.
 
     One row per delivery. The ledger is merged in batches that end at the `cutoffs`, and then one of
-    all later bookings. A batch is never taken twice. While bookings are still being entered, pass
-    `closed_only` to hold that last batch back, and add a cutoff with each run.
+    all later bookings, unless `closed_only`. A rerun on the same store replaces just the batches
+    from the first whose bounds or bookings have changed, so it always equals a first run.
     """
-    ledger = _ledger(spark, data_dir)
     table = delivery_table(spark, store or new_folder(spark, "deliveries"))
-    batches = booking_batches(cutoffs)
-    for batch, belongs in enumerate(batches[:-1] if closed_only else batches):
-        merge_bookings(table, ledger.where(belongs), batch)
-    return table.read().drop("cycle_start")
+    merge_ledger(table, _ledger(spark, data_dir), cutoffs, closed_only=closed_only)
+    return table.read()

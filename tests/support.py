@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import ExitStack, contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from io import StringIO
@@ -13,7 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType, TimestampNTZType
 
@@ -125,6 +125,25 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of everything that is collected, counted, checkpointed or written."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(action):
+        def run(subject, *arguments, **options):
+            plans.append(plan_of(subject if isinstance(subject, DataFrame) else subject._df))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    actions = [(frames, name) for name in ("collect", "count", "isEmpty", "checkpoint")]
+    with ExitStack() as patches:
+        for owner, name in [*actions, (DataFrameWriter, "parquet")]:
+            patches.enter_context(patch.object(owner, name, noting(getattr(owner, name))))
+        yield plans
+
+
 @contextmanager
 def stop_at_commit(number: int) -> Iterator[None]:
     """Stop a job when it has written the files of its `number`th commit, but not yet the commit."""

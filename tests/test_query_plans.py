@@ -1,16 +1,17 @@
 """Properties of the physical plans that only matter on large data."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
-from kioskflow.operators.quality.ledger_load import ValidatedLedger
 from kioskflow.operators.retail.deliveries import window_deliveries
+from kioskflow.operators.retail.forecast import Forecast
 from kioskflow.periods import history_window
 from kioskflow.plans.defaults import RUN_DATE
+from kioskflow.plans.inputs import open_tables
 from kioskflow.plans.registry import JOBS
-from kioskflow.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, plans_run, settings
 
 UNSCALABLE_STEPS = ["Cartesian", "NestedLoop", "Exchange SinglePartition", "BatchEvalPython"]
 
@@ -46,10 +47,57 @@ def test_every_scan_of_sack_lines_is_bounded_by_the_periods_ids(spark, sample_di
     assert scans and all(re.search(r"LessThanOrEqual\((shipment|sack)_id", each) for each in scans)
 
 
+def steps_above(plan: str, marker: str) -> list[str]:
+    """The steps that the rows of the one step with `marker` go through afterwards."""
+    lines = plan.splitlines()
+    (at,) = (number for number, line in enumerate(lines) if marker in line)
+    above, depth = [], len(lines[at])
+    for line in reversed(lines[: at + 1]):
+        step = line.lstrip(" :+-")
+        if len(line) - len(step) < depth:
+            above, depth = [*above, step], len(line) - len(step)
+    return above[1:]
+
+
+def shuffles(steps: list[str]) -> int:
+    return sum(step.startswith("Exchange") for step in steps)
+
+
+LONG_NAMES = {"spark.sql.maxMetadataStringLength": "1000"}
+
+
+@pytest.mark.parametrize(
+    "name", ["dispatch_workload", "workload_summed_checks", "dispatch_line_facts", "line_shares"]
+)
+def test_sack_lines_are_scanned_three_times_and_shuffled_at_most_twice(spark, sample_dir, name):
+    with settings(spark, AS_IF_LARGE | LONG_NAMES), plans_run(spark) as earlier:
+        plan = plan_of(JOBS[name](spark, sample_dir))
+    assert "".join([*earlier, plan]).count("sack_lines.parquet") == 3
+    # A report has three more shuffles, of its sums, after the first aggregate.
+    steps = steps_above(plan, "sack_lines.parquet")
+    assert 1 <= shuffles(list(takewhile(lambda step: "Aggregate" not in step, steps))) <= 2
+
+
+def test_late_bookings_take_one_scan_of_the_ledger(spark, sample_dir, tmp_path):
+    for _ in range(2):
+        with settings(spark, LONG_NAMES), plans_run(spark) as plans:
+            JOBS["late_bookings_merge"](spark, sample_dir, store=str(tmp_path)).count()
+        assert "".join(plans).count("retail_ledger.parquet") == 1
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_the_grid_is_ranked_without_being_shuffled_or_stored(spark, sample_dir, numbered):
+    forecast = Forecast(open_tables(spark, sample_dir), history_window(RUN_DATE))
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(forecast.ranked(numbered=numbered))
+    assert shuffles(steps_above(plan, "BroadcastHashJoin")) == 0
+    assert "ExistingRDD" not in plan
+    assert ("so_far" in plan) == numbered
+
+
 def test_window_reads_only_its_months_of_a_partitioned_ledger(spark, messy_dir, tmp_path):
-    stored = ValidatedLedger(spark, str(tmp_path))
-    stored.load(Tables.from_parquet(spark, messy_dir).retail_ledger)
-    ledger = Tables(lambda name: stored.accepted.read()).retail_ledger
+    JOBS["ledger_validated_load"](spark, messy_dir, store=str(tmp_path))
+    ledger = open_tables(spark, f"{messy_dir},ledger={tmp_path}").retail_ledger
     window = history_window(RUN_DATE)
 
     pruned = window_deliveries(ledger, window)

@@ -8,6 +8,7 @@ import pytest
 from kioskflow.operators.dispatch.backfill import backfill, monthly_table
 from kioskflow.operators.quality.ledger_load import ValidatedLedger
 from kioskflow.operators.retail import order_book
+from kioskflow.operators.retail.delivery_table import delivery_table, merge_ledger
 from kioskflow.plans import (
     audits,
     forecast,
@@ -15,12 +16,13 @@ from kioskflow.plans import (
     planning_sql,
     sales,
     sales_sql,
+    warehouse,
     workload,
     workload_sql,
 )
 from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD_MONTHS, PREVIOUS_RUN_DATE, RUN_DATE
 from kioskflow.sources.tables import Tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql, stop_at_commit
+from tests.support import add_file, assert_same_rows, frame, rows_of, run_sql, stop_at_commit
 
 
 def test_region_refresh_touches_one_region_and_can_empty_it(spark, messy_dir, tmp_path):
@@ -71,6 +73,54 @@ def test_late_bookings_resume_after_a_stop(spark, messy_dir, tmp_path):
         assert_same_rows(sales.late_bookings_merge(spark, messy_dir, store=store), expected)
 
 
+def booking(booked, received, sold, outlet=1):
+    return (1, outlet, 1, 1, "2024-10-01", received, -sold, 50, 1, booked)
+
+
+def test_late_bookings_follow_the_ledger_and_the_cutoffs_on_one_store(spark, tmp_path):
+    table = delivery_table(spark, str(tmp_path))
+    november, december, february = date(2024, 11, 1), date(2024, 12, 1), date(2025, 2, 1)
+    ledger = [booking("2024-10-01", 10, 0), booking("2025-02-10", 0, 4)]
+    for added, cutoffs, redone, expected in [
+        ([], [november, december], [0, 1, 2], (4, 4, 2, 2)),
+        ([], [november, december], [], (4, 4, 2, 2)),
+        ([], [november, december, february], [2, 3], (4, 4, 2, 3)),
+        ([booking("2025-03-01", 0, 6)], [november, december, february], [3], (10, 12, 3, 3)),
+        ([booking("2024-11-05", 0, -1)], [november, december, february], [1, 2, 3], (9, 9, 4, 3)),
+        ([], [date(2024, 11, 20)], [0, 1], (9, 9, 4, 1)),
+    ]:
+        ledger += added
+        assert merge_ledger(table, frame(spark, "retail_ledger", ledger), cutoffs) == redone
+        assert rows_of(table.read(), "sold", "demand", "bookings", "last_batch") == [expected]
+
+
+def test_a_late_booking_rewrites_only_its_own_delivery(spark, tmp_path):
+    inputs, store = tmp_path / "inputs", str(tmp_path / "store")
+    add_file(inputs, "retail_ledger", [booking("2024-10-01", 10, 4, outlet) for outlet in range(50)])
+    sales.late_bookings_merge(spark, str(inputs), store=store)
+    add_file(inputs, "retail_ledger", [booking("2025-03-01", 0, 6)])
+
+    merged = sales.late_bookings_merge(spark, str(inputs), store=store)
+
+    assert_same_rows(merged.groupBy("sold").count(), [(4, 49), (10, 1)])
+    assert [layer.rows for layer in delivery_table(spark, store).layers()] == [50, 0, 0, 1]
+
+
+def test_sketches_answer_without_the_inputs_and_redo_single_days(
+    spark, messy_dir, empty_dir, tmp_path
+):
+    def daily(data_dir, **options):
+        job = warehouse.approx_dispatch_distincts
+        return rows_of(job(spark, data_dir, days=1, store=str(tmp_path), **options))
+
+    built, day = daily(messy_dir), date(2024, 3, 1)
+    others = [row for row in built if row[1] != day]
+    assert len(others) < len(built)
+    assert_same_rows(daily(str(tmp_path / "nowhere")), built)
+    assert_same_rows(daily(empty_dir, redo=[day]), others)
+    assert_same_rows(daily(messy_dir, redo=[day]), built)
+
+
 def test_backfill_resumes_and_redoes_single_months(spark, messy_dir, empty_dir, tmp_path):
     table, tables = monthly_table(spark, str(tmp_path)), Tables.from_parquet(spark, messy_dir)
     expected = rows_of(run_sql(messy_dir, workload_sql.MONTHLY_WORKLOAD))
@@ -91,9 +141,9 @@ def test_ledger_load_keeps_every_booking_and_a_rerun_replaces_it(
 ):
     stored = ValidatedLedger(spark, str(tmp_path))
     audits.ledger_validated_load(spark, messy_dir, store=str(tmp_path))
-    accepted, quarantined = stored.accepted.read(), stored.quarantine.read()
+    accepted, quarantined = stored.accepted(), stored.quarantined()
     both = accepted.drop("supply_month").union(quarantined.drop("verdict"))
     assert_same_rows(both, Tables.from_parquet(spark, messy_dir).retail_ledger)
-    assert "2024-03-01" in stored.accepted.partitions()
+    assert "2024-03-01" in stored.table.partitions()
 
     assert audits.ledger_validated_load(spark, empty_dir, store=str(tmp_path)).count() == 0
