@@ -32,18 +32,28 @@ def _allocated_pages(column: str) -> Column:
     return _with_repeats(F.col(column) * F.col("manifest_share"))
 
 
-def _per_issue(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return lines.groupBy(*keys, "item_id").agg(
+def additive_measures() -> list[Column]:
+    """Sums over reported lines, which can be summed further."""
+    return [
         _with_repeats(F.col("manifest_share")).alias("manifests"),
         _with_repeats(F.col("shipment_share")).alias("shipments"),
         _with_repeats(F.col("sack_share")).alias("sacks"),
         *(_with_repeats(F.col(name)).alias(name) for name in [*PICK_MEASURES, "line_sleeve_kg"]),
         _allocated_pages("total_pages").alias("paper_pages"),
         F.sum("checked_qty").alias("checked_qty"),
-    )
+    ]
+
+
+def pages_per_form() -> list[Column]:
+    return [_allocated_pages(column).alias(column) for column in PAGE_COLUMNS]
+
+
+def _per_issue(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lines.groupBy(*keys, "item_id").agg(*additive_measures())
 
 
-def _measures(rules: DispatchRules) -> list[Column]:
+def final_measures(rules: DispatchRules) -> list[Column]:
+    """The thirteen measures from `additive_measures` that were taken per issue."""
     plain = ["manifests", "checked_qty", "shipments", "sacks", *PICK_MEASURES]
     return [
         *(F.sum(name).alias(name) for name in plain),
@@ -57,7 +67,7 @@ def summarise(
     lines: DataFrame, keys: Sequence[str], rules: DispatchRules = DispatchRules()
 ) -> DataFrame:
     """The thirteen measures of reported lines, by any of their columns."""
-    return _per_issue(lines, keys).groupBy(*keys).agg(*_measures(rules))
+    return _per_issue(lines, keys).groupBy(*keys).agg(*final_measures(rules))
 
 
 def show_sort_type(report: DataFrame) -> DataFrame:
@@ -67,7 +77,7 @@ def show_sort_type(report: DataFrame) -> DataFrame:
 
 def pages_by_form(lines: DataFrame) -> DataFrame:
     """The pages of each form that fall to each segment."""
-    return lines.groupBy(*SEGMENT).agg(*(_allocated_pages(c).alias(c) for c in PAGE_COLUMNS))
+    return lines.groupBy(*SEGMENT).agg(*pages_per_form())
 
 
 def by_shipment(dispatch: Dispatch, run_date: date) -> DataFrame:
@@ -86,7 +96,7 @@ def branch_rollup(lines: DataFrame, rules: DispatchRules = DispatchRules()) -> D
     totals = (
         _per_issue(lines, ["org_id", "product"])
         .cube("org_id", "product")
-        .agg(levels[F.grouping_id().cast("int")].alias("level"), *_measures(rules))
+        .agg(levels[F.grouping_id().cast("int")].alias("level"), *final_measures(rules))
     )
     return totals.select("level", *(name for name in totals.columns if name != "level"))
 
@@ -117,5 +127,5 @@ def threshold_sweep(
         _per_issue(lines.withColumnRenamed("product", "labels"), ["labels"])
         .select("*", F.inline(F.array(*relabelled)))
         .groupBy("leaflet_max_g", "large_run_min", "product")
-        .agg(*_measures(dispatch.rules))
+        .agg(*final_measures(dispatch.rules))
     )

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.functions.text import name_key
 from kioskflow.operators.dispatch.backfill import backfill, monthly_table
+from kioskflow.operators.dispatch.cube import LEVELS, WorkloadCube
+from kioskflow.operators.dispatch.labour import daily_hours
 from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.operators.dispatch.workload import (
     SEGMENT,
@@ -152,6 +154,49 @@ def workload_threshold_sweep(
     return threshold_sweep(_dispatch(spark, data_dir, period), run_date, leaflet_limits, run_limits)
 
 
+def workload_labour_hours(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    leaflet_max_g: float = DispatchRules.leaflet_max_g,
+    large_run_min: float = DispatchRules.large_run_min,
+    begin: datetime = PERIOD.begin,
+    end: datetime = PERIOD.end,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Turn the workload into staff hours per segment and day, under the norms then in force.
+
+    One row per day, sort type, product and sort mode. The days add up to `dispatch_workload`.
+    """
+    dispatch = _dispatch(spark, data_dir, Period(begin, end), leaflet_max_g, large_run_min)
+    lines = dispatch.reported_lines(run_date)
+    return daily_hours(lines, dispatch.tables.labour_norms, ["sort_type", "product"])
+
+
+def workload_cube_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    begin: datetime = PERIOD.begin,
+    end: datetime = PERIOD.end,
+    run_date: date = RUN_DATE,
+    refresh: bool = True,
+    leaflet_limits: Sequence[int] = (30, 80),
+    run_limits: Sequence[int] = (200, 2000),
+    levels: Sequence[str] = tuple(LEVELS),
+    store: str | None = None,
+) -> DataFrame:
+    """Store a period's work once, and answer the report and its drill-downs under any limits.
+
+    One row per request, level and group. The limits are taken in pairs, one request each. Without
+    `refresh`, the answer comes from what the store has and no input table is read.
+    """
+    cube = WorkloadCube(spark, store or new_folder(spark, "workload-cube"), Period(begin, end))
+    if refresh:
+        cube.store(open_tables(spark, data_dir), run_date)
+    return cube.answer(list(zip(leaflet_limits, run_limits, strict=True)), levels)
+
+
 def monthly_workload_backfill(
     spark: SparkSession,
     data_dir: str,

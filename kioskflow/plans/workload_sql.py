@@ -25,14 +25,17 @@ DISPATCH_WORKLOAD = on_dispatch(_BY_SEGMENT)
 
 WORKLOAD_SUMMED_CHECKS = on_dispatch(_BY_SEGMENT, summed_checks=True)
 
-PAPER_BY_FORM = on_dispatch(f"""
-SELECT {_SHOWN_SORT_TYPE}, product, sort_mode,
+_PAGES = """
     sum(manifest_share * coalesce(annex_pages, 0)) AS annex_pages,
     sum(manifest_share * coalesce(general_pages, 0)) AS general_pages,
     sum(manifest_share * coalesce(unload_list_pages, 0)) AS unload_list_pages,
     sum(manifest_share * coalesce(route_list_pages, 0)) AS route_list_pages,
     sum(manifest_share * coalesce(trip_sheet_pages, 0)) AS trip_sheet_pages,
     sum(manifest_share * coalesce(register_pages, 0)) AS register_pages
+"""
+
+PAPER_BY_FORM = on_dispatch(f"""
+SELECT {_SHOWN_SORT_TYPE}, product, sort_mode, {_PAGES}
 FROM reported r LEFT JOIN paperwork USING (manifest_id)
 GROUP BY r.sort_type, product, sort_mode
 """)
@@ -72,6 +75,55 @@ WORKLOAD_THRESHOLD_SWEEP = " UNION ALL ".join(
     for run in (100, 1000, 10000)
 )
 
+
+def labour_hours(keys: str, condition: str = "true") -> str:
+    """The hours of the reported lines that meet `condition`, per day, `keys` and sort mode."""
+    return on_dispatch(f"""
+, daily AS (
+    SELECT sent_ts::DATE AS sent_date, {keys}, sort_mode, sum(manifest_share) AS manifests,
+        sum(shipment_share) AS shipments, sum(sack_share) AS sacks,
+        sum(pack_picks)::BIGINT AS pack_picks, sum(loose_picks)::BIGINT AS loose_picks,
+        sum(total_pages * manifest_share) AS paper_pages
+    FROM reported JOIN shipments USING (shipment_id) JOIN issues USING (item_id)
+    WHERE {condition}
+    GROUP BY ALL
+)
+SELECT d.*, norm_id, CASE WHEN norm_id IS NOT NULL THEN list_sum([
+        0, d.manifests * manifest_min, d.shipments * shipment_min, sacks * sack_min,
+        pack_picks * pack_pick_min, loose_picks * loose_pick_min, paper_pages * page_min
+    ]) / 60 END AS hours
+FROM daily d LEFT JOIN LATERAL (
+    FROM labour_norms n
+    WHERE upper(rtrim(n.sort_mode, ' ')) = upper(d.sort_mode) AND valid_from <= sent_date
+    ORDER BY valid_from DESC, norm_id DESC LIMIT 1
+) ON true
+""")
+
+
+LABOUR_HOURS = labour_hours("sort_type, product")
+
+_ALL_LEVELS = f"""
+SELECT
+    CASE 0 WHEN grouping(pickup) THEN 'suffix_pickup' WHEN grouping(org_id) THEN 'branch'
+        WHEN grouping(shipment_id) THEN 'shipment' ELSE 'summary' END AS level,
+    sort_type, product, sort_mode, suffix_key, pickup, org_id, shipment_id, {_MEASURES}, {_PAGES}
+FROM (
+    SELECT r.*, upper(rtrim(suffix, ' ')) AS suffix_key, org_id,
+        p.* EXCLUDE (manifest_id, total_pages)
+    FROM reported r LEFT JOIN paperwork p ON p.manifest_id = r.manifest_id
+    JOIN shipments USING (shipment_id) LEFT JOIN destinations USING (destination_id)
+)
+GROUP BY sort_type, product, sort_mode,
+    GROUPING SETS ((), (suffix_key, pickup), (org_id), (shipment_id))
+"""
+
+WORKLOAD_AT_ALL_LEVELS = " UNION ALL ".join(
+    f"SELECT {leaflet} AS leaflet_max_g, {run} AS large_run_min, * FROM ("
+    + on_dispatch(_ALL_LEVELS, leaflet_max_g=leaflet, large_run_min=run)
+    + ")"
+    for leaflet, run in ((30, 200), (80, 2000))
+)
+
 _MONTH_STARTS = [f"2024-{month:02}-01" for month in range(1, 13)] + ["2025-01-01"]
 
 MONTHLY_WORKLOAD = " UNION ALL ".join(

@@ -1,8 +1,9 @@
-"""The declared schemas of the twelve input tables.
+"""The declared schemas of the input tables.
 
 A *family* is a title and an *item* is one issue of it. The first column of `families`, `issues`,
-`outlets`, `manifests`, `routes`, `destinations`, `shipments` and `weight_checks` is a unique key.
-Nothing else is assumed: other columns may be null, rows may repeat and ids may point nowhere.
+`outlets`, `manifests`, `routes`, `destinations`, `shipments`, `weight_checks`, `labour_norms` and
+`issue_costs` is a unique key. Nothing else is assumed: other columns may be null, rows may repeat
+and ids may point nowhere.
 """
 
 from pyspark.sql.types import (
@@ -87,6 +88,18 @@ SCHEMAS = {
     "weight_checks": record(
         check_line_id=ID, check_id=ID, sack_id=ID, checked_ts=TIME, item_id=ID, qty=INT
     ),
+    "labour_norms": record(
+        norm_id=ID,
+        sort_mode=TEXT,
+        valid_from=TIME,
+        manifest_min=REAL,
+        shipment_min=REAL,
+        sack_min=REAL,
+        pack_pick_min=REAL,
+        loose_pick_min=REAL,
+        page_min=REAL,
+    ),
+    "issue_costs": record(item_id=ID, unit_cost=REAL, return_credit=REAL),
 }
 
 # Spark can't skip Parquet row groups by a time without a zone. A table may therefore be partitioned

@@ -25,6 +25,8 @@ class Tables:
     shipments: DataFrame
     sack_lines: DataFrame
     weight_checks: DataFrame
+    labour_norms: DataFrame
+    issue_costs: DataFrame
 
     # Each title's `price` per region, where it is kept apart and need not be sought in the ledger.
     prices: DataFrame | None = None

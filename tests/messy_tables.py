@@ -12,6 +12,7 @@ LARGEST_INT = 2**31 - 1
 
 NAMES = ["Вестник", "вестник  ", "ВЕСТНИК", " Вестник", "Hub", "hub ", "Ёж", "", "z" * 300]
 NUMBERS = ["1", "2/L", "3/l ", "4/В", "5/в", "6/B", "В7", "8/123456789В", "9/2/L", "/", "10/Д", ""]
+MODES = ["линия", "ЛИНИЯ  ", " линия", "ручная", "Ручная", "ночная"]
 FORM_LISTS = [[], [1, 2, 3, 4, 5, 7], [2, 2, 7, 7, 7, None], [4, 4, 3, 6], [5]]
 
 _BOUNDS = [datetime(2024, month, day) for month in range(1, 13) for day in (1, 15)]
@@ -84,4 +85,6 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         ),
         "sack_lines": under(sacks, repeating(2500, range(410), [*items, 88], copies)),
         "weight_checks": [(line, *row) for line, row in enumerate(under(range(4), checks))],
+        "labour_norms": keyed(range(25), MODES, TIMES[20:40], *[[0, 0.5, 2, 7.25]] * 6),
+        "issue_costs": keyed([*items[2:], 88], [0, 8, 20.5, 200], [0, 3, 8, 25]),
     }
