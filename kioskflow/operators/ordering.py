@@ -5,7 +5,7 @@ about equal size along the sort order, so that a large group spans many slices.
 runs within each slice, and a group's totals from its earlier slices are added on.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,13 +37,10 @@ def running_totals(
     if not split:
         return rows.withColumns({name: so_far(group) for name, group in groups.items()})
 
-    # Slice bounds come from a sample, so they are pinned before two branches depend on them.
-    sliced = materialize(
-        rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _sliced(rows, order)
     result = sliced.withColumns({name: so_far(group, "_slice") for name, group in groups.items()})
     for name, group in groups.items():
-        carried = _carried_over(sliced, group, value)
+        carried = _carried_over(sliced, group, F.sum, {"_carried": value})
         result = (
             lookup(result, carried, ["_slice", *group], match_nulls=True)
             .withColumn(name, F.col(name) + or_zero("_carried"))
@@ -59,7 +56,30 @@ def row_numbers(
     return running_totals(rows, order, F.lit(1), groups)
 
 
-def _carried_over(sliced: DataFrame, group: Sequence[str], value: Column) -> DataFrame:
+def running_maxima(
+    rows: DataFrame, group: Sequence[str], along: str, columns: Sequence[str]
+) -> DataFrame:
+    """Replace each of `columns` by its greatest value so far in the group. `along` has no ties."""
+    sliced = _sliced(rows, [*group, along])
+    so_far = Window.partitionBy("_slice", *group).orderBy(along)
+    within = sliced.withColumns({name: F.max(name).over(so_far) for name in columns})
+    earlier = {f"_carried_{name}": F.col(name) for name in columns}
+    carried = _carried_over(sliced, group, F.max, earlier)
+    return (
+        lookup(within, carried, ["_slice", *group], match_nulls=True)
+        .withColumns({name: F.greatest(name, f"_carried_{name}") for name in columns})
+        .drop("_slice", *earlier)
+    )
+
+
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # Slice bounds come from a sample, so they are pinned before two branches depend on them.
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _carried_over(
+    sliced: DataFrame, group: Sequence[str], combine: Callable, values: Mapping[str, Column]
+) -> DataFrame:
     """What a group brings into a slice from earlier ones.
 
     Only the first group of a slice can have begun before it. The result thus has at most one row
@@ -70,7 +90,7 @@ def _carried_over(sliced: DataFrame, group: Sequence[str], value: Column) -> Dat
     )
     return F.broadcast(
         sliced.groupBy("_slice", *group)
-        .agg(F.sum(value).alias("_total"))
-        .select("_slice", *group, F.sum("_total").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(*(combine(value).alias(name) for name, value in values.items()))
+        .withColumns({name: combine(name).over(earlier) for name in values})
+        .dropna(how="all", subset=list(values))
     )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kioskflow.operators.retail import sell_through
 from kioskflow.operators.retail.deliveries import complete_deliveries
 from kioskflow.operators.retail.delivery_table import delivery_table, merge_ledger
+from kioskflow.operators.retail.missed_issues import missed_issues
 from kioskflow.operators.retail.outlet_classes import revenue_classes
+from kioskflow.operators.retail.profitability import title_profits
 from kioskflow.periods import Period
-from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD
+from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD, RUN_DATE
 from kioskflow.plans.inputs import open_tables
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.workspace import new_folder
@@ -64,6 +66,25 @@ def outlet_revenue_classes(
     return revenue_classes(_ledger(spark, data_dir), period, a_pct, b_pct)
 
 
+def title_profitability(
+    spark: SparkSession, data_dir: str, *, period: Period = PERIOD, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Set each title's retail profit, after purchases and returns, against its warehouse hours.
+
+    One row per title that was supplied to outlets or dispatched for retail in the period.
+    """
+    return title_profits(open_tables(spark, data_dir), period, run_date)
+
+
+def missed_outlet_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the issues that skipped an outlet which carries the title, and so lower its next order.
+
+    One row per region, outlet, title and main issue missed between two that the outlet got.
+    """
+    tables = open_tables(spark, data_dir)
+    return missed_issues(complete_deliveries(tables.retail_ledger), tables.issues)
+
+
 def late_bookings_merge(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,7 @@
 """What the exact ledger jobs return under their default settings, as DuckDB SQL."""
 
+from kioskflow.plans.workload_sql import labour_hours
+
 COMPLETE_DELIVERIES = """
 SELECT region_id, outlet_id, family_id, item_id, supply_ts,
     sum(b.received)::DECIMAL(28,6) AS received, (-sum(sold_signed))::DECIMAL(28,6) AS sold,
@@ -74,3 +76,55 @@ SELECT region_id, outlet_id, revenue, so_far / total AS cumulative_share,
     END AS revenue_class
 FROM ranked
 """
+
+TITLE_PROFITABILITY = f"""
+WITH priced AS (
+    SELECT family_id, item_id, sum(received) AS received, -sum(sold_signed) AS sold,
+        max(retail_price) AS price
+    FROM retail_ledger
+    WHERE ready = 1 AND region_id IS NOT NULL AND outlet_id IS NOT NULL AND item_id IS NOT NULL
+        AND year(supply_ts) = 2024
+    GROUP BY region_id, outlet_id, family_id, item_id, supply_ts
+), money AS (
+    SELECT family_id, count(*) FILTER (known) AS valued, count(*) FILTER (NOT known) AS unvalued,
+        sum(sold * price) FILTER (known) AS revenue,
+        sum(received * unit_cost) FILTER (known) AS purchases,
+        sum(greatest(received - sold, 0) * return_credit) FILTER (known) AS credits
+    FROM (
+        SELECT *, received + sold + price + unit_cost + return_credit IS NOT NULL AS known
+        FROM priced LEFT JOIN issue_costs USING (item_id)
+    ) GROUP BY family_id
+), titles AS (
+    SELECT family_id, coalesce(COLUMNS(* EXCLUDE family_id), 0)
+    FROM money FULL JOIN (
+        SELECT family_id, sum(hours) AS hours
+        FROM ({labour_hours("family_id", "retail = 1")}) GROUP BY family_id
+    ) USING (family_id)
+    WHERE family_id IS NOT NULL
+)
+SELECT * EXCLUDE hours, revenue - purchases + credits AS profit, hours,
+    CASE WHEN hours > 0 THEN profit / hours END AS profit_per_hour
+FROM titles
+"""
+
+MISSED_OUTLET_ISSUES = f"""
+WITH got AS (
+    SELECT region_id, outlet_id, d.family_id, supply_ts,
+        coalesce(main_item_id, item_id) AS canonical_item_id
+    FROM ({COMPLETE_DELIVERIES}) d JOIN issues USING (item_id) WHERE received > 0
+), reached AS (
+    SELECT region_id, family_id, canonical_item_id, min(supply_ts) AS first_supply_ts,
+        count(DISTINCT outlet_id) AS outlets_supplied, list(DISTINCT outlet_id) AS supplied
+    FROM got GROUP BY ALL
+), paired AS (
+    SELECT *, list_contains(supplied, outlet_id) AS had,
+        sum(had::INT) OVER (pair ORDER BY first_supply_ts, canonical_item_id) AS so_far,
+        sum(had::INT) OVER pair AS in_all
+    FROM (SELECT DISTINCT region_id, outlet_id, family_id FROM got)
+    JOIN reached USING (region_id, family_id)
+    WINDOW pair AS (PARTITION BY region_id, outlet_id, family_id)
+)
+SELECT region_id, outlet_id, family_id, canonical_item_id, first_supply_ts, outlets_supplied,
+    count(*) OVER (PARTITION BY region_id, outlet_id, family_id, so_far) AS gap_issues
+FROM paired WHERE NOT had AND so_far BETWEEN 1 AND in_all - 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kioskflow.operators.dispatch import daily_sketches, hierarchies, loads, savings
 from kioskflow.operators.dispatch.co_packing import co_packed_titles
 from kioskflow.operators.dispatch.lines import Dispatch
+from kioskflow.operators.dispatch.lots import trace_lots
 from kioskflow.periods import Period
 from kioskflow.plans.defaults import PERIOD
 from kioskflow.plans.inputs import open_tables
@@ -50,6 +51,15 @@ def issue_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.stock_balance(open_tables(spark, data_dir))
 
 
+def receipt_lot_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace dispatched copies back to their receipts, first in, first out, with the days in stock.
+
+    One row per retail flag, main issue, receipt and shipment that share copies. A null shipment
+    stands for what is left, and a null receipt for what was sent beyond all receipts.
+    """
+    return trace_lots(open_tables(spark, data_dir))
+
+
 def co_packed_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which titles go into the same sacks, to place them side by side for picking.
 

@@ -82,6 +82,39 @@ FROM daily
 WINDOW so_far AS (PARTITION BY retail, canonical_item_id ORDER BY stock_date)
 """
 
+RECEIPT_LOT_TRACING = """
+WITH moved AS (
+    SELECT retail, coalesce(main_item_id, item_id) AS canonical_item_id, inbound, waybill,
+        min(moved_ts) AS moved_ts, sum(copies) AS copies
+    FROM (
+        SELECT retail, item_id, true AS inbound, receipt_id AS waybill, receipt_ts AS moved_ts,
+            coalesce(qty_received, 0)::BIGINT + coalesce(qty_error, 0) AS copies
+        FROM receipt_lines
+        UNION ALL
+        SELECT retail, item_id, false, shipment_id, sent_ts, qty
+        FROM sack_lines JOIN shipments USING (shipment_id)
+    ) m JOIN issues USING (item_id)
+    WHERE m.moved_ts IS NOT NULL
+    GROUP BY ALL HAVING sum(m.copies) > 0
+), ranges AS (
+    -- An endless last lot and draw take up what the other side has too much.
+    SELECT *, sum(copies) OVER (
+        PARTITION BY retail, canonical_item_id, inbound ORDER BY moved_ts NULLS LAST, waybill
+    ) AS upto
+    FROM (
+        FROM moved UNION
+        SELECT retail, canonical_item_id, unnest([true, false]), NULL, NULL, 1e18::BIGINT FROM moved
+    )
+)
+SELECT l.retail, l.canonical_item_id, l.waybill AS receipt_id, d.waybill AS shipment_id,
+    (least(l.upto, d.upto) - greatest(l.upto - l.copies, d.upto - d.copies))::BIGINT AS copies,
+    (d.moved_ts::DATE - l.moved_ts::DATE)::INT AS days_in_stock
+FROM ranges l JOIN ranges d
+    ON l.retail IS NOT DISTINCT FROM d.retail AND l.canonical_item_id = d.canonical_item_id
+WHERE l.inbound AND NOT d.inbound AND l.upto - l.copies < d.upto AND d.upto - d.copies < l.upto
+    AND coalesce(l.waybill, d.waybill) IS NOT NULL
+"""
+
 CO_PACKED_FAMILIES = """
 WITH titles AS (
     SELECT sack_id, family_id, count(*) OVER (PARTITION BY family_id) AS sacks
