@@ -66,6 +66,29 @@ def censored_poisson_rates(
     raise ArithmeticError("The demand rates did not converge")
 
 
+def poisson_stocks(rates: np.ndarray, covers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least stock that meets Poisson demand with probability `cover`, and its expected sales.
+
+    Demands further than nine standard deviations from the rate are too unlikely to show in a double.
+    Rates that need about equally many terms are worked out together.
+    """
+    stocks, sales = np.zeros((2, len(rates)))
+    reach = 9 * np.sqrt(rates) + 10
+    lowest = np.maximum(np.floor(rates - reach), 0)
+    widths = 2 ** np.ceil(np.log2(rates + reach - lowest)).astype(int) * ((rates > 0) & (covers > 0))
+    for width in np.unique(widths[widths > 0]):
+        alike = np.flatnonzero(widths == width)
+        for rows in np.array_split(alike, min(len(alike) * width // 2**20 + 1, len(alike))):
+            demands = lowest[rows, None] + np.arange(width)
+            logs = np.cumsum(np.log(rates[rows, None] / np.maximum(demands, 1)), axis=1)
+            at_most = np.cumsum(np.exp(logs - logs.max(axis=1, keepdims=True)), axis=1)
+            at_most = at_most / at_most[:, -1:]
+            too_few = at_most < covers[rows, None]
+            stocks[rows] = lowest[rows] + too_few.sum(axis=1)
+            sales[rows] = stocks[rows] - (at_most * too_few).sum(axis=1)
+    return stocks, sales
+
+
 def components(size: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """For each of `size` nodes, the lowest node that the given links connect it to."""
     lowest = np.arange(size)

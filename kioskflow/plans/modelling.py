@@ -8,6 +8,7 @@ from kioskflow.models.anomalies import implausible_bookings
 from kioskflow.models.censored import demand_rates
 from kioskflow.models.cold_start import cold_start_rates
 from kioskflow.models.factors import fitted_rates
+from kioskflow.models.margins import profitable_orders
 from kioskflow.models.outcomes import DeliveryOutcomes
 from kioskflow.models.segments import segment_outlets
 from kioskflow.models.trends import demand_trends
@@ -32,6 +33,14 @@ def censored_demand_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_rates(_deliveries(spark, data_dir))
 
 
+def margin_optimal_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size each outlet's order for the highest expected profit, given its demand and the terms.
+
+    One row per region, open outlet and title with a history, with its expected sales and profit.
+    """
+    return profitable_orders(open_tables(spark, data_dir))
+
+
 def family_demand_trends(
     spark: SparkSession, data_dir: str, *, origin: date = TREND_ORIGIN
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from kioskflow.models.anomalies import implausible_bookings
 from kioskflow.models.censored import demand_rates
 from kioskflow.models.cold_start import cold_start_rates
 from kioskflow.models.factors import fitted_rates
+from kioskflow.models.margins import profitable_orders
 from kioskflow.models.outcomes import DeliveryOutcomes
 from kioskflow.models.segments import segment_outlets
 from kioskflow.operators.retail.deliveries import DELIVERY, PAIR, complete_deliveries
@@ -96,6 +97,36 @@ def test_censored_rates_have_the_greatest_likelihood(spark):
     assert_same_rows(found.drop("region_id", "family_id"), expected, tolerance=1e-8)
 
 
+def most_profitable(rate, margin, loss):
+    """The best order by trying every one, with its expected sales and profit."""
+    demands = np.arange(int(rate + 20 * rate**0.5) + 50)
+    chances = np.exp([n * math.log(rate) - rate - math.lgamma(n + 1) for n in demands])
+    sales = np.array([chances @ np.minimum(demands, order) for order in demands])
+    profits = margin * sales - loss * (demands - sales)
+    return int(profits.argmax()), float(sales[profits.argmax()]), float(profits.max())
+
+
+def test_orders_bring_the_highest_expected_profit(spark):
+    rates = {1: 1, 2: 7, 3: 60, 4: 3000}
+    ledger = [row for outlet, rate in rates.items() for row in bookings(outlet, 1, [(10**4, rate)])]
+    ledger += bookings(5, 1, [(9, 0)]) + bookings(6, 1, [(9, 9)]) + bookings(7, 1, [(9, 3)])
+    ledger += [row for family in (2, 3, 4) for row in bookings(1, family, [(9, 3)])]
+    tables = tables_of(
+        spark,
+        retail_ledger=ledger,
+        outlets=[(7, "locked", 1)],
+        issues=[(1, None, 1), (2, None, 1), (3, None, 1), (4, None, 2), (5, None, 3)],
+        issue_costs=[(1, 45, 0), (2, 30, 25), (3, 10, None), (4, 50, 0), (5, 30, 30)],
+    )
+
+    found = profitable_orders(tables).drop("region_id", "demand_rate", "margin", "return_loss")
+
+    nothing, unknown = (0, 0.0, 0.0), (None, None, None)
+    expected = [(outlet, 1, *most_profitable(rate, 20, 5)) for outlet, rate in rates.items()]
+    expected += [(5, 1, *nothing), (6, 1, *unknown), (1, 2, *nothing), (1, 3, *unknown), (1, 4, *unknown)]
+    assert_same_rows(found, expected)
+
+
 def rescaled(grid):
     """One region's fitted rates, by rescaling rows and columns of a dense table many times."""
     rates = grid.pivot(index="outlet_id", columns="family_id", values="outlet_rate")
