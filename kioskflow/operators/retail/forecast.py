@@ -44,6 +44,13 @@ REPORT_COLUMNS = (
     "max_families",
 )
 
+RANKED_SCHEMA = """
+    region_id bigint, row_no bigint, outlet_rank bigint, zone int, outlet_name string,
+    family_name string, price double, received double, sold double, issues_at_outlet double,
+    planned_issues bigint, score double, raw_order double, order_qty bigint, outlet_id bigint,
+    family_id bigint, max_families int
+"""
+
 
 def _by_zone(own: Column, regional: Column) -> Column:
     """A pair's own figure, or its region's on a cold start. A null own figure stays null."""

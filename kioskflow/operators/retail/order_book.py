@@ -7,19 +7,14 @@ from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import or_zero
 from kioskflow.operators.retail.deliveries import PAIR
-from kioskflow.operators.retail.forecast import Forecast
+from kioskflow.operators.retail.forecast import RANKED_SCHEMA, Forecast
 from kioskflow.operators.retail.purchasing import placed
 from kioskflow.periods import history_window
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
 
-FORECAST_SCHEMA = """
-    region_id bigint, row_no bigint, outlet_rank bigint, zone int, outlet_name string,
-    family_name string, price double, received double, sold double, issues_at_outlet double,
-    planned_issues bigint, score double, raw_order double, order_qty bigint, outlet_id bigint,
-    family_id bigint, max_families int, shift int
-"""
+FORECAST_SCHEMA = f"{RANKED_SCHEMA}, shift int"
 
 BOOK_SCHEMA = """
     region_id bigint, outlet_id bigint, family_id bigint, previous_qty bigint, order_qty bigint,

@@ -7,7 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.operators.retail import diagnostics, evaluation, order_book, purchasing
+from kioskflow.operators.retail.deliveries import complete_deliveries
 from kioskflow.operators.retail.forecast import Forecast
+from kioskflow.operators.retail.releases import Releases
 from kioskflow.periods import add_months, history_window
 from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RUN_DATE, TESTED_RUN_DATE
 from kioskflow.plans.inputs import open_tables
@@ -75,6 +77,25 @@ def order_book_merge(
     return book.read()
 
 
+def released_order_compliance(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dates: Sequence[date] = YEAR_OF_RUNS[:6],
+    store: str | None = None,
+) -> DataFrame:
+    """Keep each forecast as a dated release, and hold what outlets received against the one in force.
+
+    One row per stored release, region and title with a supply. The `run_dates` are released anew,
+    each from the bookings entered before it; other releases in the store stay as they are.
+    """
+    tables = open_tables(spark, data_dir)
+    releases = Releases(spark, store or new_folder(spark, "releases"))
+    if run_dates:
+        releases.release(tables, run_dates)
+    return releases.compliance(complete_deliveries(tables.retail_ledger))
+
+
 def forecast_shift_sweep(
     spark: SparkSession,
     data_dir: str,

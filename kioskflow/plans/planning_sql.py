@@ -1,6 +1,7 @@
 """What the planning jobs return under their default settings, as DuckDB SQL."""
 
 from kioskflow.plans.forecast_sql import FAMILY_PRICES, on_forecast
+from kioskflow.plans.sales_sql import COMPLETE_DELIVERIES
 
 _PLACED = "FROM forecast WHERE order_qty > 0"
 
@@ -174,3 +175,34 @@ WHERE ready = 1 AND supply_ts >= '2024-09-15' AND supply_ts < '2024-12-15'
     AND sold_signed < 0 AND retail_price > 0
 GROUP BY region_id, family_id, price
 """
+
+_RELEASE_MONTHS = [f"2024-{month:02}" for month in range(4, 13)] + ["2025-01"]
+
+_RELEASED_ORDERS = " UNION ALL ".join(
+    f"""(
+    WITH retail_ledger AS (
+        FROM main.retail_ledger WHERE booked_ts IS NULL OR booked_ts < '{run_month}-20'
+    )
+    SELECT DATE '{run_month}-20' AS run_date, region_id, outlet_id, family_id, order_qty
+    FROM ({on_forecast("FROM forecast", f"{window_month}-15")})
+    )"""
+    for window_month, run_month in zip(_RELEASE_MONTHS, _RELEASE_MONTHS[4:])
+)
+
+RELEASED_ORDER_COMPLIANCE = f"""
+WITH supplies AS (
+    SELECT least(date_trunc('month', supply_ts - INTERVAL 19 DAY)::DATE + 19, DATE '2025-01-20')
+        AS run_date, region_id, outlet_id, family_id, item_id, sum(received) AS copies
+    FROM ({COMPLETE_DELIVERIES}) WHERE received > 0 AND supply_ts >= '2024-08-20'
+    GROUP BY ALL
+)
+SELECT run_date, region_id, family_id, count(*) FILTER (wanted = 0) AS unordered,
+    count(*) FILTER (copies < wanted) AS below_order, count(*) FILTER (copies = wanted) AS at_order,
+    count(*) FILTER (copies > wanted AND wanted > 0) AS above_order,
+    sum(wanted)::BIGINT AS ordered, sum(copies)::DECIMAL(28,6) AS received
+FROM (
+    SELECT *, greatest(order_qty, 0) AS wanted
+    FROM supplies LEFT JOIN ({_RELEASED_ORDERS}) USING (run_date, region_id, outlet_id, family_id)
+)
+GROUP BY ALL
+"""

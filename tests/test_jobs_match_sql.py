@@ -35,6 +35,7 @@ STATEMENTS = {
     "order_packing_plan": planning_sql.ORDER_PACKING_PLAN,
     "short_supply_allocation": planning_sql.SHORT_SUPPLY_ALLOCATION,
     "order_book_merge": planning_sql.ORDER_BOOK_MERGE,
+    "released_order_compliance": planning_sql.RELEASED_ORDER_COMPLIANCE,
     "forecast_shift_sweep": planning_sql.FORECAST_SHIFT_SWEEP,
     "forecast_backtest": planning_sql.FORECAST_BACKTEST,
     "forecast_constant_sweep": planning_sql.FORECAST_CONSTANT_SWEEP,
@@ -45,6 +46,8 @@ STATEMENTS = {
     "monthly_sell_through": sales_sql.MONTHLY_SELL_THROUGH,
     "sellout_streaks": sales_sql.SELLOUT_STREAKS,
     "outlet_revenue_classes": sales_sql.OUTLET_REVENUE_CLASSES,
+    "title_profitability": sales_sql.TITLE_PROFITABILITY,
+    "missed_outlet_issues": sales_sql.MISSED_OUTLET_ISSUES,
     "late_bookings_merge": sales_sql.COMPLETE_DELIVERIES,
     "issue_classes": dispatch_sql.ISSUE_CLASSES,
     "shipment_routing": dispatch_sql.SHIPMENT_ROUTING,
@@ -63,11 +66,14 @@ STATEMENTS = {
     "workload_by_shipment": workload_sql.WORKLOAD_BY_SHIPMENT,
     "branch_workload_rollup": workload_sql.BRANCH_WORKLOAD_ROLLUP,
     "workload_threshold_sweep": workload_sql.WORKLOAD_THRESHOLD_SWEEP,
+    "workload_labour_hours": workload_sql.LABOUR_HOURS,
+    "workload_cube_store": workload_sql.WORKLOAD_AT_ALL_LEVELS,
     "monthly_workload_backfill": workload_sql.MONTHLY_WORKLOAD,
     "unload_point_loads": warehouse_sql.UNLOAD_POINT_LOADS,
     "unload_chain_terminals": warehouse_sql.UNLOAD_CHAIN_TERMINALS,
     "issue_root_resolution": warehouse_sql.ISSUE_ROOT_RESOLUTION,
     "issue_stock_balance": warehouse_sql.ISSUE_STOCK_BALANCE,
+    "receipt_lot_tracing": warehouse_sql.RECEIPT_LOT_TRACING,
     "co_packed_families": warehouse_sql.CO_PACKED_FAMILIES,
     "pack_size_options": warehouse_sql.PACK_SIZE_OPTIONS,
     "shipment_consolidation": warehouse_sql.SHIPMENT_CONSOLIDATION,
@@ -106,6 +112,7 @@ def test_job_matches_its_statement(spark, data_dir, name):
         "sellout_streaks",
         "dispatch_line_facts",
         "monthly_workload_backfill",
+        "receipt_lot_tracing",
         "dispatch_line_reconciliation",
         "weight_check_discrepancies",
         "stream_check_matching",

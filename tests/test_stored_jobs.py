@@ -1,6 +1,7 @@
 """Jobs that keep a table can be stopped, repeated and partly redone."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from kioskflow.operators.dispatch.backfill import backfill, monthly_table
 from kioskflow.operators.quality.ledger_load import ValidatedLedger
 from kioskflow.operators.retail import order_book
 from kioskflow.operators.retail.delivery_table import delivery_table, merge_ledger
+from kioskflow.operators.retail.releases import Releases
 from kioskflow.plans import (
     audits,
     forecast,
@@ -22,7 +24,7 @@ from kioskflow.plans import (
 )
 from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD_MONTHS, PREVIOUS_RUN_DATE, RUN_DATE
 from kioskflow.sources.tables import Tables
-from tests.support import add_file, assert_same_rows, frame, rows_of, run_sql, stop_at_commit
+from tests.support import add_file, assert_same_rows, frame, rows_of, run_sql, stop_at_commit, tables_of
 
 
 def test_region_refresh_touches_one_region_and_can_empty_it(spark, messy_dir, tmp_path):
@@ -121,6 +123,38 @@ def test_sketches_answer_without_the_inputs_and_redo_single_days(
     assert_same_rows(daily(messy_dir, redo=[day]), built)
 
 
+def test_releases_last_and_are_replaced_one_by_one(spark, tmp_path):
+    def tables(*ledger):
+        return tables_of(spark, families=[(1, "Mag")], outlets=[(1, "A")], retail_ledger=ledger)
+
+    writer, reader = (Releases(session, str(tmp_path)) for session in (spark, spark.newSession()))
+    booked = tables(booking("2024-10-01", 10, 4), booking("2024-12-20", 0, 3))
+    writer.release(booked, [PREVIOUS_RUN_DATE])
+    with stop_at_commit(1), pytest.raises(InterruptedError):
+        writer.release(booked, [RUN_DATE])
+    assert rows_of(reader.read(), "run_date", "sold") == [(PREVIOUS_RUN_DATE, 4)]
+
+    writer.release(booked, [RUN_DATE])
+    writer.release(tables(), [PREVIOUS_RUN_DATE])
+
+    assert rows_of(reader.read(), "run_date", "sold") == [(RUN_DATE, 7)]
+    assert rows_of(reader.read(PREVIOUS_RUN_DATE)) == []
+    assert reader.run_dates() == [PREVIOUS_RUN_DATE, RUN_DATE]
+
+
+def test_cube_answers_other_limits_without_the_inputs_until_it_is_replaced(
+    spark, messy_dir, empty_dir, tmp_path
+):
+    job = partial(workload.workload_cube_store, spark, store=str(tmp_path))
+    job(messy_dir)
+
+    summary = job("nowhere", refresh=False, leaflet_limits=[50], run_limits=[1000], levels=["summary"])
+
+    expected = run_sql(messy_dir, workload_sql.DISPATCH_WORKLOAD)
+    assert_same_rows(summary.fillna(0, "sort_type").select(*expected.schema.names), expected)
+    assert job(empty_dir).count() == 0
+
+
 def test_backfill_resumes_and_redoes_single_months(spark, messy_dir, empty_dir, tmp_path):
     table, tables = monthly_table(spark, str(tmp_path)), Tables.from_parquet(spark, messy_dir)
     expected = rows_of(run_sql(messy_dir, workload_sql.MONTHLY_WORKLOAD))
