@@ -11,13 +11,25 @@ from kioskflow.plans import (
     forecast,
     modelling,
     planning,
+    reports,
     sales,
     streams,
     warehouse,
     workload,
 )
 
-AREAS = (forecast, planning, sales, modelling, dispatch, workload, warehouse, audits, streams)
+AREAS = (
+    forecast,
+    planning,
+    sales,
+    modelling,
+    dispatch,
+    workload,
+    warehouse,
+    audits,
+    reports,
+    streams,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -1,31 +1,4 @@
-"""Building the input tables from an operational database, where headers and links are kept apart.
-
-The source tables and the columns that are read of them:
-
-    item_family        family_id, short_name
-    item               item_id, main_item_id, family_id, weight_g, pack_size
-    outlet             outlet_id, name, locked, max_families
-    sales              the columns of `retail_ledger`; booked_ts may be absent
-    contract           contract_id, retail
-    contract_annex     annex_id, contract_id
-    contract_position  position_id, annex_id
-    planned_supply     position_id, item_id, supply_ts
-    receipt            receipt_id, retail, receipt_ts, receipt_type
-    receipt_line       receipt_id, item_id, qty_received, qty_error, weight_g
-    channel            channel_id, channel_type
-    channel_form       channel_type, form_id
-    manifest           manifest_id, channel_id
-    trip               trip_id
-    route              route_id, name, air_unload_id, rail_unload_id, wagon
-    destination        destination_id, name, route_id, org_id
-    retail_sort_rule   org_id, sort_type, valid_until
-    shipment           shipment_id, manifest_id, channel_id, destination_id, trip_id, retail,
-                       sent_ts, number
-    sack               sack_id, shipment_id
-    sack_line          sack_id, item_id, qty
-    weight_check       check_id, sack_id, checked_ts
-    weight_check_line  check_line_id, check_id, item_id, qty
-"""
+"""Building the input tables from an operational database that keeps headers and links apart."""
 
 from collections.abc import Callable
 
@@ -33,19 +6,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.operators.joins import lookup
-from kioskflow.sources.schemas import SCHEMAS
+from kioskflow.sources.schemas import ID, INT, REAL, SCHEMAS, TEXT, TIME, SchemaError, record
 from kioskflow.sources.tables import Tables
 
+# The source tables, with the columns that they must have. `sales` may also have `booked_ts`.
+SOURCE_SCHEMAS = {
+    "item_family": record(family_id=ID, short_name=TEXT),
+    "item": SCHEMAS["issues"],
+    "outlet": record(outlet_id=ID, name=TEXT, locked=INT, max_families=INT),
+    "sales": SCHEMAS["retail_ledger"][:-1],
+    "contract": record(contract_id=ID, retail=INT),
+    "contract_annex": record(annex_id=ID, contract_id=ID),
+    "contract_position": record(position_id=ID, annex_id=ID),
+    "planned_supply": record(position_id=ID, item_id=ID, supply_ts=TIME),
+    "receipt": record(receipt_id=ID, retail=INT, receipt_ts=TIME, receipt_type=INT),
+    "receipt_line": record(receipt_id=ID, item_id=ID, qty_received=INT, qty_error=INT, weight_g=REAL),
+    "channel": record(channel_id=ID, channel_type=INT),
+    "channel_form": record(channel_type=INT, form_id=INT),
+    "manifest": record(manifest_id=ID, channel_id=ID),
+    "trip": record(trip_id=ID),
+    "route": record(route_id=ID, name=TEXT, air_unload_id=ID, rail_unload_id=ID, wagon=TEXT),
+    "destination": record(destination_id=ID, name=TEXT, route_id=ID, org_id=ID),
+    "retail_sort_rule": record(org_id=ID, sort_type=INT, valid_until=TIME),
+    "shipment": record(
+        shipment_id=ID,
+        manifest_id=ID,
+        channel_id=ID,
+        destination_id=ID,
+        trip_id=ID,
+        retail=INT,
+        sent_ts=TIME,
+        number=TEXT,
+    ),
+    "sack": record(sack_id=ID, shipment_id=ID),
+    "sack_line": record(sack_id=ID, item_id=ID, qty=INT),
+    "weight_check": record(check_id=ID, sack_id=ID, checked_ts=TIME),
+    "weight_check_line": record(check_line_id=ID, check_id=ID, item_id=ID, qty=INT),
+}
+
 
 def from_normalised(load: Callable[[str], DataFrame]) -> Tables:
     """The input tables over source tables that `load` returns by name, for instance over JDBC.
 
-    Columns are cast to the declared types, so ids may be decimals and flags may be booleans.
+    Columns are cast to the declared types, so ids may be decimals and flags may be booleans. A
+    missing column is an error. Labour norms and issue costs are loaded under their own names.
     """
     source = _Source(load)
 
     def conformed(name: str) -> DataFrame:
-        rows = getattr(source, name)()
+        rows = getattr(source, name)() if hasattr(source, name) else load(name)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]))
 
     return Tables(conformed)
@@ -55,7 +64,7 @@ class _Source:
     """One method for each input table."""
 
     def __init__(self, load: Callable[[str], DataFrame]) -> None:
-        self._load = load
+        self._unchecked = load
 
     def families(self) -> DataFrame:
         return self._load("item_family").withColumnRenamed("short_name", "family_name")
@@ -117,11 +126,20 @@ class _Source:
         header = ("check_id", "sack_id", "checked_ts")
         return self._joined(self._load("weight_check_line"), "weight_check", *header, how="inner")
 
+    def _load(self, table: str) -> DataFrame:
+        rows, declared = self._unchecked(table), SOURCE_SCHEMAS[table]
+        present = {name.lower() for name in rows.columns}
+        if missing := [name for name in declared.names if name not in present]:
+            raise SchemaError(f"{table}: {'; '.join(f'{name} is missing' for name in missing)}")
+        typed = (F.col(field.name).cast(field.dataType).alias(field.name) for field in declared)
+        return rows.select(*typed, *({"booked_ts"} & present))
+
     def _joined(
         self, rows: DataFrame, table: str, key: str, *columns: str, how: str = "left"
     ) -> DataFrame:
-        return lookup(rows, self._load(table).select(key, *columns), key, how)
+        return lookup(rows, self._load(table).select(key, *columns), key, how, hot_in=rows.select(key))
 
     def _null_unless_known(self, rows: DataFrame, table: str, key: str) -> DataFrame:
-        known = self._load(table).select(key, F.col(key).alias("known_id"))
-        return lookup(rows, known, key).withColumn(key, F.col("known_id")).drop("known_id")
+        known = self._load(table).select(key, F.col(key).alias("known"))
+        found = lookup(rows, known, key, hot_in=rows.select(key))
+        return found.withColumn(key, F.col("known")).drop("known")

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from kioskflow.plans.audits import ledger_validated_load
+from kioskflow.plans.registry import JOBS
+from kioskflow.sources.catalog import read_published
 from kioskflow.sources.normalised import from_normalised
 from kioskflow.sources.schemas import SCHEMAS, SchemaError
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import shared_folder, tabulate
-from tests.support import arrow_table, assert_same_rows, frame
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, write_tables
 
 NOON = datetime(2024, 5, 1, 12)
 
@@ -80,6 +82,8 @@ NORMALISED = {
         "check_line_id long, check_id long, item_id long, qty int",
         [(1, 2, 1, 24), (2, 8, 1, 24)],
     ),
+    "labour_norms": ("labour_norms", [(1, "линия", NOON)]),
+    "issue_costs": ("issue_costs", [(1, 5, 2)]),
 }
 
 JOINED = {
@@ -95,6 +99,8 @@ JOINED = {
     "shipments": [(1, 1, 1, 6, 1, 1, 0, NOON, "1/L"), (2, 1, 8, None, 1, None, 0, NOON, "2")],
     "sack_lines": [(5, 1, 1, 25)],
     "weight_checks": [(1, 2, 5, NOON, 1, 24)],
+    "labour_norms": [(1, "линия", NOON)],
+    "issue_costs": [(1, 5, 2)],
 }
 
 
@@ -104,6 +110,52 @@ def test_normalised_tables_are_joined_up(spark, name):
     assert_same_rows(getattr(tables, name), arrow_table(SCHEMAS[name], JOINED[name]))
 
 
+def test_missing_source_column_is_named(spark):
+    tables = from_normalised(lambda source: frame(spark, *NORMALISED[source]).drop("shipment_id"))
+    with pytest.raises(SchemaError, match="sack: shipment_id is missing"):
+        tables.sack_lines.count()
+
+
+def test_both_reports_run_on_normalised_catalog_tables(spark, tmp_path):
+    spark.sql("CREATE DATABASE operational")
+    for name, (schema, rows) in NORMALISED.items():
+        frame(spark, schema, rows).write.saveAsTable(f"operational.{name}")
+
+    totals = JOBS["report_control_totals"](
+        spark, "normalised:catalog:operational", run_date=date(2024, 8, 20), store=str(tmp_path)
+    )
+
+    # The only outlet is locked. The only line is 25 copies of 80 g, in packs of ten.
+    found = {(report, measure): total for report, _, measure, total in rows_of(totals)}
+    assert {report for report, _ in found} == {"dispatch"} and len(found) == 13
+    measures = "packs", "loose_copies", "weight_kg", "checked_qty"
+    assert [found["dispatch", name] for name in measures] == [2, 5, 2, 24]
+    assert read_published(spark, "dispatch_report", str(tmp_path)).count() == 1
+
+
+def test_jobs_read_catalog_tables_and_normalised_folders(spark, tmp_path):
+    sales = frame(spark, *NORMALISED["sales"])
+    sales.write.parquet(f"{tmp_path}/sales.parquet")
+    spark.sql("CREATE DATABASE joined")
+    frame(spark, "retail_ledger", JOINED["retail_ledger"]).write.saveAsTable("joined.retail_ledger")
+    for source in ("catalog:joined", f"normalised:{tmp_path}"):
+        assert_same_rows(JOBS["family_prices"](spark, source), [(1, 1, 9.5)])
+
+
+def test_forecast_reads_the_validated_ledger_and_stored_prices(spark, tmp_path):
+    sold, unplaceable = (1, 1, 1, 1, "2024-10-01", 9, -7, 10, 1), (1, 1, 1, None, "2024-10-01", 9, -5, 30, 1)
+    inputs = {"families": [(1, "Mag")], "outlets": [(1, "A")], "retail_ledger": [sold, unplaceable]}
+    data_dir = write_tables(tmp_path / "inputs", inputs)
+    JOBS["ledger_validated_load"](spark, data_dir, store=f"{tmp_path}/ledger")
+    JOBS["stream_family_prices"](spark, data_dir, store=f"{tmp_path}/prices")
+
+    source = f"{data_dir},ledger={tmp_path}/ledger,prices={tmp_path}/prices"
+
+    assert rows_of(JOBS["retail_forecast"](spark, source), "sold", "price") == [(7, 30)]
+    with pytest.raises(FileNotFoundError):
+        JOBS["family_prices"](spark, f"{data_dir},ledger={tmp_path}/mistyped")
+
+
 def session_on(master, checkpoint_dir):
     session = Mock()
     session.conf.get.return_value = checkpoint_dir
