@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.llm.core.batches import Columns, computed, to_lists, whole_text, with_fields
 from kioskflow.llm.quality.network import Network
-from kioskflow.llm.quality.random_indexing import RandomIndexing, pool
+from kioskflow.llm.quality.random_indexing import RandomIndexing, pool, pooled_emphasis
 
 
 @dataclass(frozen=True)
@@ -47,11 +47,13 @@ class QualityClassifier:
         # The sample has at most `max_labelled` rows.
         labelled = texts.join(F.broadcast(_sample(marks, texts, max_labelled)), "id")
         pooled = computed(labelled, [F.col("text")], features, "features array<double>")
-        examples = labelled.select("label", F.xxhash64("id", "text").alias("lot"), pooled.alias("x"))
-        table = examples.orderBy("lot").limit(max_labelled).toArrow().flatten()
-        matrix = table["x.features"].combine_chunks().flatten().to_numpy()
-        matrix = matrix.reshape(len(table), 2 * indexing.dimensions + 2)
-        return cls(vectors, Network.fit(matrix, table["label"].to_numpy(), hidden, indexing.seed))
+        lot = F.xxhash64("id", "text").alias("lot")
+        examples = with_fields(labelled, pooled).select("label", "features", lot)
+        table = examples.orderBy("lot").limit(max_labelled).toArrow()
+        emphasis = pooled_emphasis(indexing.dimensions)
+        matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(emphasis))
+        network = Network.fit(matrix, table["label"].to_numpy(), hidden, indexing.seed, emphasis)
+        return cls(vectors, network)
 
     def score(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
         """Add `score`, the probability that the whole text is good, replacing any such column.

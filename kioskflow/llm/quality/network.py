@@ -24,14 +24,25 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, hidden: int, seed: int) -> "Network":
-        """Fit on rows in random order. With no rows, every probability is one half."""
+    def fit(
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        hidden: int,
+        seed: int,
+        emphasis: np.ndarray | float = 1.0,
+    ) -> "Network":
+        """Fit on rows in random order. With no rows, every probability is one half.
+
+        Each feature is scaled to a standard deviation of its `emphasis`.
+        """
         rng, width = np.random.default_rng(seed), features.shape[1]
         inner = rng.normal(0, 0.3 / np.sqrt(width), (width, hidden))
         network = cls(np.zeros(width), np.ones(width), inner, *np.zeros((2, hidden)), np.zeros(1))
         if not len(labels):
             return network
-        network = replace(network, centre=features.mean(axis=0), scale=features.std(axis=0) + 1e-3)
+        scale = (features.std(axis=0) + 1e-3) / emphasis
+        network = replace(network, centre=features.mean(axis=0), scale=scale)
         aside = np.arange(1, len(labels) + 1) % CALIBRATION_STEP == 0
         fitted = np.flatnonzero(~aside)
 

@@ -27,6 +27,7 @@ BYTE_CLASSES = bytes(
 
 INDEX_SIGNS = (1, -1, 1, -1)
 ROWS_PER_BATCH = 4096
+SUMMARIES = 4
 
 
 @dataclass(frozen=True)
@@ -81,22 +82,30 @@ def word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row per text: its word vectors' mean and spread, the mean's length, and their number.
+    """A row per text: its word vectors' mean and spread, and `SUMMARIES` of what was pooled.
 
-    A text that repeats itself has a long mean and little spread. One without words is all zero.
+    These are the mean's length, the number of words, how often a word's vector occurs on average,
+    and how often it follows itself. A text without words is all zero.
     """
     slots, bounds = word_slots(texts, len(vectors))
-    pooled = np.zeros((len(texts), 2 * vectors.shape[1] + 2))
+    pooled = np.zeros((len(texts), 2 * vectors.shape[1] + SUMMARIES))
     for row, (start, end) in zip(pooled, pairwise(bounds), strict=True):
-        if start < end:
-            used, counts = np.unique(slots[start:end], return_counts=True)
-            shares, own = counts / (end - start), vectors[used].astype(np.float64)
+        if len(words := slots[start:end]):
+            used, counts = np.unique(words, return_counts=True)
+            shares, own = counts / len(words), vectors[used].astype(np.float64)
             mean = shares @ own
             spread = np.sqrt(np.maximum(shares @ (own * own) - mean * mean, 0))
-            row[:] = np.concatenate([mean, spread, [np.sqrt(mean @ mean), np.log1p(end - start)]])
+            echoes = np.count_nonzero(words[1:] == words[:-1]) / len(words)
+            summaries = np.sqrt(mean @ mean), np.log1p(len(words)), shares @ np.log(counts), echoes
+            row[:] = np.concatenate([mean, spread, summaries])
     return pooled
 
 
+def pooled_emphasis(dimensions: int) -> np.ndarray:
+    """Weights for the columns of `pool`, by which a whole vector counts as much as one summary."""
+    return np.repeat([dimensions**-0.5, 1], [2 * dimensions, SUMMARIES])
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
