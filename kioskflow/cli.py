@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -14,7 +14,7 @@ from kioskflow.session import build_session
 PREVIEW_ROWS = 40
 
 SOURCE_HELP = (
-    "the folder of the input tables; jobs other than streams also take "
+    "the folder of the input tables; retail and dispatch jobs other than streams also take "
     "[normalised:][catalog:]NAME[,ledger=STORE][,prices=STORE]"
 )
 
@@ -45,12 +45,12 @@ def _add_settings(parser: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kioskflow", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
-        command = jobs.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help=SOURCE_HELP)
         command.add_argument("--output", help="a new folder for the result; default: a preview")
         command.add_argument(
@@ -60,12 +60,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    settings = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    settings = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, output, file_format = (
         settings.pop(key) for key in ("job", "data_dir", "output", "format")
     )
-    result = JOBS[name](build_session(f"kioskflow {name}"), data_dir, **settings)
+    result = jobs[name](build_session(f"kioskflow {name}"), data_dir, **settings)
     if output is None:
         result.show(PREVIEW_ROWS)
     else:
