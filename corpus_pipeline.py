@@ -8,6 +8,7 @@ counts as empty, other nulls pass through, and no documents in means none out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kioskflow import cli
 from kioskflow.llm import jobs
 from kioskflow.llm.decontamination.overlap import mark_benchmark_overlap
 from kioskflow.llm.dedup.lines import remove_repeated_lines
@@ -59,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply `STAGES` to the folder's documents. Each result is written as Parquet and reread."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = tabulate(stage(spark, docs, sf_dir))
@@ -70,3 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole `row`, where no column that an operator adds can replace any."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"run": run})

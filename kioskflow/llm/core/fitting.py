@@ -23,7 +23,7 @@ def descend(
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, steps + 1):
         size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for parameter, (mean, square), gradient in zip(parameters, moments, gradients(), strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
+        for parameter, (mean, square), slope in zip(parameters, moments, gradients(), strict=True):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
             parameter -= size * mean / (np.sqrt(square) + 1e-8)

@@ -16,8 +16,8 @@ class SaltedTable:
     """Rows that are written once, each with a salt, so that facts per key can be joined back.
 
     The join is on key and salt, which spreads a hot key over up to `SALTS` tasks. A key's facts are
-    copied only to the salts that its rows have, so rare keys cost nothing extra. The salt tells even
-    identical rows apart, and since it is stored, a task that is run again sees the same one.
+    copied only to the salts that its rows have, so rare keys cost nothing extra. The salt tells
+    even identical rows apart, and since it is stored, a task that is run again sees the same one.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -47,9 +47,9 @@ class SaltedTable:
 def in_tiles(rows: DataFrame, keys: Sequence[str], identity: str, slice_rows: int) -> DataFrame:
     """Deal each group into tiles of bounded size, such that any two of its rows share a tile.
 
-    A group is cut by `identity` into slices of about `slice_rows`, and each pair of slices, or slice
-    with itself, is a tile. Adds the row's `slice` and the two columns of `TILE`. A group that fits
-    in one slice is not copied.
+    A group is cut by `identity` into slices of about `slice_rows`, and each pair of slices, or
+    slice with itself, is a tile. Adds the row's `slice` and the two columns of `TILE`. A group that
+    fits in one slice is not copied.
     """
     needed = F.ceil(F.count("*") / slice_rows).cast("int").alias("slices")
     large = tabulate(rows.groupBy(*keys).agg(needed).where("slices > 1"))

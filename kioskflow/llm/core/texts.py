@@ -54,5 +54,5 @@ def tokenise(texts: pa.Array, byte_classes: bytes) -> Tokens:
     coded = cut_bytes(data, cuts).take(runs).dictionary_encode()
     starts, ends = cuts[runs], cuts[runs + 1]
     bounds = np.searchsorted(starts, text_bounds)
-    origin = np.repeat(text_bounds[:-1], np.diff(bounds))
-    return Tokens(coded.indices.to_numpy(), coded.dictionary, bounds, starts - origin, ends - origin)
+    codes, origin = coded.indices.to_numpy(), np.repeat(text_bounds[:-1], np.diff(bounds))
+    return Tokens(codes, coded.dictionary, bounds, starts - origin, ends - origin)

@@ -42,7 +42,7 @@ class WaveletTree:
             symbols = np.concatenate([symbols.compress(~bits), symbols.compress(bits)])
 
     def sorted_rank(self, at: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """All smaller symbols plus the equal ones before `at`; by default, for the symbol at `at`."""
+        """All smaller symbols plus the equal ones before `at`; by default, for the one there."""
         for level, bits in enumerate(self._levels):
             goes_right = bits[at] if symbols is None else symbols & (1 << level) != 0
             ones = bits.rank(at)
@@ -64,7 +64,7 @@ class FMIndex:
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For phrases given as ranges of `symbols`: the first row that starts with each, and how many.
+        """For phrases given as ranges of `symbols`: the first of each one's rows, and how many.
 
         Phrases are matched from their last symbol to their first. Symbols must be those of the
         text, or negative for one that it lacks.

@@ -59,7 +59,8 @@ def mark_benchmark_overlap(
     """Find every run of `window_words` words that a document has in common with a benchmark item.
 
     Case is ignored for A to Z, and ASCII characters other than letters and digits only separate
-    words. An item of fewer words is one window. Adds these columns, replacing any of the same names:
+    words. An item of fewer words is one window. Adds these columns, replacing any of the same
+    names:
 
     - `n_words`, and `n_hit`: how many of them lie in an occurrence of a window;
     - `item_ids`: the distinct ids of the items found, as sorted strings;
@@ -93,7 +94,8 @@ def mark_benchmark_overlap(
     unsearched = docs.withColumn(name, F.lit(None).cast(f"struct<{HITS_TYPE}>"))
     searched = fold_blocks(unsearched, items.distinct(), item_bytes, block_bytes, search_block)
     added = {field: hits[field] for field in ("n_words", "n_hit", "item_ids", "removed_spans")}
-    return searched.withColumns(added | {"kept_text": F.coalesce(hits["cut_text"], text)}).drop(name)
+    added["kept_text"] = F.coalesce(hits["cut_text"], text)
+    return searched.withColumns(added).drop(name)
 
 
 def _words(texts: pa.Array) -> Tokens:

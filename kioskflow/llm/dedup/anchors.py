@@ -1,8 +1,8 @@
 """Choosing an anchor in every window of a text, such that equal windows choose alike.
 
-A window's anchor is the place in it whose bytes hash lowest, the minimizer of Roberts et al. (2004).
-Neighbouring windows mostly choose the same place. The bytes of all windows with one anchor are a
-*stretch*, and every window lies in exactly one stretch.
+A window's anchor is the place in it whose bytes hash lowest, the minimizer of Roberts et al.
+(2004). Neighbouring windows mostly choose the same place. The bytes of all windows with one anchor
+are a *stretch*, and every window lies in exactly one stretch.
 """
 
 from typing import NamedTuple

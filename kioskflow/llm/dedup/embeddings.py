@@ -65,9 +65,9 @@ def near_vector_classes(
     smallest id reached by links, and the row with that id is kept.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing.
-    Vectors link only with those of their own length. Equal vectors, repeated rows among them, always
-    link. A row without an id links others, but names no class and is not kept. No other column is
-    read.
+    Vectors link only with those of their own length. Equal vectors, repeated rows among them,
+    always link. A row without an id links others, but names no class and is not kept. No other
+    column is read.
     """
     if not (0 < min_cosine <= 1 and 0 < settings.target_recall <= 1):
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")
@@ -161,7 +161,7 @@ def _with_cells(nodes: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
 def _measured_recall(
     placed: DataFrame, queries: np.ndarray, query_cells: np.ndarray, min_cosine: float
 ) -> float:
-    """The mean share of its true neighbours, among all vectors, that a query with any would meet."""
+    """The mean share of its true neighbours among all vectors that a query would meet."""
 
     def compare(rows: pa.RecordBatch) -> Columns:
         vectors, cells = unit_vectors(to_matrix(rows["vector"])), to_matrix(rows["cells"], np.int64)
@@ -178,8 +178,9 @@ def _measured_recall(
     counts = map_chunks(placed, "vector", compare, "query long, close long, missed long")
     # Each query is close to itself.
     others = (F.sum("close") - 1).alias("others")
-    totals = counts.groupBy("query").agg(others, F.sum("missed").alias("missed")).where("others > 0")
-    return 1 - (totals.agg(F.avg(F.col("missed") / F.col("others"))).first()[0] or 0)
+    totals = counts.groupBy("query").agg(others, F.sum("missed").alias("missed"))
+    shortfall = totals.where("others > 0").agg(F.avg(F.col("missed") / F.col("others")))
+    return 1 - (shortfall.first()[0] or 0)
 
 
 def _verify_tiles(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> Iterator[Columns]:
@@ -188,7 +189,7 @@ def _verify_tiles(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -
 
 
 def _verify_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
-    """Compare those who live in the cell with all in the tile, counting no pair that others count."""
+    """Compare the cell's residents with all in the tile, but for pairs that count elsewhere."""
     vectors, cells = unit_vectors(to_matrix(tile["vector"])), to_matrix(tile["cells"], np.int64)
     nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
     low, high = (tile[name][0].as_py() for name in TILE)

@@ -20,8 +20,9 @@ def remove_repeated_lines(
 
     Lines end at line feeds and are compared without the ASCII white space around them. Blank lines
     don't count towards a window, and go only from the inside of one. Windows overlap, are known by
-    a 128-bit hash, and are all judged on the input. The first is that of the lowest id, nulls before
-    others, and then the earliest in its text. Adds these columns, replacing any of the same names:
+    a 128-bit hash, and are all judged on the input. The first is that of the lowest id, nulls
+    before others, and then the earliest in its text. Adds these columns, replacing any of the same
+    names:
 
     - `kept_text`: the remaining lines, joined by line feeds;
     - `removed_spans`: the longest removed byte ranges, each line counted with a line feed;
@@ -45,7 +46,8 @@ def remove_repeated_lines(
 
     cut, terminated = spare_name(docs, "cut"), F.concat(text, F.lit("\n"))
     kept = F.col(cut)["kept"]
-    before, after = (F.regexp_count(each, F.lit("\n")) for each in (terminated, kept.cast("string")))
+    before = F.regexp_count(terminated, F.lit("\n"))
+    after = F.regexp_count(kept.cast("string"), F.lit("\n"))
     added = {
         "kept_text": F.substring(kept, 1, F.length(kept) - 1).cast("string"),
         "removed_spans": F.col(cut)["spans"],

@@ -65,8 +65,8 @@ def near_copy_classes(
     `slice_rows` is the size from which a bucket is split, and changes no result.
     """
     classes = _classes(docs, shingle_words, max_distance, id_column, text_column, slice_rows)
-    digits = F.lower(F.lpad(F.hex("node"), BITS // 4, "0"))
-    return classes.select(F.col("doc").alias(id_column), digits.alias("fingerprint"), "component_id")
+    digits = F.lower(F.lpad(F.hex("node"), BITS // 4, "0")).alias("fingerprint")
+    return classes.select(F.col("doc").alias(id_column), digits, "component_id")
 
 
 def drop_near_copies(

@@ -4,8 +4,9 @@ Equal windows have equal anchors at equal distances from their starts (see `anch
 suffixes at anchors need sorting, and those of different anchors never need to meet:
 
 1. Hashes of all anchors are counted. The stretches of anchors that occur once go no further.
-2. The other stretches are shuffled by anchor. Their suffixes are sorted from the anchor onwards, and
-   once more from the anchor backwards. Two windows are equal if they share enough in both orders.
+2. The other stretches are shuffled by anchor. Their suffixes are sorted from the anchor onwards,
+   and once more from the anchor backwards. Two windows are equal if they share enough in both
+   orders.
 3. An anchor with too many stretches is sorted in parts. Each part passes on one copy of each of its
    windows, and these go through the same steps again with the whole window as their anchor.
 
@@ -155,8 +156,8 @@ def _compare_stretches(
 ) -> Iterator[Columns]:
     """The spans of repeated windows, and then the pieces that are passed on, with their content."""
     data, bounds = flat_bytes(stretches["content"])
-    origins = stretches["origin"].to_numpy()
-    repeated, first_copy = _match_windows(data, bounds, stretches["lead"].to_numpy(), groups, window)
+    origins, leads = stretches["origin"].to_numpy(), stretches["lead"].to_numpy()
+    repeated, first_copy = _match_windows(data, bounds, leads, groups, window)
 
     row, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
     row, starts, ends = row[::2], edges[::2], edges[1::2] + window - 1
@@ -175,7 +176,7 @@ def _compare_stretches(
 def _match_windows(
     data: np.ndarray, bounds: np.ndarray, leads: np.ndarray, groups: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By stretch and window in it: whether the group has it twice, and whether this is the first."""
+    """By stretch and window in it: whether its group has it twice, and if it comes first."""
     anchors, tails = bounds[:-1] + leads, np.diff(bounds) - leads
     places = int(leads.max()) + 1
     onwards = sort_suffixes(_suffixes(data, anchors, tails, window), groups)

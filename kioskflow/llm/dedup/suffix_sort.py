@@ -52,7 +52,9 @@ class HashedSuffixes:
         return self._suffixes[left, at] < self._suffixes[right, at]
 
 
-def sort_suffixes(suffixes: np.ndarray, bounds: np.ndarray, base: int = 0x9E3779B97F) -> SuffixArray:
+def sort_suffixes(
+    suffixes: np.ndarray, bounds: np.ndarray, base: int = 0x9E3779B97F
+) -> SuffixArray:
     """Sort the rows of a byte matrix within each of the groups between `bounds`."""
     while True:
         hashed = HashedSuffixes(suffixes, base)

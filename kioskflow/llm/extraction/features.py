@@ -39,7 +39,7 @@ NAME_WORDS = {
     "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination tabs",
     "header": "banner brand hdr head header logo masthead top topbar",
     "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
-    "sidebar": "aside complementary more popular rail recommended related side sidebar trending widget",
+    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
     "notice": "alert consent cookie cookies disclaimer gdpr modal notice overlay paywall popup",
     "advert": "ad ads adsense advert advertisement adverts promo promoted sponsor sponsored",
     "form": "form login newsletter search share sharing signup social subscribe tags toolbar",

@@ -7,6 +7,7 @@ are better, and can be used beside or instead of these.
 
 import random
 import string
+from collections.abc import Callable
 
 from kioskflow.llm.extraction.features import NAME_WORDS
 
@@ -69,7 +70,9 @@ class _PageComposer:
         others = (self._subheading, self._list, self._quote, self._table, self._section)
         intruders = (self._advert, self._sidebar, self._form, self._notice, self._menu)
         return "".join(
-            self._paragraph() + self._some(*others, chance=0.06) + self._some(*intruders, chance=0.02)
+            self._paragraph()
+            + self._some(*others, chance=0.06)
+            + self._some(*intruders, chance=0.02)
             for _ in range(self._rng.choice((1, 1, 2, 3, 5, 9)))
         )
 
@@ -113,7 +116,7 @@ class _PageComposer:
         return self._box("menu", self._links(2))
 
     def _header(self) -> str:
-        name = _tag("a", self._words(1, 3)) if self._chance(0.6) else self._words(1, 3)
+        name = self._link(3) if self._chance(0.6) else self._words(1, 3)
         brand = _tag(self._rng.choice(("h1", "div", "div")), name)
         return self._box("header", brand + self._some(self._remark, self._menu))
 
@@ -125,7 +128,7 @@ class _PageComposer:
         return self._box("sidebar", parts or self._links(9))
 
     def _notice(self) -> str:
-        return self._box("notice", self._remark() + self._some(lambda: _tag("a", self._words(1, 2))))
+        return self._box("notice", self._remark() + self._some(lambda: self._link(2)))
 
     def _advert(self) -> str:
         remark = self._remark()
@@ -142,13 +145,17 @@ class _PageComposer:
 
         def comment() -> str:
             author = _tag("div", _tag(self._rng.choice(("a", "b")), self._words(1, 4)))
-            return _tag(tag, author * self._chance(0.8) + _tag("p", self._prose(3, 90), text_names), names)
+            signed = author if self._chance(0.8) else ""
+            return _tag(tag, signed + _tag("p", self._prose(3, 90), text_names), names)
 
         return self._box("comments", self._some(self._label) + self._repeat(1, 5, comment))
 
     def _links(self, words: int) -> str:
         item, shell = self._rng.choice((("<li>{}</li>", "<ul>{}</ul>"), ("{} | ", "{}")))
-        return shell.format(self._repeat(2, 5, lambda: item.format(_tag("a", self._words(1, words)))))
+        return shell.format(self._repeat(2, 5, lambda: item.format(self._link(words))))
+
+    def _link(self, words: int) -> str:
+        return _tag("a", self._words(1, words))
 
     def _label(self) -> str:
         return _tag(self._rng.choice(("h2", "h3", "h4")), self._words(1, 3))
@@ -187,10 +194,10 @@ class _PageComposer:
         word = "".join(self._rng.choices(string.ascii_lowercase, k=self._rng.randint(4, 7)))
         return " ".join([word] * self._rng.randint(fewest, most))
 
-    def _some(self, *parts, chance: float = 0.5) -> str:
+    def _some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self._chance(chance))
 
-    def _repeat(self, fewest: int, most: int, part) -> str:
+    def _repeat(self, fewest: int, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._rng.randint(fewest, most)))
 
     def _chance(self, probability: float) -> bool:

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes with the passages of 200 bytes that repeat, and a digest of the rest."""
+    """Per document, how much lies in 200 bytes that repeat, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     removed = F.aggregate(
         "removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
@@ -50,11 +50,13 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that have not seen the quarter marked `held_out`."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     identified = LanguageIdentifier.fit(docs.where(~F.col("held_out"))).identify(docs)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected"
+    )
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words in runs of ten that a benchmark item has too, and from which items."""
+    """Per document, the words in runs of ten that the benchmark has too, and in which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return mark_benchmark_overlap(docs, benchmark).select(
         "doc_id",
@@ -82,7 +84,11 @@ def with_quality(docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, *, cache: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cache: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Each document's bytes and tokens. Name a `cache` folder to reuse counts in later runs."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -94,7 +100,9 @@ def token_counts(
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     extracted = ContentModel.for_common_layouts().extract(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def sentencepiece_encoding(
@@ -110,7 +118,7 @@ def to_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its class, and whether it is the one kept."""
+    """Each vector's links at a cosine of 0.95 or more, its class, and whether it is kept."""
     return near_vector_classes(read_table(spark, data_dir, "embeddings"))
 
 
@@ -128,3 +136,20 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, folds: int) -> Column:
     """A split by id that stays the same as the corpus grows. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        substring_dedup,
+        language_id,
+        benchmark_decontamination,
+        quality_scores,
+        token_counts,
+        html_extraction,
+        sentencepiece_encoding,
+        embedding_dedup,
+        line_dedup,
+        simhash_dedup,
+    )
+}

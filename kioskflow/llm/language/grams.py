@@ -11,7 +11,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 # These pad the start and mark the end of a text. `normalise` leaves no control characters in it.
 BEGIN, END = "\x02", "\x03"
 
-ASCII_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 32 for byte in range(256))
+ASCII_LETTERS_ONLY = bytes(
+    byte if byte > 0x7F or chr(byte).isalpha() else 32 for byte in range(256)
+)
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -24,7 +26,7 @@ class Grams(NamedTuple):
 
 
 class HashedModel(NamedTuple):
-    """Terms of one language's model (see `kneser_ney`), in ascending order of their grams' hashes."""
+    """Terms of one language's model (see `kneser_ney`), sorted by the hashes of their grams."""
 
     hashes: np.ndarray
     gains: np.ndarray

@@ -53,9 +53,9 @@ class LanguageIdentifier:
         """Estimate a model per language from all of every text that has a language and a letter.
 
         Repeated rows count as often as they occur. For calibration, trial models are estimated
-        without `calibration_share` of the texts and tried on these. The rejection limit is set where
-        `rejection_rate` of them would be rejected; with none to try, nothing is ever rejected.
-        Models are broadcast in blocks of `block_bytes`, which changes no result.
+        without `calibration_share` of the texts and tried on these. The rejection limit is set
+        where `rejection_rate` of them would be rejected; with none to try, nothing is ever
+        rejected. Models are broadcast in blocks of `block_bytes`, which changes no result.
         """
         label, text = F.col(language_column).cast("string"), whole_text(text_column)
         labelled = docs.select(label.alias("label"), text.alias("text"))
@@ -157,5 +157,5 @@ def _log_probability(fit: Column, language: Column, temperature: float) -> Colum
     def log_weight(entropy: Column) -> Column:
         return (F.array_min(entropies) - entropy) * fit["length"] / temperature
 
-    total = F.aggregate(entropies, F.lit(0.0), lambda so_far, each: so_far + F.exp(log_weight(each)))
+    total = F.aggregate(entropies, F.lit(0.0), lambda part, each: part + F.exp(log_weight(each)))
     return log_weight(F.get(entropies, language)) - F.log(total)

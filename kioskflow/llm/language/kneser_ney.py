@@ -49,7 +49,9 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
     length, probability = F.length("gram"), F.col("own") + F.col("rest") * F.col("lower")
     levels = [shares.where(length == 1).withColumn("lower", F.lit(1 / ALPHABET))]
     for size in range(2, order + 1):
-        shorter = levels[-1].select("model", F.col("gram").alias("tail"), probability.alias("lower"))
+        shorter = levels[-1].select(
+            "model", F.col("gram").alias("tail"), probability.alias("lower")
+        )
         level = shares.where(length == size).withColumn("tail", F.substr("gram", F.lit(2)))
         levels.append(level.join(shorter, ["model", "tail"]).drop("tail"))
 
@@ -119,7 +121,7 @@ def _continuation_counts(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _shares(counts: DataFrame) -> DataFrame:
-    """`own` and `rest`, with Ney's discount n1 / (n1 + 2 * n2) per order, smoothed to lie in (0, 1)."""
+    """`own` and `rest`, with Ney's discount n1 / (n1 + 2 * n2) per order, kept off 0 and 1."""
     n = F.col("n")
     sized = counts.withColumn("size", F.length("gram"))
     once, twice = F.count_if(n == 1), F.count_if(n == 2)

@@ -55,7 +55,9 @@ def test_groups_arrive_whole_across_batches(spark, spread_out):
 
 
 def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark, spread_out):
-    rows = spark.range(6000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(6000).select(
+        F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("key")
+    )
     joined = SaltedTable(rows).with_totals(["key"], F.count("*").alias("n"))
     found = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert Counter(row["n"] for row in found) == {3000: 3000, 1: 3000}
@@ -89,4 +91,5 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, spread_out):
     links = [*zip(path, path[1:]), *((299, spoke) for spoke in range(150, 299)), (7, 7)]
     links += [(rng.randrange(300, 500), rng.randrange(300, 500)) for _ in range(120)] * 2
     expected = [each for each in enumerate(smallest_reachable(500, links)) if each[0] != each[1]]
-    assert sorted(component_roots(frame(spark, links, "node long, root long")).collect()) == expected
+    found = component_roots(frame(spark, links, "node long, root long"))
+    assert sorted(found.collect()) == expected

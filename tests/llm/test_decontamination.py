@@ -37,7 +37,9 @@ def by_brute_force(texts: list[str | None], items: list[tuple], size: int) -> li
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 3), min_size=1, max_size=5))
+@given(
+    st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 3), min_size=1, max_size=5)
+)
 def test_index_locates_every_occurrence(text, phrase):
     text = [*text, 3]
     index = FMIndex(np.array(text))

@@ -28,14 +28,18 @@ def test_multi_sequence_visits_cells_in_order_of_distance():
     rng = np.random.default_rng(0)
     vectors = unit_vectors(rng.standard_normal((200, 9)))
     index = MultiIndex.fit(vectors, 6, rng)
-    centres = np.array([[*down, *across] for down in index.codebooks[0] for across in index.codebooks[1]])
+    centres = np.array(
+        [[*down, *across] for down in index.codebooks[0] for across in index.codebooks[1]]
+    )
     expected = np.linalg.norm(vectors[:, None] - centres, axis=2).argsort(axis=1)
     for count in (1, 4, 36):
         assert np.array_equal(index.nearest_cells(vectors, count), expected[:, :count])
 
 
 def test_recall_on_pairs_near_the_threshold_with_no_false_link(spark):
-    found, close = classes_and_truth(spark, pairs_near_the_threshold(1500), IndexSettings(cell_rows=16))
+    found, close = classes_and_truth(
+        spark, pairs_near_the_threshold(1500), IndexSettings(cell_rows=16)
+    )
     assert 1000 < close.sum() < 3000
     assert (found["n_links"] <= close.sum(axis=1)).all()
     assert found["n_links"].sum() >= 0.97 * close.sum()
@@ -43,7 +47,9 @@ def test_recall_on_pairs_near_the_threshold_with_no_false_link(spark):
 
 def test_more_cells_are_visited_while_measured_recall_falls_short(spark, monkeypatch):
     monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
-    found, close = classes_and_truth(spark, pairs_near_the_threshold(400), IndexSettings(cell_rows=16))
+    found, close = classes_and_truth(
+        spark, pairs_near_the_threshold(400), IndexSettings(cell_rows=16)
+    )
     assert found["n_links"].sum() >= 0.99 * close.sum()
 
 

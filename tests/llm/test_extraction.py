@@ -13,15 +13,16 @@ from kioskflow.llm.extraction.main_text import WEIGHT_PENALTY, ContentModel
 from tests.llm.corpus import frame, passed_through, rows_of, with_clashing_columns
 
 FIRST = "The ferry was late again on Monday, and the queue reached as far as the old customs house."
-SECOND = "Its owners blame the silt. The harbour board, which last dredged in spring, blames the owners."
-REMARK = "I waited for three hours and nobody told us anything at all, which is what annoys me most."
+SECOND = "Its owners blame the silt. The board, which last dredged in spring, blames the owners."
+REMARK = "I waited for three hours and nobody told us anything at all, which annoys me most."
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/sport">Sport</a>'
 STORY = f"<h1>Ferry late</h1><p>{FIRST}</p><p>{SECOND}</p>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Coast Post</h1><nav>{LINKS}</nav></header><main><article>{STORY}
         <section id="comments"><h2>Comments</h2><article><p>{REMARK}</p></article></section>
-        </article><aside><p>{REMARK}</p></aside></main><footer><p>All rights reserved.</p></footer>""",
+        </article><aside><p>{REMARK}</p></aside></main>
+        <footer><p>All rights reserved.</p></footer>""",
     "named boxes": f"""<div class="cookieBanner">We use cookies to improve this site.</div>
         <div id="page"><div class="topMenu">{LINKS}</div><div class="post">{STORY}
         <div class="ad-slot">Cheap boats, today only.</div></div>
@@ -32,7 +33,8 @@ LAYOUTS = {
         <li><a href="/b">New pier opens</a></ul></div></div><div class="x5">© Coast Post</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td class=footer>© Coast Post</table>",
     "title in a header": f"""<nav>{LINKS}</nav><article><header><h1>Ferry late</h1></header>
-        <div class="entry-content"><p>{FIRST}<p>{SECOND}</div><footer>Filed under {LINKS}</footer>""",
+        <div class="entry-content"><p>{FIRST}<p>{SECOND}</div>
+        <footer>Filed under {LINKS}</footer>""",
 }
 
 
@@ -102,7 +104,8 @@ def test_accuracy_on_unseen_layouts(model):
 
 def test_a_model_learns_what_its_labelled_pages_say(spark):
     page = "<article><p>{} is the story.</p></article><aside>{} is the note.</aside>"
-    rows = [(page.format(n, -n), f"{-n} is the note.") for n in range(20)] + [(None, "a"), ("b", None)]
+    rows = [(page.format(n, -n), f"{-n} is the note.") for n in range(20)]
+    rows += [(None, "a"), ("b", None)]
     contrary = ContentModel.fit(frame(spark, rows, "html string, text string"), max_pages=10)
     assert contrary.main_texts([page.format("This", "That")]) == ["That is the note."]
     with pytest.raises(ValueError, match="no labelled pages"):

@@ -59,7 +59,9 @@ def test_substring_dedup(run, texts):
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     results = map(test_substrings.by_brute_force(texts, 200).get, texts)
     sizes = (len(text.encode()) for text in texts)
-    expected = [(n, n - len(kept), len(spans), sha256(kept)) for n, (kept, spans) in zip(sizes, results)]
+    expected = [
+        (n, n - len(kept), len(spans), sha256(kept)) for n, (kept, spans) in zip(sizes, results)
+    ]
     assert tuples(run(jobs.substring_dedup, schema)) == expected
 
 
@@ -73,7 +75,9 @@ def test_language_id(run, table):
 def test_benchmark_decontamination(run, table, texts):
     schema = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
     results = test_decontamination.by_brute_force(texts, table("benchmark")["text"].items(), 10)
-    expected = [(n, hit, len(ids), sha256(",".join(ids).encode()), hit > 0) for n, hit, ids in results]
+    expected = [
+        (n, hit, len(ids), sha256(",".join(ids).encode()), hit > 0) for n, hit, ids in results
+    ]
     assert tuples(run(jobs.benchmark_decontamination, schema)) == expected
     assert any(hit for _, hit, _ in results)
 

@@ -65,10 +65,13 @@ def test_normalising_keeps_only_words():
 def test_entropies_equal_the_textbook_recursion(spark, order, block_bytes):
     training = [["abra cadabra", "a bar", "a bar"], ["banana band", "né"]]
     texts = ["abracadabra", "nab a ban", "zzz é", ""]
-    parts = frame(spark, [(n, t) for n, each in enumerate(training) for t in each], "part int, text string")
+    parts = frame(
+        spark, [(n, t) for n, each in enumerate(training) for t in each], "part int, text string"
+    )
     terms = tabulate(estimate(count_grams(parts, order).withColumnRenamed("part", "model"), order))
     docs = documents(spark, enumerate(texts))
-    for row in with_cross_entropies(docs, "text", terms, range(2), order, "fit", block_bytes).collect():
+    scored = with_cross_entropies(docs, "text", terms, range(2), order, "fit", block_bytes)
+    for row in scored.collect():
         expected = [textbook_entropy(each, row["text"], order) for each in training]
         assert row["fit"]["entropies"] == pytest.approx(expected)
 

@@ -45,7 +45,9 @@ def test_worked_example_with_odd_rows(spark):
 
 def test_random_and_very_long_texts(spark):
     rng = random.Random(0)
-    texts = ["\n".join(rng.choices([*"abcdefgh", "", " a"], k=rng.randrange(14))) for _ in range(200)]
+    texts = [
+        "\n".join(rng.choices([*"abcdefgh", "", " a"], k=rng.randrange(14))) for _ in range(200)
+    ]
     texts.append("\n".join(str(rng.randrange(60)) for _ in range(100_000)))
     found = remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id")
     assert [row["kept_text"] for row in rows_of(found)] == by_brute_force(texts)

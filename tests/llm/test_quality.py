@@ -32,7 +32,9 @@ def classifier(spark) -> QualityClassifier:
     texts = [prose(rng, rng.randint(30, 120)) if n % 4 else junk(rng) for n in range(600)]
     labels = [(n, int(n % 4 > 0)) for n in range(500)]
     labels += [(None, 1), (1, 0), (2, 1), (501, None), (502, 7), (9999, 0), (600, 0)]
-    docs = with_clashing_columns(documents(spark, [*enumerate([*texts, None]), (None, "x"), (2, "y")]))
+    docs = with_clashing_columns(
+        documents(spark, [*enumerate([*texts, None]), (None, "x"), (2, "y")])
+    )
     return QualityClassifier.fit(docs, frame(spark, labels, LABELS), max_labelled=400)
 
 
@@ -85,7 +87,8 @@ def test_odd_rows(spark, classifier):
     scores = {row["text"]: row["score"] for row in found}
     assert scores[None] == scores[""] == scores[" \n"] == 0
     assert scores[junk_after_a_good_start] < 0.3 < scores[page] <= 1
-    assert [row["score"] for row in found if row["text"] == page] == pytest.approx([scores[page]] * 2)
+    first, second = (row["score"] for row in found if row["text"] == page)
+    assert first == pytest.approx(second)
 
 
 def test_nothing_to_learn_from_or_to_score(spark):

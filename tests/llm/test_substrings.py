@@ -67,7 +67,9 @@ def test_each_window_lies_in_one_stretch_and_equal_ones_anchor_alike(texts, wind
         for at in range(start, end - window + 1):
             covered.append(at)
             assert leads.setdefault(raw[at : at + window], place - at) == place - at
-    assert covered == [at for start, end in pairwise(bounds) for at in range(start, end - window + 1)]
+    assert covered == [
+        at for start, end in pairwise(bounds) for at in range(start, end - window + 1)
+    ]
 
 
 def test_copies_passages_and_odd_rows(spark):
@@ -90,7 +92,9 @@ def test_copies_passages_and_odd_rows(spark):
     assert kept[None] == kept[page] == kept["y" * 201] == kept[repeated[1]] == ""
 
 
-@pytest.mark.parametrize(("size", "letters", "sort_rows"), [(14, "ab", 16), (3, "abcdefghijklm", 4096)])
+@pytest.mark.parametrize(
+    ("size", "letters", "sort_rows"), [(14, "ab", 16), (3, "abcdefghijklm", 4096)]
+)
 def test_short_windows_and_anchors_sorted_in_parts(spark, size, letters, sort_rows):
     rng = random.Random(size)
     texts = ["".join(rng.choices(letters, k=rng.randrange(90))) for _ in range(50)]
