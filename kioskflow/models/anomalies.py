@@ -65,14 +65,14 @@ def _odd_prices(ledger: DataFrame, threshold: float) -> DataFrame:
     prices = ledger.where(all_present("family_id", "retail_price")).select(
         *BOOKING, F.lit("retail_price").alias("measure"), F.col("retail_price").alias("observed")
     )
-    quartiles = F.struct(*quantiles(_level(), low=0.25, norm=0.5, high=0.75))
+    quartiles = F.struct(*quantiles(_level(), low=0.25, norm=0.5, high=0.75)).alias("quartiles")
     levels = tabulate(
         prices.groupingSets([REGIONAL_TITLE, ["family_id"]], *REGIONAL_TITLE).agg(
-            quartiles.alias("quartiles"), F.count("*").alias("prices"), F.grouping_id().alias("wide")
+            quartiles, F.count("*").alias("prices"), F.grouping_id().alias("wide")
         )
     )
     national = levels.where("wide > 0").select("family_id", F.col("quartiles").alias("national"))
-    usual = F.when(F.col("prices") >= REGIONAL_PRICES, F.col("quartiles")).otherwise(F.col("national"))
+    usual = F.coalesce(F.when(F.col("prices") >= REGIONAL_PRICES, F.col("quartiles")), "national")
     spread = F.greatest((usual["high"] - usual["low"]) / QUARTILE_RANGE, F.lit(MIN_PRICE_SPREAD))
     norms = lookup(levels.where("wide = 0"), national, "family_id").select(
         *REGIONAL_TITLE, usual["norm"].alias("norm"), spread.alias("spread")

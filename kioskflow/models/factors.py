@@ -53,9 +53,10 @@ def fitted_rates(demand: Demand, *, tolerance: float = 1e-10, max_passes: int =
         .groupBy(*OUTLET)
         .agg(F.max("log_size").alias("log_size"), F.max("component").alias("outlet_component"))
     )
+    strengths = titles.select(*TITLE, "log_strength", "component")
     grid = demand.filled_grid(
         demand.open_outlets().join(sizes, OUTLET, "left"),
-        demand.active_titles().join(titles.select(*TITLE, "log_strength", "component"), TITLE, "left"),
+        demand.active_titles().join(strengths, TITLE, "left"),
     )
     connected = F.col("outlet_component") == F.col("component")
     return grid.where(all_present(*PAIR)).select(

@@ -25,7 +25,8 @@ def profitable_orders(tables: Tables) -> DataFrame:
     or the terms are unknown, or if returns cost nothing, so that no order would be too large.
     """
     locked = tables.outlets.where(F.col("is_locked") == 1)
-    rates = lookup(demand_rates(complete_deliveries(tables.retail_ledger)), locked, "outlet_id", "anti")
+    deliveries = complete_deliveries(tables.retail_ledger)
+    rates = lookup(demand_rates(deliveries), locked, "outlet_id", "anti")
     prices = highest_prices(tables.retail_ledger) if tables.prices is None else tables.prices
     rate, margin, loss = F.col("demand_rate"), F.col("margin"), F.col("return_loss")
     cover = F.when(margin <= 0, 0.0).when(loss > 0, margin / (margin + loss) - TIE_MARGIN)

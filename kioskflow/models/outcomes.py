@@ -26,8 +26,8 @@ RECORD_KEYS = {"title": ["family_id"], "outlet": ["outlet_id"], "pair": ["outlet
 BROAD_PRIOR = 20
 PAIR_PRIOR = 5
 
-# The loss for an error of e copies is log(1 + (e / ERROR_SCALE) ** 2), minimised by reweighting.
-# It grows ever more slowly, so a freak delivery, however large, hardly moves the fit.
+# The loss is Cauchy's, minimised by reweighting: it grows ever more slowly for errors beyond about
+# `ERROR_SCALE` copies plus `SHARE_NOISE` of the delivery, so a freak one hardly moves the fit.
 ERROR_SCALE = 3.0
 SHARE_NOISE = 0.05
 REWEIGHTINGS = 3
@@ -57,11 +57,10 @@ def _observations() -> dict[str, Column]:
 
 
 def _robust_fit(examples: DataFrame, usual_share: float) -> LinearRegressionModel:
-    """Fit the share sold so that the loss over errors in copies is least, starting from the usual."""
+    """Fit the share sold for the least loss over errors in copies, starting from the usual."""
     learner = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="weight")
     share = F.lit(usual_share)
     for _ in range(REWEIGHTINGS):
-        # No share is known to better than a few percent, however many copies it is a share of.
         tolerance = (ERROR_SCALE / F.col("copies")) ** 2 + SHARE_NOISE**2
         weight = 1 / (tolerance + (F.col("label") - share) ** 2)
         model = learner.fit(examples.withColumn("weight", weight))

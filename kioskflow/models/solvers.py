@@ -69,13 +69,14 @@ def censored_poisson_rates(
 def poisson_stocks(rates: np.ndarray, covers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least stock that meets Poisson demand with probability `cover`, and its expected sales.
 
-    Demands further than nine standard deviations from the rate are too unlikely to show in a double.
-    Rates that need about equally many terms are worked out together.
+    Demands further than nine standard deviations from the rate are too unlikely to show in a
+    double. Rates that need about equally many terms are worked out together.
     """
     stocks, sales = np.zeros((2, len(rates)))
     reach = 9 * np.sqrt(rates) + 10
     lowest = np.maximum(np.floor(rates - reach), 0)
-    widths = 2 ** np.ceil(np.log2(rates + reach - lowest)).astype(int) * ((rates > 0) & (covers > 0))
+    widths = 2 ** np.ceil(np.log2(rates + reach - lowest)).astype(int)
+    widths[(rates <= 0) | (covers <= 0)] = 0
     for width in np.unique(widths[widths > 0]):
         alike = np.flatnonzero(widths == width)
         for rows in np.array_split(alike, min(len(alike) * width // 2**20 + 1, len(alike))):
@@ -107,7 +108,7 @@ def balancing_step(
     totals: np.ndarray,
     component: np.ndarray,
 ) -> np.ndarray:
-    """The change in log strength with which each title gets its total, while each group keeps its own.
+    """The change in log strength that gives each title its total, while each group keeps its own.
 
     The first three arrays list the filled cells of a table of demand by group and title. Newton
     steps are shortened to a length at which the fit is sure to improve. Only ratios of strengths

@@ -40,7 +40,11 @@ class WorkloadCube:
     """The stored work of one period. A store can hold any number of periods."""
 
     def __init__(
-        self, spark: SparkSession, store: str, period: Period, rules: DispatchRules = DispatchRules()
+        self,
+        spark: SparkSession,
+        store: str,
+        period: Period,
+        rules: DispatchRules = DispatchRules(),
     ) -> None:
         self._spark, self._period, self._rules = spark, period, rules
         self._path = f"{store}/{period.begin:%Y%m%dT%H%M%S%f}-{period.end:%Y%m%dT%H%M%S%f}"

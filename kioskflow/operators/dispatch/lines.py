@@ -190,7 +190,8 @@ class Dispatch:
 
     def _with_products(self, lines: DataFrame, products: DataFrame) -> DataFrame:
         keys = [*self.period.keys, *classes.RECEIVED_ISSUE]
-        return _with_picks(lookup_small(lines, products, keys, "inner", self.sack_lines), self.rules)
+        classified = lookup_small(lines, products, keys, "inner", hot_in=self.sack_lines)
+        return _with_picks(classified, self.rules)
 
 
 def _by_sack_and_issue(counts: DataFrame, runs: list[str]) -> tuple[DataFrame, Column]:

@@ -1,8 +1,8 @@
 """Tracing dispatched copies back to the waybills that brought them, first in, first out.
 
-The copies of an issue are numbered twice: in the order received, and in the order drawn. A lot and a
-draw are then ranges of numbers, and share the copies in which they overlap. One sweep over the ends
-of all ranges finds these overlaps, so lots are never paired with draws that they don't serve.
+The copies of an issue are numbered twice: in the order received, and in the order drawn. A lot and
+a draw are then ranges of numbers, and share the copies in which they overlap. One sweep over the
+ends of all ranges finds these overlaps, so lots are never paired with draws that they don't serve.
 """
 
 from pyspark.sql import Column, DataFrame

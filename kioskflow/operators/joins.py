@@ -58,7 +58,7 @@ def lookup(
 def lookup_small(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, hot_in: DataFrame
 ) -> DataFrame:
-    """A `lookup` that leaves `rows` where they are if `other` measures at most `BROADCAST_BYTES`."""
+    """A `lookup` that leaves `rows` in place if `other` measures at most `BROADCAST_BYTES`."""
     other = tabulate(other)
     if stored_bytes(other) <= BROADCAST_BYTES:
         return lookup(rows, F.broadcast(other), keys, how)

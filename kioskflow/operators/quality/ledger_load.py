@@ -35,7 +35,8 @@ class ValidatedLedger:
     def load(self, ledger: DataFrame) -> None:
         """Replace everything with the bookings of `ledger`, unchanged and repeats included."""
         month = F.when(F.col("verdict") == ACCEPTED, month_of("supply_ts"))
-        self.table.replace(ledger.withColumn("verdict", verdict()).withColumn("supply_month", month))
+        judged = ledger.withColumn("verdict", verdict())
+        self.table.replace(judged.withColumn("supply_month", month))
 
     def accepted(self) -> DataFrame:
         return self.table.read().where(all_present("supply_month")).drop("verdict")

@@ -38,7 +38,7 @@ def net_bookings(bookings: DataFrame, *more: Column, runs: Sequence[str] = ()) -
 
 
 def supply_place() -> Column:
-    """Where a delivery lies in a layered table: by day, and within it beside others of its issue."""
+    """Where a delivery lies in a layered table: by day, and within the day by issue."""
     day = F.unix_date(day_of("supply_ts")).cast("long")
     return F.shiftleft(day, 24) + F.pmod(F.xxhash64("item_id"), F.lit(2**24))
 

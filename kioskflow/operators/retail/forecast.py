@@ -169,7 +169,7 @@ class Forecast:
         return self._report(self.listed_outlets()).select(*self.demand.region_keys, *REPORT_COLUMNS)
 
     def ranked(self, *, numbered: bool = True) -> DataFrame:
-        """The report with `outlet_rank` within the outlet and, if `numbered`, `row_no` in the region.
+        """The report with `outlet_rank` in the outlet and, if `numbered`, `row_no` in the region.
 
         Rows go by outlet name, then best score first. Outlets that share a name share a ranking.
         All outlets of a region have the same titles, so a row's number follows from its rank and

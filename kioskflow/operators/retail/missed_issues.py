@@ -20,7 +20,8 @@ def missed_issues(deliveries: DataFrame, issues: DataFrame) -> DataFrame:
     the issues of one title.
     """
     supplied = tabulate(
-        lookup(deliveries.where(F.col("received") > 0), issues.drop("family_id"), "item_id", "inner")
+        deliveries.where(F.col("received") > 0)
+        .transform(lookup, issues.drop("family_id"), "item_id", "inner")
         .groupBy(*PAIR, canonical_item().alias("canonical_item_id"))
         .agg(F.min("supply_ts").alias("supply_ts"))
     )

@@ -31,10 +31,11 @@ def title_profits(tables: Tables, period: Period, run_date: date) -> DataFrame:
 
 
 def _money_per_issue(tables: Tables, period: Period) -> DataFrame:
-    """A delivery is `valued` if its quantities, its price and both of its issue's terms are known."""
+    """A delivery is `valued` if its quantities, its price and its issue's terms are known."""
     bookings = period.select(complete_bookings(tables.retail_ledger), "supply_ts")
     received, sold = F.col("received"), F.col("sold")
-    priced, costed = all_present("received", "sold", "price"), all_present("unit_cost", "return_credit")
+    priced = all_present("received", "sold", "price")
+    costed = all_present("unit_cost", "return_credit")
 
     def total(value: Column) -> Column:
         return F.sum(F.when(priced, value)).cast("double")

@@ -84,7 +84,7 @@ def released_order_compliance(
     run_dates: Sequence[date] = YEAR_OF_RUNS[:6],
     store: str | None = None,
 ) -> DataFrame:
-    """Keep each forecast as a dated release, and hold what outlets received against the one in force.
+    """Keep each forecast as a dated release, and compare supplies with the release then in force.
 
     One row per stored release, region and title with a supply. The `run_dates` are released anew,
     each from the bookings entered before it; other releases in the store stay as they are.

@@ -78,7 +78,8 @@ def pack_size_options(
 ) -> DataFrame:
     """Find the pack size to ask of each title's printer, so that picking it takes least work.
 
-    One row per title, with the packs and loose copies handled now and at the best size.
+    One row per title, with the packs and loose copies handled now and at the best size. That size
+    is null if none would save anything.
     """
     dispatch = Dispatch(open_tables(spark, data_dir), period)
     return savings.best_pack_sizes(dispatch, pack_sizes)

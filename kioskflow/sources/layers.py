@@ -181,7 +181,7 @@ class UpsertedTable(Journal):
         return None
 
     def _merged(self, layers: Sequence[Layer]) -> DataFrame:
-        """The first layer is mostly the largest. It is not shuffled if the changes to it are few."""
+        """The first layer is mostly the largest. It is not shuffled if the changes are few."""
         if len(layers) < 2:
             return super()._merged(layers)
         first, later = self._scan(layers[:1]), self._scan(layers[1:])
@@ -204,4 +204,5 @@ def _covering_ranges(places: DataFrame) -> list[tuple[int, int]]:
 
 
 def _in_any(ranges: Sequence[tuple[int, int]]) -> Column:
-    return F.expr(" OR ".join(f"({PLACE} >= {low}L AND {PLACE} <= {high}L)" for low, high in ranges))
+    tests = (f"({PLACE} >= {low}L AND {PLACE} <= {high}L)" for low, high in ranges)
+    return F.expr(" OR ".join(tests))

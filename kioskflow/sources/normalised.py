@@ -20,7 +20,9 @@ SOURCE_SCHEMAS = {
     "contract_position": record(position_id=ID, annex_id=ID),
     "planned_supply": record(position_id=ID, item_id=ID, supply_ts=TIME),
     "receipt": record(receipt_id=ID, retail=INT, receipt_ts=TIME, receipt_type=INT),
-    "receipt_line": record(receipt_id=ID, item_id=ID, qty_received=INT, qty_error=INT, weight_g=REAL),
+    "receipt_line": record(
+        receipt_id=ID, item_id=ID, qty_received=INT, qty_error=INT, weight_g=REAL
+    ),
     "channel": record(channel_id=ID, channel_type=INT),
     "channel_form": record(channel_type=INT, form_id=INT),
     "manifest": record(manifest_id=ID, channel_id=ID),
@@ -137,7 +139,8 @@ class _Source:
     def _joined(
         self, rows: DataFrame, table: str, key: str, *columns: str, how: str = "left"
     ) -> DataFrame:
-        return lookup(rows, self._load(table).select(key, *columns), key, how, hot_in=rows.select(key))
+        headers = self._load(table).select(key, *columns)
+        return lookup(rows, headers, key, how, hot_in=rows.select(key))
 
     def _null_unless_known(self, rows: DataFrame, table: str, key: str) -> DataFrame:
         known = self._load(table).select(key, F.col(key).alias("known"))

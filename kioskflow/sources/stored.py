@@ -8,8 +8,8 @@ file names the folders that now make up the table:
     <path>/versions/<number>.json
 
 Readers see the old version or the new one, untouched partitions are not rewritten, and nothing is
-ever deleted. A table takes one writer at a time. A change to a row rewrites its partition, so tables
-that grow with the traffic and change in small batches are kept as `layers` instead.
+ever deleted. A table takes one writer at a time. A change to a row rewrites its partition, so
+tables that grow with the traffic and change in small batches are kept as `layers` instead.
 """
 
 import uuid

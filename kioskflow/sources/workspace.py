@@ -24,7 +24,8 @@ PACKAGE_ARCHIVE = "kioskflow.zip"
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    Only a single-machine session may leave it unset. It then gets one that lasts as long as it does.
+    Only a single-machine session may leave it unset. It then gets one that lasts as long as it
+    does.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()

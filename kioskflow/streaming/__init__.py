@@ -2,8 +2,9 @@
 
 Rows may arrive months late and none may be dropped, so there are no watermarks. Where the state is
 bounded by the catalogue of titles and issues, it lives in Spark's state store. Where it grows with
-the traffic, it lives in layers of Parquet files (see `sources.layers`). Each batch is then an ordinary
-query that can split hot keys, reads only the history around its own keys, and writes only changes.
+the traffic, it lives in layers of Parquet files (see `sources.layers`). Each batch is then an
+ordinary query that can split hot keys, reads only the history around its own keys, and writes only
+changes.
 
 Every job takes streaming DataFrames from any source and a `store` folder. It works off the rows
 that are available and returns its table. Called again with the same folder, it goes on from where

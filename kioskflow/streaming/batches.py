@@ -27,7 +27,9 @@ def drain_totals(totals: DataFrame, store: str, apply: Callable[[DataFrame, int]
     _run(totals, store, apply, "update")
 
 
-def session_for_small_state(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> SparkSession:
+def session_for_small_state(
+    spark: SparkSession, partitions: int = STATE_PARTITIONS
+) -> SparkSession:
     """A session like `spark`, but with at most so many shuffle partitions.
 
     A stream keeps the partitions that it first starts with, and saves each one's state with every

@@ -62,8 +62,9 @@ def maintain_demand(
 ) -> DataFrame:
     """Keep each outlet's corrected demand per title and forecast cycle.
 
-    A later booking can give a delivery its uplift or take it away. So each delivery's sums are kept,
-    and a batch changes a total by what its deliveries now count for, less what they did before.
+    A later booking can give a delivery its uplift or take it away. So each delivery's sums are
+    kept, and a batch changes a total by what its deliveries now count for, less what they did
+    before.
     """
     spark, keys = bookings.sparkSession, [*PAIR, "cycle_start"]
     netted = SummedTable(spark, f"{store}/deliveries", DELIVERIES_SCHEMA, DELIVERY, supply_place())
@@ -80,7 +81,7 @@ def maintain_demand(
 
 
 def _demand_changes(before: DataFrame, added: DataFrame, rules: ForecastRules) -> DataFrame:
-    """By how much the totals change when the sums `added` join those that deliveries had `before`."""
+    """How the totals change when the sums `added` join those that deliveries had `before`."""
     quantities = "received", "sold"
     was = F.col("was")
 

@@ -123,7 +123,8 @@ def test_orders_bring_the_highest_expected_profit(spark):
 
     nothing, unknown = (0, 0.0, 0.0), (None, None, None)
     expected = [(outlet, 1, *most_profitable(rate, 20, 5)) for outlet, rate in rates.items()]
-    expected += [(5, 1, *nothing), (6, 1, *unknown), (1, 2, *nothing), (1, 3, *unknown), (1, 4, *unknown)]
+    expected += [(5, 1, *nothing), (6, 1, *unknown)]
+    expected += [(1, 2, *nothing), (1, 3, *unknown), (1, 4, *unknown)]
     assert_same_rows(found, expected)
 
 

@@ -143,7 +143,8 @@ def test_jobs_read_catalog_tables_and_normalised_folders(spark, tmp_path):
 
 
 def test_forecast_reads_the_validated_ledger_and_stored_prices(spark, tmp_path):
-    sold, unplaceable = (1, 1, 1, 1, "2024-10-01", 9, -7, 10, 1), (1, 1, 1, None, "2024-10-01", 9, -5, 30, 1)
+    sold = (1, 1, 1, 1, "2024-10-01", 9, -7, 10, 1)
+    unplaceable = (1, 1, 1, None, "2024-10-01", 9, -5, 30, 1)
     inputs = {"families": [(1, "Mag")], "outlets": [(1, "A")], "retail_ledger": [sold, unplaceable]}
     data_dir = write_tables(tmp_path / "inputs", inputs)
     JOBS["ledger_validated_load"](spark, data_dir, store=f"{tmp_path}/ledger")

@@ -24,7 +24,15 @@ from kioskflow.plans import (
 )
 from kioskflow.plans.defaults import BOOKING_CUTOFFS, PERIOD_MONTHS, PREVIOUS_RUN_DATE, RUN_DATE
 from kioskflow.sources.tables import Tables
-from tests.support import add_file, assert_same_rows, frame, rows_of, run_sql, stop_at_commit, tables_of
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    stop_at_commit,
+    tables_of,
+)
 
 
 def test_region_refresh_touches_one_region_and_can_empty_it(spark, messy_dir, tmp_path):
@@ -98,7 +106,9 @@ def test_late_bookings_follow_the_ledger_and_the_cutoffs_on_one_store(spark, tmp
 
 def test_a_late_booking_rewrites_only_its_own_delivery(spark, tmp_path):
     inputs, store = tmp_path / "inputs", str(tmp_path / "store")
-    add_file(inputs, "retail_ledger", [booking("2024-10-01", 10, 4, outlet) for outlet in range(50)])
+    add_file(
+        inputs, "retail_ledger", [booking("2024-10-01", 10, 4, outlet) for outlet in range(50)]
+    )
     sales.late_bookings_merge(spark, str(inputs), store=store)
     add_file(inputs, "retail_ledger", [booking("2025-03-01", 0, 6)])
 
@@ -148,7 +158,9 @@ def test_cube_answers_other_limits_without_the_inputs_until_it_is_replaced(
     job = partial(workload.workload_cube_store, spark, store=str(tmp_path))
     job(messy_dir)
 
-    summary = job("nowhere", refresh=False, leaflet_limits=[50], run_limits=[1000], levels=["summary"])
+    summary = job(
+        "nowhere", refresh=False, leaflet_limits=[50], run_limits=[1000], levels=["summary"]
+    )
 
     expected = run_sql(messy_dir, workload_sql.DISPATCH_WORKLOAD)
     assert_same_rows(summary.fillna(0, "sort_type").select(*expected.schema.names), expected)

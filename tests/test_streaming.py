@@ -66,7 +66,7 @@ BATCHES, BATCH_ROWS = 20, 30
 
 
 def traffic(batch: int) -> dict[str, list[tuple]]:
-    """A day's rows. A third of them come late, for the deliveries, manifest and sacks of yesterday."""
+    """A day's rows. A third come late, for yesterday's deliveries, manifest and sacks."""
     days = [batch - (row % 3 == 0) for row in range(BATCH_ROWS)]
     rows = [(row, day, datetime(2024, 3, 16) + timedelta(day)) for row, day in enumerate(days)]
     return {

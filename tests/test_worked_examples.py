@@ -34,8 +34,11 @@ RETAIL_INPUTS = test_forecast.INPUTS | {
     "issues": [(101, None, 10, 50, 3), (102, None, 10, 100, 4), (201, None, 20, 500, None)]
 }
 # After the window, A sells 6 copies of Daily, and B sells out of 9 of Monthly, which count as 10.8.
-TESTED_INPUTS = with_rows(RETAIL_INPUTS, retail_ledger=[(1, 1, 10, 102, "2019-07-01", 9, -6, 50, 1)])
+TESTED_INPUTS = with_rows(
+    RETAIL_INPUTS, retail_ledger=[(1, 1, 10, 102, "2019-07-01", 9, -6, 50, 1)]
+)
 DISPATCH_INPUTS = test_dispatch.INPUTS
+SOLD_OUT_IN_TWO_BOOKINGS = [sale(1, 1, 10, 4), sale(1, 1, 0, 6)]
 
 # Each case: the job, its input tables, its settings, the columns to look at, and their rows.
 CASES = [
@@ -77,7 +80,7 @@ CASES = [
         [(1, 1, 10, 6.0, 4.0, 0.0), (2, 1, 1, 10.8, 0.0, 9.8)],
     ),
     (
-        # A's rate is 6 without the uplift and 8 at 140%. At a target of 100%, B's 0.125 rounds to 0.
+        # A's rate is 6 without the uplift and 8 at 140%. At a target of 100%, B orders nothing.
         "forecast_constant_sweep",
         TESTED_INPUTS,
         BACKTEST | {"uplift_pcts": [100, 140], "sell_through_pcts": [50, 100]},
@@ -89,7 +92,10 @@ CASES = [
         {"retail_ledger": [sale(1, 2, 5, 1), sale(1, 20, 5, 1)]},
         {"run_dates": [date(2024, 4, 20), date(2024, 5, 20)], "shifts": [0]},
         "window_start legacy_start window_rows legacy_rows",
-        [(date(2023, 12, 15), date(2024, 12, 15), 2, 0), (date(2024, 1, 15), date(2024, 1, 15), 1, 1)],
+        [
+            (date(2023, 12, 15), date(2024, 12, 15), 2, 0),
+            (date(2024, 1, 15), date(2024, 1, 15), 1, 1),
+        ],
     ),
     (
         "forecast_demand_coverage",
@@ -108,7 +114,7 @@ CASES = [
         ],
     ),
     (
-        # With 7 more copies sold, A's rate of 8 for Monthly is halved by C. 4 / 0.7 / 4 rounds to 1.
+        # With 7 more sold, A's rate of 8 for Monthly is halved by C. 4 / 0.7 / 4 rounds to 1.
         "locked_outlet_effect",
         with_rows(RETAIL_INPUTS, retail_ledger=[(1, 1, 20, 201, "2019-04-01", 9, -7, 200, 1)]),
         JULY,
@@ -151,14 +157,14 @@ CASES = [
     ),
     (
         "booking_delay_profile",
-        {"retail_ledger": [sale(1, 8, 5, 2, booked=f"2024-01-{day:02}") for day in (1, 14, 15, 29)]},
+        {"retail_ledger": [sale(1, 8, 5, 2, booked=f"2024-01-{n:02}") for n in (1, 14, 15, 29)]},
         {},
         "weeks_late bookings sold share_entered",
         [(0, 2, 4, 0.5), (1, 1, 2, 0.75), (3, 1, 2, 1.0)],
     ),
     (
         "monthly_sell_through",
-        {"retail_ledger": [sale(1, 1, 10, 4), sale(1, 1, 0, 6), sale(1, 9, 5, 1), sale(2, 9, 5, 4)]},
+        {"retail_ledger": [*SOLD_OUT_IN_TWO_BOOKINGS, sale(1, 9, 5, 1), sale(2, 9, 5, 4)]},
         {},
         "deliveries sellouts outlets received sold demand sell_through",
         [(3, 1, 2, 20, 15, 17, 0.75)],
@@ -191,7 +197,7 @@ CASES = [
     ),
     (
         "shipment_tags",
-        {"shipments": [(kind or 0, 1, 1, kind, 1, 1, 0, "2019-03-10") for kind in (None, 1, 6, 10, 15)]},
+        {"shipments": [(n or 0, 1, 1, n, 1, 1, 0, "2019-03-10") for n in (None, 1, 6, 10, 15)]},
         MARCH,
         "shipment_id pickup",
         [(0, "notself"), (1, "notself"), (6, "self"), (10, "self"), (15, "self")],
@@ -242,7 +248,13 @@ CASES = [
         DISPATCH_INPUTS,
         REPORT | {"leaflet_limits": [9], "run_limits": [50, 51]},
         "large_run_min product weight_kg",
-        [(50, LARGE, 8.0), (50, RETAIL, 1.4), (51, LARGE, 7.0), (51, OTHER, 1.0), (51, RETAIL, 1.4)],
+        [
+            (50, LARGE, 8.0),
+            (50, RETAIL, 1.4),
+            (51, LARGE, 7.0),
+            (51, OTHER, 1.0),
+            (51, RETAIL, 1.4),
+        ],
     ),
     (
         "monthly_workload_backfill",
@@ -359,15 +371,27 @@ CASES = [
         "weight_check_discrepancies",
         with_rows(
             DISPATCH_INPUTS,
-            weight_checks=[(2, 2, 1, "2019-03-11", 1, 24), (3, 2, 1, "2019-03-11", 4, 2), (4, 3, 3, None, 1, 9)],
+            weight_checks=[
+                (2, 2, 1, "2019-03-11", 1, 24),
+                (3, 2, 1, "2019-03-11", 4, 2),
+                (4, 3, 3, None, 1, 9),
+            ],
         ),
         {},
         "sack_id item_id packed_qty checked_qty kind",
-        [(1, 1, 25, 24, "short"), (1, 3, 100, 0, "missing"), (1, 4, 0, 2, "foreign"), (3, 1, 7, 9, "over")],
+        [
+            (1, 1, 25, 24, "short"),
+            (1, 3, 100, 0, "missing"),
+            (1, 4, 0, 2, "foreign"),
+            (3, 1, 7, 9, "over"),
+        ],
     ),
     (
         "supply_plan_fulfilment",
-        with_rows(DISPATCH_INPUTS, planned_supplies=[(1, 1, 7, 1, item, "2019-03-01") for item in (1, 2, 9)]),
+        with_rows(
+            DISPATCH_INPUTS,
+            planned_supplies=[(1, 1, 7, 1, item, "2019-03-01") for item in (1, 2, 9)],
+        ),
         {},
         "contract_id planned_items on_time late never_received max_days_late",
         [(7, 3, 1, 1, 1, 4)],
@@ -393,7 +417,8 @@ def test_worked_example(spark, tmp_path, job, inputs, settings, columns, expecte
 def test_null_and_dangling_ids_are_counted(spark, tmp_path):
     lines = [(1, None, 99, 1), (1, 1, 99, 1), (1, 1, 98, 1)]
     data_dir = write_tables(tmp_path, with_rows(DISPATCH_INPUTS, sack_lines=lines))
-    audit = {link: counts for link, *counts in rows_of(JOBS["reference_integrity_audit"](spark, data_dir))}
+    links = rows_of(JOBS["reference_integrity_audit"](spark, data_dir))
+    audit = {link: counts for link, *counts in links}
     assert audit["sack_lines.item_id"] == [9, 0, 3, 2]
     assert audit["sack_lines.shipment_id"] == [9, 1, 0, 0]
     assert audit["retail_ledger.outlet_id"] == [0, 0, 0, 0]
