@@ -43,12 +43,3 @@ def rows_of(result: DataFrame) -> list[dict]:
 def prose(rng: random.Random, words: int, syllables: str = "ta re mi on el us ka do vi né") -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(words))
-
-
-def smallest_reachable(count: int, pairs: Iterable[tuple[int, int]]) -> list[int]:
-    """For each of `count` nodes, the smallest one that `pairs` connect it with."""
-    labels, pairs = list(range(count)), list(pairs)
-    while apart := [(left, right) for left, right in pairs if labels[left] != labels[right]]:
-        for left, right in apart:
-            labels[left] = labels[right] = min(labels[left], labels[right])
-    return labels

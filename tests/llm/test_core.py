@@ -12,7 +12,8 @@ from kioskflow.llm.core.blocks import fold_blocks
 from kioskflow.llm.core.components import component_roots
 from kioskflow.llm.core.groups import TILE, SaltedTable, in_tiles
 from kioskflow.llm.core.spans import merge_spans, without_spans
-from tests.llm.corpus import frame, rows_of, smallest_reachable
+from tests.llm.brute_force import smallest_reachable
+from tests.llm.corpus import frame, rows_of
 
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -1,6 +1,4 @@
 import random
-import re
-from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -9,33 +7,12 @@ from hypothesis import strategies as st
 
 from kioskflow.llm.decontamination.fm_index import FMIndex, suffix_array
 from kioskflow.llm.decontamination.overlap import mark_benchmark_overlap
+from tests.llm.brute_force import benchmark_hits
 from tests.llm.corpus import documents, frame, passed_through, rows_of, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
 
-def words_of(text: str | None) -> tuple[str, ...]:
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
-
-
-def by_brute_force(texts: list[str | None], items: list[tuple], size: int) -> list[tuple]:
-    """Per text: its number of words, of hit words, and the ids of the items that hit."""
-    items_of = defaultdict(set)
-    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
-        for at in range(max(len(words) - size + 1, bool(words))):
-            items_of[words[at : at + size]].add(str(item_id))
-    results, lengths = [], set(map(len, items_of))
-    for words in map(words_of, texts):
-        hit, ids = set(), set()
-        for at, length in ((at, n) for n in lengths for at in range(len(words) - n + 1)):
-            if found := items_of.get(words[at : at + length]):
-                hit.update(range(at, at + length))
-                ids |= found
-        results.append((len(words), len(hit), sorted(ids)))
-    return results
-
-
 @settings(deadline=None, database=None)
 @given(
     st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(1, 3), min_size=1, max_size=5)
@@ -88,7 +65,7 @@ def test_random_and_very_long_texts_in_any_shards_and_blocks(spark, sizes):
         documents(spark, enumerate(texts)), frame(spark, items, ITEMS), 5, **sizes
     )
     found = sorted(marked.select("doc_id", "n_words", "n_hit", "item_ids").collect())
-    assert [row[1:] for row in found] == by_brute_force(texts, items, 5)
+    assert [row[1:] for row in found] == benchmark_hits(texts, items, 5)
 
 
 def test_no_documents_no_words_or_no_benchmark(spark):

@@ -5,7 +5,8 @@ import numpy as np
 
 from kioskflow.llm.dedup.embeddings import IndexSettings, near_vector_classes
 from kioskflow.llm.dedup.multi_index import MultiIndex, unit_vectors
-from tests.llm.corpus import frame, rows_of, smallest_reachable, with_clashing_columns
+from tests.llm.brute_force import smallest_reachable
+from tests.llm.corpus import frame, rows_of, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>"
 

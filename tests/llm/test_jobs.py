@@ -13,10 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from kioskflow.llm import jobs
 from kioskflow.llm.dedup.multi_index import unit_vectors
 from kioskflow.llm.tokens.words import tokenizer_file
-from tests.llm import test_decontamination, test_lines, test_substrings
-from tests.llm.corpus import smallest_reachable
-from tests.llm.test_simhash import all_close_pairs, plain_fingerprint
-from tests.llm.test_token_counts import library_counts
+from tests.llm import brute_force
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +54,7 @@ def in_fold(ids: pd.Index, fold: int, folds: int) -> list[bool]:
 
 def test_substring_dedup(run, texts):
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
-    results = map(test_substrings.by_brute_force(texts, 200).get, texts)
+    results = map(brute_force.repeated_passages(texts, 200).get, texts)
     sizes = (len(text.encode()) for text in texts)
     expected = [
         (n, n - len(kept), len(spans), sha256(kept)) for n, (kept, spans) in zip(sizes, results)
@@ -74,7 +71,7 @@ def test_language_id(run, table):
 
 def test_benchmark_decontamination(run, table, texts):
     schema = "doc_id bigint, n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
-    results = test_decontamination.by_brute_force(texts, table("benchmark")["text"].items(), 10)
+    results = brute_force.benchmark_hits(texts, table("benchmark")["text"].items(), 10)
     expected = [
         (n, hit, len(ids), sha256(",".join(ids).encode()), hit > 0) for n, hit, ids in results
     ]
@@ -92,7 +89,7 @@ def test_quality_scores(run, table):
 
 def test_token_counts(run, texts):
     schema = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean"
-    counts = library_counts(jobs.COUNTING_TOKENIZER, texts)
+    counts = brute_force.library_counts(jobs.COUNTING_TOKENIZER, texts)
     expected = [(len(text.encode()), n, n > 512) for text, n in zip(texts, counts)]
     assert tuples(run(jobs.token_counts, schema)) == expected
 
@@ -124,11 +121,11 @@ def test_embedding_dedup(run, table):
 
 def test_line_dedup(run, texts):
     found = run(jobs.line_dedup, "doc_id bigint, text string, n_lines_removed bigint")
-    assert found["text"].tolist() == test_lines.by_brute_force(texts) != texts
+    assert found["text"].tolist() == brute_force.without_later_lines(texts) != texts
 
 
 def test_simhash_dedup(run, texts):
     found = run(jobs.simhash_dedup, "doc_id bigint, fingerprint string, component_id bigint")
-    values = list(map(plain_fingerprint, texts))
-    roots = smallest_reachable(len(values), all_close_pairs(values, 4))
+    values = list(map(brute_force.plain_fingerprint, texts))
+    roots = brute_force.smallest_reachable(len(values), brute_force.all_close_pairs(values, 4))
     assert tuples(found) == [(f"{value:016x}", found.index[at]) for value, at in zip(values, roots)]

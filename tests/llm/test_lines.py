@@ -1,24 +1,10 @@
 import random
 
 from kioskflow.llm.dedup.lines import remove_repeated_lines
+from tests.llm.brute_force import without_later_lines
 from tests.llm.corpus import documents, passed_through, rows_of, with_clashing_columns
 
 
-def by_brute_force(texts: list[str | None], size: int = 3) -> list[str]:
-    """What stays of texts that are given in the order of their ids."""
-    seen, kept = set(), []
-    for text in texts:
-        lines, gone = (text or "").split("\n"), set()
-        filled = [at for at, line in enumerate(lines) if line.strip()]
-        for places in zip(*(filled[at:] for at in range(size))):
-            window = tuple(lines[at].strip() for at in places)
-            if window in seen:
-                gone.update(range(places[0], places[-1] + 1))
-            seen.add(window)
-        kept.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
-    return kept
-
-
 def test_worked_example_with_odd_rows(spark):
     cases = [
         (5, "a\nb\nc\nd", "a\nb\nc\nd", 0),
@@ -50,7 +36,7 @@ def test_random_and_very_long_texts(spark):
     ]
     texts.append("\n".join(str(rng.randrange(60)) for _ in range(100_000)))
     found = remove_repeated_lines(documents(spark, enumerate(texts))).orderBy("doc_id")
-    assert [row["kept_text"] for row in rows_of(found)] == by_brute_force(texts)
+    assert [row["kept_text"] for row in rows_of(found)] == without_later_lines(texts)
 
 
 def test_no_documents(spark):

@@ -11,17 +11,15 @@ from tokenizers import Tokenizer
 from kioskflow.llm.tokens import counts
 from kioskflow.llm.tokens.counts import TokenCounter, count_tokens
 from kioskflow.llm.tokens.words import WordMemo, tokenizer_file
+from tests.llm.brute_force import library_counts
 from tests.llm.corpus import documents, passed_through, rows_of, with_clashing_columns
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 
-AWKWARD_PARTS = [*" " * 4, *"\n\ta'sé漢1.\x00\x1c\x85\xa0 　", "the", "<|endoftext|>"]
-AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join) | st.text(), max_size=6)
-
-
-def library_counts(name: str, texts: list[str | None]) -> list[int]:
-    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    return [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
+AWKWARD_PARTS = [*" " * 4, *"\n\ta'sé漢1.|!\r\x00\x1c\x85\xa0 　", "the", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(
+    st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join) | st.text(), max_size=6
+)
 
 
 def counted(spark, texts, cache, name=BYTE_LEVEL, **settings) -> list[int]:
@@ -48,12 +46,13 @@ def test_memo_encodes_a_word_once_until_it_is_full(monkeypatch):
     monkeypatch.setattr("kioskflow.llm.tokens.words.MEMO_BYTES", 150)
     asked = []
     memo = WordMemo(lambda words: asked.extend(words) or [word.upper() for word in words])
-    assert [memo(words) for words in (["a", "b"], ["b", "c"], ["a"])] == [["A", "B"], ["B", "C"], ["A"]]
+    assert ["".join(memo(list(words))) for words in ("ab", "bc", "a")] == ["AB", "BC", "A"]
     assert asked == ["a", "b", "c", "a"]
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = [(1, None), (2, ""), (3, "Größe"), (3, "Größe"), (3, "other"), (None, "a b c " * 100_000)]
+    rows = [(1, None), (2, ""), (3, "Größe"), (3, "Größe"), (3, "other")]
+    rows.append((None, "a b c " * 100_000))
     docs = with_clashing_columns(documents(spark, rows), "n_tokens", "n_bytes")
     found = rows_of(count_tokens(docs, tokenizer_file(BYTE_LEVEL), str(tmp_path)))
     tokens = library_counts(BYTE_LEVEL, [text for _, text in rows])
