@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import string
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.llm.core.batches import Columns, computed, spare_name, whole_text
 from kioskflow.llm.core.groups import SaltedTable
-from kioskflow.llm.tokens.words import WordMemo, split_words, use_threads, whole_texts
+from kioskflow.llm.tokens import words
 from kioskflow.sources.files import Location
 from kioskflow.sources.workspace import release_shuffles, tabulate
 
@@ -31,15 +32,23 @@ class TokenCounter:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._split = split_words if _keeps_words_apart(json.loads(definition)) else whole_texts
-        self._memo = WordMemo(self._encode)
+        self._word_ends = _word_ends(json.loads(definition))
+        self._memo = words.WordMemo(self._encode)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        words = self._split(texts)
-        return words.sums(self._memo(words.distinct))
+        by_word = self._word_ends is not None
+        parts = words.split_words(texts, self._find_cuts) if by_word else words.whole_texts(texts)
+        return parts.sums(self._memo(parts.distinct))
 
-    def _encode(self, words: list[str]) -> list[int]:
-        return list(map(len, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    def _find_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Not after a character from the blocks of Unicode that hold white space beyond ASCII."""
+        cuts = words.neighbours_in(self._word_ends, data)
+        cuts[1:] &= data[:-2] != 0xC2
+        cuts[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+        return cuts
+
+    def _encode(self, parts: list[str]) -> list[int]:
+        return list(map(len, self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)))
 
 
 class CountCache:
@@ -74,9 +83,9 @@ def count_tokens(
 ) -> DataFrame:
     """The rows of `docs` with `n_bytes` and `n_tokens` in place of their text.
 
-    Contents are looked up in the cache by SHA-256. Each distinct one that it lacks is encoded whole,
-    once, and appended. The content is the text, with null as empty, after `normalise` if given;
-    nothing else is changed, since that could change the count. Special strings count as the
+    Contents are looked up in the cache by SHA-256. Each distinct one that it lacks is encoded
+    whole, once, and appended. The content is the text, with null as empty, after `normalise` if
+    given; nothing else is changed, since that could change the count. Special strings count as the
     tokenizer's definition says.
 
     Every row is returned, and repeated rows get the same count. Other columns pass through, except
@@ -96,7 +105,7 @@ def count_tokens(
     misses = tabulate(rows.rows.select("digest").distinct().join(cache.read(), "digest", "anti"))
 
     def count(contents: pa.Array) -> Columns:
-        use_threads(threads)
+        words.use_threads(threads)
         return [_counter(shared.value).count(contents)]
 
     if not misses.isEmpty():
@@ -122,15 +131,21 @@ def _counter(definition: str) -> TokenCounter:
     return TokenCounter(definition)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a text's tokens are sure to be those of its `split_words`, one after the other."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in definition.get("added_tokens", ())
-        )
-    )
+def _word_ends(definition: dict) -> np.ndarray | None:
+    """The pairs of bytes between which a plain byte-level tokenizer always cuts; None for others.
+
+    Its pattern ends a word where white space follows anything else, and where letters end.
+    """
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
+    if (
+        definition.get("normalizer") is not None
+        or splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    ):
+        return None
+    ends = np.zeros((256, 256), bool)
+    ends[ord("!") :, list(b" \t\n\r")] = True
+    ends[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    return words.keep_together(ends, (token["content"] for token in added))

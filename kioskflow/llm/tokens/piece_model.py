@@ -103,11 +103,9 @@ class PieceModel:
         )
 
     @property
-    def keeps_words_apart(self) -> bool:
-        """Whether a text's ids are sure to be those of its words, each encoded by itself."""
-        plain = self.dummy_prefix and not self.character_map and not self.squeeze_spaces
-        spanning = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
-        return plain and self.byte_fallback and not spanning
+    def is_lossless(self) -> bool:
+        """Whether it neither normalises text nor has to call any of it unknown."""
+        return self.byte_fallback and not self.character_map and not self.squeeze_spaces
 
     def surface(self, piece: Piece) -> bytes:
         """The bytes that a piece stands for in decoded text."""
@@ -144,8 +142,9 @@ class PieceModel:
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def _decoder(self) -> decoders.Decoder:
+        unknown = self._names()[self._unknown_id()]
         steps = [
-            decoders.Replace(self._names()[self._unknown_id()], self.unknown_text.replace(" ", MARKER)),
+            decoders.Replace(unknown, self.unknown_text.replace(" ", MARKER)),
             decoders.Replace(Regex(r"\A .*"), ""),
             decoders.Replace(MARKER, " "),
             decoders.ByteFallback(),
@@ -162,7 +161,7 @@ class PieceModel:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
     def _unigram(self) -> models.Model:
-        scores = [(name, piece.score) for name, piece in zip(self._names(), self.pieces, strict=True)]
+        scores = list(zip(self._names(), (piece.score for piece in self.pieces), strict=True))
         return models.Unigram(scores, self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.Model:
@@ -190,6 +189,12 @@ class PieceModel:
         )
 
 
+def without_dummy_prefix(model_file: bytes) -> bytes:
+    """The same model, but putting no marker before a text. A later field overrides an earlier."""
+    setting = bytes([DUMMY_PREFIX << 3 | VARINT, 0])
+    return model_file + bytes([MODEL_NORMALISER << 3 | DELIMITED, len(setting)]) + setting
+
+
 def _varint(data: bytes, at: int) -> tuple[int, int]:
     value = 0
     for place, byte in enumerate(data[at : at + 10]):

@@ -2,7 +2,7 @@
 
 import codecs
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,8 @@ from sentencepiece import SentencePieceProcessor
 
 from kioskflow.llm.core.batches import Columns, computed, whole_text, with_fields
 from kioskflow.llm.core.texts import cut_bytes, flat_bytes
-from kioskflow.llm.tokens.piece_model import MARKER, Kind, PieceModel
-from kioskflow.llm.tokens.words import WordMemo, Words, split_words, use_threads, whole_texts
+from kioskflow.llm.tokens import words
+from kioskflow.llm.tokens.piece_model import MARKER, Kind, PieceModel, without_dummy_prefix
 
 # A rebuilt model must encode these as the original does before it is used at all.
 PARITY_PROBES = (
@@ -39,10 +39,14 @@ class PieceCodec:
 
     def __init__(self, model_file: bytes) -> None:
         model = PieceModel.parse(model_file)
-        self._backend = model.to_tokenizer()
+        self._cuts = _cuts_between_pieces(model) if model.is_lossless else None
+        # Words are encoded one by one, and only the first of a text must get the dummy prefix.
+        self._prefix = " " * (model.is_lossless and model.dummy_prefix)
+        for_words = without_dummy_prefix(model_file) if self._prefix else model_file
+        self._backend = PieceModel.parse(for_words).to_tokenizer()
+        self._original_for_words = SentencePieceProcessor(model_proto=for_words)
         self._original = SentencePieceProcessor(model_proto=model_file)
-        self._by_word = model.keeps_words_apart
-        self._memo = WordMemo(self._encode_words)
+        self._memo = words.WordMemo(self._encode_words)
 
         # The second half holds the pieces as they read at the start of a text.
         inside = [model.surface(piece) for piece in model.pieces]
@@ -56,12 +60,12 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids, and whether the original library gives the same for all its words."""
-        words = self._words(texts)
-        encoded = self._memo(words.distinct)
-        packed = pa.array([ids for ids, _ in encoded], pa.large_binary()).take(words.codes)
+        parts = self._words(texts)
+        encoded = self._memo(parts.distinct)
+        packed = pa.array([ids for ids, _ in encoded], pa.large_binary()).take(parts.codes)
         data, bounds = flat_bytes(packed)
-        ids = pa.ListArray.from_arrays(bounds[words.bounds] // 4, data.view(np.int32))
-        return ids, words.sums([differs for _, differs in encoded]) == 0
+        ids = pa.ListArray.from_arrays(bounds[parts.bounds] // 4, data.view(np.int32))
+        return ids, parts.sums([differs for _, differs in encoded]) == 0
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """The text of each list of ids. An id that is null or out of range reads as unknown."""
@@ -73,28 +77,28 @@ class PieceCodec:
         openings = shown[np.searchsorted(shown, bounds[:-1])]
         ids[openings[openings < bounds[1:]]] += size
         data, ends = flat_bytes(self._surfaces.take(ids))
-        return [
-            text.decode(errors=REPLACE_EACH_BYTE) for text in cut_bytes(data, ends[bounds]).to_pylist()
-        ]
+        texts = cut_bytes(data, ends[bounds]).to_pylist()
+        return [text.decode(errors=REPLACE_EACH_BYTE) for text in texts]
 
     def verify(self) -> None:
         """Raise unless whole `PARITY_PROBES` come out as from the original library, both ways."""
         expected = self._original.encode(list(PARITY_PROBES), num_threads=1)
         ids, _ = self.encode(pa.array(PARITY_PROBES))
-        if ids.to_pylist() != expected or self.decode(ids) != [*map(self._original.decode, expected)]:
+        decoded = [self._original.decode(each) for each in expected]
+        if ids.to_pylist() != expected or self.decode(ids) != decoded:
             raise ValueError("The rebuilt model does not behave as SentencePiece does")
 
-    def _words(self, texts: pa.Array) -> Words:
-        if not self._by_word:
-            return whole_texts(texts)
-        # The model puts a marker before whatever it encodes, which stands in for the space.
-        spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        words = split_words(spaced)
-        return words._replace(distinct=[word[1:] for word in words.distinct])
-
-    def _encode_words(self, words: list[str]) -> list[tuple[bytes, bool]]:
-        ours = (each.ids for each in self._backend.encode_batch_fast(words, add_special_tokens=False))
-        theirs = self._original.encode(words, num_threads=1)
+    def _words(self, texts: pa.Array) -> words.Words:
+        if self._cuts is None:
+            return words.whole_texts(texts)
+        prefixed = pc.binary_replace_slice(texts, 0, 0, self._prefix)
+        texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
+        return words.split_words(texts, partial(words.neighbours_in, self._cuts))
+
+    def _encode_words(self, parts: list[str]) -> list[tuple[bytes, bool]]:
+        encodings = self._backend.encode_batch_fast(parts, add_special_tokens=False)
+        ours = (encoding.ids for encoding in encodings)
+        theirs = self._original_for_words.encode(parts, num_threads=1)
         return [(array("i", ids).tobytes(), ids != other) for ids, other in zip(ours, theirs)]
 
 
@@ -113,7 +117,7 @@ def encode_pieces(
     model_file = _verified(docs, model_path)
 
     def encode(texts: pa.Array) -> Columns:
-        use_threads(threads)
+        words.use_threads(threads)
         codec = _codec(model_file.value)
         ids, parity = codec.encode(texts)
         round_trip = pc.equal(pa.array(codec.decode(ids), texts.type), texts)
@@ -140,6 +144,14 @@ def decode_pieces(
     return with_fields(rows, computed(rows, [ids], decode, "decoded_text string"))
 
 
+def _cuts_between_pieces(model: PieceModel) -> np.ndarray:
+    """The pairs of bytes that are not neighbours in any piece, nor within a character."""
+    texts = [piece.text for piece in model.pieces if piece.kind in (Kind.NORMAL, Kind.USER_DEFINED)]
+    spaced = (text.replace(MARKER, " ") for text in texts)
+    starts_character = np.broadcast_to(np.arange(256) >> 6 != 0b10, (256, 256))
+    return words.keep_together(starts_character, [*texts, *spaced, f" {MARKER} "])
+
+
 def _verified(rows: DataFrame, model_path: str | Path) -> Broadcast:
     model_file = Path(model_path).read_bytes()
     _codec(model_file).verify()

@@ -1,7 +1,8 @@
-"""Encoding each distinct word once, for tokenizers whose tokens never span two words."""
+"""Encoding each distinct word once. A word is whatever lies between cuts that no token spans."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 from typing import Generic, NamedTuple, TypeVar
 
@@ -30,20 +31,11 @@ class Words(NamedTuple):
         return np.diff(running[self.bounds])
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts before each space that follows a visible character and is not the last byte.
-
-    No cut is made after a character of the Unicode blocks that hold further white space and the
-    metaspace marker. Leaving a cut out is always safe.
-    """
+def split_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
+    """Cut texts wherever `find_cuts` allows it, which says so for each byte but the first."""
     data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data == ord(" "))
-    padded = np.pad(data, (3, 0))
-    third, second, first = (padded[spaces + at] for at in range(3))
-    visible = (first > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[visible]] = True
-    is_cut[bounds - 1] = False
+    is_cut[1:-1] = find_cuts(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     coded = cut_bytes(data, cuts).dictionary_encode()
@@ -51,6 +43,19 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.indices.to_numpy(), distinct, np.searchsorted(cuts, bounds))
 
 
+def neighbours_in(allowed: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each two neighbouring bytes, their entry in a table of 256 by 256."""
+    return allowed.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
+
+def keep_together(allowed: np.ndarray, spellings: Iterable[str]) -> np.ndarray:
+    """The table without any pair of bytes that are neighbours within one of `spellings`."""
+    allowed = allowed.copy()
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling.encode())}:
+        allowed[pair] = False
+    return allowed
+
+
 def whole_texts(texts: pa.Array) -> Words:
     """Each text as one word, for tokenizers that can't be trusted with less."""
     return Words(np.arange(len(texts)), texts.to_pylist(), np.arange(len(texts) + 1))
