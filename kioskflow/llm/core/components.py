@@ -1,16 +1,18 @@
 """Connected components of a graph that is too large for one machine."""
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskflow.llm.core.batches import Columns, map_groups
+from kioskflow.llm.core.batches import Columns, map_batches, map_groups
 from kioskflow.llm.core.groups import SaltedTable
 from kioskflow.sources.workspace import tabulate
 
+LINKS_TYPE = "node long, root long"
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the sets of each pair in place. `roots` holds the smallest member of everyone's set."""
@@ -26,11 +28,13 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The smallest nodes themselves get no row. Passes alternate the two steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), until every component is a star. The
-    small-star step is widened to a union-find over each batch. No step adds links.
+    small-star step is widened to a union-find over each batch. That is also done once before any
+    shuffle, which leaves even a hub with one link per batch. No step adds links.
     """
-    links = links.select(F.greatest("node", "root"), F.least("node", "root")).toDF("node", "root")
+    # What a batch holds may differ when a lost task is run again, so stars are always written out.
+    links = tabulate(map_batches(links.select("node", "root"), partial(map, _stars), LINKS_TYPE))
     while True:
-        stars = SaltedTable(map_groups(links, ["node"], _stars, "node long, root long"))
+        stars = SaltedTable(map_groups(links, ["node"], lambda rows, _: [_stars(rows)], LINKS_TYPE))
         upward = stars.rows.select("node", F.col("root").alias("above"))
         downward = stars.rows.select("root", F.lit(None))
         unsettled = tabulate(
@@ -55,10 +59,10 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return members.with_totals(["root"], F.min("first_id").alias("component_id"))
 
 
-def _stars(links: pa.RecordBatch, _bounds: np.ndarray) -> Iterator[Columns]:
+def _stars(links: pa.RecordBatch) -> Columns:
     ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)
     roots = np.arange(len(nodes))
     unite(roots, *numbered.reshape(ends.shape))
     below = np.flatnonzero(roots != np.arange(len(nodes)))
-    yield nodes[below], nodes[roots[below]]
+    return nodes[below], nodes[roots[below]]
