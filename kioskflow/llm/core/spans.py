@@ -24,6 +24,16 @@ def document_key(id_column: str, text_column: str) -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, DOCUMENT, strict=True)]
 
 
+def packed_key(*parts: Column | str) -> Column:
+    """Longs as one key, in which nulls are equal.
+
+    Its type is the same whether or not the parts can be null. Spark would otherwise cast one side
+    of a join, and shuffle it again although it is partitioned by that key already.
+    """
+    fields = ", ".join(f"part_{at}: long" for at in range(len(parts)))
+    return F.struct(*parts).cast(f"struct<{fields}>")
+
+
 def merge_spans(spans: Iterable[Span]) -> list[Span]:
     """The longest runs that half-open spans cover, in order."""
     merged: list[Span] = []
@@ -62,7 +72,9 @@ def with_spans_cut(
     same = [part.eqNullSafe(F.col(found)[name]) for part, name in zip(key, DOCUMENT, strict=True)]
     inputs = [content.cast("binary"), F.col(found)["spans"]]
     cut = computed(docs, inputs, _cut, f"kept binary, spans {SPANS_TYPE}")
-    return docs.join(lists, same, "left").withColumn(output, cut).drop(found)
+    # Lists are far larger in memory than on disk, so they are never broadcast. Hashing them saves
+    # sorting the documents.
+    return docs.join(lists.hint("shuffle_hash"), same, "left").withColumn(output, cut).drop(found)
 
 
 def _cut(contents: pa.Array, spans: pa.Array) -> Columns:

@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from kioskflow.llm.core.batches import Columns, computed, map_groups, spare_name, whole_text
 from kioskflow.llm.core.components import unite, with_component_ids
 from kioskflow.llm.core.groups import TILE, SaltedTable, in_tiles
-from kioskflow.llm.core.spans import DOCUMENT, document_key
+from kioskflow.llm.core.spans import DOCUMENT, document_key, packed_key
 from kioskflow.llm.core.texts import owners
 from kioskflow.llm.dedup.hamming_trie import BITS, close_pairs
 from kioskflow.sources.workspace import tabulate
@@ -86,8 +86,8 @@ def drop_near_copies(
     classes = _classes(docs, shingle_words, max_distance, id_column, text_column, slice_rows)
     chosen = spare_name(docs, "chosen")
     leaders = classes.where(F.col("doc").eqNullSafe(F.col("component_id")))
-    leaders = leaders.groupBy("root").agg(F.min(F.struct(*DOCUMENT)).alias(chosen)).drop("root")
-    keyed = docs.withColumn(chosen, F.struct(*document_key(id_column, text_column)))
+    leaders = leaders.groupBy("root").agg(F.min(packed_key(*DOCUMENT)).alias(chosen)).drop("root")
+    keyed = docs.withColumn(chosen, packed_key(*document_key(id_column, text_column)))
     return keyed.dropDuplicates([chosen]).join(leaders, chosen, "semi").drop(chosen)
 
 

@@ -7,6 +7,8 @@ import corpus_pipeline
 from kioskflow.sources.workspace import tabulate
 from tests.llm.corpus import documents, frame, passed_through, prose, rows_of, with_clashing_columns
 from tests.llm.test_quality import junk
+from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.test_query_plans import LONG_NAMES, shuffles, steps_above
 
 CLEAN, JUNK = range(150), range(150, 210)
 COPY, SHARED_LINES, ORIGINAL, NEAR_COPY, LEAK, NULL, EMPTY, TWICE = range(300, 308)
@@ -71,5 +73,13 @@ def test_later_stages_take_null_and_empty_texts(spark, planted_dir, name, stage)
     assert sorted(row["doc_id"] for row in found) == ([1] if name == "simhash_dedup" else [1, 2])
 
 
+@pytest.mark.parametrize(("stage", "expected"), [(1, 1), (2, 1), (3, 0), (4, 0)])
+def test_a_stage_shuffles_the_texts_at_most_once(spark, planted_dir, stage, expected):
+    docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
+    with settings(spark, AS_IF_LARGE | LONG_NAMES):
+        plan = plan_of(corpus_pipeline.STAGES[stage][1](spark, docs, planted_dir))
+    assert shuffles(steps_above(plan, "documents.parquet")) == expected
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []
