@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ from kioskflow.sources.workspace import ship_package
 
 CHUNK_BYTES = 2**20
 
+# A batch on its way to Python is held about four times over, all of it outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 # One Arrow array, NumPy array or list for each field of a schema.
 Columns = Sequence[Any]
 
@@ -54,13 +57,14 @@ def computed(
 
     Only the inputs travel to Python. They are cut into `chunks` by the first of them.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in chunks(batch.field(0), chunk_size):
                 yield _record_batch(compute(*batch[part].flatten()), fields).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     packed = F.struct(*(column.alias(f"input_{at}") for at, column in enumerate(inputs)))
     # Spark would otherwise run the function again for a filter on its result.
@@ -79,12 +83,13 @@ def map_batches(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows of `schema` that `produce` makes from the batches of each partition."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in produce(batches):
             yield _record_batch(columns, fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -138,6 +143,13 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and have Spark send small batches unless the session has chosen a size."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)

@@ -53,7 +53,7 @@ def mark_benchmark_overlap(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
-    shard_bytes: int = 2**22,
+    shard_bytes: int = 2**21,
     block_bytes: int = 2**23,
 ) -> DataFrame:
     """Find every run of `window_words` words that a document has in common with a benchmark item.
@@ -70,8 +70,8 @@ def mark_benchmark_overlap(
     Every row is returned, and repeated rows get the same result. A null text is empty, and texts of
     any length are searched whole. An item without words matches nothing; one without an id is found
     but not listed. The benchmark is broadcast in blocks of `block_bytes`, one pass each. Searching
-    costs the same for any shard, so a large benchmark calls for a larger `shard_bytes`. Neither
-    changes the result.
+    costs the same for any shard, so a large benchmark calls for a larger `shard_bytes`, and for
+    Arrow batches to match. None of these changes the result.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
