@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest
 
 from kioskflow.llm.core.batches import Columns, map_chunks, map_groups, spare_name, whole_text
 from kioskflow.llm.core.groups import SaltedTable
-from kioskflow.llm.core.spans import DOCUMENT, document_key, with_spans_cut
+from kioskflow.llm.core.spans import DOCUMENT, document_key, packed_key, with_spans_cut
 from kioskflow.llm.core.texts import flat_bytes
 from kioskflow.llm.dedup.anchors import anchor_length, find_stretches
 from kioskflow.llm.dedup.suffix_sort import sort_suffixes
@@ -102,11 +102,15 @@ def _shared_stretches(pieces: DataFrame, stretches: SaltedTable, sort_rows: int)
     parts = F.ceil(F.col("n") / sort_rows)
     part = F.pmod(F.xxhash64(*PIECE, "start", "anchor"), parts).alias("part")
     wanted = F.struct("start", "size", "lead", "anchor", part, (parts > 1).alias("in_parts"))
-    lists = tabulate(shared.groupBy(*PIECE).agg(F.collect_set(wanted).alias("wanted")))
+    # However often a row is repeated, two copies of its stretches are enough to show that it is.
+    piece, distinct = packed_key(*PIECE).alias("piece"), F.collect_set(wanted)
+    listed = F.when(F.count("*") > F.size(distinct), F.concat(distinct, distinct))
+    lists = tabulate(shared.groupBy(piece).agg(listed.otherwise(distinct).alias("wanted")))
     release_shuffles(pieces.sparkSession)
-    joined = pieces.join(lists, [pieces[name].eqNullSafe(lists[name]) for name in PIECE])
+    joined = pieces.select(piece, "content").dropDuplicates(["piece"]).join(lists, "piece")
     schema = f"{PIECE_TYPE}, content binary, lead int, anchor long, part long, in_parts boolean"
-    return map_chunks(joined.select(pieces["*"], "wanted"), "content", _cut_stretches, schema)
+    unpacked = joined.select("piece.*", "content", "wanted").toDF(*PIECE, "content", "wanted")
+    return map_chunks(unpacked, "content", _cut_out, schema)
 
 
 def _describe_stretches(pieces: pa.RecordBatch, window: int, anchor: int, seed: int) -> Columns:
@@ -138,7 +142,7 @@ def _describe_stretches(pieces: pa.RecordBatch, window: int, anchor: int, seed:
     )
 
 
-def _cut_stretches(pieces: pa.RecordBatch) -> Columns:
+def _cut_out(pieces: pa.RecordBatch) -> Columns:
     data, bounds = flat_bytes(pieces["content"])
     owner = np.repeat(np.arange(len(pieces)), pieces["wanted"].value_lengths().to_numpy())
     start, size, *rest = pieces["wanted"].flatten().flatten()

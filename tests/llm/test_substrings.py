@@ -8,32 +8,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kioskflow.llm.core.spans import merge_spans
+from kioskflow.llm.dedup import substrings
 from kioskflow.llm.dedup.anchors import find_stretches
 from kioskflow.llm.dedup.substrings import remove_repeated_passages
 from kioskflow.llm.dedup.suffix_sort import HashedSuffixes, sort_suffixes
+from tests.llm.brute_force import repeated_passages
 from tests.llm.corpus import documents, passed_through, prose, rows_of, with_clashing_columns
 
 
-def by_brute_force(texts: list[str | None], size: int) -> dict:
-    """For each text, the bytes that stay and the spans that go."""
-    contents = [(text or "").encode() for text in texts]
-    windows = [[each[at : at + size] for at in range(len(each) - size + 1)] for each in contents]
-    counts = Counter(window for each in windows for window in each)
-    results = {}
-    for text, content, own in zip(texts, contents, windows):
-        spans = merge_spans((at, at + size) for at, window in enumerate(own) if counts[window] > 1)
-        gone = {at for start, end in spans for at in range(start, end)}
-        results[text] = bytes(byte for at, byte in enumerate(content) if at not in gone), spans
-    return results
-
-
 def assert_exact(spark, rows, size, **settings) -> list[dict]:
     docs = with_clashing_columns(documents(spark, rows), "kept_text", "origin")
     found = rows_of(remove_repeated_passages(docs, size, **settings))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     assert passed_through(found)
-    expected = by_brute_force([text for _, text in rows], size)
+    expected = repeated_passages([text for _, text in rows], size)
     for row in found:
         spans = [(span["start"], span["end"]) for span in row["removed_spans"]]
         assert (row["kept_bytes"], spans) == expected[row["text"]]
@@ -101,5 +89,21 @@ def test_short_windows_and_anchors_sorted_in_parts(spark, size, letters, sort_ro
     assert_exact(spark, list(enumerate(texts + texts[:1] * 25)), size, sort_rows=sort_rows)
 
 
+def test_no_sort_is_large_when_most_rows_are_copies_or_repeats(spark, monkeypatch):
+    largest, map_groups = [], substrings.map_groups
+
+    def noting(rows, keys, *rest):
+        largest.append(rows.groupBy(keys).count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, keys, *rest)
+
+    monkeypatch.setattr(substrings, "map_groups", noting)
+    rng = random.Random(0)
+    copied, repeated, passage = (prose(rng, 60) for _ in range(3))
+    rows = [(n, copied) for n in range(300)] + [(None, repeated)] * 300
+    rows += [(n, f"{prose(rng, 9)} {passage} {prose(rng, 9)}") for n in range(300, 600)]
+    assert_exact(spark, rows, 200, sort_rows=40)
+    assert len(largest) == 2 and max(largest) < 80
+
+
 def test_no_documents(spark):
     assert_exact(spark, [], 200)
