@@ -10,9 +10,11 @@ import re
 import tempfile
 import uuid
 import zipfile
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.sources.files import Location
@@ -76,6 +78,10 @@ def stored_bytes(tabulated: DataFrame) -> int:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Have Spark free the shuffle files of finished steps now, not at its half-hourly sweep."""
+    # Spark's listeners hold on to the last query that they heard of, until they hear of another.
+    spark.range(0).collect()
+    with suppress(Py4JJavaError):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     gc.collect()
     spark._jvm.System.gc()
 
