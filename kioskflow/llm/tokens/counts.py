@@ -33,7 +33,7 @@ class TokenCounter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_ends = _word_ends(json.loads(definition))
-        self._memo = words.WordMemo(self._encode)
+        self._memo = words.WordMemo(self._encode, pa.int64())
 
     def count(self, texts: pa.Array) -> np.ndarray:
         by_word = self._word_ends is not None

@@ -33,6 +33,9 @@ PARITY_PROBES = (
 REPLACE_EACH_BYTE = "kioskflow-replace-each-byte"
 codecs.register_error(REPLACE_EACH_BYTE, lambda error: ("�", error.start + 1))
 
+# A word's ids as packed 32-bit numbers, and whether the original library gives others.
+ENCODED_WORD = pa.struct({"ids": pa.binary(), "differs": pa.bool_()})
+
 
 class PieceCodec:
     """Encodes and decodes Arrow batches with the model in a SentencePiece file."""
@@ -46,7 +49,7 @@ class PieceCodec:
         self._backend = PieceModel.parse(for_words).to_tokenizer()
         self._original_for_words = SentencePieceProcessor(model_proto=for_words)
         self._original = SentencePieceProcessor(model_proto=model_file)
-        self._memo = words.WordMemo(self._encode_words)
+        self._memo = words.WordMemo(self._encode_words, ENCODED_WORD)
 
         # The second half holds the pieces as they read at the start of a text.
         inside = [model.surface(piece) for piece in model.pieces]
@@ -61,11 +64,10 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each text's ids, and whether the original library gives the same for all its words."""
         parts = self._words(texts)
-        encoded = self._memo(parts.distinct)
-        packed = pa.array([ids for ids, _ in encoded], pa.large_binary()).take(parts.codes)
-        data, bounds = flat_bytes(packed)
+        packed, differs = self._memo(parts.distinct).flatten()
+        data, bounds = flat_bytes(packed.cast(pa.large_binary()).take(parts.codes))
         ids = pa.ListArray.from_arrays(bounds[parts.bounds] // 4, data.view(np.int32))
-        return ids, parts.sums([differs for _, differs in encoded]) == 0
+        return ids, parts.sums(differs) == 0
 
     def decode(self, id_lists: pa.Array) -> list[str]:
         """The text of each list of ids. An id that is null or out of range reads as unknown."""

@@ -4,17 +4,16 @@ import os
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 from pathlib import Path
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kioskflow.llm.core.texts import cut_bytes, flat_bytes
 
-Result = TypeVar("Result")
-
-# A memo counts each word as its length plus this overhead, and starts afresh when it is full.
-MEMO_BYTES, ENTRY_BYTES = 2**25, 64
+# A memo that has outgrown this keeps only the words that it was asked for again.
+MEMO_BYTES = 12 * 2**20
 
 # Encodings are large objects, so only this many exist at a time.
 WORDS_PER_CALL = 4096
@@ -22,12 +21,12 @@ WORDS_PER_CALL = 4096
 
 class Words(NamedTuple):
     codes: np.ndarray  # each word's place in `distinct`
-    distinct: list[str]
+    distinct: pa.Array
     bounds: np.ndarray  # text i has the words from bounds[i] up to bounds[i + 1]
 
-    def sums(self, values: list[int]) -> np.ndarray:
+    def sums(self, values: pa.Array) -> np.ndarray:
         """Per text, the sum of a value given for each distinct word."""
-        running = np.append(0, np.cumsum(np.array(values, np.int64)[self.codes]))
+        running = np.append(0, np.cumsum(values.cast(pa.int64()).to_numpy()[self.codes]))
         return np.diff(running[self.bounds])
 
 
@@ -38,9 +37,7 @@ def split_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray])
     is_cut[1:-1] = find_cuts(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    coded = cut_bytes(data, cuts).dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-    return Words(coded.indices.to_numpy(), distinct, np.searchsorted(cuts, bounds))
+    return _coded(cut_bytes(data, cuts), np.searchsorted(cuts, bounds))
 
 
 def neighbours_in(allowed: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -58,27 +55,52 @@ def keep_together(allowed: np.ndarray, spellings: Iterable[str]) -> np.ndarray:
 
 def whole_texts(texts: pa.Array) -> Words:
     """Each text as one word, for tokenizers that can't be trusted with less."""
-    return Words(np.arange(len(texts)), texts.to_pylist(), np.arange(len(texts) + 1))
+    return _coded(texts, np.arange(len(texts) + 1))
+
+
+def _coded(words: pa.Array, bounds: np.ndarray) -> Words:
+    coded = words.dictionary_encode()
+    return Words(coded.indices.to_numpy(), coded.dictionary.cast(pa.string()), bounds)
+
 
+class WordMemo:
+    """Remembers, in bounded memory, what `encode` gave for the words of earlier batches.
 
-class WordMemo(Generic[Result]):
-    """Remembers, in bounded memory, what `encode` gave for the words of earlier batches."""
+    Words and results lie in Arrow arrays, which take a fraction of the room of Python objects.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], list[Result]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], result_type: pa.DataType) -> None:
         self._encode = encode
-        self._known: dict[str, Result] = {}
-        self._size = 0
-
-    def __call__(self, words: list[str]) -> list[Result]:
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            known.update(zip(some, self._encode(some), strict=True))
-        self._size += sum(map(len, new)) + ENTRY_BYTES * len(new)
-        return [known[word] for word in words]
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+        self._reused = np.zeros(0, bool)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The result for each of `words`, which must be distinct."""
+        # The batch is the smaller side, so the memo's words are looked up in it.
+        in_batch = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(in_batch >= 0)
+        self._reused[known] = True
+        places = np.full(len(words), -1)
+        places[in_batch[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.take(new))
+        results = self._results.take(places)
+        while len(self._words) and self._words.nbytes + self._results.nbytes > MEMO_BYTES:
+            self._forget_unused()
+        return results
+
+    def _learn(self, words: pa.Array) -> None:
+        lots = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+        encoded = (pa.array(self._encode(lot.to_pylist()), self._results.type) for lot in lots)
+        self._results = pa.concat_arrays([self._results, *encoded])
+        self._words = pa.concat_arrays([self._words, words])
+        self._reused = np.pad(self._reused, (0, len(words)))
+
+    def _forget_unused(self) -> None:
+        kept = np.flatnonzero(self._reused)
+        self._words, self._results = self._words.take(kept), self._results.take(kept)
+        self._reused = np.zeros(len(kept), bool)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

@@ -42,12 +42,27 @@ def test_counting_by_word_agrees_with_the_library(name):
     agree()
 
 
-def test_memo_encodes_a_word_once_until_it_is_full(monkeypatch):
-    monkeypatch.setattr("kioskflow.llm.tokens.words.MEMO_BYTES", 150)
+def asked_of_memo(batches: list[list[str]]) -> list[str]:
+    """The words that a memo had to encode. Its answers are checked on the way."""
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or [word.upper() for word in words])
-    assert ["".join(memo(list(words))) for words in ("ab", "bc", "a")] == ["AB", "BC", "A"]
-    assert asked == ["a", "b", "c", "a"]
+    memo = WordMemo(lambda words: asked.extend(words) or list(map(str.upper, words)), pa.string())
+    for words in batches:
+        assert memo(pa.array(words, pa.string())).to_pylist() == list(map(str.upper, words))
+    return asked
+
+
+def test_memo_encodes_a_word_once_while_it_has_room():
+    assert asked_of_memo([["a", "b"], [], ["c", "b", ""], ["", "a"]]) == ["a", "b", "c", ""]
+
+
+def test_a_full_memo_keeps_the_words_that_came_again(monkeypatch):
+    monkeypatch.setattr("kioskflow.llm.tokens.words.MEMO_BYTES", 25)
+    assert asked_of_memo([["a", "b"], ["b", "c"], ["b", "a"]]) == ["a", "b", "c", "a"]
+
+
+def test_a_word_larger_than_the_memo_is_answered_but_not_kept(monkeypatch):
+    monkeypatch.setattr("kioskflow.llm.tokens.words.MEMO_BYTES", 25)
+    assert asked_of_memo([["a" * 99], ["a" * 99]]) == ["a" * 99] * 2
 
 
 def test_odd_rows(spark, tmp_path):
