@@ -32,7 +32,10 @@ ERROR_SCALE = 3.0
 SHARE_NOISE = 0.05
 REWEIGHTINGS = 3
 
-REGULARISATION = 1e-4
+# Weights are penalised on the features' own scale. A record that all deliveries share varies only
+# by the one that is left out of it, and standardising would blow that up into a copy of the label.
+PENALTY = {"regParam": 1e-4, "standardization": False}
+
 UNINFORMED_RISK = 0.5
 
 
@@ -58,7 +61,7 @@ def _observations() -> dict[str, Column]:
 
 def _robust_fit(examples: DataFrame, usual_share: float) -> LinearRegressionModel:
     """Fit the share sold for the least loss over errors in copies, starting from the usual."""
-    learner = LinearRegression(solver="normal", regParam=REGULARISATION, weightCol="weight")
+    learner = LinearRegression(solver="normal", weightCol="weight", **PENALTY)
     share = F.lit(usual_share)
     for _ in range(REWEIGHTINGS):
         tolerance = (ERROR_SCALE / F.col("copies")) ** 2 + SHARE_NOISE**2
@@ -108,7 +111,7 @@ class DeliveryOutcomes:
         """Each delivery's `risk`: the probability that it sells out."""
         risk = F.lit(self._overall["sellout"] if self._has_past() else UNINFORMED_RISK)
         if self._has_past() and 0 < self._overall["sellout"] < 1:
-            learner = LogisticRegression(regParam=REGULARISATION, tol=1e-5)
+            learner = LogisticRegression(tol=1e-5, **PENALTY)
             model = learner.fit(self._examples("sellout"))
             risk = 1 / (1 + F.exp(-self._linear(model.coefficients, model.intercept)))
         return self._with_records(self._upcoming).select(*DELIVERY, "sold_out", risk.alias("risk"))

@@ -196,7 +196,8 @@ def test_outlets_summed_into_few_groups_get_the_same_factors(spark, monkeypatch)
         fitted_rates(demand, max_passes=1)
 
 
-def test_a_freak_delivery_hardly_moves_the_sales_model(spark):
+def steady_ledger(outlets: int, families: int) -> list:
+    """Deliveries before and in the window, of which each outlet and title sells a fixed share."""
     chance = random.Random(0)
 
     def history(outlet, family, first_day):
@@ -204,14 +205,23 @@ def test_a_freak_delivery_hardly_moves_the_sales_model(spark):
         share = 0.2 + outlet / 20 + family / 20
         return bookings(outlet, family, [(size, round(share * size)) for size in sizes], first_day)
 
-    def error(ledger):
-        deliveries = complete_deliveries(frame(spark, "retail_ledger", ledger))
-        sales = DeliveryOutcomes(deliveries, WINDOW).sales()
-        return sales.agg(F.avg(F.abs(F.col("predicted_sold") - F.col("sold")))).first()[0]
+    periods = product(range(outlets), range(families), (datetime(2024, 1, 1), WINDOW.begin))
+    return [row for each in periods for row in history(*each)]
+
+
+def sales_error(spark, ledger: list) -> float:
+    deliveries = complete_deliveries(frame(spark, "retail_ledger", ledger))
+    sales = DeliveryOutcomes(deliveries, WINDOW).sales()
+    return sales.agg(F.avg(F.abs(F.col("predicted_sold") - F.col("sold")))).first()[0]
+
+
+def test_a_freak_delivery_hardly_moves_the_sales_model(spark):
+    ledger, freak = steady_ledger(8, 6), bookings(99, 9, [(10**9, 0)], datetime(2024, 1, 1))
+    assert sales_error(spark, ledger + freak) < sales_error(spark, ledger) + 0.1 < 0.6
+
 
-    starts = datetime(2024, 1, 1), WINDOW.begin
-    ledger = [row for each in product(range(8), range(6), starts) for row in history(*each)]
-    assert error(ledger + bookings(99, 9, [(10**9, 0)], starts[0])) < error(ledger) + 0.1 < 0.6
+def test_outlets_are_told_apart_when_there_is_only_one_title(spark):
+    assert sales_error(spark, steady_ledger(12, 1)) < 0.5
 
 
 def test_sales_model_beats_the_overall_rate(spark, sample_dir):
