@@ -15,13 +15,17 @@ PAIRS_PER_STEP = 2**14
 
 
 def close_pairs(
-    fingerprints: np.ndarray, bounds: np.ndarray, max_distance: int
+    fingerprints: np.ndarray, bounds: np.ndarray, max_distance: int, classes: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Lots of index pairs that differ in at most `max_distance` bits. Each pair comes once.
+    """Lots of index pairs that differ in at most `max_distance` bits. No pair comes twice.
 
     There is one trie for each group between `bounds`, whose unsigned fingerprints must be distinct
     and ascending. Pairs of nodes descend together from the root, count the bits in which their
     prefixes differ, and are dropped with all below them once there are too many.
+
+    `classes` has a label for each fingerprint. The caller may merge classes in place between lots.
+    Two nodes that lie wholly in one class are dropped as well, so a dense cluster is not walked to
+    the end once it is connected. While all labels differ, every close pair comes.
     """
     zeros_before = np.zeros((BITS, len(fingerprints) + 1), np.int32)
     for depth in range(BITS):
@@ -29,20 +33,35 @@ def close_pairs(
 
     starts, ends = bounds[:-1], bounds[1:]
     waiting = [(0, np.array([starts, ends, starts, ends, np.zeros_like(starts)], np.int32))]
+    runs = _class_runs(classes)
     while waiting:
         depth, pairs = waiting.pop()
+        unsettled = ~_in_one_class(pairs, classes, runs)
         # Below two nodes with one fingerprint each nothing branches, so one count finishes them.
         single = (pairs[1] - pairs[0] == 1) & (pairs[3] - pairs[2] == 1)
-        left, right = pairs[0, single], pairs[2, single]
+        left, right = pairs[:3:2].compress(unsettled & single, axis=1)
         distance = np.bitwise_count(fingerprints[left] ^ fingerprints[right])
-        if (close := (distance <= max_distance) & (left != right)).any():
+        if (close := distance <= max_distance).any():
             yield left[close], right[close]
-        if not single.all():
-            children = _child_pairs(pairs.compress(~single, 1), zeros_before[depth], max_distance)
+            runs = _class_runs(classes)
+        if (deeper := unsettled & ~single).any():
+            children = _child_pairs(pairs.compress(deeper, 1), zeros_before[depth], max_distance)
             for at in range(0, children.shape[1], PAIRS_PER_STEP):
                 waiting.append((depth + 1, children[:, at : at + PAIRS_PER_STEP]))
 
 
+def _class_runs(classes: np.ndarray) -> np.ndarray:
+    """For each fingerprint, the number of its run of neighbours of one class."""
+    return np.cumsum(np.diff(classes, prepend=classes[:1]) != 0)
+
+
+def _in_one_class(pairs: np.ndarray, classes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    same = classes.take(pairs[0]) == classes.take(pairs[2])
+    left, left_end, right, right_end = pairs[:4].compress(same, axis=1)
+    same[same] = (runs[left] == runs[left_end - 1]) & (runs[right] == runs[right_end - 1])
+    return same
+
+
 def _child_pairs(pairs: np.ndarray, zeros_before: np.ndarray, budget: int) -> np.ndarray:
     left, left_end, right, right_end, errors = pairs
     left_ones = left + zeros_before[left_end] - zeros_before[left]

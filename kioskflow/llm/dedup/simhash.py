@@ -144,7 +144,7 @@ def _join_buckets(rows: pa.RecordBatch, bounds: np.ndarray, max_distance: int) -
     values = rows["node"].to_numpy().view(np.uint64)
     values = values[np.lexsort((values, owners(bounds)))]
     roots = np.arange(len(values))
-    for left, right in close_pairs(values, bounds, max_distance):
+    for left, right in close_pairs(values, bounds, max_distance, roots):
         unite(roots, left, right)
     linked = np.flatnonzero(roots != np.arange(len(values)))
     yield values[linked].view(np.int64), values[roots[linked]].view(np.int64)
