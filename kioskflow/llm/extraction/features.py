@@ -92,6 +92,9 @@ def _measures(
     page_share = plain / np.maximum(plain[root], 1)
     in_content = forest.totals_above(is_named_content) > 0
     in_titled_content = forest.totals_above(is_named_content & (titles > 0)) > 0
+    is_furniture = _among(group, "nav", "aside", "form", "footer") | is_named_other
+    in_furniture = forest.totals_above(is_furniture & (titles == 0) & (chars < chars[root])) > 0
+    in_article = (forest.totals_above(_among(group, "article")) > 0) & ~in_furniture
     return chars, np.column_stack(
         [
             np.ones(len(nodes)),
@@ -113,6 +116,10 @@ def _measures(
             in_titled_content,
             is_named_other,
             is_named_other & (titles > 0) & ((contents > 0) | in_content),
+            chars == chars[root],
+            in_furniture,
+            in_article,
+            in_article & (titles[root] == 0),
         ]
     )
 

@@ -51,9 +51,13 @@ class _PageComposer:
                 sides = ["<table><tr>", *(f"<td>{side}</td>" for side in sides), "</tr></table>"]
             bottom = self._some(self._form, self._footer, self._notice)
             html = self._wrapped(top + self._wrapped("".join(sides)) + bottom)
+            # Some frameworks put the whole page into one form.
+            html = _tag("form", html) if self._chance(0.06) else html
         return f"<html><body>{html}</body></html>", "\n\n".join(self._main_blocks)
 
     def _article(self) -> str:
+        if self._chance(0.05):
+            return self._box("content", _tag("p", self._main(self._prose(1, 4))))
         title = ""
         if self._chance(0.9):
             title = _tag(self._rng.choice(("h1", "h1", "h1", "h2")), self._main(self._words(1, 12)))
@@ -113,7 +117,10 @@ class _PageComposer:
         return _tag("table", self._repeat(1, 3, row))
 
     def _menu(self) -> str:
-        return self._box("menu", self._links(2))
+        return self._box("menu", self._links(2) + self._some(self._teasers, chance=0.1))
+
+    def _teasers(self) -> str:
+        return self._repeat(1, 4, lambda: _tag("p", self._prose(10, 90)))
 
     def _header(self) -> str:
         name = self._link(3) if self._chance(0.6) else self._words(1, 3)
@@ -128,12 +135,19 @@ class _PageComposer:
         return self._box("sidebar", parts or self._links(9))
 
     def _notice(self) -> str:
+        if self._chance(0.2 * self._named):
+            return self._named_paragraph("notice")
         return self._box("notice", self._remark() + self._some(lambda: self._link(2)))
 
     def _advert(self) -> str:
+        if self._chance(0.2 * self._named):
+            return self._named_paragraph("advert")
         remark = self._remark()
         return self._box("advert", _tag("a", remark) if self._chance(0.4) else remark)
 
+    def _named_paragraph(self, part: str) -> str:
+        return _tag("p", self._prose(3, 40), self._rng.choice(NAME_WORDS[part].split()))
+
     def _form(self) -> str:
         fields = self._some(self._label, self._remark) + _tag("label", self._words(1, 4))
         return _tag("form", fields) if self._chance(0.6) else self._box("form", self._links(1))

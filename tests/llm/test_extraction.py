@@ -35,6 +35,11 @@ LAYOUTS = {
     "title in a header": f"""<nav>{LINKS}</nav><article><header><h1>Ferry late</h1></header>
         <div class="entry-content"><p>{FIRST}<p>{SECOND}</div>
         <footer>Filed under {LINKS}</footer>""",
+    "all in one form": f"""<form id="page"><header>{LINKS}</header><main><article>{STORY}</article>
+        </main><footer>© Coast Post</footer></form>""",
+    "advert as a paragraph": f"""<nav>{LINKS}</nav><article>{STORY}
+        <p class="advert">Cheap boats for the whole family, at the old pier, today only.</p>""",
+    "menu with teasers": f"<article>{STORY}</article><nav>{LINKS}{f'<p>{REMARK}</p>' * 6}</nav>",
 }
 
 
@@ -93,6 +98,11 @@ def test_the_story_is_found_in_any_layout(model, layout):
     assert model.main_texts([LAYOUTS[layout]]) == [f"Ferry late\n\n{FIRST}\n\n{SECOND}"]
 
 
+def test_an_article_of_one_word_is_kept(model):
+    page = f"<nav>{LINKS}</nav><article><p>Cancelled</p></article><footer>© Coast Post</footer>"
+    assert model.main_texts([page]) == ["Cancelled"]
+
+
 def test_accuracy_on_unseen_layouts(model):
     htmls, texts = zip(*labelled_layouts(400, seed=1))
     found, wanted = (
