@@ -52,7 +52,8 @@ class _PageComposer:
             bottom = self._some(self._form, self._footer, self._notice)
             html = self._wrapped(top + self._wrapped("".join(sides)) + bottom)
             # Some frameworks put the whole page into one form.
-            html = _tag("form", html) if self._chance(0.06) else html
+            if self._chance(0.06):
+                html = _tag("form", html, "form" if self._named else "")
         return f"<html><body>{html}</body></html>", "\n\n".join(self._main_blocks)
 
     def _article(self) -> str:

@@ -37,6 +37,8 @@ LAYOUTS = {
         <footer>Filed under {LINKS}</footer>""",
     "all in one form": f"""<form id="page"><header>{LINKS}</header><main><article>{STORY}</article>
         </main><footer>© Coast Post</footer></form>""",
+    "all in one named form": f"""<form id="siteForm"><header>{LINKS}</header><article>{STORY}
+        </article><footer>© Coast Post</footer></form>""",
     "advert as a paragraph": f"""<nav>{LINKS}</nav><article>{STORY}
         <p class="advert">Cheap boats for the whole family, at the old pier, today only.</p>""",
     "menu with teasers": f"<article>{STORY}</article><nav>{LINKS}{f'<p>{REMARK}</p>' * 6}</nav>",
