@@ -29,11 +29,11 @@ def whole_text(column: str) -> Column:
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
+    """A name for a working column that ends in `stem`, and that none of the caller's has."""
     taken = {name.lower() for name in rows.columns}
     name = f"_{stem}"
     while name in taken:
-        name += "_"
+        name = f"_{name}"
     return name
 
 

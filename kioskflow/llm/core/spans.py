@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.llm.core.batches import Columns, computed, spare_name, whole_text
+from kioskflow.operators.hot_keys import SALT, has_hot_group, salts_for, with_every_salt
 from kioskflow.sources.workspace import release_shuffles, tabulate
 
 Span = tuple[int, int]
@@ -67,14 +68,33 @@ def with_spans_cut(
     """
     found = spare_name(docs, "found")
     lists = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    lists = tabulate(lists.select(F.struct("*").alias(found)))
+    lists = tabulate(lists)
     release_shuffles(docs.sparkSession)
-    same = [part.eqNullSafe(F.col(found)[name]) for part, name in zip(key, DOCUMENT, strict=True)]
     inputs = [content.cast("binary"), F.col(found)["spans"]]
     cut = computed(docs, inputs, _cut, f"kept binary, spans {SPANS_TYPE}")
+    return _with_list(docs, key, lists, found).withColumn(output, cut).drop(found)
+
+
+def _with_list(docs: DataFrame, key: list[Column], lists: DataFrame, found: str) -> DataFrame:
+    """Add each document's row of `lists` as the struct `found`, or null if it has none.
+
+    A document that is listed very many times is salted by the partition that each of its rows comes
+    from, which is the same when a lost task is run again.
+    """
+    same = [part.eqNullSafe(F.col(found)[name]) for part, name in zip(key, DOCUMENT, strict=True)]
+    digest, salt = spare_name(docs, "document_id"), spare_name(docs, "salt")
+    docs, salts = docs.withColumn(digest, F.xxhash64(*key)), None
+    # A hot document has a hot id, and looking for one of those reads no text.
+    if has_hot_group(docs.select(key[0]), DOCUMENT[:1]):
+        salts = salts_for(docs.select(digest), [digest])
+    if salts is not None:
+        docs = docs.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+        lists = with_every_salt(lists.withColumn(digest, F.xxhash64(*DOCUMENT)), salts)
+        same.append(F.col(salt) == F.col(found)[SALT])
     # Lists are far larger in memory than on disk, so they are never broadcast. Hashing them saves
     # sorting the documents.
-    return docs.join(lists.hint("shuffle_hash"), same, "left").withColumn(output, cut).drop(found)
+    lists = lists.select(F.struct("*").alias(found)).hint("shuffle_hash")
+    return docs.join(lists, same, "left").drop(digest, salt)
 
 
 def _cut(contents: pa.Array, spans: pa.Array) -> Columns:

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kioskflow.llm.core.batches import chunks, map_groups
+from kioskflow.llm.core.batches import chunks, map_groups, whole_text
 from kioskflow.llm.core.blocks import fold_blocks
 from kioskflow.llm.core.components import component_roots
 from kioskflow.llm.core.groups import TILE, SaltedTable, in_tiles
-from kioskflow.llm.core.spans import merge_spans, without_spans
+from kioskflow.llm.core.spans import document_key, merge_spans, with_spans_cut, without_spans
 from tests.llm.brute_force import smallest_reachable
-from tests.llm.corpus import frame, rows_of
+from tests.llm.corpus import frame, passed_through, rows_of, with_clashing_columns
 
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -65,6 +65,25 @@ def test_identical_rows_of_a_hot_key_are_joined_in_many_tasks(spark, spread_out)
     assert max(Counter(row["task"] for row in found if row["key"] == 0).values()) < 3000 / 5
 
 
+@pytest.mark.parametrize(("hot_id", "hot_text", "kept"), [(7, "copy", b"opy"), (None, None, b"")])
+def test_a_document_listed_very_often_is_cut_in_many_tasks(
+    spark, spread_out, everything_hot, hot_id, hot_text, kept
+):
+    hot = F.col("id") % 3 == 0
+    docs = spark.range(1200, numPartitions=16).select(
+        F.when(hot, hot_id).otherwise(F.col("id")).alias("doc_id"),
+        F.when(hot, hot_text).otherwise("other").alias("text"),
+    )
+    key = document_key("doc_id", "text")
+    first_byte = F.lit(0).cast("long").alias("start"), F.lit(1).cast("long").alias("end")
+    spans = docs.where("text IS NOT NULL").select(*key, *first_byte)
+    cut = with_spans_cut(with_clashing_columns(docs), key, whole_text("text"), spans, "cut")
+    found = rows_of(cut.withColumn("task", F.spark_partition_id()))
+    assert Counter(row["cut"]["kept"] for row in found) == {kept: 400, b"ther": 800}
+    assert max(Counter(row["task"] for row in found if row["text"] == hot_text).values()) <= 200
+    assert passed_through(found)
+
+
 def test_any_two_rows_of_a_large_group_share_a_small_tile(spark):
     rows = spark.range(205).withColumn("key", (F.col("id") >= 200).cast("int"))
     tiled = in_tiles(rows, ["key"], "id", 25)
