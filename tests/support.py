@@ -69,10 +69,9 @@ def add_file(folder: Path, name: str, rows: Iterable[Row]) -> None:
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(query).to_arrow_table()
 
 
