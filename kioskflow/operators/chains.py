@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import or_zero
 from kioskflow.operators.joins import lookup
-from kioskflow.sources.workspace import materialize
+from kioskflow.sources.workspace import discard, materialize
 
 
 def chain_ends(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
@@ -26,7 +26,7 @@ def chain_ends(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
         before, walking = walking, walk.where(F.col("hops") == stride).count()
         if walking in (0, before):
             return walk.select(*graph, "node", *_end_columns(stride))
-        walk, stride = materialize(_leap(walk, graph)), 2 * stride
+        walk, stride = _in_place_of(walk, _leap(walk, graph)), 2 * stride
 
 
 def chain_flows(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +46,7 @@ def chain_flows(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
         if count == 0 or ((count, reached) == progress and not lowered):
             break
         progress = (count, reached)
-        walk, stride = materialize(_pass_down(walk, walking, graph)), 2 * stride
+        walk, stride = _in_place_of(walk, _pass_down(walk, walking, graph)), 2 * stride
 
     return walk.join(_cycle_totals(walking, graph), [*graph, "node"], "left").select(
         *graph,
@@ -57,6 +57,12 @@ def chain_flows(links: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _in_place_of(walk: DataFrame, further: DataFrame) -> DataFrame:
+    further = materialize(further)
+    discard(walk)
+    return further
+
+
 def _first_hop(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """Each node with the node `reached` after one hop, or after none at the end of a chain."""
     nodes = links.select(*graph, F.col("node").alias("next"), F.col("node").alias("found"))

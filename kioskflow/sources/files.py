@@ -34,6 +34,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def remove(self) -> None:
+        """Remove it with all that it holds. This is only for what this application has written."""
+        self._files.cancelDeleteOnExit(self._root)
+        self._files.delete(self._root, True)
+
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._root)
 

@@ -1,7 +1,8 @@
 """Working space on the cluster's shared storage.
 
 Intermediate results go to the folder named by `spark.checkpoint.dir`, where they outlive any
-executor.
+executor. Each is freed by `discard`, when the `ScratchScope` around it closes, or else when the
+application ends. Only folders that this application wrote here are ever removed.
 """
 
 import gc
@@ -10,9 +11,11 @@ import re
 import tempfile
 import uuid
 import zipfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from pathlib import Path
-from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +23,45 @@ from pyspark.sql import DataFrame, SparkSession
 from kioskflow.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "kioskflow.zip"
 
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
+
+class ScratchScope:
+    """Frees what this thread tabulates or materializes within a `with` block, however it ends.
+
+    A DataFrame that reads any of that is of no use afterwards, so the block's result must be a
+    table of its own that is passed to `keep`. Scopes nest.
+    """
+
+    def __enter__(self) -> "ScratchScope":
+        self._folders: list[Location] = []
+        self._outer = _open_scope.get()
+        _open_scope.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _open_scope.set(self._outer)
+        for folder in self._folders:
+            folder.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Leave a table that was made in this scope to the one around it, or to the application."""
+        folder = _folder_of[table]
+        self._folders.remove(folder)
+        self._hand_to(self._outer, folder)
+        return table
+
+    @staticmethod
+    def _hand_to(scope: "ScratchScope | None", folder: Location) -> None:
+        if scope is None:
+            folder.remove_on_exit()
+        else:
+            scope._folders.append(folder)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -54,26 +94,53 @@ def materialize(rows: DataFrame) -> DataFrame:
     run again, and between the passes of an iteration.
     """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    path = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _folder_of[kept] = Location(rows.sparkSession, path)
+    ScratchScope._hand_to(_open_scope.get(), _folder_of[kept])
+    return kept
 
 
 def tabulate(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table that lasts until the application ends.
+    """Like `materialize`, but as a Parquet table. The shuffle files that it took are freed at once.
 
     Use it for the side of a join that may be small. Spark knows a table's real size when it plans,
     so it can choose to broadcast it before it has begun to shuffle the other side.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    Location(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def stored_bytes(tabulated: DataFrame) -> int:
+    path = new_folder(spark, "scratch")
+    folder = Location(spark, path)
+    try:
+        with freeing_shuffles(spark):
+            rows.write.parquet(path)
+    finally:
+        ScratchScope._hand_to(_open_scope.get(), folder)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free results of `tabulate` or `materialize` now. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove()
+
+
+def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a result of `tabulate`."""
-    folders = {unquote(file).rpartition("/")[0] for file in tabulated.inputFiles()}
-    return sum(Location(tabulated.sparkSession, folder).size() for folder in folders)
+    return _folder_of[table].size()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, not at its half-hourly sweep."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def release_shuffles(spark: SparkSession) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql.types import DataType, DecimalType, DoubleType, StructType, Tim
 from kioskflow.sources.files import Location
 from kioskflow.sources.schemas import SCHEMAS
 from kioskflow.sources.tables import Tables
+from kioskflow.sources.workspace import shared_folder
 
 Row = tuple | Mapping[str, object]
 
@@ -88,6 +89,13 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return plan.getvalue()
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The working tables and checkpoints that lie in the shared folder just now."""
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    return {*shared.glob("kioskflow/scratch-*"), *checkpoints.glob("rdd-*")}
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(v is None, 0 if v is None or isinstance(v, float) else v) for v in row]
     return exact, [float(f"{v:.7g}") if abs(v) > 1e-9 else 0 for v in row if isinstance(v, float)]
