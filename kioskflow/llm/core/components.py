@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.llm.core.batches import Columns, map_batches, map_groups
 from kioskflow.llm.core.groups import SaltedTable
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import discard, tabulate
 
 LINKS_TYPE = "node long, root long"
 
@@ -29,12 +29,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     The smallest nodes themselves get no row. Passes alternate the two steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), until every component is a star. The
     small-star step is widened to a union-find over each batch. That is also done once before any
-    shuffle, which leaves even a hub with one link per batch. No step adds links.
+    shuffle, which leaves even a hub with one link per batch. No step adds links, and each pass
+    frees the tables of the one before.
     """
     # What a batch holds may differ when a lost task is run again, so stars are always written out.
     links = tabulate(map_batches(links.select("node", "root"), partial(map, _stars), LINKS_TYPE))
+    stars = _small_stars(links)
+    discard(links)
     while True:
-        stars = SaltedTable(map_groups(links, ["node"], lambda rows, _: [_stars(rows)], LINKS_TYPE))
         upward = stars.rows.select("node", F.col("root").alias("above"))
         downward = stars.rows.select("root", F.lit(None))
         unsettled = tabulate(
@@ -44,9 +46,13 @@ def component_roots(links: DataFrame) -> DataFrame:
             .where("above IS NOT NULL AND links > 1")
         )
         if unsettled.isEmpty():
+            discard(unsettled)
             return stars.rows
         lifted = stars.with_lookup(unsettled, ["root"])
         links = lifted.select("node", F.coalesce("above", "root").alias("root"))
+        before, stars = stars, _small_stars(links)
+        before.discard()
+        discard(unsettled)
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -59,6 +65,10 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return members.with_totals(["root"], F.min("first_id").alias("component_id"))
 
 
+def _small_stars(links: DataFrame) -> SaltedTable:
+    return SaltedTable(map_groups(links, ["node"], lambda rows, _: [_stars(rows)], LINKS_TYPE))
+
+
 def _stars(links: pa.RecordBatch) -> Columns:
     ends = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import discard, tabulate
 
 SALT = "_salt"
 SALTS = 4096
@@ -36,6 +36,10 @@ class SaltedTable:
         """A left join with `other`, which has at most one row per key."""
         return self._join(other.join(self._groups(keys), list(keys)), keys, "left")
 
+    def discard(self) -> None:
+        """Free the stored rows, once all that was made from them has been written."""
+        discard(self._salted)
+
     def _groups(self, keys: Sequence[str], *totals: Column) -> DataFrame:
         return self._salted.groupBy(*keys).agg(F.collect_set(SALT).alias(SALT), *totals)
 

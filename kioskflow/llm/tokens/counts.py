@@ -17,7 +17,7 @@ from kioskflow.llm.core.batches import Columns, computed, spare_name, whole_text
 from kioskflow.llm.core.groups import SaltedTable
 from kioskflow.llm.tokens import words
 from kioskflow.sources.files import Location
-from kioskflow.sources.workspace import release_shuffles, tabulate
+from kioskflow.sources.workspace import discard, freeing_shuffles, tabulate
 
 CACHE_TYPE = "digest binary, n_tokens long"
 
@@ -69,7 +69,8 @@ class CountCache:
         return stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
     def append(self, counts: DataFrame) -> None:
-        counts.write.mode("append").parquet(self._folder)
+        with freeing_shuffles(counts.sparkSession):
+            counts.write.mode("append").parquet(self._folder)
 
 
 def count_tokens(
@@ -113,7 +114,7 @@ def count_tokens(
         missed = _distinct_contents(contents, misses)
         counted = computed(missed, [F.col("content")], count, "n_tokens long")
         cache.append(missed.select("digest", counted["n_tokens"].alias("n_tokens")))
-        release_shuffles(spark)
+    discard(misses)
     found = rows.with_lookup(cache.read(), ["digest"])
     completed = F.col("row").withField("n_tokens", F.col("n_tokens"))
     return found.select(completed.alias("row")).select("row.*").drop(name)
