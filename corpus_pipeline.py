@@ -13,7 +13,7 @@ from kioskflow.llm import jobs
 from kioskflow.llm.decontamination.overlap import mark_benchmark_overlap
 from kioskflow.llm.dedup.lines import remove_repeated_lines
 from kioskflow.llm.dedup.simhash import drop_near_copies
-from kioskflow.sources.workspace import release_shuffles, tabulate
+from kioskflow.sources.workspace import ScratchScope, discard, tabulate
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the folder's documents. Each result is written as Parquet and reread."""
+    """Apply `STAGES` to the folder's documents. Each result is written as Parquet and reread.
+
+    When a stage ends, its working tables and the result of the stage before are freed.
+    """
     docs = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = tabulate(stage(spark, docs, sf_dir))
-        release_shuffles(spark)
+        with ScratchScope() as scratch:
+            given, docs = docs, scratch.keep(tabulate(stage(spark, docs, sf_dir)))
+        discard(given)
     return docs
 
 
