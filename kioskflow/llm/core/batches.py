@@ -46,6 +46,12 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
+def in_batches(*columns: np.ndarray, rows: int = 2**14) -> Iterator[Columns]:
+    """Equally long columns, so many `rows` at a time."""
+    for start in range(0, len(columns[0]), rows):
+        yield [column[start : start + rows] for column in columns]
+
+
 def computed(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -95,13 +101,17 @@ def map_batches(
 
 
 def map_chunks(
-    rows: DataFrame, sized_by: str, produce: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    sized_by: str,
+    produce: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    chunk_size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows of `schema` that `produce` makes from each of the `chunks` of column `sized_by`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in chunks(batch[sized_by]):
+            for part in chunks(batch[sized_by], chunk_size):
                 yield produce(batch[part])
 
     return map_batches(rows, run, schema)

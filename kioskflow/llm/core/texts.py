@@ -4,6 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
+
+# Marks every byte but ASCII white space.
+NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 
 
 class Tokens(NamedTuple):
@@ -15,6 +19,11 @@ class Tokens(NamedTuple):
     starts: np.ndarray  # each token's bytes within its text
     ends: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A signed 64-bit hash of each entry of `vocabulary`."""
+        digests = map(xxh3_64_intdigest, self.vocabulary.to_numpy(zero_copy_only=False))
+        return np.fromiter(digests, np.uint64, len(self.vocabulary)).view(np.int64)
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of non-null `texts` in a row, and the bounds of each text among them."""

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 # Names that the operators use for their own working columns.
 WORKING_NAMES = (
     "_cut _found _fields _hits _fit _chosen _digest _salt doc text_hash content start end spans "
-    "digest row node root id label vector _document_id _rows"
+    "digest row node root id label vector _document_id _rows text_id text_check facts _scores "
+    "rare key mark"
 ).split()
 
 
