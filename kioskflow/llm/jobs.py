@@ -12,12 +12,17 @@ from kioskflow.llm.dedup.lines import remove_repeated_lines
 from kioskflow.llm.dedup.simhash import near_copy_classes
 from kioskflow.llm.dedup.substrings import remove_repeated_passages
 from kioskflow.llm.extraction.main_text import ContentModel
+from kioskflow.llm.infilling.fill_in_middle import FillInMiddle
 from kioskflow.llm.language.identifier import LanguageIdentifier
 from kioskflow.llm.quality.classifier import QualityClassifier
+from kioskflow.llm.scoring.context_model import ContextModel
+from kioskflow.llm.scoring.scores import score_texts
+from kioskflow.llm.scoring.unigrams import UnigramModel
+from kioskflow.llm.spelling.variants import group_variants, word_occurrences
 from kioskflow.llm.tokens.counts import count_tokens
 from kioskflow.llm.tokens.pieces import encode_pieces
 from kioskflow.llm.tokens.words import tokenizer_file
-from kioskflow.sources.workspace import new_folder
+from kioskflow.sources.workspace import new_folder, tabulate
 
 # Losing a good document costs more than keeping a bad one, so the bar is below one half.
 MIN_QUALITY = 0.3
@@ -133,6 +138,49 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copy_classes(read_table(spark, data_dir, "documents"))
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by models that have not seen the `held_out` seventh.
+
+    `score` is that of the context-mixing model, and `base_score` that of plain word counts.
+    """
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 7))
+    training = docs.where(~F.col("held_out"))
+    words = UnigramModel.fit(training)
+    return score_texts(docs, [words, ContextModel.fit(training)]).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and its undoing."""
+    infilling = FillInMiddle(seed=seed)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return infilling.transform(tabulate(infilling.store(docs))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "output_sha256",
+        "restored_sha256",
+    )
+
+
+def spelling_variants(
+    spark: SparkSession, data_dir: str, *, min_length: int = 6, min_count: int = 5
+) -> DataFrame:
+    """Each word of the documents, with the far more frequent one that it is likely a typo of."""
+    words = word_occurrences(read_table(spark, data_dir, "documents"), min_length)
+    return group_variants(words, min_length=min_length, min_count=min_count)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """A split by id that stays the same as the corpus grows. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -151,5 +199,8 @@ JOBS = {
         embedding_dedup,
         line_dedup,
         simhash_dedup,
+        lm_scores,
+        fill_in_middle,
+        spelling_variants,
     )
 }

@@ -35,10 +35,11 @@ FROM contents JOIN gaps USING (row_no)
 GROUP BY row_no, doc_id, n_bytes
 """
 
-_WORDS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
-)"""
+_LOWERED = """
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""
+
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""
 WITH {_TEXTS},
@@ -69,3 +70,112 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id)
 FROM (SELECT row_no, doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (row_no)
 GROUP BY row_no, doc_id, n_words
 """
+
+
+def crc32(text: str) -> str:
+    """An expression for the checksum of a text's UTF-8, which DuckDB lacks. It goes bit by bit."""
+    return f"""xor(4294967295, list_reduce(
+        [get_bit(encode({text})::BIT, xor(i, 7)::INT)::BIGINT FOR i IN range(8 * strlen({text}))],
+        lambda sum, next: xor(sum >> 1, (xor(sum, next) & 1) * 3988292384), 4294967295
+    ))"""
+
+
+# The scores of plain word counts. Those of the context-mixing model have no SQL.
+UNIGRAM_SCORES = rf"""
+WITH {_TEXTS},
+folded AS MATERIALIZED (
+    SELECT *, coalesce({crc32("doc_id::VARCHAR")} % 7 = 2, false) AS held_out FROM texts
+),
+tokens AS (
+    SELECT row_no, doc_id, held_out,
+        unnest(list_append(regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM folded
+),
+counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(n), 0)::BIGINT AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+    sum(log10((coalesce(n, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY row_no, doc_id, held_out, train_tokens
+"""
+
+REARRANGED_TEXTS = rf"""
+WITH {_TEXTS},
+drawn AS (
+    SELECT doc_id, text,
+        regexp_extract_all(text, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+        [('0x' || substr(sha256('42:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS lots
+    FROM texts
+),
+cuts AS (
+    SELECT *, list_sort([lots[1] % (len(units) + 1), lots[2] % (len(units) + 1)]) AS cut,
+        CASE
+            WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR doc_id IS NULL
+                OR lots[3] % 100 >= 50 THEN 'plain'
+            WHEN lots[4] % 100 < 80 THEN 'spm' ELSE 'psm'
+        END AS form
+    FROM drawn
+),
+parts AS (
+    SELECT *, coalesce(array_to_string(units[: cut[1]], ''), '') AS prefix,
+        coalesce(array_to_string(units[cut[1] + 1 : cut[2]], ''), '') AS middle,
+        coalesce(array_to_string(units[cut[2] + 1 :], ''), '') AS suffix
+    FROM cuts
+)
+SELECT doc_id, len(units) AS n, form,
+    if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+        ELSE text
+    END) AS output_sha256,
+    sha256(text) AS restored_sha256
+FROM parts
+"""
+
+LETTER_RUNS = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]{{6,}}')) AS word FROM documents
+"""
+
+
+def variants_among(occurrences: str) -> str:
+    """For a query with a `word` per occurrence. Near words are equal once a letter is struck."""
+    return f"""
+WITH words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM ({occurrences})
+    WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+),
+struck AS (
+    SELECT word, place, word[: place] || word[place + 2 :] AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+),
+pairs AS (
+    SELECT one.word, two.word AS other FROM struck one JOIN struck two USING (place, rest)
+    UNION SELECT word, rest FROM struck
+    UNION SELECT rest, word FROM struck
+),
+near AS (
+    SELECT pairs.word, count(*) AS n_near, max(n) AS best_n,
+        first(other ORDER BY n DESC, other) AS best
+    FROM pairs JOIN words ON words.word = other
+    WHERE pairs.word <> other
+    GROUP BY pairs.word
+),
+formed AS MATERIALIZED (
+    SELECT word, if(best_n >= 5 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 5 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN near USING (word)
+),
+roots AS (
+    WITH RECURSIVE led AS (
+        SELECT word, word AS root FROM formed WHERE form IS NULL
+        UNION ALL SELECT formed.word, root FROM formed JOIN led ON form = led.word
+    )
+    FROM led
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN roots USING (word)
+"""
+
+
+SPELLING_VARIANTS = variants_among(LETTER_RUNS)

@@ -13,6 +13,8 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = {
     "substring_dedup": jobs_sql.REPEATED_PASSAGES,
     "benchmark_decontamination": jobs_sql.BENCHMARK_OVERLAP,
+    "fill_in_middle": jobs_sql.REARRANGED_TEXTS,
+    "spelling_variants": jobs_sql.SPELLING_VARIANTS,
 }
 
 
@@ -53,3 +55,17 @@ def test_job_matches_its_sql(spark, request, name, tables):
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus_dir"])
+def test_word_scores_match_their_sql_and_held_out_texts_are_predicted(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    found = jobs.lm_scores(spark, folder).toArrow()
+    expected = run_sql(folder, jobs_sql.UNIGRAM_SCORES)
+    assert found.schema.names == [*expected.schema.names, "score", "bits_per_byte"]
+    assert found.schema.types[:-2] == expected.schema.types
+    assert_same_rows(found.select(expected.schema.names), expected)
+    scores = found.to_pandas()
+    assert (scores["score"] < 0).all()
+    if tables == "sample_dir":
+        assert scores[scores["held_out"]]["bits_per_byte"].median() < 2.6
