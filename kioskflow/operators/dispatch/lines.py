@@ -5,8 +5,9 @@ weight check that names its sack and issue. `Dispatch.line_facts` lists those re
 Reports use `Dispatch.reported_lines`, where a line carries their number as a weight instead: it
 gives the same sums, and no join in it can multiply the rows of a hot sack or issue.
 
-Lines are by far the most rows, so they move as little as possible, and only while they are narrow:
-once to meet their checks, and once to meet all the facts of their sack, shipment and manifest.
+Lines are by far the most rows, so they move as little as possible. Those of other periods are left
+out where they are read. The rest move only while they are narrow: once to meet their checks, and
+once to meet all the facts of their sack, shipment and manifest.
 """
 
 from datetime import date
@@ -21,11 +22,12 @@ from kioskflow.functions.waybills import is_reportable
 from kioskflow.operators.dispatch import classes, paperwork, shares, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM, checked_totals
 from kioskflow.operators.hot_keys import salts_for
-from kioskflow.operators.joins import join_many, lookup, lookup_small, within_range_of
+from kioskflow.operators.joins import join_many, lookup, lookup_small
+from kioskflow.operators.key_filters import KeyFilter
 from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import discard, tabulate
 
 
 def _with_picks(lines: DataFrame, rules: DispatchRules) -> DataFrame:
@@ -58,8 +60,8 @@ class Dispatch:
 
     @cached_property
     def sack_lines(self) -> DataFrame:
-        """A part of the sack lines that is cheap to read and holds all those of `sent`."""
-        return within_range_of(self.tables.sack_lines, self.sent, "shipment_id")
+        """All the sack lines of `sent` and few others, found without a shuffle."""
+        return self._sent_ids.apply(self.tables.sack_lines)
 
     def routing(self) -> DataFrame:
         return shipments.routed(self.sent, self.tables, self.rules)
@@ -142,8 +144,8 @@ class Dispatch:
             product: Names the segment of an issue class, if not as the rules do.
         """
         if summed_checks:
-            totals = checked_totals(self.tables.weight_checks).withColumn("check_rows", F.lit(1))
-            checks, found = _by_sack_and_issue(totals, runs=[])
+            totals = checked_totals(self._of_sent_sacks(self.tables.weight_checks))
+            checks, found = _by_sack_and_issue(totals.withColumn("check_rows", F.lit(1)), runs=[])
         else:
             checks, found = _by_sack_and_issue(self.check_counts(), self.period.keys)
         lines = lookup(self.sack_lines, checks, SACK_ITEM, hot_in=self._lines_if_a_sack_is_hot())
@@ -155,11 +157,25 @@ class Dispatch:
         }
         return lines.withColumns(weights).drop("found")
 
+    @cached_property
+    def _sent_ids(self) -> KeyFilter:
+        return KeyFilter.of(self.sent, "shipment_id", among=self.tables.shipments)
+
+    @cached_property
+    def _sack_ids(self) -> KeyFilter:
+        sacks = tabulate(self.sack_lines.select("sack_id").distinct())
+        ids = KeyFilter.of(sacks, "sack_id")
+        discard(sacks)
+        return ids
+
+    def _of_sent_sacks(self, rows: DataFrame) -> DataFrame:
+        """All `rows` of the period's sacks. A period of nearly all shipments takes no filter."""
+        return self._sack_ids.apply(rows) if self._sent_ids.is_selective else rows
+
     @cached_property
     def _line_counts(self) -> DataFrame:
         # A sack's size counts all its lines, even those that name a shipment outside the period.
-        whole_sacks = within_range_of(self.tables.sack_lines, self.sack_lines, "sack_id")
-        return tabulate(shares.line_counts(whole_sacks))
+        return tabulate(shares.line_counts(self._of_sent_sacks(self.tables.sack_lines)))
 
     def _lines_if_a_sack_is_hot(self) -> DataFrame | None:
         """The lines need be searched for hot issues only if the counts show a hot sack."""

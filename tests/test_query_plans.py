@@ -1,13 +1,14 @@
 """Properties of the physical plans that only matter on large data."""
 
 import re
+from datetime import date
 from itertools import takewhile
 
 import pytest
 
 from kioskflow.operators.retail.deliveries import window_deliveries
 from kioskflow.operators.retail.forecast import Forecast
-from kioskflow.periods import history_window
+from kioskflow.periods import Period, history_window
 from kioskflow.plans.defaults import RUN_DATE
 from kioskflow.plans.inputs import open_tables
 from kioskflow.plans.registry import JOBS
@@ -69,10 +70,15 @@ LONG_NAMES = {"spark.sql.maxMetadataStringLength": "1000"}
 @pytest.mark.parametrize(
     "name", ["dispatch_workload", "workload_summed_checks", "dispatch_line_facts", "line_shares"]
 )
-def test_sack_lines_are_scanned_three_times_and_shuffled_at_most_twice(spark, sample_dir, name):
+@pytest.mark.parametrize(("months", "scans"), [(1, 3), (14, 2)])
+def test_sack_lines_are_scanned_few_times_and_shuffled_at_most_twice(
+    spark, sample_dir, name, months, scans
+):
+    period = Period.of_months(date(2024, 1, 1), months)
+    bounds = vars(period) if name == "dispatch_workload" else {"period": period}
     with settings(spark, AS_IF_LARGE | LONG_NAMES), plans_run(spark) as earlier:
-        plan = plan_of(JOBS[name](spark, sample_dir))
-    assert "".join([*earlier, plan]).count("sack_lines.parquet") == 3
+        plan = plan_of(JOBS[name](spark, sample_dir, **bounds))
+    assert "".join([*earlier, plan]).count("sack_lines.parquet") == scans
     # A report has three more shuffles, of its sums, after the first aggregate.
     steps = steps_above(plan, "sack_lines.parquet")
     assert 1 <= shuffles(list(takewhile(lambda step: "Aggregate" not in step, steps))) <= 2
