@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -24,6 +24,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "kioskflow.zip"
 
+# Options for a table whose rows take megabytes each, lest Parquet buffer a hundred at a time.
+LARGE_VALUES = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(2**25),
+    "parquet.enable.dictionary": "false",
+}
+
 _open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch scope", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
@@ -99,7 +106,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return kept
 
 
-def tabulate(rows: DataFrame) -> DataFrame:
+def tabulate(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table. The shuffle files that it took are freed at once.
 
     Use it for the side of a join that may be small. Spark knows a table's real size when it plans,
@@ -110,7 +117,7 @@ def tabulate(rows: DataFrame) -> DataFrame:
     folder = Location(spark, path)
     try:
         with freeing_shuffles(spark):
-            rows.write.parquet(path)
+            rows.write.options(**(options or {})).parquet(path)
     finally:
         ScratchScope._hand_to(_open_scope.get(), folder)
     table = spark.read.schema(rows.schema).parquet(path)
