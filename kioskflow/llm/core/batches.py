@@ -46,6 +46,19 @@ def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], sized_by: str, size: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in `chunks` of column `sized_by`, even where these span several batches."""
+    waiting = []
+    for batch in batches:
+        rows = pa.concat_batches([*waiting, batch])
+        parts = [rows[part] for part in chunks(rows[sized_by], size)]
+        yield from parts[:-1]
+        waiting = parts[-1:]
+    yield from waiting
+
+
 def in_batches(*columns: np.ndarray, rows: int = 2**14) -> Iterator[Columns]:
     """Equally long columns, so many `rows` at a time."""
     for start in range(0, len(columns[0]), rows):

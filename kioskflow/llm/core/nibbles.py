@@ -7,7 +7,8 @@ from kioskflow.llm.core.texts import cut_bytes, flat_bytes
 
 LOWEST, HIGHEST = -8, 7
 
-_PARTS_OF_BYTES = (np.column_stack(np.divmod(np.arange(256), 16)) + LOWEST).astype(np.int8)
+_BYTES = np.arange(256).astype(np.int8)
+_PARTS_OF_BYTES = np.column_stack([_BYTES >> 4, _BYTES << 4 >> 4])
 
 
 def pack(parts: np.ndarray) -> pa.Array:
@@ -15,8 +16,8 @@ def pack(parts: np.ndarray) -> pa.Array:
 
     A row of an odd length gets a zero at its end.
     """
-    raised = (np.pad(parts, ((0, 0), (0, parts.shape[1] % 2))) - LOWEST).astype(np.uint8)
-    return from_rows(raised[:, ::2] << 4 | raised[:, 1::2])
+    even = np.pad(parts, ((0, 0), (0, parts.shape[1] % 2))).astype(np.uint8)
+    return from_rows(even[:, ::2] << 4 | even[:, 1::2] & 15)
 
 
 def unpack(packed: np.ndarray) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,6 +43,19 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+@contextmanager
+def columns_written() -> Iterator[list[list[str]]]:
+    """Gather the column names of every table that is written."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df.columns)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield written
+
+
 def prose(rng: random.Random, words: int, syllables: str = "ta re mi on el us ka do vi né") -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(words))
