@@ -1,13 +1,15 @@
 """Near copies by the cosine of their embeddings, found through an inverted multi-index.
 
-Every distinct vector lives in its nearest cell and visits the next nearest ones. In each cell, all
-who come are compared exactly with those who live there. Tasks return a count and one link per
-vector, never the pairs, and crowded cells are split into tiles.
+Every distinct vector lives in its nearest cell and visits the next nearest ones, in two steps.
+First it sends only a code of four bits a part, with the angle by which that is off. From these a
+cell can tell for certain who has nobody close there. The other visits are made again with the exact
+vectors. Tasks return a count and one link per vector, never the pairs, and crowded cells are split
+into tiles.
 """
 
+import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -16,38 +18,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskflow.llm.core.batches import (
-    Columns,
-    computed,
-    map_chunks,
-    map_groups,
-    to_lists,
-    to_matrix,
-    with_fields,
-)
+from kioskflow.llm.core import nibbles
+from kioskflow.llm.core.batches import Columns, map_chunks, map_groups, to_lists, to_matrix
 from kioskflow.llm.core.components import unite, with_component_ids
 from kioskflow.llm.core.groups import TILE, SaltedTable, in_tiles
 from kioskflow.llm.dedup.multi_index import MultiIndex, lots, unit_vectors
-from kioskflow.sources.workspace import tabulate
+from kioskflow.llm.dedup.recall import IndexReport, IndexSettings, tuned_index
+from kioskflow.sources.workspace import ScratchScope, tabulate
 
 LINKS_TYPE = "node long, root long, links long"
 
+# So many of the most common lengths get an index. Vectors of any other are all compared, in tiles.
+INDEXED_LENGTHS = 8
 
-@dataclass(frozen=True)
-class IndexSettings:
-    """How the index is built. These bear on cost and recall; no link is ever false."""
-
-    # The share of all close pairs to find.
-    target_recall: float = 0.99
-    # The grid is sized for this many vectors per cell.
-    cell_rows: int = 256
-    # Codebooks are fitted on a sample of at most this many numbers (64 MB).
-    sample_values: int = 2**23
-    # So many vectors of the sample are compared with all others, to measure recall.
-    recall_queries: int = 1000
-    # A cell to which more vectors come is split.
-    slice_rows: int = 8192
-    seed: int = 0
+# Far more than single precision can put a cosine off by.
+ROUNDING = 1e-3
 
 
 def near_vector_classes(
@@ -57,22 +42,42 @@ def near_vector_classes(
     *,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    report: Callable[[IndexReport], None] = logging.getLogger(__name__).info,
 ) -> DataFrame:
     """One row per vector: its id, `n_links`, `component_id` and whether it is `kept`.
 
     Two vectors are linked if the index brings them together and their cosine, in double precision,
     is at least `min_cosine`. `n_links` counts the other rows linked directly. `component_id` is the
-    smallest id reached by links, and the row with that id is kept.
+    smallest id reached by links, and the row with that id is kept. The recall of each index goes to
+    `report`, by default to the log.
 
     A vector that is null, empty or zero, or has a null or non-finite part, links with nothing.
     Vectors link only with those of their own length. Equal vectors, repeated rows among them,
     always link. A row without an id links others, but names no class and is not kept. No other
-    column is read.
+    column is read, and no rows in means none out.
     """
     if not (0 < min_cosine <= 1 and 0 < settings.target_recall <= 1):
         raise ValueError("min_cosine and target_recall must be above 0 and at most 1")
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
     rows = rows.withColumn("digest", _digest_if_usable(F.col("vector")))
+    component = F.coalesce("component_id", "id")
+    with ScratchScope() as scratch:
+        classes = scratch.keep(tabulate(_classes(rows, min_cosine, settings, report)))
+    return (
+        SaltedTable(rows.drop("vector"))
+        .with_lookup(classes, ["digest"])
+        .select(
+            F.col("id").alias(id_column),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            component.alias("component_id"),
+            F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
+        )
+    )
+
+
+def _classes(
+    rows: DataFrame, min_cosine: float, settings: IndexSettings, report: Callable
+) -> DataFrame:
     nodes = tabulate(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
@@ -83,20 +88,13 @@ def near_vector_classes(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _links(nodes, min_cosine, settings)
+    visits = reduce(DataFrame.unionByName, _visits(nodes, min_cosine, settings, report))
+    verify = partial(_verify_tile, min_cosine=min_cosine)
+    links = tabulate(_map_tiles(visits, ["length", "cell"], settings, verify, LINKS_TYPE))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     counted = nodes.drop("vector").join(counts, "node", "left").fillna(0, ["links"])
-    classes = with_component_ids(counted, links.where("node != root"))
-    component = F.coalesce("component_id", "id")
-    return (
-        SaltedTable(rows.drop("vector"))
-        .with_lookup(classes, ["digest"])
-        .select(
-            F.col("id").alias(id_column),
-            F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-            component.alias("component_id"),
-            F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"),
-        )
+    return with_component_ids(counted, links.where("node != root")).select(
+        "digest", (F.col("links") + F.col("copies") - 1).alias("n_links"), "component_id"
     )
 
 
@@ -107,84 +105,75 @@ def _digest_if_usable(vector: Column) -> Column:
     return F.when(usable, F.struct(*halves))
 
 
-def _links(nodes: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """Per tile and linked vector: the rows it is linked with there, and one vector it reaches."""
-    spark, length = nodes.sparkSession, F.size("vector")
-    found = [spark.createDataFrame([], LINKS_TYPE)]
-    for size, count in nodes.groupBy(length).count().where("count > 1").collect():
-        placed = _placed(nodes.where(length == size), size, count, min_cosine, settings)
-        visits = placed.withColumn("cell", F.explode("cells"))
-        tiles = in_tiles(visits, ["cell"], "node", settings.slice_rows)
-        verify = partial(_verify_tiles, min_cosine=min_cosine)
-        found.append(map_groups(tiles, ["cell", *TILE], verify, LINKS_TYPE))
-    links = tabulate(reduce(DataFrame.union, found))
-    return links
+def _visits(
+    nodes: DataFrame, min_cosine: float, settings: IndexSettings, report: Callable
+) -> Iterator[DataFrame]:
+    """Whole vectors with all their `cells`, once for each `cell` in which they may have a link."""
+    length = F.col("length")
+    nodes = nodes.withColumn("length", F.size("vector"))
+    whole = nodes.select("node", "copies", "vector", length)
+    sizes = nodes.groupBy(length).count().where(F.col("count") > max(settings.cell_rows, 1))
+    indexed = dict(sizes.orderBy(F.desc("count"), length).take(INDEXED_LENGTHS))
+    one_cell = {"cell": F.lit(0).cast("long"), "cells": F.lit([0]).cast("array<long>")}
+    yield whole.where(~length.isin(list(indexed))).withColumns(one_cell)
+
+    for size, count in indexed.items():
+        alike = nodes.where(length == size)
+        index, findings = tuned_index(alike, size, count, min_cosine, settings)
+        report(findings)
+        placed = tabulate(_placed(alike, index, findings.probes))
+        coded = placed.select("node", "code", "error", F.posexplode("cells").alias("turn", "cell"))
+        screen = partial(_screen_tile, min_cosine=min_cosine)
+        passed = _map_tiles(coded, ["cell"], settings, screen, "node long, cell long")
+        again = tabulate(passed.groupBy("node").agg(F.collect_set("cell").alias("cell")))
+        fetched = whole.join(again, "node").join(placed.select("node", "cells"), "node")
+        yield fetched.withColumn("cell", F.explode("cell"))
+
+
+def _placed(nodes: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
+    """Each vector's nearest `cells`, its `code`, and the angle by which that is off as `error`."""
+
+    def place(rows: pa.RecordBatch) -> Columns:
+        vectors = unit_vectors(to_matrix(rows["vector"]))
+        codes = nibbles.pack_directions(vectors)
+        gaps = np.linalg.norm(vectors - _decoded(codes)[:, : vectors.shape[1]], axis=1)
+        cells = to_lists(index.nearest_cells(vectors, probes))
+        return rows["node"], cells, codes, (2 * np.arcsin(gaps / 2)).astype(np.float32)
+
+    schema = "node long, cells array<long>, code binary, error float"
+    return map_chunks(nodes.select("node", "vector"), "vector", place, schema)
+
+
+def _decoded(codes: pa.Array) -> np.ndarray:
+    return nibbles.unpack_directions(nibbles.to_rows(codes, len(codes[0].as_py())))
+
+
+def _map_tiles(
+    visits: DataFrame,
+    keys: list[str],
+    settings: IndexSettings,
+    produce: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    def each_tile(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        return (produce(rows[start:end]) for start, end in pairwise(bounds))
 
+    tiles = in_tiles(visits, keys, "node", settings.slice_rows)
+    return map_groups(tiles, [*keys, *TILE], each_tile, schema)
 
-def _placed(
-    nodes: DataFrame, size: int, count: int, min_cosine: float, settings: IndexSettings
-) -> DataFrame:
-    """`count` vectors of one `size`, each with enough `cells` to visit for the target recall.
 
-    The number is first set on pairs made to lie at the threshold. It is then doubled for as long as
-    the recall measured against brute force falls short.
-    """
-    rng = np.random.default_rng(settings.seed)
-    sample = _sample(nodes, count, max(settings.sample_values // size, 2))
-    codewords = min(math.ceil(math.sqrt(count / settings.cell_rows)), max(len(sample) // 8, 1))
-    index = MultiIndex.fit(sample, codewords, rng)
-    queries = sample[: settings.recall_queries]
-    probes = index.probes_for(np.tile(queries, (4, 1)), min_cosine, settings.target_recall, rng)
-    while True:
-        placed = tabulate(_with_cells(nodes.select("node", "copies", "vector"), index, probes))
-        recall = _measured_recall(placed, queries, index.nearest_cells(queries, probes), min_cosine)
-        if recall >= settings.target_recall:
-            return placed
-        probes = min(2 * probes, index.cells)
-
-
-def _sample(nodes: DataFrame, count: int, size: int) -> np.ndarray:
-    """At most `size` unit vectors, chosen and ordered by their digests."""
-    draw = F.col("digest.high") / 2.0**64 + 0.5
-    drawn = nodes.where(draw <= 2 * size / count + 64 / count).orderBy("digest").limit(size)
-    return unit_vectors(to_matrix(drawn.select("vector").toArrow()["vector"]))
-
-
-def _with_cells(nodes: DataFrame, index: MultiIndex, probes: int) -> DataFrame:
-    def cells(vectors: pa.Array) -> Columns:
-        return [to_lists(index.nearest_cells(unit_vectors(to_matrix(vectors)), probes))]
-
-    return with_fields(nodes, computed(nodes, [F.col("vector")], cells, "cells array<long>"))
-
-
-def _measured_recall(
-    placed: DataFrame, queries: np.ndarray, query_cells: np.ndarray, min_cosine: float
-) -> float:
-    """The mean share of its true neighbours among all vectors that a query would meet."""
-
-    def compare(rows: pa.RecordBatch) -> Columns:
-        vectors, cells = unit_vectors(to_matrix(rows["vector"])), to_matrix(rows["cells"], np.int64)
-        close, missed = np.zeros((2, len(queries)), np.int64)
-        for part in lots(len(vectors), len(queries)):
-            is_close = queries @ vectors[part].T >= min_cosine
-            for query in np.flatnonzero(is_close.any(axis=1)):
-                ours, theirs = query_cells[query], cells[part][is_close[query]]
-                met = np.isin(theirs[:, 0], ours) | (theirs == ours[0]).any(axis=1)
-                close[query] += len(met)
-                missed[query] += np.count_nonzero(~met)
-        return np.arange(len(queries)), close, missed
-
-    counts = map_chunks(placed, "vector", compare, "query long, close long, missed long")
-    # Each query is close to itself.
-    others = (F.sum("close") - 1).alias("others")
-    totals = counts.groupBy("query").agg(others, F.sum("missed").alias("missed"))
-    shortfall = totals.where("others > 0").agg(F.avg(F.col("missed") / F.col("others")))
-    return 1 - (shortfall.first()[0] or 0)
-
-
-def _verify_tiles(rows: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> Iterator[Columns]:
-    for start, end in pairwise(bounds):
-        yield _verify_tile(rows[start:end], min_cosine)
+def _screen_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:
+    """The visits of all pairs that may be close, by the triangle inequality for angles."""
+    vectors, errors = _decoded(tile["code"]), tile["error"].to_numpy()
+    residents, passed = np.flatnonzero(tile["turn"].to_numpy() == 0), np.zeros(len(tile), bool)
+    for part in lots(len(residents), len(tile)):
+        hosts = residents[part]
+        reach = np.minimum(math.acos(min_cosine) + errors[hosts].max() + errors, math.pi)
+        is_near = vectors[hosts] @ vectors.T >= np.cos(reach) - ROUNDING
+        is_near[np.arange(len(hosts)), hosts] = False
+        passed |= is_near.any(axis=0)
+        passed[hosts] |= is_near.any(axis=1)
+    return tile["node"].filter(passed), tile["cell"].filter(passed)
 
 
 def _verify_tile(tile: pa.RecordBatch, min_cosine: float) -> Columns:

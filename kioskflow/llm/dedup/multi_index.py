@@ -48,24 +48,10 @@ class MultiIndex:
         parts = lots(len(vectors), self.codewords)
         return np.vstack([self._multi_sequence(vectors[part], count) for part in parts])
 
-    def probes_for(
-        self, sample: np.ndarray, cosine: float, recall: float, rng: np.random.Generator
-    ) -> int:
-        """How many cells to visit so that `recall` of the pairs at just this `cosine` meet.
-
-        These are the hardest pairs to find. Two vectors meet if either visits the other's home.
-        """
-        if self.cells == 1 or sample.shape[1] == 1:
-            return 1
-        partners = _turned(sample, cosine, rng)
-        count = 1
-        while True:
-            count = min(4 * count, self.cells)
-            ours, theirs = self.nearest_cells(sample, count), self.nearest_cells(partners, count)
-            meets = (ours == theirs[:, :1]) | (theirs == ours[:, :1])
-            enough = np.logical_or.accumulate(meets, axis=1).mean(axis=0) >= recall
-            if enough.any():
-                return int(enough.argmax()) + 1
+    def meet(self, ours: np.ndarray, theirs: np.ndarray, count: int) -> np.ndarray:
+        """By pair and for up to `count` cells, whether either has visited the other's home yet."""
+        ours, theirs = self.nearest_cells(ours, count), self.nearest_cells(theirs, count)
+        return np.logical_or.accumulate((ours == theirs[:, :1]) | (theirs == ours[:, :1]), axis=1)
 
     def _multi_sequence(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """Walk the grid in order of distance, without working out the distance of every cell.
@@ -107,10 +93,3 @@ def _kmeans(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndar
         np.add.at(sums, nearest, points)
         centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
     return centres
-
-
-def _turned(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
-    """A partner at `cosine` for each vector, in a direction in which the vectors vary."""
-    direction = rng.permutation(vectors) + 1e-6 * rng.standard_normal(vectors.shape)
-    direction -= vectors * (direction * vectors).sum(axis=1, keepdims=True)
-    return cosine * vectors + np.sqrt(1 - cosine**2) * unit_vectors(direction)

@@ -2,9 +2,14 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from kioskflow.llm.dedup.embeddings import IndexSettings, near_vector_classes
+from kioskflow.llm.core.batches import to_lists
+from kioskflow.llm.dedup import embeddings, recall
+from kioskflow.llm.dedup.embeddings import near_vector_classes
 from kioskflow.llm.dedup.multi_index import MultiIndex, unit_vectors
+from kioskflow.llm.dedup.recall import IndexSettings
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpus import frame, rows_of, with_clashing_columns
 
@@ -47,13 +52,63 @@ def test_recall_on_pairs_near_the_threshold_with_no_false_link(spark):
 
 
 def test_more_cells_are_visited_while_measured_recall_falls_short(spark, monkeypatch):
-    monkeypatch.setattr(MultiIndex, "probes_for", lambda *_: 1)
+    monkeypatch.setattr(recall, "probes_for", lambda *_: 1)
     found, close = classes_and_truth(
         spark, pairs_near_the_threshold(400), IndexSettings(cell_rows=16)
     )
     assert found["n_links"].sum() >= 0.99 * close.sum()
 
 
+def test_recall_holds_for_wide_vectors_outside_a_small_sample(spark):
+    rng, pairs, reports = np.random.default_rng(2), 6000, []
+    originals, aside = unit_vectors(rng.standard_normal((2 * pairs, 768))).reshape(2, pairs, -1)
+    aside = unit_vectors(aside - originals * (aside * originals).sum(axis=1, keepdims=True))
+    partners = 0.951 * originals + math.sqrt(1 - 0.951**2) * aside
+    vectors = to_lists(np.vstack([originals, partners]).astype(np.float32))
+    rows = spark.createDataFrame(pa.table({"vec_id": range(2 * pairs), "embedding": vectors}))
+    settings = IndexSettings(cell_rows=40, sample_values=200 * 768)
+
+    found = near_vector_classes(rows, settings=settings, report=reports.append).toPandas()
+
+    (report,) = reports
+    assert found["n_links"].max() == 1 and found["n_links"].mean() >= 0.985
+    assert report.probes < report.cells / 8 and report.lower_bound >= 0.99
+    assert report.measured == (pytest.approx(found["n_links"].mean(), abs=0.01), 1000)
+
+
+def test_without_neighbours_recall_is_not_measured_and_no_vector_visits(spark, monkeypatch):
+    visits, map_tiles, reports = [], embeddings._map_tiles, []
+
+    def noting(rows, *rest):
+        visits.append(("vector" in rows.columns, rows.count()))
+        return map_tiles(rows, *rest)
+
+    monkeypatch.setattr(embeddings, "_map_tiles", noting)
+    vectors = np.random.default_rng(3).standard_normal((1200, 63))
+    rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = near_vector_classes(rows, settings=IndexSettings(cell_rows=16), report=reports.append)
+
+    (report,) = reports
+    assert found.where("kept").count() == 1200
+    assert report.measured == (None, 0) and report.planted.share > report.lower_bound >= 0.99
+    assert visits == [(False, 1200 * report.probes), (True, 0)]
+
+
+def test_codes_lose_no_link_even_where_they_are_far_off(spark):
+    # One large part leaves the others no bits, so all that tells these vectors apart is rounded.
+    vectors = np.random.default_rng(4).standard_normal((400, 33)) * 0.045 + np.eye(33)[0]
+    found, close = classes_and_truth(spark, vectors, IndexSettings(target_recall=1, cell_rows=20))
+    assert 0 < close.mean() < 0.5 and found["n_links"].tolist() == close.sum(axis=1).tolist()
+
+
+def test_a_cosine_at_the_threshold_links_in_indexed_and_other_lengths(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "INDEXED_LENGTHS", 1)
+    vectors = [[1.0, 1, 1, 1], [1.0, 0, 0, 0], [-1.0, 0, 0, 0]]
+    rows = frame(spark, enumerate(vectors + [[*vector, 0] for vector in vectors]), SCHEMA)
+    found = near_vector_classes(rows, 0.5, IndexSettings(target_recall=1, cell_rows=1))
+    assert [row["component_id"] for row in sorted(found.collect())] == [0, 0, 2, 3, 3, 5]
+
+
 def test_a_crowded_cell_in_tiles_counts_each_link_once(spark):
     rng = np.random.default_rng(1)
     crowd = rng.standard_normal(16) + 0.2 * rng.standard_normal((200, 16))

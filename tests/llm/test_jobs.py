@@ -32,8 +32,8 @@ def texts(table) -> list[str]:
 
 @pytest.fixture(scope="module")
 def run(spark, sample_dir):
-    def result(job, schema: str) -> pd.DataFrame:
-        rows = job(spark, sample_dir)
+    def result(job, schema: str, folder: str = sample_dir) -> pd.DataFrame:
+        rows = job(spark, folder)
         assert ", ".join(" ".join(column) for column in rows.dtypes).startswith(schema)
         return rows.toPandas().set_index(rows.columns[0]).sort_index()
 
@@ -112,11 +112,20 @@ def test_sentencepiece_encoding(run, texts):
     assert found["parity"].all() and found["round_trip"].all()
 
 
-def test_embedding_dedup(run, table):
+def test_embedding_dedup_with_planted_links(run, table, tmp_path):
+    given = unit_vectors(np.stack(table("embeddings")["embedding"]).astype(float))
+    steps = 0.03 * np.random.default_rng(0).standard_normal((2, 40, given.shape[1]))
+    vectors = np.vstack([given, given[:40] + steps[0], given[:40] + steps.sum(axis=0), given[:5]])
+    planted = pd.DataFrame({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    planted.to_parquet(tmp_path / "embeddings.parquet")
+
     schema = "vec_id bigint, n_links bigint, component_id bigint, kept boolean"
-    vectors = unit_vectors(np.stack(table("embeddings")["embedding"]).astype(float))
-    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
-    assert run(jobs.embedding_dedup, schema)["n_links"].tolist() == links.tolist()
+    found = run(jobs.embedding_dedup, schema, str(tmp_path))
+
+    close = unit_vectors(vectors) @ unit_vectors(vectors).T >= 0.95
+    roots = brute_force.smallest_reachable(len(vectors), np.argwhere(close))
+    assert tuples(found) == list(zip(close.sum(axis=1) - 1, roots, found.index == roots))
+    assert (~found["kept"]).sum() > 70
 
 
 def test_line_dedup(run, texts):
