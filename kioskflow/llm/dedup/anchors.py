@@ -41,6 +41,33 @@ def find_stretches(data: np.ndarray, bounds: np.ndarray, window: int, anchor: in
     return Stretches(starts, starts + leads[starts], cuts[1:][inside] + window - 1)
 
 
+def earlier_copies(data: np.ndarray, stretches: Stretches, owners: np.ndarray) -> np.ndarray:
+    """For each stretch, the last one before it with the same owner and bytes, or else -1.
+
+    Text that repeats a few bytes over and over has a stretch at nearly every byte. Polynomial
+    hashes pair these up, and each run of stretches with copies at one distance is then confirmed in
+    a single comparison. A collision can only hide a copy.
+    """
+    starts, _, ends = stretches
+    powers = np.cumprod(np.full(len(data), MIXER))
+    sums = np.append(np.uint64(0), np.cumsum(data * powers))
+    hashes = (sums[ends] - sums[starts]) * powers[::-1][starts] + owners.astype(np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    one, other = order[:-1], order[1:]
+    alike = np.all([each[one] == each[other] for each in (hashes, owners, ends - starts)], axis=0)
+    earlier = np.full(len(starts), -1)
+    earlier[other[alike]] = one[alike]
+
+    distances = np.where(earlier < 0, 0, starts - starts[earlier])
+    edges = np.flatnonzero(np.diff(distances, prepend=0, append=0))
+    runs, raw = np.flatnonzero(distances[edges[:-1]]), data.tobytes()
+    for first, stop in zip(edges[runs], edges[runs + 1], strict=True):
+        start, end, distance = starts[first], ends[stop - 1], distances[first]
+        if raw[start:end] != raw[start - distance : end - distance]:
+            earlier[first:stop] = -1
+    return earlier
+
+
 def _leads(data: np.ndarray, window: int, anchor: int) -> np.ndarray:
     """How far into each window its anchor begins. The first of equal hashes wins."""
     padded = np.pad(data, (0, 8))

@@ -3,7 +3,8 @@
 Equal windows have equal anchors at equal distances from their starts (see `anchors`), so only the
 suffixes at anchors need sorting, and those of different anchors never need to meet:
 
-1. Hashes of all anchors are counted. The stretches of anchors that occur once go no further.
+1. Texts are cut into overlapping pieces, and the hashes of all anchors are counted. The stretches
+   of anchors that occur once go no further.
 2. The other stretches are shuffled by anchor. Their suffixes are sorted from the anchor onwards,
    and once more from the anchor backwards. Two windows are equal if they share enough in both
    orders.
@@ -27,14 +28,17 @@ from kioskflow.llm.core.batches import Columns, map_chunks, map_groups, spare_na
 from kioskflow.llm.core.groups import SaltedTable
 from kioskflow.llm.core.spans import DOCUMENT, document_key, packed_key, with_spans_cut
 from kioskflow.llm.core.texts import flat_bytes
-from kioskflow.llm.dedup.anchors import anchor_length, find_stretches
+from kioskflow.llm.dedup.anchors import anchor_length, earlier_copies, find_stretches
 from kioskflow.llm.dedup.suffix_sort import sort_suffixes
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import ScratchScope, tabulate
 
-# A piece is the `content` of a document from byte `origin` on: at first, all of it.
+# A piece is the `content` of a document from byte `origin` on. Each window lies in one piece.
 PIECE = (*DOCUMENT, "origin")
 PIECE_TYPE = "doc long, text_hash long, origin long"
 
+# A repetitive text can have a stretch for each of its bytes, so few bytes are taken at a time.
+CHUNK_BYTES = 2**18
+
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -42,7 +46,8 @@ def remove_repeated_passages(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    sort_rows: int = 4096,
+    piece_bytes: int = 2**16,
+    sort_rows: int = 1024,
 ) -> DataFrame:
     """Remove each byte that lies in `min_bytes` bytes which also start anywhere else.
 
@@ -53,14 +58,15 @@ def remove_repeated_passages(
     - `kept_text`: the same as a string, with U+FFFD where a cut has split a character;
     - `removed_spans`: the longest removed byte ranges, in order.
 
-    Every row is returned. A null text is empty, and a text shorter than `min_bytes` stays whole.
-    Ids may be null or repeated; repeated rows are copies of each other. Texts of any length are
-    searched whole. `sort_rows` is how many suffixes are sorted together, and changes no result.
+    Every row is returned, and no rows in means none out. A null text is empty, and a text shorter
+    than `min_bytes` stays whole. Ids may be null or repeated; repeated rows are copies of each
+    other. Texts of any length are searched whole, in pieces of `piece_bytes` windows. `sort_rows`
+    is how many suffixes are sorted together. Neither changes the result.
     """
-    if min_bytes < 1 or sort_rows < 2:
-        raise ValueError("min_bytes must be at least 1 and sort_rows at least 2")
+    if min(min_bytes, piece_bytes) < 1 or sort_rows < 2:
+        raise ValueError("min_bytes and piece_bytes must be at least 1, and sort_rows at least 2")
     key, content = document_key(id_column, text_column), whole_text(text_column).cast("binary")
-    pieces = docs.select(*key, F.lit(0).cast("long").alias("origin"), content.alias("content"))
+    pieces = _in_pieces(docs.select(*key, content.alias("content")), min_bytes, piece_bytes)
     spans = reduce(DataFrame.union, _repeated_spans(pieces, min_bytes, sort_rows))
     cut = spare_name(docs, "cut")
     kept = F.col(cut)["kept"]
@@ -72,20 +78,23 @@ def remove_repeated_passages(
     return with_spans_cut(docs, key, content, spans, cut).withColumns(added).drop(cut)
 
 
+def _in_pieces(contents: DataFrame, window: int, size: int) -> DataFrame:
+    count = F.greatest(F.ceil((F.length("content") - window + 1) / size), F.lit(1))
+    # Spark would work out a hash that is not part of what it explodes again for every piece.
+    numbered = F.posexplode(F.array_repeat("text_hash", count.cast("int")))
+    origin = F.col("number") * size
+    return contents.select("doc", numbered.alias("number", "text_hash"), "content").select(
+        *DOCUMENT,
+        origin.cast("long").alias("origin"),
+        F.substring("content", origin + 1, size + window - 1).alias("content"),
+    )
+
+
 def _repeated_spans(pieces: DataFrame, window: int, sort_rows: int) -> Iterator[DataFrame]:
     anchor, seed = anchor_length(window), 0
     while True:
-        describe = partial(_describe_stretches, window=window, anchor=anchor, seed=seed)
-        schema = f"{PIECE_TYPE}, anchor long, start int, lead int, size int, echo int"
-        stretches = SaltedTable(map_chunks(pieces, "content", describe, schema))
-        start = F.col("origin") + F.col("start")
-        echoes = stretches.rows.where("echo > 0")
-        yield echoes.select(*DOCUMENT, start.alias("start"), (start + F.col("echo")).alias("end"))
-
-        compare = partial(_compare_stretches, window=window)
-        schema = "doc long, text_hash long, start long, end long, content binary"
-        shared = _shared_stretches(pieces, stretches, sort_rows)
-        found = tabulate(map_groups(shared, ["anchor", "part"], compare, schema))
+        with ScratchScope() as scratch:
+            found = scratch.keep(tabulate(_one_pass(pieces, window, anchor, seed, sort_rows)))
         yield found.where("content IS NULL").drop("content")
 
         passed_on = found.where("content IS NOT NULL")
@@ -95,6 +104,20 @@ def _repeated_spans(pieces: DataFrame, window: int, sort_rows: int) -> Iterator[
         anchor, seed = window, seed + 1
 
 
+def _one_pass(pieces: DataFrame, window: int, anchor: int, seed: int, sort_rows: int) -> DataFrame:
+    """Spans that are known to repeat, and those with a `content` that are passed on."""
+    describe = partial(_describe_stretches, window=window, anchor=anchor, seed=seed)
+    schema = f"{PIECE_TYPE}, anchor long, start int, lead int, size int, echo int"
+    stretches = SaltedTable(map_chunks(pieces, "content", describe, schema, CHUNK_BYTES))
+    start, echo = F.col("origin") + F.col("start"), F.col("echo")
+    echoes = stretches.rows.where(echo > 0).select(*DOCUMENT, start, start + echo, F.lit(None))
+
+    compare = partial(_compare_stretches, window=window)
+    schema = "doc long, text_hash long, start long, end long, content binary"
+    shared = _shared_stretches(pieces, stretches, sort_rows)
+    return map_groups(shared, ["anchor", "part"], compare, schema).union(echoes)
+
+
 def _shared_stretches(pieces: DataFrame, stretches: SaltedTable, sort_rows: int) -> DataFrame:
     """The stretches whose anchor occurs again, as pieces, each in a `part` of its anchor's rows."""
     shared = stretches.with_totals(["anchor"], F.count("*").alias("n"), having=F.col("n") > 1)
@@ -108,35 +131,35 @@ def _shared_stretches(pieces: DataFrame, stretches: SaltedTable, sort_rows: int)
     joined = pieces.select(piece, "content").dropDuplicates(["piece"]).join(lists, "piece")
     schema = f"{PIECE_TYPE}, content binary, lead int, anchor long, part long, in_parts boolean"
     unpacked = joined.select("piece.*", "content", "wanted").toDF(*PIECE, "content", "wanted")
-    return map_chunks(unpacked, "content", _cut_out, schema)
+    return map_chunks(unpacked, "content", _cut_out, schema, CHUNK_BYTES)
 
 
 def _describe_stretches(pieces: pa.RecordBatch, window: int, anchor: int, seed: int) -> Columns:
     """Each stretch's anchor hash and place.
 
-    Text that repeats a few bytes over and over has a run of identical stretches. Only the first of
-    these is described, with the length of the whole run, which is known to repeat, as its `echo`.
+    A stretch that its piece has had before is not described again, as it is known to repeat. The
+    first of each run of stretches that are known to has the length of the run as its `echo`.
     """
     data, bounds = flat_bytes(pieces["content"])
-    raw = data.tobytes()
-    starts, anchors, ends = find_stretches(data, bounds, window, anchor)
+    starts, anchors, ends = stretches = find_stretches(data, bounds, window, anchor)
     owner = np.searchsorted(bounds, starts, "right") - 1
-    digests = (xxh3_64_intdigest(raw[at : at + anchor], seed) for at in anchors.tolist())
-    hashes = np.fromiter(digests, np.uint64, len(anchors)).view(np.int64)
-
-    alike = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1]))
-    is_new = np.ones(len(starts) + 1, bool)
-    neighbours = (_slices(raw, starts[at], ends[at]) for at in (alike, alike + 1))
-    is_new[alike + 1] = [earlier != later for earlier, later in zip(*neighbours, strict=True)]
-    runs = np.flatnonzero(is_new)
-    first, last = runs[:-1], runs[1:] - 1
+    earlier = earlier_copies(data, stretches, owner)
+    repeats = earlier >= 0
+    repeats[earlier[repeats]] = True
+
+    run = np.where(repeats, owner, -1)
+    firsts = np.flatnonzero(repeats & (np.diff(run, prepend=-1) != 0))
+    lasts = np.flatnonzero(repeats & (np.diff(run, append=-1) != 0))
+    echoes = np.zeros(len(starts), np.int64)
+    echoes[firsts] = ends[lasts] - starts[firsts]
+
+    shown, raw = np.flatnonzero((earlier < 0) | (echoes > 0)), data.tobytes()
+    digests = (xxh3_64_intdigest(raw[at : at + anchor], seed) for at in anchors[shown].tolist())
+    places = starts - bounds[owner], anchors - starts, ends - starts, echoes
     return (
-        *(pieces[name].take(owner[first]) for name in PIECE),
-        hashes[first],
-        (starts - bounds[owner])[first],
-        (anchors - starts)[first],
-        (ends - starts)[first],
-        np.where(last > first, ends[last] - starts[first], 0),
+        *(pieces[name].take(owner[shown]) for name in PIECE),
+        np.fromiter(digests, np.uint64, len(shown)).view(np.int64),
+        *(column[shown] for column in places),
     )
 
 

@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -8,8 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kioskflow.llm.core.batches import chunks
+from kioskflow.llm.core.spans import DOCUMENT, document_key
 from kioskflow.llm.dedup import substrings
-from kioskflow.llm.dedup.anchors import find_stretches
+from kioskflow.llm.dedup.anchors import Stretches, earlier_copies, find_stretches
 from kioskflow.llm.dedup.substrings import remove_repeated_passages
 from kioskflow.llm.dedup.suffix_sort import HashedSuffixes, sort_suffixes
 from tests.llm.brute_force import repeated_passages
@@ -105,5 +108,40 @@ def test_no_sort_is_large_when_most_rows_are_copies_or_repeats(spark, monkeypatc
     assert len(largest) == 2 and max(largest) < 80
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 500])
+def test_pieces_and_periods_change_no_result(spark, piece_bytes):
+    rng = random.Random(2)
+    periods = "-", "ab", "a" * 10 + "b", "é" * 30 + "\n", prose(rng, 12)
+    texts = [prose(rng, 9) + period * rng.randint(2, 90) + prose(rng, 9) for period in periods * 2]
+    assert_exact(spark, list(enumerate(texts)), 24, piece_bytes=piece_bytes)
+
+
+def test_copies_of_stretches_are_confirmed_when_their_hashes_collide():
+    # Under any odd base, a Thue-Morse word and its opposite have the same hash of 64 bits.
+    word = np.bitwise_count(np.arange(2048)) % 2
+    data, starts = np.concatenate([word, 1 - word, [7], 1 - word]), np.array([0, 2048, 4097])
+    stretches = Stretches(starts, starts, starts + 2048)
+    found = earlier_copies(data.astype(np.uint8), stretches, np.zeros(3, int))
+    assert found.tolist() == [-1, -1, 1]
+
+
+@pytest.mark.parametrize("period", ["-", "abc", "-" * 80 + "\n"])
+def test_ten_megabytes_of_one_period_take_little_memory(spark, period):
+    text = f"start {period * (10**7 // len(period))} end"
+    docs = documents(spark, [(1, text)])
+    contents = docs.select(*document_key("doc_id", "text"), docs["text"].cast("binary"))
+    pieces = substrings._in_pieces(contents.toDF(*DOCUMENT, "content"), 200, 2**16).toArrow()
+    (pieces,) = pieces.combine_chunks().to_batches()
+    tracemalloc.start()
+    parts = chunks(pieces["content"], substrings.CHUNK_BYTES)
+    rows = sum(len(substrings._describe_stretches(pieces[at], 200, 50, 0)[0]) for at in parts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * 2**20 and rows < 20_000
+
+    found = remove_repeated_passages(docs).select("kept_text", "removed_spans").first()
+    assert found == ("start  end", [(6, len(text) - 4)])
+
+
 def test_no_documents(spark):
     assert_exact(spark, [], 200)
