@@ -3,18 +3,20 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kioskflow.llm.core.batches import Columns, computed, to_lists, whole_text, with_fields
+from kioskflow.llm.core.batches import Columns, spare_name, to_lists, whole_text, with_fields
+from kioskflow.llm.core.by_text import TEXT_KEY, text_key, with_facts
+from kioskflow.llm.core.vocabulary import FREQUENT_KEYS
 from kioskflow.llm.quality.network import Network
-from kioskflow.llm.quality.random_indexing import RandomIndexing, pool, pooled_emphasis
+from kioskflow.llm.quality.random_indexing import RandomIndexing, WordVectors
+from kioskflow.sources.workspace import ScratchScope, tabulate
 
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    word_vectors: np.ndarray
+    word_vectors: WordVectors
     network: Network
 
     @classmethod
@@ -38,36 +40,41 @@ class QualityClassifier:
         """
         texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
         vectors = indexing.word_vectors(texts.select("text"))
-        shared = docs.sparkSession.sparkContext.broadcast(vectors)
-
-        def features(chunk: pa.Array) -> Columns:
-            return [to_lists(pool(chunk, shared.value))]
-
         marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
-        # The sample has at most `max_labelled` rows.
-        labelled = texts.join(F.broadcast(_sample(marks, texts, max_labelled)), "id")
-        pooled = computed(labelled, [F.col("text")], features, "features array<double>")
-        lot = F.xxhash64("id", "text").alias("lot")
-        examples = with_fields(labelled, pooled).select("label", "features", lot)
-        table = examples.orderBy("lot").limit(max_labelled).toArrow()
-        emphasis = pooled_emphasis(indexing.dimensions)
+        with ScratchScope():
+            # The sample has at most `max_labelled` rows.
+            sample = F.broadcast(_sample(marks, texts, max_labelled))
+            labelled = tabulate(texts.join(sample, "id").select("*", *text_key(F.col("text"))))
+            pooled = vectors.pool(labelled, F.col("text"), _as_lists, "features array<float>")
+            examples = labelled.join(pooled, TEXT_KEY).orderBy(F.xxhash64("id", *TEXT_KEY))
+            table = examples.limit(max_labelled).select("label", "features").toArrow()
+        emphasis = vectors.emphasis
         matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(emphasis))
         network = Network.fit(matrix, table["label"].to_numpy(), hidden, indexing.seed, emphasis)
         return cls(vectors, network)
 
-    def score(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, *, text_column: str = "text", frequent_words: int = FREQUENT_KEYS
+    ) -> DataFrame:
         """Add `score`, the probability that the whole text is good, replacing any such column.
 
-        Only the text is read. Every row is returned, and repeated rows get the same score. A text
-        that is null, empty or only white space scores 0.
+        Only the text is read, whatever its length. Every row is returned, repeated rows get the
+        same score, and no rows in means none out. A text that is null, empty or only white space
+        scores 0. The vectors of up to `frequent_words` are broadcast, which changes no result.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        text, name, network = whole_text(text_column), spare_name(docs, "scores"), self.network
+
+        def judge(features: np.ndarray) -> Columns:
+            return [network.probabilities(features) * features.any(axis=1)]
+
+        with ScratchScope() as scratch:
+            judged = self.word_vectors.pool(docs, text, judge, "score double", frequent_words)
+            scores = scratch.keep(tabulate(judged))
+        return with_fields(with_facts(docs, text, scores, name), F.col(name)).drop(name)
 
-        def scores(texts: pa.Array) -> Columns:
-            features = pool(texts, shared.value.word_vectors)
-            return [shared.value.network.probabilities(features) * features.any(axis=1)]
 
-        return with_fields(docs, computed(docs, [whole_text(text_column)], scores, "score double"))
+def _as_lists(features: np.ndarray) -> Columns:
+    return [to_lists(features.astype(np.float32))]
 
 
 def _sample(marks: DataFrame, texts: DataFrame, size: int) -> DataFrame:

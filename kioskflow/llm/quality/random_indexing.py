@@ -1,22 +1,33 @@
 """Word vectors by random indexing (Sahlgren, 2005), and their pooling over a document.
 
-Every word has a fixed index vector with a few random entries of +1 and -1. A word's vector is the
-sum of the index vectors of its neighbours, wherever it stands in the corpus. Words are hashed to a
-fixed number of slots, so the model has one size whatever the vocabulary.
+Every word has a fixed index vector with a few random entries of +1 and -1, which follow from its
+hash. A word's vector is the sum of the index vectors of its neighbours, wherever it stands in the
+corpus. Each word has a row of its own in a table that grows with the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
-from kioskflow.llm.core.batches import Columns, chunks, map_batches, to_lists, to_matrix
-from kioskflow.llm.core.texts import owners, tokenise
+from kioskflow.llm.core import nibbles, vocabulary
+from kioskflow.llm.core.batches import (
+    Columns,
+    chunks,
+    computed,
+    in_batches,
+    map_batches,
+    map_chunks,
+    to_lists,
+    to_matrix,
+)
+from kioskflow.llm.core.by_text import DISTINCT_TEXT, describe_texts
+from kioskflow.llm.core.texts import Tokens, owners, tokenise
+from kioskflow.sources.workspace import discard, tabulate
 
 # Runs of punctuation are words too, and case is kept: both say much about quality.
 SPACE, LETTER, PUNCTUATION = range(3)
@@ -25,87 +36,210 @@ BYTE_CLASSES = bytes(
     for byte in range(256)
 )
 
-INDEX_SIGNS = (1, -1, 1, -1)
-ROWS_PER_BATCH = 4096
+INDEX_SIGNS = np.array([1, -1, 1, -1], np.int32)
 SUMMARIES = 4
 
+# A task hands its sums to the shuffle once it has those of so many words, or has read so many.
+WORDS_PER_TASK, TOKENS_PER_TASK = 2**19, 2**26
+
 
 @dataclass(frozen=True)
 class RandomIndexing:
-    slots: int = 2**15
+    # An even number.
     dimensions: int = 64
     # So many words on either side are neighbours.
     reach: int = 2
     seed: int = 0
 
-    def word_vectors(self, texts: DataFrame) -> np.ndarray:
-        """A unit vector per slot, from all of column `text`. Slots never seen are zero."""
-        sums = map_batches(texts, self._sum_neighbours, "slot int, vector array<long>")
-        total = F.array(*(F.sum(F.col("vector")[at]) for at in range(self.dimensions)))
-        table = sums.groupBy("slot").agg(total.alias("vector")).toArrow().sort_by("slot")
-        vectors = np.zeros((self.slots, self.dimensions), np.float32)
-        if len(table):
-            directions = _unit_rows(to_matrix(table["vector"]))
+    def word_vectors(self, texts: DataFrame) -> "WordVectors":
+        """The vector of every word in column `text`, from all of its occurrences."""
+        schema = "key long, n int, shift int, digits binary"
+        digits = map_batches(texts, self._sum_neighbours, schema)
+        by_word = digits.repartition("key").sortWithinPartitions("key")
+        sums = tabulate(map_batches(by_word, self._add_up, "key long, n long, direction binary"))
+        centre = self._mean_direction(sums)
+
+        def centred(rows: pa.RecordBatch) -> Columns:
             # Frequent words stand next to everything. What all vectors share says nothing.
-            vectors[table["slot"].to_numpy()] = _unit_rows(directions - directions.mean(axis=0))
-        return vectors
+            return rows["key"], rows["n"], nibbles.pack_directions(self._directions(rows) - centre)
+
+        table = tabulate(map_chunks(sums, "direction", centred, "key long, n long, vector binary"))
+        discard(sums)
+        return WordVectors(table, self.dimensions)
 
-    def index_places(self) -> np.ndarray:
-        """For each of `INDEX_SIGNS` and each slot, the dimension that has that entry."""
-        rng = np.random.default_rng(self.seed)
-        return rng.integers(self.dimensions, size=(len(INDEX_SIGNS), self.slots))
+    def index_places(self, keys: np.ndarray) -> np.ndarray:
+        """For each of `INDEX_SIGNS` and each word's key, the dimension that has that entry."""
+        factors = np.random.default_rng(self.seed).integers(2**63, size=(len(INDEX_SIGNS), 1)) | 1
+        return (keys * factors >> 32) % self.dimensions
 
     def _sum_neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        places, sums = self.index_places(), np.zeros(self.slots * self.dimensions, np.int64)
+        sums = _NeighbourSums(self)
         for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
-            slots, bounds = word_slots(texts, self.slots)
-            text_of = owners(bounds)
-            for distance in range(1, self.reach + 1):
-                together = text_of[distance:] == text_of[:-distance]
-                left, right = slots[:-distance][together], slots[distance:][together]
-                for words, neighbours in ((left, right), (right, left)):
-                    rows = words * self.dimensions
-                    for sign, place in zip(INDEX_SIGNS, places, strict=True):
-                        np.add.at(sums, rows + place[neighbours], sign)
-        sums = sums.reshape(self.slots, self.dimensions)
-        seen = np.flatnonzero(sums.any(axis=1))
-        for start in range(0, len(seen), ROWS_PER_BATCH):
-            some = seen[start : start + ROWS_PER_BATCH]
-            yield some, to_lists(sums[some])
-
-
-def word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every word, and the bounds of each text's words."""
-    words = tokenise(texts, BYTE_CLASSES)
-    hashes = np.fromiter(map(xxh32_intdigest, words.vocabulary.to_pylist()), np.int64)
-    return (hashes % slots)[words.codes], words.bounds
-
-
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """A row per text: its word vectors' mean and spread, and `SUMMARIES` of what was pooled.
-
-    These are the mean's length, the number of words, how often a word's vector occurs on average,
-    and how often it follows itself. A text without words is all zero.
-    """
-    slots, bounds = word_slots(texts, len(vectors))
-    pooled = np.zeros((len(texts), 2 * vectors.shape[1] + SUMMARIES))
-    for row, (start, end) in zip(pooled, pairwise(bounds), strict=True):
-        if len(words := slots[start:end]):
-            used, counts = np.unique(words, return_counts=True)
-            shares, own = counts / len(words), vectors[used].astype(np.float64)
-            mean = shares @ own
-            spread = np.sqrt(np.maximum(shares @ (own * own) - mean * mean, 0))
-            echoes = np.count_nonzero(words[1:] == words[:-1]) / len(words)
-            summaries = np.sqrt(mean @ mean), np.log1p(len(words)), shares @ np.log(counts), echoes
-            row[:] = np.concatenate([mean, spread, summaries])
-    return pooled
-
-
-def pooled_emphasis(dimensions: int) -> np.ndarray:
-    """Weights for the columns of `pool`, by which a whole vector counts as much as one summary."""
-    return np.repeat([dimensions**-0.5, 1], [2 * dimensions, SUMMARIES])
-
-
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+            sums.add(tokenise(texts, BYTE_CLASSES))
+            if sums.is_full():
+                yield from sums.digits()
+                sums = _NeighbourSums(self)
+        yield from sums.digits()
+
+    def _add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """From digits in order of their words. A word that every task has sent is never held."""
+        keys, sums = np.empty(0, np.int64), np.empty((0, 1 + self.dimensions), np.int64)
+        for batch in batches:
+            digits = nibbles.unpack(nibbles.to_rows(batch["digits"], self.dimensions // 2))
+            parts = digits.astype(np.int64) << batch["shift"].to_numpy()[:, None]
+            sums = np.vstack([sums, np.column_stack([batch["n"], parts])])
+            keys, sums = vocabulary.sum_by_key(np.append(keys, batch["key"]), sums)
+            yield _as_directions(keys[:-1], sums[:-1])
+            keys, sums = keys[-1:], sums[-1:]
+        yield _as_directions(keys, sums)
+
+    def _mean_direction(self, sums: DataFrame) -> np.ndarray:
+        def totals(rows: pa.RecordBatch) -> Columns:
+            # Whole numbers add up to the same in any order.
+            parts = np.rint(self._directions(rows) * 2**20).astype(np.int64).sum(axis=0)
+            return np.arange(self.dimensions), parts, np.full(self.dimensions, len(rows))
+
+        partial = map_chunks(sums, "direction", totals, "place int, total long, words long")
+        means = dict(partial.groupBy("place").agg(F.sum("total") / F.sum("words")).collect())
+        return np.array([means.get(place, 0) for place in range(self.dimensions)]) / 2**20
+
+    def _directions(self, rows: pa.RecordBatch) -> np.ndarray:
+        parts = nibbles.to_rows(rows["direction"], self.dimensions).view(np.int8)
+        return nibbles.unit_rows(parts.astype(np.float64))
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """Per word, its 64-bit hash as `key`, its count `n`, and its `vector` at four bits a part."""
+
+    table: DataFrame
+    dimensions: int
+
+    @property
+    def emphasis(self) -> np.ndarray:
+        """Weights for the features, by which a whole vector counts as much as one summary."""
+        return np.repeat([self.dimensions**-0.5, 1], [2 * self.dimensions, SUMMARIES])
+
+    def pool(
+        self,
+        docs: DataFrame,
+        text: Column,
+        use: Callable[[np.ndarray], Columns],
+        schema: str,
+        frequent_words: int = vocabulary.FREQUENT_KEYS,
+    ) -> DataFrame:
+        """Per `DISTINCT_TEXT`, the columns of `schema` that `use` makes of its row of features.
+
+        These are its word vectors' mean and spread, and `SUMMARIES`: the mean's length, the number
+        of words, how often a word occurs on average, and how often it follows itself. An unknown
+        word's vector is zero, and so are all features of a text without words. Up to
+        `frequent_words` vectors are broadcast and the others joined.
+        """
+        width = self.dimensions // 2
+        is_frequent = vocabulary.is_frequent(self.table, frequent_words)
+        head = self.table.where(is_frequent).select("key", "vector").toArrow()
+        packed = nibbles.to_rows(head["vector"].combine_chunks(), width)
+        frequent = vocabulary.FrequentKeys(head["key"].to_numpy(), packed)
+        shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+        def describe(texts: pa.Array) -> Columns:
+            words = tokenise(texts, BYTE_CLASSES)
+            keys = words.hashes()
+            vectors, is_rare = shared.value.find(keys)
+            sums, repetition = _sum_by_text(words, nibbles.unpack_directions(vectors))
+            rare = vocabulary.rare_lists(keys[words.codes], is_rare[words.codes], words.bounds)
+            return to_lists(sums), np.diff(words.bounds), to_lists(repetition), rare
+
+        def finish(*columns: pa.Array) -> Columns:
+            sums, sizes, repetition, rare = columns
+            totals = to_matrix(sums) + _sum_rare(rare, width)
+            return use(_features(totals, sizes.to_numpy(), to_matrix(repetition)))
+
+        summed = "sums array<float>, size long, repetition array<double>"
+        texts = describe_texts(docs, text, describe, f"{summed}, rare {vocabulary.RARE_TYPE}")
+        shared.destroy()
+        listed = F.collect_list(F.struct("times", "vector")).alias("rare")
+        rows = vocabulary.with_rare_totals(texts, self.table.where(~is_frequent), listed)
+        inputs = [F.col(name) for name in ("sums", "size", "repetition", "rare")]
+        pooled = rows.select(*DISTINCT_TEXT, computed(rows, inputs, finish, schema).alias("pooled"))
+        return pooled.select(*DISTINCT_TEXT, "pooled.*")
+
+
+class _NeighbourSums:
+    """The words that a task has read, their counts, and the sums of their neighbours' entries."""
+
+    def __init__(self, indexing: RandomIndexing) -> None:
+        self._indexing = indexing
+        self._row_of: dict[int, int] = {}
+        self._counts = np.zeros(0, np.int32)
+        self._sums = np.zeros((0, indexing.dimensions), np.int32)
+
+    def add(self, words: Tokens) -> None:
+        keys, known = words.hashes(), self._row_of
+        rows = np.fromiter((known.setdefault(key, len(known)) for key in keys.tolist()), np.int64)
+        self._counts.resize(len(known), refcheck=False)
+        self._sums.resize((len(known), self._sums.shape[1]), refcheck=False)
+        self._counts[rows] += np.bincount(words.codes).astype(np.int32)
+
+        places, text_of = self._indexing.index_places(keys), owners(words.bounds)
+        origins, entries = rows * self._sums.shape[1], self._sums.ravel()
+        for distance in range(1, self._indexing.reach + 1):
+            together = text_of[distance:] == text_of[:-distance]
+            left, right = words.codes[:-distance][together], words.codes[distance:][together]
+            for own, neighbours in ((origins[left], right), (origins[right], left)):
+                neighbours = neighbours.astype(np.intp)
+                for sign, place in zip(INDEX_SIGNS, places, strict=True):
+                    np.add.at(entries, own + place[neighbours], sign)
+
+    def is_full(self) -> bool:
+        return len(self._row_of) > WORDS_PER_TASK or self._counts.sum() > TOKENS_PER_TASK
+
+    def digits(self) -> Iterator[Columns]:
+        """The sums in base 16, with a row per digit. Most words are rare, and need only one."""
+        keys = np.fromiter(self._row_of, np.int64)
+        for some, counts, sums in in_batches(keys, self._counts, self._sums):
+            shift = 0
+            while len(some):
+                digits = (sums - nibbles.LOWEST & 15) + nibbles.LOWEST
+                yield some, counts, np.full(len(some), shift), nibbles.pack(digits)
+                left = (sums != digits).any(axis=1)
+                some, counts, sums = some[left], 0 * counts[left], sums[left] - digits[left] >> 4
+                shift += 4
+
+
+def _as_directions(keys: np.ndarray, sums: np.ndarray) -> Columns:
+    """Each word's count, which is the first of its `sums`, and the others at a byte each."""
+    return keys, sums[:, 0], nibbles.from_rows(nibbles.scaled_to(127, sums[:, 1:]))
+
+
+def _sum_by_text(words: Tokens, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the sums of its words' `vectors` and of their squares, and how its words repeat."""
+    sums = np.zeros((len(words.bounds) - 1, 2, vectors.shape[1]), np.float32)
+    repetition = np.zeros((len(sums), 2))
+    for text, (start, end) in enumerate(pairwise(words.bounds)):
+        if len(codes := words.codes[start:end]):
+            used, counts = np.unique(codes, return_counts=True)
+            own, times = vectors[used], counts.astype(np.float32)
+            sums[text] = times @ own, times @ (own * own)
+            echoes = np.count_nonzero(codes[1:] == codes[:-1])
+            repetition[text] = counts @ np.log(counts) / len(codes), echoes / len(codes)
+    return sums.reshape(len(sums), -1), repetition
+
+
+def _sum_rare(lists: pa.Array, width: int) -> np.ndarray:
+    """The same sums for lists of the `times` and `vector` of words."""
+    times, packed = lists.flatten().flatten()
+    vectors, times = nibbles.unpack_directions(nibbles.to_rows(packed, width)), times.to_numpy()
+    bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+    sums = np.zeros((len(lists), 2, vectors.shape[1]))
+    for text in np.flatnonzero(np.diff(bounds)):
+        own = slice(*bounds[text : text + 2])
+        sums[text] = times[own] @ vectors[own], times[own] @ vectors[own] ** 2
+    return sums.reshape(len(sums), -1)
+
+
+def _features(sums: np.ndarray, sizes: np.ndarray, repetition: np.ndarray) -> np.ndarray:
+    mean, square = np.split(sums / np.maximum(sizes, 1)[:, None], 2, axis=1)
+    spread = np.sqrt(np.maximum(square - mean * mean, 0))
+    summaries = np.linalg.norm(mean, axis=1), np.log1p(sizes), repetition
+    return np.column_stack([mean, spread, *summaries])

@@ -1,13 +1,18 @@
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_digest
 
+from kioskflow.llm.core import nibbles
 from kioskflow.llm.core.fitting import sigmoid
 from kioskflow.llm.quality.classifier import QualityClassifier
 from kioskflow.llm.quality.network import Network, fit_temperature
-from kioskflow.llm.quality.random_indexing import INDEX_SIGNS, RandomIndexing, word_slots
+from kioskflow.llm.quality.random_indexing import INDEX_SIGNS, RandomIndexing, WordVectors
 from tests.llm.corpus import (
     documents,
     frame,
@@ -16,6 +21,7 @@ from tests.llm.corpus import (
     rows_of,
     with_clashing_columns,
 )
+from tests.support import settings
 
 LABELS = "doc_id long, quality int"
 
@@ -38,21 +44,66 @@ def classifier(spark) -> QualityClassifier:
     return QualityClassifier.fit(docs, frame(spark, labels, LABELS), max_labelled=400)
 
 
+def words_of(text: str | None) -> list[bytes]:
+    return re.findall(rb"[0-9A-Za-z\x80-\xFF]+|[!-/:-@\[-`{-\x7F]+", (text or "").encode())
+
+
+def key_of(word: bytes) -> int:
+    return int.from_bytes(xxh3_64_digest(word), "big", signed=True)
+
+
+def vectors_by_key(vectors: WordVectors) -> dict[int, np.ndarray]:
+    table = vectors.table.toArrow().combine_chunks()
+    packed = nibbles.to_rows(table["vector"].chunk(0), vectors.dimensions // 2)
+    return dict(zip(table["key"].to_pylist(), nibbles.unpack_directions(packed).astype(float)))
+
+
+def plain_score(text: str, vectors: dict[int, np.ndarray], network: Network) -> float:
+    words = words_of(text)
+    own = np.array([vectors.get(key_of(word), np.zeros(64)) for word in words])
+    repeats = np.mean([math.log(words.count(word)) for word in words])
+    echoes = sum(one == other for one, other in pairwise(words)) / len(words)
+    summaries = np.linalg.norm(own.mean(axis=0)), math.log(1 + len(words)), repeats, echoes
+    inputs = ([*own.mean(axis=0), *own.std(axis=0), *summaries] - network.centre) / network.scale
+    hidden = np.maximum(inputs @ network.inner + network.inner_bias, 0)
+    logit = hidden @ network.outer + network.outer_bias[0]
+    return 1 / (1 + math.exp(-logit / network.temperature))
+
+
 def test_word_vectors_sum_their_neighbours_index_vectors(spark):
-    texts = ["a b c a", "", "c, d", "e", "b a d!"] * 2
-    indexing = RandomIndexing(slots=64, dimensions=16)
-    sums, places = np.zeros((64, 16)), indexing.index_places()
-    for text in texts:
-        slots, _ = word_slots(pa.array([text]), 64)
-        for at, slot in enumerate(slots):
-            for neighbour in [*slots[max(at - 2, 0) : at], *slots[at + 1 : at + 3]]:
-                np.add.at(sums[slot], places[:, neighbour], INDEX_SIGNS)
-    seen = sums.any(axis=1)
-    expected = sums[seen] / np.linalg.norm(sums[seen], axis=1, keepdims=True)
-    expected -= expected.mean(axis=0)
-    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
-    found = indexing.word_vectors(frame(spark, zip(texts), "text string"))
-    assert np.allclose(found[seen], expected, atol=1e-6) and not found[~seen].any()
+    texts = ["a b c a", "", "c, d", "e", "b a d!", "a b " * 3000] * 2
+    indexing, sums = RandomIndexing(dimensions=16), defaultdict(lambda: np.zeros(16))
+    for keys in ([*map(key_of, words_of(text))] for text in texts):
+        for at, key in enumerate(keys):
+            neighbours = np.array(keys[max(at - 2, 0) : at] + keys[at + 1 : at + 3], np.int64)
+            np.add.at(sums[key], indexing.index_places(neighbours), INDEX_SIGNS[:, None])
+    directions = nibbles.unit_rows(np.array([*sums.values()]))
+    centred = directions - directions.mean(axis=0)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        table = indexing.word_vectors(frame(spark, zip(texts), "text string")).table.toArrow()
+
+    found = nibbles.unpack(nibbles.to_rows(table["vector"].combine_chunks(), 8))
+    expected = dict(zip(sums, 7 * centred / np.abs(centred).max(axis=1, keepdims=True)))
+    assert np.abs(found - [*map(expected.get, table["key"].to_pylist())]).max() < 0.56
+    counts = Counter(key_of(word) for text in texts for word in words_of(text))
+    assert dict(zip(table["key"].to_pylist(), table["n"].to_pylist())) == counts
+
+
+def test_every_word_of_a_large_vocabulary_has_its_own_vector(spark):
+    texts = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 10**5, 100)]
+    table = RandomIndexing().word_vectors(frame(spark, zip(texts), "text string")).table
+    assert table.count() == table.select("vector").distinct().count() == 10**5
+
+
+@pytest.mark.parametrize("frequent_words", [0, 300, 2**20])
+def test_scores_equal_those_of_plain_pooling(spark, classifier, frequent_words):
+    rng = random.Random(3)
+    texts = [*(prose(rng, 60) for _ in range(8)), *(junk(rng) for _ in range(8)), "unknown, ta"]
+    found = classifier.score(documents(spark, enumerate(texts * 2)), frequent_words=frequent_words)
+    vectors = vectors_by_key(classifier.word_vectors)
+    expected = [plain_score(text, vectors, classifier.network) for text in texts * 2]
+    assert [row["score"] for row in sorted(found.collect())] == pytest.approx(expected, rel=2e-3)
 
 
 def test_network_learns_a_rule_that_no_line_separates():
