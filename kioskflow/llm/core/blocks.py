@@ -1,34 +1,16 @@
 """Holding all documents against a side table, one block of checked size at a time."""
 
 import math
-from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskflow.sources.workspace import tabulate
 
+def blocks_of(side: DataFrame, row_bytes: Column, block_bytes: int) -> list[DataFrame]:
+    """The distinct rows of `side` in blocks that may be broadcast. A small table is one block.
 
-def fold_blocks(
-    docs: DataFrame,
-    side: DataFrame,
-    row_bytes: Column,
-    block_bytes: int,
-    step: Callable[[DataFrame, pa.Table], DataFrame],
-) -> DataFrame:
-    """Pass `docs` through `step` once for each block of the distinct rows of `side`.
-
-    A block is measured before it is fetched, and holds at most `block_bytes` beside its largest
-    row, so `step` may broadcast it. A small side table is one block. The documents are written
-    out between blocks, so that executors hold only one at a time.
+    Each block has been measured, and holds at most `block_bytes` beside its largest row.
     """
-    for number, block in enumerate(_blocks(side, row_bytes, block_bytes)):
-        docs = step(tabulate(docs) if number else docs, block.toArrow())
-    return docs
-
-
-def _blocks(side: DataFrame, row_bytes: Column, block_bytes: int) -> list[DataFrame]:
     count = 1
     while True:
         block = F.pmod(F.xxhash64(*side.columns), F.lit(count))

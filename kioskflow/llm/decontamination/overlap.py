@@ -1,50 +1,41 @@
 """Marking and cutting the passages that training documents share with a benchmark.
 
-Documents stay where they are read. Each task builds an FM-index over one shard of them at a time
-and searches it for every window of the benchmark, so nothing is shuffled and no key can be hot.
+Each shard of documents gets one FM-index, which is searched for every window of the benchmark. A
+small benchmark is sought as soon as an index is built, so that nothing is written or shuffled. For
+a larger one the indexes are stored, and its blocks are sent past them one after the other. Only the
+hits are written between blocks, and the texts are not touched until these are joined back.
 """
 
-import string
-from collections import defaultdict
-from typing import NamedTuple
+import pickle
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kioskflow.llm.core.batches import Columns, computed, spare_name, whole_text
-from kioskflow.llm.core.blocks import fold_blocks
-from kioskflow.llm.core.spans import SPANS_TYPE, Span, merge_spans, span_lists, without_spans
-from kioskflow.llm.core.texts import Tokens, expand_ranges, tokenise
-from kioskflow.llm.decontamination.fm_index import FMIndex
-
-# Words consist of ASCII letters and digits and of all characters beyond ASCII.
-WORD_BYTES = bytes(
-    byte > 0x7F or chr(byte) in string.ascii_lowercase + string.digits for byte in range(256)
+from kioskflow.llm.core.batches import (
+    Columns,
+    computed,
+    gathered,
+    map_batches,
+    spare_name,
+    whole_text,
 )
-
-# Symbols of the index. The separator ends each document, so that no match runs into the next.
-SEPARATOR, FIRST_WORD = 1, 2
-
-HITS_TYPE = (
-    f"word_spans {SPANS_TYPE}, item_ids array<string>, n_words long, n_hit long, "
-    f"removed_spans {SPANS_TYPE}, cut_text string"
+from kioskflow.llm.core.blocks import blocks_of
+from kioskflow.llm.core.by_text import TEXT_KEY, TEXT_KEY_TYPE, distinct_texts, text_key, with_facts
+from kioskflow.llm.core.spans import SPANS_TYPE, merge_spans, span_lists, without_spans
+from kioskflow.llm.core.texts import Tokens
+from kioskflow.llm.decontamination.shards import Hits, Shard, Windows, words_of
+from kioskflow.operators.hot_keys import ROWS
+from kioskflow.sources.workspace import LARGE_VALUES, ScratchScope, tabulate
+
+OVERLAP_TYPE = (
+    f"n_words long, n_hit long, item_ids array<string>, removed_spans {SPANS_TYPE}, cut_text string"
 )
 
 
-class Windows(NamedTuple):
-    """The phrases to look for: ranges of the items' words."""
-
-    codes: np.ndarray
-    vocabulary: pa.Array
-    starts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: list[str | None]
-
-
 def mark_benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -67,90 +58,97 @@ def mark_benchmark_overlap(
     - `removed_spans`: the byte ranges of the longest runs of hit words;
     - `kept_text`: the text without these.
 
-    Every row is returned, and repeated rows get the same result. A null text is empty, and texts of
-    any length are searched whole. An item without words matches nothing; one without an id is found
-    but not listed. The benchmark is broadcast in blocks of `block_bytes`, one pass each. Searching
-    costs the same for any shard, so a large benchmark calls for a larger `shard_bytes`, and for
-    Arrow batches to match. None of these changes the result.
+    Every row is returned, repeated rows get the same result, and no rows in means none out. A null
+    text is empty, and texts of any length are searched whole. An item without words matches
+    nothing; one without an id is found but not listed. The benchmark is broadcast in blocks of up
+    to `block_bytes`. A search costs about the same in any shard, so shards grow from `shard_bytes`
+    to the size of a block. Neither setting changes the result.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     name, text = spare_name(docs, "hits"), whole_text(text_column)
-    hits = F.col(name)
-
-    def search_block(rows: DataFrame, items: pa.Table) -> DataFrame:
-        windows = rows.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-
-        def search(*shard: pa.Array) -> Columns:
-            return _add_hits(*shard, windows.value)
-
-        inputs = [text, hits["word_spans"], hits["item_ids"]]
-        return rows.withColumn(name, computed(rows, inputs, search, HITS_TYPE, shard_bytes))
-
     items = benchmark.select(
         F.col(item_id_column).cast("string").alias("id"), whole_text(item_text_column).alias("text")
-    )
+    ).distinct()
     item_bytes = F.octet_length(F.concat_ws(" ", "id", "text"))
-    unsearched = docs.withColumn(name, F.lit(None).cast(f"struct<{HITS_TYPE}>"))
-    searched = fold_blocks(unsearched, items.distinct(), item_bytes, block_bytes, search_block)
-    added = {field: hits[field] for field in ("n_words", "n_hit", "item_ids", "removed_spans")}
-    added["kept_text"] = F.coalesce(hits["cut_text"], text)
+    size = items.agg(F.sum(item_bytes)).first()[0] or 0
+    if size <= min(shard_bytes, block_bytes):
+        windows = Windows(items.toArrow(), window_words)
+        searched = _search_in_place(docs, text, windows, name, shard_bytes)
+    else:
+        blocks = blocks_of(items, item_bytes, block_bytes)
+        by_block = (Windows(block.toArrow(), window_words) for block in blocks)
+        shard_bytes = max(shard_bytes, size // len(blocks))
+        searched = _search_stored_shards(docs, text, by_block, name, shard_bytes)
+    found = F.col(name)
+    added = {field: found[field] for field in ("n_words", "n_hit", "item_ids", "removed_spans")}
+    added["kept_text"] = F.coalesce(found["cut_text"], text)
     return searched.withColumns(added).drop(name)
 
 
-def _words(texts: pa.Array) -> Tokens:
-    return tokenise(pc.ascii_lower(texts), WORD_BYTES)
+def _search_in_place(
+    docs: DataFrame, text: Column, windows: Windows, output: str, shard_bytes: int
+) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(windows)
+
+    def search(texts: pa.Array) -> Columns:
+        words = words_of(texts)
+        hits = Shard(words).search(shared.value)
+        return _overlaps(texts, words, (hits.get(doc, Hits([], [])) for doc in range(len(texts))))
+
+    return docs.withColumn(output, computed(docs, [text], search, OVERLAP_TYPE, shard_bytes))
+
+
+def _search_stored_shards(
+    docs: DataFrame, text: Column, blocks: Iterable[Windows], output: str, shard_bytes: int
+) -> DataFrame:
+    with ScratchScope() as scratch:
+        keyed = docs.select(*text_key(text), text.alias("text"))
+        indexed = map_batches(keyed, partial(_index_shards, size=shard_bytes), "shard binary")
+        shards = tabulate(indexed, LARGE_VALUES)
+        found = reduce(DataFrame.union, (_hits_in(shards, windows) for windows in blocks))
+        lists = (F.flatten(F.collect_list(name)).alias(name) for name in Hits._fields)
+        hits = scratch.keep(tabulate(found.groupBy(TEXT_KEY).agg(F.max(ROWS).alias(ROWS), *lists)))
+
+    def describe(texts: pa.Array, spans: pa.Array, ids: pa.Array) -> Columns:
+        of_blocks = zip(span_lists(spans), ids.to_pylist(), strict=True)
+        merged = (Hits(merge_spans(runs), sorted(set(items or ()))) for runs, items in of_blocks)
+        return _overlaps(texts, words_of(texts), merged)
+
+    inputs = [text, *(F.col(output)[name] for name in Hits._fields)]
+    overlaps = computed(docs, inputs, describe, OVERLAP_TYPE)
+    return with_facts(docs, text, hits, output).withColumn(output, overlaps)
 
 
-def _windows(items: pa.Table, window_words: int) -> Windows:
-    words = _words(items["text"].combine_chunks())
-    sizes = np.diff(words.bounds)
-    lengths = np.minimum(sizes, window_words)
-    starts, item = expand_ranges(words.bounds[:-1], np.where(sizes > 0, sizes - lengths + 1, 0))
-    ids = items["id"].to_pylist()
-    return Windows(words.codes, words.vocabulary, starts, lengths[item], item, ids)
+def _index_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
+    for rows in gathered(batches, "text", size):
+        keys = np.column_stack(rows.select(TEXT_KEY).columns)
+        yield ([pickle.dumps((keys, Shard(words_of(rows["text"]))))],)
 
 
-def _add_hits(
-    texts: pa.Array, known_spans: pa.Array, known_ids: pa.Array, windows: Windows
-) -> Columns:
-    """Search one shard, and merge what is found with the hits of earlier blocks."""
-    words = _words(texts)
-    new_spans, new_ids = _occurrences(words, windows)
+def _hits_in(shards: DataFrame, windows: Windows) -> DataFrame:
+    """A written table of the `Hits` of each distinct text that has any."""
+    shared = shards.sparkSession.sparkContext.broadcast(windows)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for stored in (each for batch in batches for each in batch["shard"]):
+            keys, shard = pickle.loads(stored.as_buffer())
+            if hits := shard.search(shared.value):
+                yield *keys[list(hits)].T, *zip(*hits.values(), strict=True)
+
+    schema = f"{TEXT_KEY_TYPE}, word_spans {SPANS_TYPE}, item_ids array<string>"
+    found = tabulate(distinct_texts(map_batches(shards, search, schema)))
+    shared.destroy()
+    return found
+
+
+def _overlaps(texts: pa.Array, words: Tokens, hits: Iterable[Hits]) -> Columns:
+    """The fields of `OVERLAP_TYPE`, from each text's hits."""
     rows = []
-    for doc, (spans, ids) in enumerate(zip(span_lists(known_spans), known_ids.to_pylist())):
+    for doc, (runs, item_ids) in enumerate(hits):
         first, stop = words.bounds[doc : doc + 2]
-        runs = merge_spans(spans + new_spans[doc])
         ranges = [(words.starts[first + start], words.ends[first + end - 1]) for start, end in runs]
         cut_text = without_spans(texts[doc].as_py().encode(), ranges).decode() if runs else None
-        item_ids = sorted(new_ids[doc].union(ids or ()) - {None})
         n_hit = sum(end - start for start, end in runs)
-        rows.append((runs, item_ids, stop - first, n_hit, ranges, cut_text))
+        rows.append((stop - first, n_hit, item_ids, ranges, cut_text))
     return list(zip(*rows, strict=True))
-
-
-def _occurrences(words: Tokens, windows: Windows) -> tuple[dict[int, list[Span]], dict[int, set]]:
-    """By document of the shard: the word ranges where windows occur, and the ids of their items."""
-    index = FMIndex(np.insert(words.codes + FIRST_WORD, words.bounds[1:], SEPARATOR))
-    codes = pc.index_in(windows.vocabulary, value_set=words.vocabulary)
-    symbols = pc.add(codes, FIRST_WORD).fill_null(-1).to_numpy()[windows.codes]
-    first_rows, counts = index.search(symbols, windows.starts, windows.lengths)
-
-    # Equal windows have the same rows, and are located once for all their items.
-    items_of = defaultdict(set)
-    for at in np.flatnonzero(counts):
-        phrase = first_rows[at], counts[at], windows.lengths[at]
-        items_of[phrase].add(windows.item_ids[windows.items[at]])
-    first_rows, counts, lengths = np.array(list(items_of), np.int64).reshape(-1, 3).T
-    rows, phrases = expand_ranges(first_rows, counts)
-    positions = index.locate(rows)
-    origins = words.bounds + np.arange(len(words.bounds))
-    docs = np.searchsorted(origins, positions, "right") - 1
-    starts = positions - origins[docs]
-
-    spans, ids, phrase_items = defaultdict(list), defaultdict(set), list(items_of.values())
-    for doc, start, end in np.column_stack([docs, starts, starts + lengths[phrases]]).tolist():
-        spans[doc].append((start, end))
-    for doc, phrase in set(zip(docs.tolist(), phrases.tolist(), strict=True)):
-        ids[doc] |= phrase_items[phrase]
-    return spans, ids

@@ -75,8 +75,8 @@ def to_points(grams: pa.Array, order: int) -> np.ndarray:
     return np.array(grams.to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
 
 
-def mean_log_probabilities(grams: Grams, models: list[HashedModel]) -> np.ndarray:
-    """By text and model, the natural logarithm of the text's probability per character."""
+def mean_terms(grams: Grams, models: list[HashedModel]) -> np.ndarray:
+    """By text and model, the mean over the text's characters of the terms that apply to each."""
     order = grams.distinct.shape[1]
     logs = np.zeros((len(models), len(grams.distinct)))
     for start in range(order):

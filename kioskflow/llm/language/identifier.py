@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.llm.core.batches import spare_name, whole_text
 from kioskflow.llm.language.kneser_ney import count_grams, estimate, with_cross_entropies
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import ScratchScope, discard, tabulate
 
 UNDETERMINED = "und"
 
@@ -20,6 +20,10 @@ TEMPERATURES = tuple(2.0**power for power in range(13))
 # Cross-entropy scatters less the longer a text is, until its subject matters more than chance.
 SETTLED_LENGTH = 1000
 
+# Some labels are wrong or too rare to learn. Allowing for so many keeps a few such texts from
+# raising the temperature for all.
+STRAY_LABELS = 0.001
+
 
 @dataclass(frozen=True)
 class Calibration:
@@ -68,12 +72,18 @@ class LanguageIdentifier:
         number = (F.array_position(_literals(languages, "string"), F.col("label")) - 1).cast("int")
         part = number + set_aside.cast("int") * count
         counts = tabulate(count_grams(labelled.select(part.alias("part"), "text"), order))
-        terms = tabulate(estimate(_final_and_trial_counts(counts, count), order))
-
-        unseen = labelled.where(set_aside).select(number.alias("number"), "text")
-        trial_models = range(count, 2 * count)
-        tried = with_cross_entropies(unseen, "text", terms, trial_models, order, "fit", block_bytes)
-        calibration = _calibrate(tabulate(tried.select("number", "fit")), count, rejection_rate)
+        with ScratchScope() as scratch:
+            terms = scratch.keep(tabulate(estimate(_final_and_trial_counts(counts, count), order)))
+
+        # A language whose texts were all set aside has no trial model to try them on.
+        learned = counts.select("part").where(F.col("part") < count).distinct().collect()
+        unseen = labelled.where(set_aside & number.isin([row["part"] for row in learned]))
+        unseen = unseen.select(number.alias("number"), "text")
+        discard(counts)
+        trials = range(count, 2 * count)
+        with ScratchScope():
+            tried = with_cross_entropies(unseen, "text", terms, trials, order, "fit", block_bytes)
+            calibration = _calibrate(tabulate(tried.select("number", "fit")), count, rejection_rate)
         return cls(languages, terms, order, calibration, block_bytes)
 
     def identify(self, docs: DataFrame, *, text_column: str = "text") -> DataFrame:
@@ -81,11 +91,13 @@ class LanguageIdentifier:
 
         - `lang_pred`: the language of lowest cross-entropy; of equals, the first by name;
         - `cross_entropy`: that value, in nats per character;
-        - `score`: the calibrated probability of that language among the learned ones;
-        - `rejected`: whether the text fits even that language too badly, as one in another would.
+        - `rejected`: whether the text fits even that language too badly, as one in another would;
+        - `score`: the calibrated probability of that language among the learned ones. For a
+          rejected text it falls towards 0, the further the fit lies beyond the limit.
 
-        Every row is returned, and repeated rows get the same result. A text that is null or has no
-        letter is rejected as `und` with a score of 0, and so is every text if nothing was learned.
+        Every row is returned, repeated rows get the same result, and no rows in means none out. A
+        text that is null or has no letter is rejected as `und` with a score of 0, and so is every
+        text if nothing was learned. Texts of any length are read whole.
         """
         name, models = spare_name(docs, "fit"), range(len(self.languages))
         scored = with_cross_entropies(
@@ -96,12 +108,13 @@ class LanguageIdentifier:
         best = (F.array_position(fit["entropies"], lowest) - 1).cast("int")
         language = F.get(_literals(self.languages, "string"), best)
         probability = F.exp(_log_probability(fit, best, calibration.temperature))
-        surprise = _surprise(fit, best, calibration.usual_entropies)
+        excess = _surprise(fit, best, calibration.usual_entropies) - calibration.max_surprise
+        trust = F.exp(-F.greatest(excess, F.lit(0.0)))
         added = {
             "lang_pred": F.coalesce(language, F.lit(UNDETERMINED)),
             "cross_entropy": lowest,
-            "score": F.coalesce(probability, F.lit(0.0)),
-            "rejected": F.coalesce(surprise > calibration.max_surprise, best.isNull()),
+            "score": F.coalesce(probability * trust, F.lit(0.0)),
+            "rejected": F.coalesce(excess > 0, best.isNull()),
         }
         return scored.withColumns(added).drop(name)
 
@@ -133,12 +146,15 @@ def _calibrate(tried: DataFrame, languages: int, rejection_rate: float) -> Calib
     fit, number = F.col("fit"), F.col("number")
     median = F.percentile_approx(F.get(fit["entropies"], number), 0.5)
     medians = dict(tried.groupBy("number").agg(median).collect())
-    usual = tuple(medians.get(each) for each in range(languages))
+    # A language that could not be tried is held to the loosest standard of those that could.
+    loosest = max(medians.values(), default=None)
+    usual = tuple(medians.get(each, loosest) for each in range(languages))
     if not medians:
         return Calibration(usual, math.inf, 1.0)
+    chances = (F.exp(_log_probability(fit, number, temperature)) for temperature in TEMPERATURES)
     limit, *likelihoods = tried.agg(
         F.percentile_approx(_surprise(fit, number, usual), 1 - rejection_rate),
-        *(F.avg(_log_probability(fit, number, temperature)) for temperature in TEMPERATURES),
+        *(F.avg(F.log(chance + STRAY_LABELS)) for chance in chances),
     ).first()
     return Calibration(usual, limit, TEMPERATURES[likelihoods.index(max(likelihoods))])
 

@@ -3,17 +3,20 @@
 With `own` the discounted share of character c after context h, and `rest` the share that the
 discounts set free, P(c | h) = own(hc) + rest(h) * P(c | h without its first character).
 
-A model is stored as terms that add up to log P: over all suffixes h of the context, the `backoff`
-log rest(h) if h was seen, and the `gain` of hc over backing off alone if hc was seen. Since terms
-only add, a model too large to broadcast is applied block by block, and none has to be pruned.
+A model is stored as terms that lead from an even distribution to log P: over all suffixes h of the
+context, the `backoff` log rest(h) if h was seen, and the `gain` of hc over backing off alone if hc
+was seen. Since terms only add, a model too large to broadcast is applied block by block, and none
+has to be pruned.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +29,10 @@ from kioskflow.llm.core.batches import (
     whole_text,
     with_fields,
 )
-from kioskflow.llm.core.blocks import fold_blocks
+from kioskflow.llm.core.blocks import blocks_of
+from kioskflow.llm.core.by_text import DISTINCT_TEXT, describe_texts, distinct_texts, with_facts
 from kioskflow.llm.language import grams
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import discard, tabulate
 
 # Below the single characters lies an even distribution over this many, the same for every model.
 ALPHABET = 2**16
@@ -57,7 +61,7 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
 
     gain = F.log1p(F.col("own") / (F.col("rest") * F.col("lower")))
     gains = reduce(DataFrame.unionByName, levels).select("model", "gram", gain.alias("gain"))
-    backoff = F.log(F.col("rest") / F.when(F.col("context") == "", ALPHABET).otherwise(1))
+    backoff = F.log("rest")
     backoffs = shares.select("model", F.col("context").alias("gram"), backoff.alias("backoff"))
     terms = (
         gains.unionByName(backoffs, allowMissingColumns=True)
@@ -81,25 +85,40 @@ def with_cross_entropies(
     output: str,
     block_bytes: int,
 ) -> DataFrame:
-    """Add the struct `output`: nats per character under each of `models`, and the `length`."""
+    """Add the struct `output`: nats per character under each of `models`, and the `length`.
 
-    def apply_block(rows: DataFrame, block: pa.Table) -> DataFrame:
-        hashed = rows.sparkSession.sparkContext.broadcast(_hashed_models(block, models))
-
-        def entropies(texts: pa.Array, so_far: pa.Array) -> Columns:
-            found = grams.grams_of(texts, order)
-            logs = grams.mean_log_probabilities(found, hashed.value)
-            total = so_far.flatten().to_numpy().reshape(logs.shape) - logs
-            return to_lists(total), np.diff(found.bounds)
-
-        inputs = [whole_text(text_column), F.col(output)["entropies"]]
-        schema = "entropies array<double>, length long"
-        return rows.withColumn(output, computed(rows, inputs, entropies, schema, CHUNK_BYTES))
-
-    nothing = F.struct(F.array_repeat(F.lit(0.0), len(models)).alias("entropies"))
+    One block is applied where the texts are read. With more, only a few sums per distinct text are
+    written between blocks, and joined back at the end.
+    """
     wanted = terms.where(F.col("model").between(models.start, models.stop - 1))
-    unscored = docs.withColumn(output, nothing)
-    return fold_blocks(unscored, wanted, F.lit(TERM_BYTES), block_bytes, apply_block)
+    blocks = blocks_of(wanted, F.lit(TERM_BYTES), block_bytes)
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    text, schema = whole_text(text_column), "entropies array<double>, length long"
+    totals = None
+    for block in blocks:
+        hashed = broadcast(_hashed_models(block.toArrow(), models))
+        base = math.log(ALPHABET) if totals is None else 0.0
+        apply = partial(_entropies, models=hashed, order=order, base=base)
+        if len(blocks) == 1:
+            return docs.withColumn(output, computed(docs, [text], apply, schema, CHUNK_BYTES))
+        more = describe_texts(docs, text, apply, schema)
+        before, totals = totals, tabulate(_added(totals, distinct_texts(more)))
+        discard(*filter(None, [before, more]))
+        hashed.destroy()
+    return with_facts(docs, text, totals, output)
+
+
+def _entropies(texts: pa.Array, models: Broadcast, order: int, base: float) -> Columns:
+    found = grams.grams_of(texts, order)
+    return to_lists(base - grams.mean_terms(found, models.value)), np.diff(found.bounds)
+
+
+def _added(totals: DataFrame | None, more: DataFrame) -> DataFrame:
+    if totals is None:
+        return more
+    both = totals.join(more.select(*DISTINCT_TEXT, F.col("entropies").alias("more")), DISTINCT_TEXT)
+    summed = F.zip_with("entropies", "more", lambda so_far, part: so_far + part)
+    return both.withColumn("entropies", summed).drop("more")
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[Columns]:

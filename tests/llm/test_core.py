@@ -7,13 +7,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kioskflow.llm.core.batches import chunks, map_groups, whole_text
-from kioskflow.llm.core.blocks import fold_blocks
+from kioskflow.llm.core import nibbles, vocabulary
+from kioskflow.llm.core.batches import chunks, gathered, map_groups, whole_text
+from kioskflow.llm.core.blocks import blocks_of
+from kioskflow.llm.core.by_text import describe_texts, distinct_texts, with_facts
 from kioskflow.llm.core.components import component_roots
 from kioskflow.llm.core.groups import TILE, SaltedTable, in_tiles
 from kioskflow.llm.core.spans import document_key, merge_spans, with_spans_cut, without_spans
+from kioskflow.sources.workspace import tabulate
 from tests.llm.brute_force import smallest_reachable
 from tests.llm.corpus import frame, passed_through, rows_of, with_clashing_columns
+from tests.support import scratch_tables
 
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -94,13 +98,8 @@ def test_any_two_rows_of_a_large_group_share_a_small_tile(spark):
 
 
 def test_blocks_keep_their_bound_and_hold_every_row_once(spark):
-    blocks = []
-
-    def note(docs, block):
-        blocks.append(block["id"].to_pylist())
-        return docs
-
-    fold_blocks(spark.range(1), spark.range(100), F.lit(10), 400, note)
+    found = blocks_of(spark.range(100), F.lit(10), 400)
+    blocks = [block.toArrow()["id"].to_pylist() for block in found]
     assert sorted(sum(blocks, [])) == list(range(100))
     assert max(map(len, blocks)) <= 41
 
@@ -111,5 +110,38 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark, spread_out):
     links = [*zip(path, path[1:]), *((299, spoke) for spoke in range(150, 299)), (7, 7)]
     links += [(rng.randrange(300, 500), rng.randrange(300, 500)) for _ in range(120)] * 2
     expected = [each for each in enumerate(smallest_reachable(500, links)) if each[0] != each[1]]
+    before = scratch_tables(spark)
     found = component_roots(frame(spark, links, "node long, root long"))
     assert sorted(found.collect()) == expected
+    assert len(scratch_tables(spark) - before) == 1
+
+
+def test_chunks_are_gathered_across_batches():
+    batches = [pa.record_batch({"text": ["a" * 9] * 5})[:rows] for rows in (1, 1, 0, 5, 1)]
+    assert [len(rows) for rows in gathered(batches, "text", 30)] == [3, 3, 2]
+
+
+def test_nibbles_hold_their_whole_range_and_zero_bytes_are_zero():
+    parts = np.arange(nibbles.LOWEST, nibbles.HIGHEST + 1)[:, None] * [1, 0, 1]
+    unpacked = nibbles.unpack(nibbles.to_rows(nibbles.pack(parts), 2))
+    assert unpacked.tolist() == np.pad(parts, ((0, 0), (0, 1))).tolist()
+    assert not nibbles.unpack_directions(np.zeros((1, 2), np.uint8)).any()
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(0, 0), (12, 10), (500, 10), (1010, 1010)])
+def test_the_frequent_keys_never_exceed_their_limit(spark, limit, expected):
+    counts = frame(spark, [(1,)] * 1000 + [(2**power,) for power in range(1, 11)], "n long")
+    assert counts.where(vocabulary.is_frequent(counts, limit)).count() == expected
+
+
+def test_a_text_with_very_many_copies_meets_its_facts_in_many_tasks(
+    spark, spread_out, everything_hot
+):
+    text = F.when(F.col("id") % 3 == 0, "copy").otherwise(F.col("id").cast("string"))
+    docs = with_clashing_columns(spark.range(1200, numPartitions=16).select(text.alias("text")))
+    described = describe_texts(docs, F.col("text"), lambda texts: [texts], "same string")
+    joined = with_facts(docs, F.col("text"), tabulate(distinct_texts(described)), "known")
+    found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert len(found) == 1200 and passed_through(found)
+    assert all(row["known"] == {"same": row["text"]} for row in found)
+    assert max(Counter(row["task"] for row in found if row["text"] == "copy").values()) <= 200

@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from kioskflow.llm.decontamination.fm_index import FMIndex, suffix_array
 from kioskflow.llm.decontamination.overlap import mark_benchmark_overlap
 from tests.llm.brute_force import benchmark_hits
-from tests.llm.corpus import documents, frame, passed_through, rows_of, with_clashing_columns
+from tests.llm.corpus import (
+    columns_written,
+    documents,
+    frame,
+    passed_through,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 ITEMS = "item_id long, text string"
 
@@ -30,7 +38,8 @@ def test_suffix_array_of_a_text_too_long_for_packed_keys():
     assert np.array_equal(text[suffix_array(text)], np.arange(len(text)))
 
 
-def test_worked_example_with_odd_rows(spark):
+@pytest.mark.parametrize("block_bytes", [20, 2**23])
+def test_worked_example_with_odd_rows(spark, block_bytes):
     items = [(2, "One two three four"), (10, "two, three: four five"), (3, "Été"), (4, "?!")]
     items += [(5, None), (None, "no id here"), (3, "Été")]
     cases = [
@@ -46,7 +55,8 @@ def test_worked_example_with_odd_rows(spark):
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "n_hit")
     in_one_shard = docs.coalesce(1).sortWithinPartitions("doc_id")
-    found = rows_of(mark_benchmark_overlap(in_one_shard, frame(spark, items, ITEMS), 3))
+    benchmark = frame(spark, items, ITEMS)
+    found = rows_of(mark_benchmark_overlap(in_one_shard, benchmark, 3, block_bytes=block_bytes))
     names = "doc_id", "text", "n_words", "n_hit", "item_ids", "kept_text"
     assert sorted((tuple(map(row.get, names)) for row in found), key=str) == sorted(cases, key=str)
     assert passed_through(found)
@@ -68,6 +78,21 @@ def test_random_and_very_long_texts_in_any_shards_and_blocks(spark, sizes):
     assert [row[1:] for row in found] == benchmark_hits(texts, items, 5)
 
 
+def test_several_blocks_share_one_index_and_write_no_text(spark):
+    rng = random.Random(1)
+    items = [(number, prose(rng, 30)) for number in range(40)]
+    texts = [f"{prose(rng, 50)} {rng.choice(items)[1]} {rng.choice(items)[1]}" for _ in range(30)]
+    docs = documents(spark, enumerate([*texts, *texts[:5], prose(rng, 50)]))
+    benchmark = frame(spark, items, ITEMS)
+
+    with columns_written() as written:
+        in_blocks = sorted(mark_benchmark_overlap(docs, benchmark, block_bytes=2000).collect())
+
+    assert in_blocks == sorted(mark_benchmark_overlap(docs, benchmark).collect())
+    assert written[0] == ["shard"] and len(written) >= 6
+    assert {*sum(written[1:], [])} == {"text_id", "text_check", "_rows", "word_spans", "item_ids"}
+
+
 def test_no_documents_no_words_or_no_benchmark(spark):
     items = frame(spark, [(1, "a b")], ITEMS)
     assert rows_of(mark_benchmark_overlap(documents(spark, []), items)) == []

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import astuple
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from kioskflow.llm.language.identifier import LanguageIdentifier
 from kioskflow.llm.language.kneser_ney import ALPHABET, count_grams, estimate, with_cross_entropies
 from kioskflow.sources.workspace import tabulate
 from tests.llm.corpus import (
+    columns_written,
     documents,
     frame,
     passed_through,
@@ -70,7 +72,9 @@ def test_entropies_equal_the_textbook_recursion(spark, order, block_bytes):
     )
     terms = tabulate(estimate(count_grams(parts, order).withColumnRenamed("part", "model"), order))
     docs = documents(spark, enumerate(texts))
-    scored = with_cross_entropies(docs, "text", terms, range(2), order, "fit", block_bytes)
+    with columns_written() as written:
+        scored = with_cross_entropies(docs, "text", terms, range(2), order, "fit", block_bytes)
+    assert bool(written) == (order == 4) and "text" not in sum(written, [])
     for row in scored.collect():
         expected = [textbook_entropy(each, row["text"], order) for each in training]
         assert row["fit"]["entropies"] == pytest.approx(expected)
@@ -99,7 +103,43 @@ def test_odd_rows(spark, identifier):
     assert results[None] == results[""] == results["12 !? ½"] == ("und", 0, True)
     assert results["tare"][0] in ("aa", "bb") and 0.4 < results["tare"][1] < 0.8
     assert results[long_text][:2] == ("bb", 1)
-    assert results["漢"][0] in SYLLABLES and results["漢"][2]
+    assert results["漢"][0] in SYLLABLES and results["漢"][1] < 0.5 and results["漢"][2]
+
+
+def test_scores_follow_from_the_textbook_entropies(spark):
+    rng, names = random.Random(3), ["aa", "bb"]
+    training = {name: [prose(rng, 8, SYLLABLES[name]) for _ in range(40)] for name in names}
+    rows = [(name, text) for name in names for text in training[name]]
+    fitted = LanguageIdentifier.fit(frame(spark, rows, LABELLED), order=2, calibration_share=0.5)
+    usual, limit, temperature = astuple(fitted.calibration)
+    texts = ["ta", "tare mi", "onel us", "kova shu tare", "καλημέρα κόσμε", "こんにちは"]
+    found = fitted.identify(documents(spark, enumerate(texts))).collect()
+    for row in found:
+        entropies = [textbook_entropy(training[name], row["text"], 2) for name in names]
+        best, length = entropies.index(min(entropies)), len(row["text"]) + 1
+        weights = [math.exp((entropies[best] - each) * length / temperature) for each in entropies]
+        excess = (entropies[best] / usual[best] - 1) * math.sqrt(length) - limit
+        score = math.exp(-max(excess, 0)) / sum(weights)
+        assert (row["lang_pred"], row["rejected"]) == (names[best], excess > 0)
+        assert row["score"] == pytest.approx(score)
+        assert row["text"].isascii() or row["score"] < 0.01
+
+
+def test_languages_of_one_document_leave_the_other_scores_alone(spark):
+    rng = random.Random(4)
+    rows = [(lang, prose(rng, 30, SYLLABLES[lang])) for lang in [*SYLLABLES] * 60]
+    # With half of all texts set aside, some of these have no trial model.
+    rare = [(f"x{n}", prose(rng, 30, f"q{letter} {letter}w")) for n, letter in enumerate("bcdfgh")]
+    docs = frame(spark, [*rows, ("el", "καλημέρα κόσμε")], LABELLED)
+    before, after = (
+        LanguageIdentifier.fit(frame(spark, each, LABELLED), order=3, calibration_share=0.5)
+        .identify(docs)
+        .toPandas()
+        .set_index("text")["score"]
+        for each in (rows, rows + rare)
+    )
+    assert (before - after).abs().max() < 0.01
+    assert after.median() > 0.99 and after["καλημέρα κόσμε"] < 0.01
 
 
 def test_a_tie_goes_to_the_first_name(spark):
