@@ -1,15 +1,21 @@
 """A page as a tree of block elements, with its blocks of text as leaves.
 
-Inline elements are not nodes: their text belongs to the block around them. Tags that are left open
-or closed out of turn are mended much as a browser would.
+The text of inline elements belongs to the block around them. One whose name hints at furniture,
+such as an advert within a paragraph, is also a node below that block, so that it can be cut out.
+Tags that are left open or closed out of turn are mended much as a browser would.
 """
 
 import re
 from collections import defaultdict
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+from kioskflow.llm.extraction.names import FURNITURE_BITS, name_signs
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # HTML elements by how they lay out text.
@@ -34,14 +40,16 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, (HEADINGS, ())),
 }
 
-NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+NAMING_ATTRIBUTES = {"class": "", "id": "#", "role": "", "itemprop": ""}
 MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Python refuses to convert numbers of thousands of digits. None so long names a character.
 ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
-TEXT = "#text"
+FIELDS = ("input", "select", "textarea")
+
+TEXT, INLINE = "#text", "#inline"
 
 
 @dataclass(slots=True)
@@ -53,14 +61,27 @@ class Node:
     tag: str
     names: str = ""
     text: str = ""
+    # These count only what does not lie in a node below.
+    chars: int = 0
     link_chars: int = 0
     links: int = 0
+    fields: int = 0
+    # For a block with inline nodes: its raw text in pieces, each with its node's number or 0.
+    pieces: tuple[tuple[int, str], ...] = ()
+
+    def text_without(self, inlines: Container[int]) -> str:
+        """The text less that of some inline nodes. They follow the block, and count from 1."""
+        if not self.pieces:
+            return self.text
+        return _squeezed(piece for number, piece in self.pieces if number not in inlines)
 
 
 class _Open(NamedTuple):
     tag: str
     block: int
     hidden: bool
+    # The names of the outermost inline element within the block that hint at furniture.
+    inline: str = ""
 
 
 def parse(html: str) -> list[Node]:
@@ -77,10 +98,12 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node(-1, 0, "body")]
         self._stack = [_Open("", 0, False)]
         self._places: dict[str, list[int]] = defaultdict(list)
-        self._pending: list[str] = []
+        self._pending: list[tuple[str, str]] = []
         self._link_chars = self._links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in FIELDS and dict(attrs).get("type") != "hidden":
+            self.nodes[self._stack[-1].block].fields += not self._stack[-1].hidden
         if tag in EMPTY or tag in ("html", "head", "body"):
             if tag == "br":
                 self.handle_data(" ")
@@ -95,16 +118,18 @@ class _TreeBuilder(HTMLParser):
             if self._stack[open_paragraph].hidden == self._stack[-1].hidden:
                 self._close_from(open_paragraph)
 
-        attributes, (_, block, hidden) = dict(attrs), self._stack[-1]
+        attributes, (_, block, hidden, inline) = dict(attrs), self._stack[-1]
         hidden = hidden or tag in UNSHOWN or _is_hidden(attributes)
+        names = _names_of(tag, attributes)
         if tag in BLOCKS and not hidden:
             self._end_block()
-            names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
-            self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, names))
-            block = len(self.nodes) - 1
+            self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, f"{inline} {names}"))
+            block, inline = len(self.nodes) - 1, ""
+        elif name_signs(names) & FURNITURE_BITS and not self._places["code"]:
+            inline = inline or names
         self._links += tag == "a" and not hidden
         self._places[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, block, hidden))
+        self._stack.append(_Open(tag, block, hidden, inline))
 
     def handle_endtag(self, tag: str) -> None:
         if place := self._innermost(HEADINGS if tag in HEADINGS else (tag,)):
@@ -114,7 +139,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].hidden:
-            self._pending.append(data)
+            self._pending.append((self._stack[-1].inline, data))
             if self._places["a"]:
                 self._link_chars += len(data.strip())
 
@@ -143,11 +168,35 @@ class _TreeBuilder(HTMLParser):
             self._places[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pending).split()):
-            block, links = self._stack[-1].block, (min(self._link_chars, len(text)), self._links)
-            self.nodes.append(Node(block, self.nodes[block].depth + 1, TEXT, "", text, *links))
+        if text := _squeezed(data for _, data in self._pending):
+            parent, links = self._stack[-1].block, (min(self._link_chars, len(text)), self._links)
+            block = Node(parent, self.nodes[parent].depth + 1, TEXT, "", text, len(text), *links)
+            self.nodes.append(block)
+            if any(names for names, _ in self._pending):
+                self._add_inlines(block)
         self._pending, self._link_chars, self._links = [], 0, 0
 
+    def _add_inlines(self, block: Node) -> None:
+        place, pieces = len(self.nodes) - 1, []
+        for names, run in groupby(self._pending, itemgetter(0)):
+            piece, number = "".join(data for _, data in run), 0
+            if names and (chars := len(_squeezed([piece]))):
+                self.nodes.append(Node(place, block.depth + 1, INLINE, names, chars=chars))
+                block.chars, number = block.chars - chars, len(self.nodes) - 1 - place
+            pieces.append((number, piece))
+        block.pieces = tuple(pieces)
+
+
+def _squeezed(pieces: Iterable[str]) -> str:
+    return " ".join("".join(pieces).split())
+
+
+def _names_of(tag: str, attributes: dict[str, str | None]) -> str:
+    """As `name_signs` takes them. The tag of a custom element, which has a hyphen, is one."""
+    marks = NAMING_ATTRIBUTES.items()
+    names = [mark + attributes[key] for key, mark in marks if attributes.get(key)]
+    return " ".join([tag, *names] if "-" in tag else names)
+
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     style = attributes.get("style")

@@ -1,21 +1,22 @@
-"""Describing each node of a page by its tag, its names and the text below it.
+"""Describing each node of a page by its tag, its names, the text below it and what lies around it.
 
 No feature depends on the words of the text, so one model serves all languages.
 """
 
-import re
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-from kioskflow.llm.extraction.dom import TEXT, Node
+from kioskflow.llm.extraction.dom import INLINE, TEXT, Node
 from kioskflow.llm.extraction.forest import Forest
+from kioskflow.llm.extraction.names import BIT, FURNITURE_WORDS, SIGNS, name_signs
 
 # Tags that play one part in a layout.
 TAG_GROUPS = (
     TEXT,
-    "article main",
+    INLINE,
+    "article",
+    "main",
     "h1",
     "h2 h3 h4 h5 h6 hgroup",
     "p",
@@ -27,25 +28,13 @@ TAG_GROUPS = (
     "ul ol dl",
     "li dt dd",
     "table tr td th caption",
-    "blockquote pre figure figcaption details summary",
+    "pre",
+    "blockquote figure figcaption details summary",
     "div section center",
     "body",
 )
 GROUP_OF_TAG = {tag: number for number, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 
-# Words that sites use in classes, ids and roles, by the part of the page that they name.
-NAME_WORDS = {
-    "content": "article articlebody blog body content entry main post prose story text",
-    "menu": "breadcrumb breadcrumbs crumbs links menu nav navbar navigation pager pagination tabs",
-    "header": "banner brand hdr head header logo masthead top topbar",
-    "footer": "bottom colophon contentinfo copyright foot footer ftr legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar trending widget",
-    "notice": "alert consent cookie cookies disclaimer gdpr modal notice overlay paywall popup",
-    "advert": "ad ads adsense advert advertisement adverts promo promoted sponsor sponsored",
-    "form": "form login newsletter search share sharing signup social subscribe tags toolbar",
-    "comments": "comment comments commentlist discussion disqus feedback replies reply responses",
-}
-NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 SENTENCE_ENDS = tuple(".!?…。！？\"”")
 
 
@@ -59,79 +48,120 @@ class Pages(NamedTuple):
 
 
 def describe(pages: list[list[Node]]) -> Pages:
-    nodes = [node for page in pages for node in page]
-    sizes = np.array([len(page) for page in pages])
-    root = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places = [(n.parent, n.depth, GROUP_OF_TAG[n.tag], _name_bits(n.names)) for n in nodes]
-    parent, depth, group, name_bits = np.array(places).T
-    forest = Forest(np.where(parent < 0, -1, parent + root), depth)
-    parent = np.maximum(parent, 0) + root
-
-    tags = group[:, None] == np.arange(len(TAG_GROUPS))
-    names = name_bits[:, None] >> np.arange(len(NAME_WORDS)) & 1
-    chars, measures = _measures(nodes, forest, root, group, names)
-    # A layout box is judged otherwise than a paragraph, and so is text that stands bare in one.
-    is_text, is_box = _among(group, TEXT), _among(group, "div", "td", "ul", "header")
-    by_kind = (measures * kind[:, None] for kind in (~is_text, is_box, is_text & is_box[parent]))
-    shares = chars / np.maximum(chars[parent], 1)
-    return Pages(nodes, forest, np.hstack([tags, names, *by_kind]), shares)
-
-
-def _measures(
-    nodes: list[Node], forest: Forest, root: np.ndarray, group: np.ndarray, names: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The characters below each node, and numbers from 0 to 1 for what it holds and lies in."""
-    is_named_other = names[:, 1:].any(axis=1)
-    is_named_content = (_among(group, "article") | (names[:, 0] > 0)) & ~is_named_other
-    texts = [(len(n.text), n.link_chars, n.links, n.text.endswith(SENTENCE_ENDS)) for n in nodes]
-    own = np.column_stack([texts, _among(group, TEXT), _among(group, "h1"), is_named_content])
-    own[:, 3] *= own[:, 0]
-    chars, link_chars, links, sentences, blocks, titles, contents = forest.totals_below(own).T
-
-    plain, link_share = chars - link_chars, link_chars / np.maximum(chars, 1)
-    page_share = plain / np.maximum(plain[root], 1)
-    in_content = forest.totals_above(is_named_content) > 0
-    in_titled_content = forest.totals_above(is_named_content & (titles > 0)) > 0
-    is_furniture = _among(group, "nav", "aside", "form", "footer") | is_named_other
-    in_furniture = forest.totals_above(is_furniture & (titles == 0) & (chars < chars[root])) > 0
-    in_article = (forest.totals_above(_among(group, "article")) > 0) & ~in_furniture
-    return chars, np.column_stack(
-        [
-            np.ones(len(nodes)),
-            chars == 0,
-            np.minimum(np.log1p(plain), 7) / 7,
-            np.minimum(np.log1p(plain / np.maximum(blocks, 1)), 6) / 6,
+    """All features are numbers from 0 to 1."""
+    outline = _Outline(pages)
+    columns = [*outline.kinds(), *outline.contents(), *outline.surroundings()]
+    shares = outline.chars / np.maximum(outline.chars[outline.parent], 1)
+    return Pages(outline.nodes, outline.forest, np.array(columns, np.float32).T, shares)
+
+
+class _Outline:
+    """What is known of the nodes of several pages, as arrays with an entry per node."""
+
+    def __init__(self, pages: list[list[Node]]) -> None:
+        self.nodes = nodes = [node for page in pages for node in page]
+        sizes = np.array([len(page) for page in pages])
+        self.root = np.repeat(np.cumsum(sizes) - sizes, sizes)
+        places = [(n.parent, n.depth, GROUP_OF_TAG[n.tag], name_signs(n.names)) for n in nodes]
+        parent, depth, self._group, self._signs = np.array(places).T
+        self.forest = Forest(np.where(parent < 0, -1, parent + self.root), depth)
+        self.parent = np.maximum(parent, 0) + self.root
+
+        counts = [(n.chars, n.link_chars, n.links, n.fields) for n in nodes]
+        ended = [len(n.text) * n.text.endswith(SENTENCE_ENDS) for n in nodes]
+        own = np.column_stack([counts, ended, self.is_a(TEXT), self.is_a("h1")])
+        totals = self.forest.totals_below(own).T
+        self.chars, link_chars, self.links, self.fields, self.sentences, self.blocks, _ = totals
+        self.plain, self.titled = np.maximum(self.chars - link_chars, 0), totals[-1] > 0
+        self.page_share = self.plain / np.maximum(self.plain[self.root], 1)
+        self.is_named_furniture = self.shows(*FURNITURE_WORDS, "first fragment", "loose")
+
+    def is_a(self, *tags: str) -> np.ndarray:
+        """Whether each node is in the same one of `TAG_GROUPS` as any of `tags`."""
+        return np.isin(self._group, [GROUP_OF_TAG[tag] for tag in tags])
+
+    def shows(self, *signs: str) -> np.ndarray:
+        return self._signs & sum(BIT[sign] for sign in signs) != 0
+
+    def lies_in(self, marked: np.ndarray) -> np.ndarray:
+        return self.forest.totals_above(marked) > 0
+
+    def holds(self, marked: np.ndarray) -> np.ndarray:
+        return self.forest.totals_below(marked) > 0
+
+    def kinds(self) -> list[np.ndarray]:
+        tags = (self._group == number for number in range(len(TAG_GROUPS)))
+        bare = self.is_a(TEXT) & self.is_a("div", "td", "ul", "header")[self.parent]
+        constant = np.ones(len(self.nodes))
+        return [constant, *tags, *map(self.shows, SIGNS), self.is_named_furniture, bare]
+
+    def contents(self) -> list[np.ndarray]:
+        chars, blocks = np.maximum(self.chars, 1), np.maximum(self.blocks, 1)
+        link_share = (self.chars - self.plain) / chars
+        # Comments and teasers come as a row of small boxes, which sections with headings are not.
+        is_card = (self.blocks > 1) & self.is_a("div", "li", "article") & ~self.titled
+        is_card &= ~self.holds(self.is_a("h2"))
+        cards, in_cards = (self._sum_of_children(is_card * each) for each in (1, self.chars))
+        return [
+            self.chars == 0,
+            np.minimum(np.log1p(self.plain), 7) / 7,
+            np.minimum(np.log1p(self.plain / blocks), 6) / 6,
             link_share,
-            (link_share > 0.5) & (links > 1),
-            sentences / np.maximum(chars, 1),
-            page_share,
-            blocks > 1,
-            titles > 0,
-            (titles > 0) & (blocks > 1) & (page_share > 0.3),
-            (titles > 0) & (contents > 0),
-            (titles == 0) & (titles[root] > 0) & ~in_content,
-            contents > 0,
-            (contents == 0) & (contents[root] > 0) & ~in_content,
-            in_content,
-            in_titled_content,
-            is_named_other,
-            is_named_other & (titles > 0) & ((contents > 0) | in_content),
-            chars == chars[root],
+            (link_share > 0.5) & (self.links > 1),
+            np.minimum(self.sentences / chars, 1),
+            self.page_share,
+            self.chars == self.chars[self.root],
+            self.blocks > 1,
+            self.titled,
+            self._is_input(),
+            (cards > 1) * in_cards / chars,
+        ]
+
+    def surroundings(self) -> list[np.ndarray]:
+        untitled_part = ~self.titled & (self.chars < self.chars[self.root])
+        in_tagged = self.lies_in(self.is_a("nav", "aside", "footer"))
+        in_named = self.lies_in(self.is_named_furniture & untitled_part)
+        in_form = self.lies_in(self.is_a("form") & self._is_input())
+        in_furniture = in_tagged | in_named | in_form
+        is_content = (self.is_a("article", "main") | self.shows("content")) & ~in_furniture
+        is_article = self.is_a("article") & ~in_furniture
+        in_content, has_content = self.lies_in(is_content), self.holds(is_content)
+        in_article, has_article = self.lies_in(is_article), self.holds(is_article)
+
+        # The last title is the article's, as that of the site comes before.
+        titles_so_far = np.cumsum(self.is_a("h1") & ~in_furniture)
+        titles = self.forest.totals_below(self.is_a("h1") & ~in_furniture)[self.root]
+        to_come = titles - (titles_so_far - titles_so_far[self.root])
+        has_title = self.holds(self.is_a("h1") & ~in_furniture & (to_come == 0))
+        is_paragraph = self.is_a("p") & ~in_furniture & (2 * self.plain > self.chars)
+        has_story = has_title & self.holds(is_paragraph)
+        in_story = self.lies_in(has_story & (self._sum_of_children(has_story) == 0))
+        paragraphs_beside = self._sum_of_children(is_paragraph)[self.parent] - is_paragraph
+        return [
+            in_tagged,
+            in_named,
+            in_form,
             in_furniture,
+            self.lies_in(self.is_a("header")),
+            self.lies_in(self.is_a("pre")),
+            in_content,
+            self.lies_in(is_content & self.titled),
+            has_content,
+            has_content[self.root] & ~has_content & ~in_content,
             in_article,
-            in_article & (titles[root] == 0),
+            has_article,
+            has_article[self.root] & ~has_article & ~in_article,
+            titles == 0,
+            has_title,
+            (to_come > 0) & ~has_title,
+            in_story,
+            has_story[self.root] & ~has_story & ~in_story,
+            paragraphs_beside > 0,
         ]
-    )
-
-
-def _among(group: np.ndarray, *tags: str) -> np.ndarray:
-    """Whether each node is in the same one of `TAG_GROUPS` as any of `tags`."""
-    return np.isin(group, [GROUP_OF_TAG[tag] for tag in tags])
 
+    def _is_input(self) -> np.ndarray:
+        """Whether there is a field to fill in for every few lines of text."""
+        return self.fields * 250 > self.plain
 
-@lru_cache(maxsize=2**14)
-def _name_bits(names: str) -> int:
-    """A bit for each group of `NAME_WORDS` that has a word in `names`."""
-    parts = {part.lower() for part in NAME_PARTS.findall(names)}
-    groups = enumerate(NAME_WORDS.values())
-    return sum(1 << number for number, words in groups if not parts.isdisjoint(words.split()))
+    def _sum_of_children(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.parent, values * (self.forest.parents >= 0), len(self.nodes))

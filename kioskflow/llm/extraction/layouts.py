@@ -1,24 +1,23 @@
 """Labelled pages for a first model, composed from the layouts that sites commonly use.
 
 The model reads structure and not words, so the text is made up. Pages range from semantic markup
-over named boxes to boxes whose names say nothing. Pages labelled by hand from the sites at hand
-are better, and can be used beside or instead of these.
+over named boxes to boxes whose names say nothing or mislead. Pages labelled by hand from the sites
+at hand are better, and can be used beside or instead of these.
 """
 
 import random
 import string
 from collections.abc import Callable
 
-from kioskflow.llm.extraction.features import NAME_WORDS
+from kioskflow.llm.extraction.naming_habits import NamingHabits
 
 SEMANTIC_TAGS = {
-    "content": ("article", "main"),
+    "content": ("article", "article", "main"),
     "menu": ("nav",),
     "header": ("header",),
     "footer": ("footer",),
     "sidebar": ("aside",),
 }
-NEUTRAL_NAMES = ("wrapper", "container", "page", "row", "col", "inner", "box", "layout", "item")
 
 
 def labelled_layouts(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -27,101 +26,26 @@ def labelled_layouts(count: int, seed: int = 0) -> list[tuple[str, str]]:
     return [_PageComposer(rng).page() for _ in range(count)]
 
 
-class _PageComposer:
+class _FurnitureComposer:
+    """Everything that surrounds an article, in the manner of one site."""
+
     def __init__(self, rng: random.Random) -> None:
         self._rng = rng
+        self._names = NamingHabits(rng)
         self._semantic = rng.choice((0, 0, 0.5, 1, 1))
-        self._named = rng.choice((0, 0.7, 1, 1))
-        self._paragraph_tag = rng.choice(("p", "p", "p", "p", "p", "div"))
-        self._paragraph_words = rng.choice((4, 30, 60, 60, 120, 300))
-        self._punctuated = rng.choice((0.2, 0.95, 0.95, 0.95))
-        self._main_blocks: list[str] = []
-
-    def page(self) -> tuple[str, str]:
-        if self._chance(0.06):
-            html = self._body_text() if self._chance(0.7) else self._main_prose()
-        else:
-            top = self._some(self._notice, self._header, self._menu, self._advert)
-            column = self._article() if self._chance(0.96) else ""
-            column += self._some(self._advert, self._comments, self._sidebar, chance=0.25)
-            sides = [self._wrapped(column), self._some(self._sidebar)]
-            self._rng.shuffle(sides)
-            if self._chance(0.08):
-                sides.insert(0, self._some(lambda: self._links(2)))
-                sides = ["<table><tr>", *(f"<td>{side}</td>" for side in sides), "</tr></table>"]
-            bottom = self._some(self._form, self._footer, self._notice)
-            html = self._wrapped(top + self._wrapped("".join(sides)) + bottom)
-            # Some frameworks put the whole page into one form.
-            if self._chance(0.06):
-                html = _tag("form", html, "form" if self._named else "")
-        return f"<html><body>{html}</body></html>", "\n\n".join(self._main_blocks)
-
-    def _article(self) -> str:
-        if self._chance(0.05):
-            return self._box("content", _tag("p", self._main(self._prose(1, 4))))
-        title = ""
-        if self._chance(0.9):
-            title = _tag(self._rng.choice(("h1", "h1", "h1", "h2")), self._main(self._words(1, 12)))
-        if title and self._chance(0.15):
-            return _tag("div", title + self._box("content", self._body_text()))
-        if title and self._chance(0.15):
-            title = self._box("header", title)
-        body = self._body_text()
-        body = self._box("content", body) if self._chance(0.25) else body
-        after = self._some(self._form, self._footer, self._comments, chance=0.12)
-        return self._box("content", title + body + after)
-
-    def _body_text(self) -> str:
-        others = (self._subheading, self._list, self._quote, self._table, self._section)
-        intruders = (self._advert, self._sidebar, self._form, self._notice, self._menu)
-        return "".join(
-            self._paragraph()
-            + self._some(*others, chance=0.06)
-            + self._some(*intruders, chance=0.02)
-            for _ in range(self._rng.choice((1, 1, 2, 3, 5, 9)))
-        )
-
-    def _paragraph(self) -> str:
-        return _tag(self._paragraph_tag, self._main_prose())
-
-    def _main_prose(self) -> str:
-        words = self._main(self._prose(1, self._paragraph_words, self._punctuated)).split()
-        if self._chance(0.25):
-            at = self._rng.randrange(len(words))
-            words[at : at + 3] = [_tag("a", " ".join(words[at : at + 3]))]
-        return " ".join(words)
-
-    def _subheading(self) -> str:
-        return _tag(self._rng.choice(("h2", "h3")), self._main(self._words(1, 8)))
-
-    def _section(self) -> str:
-        return _tag(self._rng.choice(("section", "div")), self._subheading() + self._paragraph())
-
-    def _list(self) -> str:
-        return _tag("ul", self._repeat(2, 4, lambda: _tag("li", self._main(self._prose(1, 14)))))
-
-    def _quote(self) -> str:
-        shell = self._rng.choice(
-            (
-                "<blockquote>{}</blockquote>",
-                "<blockquote><p>{}</p></blockquote>",
-                "<pre>{}</pre>",
-                "<figure><img><figcaption>{}</figcaption></figure>",
-            )
-        )
-        return shell.format(self._main(self._prose(2, 40)))
-
-    def _table(self) -> str:
-        def row() -> str:
-            return _tag("tr", self._repeat(2, 2, lambda: _tag("td", self._main(self._words(1, 4)))))
-
-        return _tag("table", self._repeat(1, 3, row))
 
     def _menu(self) -> str:
+        if self._chance(0.2 * self._names.telling):
+            return _tag("ul", self._link_items(2), self._names.revealing("menu"))
         return self._box("menu", self._links(2) + self._some(self._teasers, chance=0.1))
 
     def _teasers(self) -> str:
-        return self._repeat(1, 4, lambda: _tag("p", self._prose(10, 90)))
+        most = self._rng.choice((4, 4, 20))
+        return self._repeat(1, most, lambda: _tag("p", self._prose(10, 90, 0.9)))
+
+    def _cards(self) -> str:
+        tag = self._rng.choice(("div", "li", "article"))
+        return self._repeat(1, 4, lambda: _tag(tag, _tag("h3", self._link(9)) + self._remark()))
 
     def _header(self) -> str:
         name = self._link(3) if self._chance(0.6) else self._words(1, 3)
@@ -132,42 +56,56 @@ class _PageComposer:
         return self._box("footer", self._some(lambda: self._links(3)) + self._remark())
 
     def _sidebar(self) -> str:
-        parts = self._some(self._label, lambda: self._links(9), self._remark, chance=0.65)
+        parts = self._some(self._label, lambda: self._links(9), self._remark, chance=0.6)
+        parts += self._some(self._teasers, self._cards, chance=0.15)
         return self._box("sidebar", parts or self._links(9))
 
     def _notice(self) -> str:
-        if self._chance(0.2 * self._named):
-            return self._named_paragraph("notice")
+        if self._chance(0.2 * self._names.telling):
+            return _tag("p", self._prose(3, 40), self._names.revealing("notice"))
         return self._box("notice", self._remark() + self._some(lambda: self._link(2)))
 
     def _advert(self) -> str:
-        if self._chance(0.2 * self._named):
-            return self._named_paragraph("advert")
+        if self._chance(0.4 * self._names.telling):
+            tag = self._rng.choice(("p", "span", "ins", "a"))
+            return _tag(tag, self._prose(3, 40), self._names.revealing("advert"))
         remark = self._remark()
         return self._box("advert", _tag("a", remark) if self._chance(0.4) else remark)
 
-    def _named_paragraph(self, part: str) -> str:
-        return _tag("p", self._prose(3, 40), self._rng.choice(NAME_WORDS[part].split()))
-
     def _form(self) -> str:
-        fields = self._some(self._label, self._remark) + _tag("label", self._words(1, 4))
-        return _tag("form", fields) if self._chance(0.6) else self._box("form", self._links(1))
+        if self._chance(0.35):
+            return self._box("form", self._links(1))
+        introduction = self._some(self._label, self._remark)
+        if self._chance(0.3):
+            return self._box("form", introduction + _tag("form", self._fields()))
+        return _tag("form", introduction + self._fields(), self._names.of_part("form"))
+
+    def _fields(self) -> str:
+        shell = self._rng.choice(("{}", "<p>{}</p>", "<div>{}</div>"))
+        control = "<input>" * self._chance(0.9)
+        return self._repeat(1, 3, lambda: shell.format(_tag("label", self._words(1, 4) + control)))
 
     def _comments(self) -> str:
         tag = self._rng.choice(("div", "div", "li", "article"))
-        names = self._rng.choice(("", self._name("comments")))
-        text_names = self._rng.choice(("", "", self._name("content")))
+        names = self._rng.choice(("", self._names.of_part("comments")))
+        text_names = self._rng.choice(("", "", self._names.of_part("content")))
+        signed = self._chance(0.75)
 
         def comment() -> str:
             author = _tag("div", _tag(self._rng.choice(("a", "b")), self._words(1, 4)))
-            signed = author if self._chance(0.8) else ""
-            return _tag(tag, signed + _tag("p", self._prose(3, 90), text_names), names)
+            said = _tag("p", self._prose(3, 90, 0.8), text_names)
+            return _tag(tag, author * signed + said, names)
 
-        return self._box("comments", self._some(self._label) + self._repeat(1, 5, comment))
+        thread = self._some(self._label) + self._repeat(1, 5, comment)
+        return self._box("comments", thread + self._some(self._form, chance=0.2))
 
     def _links(self, words: int) -> str:
-        item, shell = self._rng.choice((("<li>{}</li>", "<ul>{}</ul>"), ("{} | ", "{}")))
-        return shell.format(self._repeat(2, 5, lambda: item.format(self._link(words))))
+        if self._chance(0.5):
+            return _tag("ul", self._link_items(words))
+        return self._repeat(2, 5, lambda: f"{self._link(words)} | ")
+
+    def _link_items(self, words: int) -> str:
+        return self._repeat(2, 5, lambda: _tag("li", self._link(words)))
 
     def _link(self, words: int) -> str:
         return _tag("a", self._words(1, words))
@@ -179,28 +117,11 @@ class _PageComposer:
         text = self._prose(1, self._rng.choice((10, 20, 70)))
         return _tag("p", text) if self._chance(0.5) else text
 
-    def _box(self, part: str, inner: str) -> str:
+    def _box(self, part: str, inner: str, more_names: str = "") -> str:
+        tags, names = ("div", "div", "section"), self._names.of_part(part)
         if part in SEMANTIC_TAGS and self._chance(self._semantic):
-            names = self._name(part) if self._chance(0.3) else ""
-            return _tag(self._rng.choice(SEMANTIC_TAGS[part]), inner, names)
-        return _tag(self._rng.choice(("div", "div", "section")), inner, self._name(part))
-
-    def _name(self, part: str) -> str:
-        if not self._chance(self._named):
-            return self._rng.choice(NEUTRAL_NAMES)
-        parts = (part, "content") if self._chance(0.15) else (part,)
-        return "-".join(self._rng.choice(NAME_WORDS[each].split()) for each in parts)
-
-    def _wrapped(self, inner: str) -> str:
-        """Boxes around much of a page are often named after only one thing in them."""
-        while self._chance(0.35):
-            names = self._rng.choice((*NEUTRAL_NAMES, "main", "content", "with-sidebar"))
-            inner = _tag("div", inner, names)
-        return inner
-
-    def _main(self, text: str) -> str:
-        self._main_blocks.append(text)
-        return text
+            tags, names = SEMANTIC_TAGS[part], names if self._chance(0.3) else ""
+        return _tag(self._rng.choice(tags), inner, f"{names} {more_names}")
 
     def _prose(self, fewest: int, most: int, punctuated: float = 0.6) -> str:
         return self._words(fewest, most) + "." * self._chance(punctuated)
@@ -219,5 +140,139 @@ class _PageComposer:
         return self._rng.random() < probability
 
 
+class _PageComposer(_FurnitureComposer):
+    """One page. The blocks of its main text are noted as they are made, which is in page order."""
+
+    def __init__(self, rng: random.Random) -> None:
+        super().__init__(rng)
+        self._paragraph_tag = rng.choice(("p", "p", "p", "p", "p", "div"))
+        self._paragraph_words = rng.choice((4, 30, 30, 60, 120, 300))
+        self._punctuated = rng.choice((0.2, 0.95, 0.95, 0.95))
+        self._main_blocks: list[str] = []
+
+    def page(self) -> tuple[str, str]:
+        if self._chance(0.08):
+            html = self._rng.choice((self._body_text, self._main_prose, self._article))()
+        else:
+            furnished = self._rng.choice((0.15, 0.5, 0.5))
+            top = self._some(self._notice, self._header, self._menu, self._advert, chance=furnished)
+            column = self._article() if self._chance(0.91) else self._some(self._sign_in)
+            column += self._some(self._advert, self._comments, self._sidebar, chance=furnished / 2)
+            sides = [self._wrapped(column), self._some(self._sidebar, chance=furnished)]
+            self._rng.shuffle(sides)
+            if self._chance(0.08):
+                sides.insert(0, self._some(lambda: self._links(2)))
+                sides = ["<table><tr>", *(f"<td>{side}</td>" for side in sides), "</tr></table>"]
+            bottom = self._some(self._form, self._footer, self._notice, chance=furnished)
+            html = self._wrapped(top + self._wrapped("".join(sides)) + bottom)
+            # Some frameworks put the whole page into one form.
+            if self._chance(0.06):
+                html = _tag("form", html, self._rng.choice(("", "#form")))
+        return f"<html><body>{html}</body></html>", "\n\n".join(self._main_blocks)
+
+    def _sign_in(self) -> str:
+        title = _tag(self._rng.choice(("h1", "h2")), self._words(1, 4))
+        parts = title + self._some(self._remark) + self._fields() + self._some(self._remark)
+        return _tag("form", parts + "<input>", self._names.of_part("form"))
+
+    def _article(self) -> str:
+        topics = self._names.of_topics()
+        if self._chance(0.05):
+            return self._box("content", _tag("p", self._main(self._prose(1, 4))), topics)
+        title = self._some(self._title, chance=0.9)
+        if title and self._chance(0.15):
+            return _tag("div", title + self._box("content", self._body_text()), topics)
+        if title and self._chance(0.2):
+            title = self._box("header", title)
+        body = self._body_text()
+        if self._chance(0.2):
+            body = self._box("content", body)
+        elif self._chance(0.25):
+            body = _tag("div", body, self._names.of_any_box())
+        after = self._some(self._form, self._footer, self._sidebar, self._comments, chance=0.1)
+        return self._box("content", title + body + after, topics)
+
+    def _title(self) -> str:
+        title = _tag(self._rng.choice(("h1", "h1", "h1", "h2")), self._main(self._words(1, 12)))
+        return title + self._some(self._byline, chance=0.15)
+
+    def _byline(self) -> str:
+        return _tag(self._rng.choice(("p", "div")), self._main(self._prose(2, 20, 0.3)))
+
+    def _body_text(self) -> str:
+        others = self._subheading, self._list, self._quote, self._listing, self._table
+        intruders = self._advert, self._advert, self._sidebar, self._form, self._notice, self._menu
+        return "".join(
+            self._some(self._paragraph, chance=0.9)
+            + self._some(*others, chance=0.06)
+            + self._some(self._section, chance=0.15)
+            + self._some(*intruders, chance=0.02 * max(self._names.telling, 0.2))
+            for _ in range(self._rng.choice((1, 1, 2, 3, 5, 9)))
+        )
+
+    def _paragraph(self) -> str:
+        return _tag(self._paragraph_tag, self._main_prose(), self._names.of_style())
+
+    def _main_prose(self) -> str:
+        words = self._main(self._prose(1, self._paragraph_words, self._punctuated)).split()
+        at = self._rng.randrange(len(words))
+        if self._chance(0.35):
+            tag = self._rng.choice(("a", "a", "span"))
+            words[at : at + 3] = [_tag(tag, " ".join(words[at : at + 3]), self._names.of_style())]
+        elif self._chance(0.1 * self._names.telling):
+            part = self._rng.choice(("advert", "advert", "notice", "form", "comments", "menu"))
+            words.insert(at + 1, _tag("span", self._prose(1, 15), self._names.revealing(part)))
+        return " ".join(words)
+
+    def _subheading(self) -> str:
+        tag, names = self._rng.choice(("h2", "h3")), self._some(self._names.of_section, chance=0.3)
+        return _tag(tag, self._main(self._words(1, 5)), names)
+
+    def _section(self) -> str:
+        inner = self._some(self._subheading, chance=0.8) + self._repeat(1, 3, self._paragraph)
+        inner += self._some(self._list, chance=0.1)
+        return _tag(self._rng.choice(("section", "div")), inner, self._names.of_section())
+
+    def _list(self) -> str:
+        shell = self._rng.choice(("<li>{}</li>", "<li>{}</li>", "<li><a>{}</a></li>"))
+        items = self._repeat(2, 4, lambda: shell.format(self._main(self._prose(1, 9, 0.3))))
+        return _tag("ul", items)
+
+    def _quote(self) -> str:
+        shell = self._rng.choice(
+            (
+                "<blockquote>{}</blockquote>",
+                "<blockquote><p>{}</p></blockquote>",
+                "<figure><img><figcaption>{}</figcaption></figure>",
+            )
+        )
+        return shell.format(self._main(self._prose(2, 40)))
+
+    def _listing(self) -> str:
+        code, remark = self._words(1, 20), self._words(1, 12)
+        self._main(f"{code} {remark}")
+        return _tag("pre", f"{code} {_tag('span', remark, self._rng.choice(('', 'comment')))}")
+
+    def _table(self) -> str:
+        def row() -> str:
+            return _tag("tr", self._repeat(2, 2, lambda: _tag("td", self._main(self._words(1, 4)))))
+
+        return _tag("table", self._repeat(1, 3, row))
+
+    def _wrapped(self, inner: str) -> str:
+        if self._chance(0.1 * self._semantic):
+            inner = _tag("main", inner)
+        while self._chance(0.3):
+            inner = _tag("div", inner, self._names.of_wrapper())
+        return inner
+
+    def _main(self, text: str) -> str:
+        self._main_blocks.append(text)
+        return text
+
+
 def _tag(tag: str, inner: str, names: str = "") -> str:
-    return f'<{tag} class="{names}">{inner}</{tag}>' if names else f"<{tag}>{inner}</{tag}>"
+    classes = " ".join(name for name in names.split() if not name.startswith("#"))
+    ids = "".join(f' id="{name[1:]}"' for name in names.split() if name.startswith("#"))
+    attributes = f' class="{classes}"{ids}' if classes else ids
+    return f"<{tag}{attributes}>{inner}</{tag}>"

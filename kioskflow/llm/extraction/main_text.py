@@ -6,12 +6,14 @@ A node is on if it is, or holds, main text. Each node has a potential with its p
 - if both are on, evidence for the parent, weighted by the node's share of the parent's text.
 
 So what a box holds speaks for or against the box, and the box for or against all that it holds.
-Since the shares add up to one, a thousand comments weigh no more than one would.
+Since the shares add up to one, a thousand comments weigh no more than one would. Both parts come
+from one small network over the node's features, so that a name can count for much in one setting
+and for nothing in another.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +22,25 @@ from pyspark.sql import functions as F
 
 from kioskflow.llm.core.batches import Columns, computed, whole_text, with_fields
 from kioskflow.llm.core.fitting import descend, log_sigmoid, sigmoid
-from kioskflow.llm.extraction.dom import parse
+from kioskflow.llm.extraction.dom import Node, parse
 from kioskflow.llm.extraction.features import Pages, describe
 from kioskflow.llm.extraction.layouts import labelled_layouts
 
 BLOCK_SEPARATOR = "\n\n"
-STEPS, LEARNING_RATE, WEIGHT_PENALTY = 150, 0.5, 0.05
+STEPS, PAGES_PER_STEP, LEARNING_RATE, WEIGHT_PENALTY = 1000, 32, 0.04, 0.02
+HIDDEN_UNITS = 24
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Three weights per feature: for being on below an off node, below an on node, and evidence."""
+    """Weights for a node's three scores: on below an off node, on below an on one, and evidence.
 
-    weights: np.ndarray
+    The features reach them `direct`, and through a hidden layer by `inner` and `outer`.
+    """
+
+    direct: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
 
     @classmethod
     def fit(
@@ -51,7 +59,7 @@ class ContentModel:
         return cls.from_examples(known.orderBy(F.xxhash64("html", "text")).take(max_pages))
 
     @classmethod
-    def for_common_layouts(cls, pages: int = 600) -> "ContentModel":
+    def for_common_layouts(cls, pages: int = 1600) -> "ContentModel":
         """Fit on `labelled_layouts`, for a corpus that has no labelled pages of its own."""
         return cls.from_examples(labelled_layouts(pages))
 
@@ -60,15 +68,19 @@ class ContentModel:
         """Maximise the likelihood of the states that pairs of HTML and main text imply."""
         if not examples:
             raise ValueError("There are no labelled pages to learn from")
-        trees = [parse(html) for html, _ in examples]
-        wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for _, text in examples]
-        is_main = [node.text in blocks for tree, blocks in zip(trees, wanted) for node in tree]
-        pages = describe(trees)
-        states = pages.forest.totals_below(np.array(is_main)) > 0
-        model = cls(np.zeros((pages.features.shape[1], 3)))
-        descend([model.weights], lambda: [model.gradient(pages, states)], STEPS, LEARNING_RATE)
+        starts = range(0, len(examples), PAGES_PER_STEP)
+        lots = [_labelled(examples[start : start + PAGES_PER_STEP]) for start in starts]
+        width, turns = lots[0][0].features.shape[1], cycle(lots)
+        inner = np.random.default_rng(0).normal(0, 0.3, (width, HIDDEN_UNITS)).astype(np.float32)
+        direct, outer = (np.zeros((rows, 3), np.float32) for rows in inner.shape)
+        model = cls(direct, inner, outer)
+        descend(model.weights, lambda: model.gradients(*next(turns)), STEPS, LEARNING_RATE)
         return model
 
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.direct, self.inner, self.outer]
+
     def extract(self, pages: DataFrame, *, html_column: str = "html") -> DataFrame:
         """Add `text`, replacing any such column: the blocks that are more likely on than off.
 
@@ -76,6 +88,7 @@ class ContentModel:
         are joined in page order by a blank line. Scripts, styles, controls and hidden elements have
         no text. Every row is returned, and repeated rows get the same result. A page that is null,
         empty or without main text gives the empty text. Broken and very long pages are read whole.
+        A node that is as likely off as on is left out, and no rows in means none out.
         """
 
         def texts(htmls: pa.Array) -> Columns:
@@ -85,26 +98,59 @@ class ContentModel:
 
     def main_texts(self, htmls: list[str]) -> list[str]:
         pages = describe([parse(html) for html in htmls])
-        is_on = (pages.forest.sum_product(self.potentials(pages)).on > 0.5).tolist()
-        blocks = [node.text if on else "" for node, on in zip(pages.nodes, is_on, strict=True)]
+        is_on = (pages.forest.sum_product(self.potentials(pages)).on.round(6) > 0.5).tolist()
+
+        def kept_text(at: int, node: Node) -> str:
+            return node.text_without({n for n, _ in node.pieces if not is_on[at + n]})
+
+        blocks = [kept_text(at, node) if is_on[at] else "" for at, node in enumerate(pages.nodes)]
         bounds = pairwise([*pages.forest.roots, len(blocks)])
         return [BLOCK_SEPARATOR.join(filter(None, blocks[start:end])) for start, end in bounds]
 
     def potentials(self, pages: Pages) -> np.ndarray:
         """Log potentials by [node, state of its parent, its own state]."""
-        scores = pages.features @ self.weights
-        off = log_sigmoid(-scores[:, :2])
-        potentials = np.stack([off, off + scores[:, :2]], axis=2)
-        potentials[:, 1, 1] += pages.shares * scores[:, 2]
-        return potentials
+        return _potentials(self._layers(pages)[1], pages.shares)
 
-    def gradient(self, pages: Pages, states: np.ndarray) -> np.ndarray:
+    def gradients(self, pages: Pages, states: np.ndarray) -> list[np.ndarray]:
         """Of the penalised negative log likelihood: expected less observed pairs of states."""
-        parents = pages.forest.parents
+        parents, (hidden, scores) = pages.forest.parents, self._layers(pages)
         above, own = ((parents < 0) | states[parents]).astype(int), states.astype(int)
-        excess = pages.forest.sum_product(self.potentials(pages)).pairs
+        excess = pages.forest.sum_product(_potentials(scores, pages.shares)).pairs
         excess[np.arange(len(states)), above, own] -= 1
-        chances = sigmoid(pages.features @ self.weights[:, :2])
-        for_states = excess[:, :, 1] - chances * (excess[:, :, 0] + excess[:, :, 1])
-        by_score = np.column_stack([for_states, pages.shares * excess[:, 1, 1]])
-        return pages.features.T @ by_score + WEIGHT_PENALTY * self.weights
+        for_states = excess[:, :, 1] - sigmoid(scores[:, :2]) * (excess[:, :, 0] + excess[:, :, 1])
+        for_evidence = pages.shares * excess[:, 1, 1]
+        at_scores = np.column_stack([for_states, for_evidence]).astype(hidden.dtype)
+        at_hidden = at_scores @ self.outer.T * (1 - hidden * hidden)
+        slopes = pages.features.T @ at_scores, pages.features.T @ at_hidden, hidden.T @ at_scores
+        return [slope + WEIGHT_PENALTY * own for slope, own in zip(slopes, self.weights)]
+
+    def _layers(self, pages: Pages) -> tuple[np.ndarray, np.ndarray]:
+        hidden = np.tanh(pages.features @ self.inner)
+        return hidden, pages.features @ self.direct + hidden @ self.outer
+
+
+def _potentials(scores: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    off = log_sigmoid(-scores[:, :2])
+    potentials = np.stack([off, off + scores[:, :2]], axis=2)
+    potentials[:, 1, 1] += shares * scores[:, 2]
+    return potentials
+
+
+def _labelled(examples: Sequence[tuple[str, str]]) -> tuple[Pages, np.ndarray]:
+    """The pages, and which of their nodes are or hold main text."""
+    trees = [parse(html) for html, _ in examples]
+    wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for _, text in examples]
+    pages, is_main = describe(trees), np.concatenate([*map(_main_nodes, trees, wanted)])
+    return pages, pages.forest.totals_below(is_main) > 0
+
+
+def _main_nodes(nodes: list[Node], wanted: set[str]) -> np.ndarray:
+    """The blocks that are `wanted`, whole or less one or all inline nodes, and the inlines left."""
+    is_main = np.zeros(len(nodes), bool)
+    for at, node in enumerate(nodes):
+        inlines = {number for number, _ in node.pieces} - {0}
+        for cut in (set(), inlines, *({number} for number in inlines)):
+            if node.text_without(cut) in wanted:
+                is_main[[at, *(at + number for number in inlines - cut)]] = True
+                break
+    return is_main

@@ -42,6 +42,17 @@ LAYOUTS = {
     "advert as a paragraph": f"""<nav>{LINKS}</nav><article>{STORY}
         <p class="advert">Cheap boats for the whole family, at the old pier, today only.</p>""",
     "menu with teasers": f"<article>{STORY}</article><nav>{LINKS}{f'<p>{REMARK}</p>' * 6}</nav>",
+    "article about legal matters": f"""<nav>{LINKS}</nav><article class="post category-legal">
+        {STORY}</article><footer>© Coast Post</footer>""",
+    "paragraphs in a styled box": f"""<nav>{LINKS}</nav><article><h1>Ferry late</h1>
+        <div class="margin-top"><p>{FIRST}</p><p>{SECOND}</p></div></article>""",
+    "long sidebar": f"<article>{STORY}</article><aside>{f'<p>{REMARK}</p>' * 20}</aside>",
+    "adverts in and between lines": f"""<article><h1>Ferry late</h1>
+        <p>{FIRST} <span class="advert">Cheap boats, today only.</span></p>
+        <ins class="ad">Oars at half price.</ins><p>{SECOND}</p></article>""",
+    "custom element": f"<article>{STORY}<amp-ad><div>Cheap boats today.</div></amp-ad></article>",
+    "names in German": f"""<div class="inhalt">{STORY}</div>
+        <div class="kommentare"><p>{REMARK}</p><p>{REMARK}</p></div>""",
 }
 
 
@@ -70,14 +81,19 @@ def test_sum_product_equals_summing_over_all_states():
 def test_gradient_equals_the_slope_of_the_likelihood():
     pages = describe([parse("<nav><a>Home</a></nav><div><p>One.</p><p>Two more.</p></div>")])
     labels = np.array([1, 0, 0, 1, 1, 1, 1, 1], bool)
-    weights, direction = np.random.default_rng(0).normal(0, 0.3, (2, pages.features.shape[1], 3))
+    rng, width = np.random.default_rng(0), pages.features.shape[1]
+    shapes = (width, 3), (width, 4), (4, 3)
+    weights, directions = zip(*(rng.normal(0, 0.3, (2, *shape)) for shape in shapes))
 
-    def loss(at: np.ndarray) -> float:
-        states, logs = log_weights(pages.forest.parents, ContentModel(at).potentials(pages))
-        return WEIGHT_PENALTY * (at**2).sum() / 2 - logs[(states == labels).all(axis=1)].item()
+    def loss(step: float) -> float:
+        at = [own + step * direction for own, direction in zip(weights, directions)]
+        states, logs = log_weights(pages.forest.parents, ContentModel(*at).potentials(pages))
+        penalty = WEIGHT_PENALTY * sum((each**2).sum() for each in at) / 2
+        return penalty - logs[(states == labels).all(axis=1)].item()
 
-    slope = (loss(weights + 1e-5 * direction) - loss(weights - 1e-5 * direction)) / 2e-5
-    assert (ContentModel(weights).gradient(pages, labels) * direction).sum() == pytest.approx(slope)
+    gradients = ContentModel(*weights).gradients(pages, labels)
+    slope = sum((gradient * direction).sum() for gradient, direction in zip(gradients, directions))
+    assert slope == pytest.approx((loss(1e-5) - loss(-1e-5)) / 2e-5)
 
 
 @pytest.mark.parametrize(
@@ -100,6 +116,31 @@ def test_the_story_is_found_in_any_layout(model, layout):
     assert model.main_texts([LAYOUTS[layout]]) == [f"Ferry late\n\n{FIRST}\n\n{SECOND}"]
 
 
+@pytest.mark.parametrize("slug", ["discussion", "related-work", "side-effects"])
+def test_a_section_is_kept_whatever_its_subject(model, slug):
+    section = f'<section id="{slug}"><h2>More</h2><p>{REMARK}</p></section>'
+    page = f"<nav>{LINKS}</nav><article>{STORY}{section}</article><footer>© Coast Post</footer>"
+    assert model.main_texts([page]) == ["\n\n".join(["Ferry late", FIRST, SECOND, "More", REMARK])]
+
+
+def test_a_list_of_links_between_paragraphs_is_kept(model):
+    listed = '<ul><li><a href="/a">The timetable</a><li><a href="/b">The report</a></ul>'
+    page = f"<nav>{LINKS}</nav><article><h1>Late</h1><p>{FIRST}</p>{listed}<p>{SECOND}</p>"
+    blocks = ["Late", FIRST, "The timetable", "The report", SECOND]
+    assert model.main_texts([page]) == ["\n\n".join(blocks)]
+
+
+def test_a_page_that_is_only_a_form_has_no_main_text(model):
+    fields = "<label>Name <input></label><label>Password <input type=password></label>"
+    form = f"<form><h1>Sign in</h1><p>Enter your details to go on.</p>{fields}</form>"
+    assert model.main_texts([form, f"<nav>{LINKS}</nav><main>{form}</main>"]) == ["", ""]
+
+
+def test_a_block_as_likely_off_as_on_is_left_out(model):
+    undecided = ContentModel(*(0 * weights for weights in model.weights))
+    assert undecided.main_texts([f"<p>{FIRST}</p>"]) == [""]
+
+
 def test_an_article_of_one_word_is_kept(model):
     page = f"<nav>{LINKS}</nav><article><p>Cancelled</p></article><footer>© Coast Post</footer>"
     assert model.main_texts([page]) == ["Cancelled"]
