@@ -30,7 +30,8 @@ def remove_repeated_lines(
 
     Every row is returned. A null text is empty, and a text of too few lines stays whole. Texts of
     any length are searched whole. Different texts under one id are ordered by their hashes. Rows
-    equal in id and text are one document listed twice, and get the same result.
+    equal in id and text are one document listed twice, and get the same result. No rows in means
+    none out.
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")

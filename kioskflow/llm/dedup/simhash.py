@@ -61,8 +61,9 @@ def near_copy_classes(
 
     A null text or one without words has the fingerprint zero, which links like any other. Texts of
     any length are hashed whole. Repeated rows each get their row. A row without an id links others
-    but names no class, so a class of only such rows has a null id. No other column is read.
-    `slice_rows` is the size from which a bucket is split, and changes no result.
+    but names no class, so a class of only such rows has a null id. No other column is read, and no
+    rows in means none out. `slice_rows` is the size from which a bucket is split, and changes no
+    result.
     """
     classes = _classes(docs, shingle_words, max_distance, id_column, text_column, slice_rows)
     digits = F.lower(F.lpad(F.hex("node"), BITS // 4, "0")).alias("fingerprint")

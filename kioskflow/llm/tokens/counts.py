@@ -89,8 +89,8 @@ def count_tokens(
     given; nothing else is changed, since that could change the count. Special strings count as the
     tokenizer's definition says.
 
-    Every row is returned, and repeated rows get the same count. Other columns pass through, except
-    that the two added ones replace any of the same names.
+    Every row is returned, repeated rows get the same count, and no rows in means none out. Other
+    columns pass through, except that the two added ones replace any of the same names.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     cache = CountCache(spark, cache_folder, definition)

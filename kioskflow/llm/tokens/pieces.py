@@ -62,7 +62,10 @@ class PieceCodec:
         self._is_shown = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's ids, and whether the original library gives the same for all its words."""
+        """Each text's ids, and whether the backend and the original agree on all its words.
+
+        Where they don't, the word gets the original's ids.
+        """
         parts = self._words(texts)
         packed, differs = self._memo(parts.distinct).flatten()
         data, bounds = flat_bytes(packed.cast(pa.large_binary()).take(parts.codes))
@@ -85,9 +88,9 @@ class PieceCodec:
     def verify(self) -> None:
         """Raise unless whole `PARITY_PROBES` come out as from the original library, both ways."""
         expected = self._original.encode(list(PARITY_PROBES), num_threads=1)
-        ids, _ = self.encode(pa.array(PARITY_PROBES))
+        ids, parity = self.encode(pa.array(PARITY_PROBES))
         decoded = [self._original.decode(each) for each in expected]
-        if ids.to_pylist() != expected or self.decode(ids) != decoded:
+        if not parity.all() or ids.to_pylist() != expected or self.decode(ids) != decoded:
             raise ValueError("The rebuilt model does not behave as SentencePiece does")
 
     def _words(self, texts: pa.Array) -> words.Words:
@@ -101,7 +104,7 @@ class PieceCodec:
         encodings = self._backend.encode_batch_fast(parts, add_special_tokens=False)
         ours = (encoding.ids for encoding in encodings)
         theirs = self._original_for_words.encode(parts, num_threads=1)
-        return [(array("i", ids).tobytes(), ids != other) for ids, other in zip(ours, theirs)]
+        return [(array("i", right).tobytes(), ids != right) for ids, right in zip(ours, theirs)]
 
 
 def encode_pieces(
@@ -110,11 +113,13 @@ def encode_pieces(
     """Encode every whole text, adding these columns in place of any of the same names:
 
     - `token_ids`, without begin or end marks, and their number `n_tokens`;
-    - `parity`: whether the SentencePiece library gives the same ids for each of its words;
+    - `parity`: whether the SentencePiece library gives the same ids for each of its words. A word
+      for which it doesn't gets the library's, so that no wrong id is ever passed on;
     - `round_trip`: whether the ids decode to the text. A model that normalises may not allow that.
 
-    Every row is returned, and repeated rows get the same result. A null text is empty and has no
-    ids. The names of control pieces are ordinary text. Each task encodes with `threads` threads.
+    Every row is returned, repeated rows get the same result, and no rows in means none out. A null
+    text is empty and has no ids. The names of control pieces are ordinary text. Each task encodes
+    with `threads` threads.
     """
     model_file = _verified(docs, model_path)
 

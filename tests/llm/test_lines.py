@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from kioskflow.llm.dedup.lines import remove_repeated_lines
 from tests.llm.brute_force import without_later_lines
 from tests.llm.corpus import documents, passed_through, rows_of, with_clashing_columns
@@ -29,6 +31,12 @@ def test_worked_example_with_odd_rows(spark):
     assert passed_through(found)
 
 
+def test_of_two_texts_under_one_id_the_lower_hash_comes_first(spark):
+    docs = documents(spark, [(1, "a\nb\nc\nleft"), (1, "a\nb\nc\nright")])
+    found = remove_repeated_lines(docs).orderBy(F.xxhash64("text")).collect()
+    assert [row["n_lines_removed"] for row in found] == [0, 3]
+
+
 def test_random_and_very_long_texts(spark):
     rng = random.Random(0)
     texts = [

@@ -7,11 +7,11 @@ import corpus_pipeline
 from kioskflow.sources.workspace import tabulate
 from tests.llm.corpus import documents, frame, passed_through, prose, rows_of, with_clashing_columns
 from tests.llm.test_quality import junk
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, plan_of, scratch_tables, settings
 from tests.test_query_plans import LONG_NAMES, shuffles, steps_above
 
 CLEAN, JUNK = range(150), range(150, 210)
-COPY, SHARED_LINES, ORIGINAL, NEAR_COPY, LEAK, NULL, EMPTY, TWICE = range(300, 308)
+COPY, SHARED_LINES, ORIGINAL, NEAR_COPY, LEAK, NULL, EMPTY, TWICE, LONG, EDITED = range(300, 310)
 
 
 def write_tables(spark, folder, docs, labels, items) -> str:
@@ -32,6 +32,7 @@ def planted_dir(spark, tmp_path_factory) -> str:
 
     texts = {n: page() for n in CLEAN} | {n: junk(rng) for n in JUNK}
     question, one_line = prose(rng, 25), prose(rng, 50_000)
+    many_lines = page(40).split("\n")
     texts |= {
         COPY: texts[0],
         SHARED_LINES: f"{page(2)}\n{texts[1]}",
@@ -41,6 +42,8 @@ def planted_dir(spark, tmp_path_factory) -> str:
         NULL: None,
         EMPTY: "",
         TWICE: page(),
+        LONG: "\n".join(many_lines),
+        EDITED: "\n".join([*many_lines[:20], f"{many_lines[20]} tare", *many_lines[21:]]),
     }
     docs = [*texts.items(), (TWICE, texts[TWICE]), (None, page())]
     labels = [(n, int(n in CLEAN)) for n in (*CLEAN, *JUNK)]
@@ -51,7 +54,7 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, planted_dir):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     schema, before = docs.dtypes, {row["doc_id"]: row for row in rows_of(docs)}
     left = set(before)
-    dropped = [{*JUNK, NULL, EMPTY}, {COPY}, {NEAR_COPY}, {LEAK}]
+    dropped = [{*JUNK, NULL, EMPTY}, {COPY, EDITED}, {NEAR_COPY}, {LEAK}]
     for (_, stage), gone in zip(corpus_pipeline.STAGES, dropped):
         docs = tabulate(stage(spark, docs, planted_dir))
         rows, left = rows_of(docs), left - gone
@@ -81,5 +84,7 @@ def test_a_stage_shuffles_the_texts_at_most_once(spark, planted_dir, stage, expe
     assert shuffles(steps_above(plan, "documents.parquet")) == expected
 
 
-def test_empty_tables(spark, tmp_path):
+def test_empty_tables_and_that_a_run_leaves_only_its_result(spark, tmp_path):
+    before = scratch_tables(spark)
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []
+    assert len(scratch_tables(spark) - before) == 1
