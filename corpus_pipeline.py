@@ -15,6 +15,9 @@ from kioskflow.llm.dedup.lines import remove_repeated_lines
 from kioskflow.llm.dedup.simhash import drop_near_copies
 from kioskflow.sources.workspace import ScratchScope, discard, tabulate
 
+# A document of which this much has come before is a near copy, and what is left only its edits.
+COPIED_SHARE = 0.8
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes texts without a word."""
@@ -23,7 +26,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of any three lines, and drop the documents that this leaves blank."""
+    """Cut later copies of any three lines, and drop the documents of which this leaves too little.
+
+    The remnant of a near copy no longer resembles its original, so no later stage could catch it.
+    """
     cut = remove_repeated_lines(_packed(docs))
     kept, untouched = F.col("kept_text"), F.size("removed_spans") == 0
     shortened = F.col("row").withField("text", kept)
@@ -31,7 +37,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
         length = F.length(kept).cast(docs.schema["n_chars"].dataType)
         shortened = shortened.withField("n_chars", length)
     row = F.when(untouched, F.col("row")).otherwise(shortened)
-    return cut.where(untouched | kept.rlike(r"\S")).select(row.alias("row")).select("row.*")
+    has_its_own = kept.rlike(r"\S") & (F.length(kept) > (1 - COPIED_SHARE) * F.length("text"))
+    return cut.where(untouched | has_its_own).select(row.alias("row")).select("row.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
