@@ -11,6 +11,7 @@ from kioskflow.periods import PeriodSeries
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
+from kioskflow.sources.workspace import ScratchScope
 
 SCHEMA = """
     month_start date, sort_type int, product string, sort_mode string, manifests double,
@@ -47,6 +48,7 @@ def backfill(
     for first in range(0, len(pending), months_per_pass):
         batch = pending[first : first + months_per_pass]
         series = PeriodSeries.of_months(batch)
-        lines = Dispatch(tables, series, rules).reported_lines(run_date)
-        table.replace(summarise(lines, [*series.keys, *SEGMENT], rules), partitions=batch)
+        with ScratchScope():
+            lines = Dispatch(tables, series, rules).reported_lines(run_date)
+            table.replace(summarise(lines, [*series.keys, *SEGMENT], rules), partitions=batch)
     return pending

@@ -13,6 +13,7 @@ from kioskflow.periods import history_window
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
+from kioskflow.sources.workspace import ScratchScope
 
 FORECAST_SCHEMA = f"{RANKED_SCHEMA}, shift int"
 
@@ -35,9 +36,10 @@ def store_forecast(
     rules: ForecastRules = ForecastRules(),
 ) -> None:
     """Run the forecast and replace one region with it, or all. An empty run empties the region."""
-    run = Forecast(tables, history_window(run_date, shift), rules, region_id).ranked()
     regions = None if region_id is None else [region_id]
-    table.replace(run.withColumn("shift", F.lit(shift)), regions)
+    with ScratchScope():
+        run = Forecast(tables, history_window(run_date, shift), rules, region_id).ranked()
+        table.replace(run.withColumn("shift", F.lit(shift)), regions)
 
 
 def book_table(spark: SparkSession, path: str) -> StoredTable:
@@ -72,5 +74,6 @@ def merge_run(
     """Run the forecast and merge its orders, unless the book has that run or a later one."""
     batch = run_date.toordinal()
     if not book.has_batch(batch):
-        orders = Forecast(tables, history_window(run_date), rules).listed_orders()
-        book.replace(revised_book(book.read(), orders, run_date), batch=batch)
+        with ScratchScope():
+            orders = Forecast(tables, history_window(run_date), rules).listed_orders()
+            book.replace(revised_book(book.read(), orders, run_date), batch=batch)

@@ -9,6 +9,7 @@ merges small layers, so that their number stays logarithmic in the size of the t
 As with `StoredTable`, a write takes effect through a version file, and nothing is ever deleted.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -32,6 +33,9 @@ INTERVAL_BITS = 12
 
 LAYERS_PER_COMPACTION = 8
 
+# Layers whose places don't overlap cost a batch nothing, but every version file lists them.
+MAX_LAYERS = 64
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -97,15 +101,27 @@ class Journal:
         if layers and layers[-1].batch >= batch:
             self._commit(number, [layer for layer in layers if layer.batch < batch])
 
-    def compact(self) -> None:
-        """Merge the latest layers, if there are enough and the first is no larger than the rest."""
-        number, layers = self._state()
+    def compact(self, before: float = math.inf) -> None:
+        """Merge the latest layers, if there are enough and the first is no larger than the rest.
+
+        Only those `before` a batch are taken, so that this one can still be taken in again.
+        """
+        number, all_layers = self._state()
+        layers = [layer for layer in all_layers if layer.batch < before]
         for first in range(len(layers) - LAYERS_PER_COMPACTION + 1):
             if layers[first].rows <= sum(layer.rows for layer in layers[first + 1 :]):
                 rows = self._merged(layers[first:]).repartitionByRange(self._place, *self.keys)
-                self._commit(number, [*layers[:first], self._write(rows, layers[-1].batch)])
+                merged = self._write(rows, layers[-1].batch)
+                self._commit(number, [*layers[:first], merged, *all_layers[len(layers) :]])
                 return
 
+    def is_crowded(self) -> bool:
+        """Whether there are very many layers, or late rows have stretched many over one place."""
+        layers = self.layers()
+        filled = [layer for layer in layers if layer.rows]
+        depths = (sum(other.low <= layer.low <= other.high for other in filled) for layer in filled)
+        return len(layers) >= MAX_LAYERS or max(depths, default=0) >= LAYERS_PER_COMPACTION
+
     def live_folders(self) -> list[str]:
         """The folders of the current version. A retention policy may clear all others in `data`."""
         return [f"{self.path}/{layer.folder}" for layer in self.layers()]

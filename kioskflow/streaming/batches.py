@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from kioskflow.sources.layers import Journal
+from kioskflow.sources.workspace import ScratchScope
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_PARTITIONS = 32
@@ -15,9 +16,17 @@ def drain(
 ) -> None:
     """Hand each available batch to `apply`, which may see the last one again after a stop.
 
-    Then, when no batch can come again, compact the `tables` that they went into.
+    Once a batch has begun, no earlier one can come again. So the `tables` that they go into are
+    compacted between batches where that has become worthwhile, and once more at the end.
     """
-    _run(stream, store, apply, "append")
+
+    def compact_and_apply(rows: DataFrame, batch: int) -> None:
+        for table in tables:
+            if table.is_crowded():
+                table.compact(before=batch)
+        apply(rows, batch)
+
+    _run(stream, store, compact_and_apply, "append")
     for table in tables:
         table.compact()
 
@@ -44,10 +53,14 @@ def session_for_small_state(
 
 
 def _run(stream: DataFrame, store: str, apply: Callable, mode: str) -> None:
+    def in_scope(rows: DataFrame, batch: int) -> None:
+        with ScratchScope():
+            apply(rows, batch)
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{store}/checkpoint")
-        .foreachBatch(apply)
+        .foreachBatch(in_scope)
         .trigger(availableNow=True)
         .start()
     )

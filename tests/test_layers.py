@@ -1,11 +1,16 @@
+import math
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kioskflow.sources import layers
 from kioskflow.sources.layers import Journal, SummedTable, UpsertedTable
-from tests.support import assert_same_rows, frame, plan_of
+from kioskflow.sources.workspace import tabulate
+from kioskflow.streaming.batches import drain
+from tests.support import arrow_table, assert_same_rows, frame, plan_of, scratch_tables
 
 SCHEMA = "sack_id bigint, item_id int, amount bigint"
 KEYS = ["sack_id", "item_id"]
@@ -48,6 +53,38 @@ def test_a_large_layer_is_not_rewritten_for_small_ones(spark, tmp_path, monkeypa
     assert table.layers()[0] == first and [layer.rows for layer in table.layers()] == [100, 3]
 
 
+def test_a_batch_that_may_come_again_is_not_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "LAYERS_PER_COMPACTION", 2)
+    table = table_of(SummedTable, spark, tmp_path, [BATCHES[0], BATCHES[0], BATCHES[2]])
+
+    table.compact(before=2)
+
+    assert [layer.batch for layer in table.layers()] == [1, 2]
+    assert_same_rows(table.added_by(2), BATCHES[2])
+
+
+def test_a_hundred_batches_that_span_all_history_leave_few_layers(spark, tmp_path):
+    inputs = tmp_path / "inputs"
+    inputs.mkdir()
+    for batch in range(100):
+        rows = [(sack, batch, 1) for sack in (0, batch // 2 + 1, batch + 2)]
+        pq.write_table(arrow_table(StructType.fromDDL(SCHEMA), rows), inputs / f"{batch}.parquet")
+    table, stacks = table_of(SummedTable, spark, tmp_path / "table", []), []
+
+    def add(rows, batch):
+        stacks.append(table.layers())
+        table.add(tabulate(rows), batch)
+
+    before = scratch_tables(spark)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(inputs))
+    drain(stream, str(tmp_path), add, table)
+
+    assert len(stacks) == 100 and table.read().count() == 300
+    assert max(map(len, stacks)) <= layers.LAYERS_PER_COMPACTION + math.log2(100)
+    assert sum(layer.rows for layer in set(sum(stacks, []))) < 300 * math.log2(100)
+    assert not scratch_tables(spark) - before
+
+
 def test_only_the_ranges_around_a_batch_are_scanned(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layers, "MAX_RANGES", 3)
     extremes = [(-(2**63), 1, 1), (2**63 - 1, 1, 1)]

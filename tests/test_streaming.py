@@ -122,6 +122,29 @@ def test_rows_read_and_written_per_batch_do_not_grow_with_history(
     assert len(costs) == 1 and all(0 < rows <= 2 * BATCH_ROWS for rows in costs.pop())
 
 
+def test_bookings_months_late_are_compacted_as_the_stream_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kioskflow.sources.layers.LAYERS_PER_COMPACTION", 3)
+    ledger = messy_tables(seed=3)["retail_ledger"]
+    inputs, store = tmp_path / "inputs", str(tmp_path / "store")
+    for batch in range(9):
+        add_file(inputs, "retail_ledger", ledger[batch::9])
+    opened, scan = [], Journal._scan
+
+    def noting_scan(table, layers):
+        opened.append(len(layers))
+        return scan(table, layers)
+
+    monkeypatch.setattr(Journal, "_scan", noting_scan)
+
+    # Three batches take six commits and their compaction two, so this stops within the fourth.
+    with stop_at_commit(10), pytest.raises(StreamingQueryException, match="Interrupted"):
+        streams.stream_outlet_demand(spark, str(inputs), store=store, files_per_batch=1)
+    totals = streams.stream_outlet_demand(spark, str(inputs), store=store, files_per_batch=1)
+
+    assert_same_rows(totals, run_sql(str(inputs), streams_sql.CYCLE_DEMAND))
+    assert max(opened) <= 4
+
+
 def test_later_bookings_give_and_take_the_uplift(spark, tmp_path):
     inputs, store = tmp_path / "inputs", str(tmp_path / "store")
     for received, sold_signed, demand in [(10, -9, 9), (None, -1, 12), (0, 2, 8)]:
