@@ -1,4 +1,4 @@
-"""Both main reports in one run, stored and summed up for control."""
+"""Both main reports in one run, side by side or summed up for control."""
 
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kioskflow.operators.dispatch.workload import SEGMENT
+from kioskflow.operators.retail.deliveries import PAIR
+from kioskflow.periods import Period
 from kioskflow.plans import forecast, workload
 from kioskflow.plans.defaults import PERIOD, RUN_DATE
 from kioskflow.rules import DispatchRules
@@ -51,6 +53,29 @@ def report_control_totals(
     )
 
 
+def reports_by_key(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    period: Period = PERIOD,
+    table: str = "forecast_by_key",
+    store: str | None = None,
+) -> DataFrame:
+    """Publish the forecast, and list it with the workload under the source's own keys.
+
+    One row per region, outlet and title of the `forecast`, and one per shipment and product of
+    `dispatch`, for loading back into the source. Keys keep their type, be it of 19 digits.
+    """
+    orders = forecast.retail_forecast(spark, data_dir, run_date=run_date, table=table, store=store)
+    work = workload.workload_by_shipment(spark, data_dir, period=period, run_date=run_date)
+    ranked = [*PAIR, "row_no", "outlet_rank", "score", "order_qty"]
+    measured = work.drop("shipment_no", "suffix", "pickup")
+    return orders.select(F.lit("forecast").alias("report"), *ranked).unionByName(
+        measured.withColumn("report", F.lit("dispatch")), allowMissingColumns=True
+    )
+
+
 def _totals(rows: DataFrame, report: str, segment: str, measures: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(F.lit(report).alias("report"), F.col(segment).cast("string").alias("segment"))

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.operators.joins import lookup
-from kioskflow.sources.schemas import ID, INT, REAL, SCHEMAS, TEXT, TIME, SchemaError, record
+from kioskflow.sources.schemas import (
+    ID,
+    INT,
+    REAL,
+    SCHEMAS,
+    TEXT,
+    TIME,
+    SchemaError,
+    record,
+    with_ids_of,
+)
 from kioskflow.sources.tables import Tables
 
 # The source tables, with the columns that they must have. `sales` may also have `booked_ts`.
@@ -50,14 +60,16 @@ SOURCE_SCHEMAS = {
 def from_normalised(load: Callable[[str], DataFrame]) -> Tables:
     """The input tables over source tables that `load` returns by name, for instance over JDBC.
 
-    Columns are cast to the declared types, so ids may be decimals and flags may be booleans. A
-    missing column is an error. Labour norms and issue costs are loaded under their own names.
+    Columns are cast to the declared types, so flags may be booleans. Ids of 19 digits stay
+    decimals, so that none is lost or merged. A missing column is an error. Labour norms and issue
+    costs are loaded under their own names.
     """
     source = _Source(load)
 
     def conformed(name: str) -> DataFrame:
         rows = getattr(source, name)() if hasattr(source, name) else load(name)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in SCHEMAS[name]))
+        declared = with_ids_of(rows.schema, SCHEMAS[name])
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
     return Tables(conformed)
 
@@ -129,7 +141,8 @@ class _Source:
         return self._joined(self._load("weight_check_line"), "weight_check", *header, how="inner")
 
     def _load(self, table: str) -> DataFrame:
-        rows, declared = self._unchecked(table), SOURCE_SCHEMAS[table]
+        rows = self._unchecked(table)
+        declared = with_ids_of(rows.schema, SOURCE_SCHEMAS[table])
         present = {name.lower() for name in rows.columns}
         if missing := [name for name in declared.names if name not in present]:
             raise SchemaError(f"{table}: {'; '.join(f'{name} is missing' for name in missing)}")

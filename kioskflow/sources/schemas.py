@@ -3,7 +3,7 @@
 A *family* is a title and an *item* is one issue of it. The first column of `families`, `issues`,
 `outlets`, `manifests`, `routes`, `destinations`, `shipments`, `weight_checks`, `labour_norms` and
 `issue_costs` is a unique key. Nothing else is assumed: other columns may be null, rows may repeat
-and ids may point nowhere.
+and ids may point nowhere. An id is a `bigint`, or a `decimal(19,0)` where that is too small.
 """
 
 from pyspark.sql.types import (
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 ID = LongType()
+WIDE_ID = DecimalType(19, 0)
 INT = IntegerType()
 REAL = DoubleType()
 TEXT = StringType()
@@ -112,6 +113,18 @@ MONTH_COLUMNS = {
 }
 
 
+def with_ids_of(found: StructType, declared: StructType) -> StructType:
+    """`declared`, with `WIDE_ID` for each id that `found` has as a decimal too wide for an `ID`."""
+    types = {field.name.lower(): field.dataType for field in found}
+
+    def type_of(field: StructField) -> DataType:
+        given = types.get(field.name)
+        is_wide = isinstance(given, DecimalType) and given.precision >= WIDE_ID.precision
+        return WIDE_ID if field.dataType == ID and is_wide else field.dataType
+
+    return record(**{field.name: type_of(field) for field in declared})
+
+
 def check_schema(table: str, found: StructType, declared: StructType) -> None:
     """Raise `SchemaError` unless every declared column is there with its type. Extras are fine."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kioskflow.sources.files import Location
-from kioskflow.sources.schemas import MONTH_COLUMNS, SCHEMAS, check_schema
+from kioskflow.sources.schemas import MONTH_COLUMNS, SCHEMAS, check_schema, with_ids_of
 
 
 class Tables:
@@ -54,7 +54,7 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(f"There is no input table called {name}")
         rows = self._load(name)
-        check_schema(name, rows.schema, SCHEMAS[name])
+        check_schema(name, rows.schema, with_ids_of(rows.schema, SCHEMAS[name]))
         months = (column for column in MONTH_COLUMNS.values() if column in rows.columns)
         table = rows.select(*SCHEMAS[name].names, *months)
         setattr(self, name, table)
@@ -67,8 +67,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Spark would fill a missing column with nulls, so the stored schema is checked first.
     """
     path = f"{data_dir}/{name}.parquet"
-    check_schema(name, _stored_schema(spark, path, Location(spark, path).modified()), SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    stored = _stored_schema(spark, path, Location(spark, path).modified())
+    declared = with_ids_of(stored, SCHEMAS[name])
+    check_schema(name, stored, declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 @lru_cache(maxsize=256)

@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -133,6 +134,36 @@ def test_both_reports_run_on_normalised_catalog_tables(spark, tmp_path):
     assert read_published(spark, "dispatch_report", str(tmp_path)).count() == 1
 
 
+def test_keys_of_nineteen_digits_are_neither_lost_nor_merged(spark, tmp_path, everything_hot):
+    """As doubles these ids would all be equal. Those that fit may also be held as longs."""
+    top = 10**19 - 1
+    outlets = [top, top - 1, -top]
+    wide = NORMALISED | {
+        "outlet": (NORMALISED["outlet"][0], [(outlet, "A", False, 9) for outlet in outlets]),
+        "sales": (NORMALISED["sales"][0], [(1, n, 1, 1, NOON, 5, -4, 9, 1) for n in outlets] * 6),
+        "sack": (NORMALISED["sack"][0], [(top, top), (top - 1, top - 1)]),
+        "sack_line": (NORMALISED["sack_line"][0], [(top, 1, 25)] * 6 + [(top - 1, 1, 7)]),
+        "shipment": (
+            NORMALISED["shipment"][0],
+            [(top - n, 1, 1, 1, 1, 0, NOON if n in (0, 1, 9) else None, "1") for n in range(10)],
+        ),
+    }
+    for name, (schema, rows) in wide.items():
+        widened = re.sub(r"(outlet|sack|shipment)_id([ :])\w+", r"\1_id\2decimal(19,0)", schema)
+        frame(spark, widened, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    stored = {"table": "wide_keys", "store": str(tmp_path)}
+    found = JOBS["reports_by_key"](
+        spark, f"normalised:{tmp_path}", run_date=date(2024, 8, 20), **stored
+    )
+
+    ranks = rows_of(found.where("report = 'forecast'"), "outlet_id", "outlet_rank")
+    assert sorted(ranks) == [(-top, 1), (top - 1, 2), (top, 3)]
+    picks = rows_of(found.where("report = 'dispatch'"), "shipment_id", "packs", "loose_copies")
+    assert sorted(picks) == [(top - 1, 0, 7), (top, 12, 30)]
+    assert dict(spark.table("wide_keys").dtypes)["outlet_id"] == "decimal(19,0)"
+
+
 def test_jobs_read_catalog_tables_and_normalised_folders(spark, tmp_path):
     sales = frame(spark, *NORMALISED["sales"])
     sales.write.parquet(f"{tmp_path}/sales.parquet")
