@@ -9,6 +9,10 @@ from kioskflow.periods import Period, add_months
 
 RUN_DATE = date(2025, 1, 20)
 PREVIOUS_RUN_DATE = date(2024, 12, 20)
+RECENT_RUN_DATES = (date(2024, 10, 20), date(2024, 11, 20), PREVIOUS_RUN_DATE, RUN_DATE)
+
+# The first run whose history window the ledger covers.
+FIRST_RUN_DATE = date(2024, 4, 20)
 
 # An earlier run, whose orders would have been supplied within the history window of `RUN_DATE`.
 TESTED_RUN_DATE = date(2024, 9, 10)

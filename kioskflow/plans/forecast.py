@@ -12,12 +12,13 @@ from kioskflow.operators.retail import order_book
 from kioskflow.operators.retail.deliveries import PAIR, window_deliveries, with_demand
 from kioskflow.operators.retail.demand import Demand
 from kioskflow.operators.retail.forecast import Forecast, busiest_region, within_capacity
+from kioskflow.operators.retail.retention import RetainedForecast
 from kioskflow.operators.retail.titles import highest_prices, planned_issues
 from kioskflow.periods import history_window
-from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RUN_DATE
+from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RECENT_RUN_DATES, RUN_DATE
 from kioskflow.plans.inputs import open_tables
 from kioskflow.sources.catalog import publish
-from kioskflow.sources.workspace import new_folder
+from kioskflow.sources.workspace import ScratchScope, new_folder
 
 
 def _demand(spark: SparkSession, data_dir: str, run_date: date, shift: int) -> Demand:
@@ -28,6 +29,11 @@ def _forecast(spark: SparkSession, data_dir: str, run_date: date, shift: int) ->
     return Forecast(open_tables(spark, data_dir), history_window(run_date, shift))
 
 
+def _publish(forecast: Forecast, table: str, store: str | None) -> DataFrame:
+    with ScratchScope():
+        return publish(forecast.ranked(), table, store)
+
+
 def retail_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -47,7 +53,7 @@ def retail_forecast(
     """
     window = history_window(run_date, shift, legacy_year=legacy_year)
     forecast = Forecast(open_tables(spark, data_dir), window, region_id=region_id)
-    return publish(forecast.ranked(), table, store)
+    return _publish(forecast, table, store)
 
 
 def retail_forecast_one_region(
@@ -68,7 +74,7 @@ def retail_forecast_one_region(
     if region_id is None:
         region_id = busiest_region(tables.retail_ledger)
     forecast = Forecast(tables, history_window(run_date, shift), region_id=region_id)
-    return publish(forecast.ranked(), table, store)
+    return _publish(forecast, table, store)
 
 
 def forecast_republish(
@@ -85,10 +91,30 @@ def forecast_republish(
     """
     tables = open_tables(spark, data_dir)
     for run_date in run_dates:
-        publish(Forecast(tables, history_window(run_date)).ranked(), table, store)
+        _publish(Forecast(tables, history_window(run_date)), table, store)
     return spark.table(table)
 
 
+def forecast_retention(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_dates: Sequence[date] = RECENT_RUN_DATES,
+    table: str = "retained_forecast",
+    store: str | None = None,
+) -> DataFrame:
+    """Publish successive runs, free each one that is replaced, and keep a history of the orders.
+
+    One row per region, outlet, title and stretch of runs in which its order was the same and not
+    zero. `valid_to` is the run that ended the stretch, or null. Stored runs are not run again.
+    """
+    tables = open_tables(spark, data_dir)
+    retained = RetainedForecast(spark, table, store or new_folder(spark, "retained-forecast"))
+    for run_date in sorted(run_dates):
+        retained.publish(tables, run_date)
+    return retained.history()
+
+
 def forecast_region_refresh(
     spark: SparkSession,
     data_dir: str,

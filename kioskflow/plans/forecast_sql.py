@@ -140,6 +140,25 @@ UNION ALL
 SELECT *, 1 FROM ({RETAIL_FORECAST_ONE_REGION})
 """
 
+_RECENT_ORDERS = " UNION ALL ".join(
+    f"""SELECT {run} AS run, region_id, outlet_id, family_id, order_qty
+    FROM ({on_forecast("FROM forecast WHERE order_qty <> 0", f"2024-0{6 + run}-15")})"""
+    for run in range(4)
+)
+
+ORDER_HISTORY = f"""
+SELECT region_id, outlet_id, family_id,
+    (DATE '2024-10-20' + to_months(min(run)))::DATE AS valid_from,
+    (DATE '2024-10-20' + to_months(nullif(max(run), 3) + 1))::DATE AS valid_to, order_qty
+FROM (
+    SELECT *, run - row_number() OVER (
+        PARTITION BY region_id, outlet_id, family_id, order_qty ORDER BY run
+    ) AS stretch
+    FROM ({_RECENT_ORDERS})
+)
+GROUP BY region_id, outlet_id, family_id, order_qty, stretch
+"""
+
 DELIVERY_DEMAND = on_forecast("FROM deliveries")
 
 ASSORTMENT_GRID = on_forecast("FROM grid")

@@ -8,34 +8,56 @@ from kioskflow.sources.stored import StoredTable
 PUBLISHED = "Published by kioskflow"
 
 
-def publish(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame, name: str, folder: str | None = None, batch: int | None = None
+) -> DataFrame:
     """Make `rows` the content of `name`, and return it as readers find it.
 
     The rows become the current version of a stored table under `folder`, by default in Spark's
     warehouse. They are written before anything points at them, so readers never meet a missing or
     half-written result, and a failed run leaves the earlier one in place. Any application finds
     them with `read_published`. For SQL they are also a view in the catalog, which every session
-    looks up anew with each query. A name that something else has there is not taken over.
+    looks up anew with each query. A name that something else has there is not taken over. Rows
+    with a `batch` number are published only if they are later than those there.
     """
     spark = rows.sparkSession
-    exists = spark.catalog.tableExists(name)
-    if exists and spark.catalog.getTable(name).description != PUBLISHED:
-        raise ValueError(f"The name {name} is taken by a table that was not published from here")
-    if exists and spark.table(name).dtypes != rows.dtypes:
+    if _is_published(spark, name) and spark.table(name).dtypes != rows.dtypes:
         raise ValueError(f"The table {name} was published with other columns")
-
     table = StoredTable(spark, _path(spark, name, folder), rows.schema.toNullable().toDDL())
-    table.replace(rows)
-    (run,) = table.live_folders()
-    view = ".".join(map(_quoted, name.split(".")))
-    command = f"ALTER VIEW {view}" if exists else f"CREATE VIEW {view} COMMENT '{PUBLISHED}'"
-    spark.sql(f"{command} AS SELECT * FROM parquet.{_quoted(Location(spark, run).absolute())}")
+    table.replace(rows, batch=batch)
+    _show_as(name, table)
     return table.read()
 
 
+def published_table(spark: SparkSession, name: str, folder: str | None = None) -> StoredTable:
+    return StoredTable.open(spark, _path(spark, name, folder))
+
+
 def read_published(spark: SparkSession, name: str, folder: str | None = None) -> DataFrame:
     """What was last published as `name` under `folder`, by whichever application."""
-    return StoredTable.open(spark, _path(spark, name, folder)).read()
+    return published_table(spark, name, folder).read()
+
+
+def free_replaced(spark: SparkSession, name: str, folder: str | None = None) -> None:
+    """Remove the earlier and the unfinished runs that this application wrote for `name`."""
+    table = published_table(spark, name, folder)
+    # A publication may have been stopped before its view was moved on.
+    _show_as(name, table)
+    table.free_replaced()
+
+
+def _is_published(spark: SparkSession, name: str) -> bool:
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).description != PUBLISHED:
+        raise ValueError(f"The name {name} is taken by a table that was not published from here")
+    return exists
+
+
+def _show_as(name: str, table: StoredTable) -> None:
+    spark, (run,) = table.spark, table.live_folders()
+    view, exists = ".".join(map(_quoted, name.split("."))), _is_published(spark, name)
+    command = f"ALTER VIEW {view}" if exists else f"CREATE VIEW {view} COMMENT '{PUBLISHED}'"
+    spark.sql(f"{command} AS SELECT * FROM parquet.{_quoted(Location(spark, run).absolute())}")
 
 
 def _path(spark: SparkSession, name: str, folder: str | None) -> str:

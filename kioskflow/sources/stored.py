@@ -7,12 +7,13 @@ file names the folders that now make up the table:
     <path>/data/write=<id>/<partition column>=<value>/*.parquet
     <path>/versions/<number>.json
 
-Readers see the old version or the new one, untouched partitions are not rewritten, and nothing is
-ever deleted. A table takes one writer at a time. A change to a row rewrites its partition, so
+Readers see the old version or the new one, untouched partitions are not rewritten, and no write
+deletes anything. A table takes one writer at a time. A change to a row rewrites its partition, so
 tables that grow with the traffic and change in small batches are kept as `layers` instead.
 """
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -28,6 +29,9 @@ from kioskflow.sources.workspace import materialize, tabulate
 
 UNDIVIDED = ""
 
+# By table, the folders that this application has made in it. No others are ever removed.
+_own_folders: dict[str, set[str]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -87,8 +91,11 @@ class StoredTable:
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return [value for (value,) in values.collect()]
 
+    def last_batch(self) -> int | None:
+        return self._current().last_batch
+
     def has_batch(self, batch: int | None) -> bool:
-        last = self._current().last_batch
+        last = self.last_batch()
         return batch is not None and last is not None and batch <= last
 
     def replace(
@@ -155,6 +162,17 @@ class StoredTable:
         folders = self._current().folders.values()
         return sorted(f"{self.path}/{folder}" for partition in folders for folder in partition)
 
+    def free_replaced(self) -> None:
+        """Remove what this application has written here, whole or not, that is no longer current.
+
+        Readers of earlier versions lose their rows. Other applications' folders are left alone.
+        """
+        live = self.live_folders()
+        needed = {*live, *(folder.rpartition("/")[0] for folder in live)}
+        for folder in _own_folders[self.path] - needed:
+            Location(self.spark, folder).remove()
+        _own_folders[self.path] &= needed
+
     def _current(self) -> _Version:
         return _Version(**self._versions.latest())
 
@@ -180,11 +198,13 @@ class StoredTable:
         rows = rows.select(*self.schema.names)
         folder = f"data/write={uuid.uuid4()}"
         target = f"{self.path}/{folder}"
+        _own_folders[self.path].add(target)
         if self.partition_by is None:
             rows.write.parquet(target)
             return {UNDIVIDED: [folder]}
         rows.write.partitionBy(self.partition_by).parquet(target)
         names = Location(self.spark, target).names()
+        _own_folders[self.path].update(f"{target}/{name}" for name in names)
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in names}
 
     def _commit(self, previous: _Version, folders: dict[str, list[str]], batch: int | None) -> None:
