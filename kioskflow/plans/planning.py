@@ -10,8 +10,9 @@ from kioskflow.operators.retail import diagnostics, evaluation, order_book, purc
 from kioskflow.operators.retail.deliveries import complete_deliveries
 from kioskflow.operators.retail.forecast import Forecast
 from kioskflow.operators.retail.releases import Releases
+from kioskflow.operators.retail.replay import replay_orders
 from kioskflow.periods import add_months, history_window
-from kioskflow.plans.defaults import PREVIOUS_RUN_DATE, RUN_DATE, TESTED_RUN_DATE
+from kioskflow.plans.defaults import FIRST_RUN_DATE, PREVIOUS_RUN_DATE, RUN_DATE, TESTED_RUN_DATE
 from kioskflow.plans.inputs import open_tables
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import new_folder
@@ -125,6 +126,16 @@ def forecast_backtest(
     return evaluation.backtest(tables, history_window(tested_run_date), history_window(run_date))
 
 
+def forecast_feedback_replay(
+    spark: SparkSession, data_dir: str, *, first_run: date = FIRST_RUN_DATE, runs: int = 9
+) -> DataFrame:
+    """Replay months in which outlets get what the forecast orders, to see where supply starves.
+
+    One row per run, region and title. Each run learns from the sales that earlier orders allowed.
+    """
+    return replay_orders(open_tables(spark, data_dir), first_run, runs)
+
+
 def forecast_constant_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,8 @@
 """What the planning jobs return under their default settings, as DuckDB SQL."""
 
+from datetime import date
+
+from kioskflow.periods import add_months
 from kioskflow.plans.forecast_sql import FAMILY_PRICES, on_forecast
 from kioskflow.plans.sales_sql import COMPLETE_DELIVERIES
 
@@ -206,3 +209,42 @@ FROM (
 )
 GROUP BY ALL
 """
+
+
+def _replayed(run: int) -> str:
+    """The deliveries after a run, from those before it. Runs count from 1, in April 2024."""
+    run_date = date(2024, 3 + run, 20)
+    window_start = str(add_months(run_date, -4, day_of_month=15))
+    return f"""
+state_{run} AS MATERIALIZED (
+    WITH retail_ledger AS (
+        SELECT *, -sold AS sold_signed, 1 AS ready, 0.0 AS retail_price
+        FROM state_{run - 1} WHERE run_date IS NULL OR received > 0
+    ), orders AS ({on_forecast("FROM sized WHERE order_qty IS NOT NULL", window_start)}),
+    judged AS (
+        SELECT d.*, DATE '{run_date}' AS this_run, greatest(order_qty, 0) AS sent,
+            order_qty IS NOT NULL AND wanted IS NOT NULL
+                AND supply_ts >= this_run AND supply_ts < this_run + INTERVAL 1 MONTH AS governed
+        FROM state_{run - 1} d LEFT JOIN orders USING (region_id, outlet_id, family_id)
+    )
+    SELECT * EXCLUDE (this_run, sent, governed) REPLACE (
+        if(governed, sent, received) AS received, if(governed, least(wanted, sent), sold) AS sold,
+        if(governed, this_run, run_date) AS run_date
+    )
+    FROM judged
+)"""
+
+
+FORECAST_FEEDBACK_REPLAY = f"""
+WITH state_0 AS (
+    SELECT region_id, outlet_id, family_id, item_id, supply_ts, received, sold,
+        if(demand < 0, 0, round(demand)) AS wanted, NULL::DATE AS run_date
+    FROM ({COMPLETE_DELIVERIES})
+), {",".join(map(_replayed, range(1, 10)))}
+SELECT run_date, region_id, family_id, count(*) AS deliveries,
+    count(*) FILTER (received = 0) AS unsupplied, sum(received)::BIGINT AS received,
+    sum(sold)::BIGINT AS sold, sum(wanted - sold)::BIGINT AS lost
+FROM state_9
+WHERE run_date IS NOT NULL
+GROUP BY ALL
+"""

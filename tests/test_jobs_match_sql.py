@@ -20,6 +20,7 @@ STATEMENTS = {
     "retail_forecast": forecast_sql.RETAIL_FORECAST,
     "retail_forecast_one_region": forecast_sql.RETAIL_FORECAST_ONE_REGION,
     "forecast_republish": forecast_sql.RETAIL_FORECAST,
+    "forecast_retention": forecast_sql.ORDER_HISTORY,
     "forecast_region_refresh": forecast_sql.FORECAST_REGION_REFRESH,
     "delivery_demand": forecast_sql.DELIVERY_DEMAND,
     "assortment_grid": forecast_sql.ASSORTMENT_GRID,
@@ -38,6 +39,7 @@ STATEMENTS = {
     "released_order_compliance": planning_sql.RELEASED_ORDER_COMPLIANCE,
     "forecast_shift_sweep": planning_sql.FORECAST_SHIFT_SWEEP,
     "forecast_backtest": planning_sql.FORECAST_BACKTEST,
+    "forecast_feedback_replay": planning_sql.FORECAST_FEEDBACK_REPLAY,
     "forecast_constant_sweep": planning_sql.FORECAST_CONSTANT_SWEEP,
     "forecast_window_audit": planning_sql.FORECAST_WINDOW_AUDIT,
     "forecast_demand_coverage": planning_sql.FORECAST_DEMAND_COVERAGE,
