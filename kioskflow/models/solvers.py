@@ -129,6 +129,35 @@ def balancing_step(
     return _beyond_group_mean(change, component, np.ones(len(totals)))
 
 
+def potentials(
+    one: np.ndarray, other: np.ndarray, weights: np.ndarray, loads: np.ndarray
+) -> np.ndarray:
+    """A value per node such that its weighted excess over its neighbours' equals its load.
+
+    The first three arrays list the links. The loads of each component must add up to zero, and only
+    differences within a component mean anything. Solved by conjugate gradients.
+    """
+    size = len(loads)
+    component = components(size, one, other)
+    degrees = np.bincount(one, weights, size) + np.bincount(other, weights, size)
+    degrees[degrees == 0] = 1
+    values = np.zeros(size)
+    direction = scaled = _beyond_group_mean(loads / degrees, component, degrees)
+    first = left = scaled @ (scaled * degrees)
+    for _ in range(100 * size):
+        gaps = direction[one] - direction[other]
+        curvature = gaps @ (weights * gaps)
+        if left <= 1e-28 * first or curvature <= _PRECISION * left:
+            return values
+        outflow = np.bincount(one, weights * gaps, size) - np.bincount(other, weights * gaps, size)
+        step = left / curvature
+        values = values + step * direction
+        scaled = _beyond_group_mean(scaled - step * outflow / degrees, component, degrees)
+        left, before = scaled @ (scaled * degrees), left
+        direction = scaled + left / before * direction
+    raise ArithmeticError("The network did not converge")
+
+
 def extrapolate(tried: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, int]:
     """Where an iteration is heading, by Anderson's method, and how many passes to remember.
 

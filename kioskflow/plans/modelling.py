@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kioskflow.models.anomalies import implausible_bookings
 from kioskflow.models.censored import demand_rates
 from kioskflow.models.cold_start import cold_start_rates
+from kioskflow.models.elasticity import price_elasticities
 from kioskflow.models.factors import fitted_rates
 from kioskflow.models.margins import profitable_orders
 from kioskflow.models.outcomes import DeliveryOutcomes
@@ -51,6 +52,14 @@ def family_demand_trends(
     return demand_trends(_deliveries(spark, data_dir), origin)
 
 
+def title_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how each title's demand responds to its price, net of outlet and issue.
+
+    One row per title. The slope is null if outlet and issue alone all but settle the price.
+    """
+    return price_elasticities(open_tables(spark, data_dir).retail_ledger)
+
+
 def outlet_family_factors(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE
 ) -> DataFrame:
