@@ -16,6 +16,14 @@ from kioskflow.sources.workspace import tabulate
 TITLES_PER_TILE = 128
 
 
+def sack_titles(sack_lines: DataFrame, issues: DataFrame) -> DataFrame:
+    """Each sack with each known title that it holds copies of, once."""
+    known = issues.where(all_present("family_id"))
+    lines = sack_lines.where(F.col("qty") > 0)
+    packed = lookup(lines, known, "item_id", "inner", hot_in=lines)
+    return packed.select("sack_id", "family_id").distinct()
+
+
 def _tiles(titles: DataFrame, titles_per_tile: int) -> DataFrame:
     """Each sack's titles in lists of about `titles_per_tile` at most. Most sacks have one list."""
     large = tabulate(
@@ -54,10 +62,7 @@ def co_packed_titles(
     sack_lines: DataFrame, issues: DataFrame, titles_per_tile: int = TITLES_PER_TILE
 ) -> DataFrame:
     """For titles that share a sack, how often they do and how much more than chance (`lift`)."""
-    known = issues.where(all_present("family_id"))
-    lines = sack_lines.where(F.col("qty") > 0)
-    packed = lookup(lines, known, "item_id", "inner", hot_in=lines)
-    titles = tabulate(packed.select("sack_id", "family_id").distinct())
+    titles = tabulate(sack_titles(sack_lines, issues))
     all_sacks = titles.select("sack_id").distinct().count()
     sacks = titles.groupBy("family_id").count()
     by_chance = F.col("sacks_a").cast("double") * F.col("sacks_b") / max(all_sacks, 1)

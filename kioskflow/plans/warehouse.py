@@ -5,8 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kioskflow.models.zones import ZoneRules, zone_layout
 from kioskflow.operators.dispatch import daily_sketches, hierarchies, loads, savings
-from kioskflow.operators.dispatch.co_packing import co_packed_titles
+from kioskflow.operators.dispatch.co_packing import co_packed_titles, sack_titles
 from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.operators.dispatch.lots import trace_lots
 from kioskflow.periods import Period
@@ -69,6 +70,22 @@ def co_packed_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_packed_titles(tables.sack_lines, tables.issues)
 
 
+def picking_zone_layout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zones: int = ZoneRules.zones,
+    load_percent: int = ZoneRules.load_percent,
+) -> DataFrame:
+    """Assign the titles to picking zones, so that sacks visit few zones and none is overloaded.
+
+    One row per title that is in any sack, with the zone that balancing alone would give it.
+    """
+    tables = open_tables(spark, data_dir)
+    titles = sack_titles(tables.sack_lines, tables.issues)
+    return zone_layout(titles, ZoneRules(zones, load_percent))
+
+
 def pack_size_options(
     spark: SparkSession,
     data_dir: str,
