@@ -27,7 +27,10 @@ class NamingHabits:
         """For a box that is a `part` of the page, whether or not they say so."""
         if not self._chance(self.telling):
             return self.of_any_box()
-        return f"{self.revealing(part)} {self.of_style()}"
+        # A second name may contradict the first, as in `story paywall` or `sidebar content`.
+        other = self._rng.choice(ANY_FURNITURE_WORD if part == "content" else CONTENT_WORDS)
+        is_mixed = self._chance(0.1 if part == "content" else 0.01)
+        return f"{self.revealing(part)} {other if is_mixed else self.of_style()}"
 
     def revealing(self, part: str) -> str:
         pick = self._rng.choice

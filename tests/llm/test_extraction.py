@@ -46,6 +46,8 @@ LAYOUTS = {
         {STORY}</article><footer>© Coast Post</footer>""",
     "paragraphs in a styled box": f"""<nav>{LINKS}</nav><article><h1>Ferry late</h1>
         <div class="margin-top"><p>{FIRST}</p><p>{SECOND}</p></div></article>""",
+    "body with two names": f"""<nav>{LINKS}</nav><article><h1>Ferry late</h1>
+        <div class="article-body paywall"><p>{FIRST}</p><p>{SECOND}</p></div></article>""",
     "long sidebar": f"<article>{STORY}</article><aside>{f'<p>{REMARK}</p>' * 20}</aside>",
     "adverts in and between lines": f"""<article><h1>Ferry late</h1>
         <p>{FIRST} <span class="advert">Cheap boats, today only.</span></p>
