@@ -113,6 +113,7 @@ class _Outline:
             self.chars == self.chars[self.root],
             self.blocks > 1,
             self.titled,
+            self._sum_of_children(self.is_a("h2") & (link_share < 0.5)) > 0,
             self._is_input(),
             (cards > 1) * in_cards / chars,
         ]

@@ -161,8 +161,7 @@ class _PageComposer(_FurnitureComposer):
             sides = [self._wrapped(column), self._some(self._sidebar, chance=furnished)]
             self._rng.shuffle(sides)
             if self._chance(0.08):
-                sides.insert(0, self._some(lambda: self._links(2)))
-                sides = ["<table><tr>", *(f"<td>{side}</td>" for side in sides), "</tr></table>"]
+                sides = [self._as_table([self._some(lambda: self._links(2)), *sides])]
             bottom = self._some(self._form, self._footer, self._notice, chance=furnished)
             html = self._wrapped(top + self._wrapped("".join(sides)) + bottom)
             # Some frameworks put the whole page into one form.
@@ -170,6 +169,11 @@ class _PageComposer(_FurnitureComposer):
                 html = _tag("form", html, self._rng.choice(("", "#form")))
         return f"<html><body>{html}</body></html>", "\n\n".join(self._main_blocks)
 
+    def _as_table(self, columns: list[str]) -> str:
+        head, foot = ([self._words(1, 6)] * self._chance(0.5) for _ in range(2))
+        rows = ("".join(_tag("td", cell) for cell in row) for row in (head, columns, foot) if row)
+        return _tag("table", "".join(_tag("tr", row) for row in rows))
+
     def _sign_in(self) -> str:
         title = _tag(self._rng.choice(("h1", "h2")), self._words(1, 4))
         parts = title + self._some(self._remark) + self._fields() + self._some(self._remark)
@@ -184,7 +188,7 @@ class _PageComposer(_FurnitureComposer):
             return _tag("div", title + self._box("content", self._body_text()), topics)
         if title and self._chance(0.2):
             title = self._box("header", title)
-        body = self._body_text()
+        body = self._sections() if self._chance(0.15) else self._body_text()
         if self._chance(0.2):
             body = self._box("content", body)
         elif self._chance(0.25):
@@ -225,12 +229,15 @@ class _PageComposer(_FurnitureComposer):
         return " ".join(words)
 
     def _subheading(self) -> str:
-        tag, names = self._rng.choice(("h2", "h3")), self._some(self._names.of_section, chance=0.3)
+        tag, names = self._rng.choice(("h2", "h3")), self._some(self._names.of_heading, chance=0.3)
         return _tag(tag, self._main(self._words(1, 5)), names)
 
-    def _section(self) -> str:
-        inner = self._some(self._subheading, chance=0.8) + self._repeat(1, 3, self._paragraph)
-        inner += self._some(self._list, chance=0.1)
+    def _sections(self) -> str:
+        return self._repeat(2, 5, lambda: self._section(headed=0.95))
+
+    def _section(self, headed: float = 0.8) -> str:
+        inner = self._some(self._subheading, chance=headed) + self._repeat(1, 2, self._paragraph)
+        inner += self._some(self._list, self._table, chance=0.08)
         return _tag(self._rng.choice(("section", "div")), inner, self._names.of_section())
 
     def _list(self) -> str:

@@ -35,8 +35,8 @@ LOOSE_WORDS = {
 }
 
 # Words that only say where a part lies or what shape it has.
-SHAPE_WORDS = """area articles bar block box buttons col column container global group inline inner
-    item js layout left list module outer page panel posts primary reader right row secondary
+SHAPE_WORDS = """app area articles bar block box buttons col column container global group inline
+    inner item js layout left list module outer page panel posts primary reader right row secondary
     section site slot stories unit user wrap wrapper""".split()
 
 SIGNS = (

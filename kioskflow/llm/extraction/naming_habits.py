@@ -63,6 +63,10 @@ class NamingHabits:
         topics = self._rng.sample(words, self._rng.choice((0, 0, 0, 1, 2)))
         return " ".join(f"{self._rng.choice(TOPIC_PREFIXES)}-{topic}" for topic in topics)
 
+    def of_heading(self) -> str:
+        subject = self._rng.choice(ANY_FURNITURE_WORD)
+        return f"#{subject}" if self._chance(0.3) else self.of_section()
+
     def of_section(self) -> str:
         """An id that is made from a heading."""
         words = [self._rng.choice(ANY_LOOSE_WORD) if self._chance(0.6) else self._unknown_word()]

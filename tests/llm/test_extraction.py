@@ -11,6 +11,7 @@ from kioskflow.llm.extraction.forest import Forest
 from kioskflow.llm.extraction.layouts import labelled_layouts
 from kioskflow.llm.extraction.main_text import WEIGHT_PENALTY, ContentModel
 from tests.llm.corpus import frame, passed_through, rows_of, with_clashing_columns
+from tests.llm.written_pages import STUDIED, UNSEEN, unmarked
 
 FIRST = "The ferry was late again on Monday, and the queue reached as far as the old customs house."
 SECOND = "Its owners blame the silt. The board, which last dredged in spring, blames the owners."
@@ -157,6 +158,19 @@ def test_accuracy_on_unseen_layouts(model):
     assert len(found & wanted) > 0.95 * max(len(found), len(wanted))
 
 
+def test_no_text_is_lost_from_the_pages_that_were_studied(model):
+    htmls, wanted = zip(*map(unmarked, STUDIED.values()))
+    found = [text.split("\n\n") for text in model.main_texts(list(htmls))]
+    assert [set(blocks) - set(kept) for blocks, kept in zip(wanted, found)] == [set()] * len(found)
+    assert sum(len({*kept} - {*blocks, ""}) for blocks, kept in zip(wanted, found)) <= 4
+
+
+def test_accuracy_on_unseen_pages_written_by_hand(model):
+    htmls, wanted = zip(*map(unmarked, UNSEEN.values()))
+    right = [text == "\n\n".join(b) for text, b in zip(model.main_texts(list(htmls)), wanted)]
+    assert np.mean(right) >= 0.9
+
+
 def test_a_model_learns_what_its_labelled_pages_say(spark):
     page = "<article><p>{} is the story.</p></article><aside>{} is the note.</aside>"
     rows = [(page.format(n, -n), f"{-n} is the note.") for n in range(20)]
