@@ -27,7 +27,7 @@ from kioskflow.llm.extraction.features import Pages, describe
 from kioskflow.llm.extraction.layouts import labelled_layouts
 
 BLOCK_SEPARATOR = "\n\n"
-STEPS, PAGES_PER_STEP, LEARNING_RATE, WEIGHT_PENALTY = 1000, 32, 0.04, 0.02
+STEPS, PAGES_PER_STEP, LEARNING_RATE, WEIGHT_PENALTY = 1500, 32, 0.04, 0.02
 HIDDEN_UNITS = 24
 
 
@@ -59,7 +59,7 @@ class ContentModel:
         return cls.from_examples(known.orderBy(F.xxhash64("html", "text")).take(max_pages))
 
     @classmethod
-    def for_common_layouts(cls, pages: int = 1600) -> "ContentModel":
+    def for_common_layouts(cls, pages: int = 2400) -> "ContentModel":
         """Fit on `labelled_layouts`, for a corpus that has no labelled pages of its own."""
         return cls.from_examples(labelled_layouts(pages))
 
