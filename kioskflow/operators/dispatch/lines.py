@@ -27,7 +27,7 @@ from kioskflow.operators.key_filters import KeyFilter
 from kioskflow.periods import Periods
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import discard, tabulate
+from kioskflow.sources.workspace import tabulate
 
 
 def _with_picks(lines: DataFrame, rules: DispatchRules) -> DataFrame:
@@ -163,10 +163,7 @@ class Dispatch:
 
     @cached_property
     def _sack_ids(self) -> KeyFilter:
-        sacks = tabulate(self.sack_lines.select("sack_id").distinct())
-        ids = KeyFilter.of(sacks, "sack_id")
-        discard(sacks)
-        return ids
+        return KeyFilter.of(self._line_counts, "sack_id")
 
     def _of_sent_sacks(self, rows: DataFrame) -> DataFrame:
         """All `rows` of the period's sacks. A period of nearly all shipments takes no filter."""
@@ -174,8 +171,7 @@ class Dispatch:
 
     @cached_property
     def _line_counts(self) -> DataFrame:
-        # A sack's size counts all its lines, even those that name a shipment outside the period.
-        return tabulate(shares.line_counts(self._of_sent_sacks(self.tables.sack_lines)))
+        return tabulate(shares.line_counts(self.sack_lines))
 
     def _lines_if_a_sack_is_hot(self) -> DataFrame | None:
         """The lines need be searched for hot issues only if the counts show a hot sack."""
@@ -201,7 +197,9 @@ class Dispatch:
     def _with_facts(self, lines: DataFrame, sent: DataFrame) -> DataFrame:
         """The lines of the `sent` shipments, with these shipments' columns and `sack_share`."""
         counts = self._line_counts
-        sacks = lookup(shares.sack_shares(counts), sent, "shipment_id", "inner", hot_in=counts)
+        # A sack's size counts all its lines, even those that name a shipment outside the period.
+        sized = shares.sack_shares(counts, self._of_sent_sacks(self.tables.sack_lines))
+        sacks = lookup(sized, sent, "shipment_id", "inner", hot_in=counts)
         return lookup(lines, sacks, ["shipment_id", "sack_id"], "inner", hot_in=counts)
 
     def _with_products(self, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Spreading manifests, shipments and sacks evenly over their lines.
 
 Every line counts towards a share, whatever its item or quantity and whether or not a report goes on
-to drop it. Lines are counted once, per shipment and sack. All three shares are summed from these
-counts and joined back, since a window would have to hold the largest manifest in one task.
+to drop it. The shares are summed from counts and joined back, since a window would have to hold
+the largest manifest in one task.
 """
 
 from collections.abc import Sequence
@@ -41,9 +41,9 @@ def with_shipment_share(shipments: DataFrame, counts: DataFrame) -> DataFrame:
     return counted.withColumn("shipment_share", 1 / F.col("lines")).drop("lines")
 
 
-def sack_shares(counts: DataFrame) -> DataFrame:
-    """Per shipment and sack, the `sack_share` of one line, among all the lines of that sack."""
-    sacks = counts.groupBy("sack_id").agg((1 / F.sum(ROWS)).alias("sack_share"))
+def sack_shares(counts: DataFrame, sack_lines: DataFrame) -> DataFrame:
+    """Per shipment and sack in `counts`, the `sack_share` of one of that sack's `sack_lines`."""
+    sacks = sack_lines.groupBy("sack_id").agg((1 / F.count("*")).alias("sack_share"))
     return lookup(counts.drop(ROWS), sacks, "sack_id", hot_in=counts)
 
 

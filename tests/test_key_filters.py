@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -6,14 +7,13 @@ from pyspark.sql import functions as F
 
 from kioskflow.operators import key_filters
 from kioskflow.operators.dispatch.lines import Dispatch
-from kioskflow.operators.hot_keys import ROWS
 from kioskflow.operators.key_filters import KeyFilter
 from kioskflow.periods import Period
 from kioskflow.plans import dispatch, workload
 from kioskflow.sources.schemas import SCHEMAS
 from kioskflow.sources.tables import Tables
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, settings
-from tests.test_query_plans import LONG_NAMES, steps_above
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, settings, tables_of
+from tests.test_query_plans import LONG_NAMES, WHOLE_LINES, steps_above
 
 JUNE = Period(datetime(2024, 6, 1), datetime(2024, 7, 1))
 
@@ -83,7 +83,7 @@ def test_a_month_moves_only_its_own_lines_even_with_shuffled_ids(spark, shuffled
     own = month.tables.sack_lines.join(month.sent, "shipment_id").count()
     assert own < month.tables.sack_lines.count() / 8
     assert own <= month.sack_lines.count() < 1.02 * own
-    assert own <= month._line_counts.agg(F.sum(ROWS)).first()[0] < 1.05 * own
+    assert own <= month._of_sent_sacks(month.tables.sack_lines).count() < 1.05 * own
 
 
 @pytest.mark.parametrize("job", [dispatch.dispatch_line_facts, workload.workload_summed_checks])
@@ -92,9 +92,18 @@ def test_the_filter_comes_before_any_shuffle_and_changes_no_result(
 ):
     with settings(spark, AS_IF_LARGE | LONG_NAMES):
         filtered = job(spark, shuffled_dir, period=JUNE)
-        steps = steps_above(plan_of(filtered.select("*")), "sack_lines.parquet")
-    first = next(step for step in steps if "Join" in step or "Exchange" in step)
-    assert first.startswith("BroadcastHashJoin") and "_word_0" in first
+        plan = plan_of(filtered.select("*"))
+    for scan in (WHOLE_LINES, "struct<sack_id:bigint>"):
+        first = next(step for step in steps_above(plan, scan) if re.search("Join|Exchange", step))
+        assert first.startswith("BroadcastHashJoin") and "_word_0" in first
 
     monkeypatch.setattr(KeyFilter, "apply", lambda _, rows: rows)
     assert_same_rows(filtered, job(spark, shuffled_dir, period=JUNE))
+
+
+def test_a_sack_that_spans_two_months_is_shared_over_all_its_lines(spark):
+    shipments = [(1, *[None] * 6, "2024-06-03"), (500, *[None] * 6, "2024-06-04")]
+    shipments += [(other, *[None] * 6, "2024-03-01") for other in range(2, 9)]
+    lines = [(10, 1, 1, 1), (10, 5, 1, 1), (10, None, 1, 1), (10, 900, 1, 1), (70, 500, 1, 1)]
+    month = Dispatch(tables_of(spark, shipments=shipments, sack_lines=lines), JUNE)
+    assert_same_rows(month.line_shares().select("sack_id", "sack_share"), [(10, 0.25), (70, 1.0)])

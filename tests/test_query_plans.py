@@ -66,21 +66,24 @@ def shuffles(steps: list[str]) -> int:
 
 LONG_NAMES = {"spark.sql.maxMetadataStringLength": "1000"}
 
+# The scan of the sack lines themselves, as against those that only count them.
+WHOLE_LINES = "struct<sack_id:bigint,shipment_id:bigint,item_id:bigint,qty:int>"
+
 
 @pytest.mark.parametrize(
     "name", ["dispatch_workload", "workload_summed_checks", "dispatch_line_facts", "line_shares"]
 )
-@pytest.mark.parametrize(("months", "scans"), [(1, 3), (14, 2)])
-def test_sack_lines_are_scanned_few_times_and_shuffled_at_most_twice(
-    spark, sample_dir, name, months, scans
+@pytest.mark.parametrize("months", [1, 12])
+def test_sack_lines_are_scanned_three_times_and_shuffled_at_most_twice(
+    spark, sample_dir, name, months
 ):
     period = Period.of_months(date(2024, 1, 1), months)
     bounds = vars(period) if name == "dispatch_workload" else {"period": period}
     with settings(spark, AS_IF_LARGE | LONG_NAMES), plans_run(spark) as earlier:
         plan = plan_of(JOBS[name](spark, sample_dir, **bounds))
-    assert "".join([*earlier, plan]).count("sack_lines.parquet") == scans
+    assert "".join([*earlier, plan]).count("sack_lines.parquet") == 3
     # A report has three more shuffles, of its sums, after the first aggregate.
-    steps = steps_above(plan, "sack_lines.parquet")
+    steps = steps_above(plan, WHOLE_LINES)
     assert 1 <= shuffles(list(takewhile(lambda step: "Aggregate" not in step, steps))) <= 2
 
 
