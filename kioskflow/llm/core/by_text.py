@@ -27,6 +27,10 @@ def text_key(text: Column) -> list[Column]:
     return [half.alias(name) for half, name in zip(halves, TEXT_KEY, strict=True)]
 
 
+def keyed_texts(docs: DataFrame, text: Column) -> DataFrame:
+    return docs.select(*text_key(text), text.alias("text"))
+
+
 def describe_texts(
     docs: DataFrame, text: Column, describe: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
@@ -35,14 +39,14 @@ def describe_texts(
     def produce(rows: pa.RecordBatch) -> Columns:
         return *rows.select(TEXT_KEY).columns, *describe(rows["text"])
 
-    keyed = docs.select(*text_key(text), text.alias("text"))
-    return tabulate(map_chunks(keyed, "text", produce, f"{TEXT_KEY_TYPE}, {schema}"))
+    schema = f"{TEXT_KEY_TYPE}, {schema}"
+    return tabulate(map_chunks(keyed_texts(docs, text), "text", produce, schema))
 
 
-def distinct_texts(described: DataFrame) -> DataFrame:
-    """The rows of `describe_texts` once per `DISTINCT_TEXT`. Copies go before they are shuffled."""
-    values = (F.first(name).alias(name) for name in described.drop(*TEXT_KEY).columns)
-    return described.groupBy(*TEXT_KEY).agg(F.count("*").alias(ROWS), *values)
+def distinct_texts(described: DataFrame, by: list[str] = TEXT_KEY) -> DataFrame:
+    """One of the rows that describe a text, or a part of one, with their number as `ROWS`."""
+    values = (F.first(name).alias(name) for name in described.drop(*by).columns)
+    return described.groupBy(by).agg(F.count("*").alias(ROWS), *values)
 
 
 def with_facts(docs: DataFrame, text: Column, facts: DataFrame, output: str) -> DataFrame:

@@ -5,7 +5,8 @@ broadcast, and looked up where the texts are read. Only a text's other keys are
 joined with the table. So the table may have any size, and the texts themselves never move.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,16 +25,14 @@ RARE_TYPE = "array<struct<key: long, times: int>>"
 KEYS_PER_TASK = 2**20
 
 
-def count_keys(
-    texts: DataFrame, tally: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
-    """How often (`n`) each `key` occurs in column `text`. `tally` counts those of a few texts."""
+def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> DataFrame:
+    """How often (`n`) each `key` occurs in column `text`. `keys_of` gives those of a few texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        few_texts = (batch["text"][part] for batch in batches for part in chunks(batch["text"]))
         keys, counts = np.empty((2, 0), np.int64)
-        for some in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
-            more_keys, more_counts = tally(some)
-            keys, counts = sum_by_key(np.append(keys, more_keys), np.append(counts, more_counts))
+        for more in map(np.unique_counts, chain.from_iterable(map(keys_of, few_texts))):
+            keys, counts = sum_by_key(np.append(keys, more.values), np.append(counts, more.counts))
             if len(keys) > KEYS_PER_TASK:
                 yield from in_batches(keys, counts)
                 keys, counts = np.empty((2, 0), np.int64)
@@ -84,11 +83,13 @@ def rare_lists(keys: np.ndarray, is_rare: np.ndarray, bounds: np.ndarray) -> pa.
     return pa.ListArray.from_arrays(np.searchsorted(pairs >> 32, np.arange(len(bounds))), entries)
 
 
-def with_rare_totals(described: DataFrame, table: DataFrame, *totals: Column) -> DataFrame:
+def with_rare_totals(
+    described: DataFrame, table: DataFrame, *totals: Column, by: list[str] = TEXT_KEY
+) -> DataFrame:
     """The `distinct_texts`, with aggregates over the rows of `table` for their `rare` keys.
 
     These can use the `times` that a text has a key. They are null if the table has none of its.
     """
-    keys = described.dropDuplicates(TEXT_KEY).select(*TEXT_KEY, F.inline("rare"))
-    found = lookup(keys, table, "key", "inner").groupBy(*TEXT_KEY).agg(*totals)
-    return distinct_texts(described.drop("rare")).join(found, TEXT_KEY, "left")
+    keys = described.dropDuplicates(by).select(*by, F.inline("rare"))
+    found = lookup(keys, table, "key", "inner").groupBy(by).agg(*totals)
+    return distinct_texts(described.drop("rare"), by).join(found, by, "left")

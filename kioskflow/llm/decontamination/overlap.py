@@ -24,7 +24,13 @@ from kioskflow.llm.core.batches import (
     whole_text,
 )
 from kioskflow.llm.core.blocks import blocks_of
-from kioskflow.llm.core.by_text import TEXT_KEY, TEXT_KEY_TYPE, distinct_texts, text_key, with_facts
+from kioskflow.llm.core.by_text import (
+    TEXT_KEY,
+    TEXT_KEY_TYPE,
+    distinct_texts,
+    keyed_texts,
+    with_facts,
+)
 from kioskflow.llm.core.spans import SPANS_TYPE, merge_spans, span_lists, without_spans
 from kioskflow.llm.core.texts import Tokens
 from kioskflow.llm.decontamination.shards import Hits, Shard, Windows, words_of
@@ -103,7 +109,7 @@ def _search_stored_shards(
     docs: DataFrame, text: Column, blocks: Iterable[Windows], output: str, shard_bytes: int
 ) -> DataFrame:
     with ScratchScope() as scratch:
-        keyed = docs.select(*text_key(text), text.alias("text"))
+        keyed = keyed_texts(docs, text)
         indexed = map_batches(keyed, partial(_index_shards, size=shard_bytes), "shard binary")
         shards = tabulate(indexed, LARGE_VALUES)
         found = reduce(DataFrame.union, (_hits_in(shards, windows) for windows in blocks))

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kioskflow.llm.core import vocabulary
-from kioskflow.llm.core.batches import Columns, in_batches, map_groups, whole_text
-from kioskflow.llm.core.by_text import DISTINCT_TEXT, describe_texts
+from kioskflow.llm.core.batches import Columns, in_batches, map_batches, map_groups, whole_text
+from kioskflow.llm.core.by_text import DISTINCT_TEXT, TEXT_KEY, TEXT_KEY_TYPE, keyed_texts
 from kioskflow.llm.scoring.mixer import Evidence, Mixer
-from kioskflow.llm.scoring.predictors import HASH_FACTOR, MAX_ORDER, BitCounts, grams_of
+from kioskflow.llm.scoring.predictors import HASH_FACTOR, MAX_ORDER, BitCounts, read_pieces
 from kioskflow.sources.workspace import tabulate
 
 SHARED_BYTES = 3
@@ -28,6 +28,10 @@ SHORT_ORDERS, LONG_ORDERS = range(SHARED_BYTES), range(SHARED_BYTES, MAX_ORDER +
 
 GRAMS_PER_LOT = 2**13
 
+PIECE_TYPE = (
+    f"{TEXT_KEY_TYPE}, part int, size long, frequent_bits double, rare {vocabulary.RARE_TYPE}"
+)
+
 
 @dataclass(frozen=True)
 class ContextModel:
@@ -51,7 +55,7 @@ class ContextModel:
         has a probability of one half.
         """
         texts = docs.select(whole_text(text_column).alias("text"))
-        counts = tabulate(vocabulary.count_keys(texts, _tally))
+        counts = tabulate(vocabulary.count_keys(texts, _grams_of))
         endings = counts.groupBy((F.col("key") % 256**SHARED_BYTES).alias("key"))
         short = endings.agg(F.sum("n").alias("n")).toArrow()
         predictors = BitCounts(short["key"].to_numpy(), short["n"].to_numpy(), SHORT_ORDERS)
@@ -64,7 +68,7 @@ class ContextModel:
     def scores(self, docs: DataFrame, text: Column, frequent_keys: int) -> DataFrame:
         """For `score_texts`, these columns of each distinct text:
 
-        - `bits`: what it takes to encode the text, as `grams_of` reads it;
+        - `bits`: what it takes to encode the text, as `read_pieces` reads it;
         - `bits_per_byte`: the same for each byte so read;
         - `score`: the logarithm to base 10 of the text's probability.
         """
@@ -73,23 +77,27 @@ class ContextModel:
         frequent = vocabulary.FrequentKeys(head["key"].to_numpy(), head["bits"].to_numpy())
         shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-        def describe(texts: pa.Array) -> Columns:
-            grams, bounds = grams_of(texts)
-            bits, is_rare = shared.value.find(grams)
-            rare = vocabulary.rare_lists(grams, is_rare, bounds)
-            return np.diff(bounds), np.add.reduceat(bits, bounds[:-1]), rare
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for rows in batches:
+                for texts, parts, grams, bounds in read_pieces(rows["text"]):
+                    bits, is_rare = shared.value.find(grams)
+                    sums = np.diff(bounds), np.add.reduceat(bits, bounds[:-1])
+                    rare = vocabulary.rare_lists(grams, is_rare, bounds)
+                    yield *rows.select(TEXT_KEY).take(texts).columns, parts, *sums, rare
 
-        schema = f"size long, frequent_bits double, rare {vocabulary.RARE_TYPE}"
-        texts = describe_texts(docs, text, describe, schema)
+        pieces = tabulate(map_batches(keyed_texts(docs, text), describe, PIECE_TYPE))
         shared.destroy()
-        rare = self._code_lengths(texts.select(F.explode("rare.key").alias("key")).distinct())
+        rare = self._code_lengths(pieces.select(F.explode("rare.key").alias("key")).distinct())
         rare_bits = F.sum(F.col("times") * F.col("bits")).alias("rare_bits")
-        bits = F.col("frequent_bits") + F.coalesce("rare_bits", F.lit(0.0))
-        return vocabulary.with_rare_totals(texts, rare, rare_bits).select(
-            *DISTINCT_TEXT,
-            bits.alias("bits"),
-            (bits / F.col("size")).alias("bits_per_byte"),
-            (-math.log10(2) * bits).alias("score"),
+        bits = F.sum(F.col("frequent_bits") + F.coalesce("rare_bits", F.lit(0.0)))
+        return (
+            vocabulary.with_rare_totals(pieces, rare, rare_bits, by=[*TEXT_KEY, "part"])
+            .groupBy(DISTINCT_TEXT)
+            .agg(
+                bits.alias("bits"),
+                (bits / F.sum("size")).alias("bits_per_byte"),
+                (-math.log10(2) * bits).alias("score"),
+            )
         )
 
     def _code_lengths(self, grams: DataFrame) -> DataFrame:
@@ -125,8 +133,8 @@ class ContextModel:
         return mixer
 
 
-def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(grams_of(texts)[0], return_counts=True)
+def _grams_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (pieces.grams for pieces in read_pieces(texts))
 
 
 def _shared_bytes() -> Column:

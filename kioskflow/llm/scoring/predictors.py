@@ -5,7 +5,8 @@ latest. There is a predictor for each order, or length of context, from none up
 how often a zero and a one have followed its context together with the earlier bits of the byte.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,23 +18,41 @@ MAX_ORDER = 5
 # No UTF-8 holds this byte. It ends each text, and stands in for what comes before its start.
 END = b"\xff"
 
+PIECE_BYTES = 2**20
+
+LOWER_WITH_SPACES = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
+
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A gram for each byte of the texts as the model reads them, and the bounds of each text's.
+class Pieces(NamedTuple):
+    """A gram for each byte of some pieces of text."""
+
+    texts: np.ndarray  # the text that each piece is of
+    parts: np.ndarray  # and its number there
+    grams: np.ndarray
+    bounds: np.ndarray  # piece i has the grams from bounds[i] up to bounds[i + 1]
+
+
+def read_pieces(texts: pa.Array) -> Iterator[Pieces]:
+    """The texts as the model reads them, a bounded number of bytes at a time.
 
-    It reads A to Z in lower case, each word followed by one space, and then `END`.
+    It reads A to Z in lower case, each word followed by one space, and then `END`. A long text is
+    cut into pieces, whose first grams reach back into the piece before.
     """
-    contents = texts.cast(pa.large_binary()).to_pylist()
-    spaced = [b" ".join([*content.lower().split(), END]) for content in contents]
-    bounds = np.cumsum([0, *map(len, spaced)])
-    joined = b"".join([END * 7, *spaced])
-    grams = np.ndarray(bounds[-1], ">i8", joined, strides=(1,)) & _last_bytes(MAX_ORDER + 1)
-    for done in range(MAX_ORDER):
-        early = bounds[:-1][np.diff(bounds) > done] + done
-        grams[early] |= _last_bytes(MAX_ORDER + 1) - _last_bytes(done + 1)
-    return grams, bounds
+    owners, parts, contents, size = [], [], [], 0
+    for number, content in enumerate(texts.cast(pa.large_binary()).to_pylist()):
+        read = memoryview(END * MAX_ORDER + _spaced(content) + END)
+        for part, start in enumerate(range(0, len(read) - MAX_ORDER, PIECE_BYTES)):
+            if size >= PIECE_BYTES:
+                yield _pieces(owners, parts, contents)
+                owners, parts, contents, size = [], [], [], 0
+            owners.append(number)
+            parts.append(part)
+            contents.append(read[start : start + MAX_ORDER + PIECE_BYTES])
+            size += len(contents[-1])
+    if owners:
+        yield _pieces(owners, parts, contents)
 
 
 def bits_of(grams: np.ndarray) -> np.ndarray:
@@ -73,5 +92,21 @@ class BitCounts:
         return (contexts.view(np.uint64) * HASH_FACTOR << 8).view(np.int64) | grams[:, None] & 0xFF
 
 
+def _spaced(content: bytes) -> bytes:
+    spaced = (content.translate(LOWER_WITH_SPACES) + b" ").lstrip()
+    while b"  " in spaced:
+        spaced = spaced.replace(b"  ", b" ")
+    return spaced
+
+
+def _pieces(owners: list[int], parts: list[int], contents: list[memoryview]) -> Pieces:
+    """From `contents` that each begin with `MAX_ORDER` bytes of context."""
+    joined, starts = b"".join([END * 7, *contents]), np.cumsum([0, *map(len, contents)])
+    windows = np.ndarray(starts[-1], ">i8", joined, strides=(1,)) & _last_bytes(MAX_ORDER + 1)
+    grams = np.delete(windows, (starts[:-1, None] + np.arange(MAX_ORDER)).ravel())
+    bounds = starts - MAX_ORDER * np.arange(len(starts))
+    return Pieces(np.array(owners), np.array(parts), grams, bounds)
+
+
 def _last_bytes(count: int) -> int:
     return (1 << 8 * count) - 1

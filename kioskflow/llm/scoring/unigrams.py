@@ -34,7 +34,7 @@ class UnigramModel:
         and repeated rows count each time.
         """
         texts = docs.select(whole_text(text_column).alias("text"))
-        counts = tabulate(vocabulary.count_keys(texts, _tally))
+        counts = tabulate(vocabulary.count_keys(texts, lambda few: [_tokens_of(few)[0]]))
         tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
         return cls(counts, tokens or 0, distinct)
 
@@ -80,7 +80,3 @@ def _tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = tokenise(pc.ascii_lower(texts), NOT_SPACE)
     keys = np.insert(words.hashes()[words.codes], words.bounds[1:], END)
     return keys, words.bounds + np.arange(len(words.bounds))
-
-
-def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_tokens_of(texts)[0], return_counts=True)

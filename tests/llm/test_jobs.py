@@ -14,6 +14,7 @@ from kioskflow.llm import jobs
 from kioskflow.llm.dedup.multi_index import unit_vectors
 from kioskflow.llm.tokens.words import tokenizer_file
 from tests.llm import brute_force
+from tests.support import plan_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +139,11 @@ def test_simhash_dedup(run, texts):
     values = list(map(brute_force.plain_fingerprint, texts))
     roots = brute_force.smallest_reachable(len(values), brute_force.all_close_pairs(values, 4))
     assert tuples(found) == [(f"{value:016x}", found.index[at]) for value, at in zip(values, roots)]
+
+
+@pytest.mark.parametrize("job", [jobs.quality_scores, jobs.lm_scores])
+def test_scores_are_joined_back_without_shuffling_the_texts(spark, sample_dir, job):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(job(spark, sample_dir), "formatted")
+    shuffled = re.findall(r"Exchange\nInput.*", plan)
+    assert shuffled and not any(re.search(r"\b(text|row)#", columns) for columns in shuffled)

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kioskflow.llm.scoring import mixer
+from kioskflow.llm.scoring import mixer, predictors
 from kioskflow.llm.scoring.context_model import ContextModel
 from kioskflow.llm.scoring.mixer import Evidence, Mixer
-from kioskflow.llm.scoring.predictors import END, MAX_ORDER, BitCounts, grams_of
+from kioskflow.llm.scoring.predictors import END, MAX_ORDER, BitCounts, read_pieces
 from kioskflow.llm.scoring.scores import score_texts
 from kioskflow.llm.scoring.unigrams import UnigramModel
 from tests.llm.corpus import documents, passed_through, prose, rows_of, with_clashing_columns
@@ -54,20 +54,26 @@ def models(spark) -> tuple[UnigramModel, ContextModel]:
     return UnigramModel.fit(training), ContextModel.fit(training, stream_grams=2000)
 
 
-def test_a_text_is_read_apart_from_its_neighbours():
-    texts = ["A", "", "bc\t d", "é"]
-    grams, bounds = grams_of(pa.array(texts))
-    alone = [grams_of(pa.array([text]))[0].tolist() for text in texts]
-    assert [part.tolist() for part in np.split(grams, bounds[1:-1])] == alone
-    assert bytes(gram & 0xFF for gram in alone[2]) == b"bc d " + END
+@pytest.mark.parametrize("piece_bytes", [1, 4, 2**20])
+def test_a_text_is_read_apart_from_its_neighbours_in_any_pieces(monkeypatch, piece_bytes):
+    monkeypatch.setattr(predictors, "PIECE_BYTES", piece_bytes)
+    texts = ["A", "", " bcdefg\t\v  h\n", "é"]
+    found = [[] for _ in texts]
+    for pieces in read_pieces(pa.array(texts)):
+        assert len(pieces.grams) < 2 * piece_bytes
+        for text, grams in zip(pieces.texts, np.split(pieces.grams, pieces.bounds[1:-1])):
+            found[text] += [int(gram).to_bytes(6, "big") for gram in grams]
+    for text, grams in zip(texts, found):
+        assert [gram[:-1] for gram in grams] == [each[0][-1] for each in bits_in_context(text)[::8]]
+    assert bytes(gram[-1] for gram in found[2]) == b"bcdefg h " + END
 
 
 def test_the_next_bytes_probabilities_add_up_to_one(models):
-    known, _ = grams_of(pa.array(TRAINING[1:]))
-    predictors = BitCounts(*np.unique(known, return_counts=True), ORDERS)
+    (known,) = read_pieces(pa.array(TRAINING[1:]))
+    counts = BitCounts(*np.unique_counts(known.grams), ORDERS)
     for context in (b"ta re", b"zzzta", b"zzzzz"):
         grams = int.from_bytes(context, "big") << 8 | np.arange(256)
-        bits = models[1].mixer.code_lengths(Evidence.of(grams, predictors.seen(grams)))
+        bits = models[1].mixer.code_lengths(Evidence.of(grams, counts.seen(grams)))
         assert (2**-bits).sum() == pytest.approx(1)
 
 
