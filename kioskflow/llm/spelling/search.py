@@ -67,8 +67,9 @@ class VocabularyIndex:
             symbols = self._text[walks.place]
             matches = self._index.extend(walks.matches, symbols, direction)
             walks = _Walks(walks.word, walks.place + direction, matches)
-            arrived.append(walks.take((matches.size > 0) & (symbols == DELIMITER)))
-            walks = walks.take((matches.size > 0) & (symbols != DELIMITER))
+            if (at_end := symbols == DELIMITER).any():
+                arrived.append(walks.take((matches.size > 0) & at_end))
+            walks = walks.take((matches.size > 0) & ~at_end)
         return _Walks.joined(arrived)
 
     def _errors(self, walks: _Walks, direction: int) -> Iterator[_Walks]:

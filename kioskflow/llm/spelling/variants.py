@@ -39,7 +39,8 @@ def word_occurrences(
     lowered = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
     # `lower` is many times faster, but would change letters beyond ASCII.
     lowered = F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(lowered)
-    return docs.withColumn("word", F.explode(runs)).drop(text_column).withColumn("word", lowered)
+    others = (f"`{name}`" for name in docs.drop(text_column, "word").columns)
+    return docs.select(*others, F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
 def group_variants(
