@@ -17,7 +17,7 @@ from kioskflow.operators.retail.demand import Demand
 from kioskflow.periods import Period
 from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import discard, tabulate
 
 # The id that each effect belongs to, and how many pairs' worth of pull it has towards no effect.
 EFFECTS = {"strength": ("family_id", 0.3), "size": ("outlet_id", 1.0)}
@@ -51,7 +51,8 @@ class RateModel:
         self._effects: dict[str, DataFrame] = {}
         for name in FITTING_ORDER:
             key, pull = EFFECTS[name]
-            self._effects.pop(name, None)
+            if name in self._effects:
+                discard(self._effects.pop(name))
             effect = F.sum(weight * (level - F.col("fitted"))) / (F.sum(weight) + pull)
             self._effects[name] = tabulate(self._fitted(pairs).groupBy(key).agg(effect.alias(name)))
 

@@ -20,7 +20,7 @@ from kioskflow.models.solvers import balancing_step, components, extrapolate
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import PAIR
 from kioskflow.operators.retail.demand import Demand
-from kioskflow.sources.workspace import tabulate
+from kioskflow.sources.workspace import discard, tabulate
 
 OUTLET = ["region_id", "outlet_id"]
 TITLE = ["region_id", "family_id"]
@@ -44,7 +44,9 @@ def fitted_rates(demand: Demand, *, tolerance: float = 1e-10, max_passes: int =
         if pending.isEmpty():
             break
         settled = titles.where(F.col("error") <= tolerance)
-        titles = tabulate(_improve(pending, pairs).unionByName(settled).hint("rebalance"))
+        improved = tabulate(_improve(pending, pairs).unionByName(settled).hint("rebalance"))
+        discard(titles)
+        titles = improved
     else:
         raise RuntimeError(f"The factors did not converge in {max_passes} passes")
 

@@ -43,29 +43,29 @@ class ScratchScope:
     """
 
     def __enter__(self) -> "ScratchScope":
-        self._folders: list[Location] = []
+        self.folders: list[Location] = []
         self._outer = _open_scope.get()
         _open_scope.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
         _open_scope.set(self._outer)
-        for folder in self._folders:
+        for folder in self.folders:
             folder.remove()
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Leave a table that was made in this scope to the one around it, or to the application."""
         folder = _folder_of[table]
-        self._folders.remove(folder)
-        self._hand_to(self._outer, folder)
+        self.folders.remove(folder)
+        _hand_over(folder, self._outer)
         return table
 
-    @staticmethod
-    def _hand_to(scope: "ScratchScope | None", folder: Location) -> None:
-        if scope is None:
-            folder.remove_on_exit()
-        else:
-            scope._folders.append(folder)
+
+def _hand_over(folder: Location, scope: ScratchScope | None) -> None:
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.folders.append(folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,7 +102,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     kept = rows.checkpoint()
     path = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
     _folder_of[kept] = Location(rows.sparkSession, path)
-    ScratchScope._hand_to(_open_scope.get(), _folder_of[kept])
+    _hand_over(_folder_of[kept], _open_scope.get())
     return kept
 
 
@@ -119,7 +119,7 @@ def tabulate(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataF
         with freeing_shuffles(spark):
             rows.write.options(**(options or {})).parquet(path)
     finally:
-        ScratchScope._hand_to(_open_scope.get(), folder)
+        _hand_over(folder, _open_scope.get())
     table = spark.read.schema(rows.schema).parquet(path)
     _folder_of[table] = folder
     return table
