@@ -11,7 +11,7 @@ from kioskflow.llm.core.by_text import TEXT_KEY, text_key, with_facts
 from kioskflow.llm.core.vocabulary import FREQUENT_KEYS
 from kioskflow.llm.quality.network import Network
 from kioskflow.llm.quality.random_indexing import RandomIndexing, WordVectors
-from kioskflow.sources.workspace import ScratchScope, tabulate
+from kioskflow.sources.workspace import ScratchScope, freeing_shuffles, tabulate
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class QualityClassifier:
         texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
         vectors = indexing.word_vectors(texts.select("text"))
         marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
-        with ScratchScope():
+        with ScratchScope(), freeing_shuffles(docs.sparkSession):
             # The sample has at most `max_labelled` rows.
             sample = F.broadcast(_sample(marks, texts, max_labelled))
             labelled = tabulate(texts.join(sample, "id").select("*", *text_key(F.col("text"))))
