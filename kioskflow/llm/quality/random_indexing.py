@@ -39,8 +39,8 @@ BYTE_CLASSES = bytes(
 INDEX_SIGNS = np.array([1, -1, 1, -1], np.int32)
 SUMMARIES = 4
 
-# A task hands its sums to the shuffle once it has those of so many words, or has read so many.
-WORDS_PER_TASK, TOKENS_PER_TASK = 2**19, 2**26
+# A task hands its sums to the shuffle once it has those of so many words.
+WORDS_PER_TASK = 2**19
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class RandomIndexing:
 
     def word_vectors(self, texts: DataFrame) -> "WordVectors":
         """The vector of every word in column `text`, from all of its occurrences."""
-        schema = "key long, n int, shift int, digits binary"
+        schema = "key long, n long, shift int, digits binary"
         digits = map_batches(texts, self._sum_neighbours, schema)
         by_word = digits.repartition("key").sortWithinPartitions("key")
         sums = tabulate(map_batches(by_word, self._add_up, "key long, n long, direction binary"))
@@ -73,13 +73,28 @@ class RandomIndexing:
         return (keys * factors >> 32) % self.dimensions
 
     def _sum_neighbours(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = _NeighbourSums(self)
+        running = _RunningSums(self.dimensions)
         for texts in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
-            sums.add(tokenise(texts, BYTE_CLASSES))
-            if sums.is_full():
-                yield from sums.digits()
-                sums = _NeighbourSums(self)
-        yield from sums.digits()
+            words = tokenise(texts, BYTE_CLASSES)
+            keys = words.hashes()
+            yield from running.add(keys, np.bincount(words.codes), self._sums_in(words, keys))
+            if len(running) > WORDS_PER_TASK:
+                yield from running.digits()
+                running = _RunningSums(self.dimensions)
+        yield from running.digits()
+
+    def _sums_in(self, words: Tokens, keys: np.ndarray) -> np.ndarray:
+        """For each distinct word of a few texts, the sum of its neighbours' index vectors."""
+        places, text_of = self.index_places(keys), owners(words.bounds)
+        codes, sums = words.codes.astype(np.intp), np.zeros((len(keys), self.dimensions), np.int32)
+        for distance in range(1, self.reach + 1):
+            together = text_of[distance:] == text_of[:-distance]
+            left, right = codes[:-distance][together], codes[distance:][together]
+            for own, neighbours in ((left, right), (right, left)):
+                rows = own * self.dimensions
+                for sign, place in zip(INDEX_SIGNS, places, strict=True):
+                    np.add.at(sums.ravel(), rows + place[neighbours], sign)
+        return sums
 
     def _add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """From digits in order of their words. A word that every task has sent is never held."""
@@ -165,46 +180,51 @@ class WordVectors:
         return pooled.select(*DISTINCT_TEXT, "pooled.*")
 
 
-class _NeighbourSums:
-    """The words that a task has read, their counts, and the sums of their neighbours' entries."""
+class _RunningSums:
+    """The counts and vectors of the words that a task has read, in as little memory as will do."""
 
-    def __init__(self, indexing: RandomIndexing) -> None:
-        self._indexing = indexing
-        self._row_of: dict[int, int] = {}
-        self._counts = np.zeros(0, np.int32)
-        self._sums = np.zeros((0, indexing.dimensions), np.int32)
+    def __init__(self, dimensions: int) -> None:
+        # The keys are kept in order, each with the row that it was given.
+        self._keys, self._rows, self._counts = (np.zeros(0, np.int64) for _ in range(3))
+        self._sums = np.zeros((0, dimensions), np.int16)
 
-    def add(self, words: Tokens) -> None:
-        keys, known = words.hashes(), self._row_of
-        rows = np.fromiter((known.setdefault(key, len(known)) for key in keys.tolist()), np.int64)
-        self._counts.resize(len(known), refcheck=False)
-        self._sums.resize((len(known), self._sums.shape[1]), refcheck=False)
-        self._counts[rows] += np.bincount(words.codes).astype(np.int32)
-
-        places, text_of = self._indexing.index_places(keys), owners(words.bounds)
-        origins, entries = rows * self._sums.shape[1], self._sums.ravel()
-        for distance in range(1, self._indexing.reach + 1):
-            together = text_of[distance:] == text_of[:-distance]
-            left, right = words.codes[:-distance][together], words.codes[distance:][together]
-            for own, neighbours in ((origins[left], right), (origins[right], left)):
-                neighbours = neighbours.astype(np.intp)
-                for sign, place in zip(INDEX_SIGNS, places, strict=True):
-                    np.add.at(entries, own + place[neighbours], sign)
+    def __len__(self) -> int:
+        return len(self._keys)
 
-    def is_full(self) -> bool:
-        return len(self._row_of) > WORDS_PER_TASK or self._counts.sum() > TOKENS_PER_TASK
+    def add(self, keys: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Iterator[Columns]:
+        """Take in distinct words, and hand on the `_digits` of the sums that get too large."""
+        rows = self._rows_of(keys)
+        sums += self._sums[rows]
+        large = np.flatnonzero(np.abs(sums).max(axis=1) > np.iinfo(self._sums.dtype).max)
+        yield from _digits(keys[large], np.zeros_like(large), sums[large])
+        sums[large] = 0
+        self._sums[rows] = sums
+        self._counts[rows] += counts
 
     def digits(self) -> Iterator[Columns]:
-        """The sums in base 16, with a row per digit. Most words are rare, and need only one."""
-        keys = np.fromiter(self._row_of, np.int64)
-        for some, counts, sums in in_batches(keys, self._counts, self._sums):
-            shift = 0
-            while len(some):
-                digits = (sums - nibbles.LOWEST & 15) + nibbles.LOWEST
-                yield some, counts, np.full(len(some), shift), nibbles.pack(digits)
-                left = (sums != digits).any(axis=1)
-                some, counts, sums = some[left], 0 * counts[left], sums[left] - digits[left] >> 4
-                shift += 4
+        for keys, rows in in_batches(self._keys, self._rows):
+            yield from _digits(keys, self._counts[rows], self._sums[rows])
+
+    def _rows_of(self, keys: np.ndarray) -> np.ndarray:
+        ordered = np.sort(keys)
+        places = np.searchsorted(self._keys, ordered)
+        new = np.flatnonzero(places == np.searchsorted(self._keys, ordered, "right"))
+        self._rows = np.insert(self._rows, places[new], len(self) + np.arange(len(new)))
+        self._keys = np.insert(self._keys, places[new], ordered[new])
+        self._counts.resize(len(self), refcheck=False)
+        self._sums.resize((len(self), self._sums.shape[1]), refcheck=False)
+        return self._rows[np.searchsorted(self._keys, keys)]
+
+
+def _digits(keys: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> Iterator[Columns]:
+    """The sums in base 16, with a row per digit. Most words are rare, and need only one."""
+    sums, shift = sums.astype(np.int32), 0
+    while len(keys):
+        digits = (sums - nibbles.LOWEST & 15) + nibbles.LOWEST
+        yield keys, counts, np.full(len(keys), shift), nibbles.pack(digits)
+        left = (sums != digits).any(axis=1)
+        keys, counts, sums = keys[left], 0 * counts[left], (sums[left] - digits[left]) >> 4
+        shift += 4
 
 
 def _as_directions(keys: np.ndarray, sums: np.ndarray) -> Columns:

@@ -71,7 +71,7 @@ def plain_score(text: str, vectors: dict[int, np.ndarray], network: Network) ->
 
 
 def test_word_vectors_sum_their_neighbours_index_vectors(spark):
-    texts = ["a b c a", "", "c, d", "e", "b a d!", "a b " * 3000] * 2
+    texts = ["a b c a", "", "c, d", "e", "b a d!", "a b " * 20_000] * 2
     indexing, sums = RandomIndexing(dimensions=16), defaultdict(lambda: np.zeros(16))
     for keys in ([*map(key_of, words_of(text))] for text in texts):
         for at, key in enumerate(keys):
