@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kioskflow.functions.numbers import as_long
+
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
@@ -11,8 +13,8 @@ QUANTILE_ACCURACY = 1000
 
 
 def distinct_sketch(column: str) -> Column:
-    """A mergeable HyperLogLog sketch of a column's non-null values."""
-    return F.hll_sketch_agg(column, SKETCH_BITS)
+    """A mergeable HyperLogLog sketch of a column's non-null ids."""
+    return F.hll_sketch_agg(as_long(F.col(column)), SKETCH_BITS)
 
 
 def merged_estimate(sketches: str) -> Column:

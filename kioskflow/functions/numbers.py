@@ -26,6 +26,11 @@ def denoised(value: Column | str) -> Column:
     return F.round(value, 9)
 
 
+def as_long(key: Column) -> Column:
+    """An id as a long, for placing or sketching rows. One that is too wide wraps round."""
+    return F.coalesce(key.try_cast("long"), (key % 2**62).cast("long"))
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter reaches the file scan."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -61,6 +61,8 @@ class RetainedForecast:
         except FileNotFoundError:
             return None
         run, batch = published.read(), published.last_batch()
+        if batch is None:
+            raise ValueError(f"{self._name} was published without a run date; choose another name")
         schema = f"""{run.select(*PAIR, "order_qty").schema.toDDL()},
             valid_from date, valid_to date, ended_by int"""
         history = StoredTable(self._spark, self._history_path, schema, partition_by="ended_by")

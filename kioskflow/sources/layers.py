@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kioskflow.functions.numbers import as_long
 from kioskflow.operators.joins import lookup
-from kioskflow.sources.schemas import check_schema
+from kioskflow.sources.schemas import check_schema, with_ids_of
 from kioskflow.sources.versions import Versions, no_rows
 
 PLACE, BATCH = "_place", "_batch"
@@ -57,11 +58,10 @@ class Journal:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
-        self._stored_schema = StructType.fromDDL(f"{schema}, {PLACE} bigint, {BATCH} bigint")
-        self._place = place.cast("long")
+        self._place = as_long(place)
         self._versions = Versions(spark, self.path)
+        self.schema = self._versions.schema_as_written(schema)
 
     def layers(self) -> list[Layer]:
         return self._state()[1]
@@ -78,7 +78,7 @@ class Journal:
         """What the table held under the keys of `rows` before batch `before`."""
         nearby = self._near(rows, before)
         if nearby is None:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, with_ids_of(rows.schema, self.schema))
         keys = [key for key in self.keys if key in rows.columns]
         wanted = rows.select(*keys).distinct()
         return self._fold(lookup(nearby, wanted, keys, "semi", hot_in=self._if_repeated(nearby)))
@@ -126,6 +126,10 @@ class Journal:
         """The folders of the current version. A retention policy may clear all others in `data`."""
         return [f"{self.path}/{layer.folder}" for layer in self.layers()]
 
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema]).add(PLACE, "long").add(BATCH, "long")
+
     def _fold(self, stored: DataFrame) -> DataFrame:
         """The table's rows from those of several layers."""
         return stored.select(*self.schema.names)
@@ -155,6 +159,8 @@ class Journal:
         return self._scan(touched).where(_in_any(ranges)) if touched else None
 
     def _write(self, rows: DataFrame, batch: int, note: object = None) -> Layer:
+        if not self.layers():
+            self.schema = with_ids_of(rows.schema, self.schema)
         check_schema(self.path, rows.schema, self.schema)
         folder = f"data/{uuid.uuid4()}"
         target = f"{self.path}/{folder}"
@@ -170,7 +176,8 @@ class Journal:
         return version.get("number", 0), [Layer(**layer) for layer in version.get("layers", [])]
 
     def _commit(self, previous: int, layers: Sequence[Layer]) -> None:
-        self._versions.commit({"number": previous + 1, "layers": list(map(asdict, layers))})
+        content = {"layers": list(map(asdict, layers)), "schema": self.schema.toDDL()}
+        self._versions.commit({"number": previous + 1, **content})
 
 
 class SummedTable(Journal):

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.files import Location
-from kioskflow.sources.schemas import check_schema
+from kioskflow.sources.schemas import check_schema, with_ids_of
 from kioskflow.sources.versions import Versions, no_rows
 from kioskflow.sources.workspace import materialize, tabulate
 
@@ -47,7 +47,7 @@ class StoredTable:
 
     `partition_by` names a column of dates or whole numbers with few distinct values. A write that
     is given a `batch` number does nothing if the table has taken in that batch or a later one, so
-    a job can safely repeat its last step after a stop.
+    a job can safely repeat its last step after a stop. Ids are as wide as those first written.
     """
 
     def __init__(
@@ -55,9 +55,9 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self._versions = Versions(spark, self.path)
+        self.schema = self._versions.schema_as_written(schema)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -194,6 +194,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write rows where no reader looks yet, and return the new folder of each partition."""
+        if not self.exists():
+            self.schema = with_ids_of(rows.schema, self.schema)
         check_schema(self.path, rows.schema, self.schema)
         rows = rows.select(*self.schema.names)
         folder = f"data/write={uuid.uuid4()}"

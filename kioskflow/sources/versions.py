@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kioskflow.sources.files import Location
+from kioskflow.sources.schemas import with_ids_of
 
 
 class Versions:
@@ -29,6 +30,11 @@ class Versions:
         last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
         return json.loads(self._folder.read_text(f"{last}.json")) if last else {}
 
+    def schema_as_written(self, declared: str) -> StructType:
+        """The `declared` schema, with wide ids where the table has been written with them."""
+        written = self.latest().get("schema") or declared
+        return with_ids_of(StructType.fromDDL(written), StructType.fromDDL(declared))
+
     def commit(self, content: dict) -> None:
         self._folder.create_text(f"{content['number']}.json", json.dumps(content))
 
