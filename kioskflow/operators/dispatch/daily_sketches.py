@@ -10,7 +10,7 @@ from kioskflow.functions.dates import day_of
 from kioskflow.functions.estimates import distinct_sketch, merged_estimate
 from kioskflow.functions.numbers import all_present
 from kioskflow.operators.dispatch.shipments import lines_of
-from kioskflow.operators.joins import within_range_of
+from kioskflow.operators.key_filters import named_by
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
 
@@ -37,7 +37,7 @@ def daily_summaries(sack_lines: DataFrame, shipments: DataFrame) -> DataFrame:
 def redo_days(summaries: StoredTable, tables: Tables, days: Sequence[date]) -> None:
     """Summarise the given days anew, reading only the sack lines around their shipments."""
     sent = tables.shipments.where(day_of("sent_ts").isin(*days))
-    redone = daily_summaries(within_range_of(tables.sack_lines, sent, "shipment_id"), sent)
+    redone = daily_summaries(named_by(tables.sack_lines, sent, "shipment_id"), sent)
     summaries.replace(summaries.read().where(~F.col("day").isin(*days)).unionByName(redone))
 
 

@@ -109,13 +109,3 @@ def fan_out_join(
         copied = with_every_salt(other, F.lit(FAN_OUT_SALTS)).repartition(partitions, *salted)
         joined = dealt.repartition(partitions, *salted).join(copied.hint("merge"), salted)
     return joined if keep_salt else joined.drop(SALT)
-
-
-def within_range_of(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Leave out, before a join, the rows whose `key` lies below or above every one in `other`.
-
-    None of them could match. Where ids are issued in sequence, the scan then skips whole files, so
-    that a table without dates is read only around the period that `other` covers.
-    """
-    lowest, highest = other.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(lowest, highest))

@@ -99,6 +99,11 @@ class KeyFilter:
         return in_range if self.bloom is None else self.bloom.apply(in_range, self.key)
 
 
+def named_by(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` a small `batch` has, and few others, however late its rows are."""
+    return KeyFilter.of(batch.select(key).distinct(), key).apply(rows)
+
+
 def _run_of(key: Column, length: int) -> Column:
     return key if length == 1 else F.call_function("div", key, F.lit(length))
 

@@ -8,7 +8,8 @@ from kioskflow.functions.numbers import all_present
 from kioskflow.operators.dispatch import classes, paperwork, shipments
 from kioskflow.operators.dispatch.checks import SACK_ITEM
 from kioskflow.operators.dispatch.lines import picked_lines
-from kioskflow.operators.joins import join_many, lookup, within_range_of
+from kioskflow.operators.joins import join_many, lookup
+from kioskflow.operators.key_filters import named_by
 from kioskflow.periods import Period
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.layers import Journal, SummedTable, UpsertedTable
@@ -69,7 +70,7 @@ def maintain_daily_picks(
         return parts.agg(*(F.sum(name).alias(name) for name in measures))
 
     def add(rows: DataFrame, batch: int) -> None:
-        sent = within_range_of(dated, rows, "shipment_id")
+        sent = named_by(dated, rows, "shipment_id")
         lines = picked_lines(rows, sent, tables.issues, rules)
         additions = total(lines.withColumn("lines", F.lit(1)).groupBy(*keys))
         table.accumulate(additions, keys, total, batch)
@@ -91,7 +92,7 @@ def maintain_paperwork(
     pages = UpsertedTable(spark, f"{store}/pages", PAGES_SCHEMA, ["manifest_id"], manifest)
 
     def revise(rows: DataFrame, batch: int) -> None:
-        manifests = within_range_of(tables.manifests, rows, "manifest_id")
+        manifests = named_by(tables.manifests, rows, "manifest_id")
         routed = shipments.routed(rows, tables.replacing(manifests=manifests), rules)
         stops.add(paperwork.stops(routed), batch)
         added = stops.added_by(batch)
