@@ -62,6 +62,7 @@ class Journal:
         self._place = as_long(place)
         self._versions = Versions(spark, self.path)
         self.schema = self._versions.schema_as_written(schema)
+        self._last_opened = 0
 
     def layers(self) -> list[Layer]:
         return self._state()[1]
@@ -116,11 +117,8 @@ class Journal:
                 return
 
     def is_crowded(self) -> bool:
-        """Whether there are very many layers, or late rows have stretched many over one place."""
-        layers = self.layers()
-        filled = [layer for layer in layers if layer.rows]
-        depths = (sum(other.low <= layer.low <= other.high for other in filled) for layer in filled)
-        return len(layers) >= MAX_LAYERS or max(depths, default=0) >= LAYERS_PER_COMPACTION
+        """Whether there are very many layers, or late rows made the last `matching` open many."""
+        return self._last_opened >= LAYERS_PER_COMPACTION or len(self.layers()) >= MAX_LAYERS
 
     def live_folders(self) -> list[str]:
         """The folders of the current version. A retention policy may clear all others in `data`."""
@@ -156,6 +154,7 @@ class Journal:
             for layer in earlier
             if any(low <= layer.high and layer.low <= high for low, high in ranges)
         ]
+        self._last_opened = len(touched)
         return self._scan(touched).where(_in_any(ranges)) if touched else None
 
     def _write(self, rows: DataFrame, batch: int, note: object = None) -> Layer:

@@ -73,7 +73,9 @@ def test_a_hundred_batches_that_span_all_history_leave_few_layers(spark, tmp_pat
 
     def add(rows, batch):
         stacks.append(table.layers())
-        table.add(tabulate(rows), batch)
+        rows = tabulate(rows) if batch % 25 == 0 else rows
+        table.matching(rows, batch)
+        table.add(rows, batch)
 
     before = scratch_tables(spark)
     stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(inputs))

@@ -131,13 +131,13 @@ def test_bookings_months_late_are_compacted_as_the_stream_runs(spark, tmp_path,
     opened, scan = [], Journal._scan
 
     def noting_scan(table, layers):
-        opened.append(len(layers))
+        opened.append(len(layers) * table.path.endswith("deliveries"))
         return scan(table, layers)
 
     monkeypatch.setattr(Journal, "_scan", noting_scan)
 
-    # Three batches take six commits and their compaction two, so this stops within the fourth.
-    with stop_at_commit(10), pytest.raises(StreamingQueryException, match="Interrupted"):
+    # Four batches take eight commits and their compaction one, so this stops within the fifth.
+    with stop_at_commit(11), pytest.raises(StreamingQueryException, match="Interrupted"):
         streams.stream_outlet_demand(spark, str(inputs), store=store, files_per_batch=1)
     totals = streams.stream_outlet_demand(spark, str(inputs), store=store, files_per_batch=1)
 
