@@ -165,7 +165,8 @@ UNSEEN = {
     "match report": f"""<header><ul>{ITEMS}</ul></header><div class="ticker"><a>City 2-0 Town</a>
         <a>Rovers 1-1 United</a></div><article><h1>[[Town hold on]]</h1><p>[[{ONE}]]</p><table
         class="stats">
-        <tr><td>[[Shots]]<td>[[14]]<tr><td>[[Corners]]<td>[[6]]</table><p>[[{TWO}]]</p></article>""",
+        <tr><td>[[Shots]]<td>[[14]]<tr><td>[[Corners]]<td>[[6]]</table><p>[[{TWO}]]</p>
+        </article>""",
     "list of ten": f"""<ul class="nav nav-pills">{ITEMS}</ul><div class="article"><h1>[[Top
         walks]]</h1> <div class="slide"><h2>[[1. The mole]]</h2><p>[[{ONE}]]</p></div><div
         class="ad-unit">Boots on sale</div> <div class="slide"><h2>[[2. The
