@@ -1,22 +1,25 @@
 """How a title's demand responds to its price, net of outlet size and of each issue's appeal.
 
 Log price and demand are each fitted as an effect per outlet plus one per issue, and what is left of
-the one is regressed on what is left of the other. A title may have a third of all deliveries, so
-these never meet in one task. An outlet's effect is just a mean once the issues' are known, so Spark
-eliminates it. That leaves a network of the title's issues, linked by the outlets that they share,
-whose size does not depend on the number of outlets. Only that network is solved in one piece.
+the one is regressed on what is left of the other. An outlet's effect is just a mean once the
+issues' are known, so only these are solved for, by conjugate gradients over the title's *cells*:
+its sums per outlet and issue. A small title is solved within one task. For a large one, which may
+have a third of all deliveries, each step is a pass of Spark over its cells.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kioskflow.functions.numbers import or_zero
 from kioskflow.models import solvers
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import complete_bookings, net_bookings, with_demand
 from kioskflow.rules import ForecastRules
-from kioskflow.sources.workspace import ScratchScope, tabulate
+from kioskflow.sources.workspace import ScratchScope, discard, tabulate
 
 OUTLET, ISSUE = ["family_id", "outlet_id"], ["family_id", "item_id"]
 FITTED = ("log_price", "demand")
@@ -24,8 +27,12 @@ FITTED = ("log_price", "demand")
 # With less variation in log price than this left over, no slope is given.
 MIN_VARIATION = 1e-4
 
-# Eliminating an outlet links all its issues with each other. One with more stays in the network.
-ISSUES_PER_OUTLET = 512
+# A title with more cells is solved in passes, which changes no result.
+CELLS_PER_TASK = 500_000
+
+# Passes end when what is unexplained is this small a part of the values' sum of squares.
+TOLERANCE = 1e-20
+MAX_PASSES = 10_000
 
 
 def price_elasticities(ledger: DataFrame, rules: ForecastRules = ForecastRules()) -> DataFrame:
@@ -53,53 +60,96 @@ def _with_residuals(deliveries: DataFrame) -> DataFrame:
 
 
 def _issue_effects(deliveries: DataFrame) -> DataFrame:
-    n, sums = F.col("n"), [F.sum(v).alias(v) for v in FITTED]
+    """Effects that account for each issue's `load`: its excess over the means of its outlets."""
+    sums = (F.sum(v).alias(v) for v in FITTED)
     cells = deliveries.groupBy(*OUTLET, "item_id").agg(F.count("*").alias("n"), *sums)
-    outlets = cells.groupBy(OUTLET).agg(
-        (F.count("*") > ISSUES_PER_OUTLET).alias("is_hub"),
-        *((F.sum(v) / F.sum(n)).alias(f"{v}_mean") for v in FITTED),
-    )
-    cells = tabulate(lookup(cells, outlets, OUTLET))
-    excesses = (F.sum(F.col(v) - n * F.col(f"{v}_mean")).alias(v) for v in FITTED)
-    loads = cells.groupBy(ISSUE).agg(*excesses)
-    spokes = cells.where("is_hub").select(
-        *ISSUE, F.col("outlet_id").alias("other"), "is_hub", n.cast("double").alias("weight")
-    )
-    # An issue's load rides on a link to itself, which weighs nothing.
-    own = {"other": F.col("item_id"), "is_hub": F.lit(False), "weight": F.lit(0.0)}
-    links = spokes.unionByName(_shared_outlets(cells.where(~F.col("is_hub"))))
-    network = loads.withColumns(own).unionByName(links, allowMissingColumns=True)
+    cells = tabulate(cells.withColumns({f"{v}_load": _beyond_outlet(F.col(v)) for v in FITTED}))
+    large = tabulate(cells.groupBy("family_id").count().where(F.col("count") > CELLS_PER_TASK))
+    effects = _solved_in_tasks(lookup(cells, large, "family_id", "anti"))
+    if large.isEmpty():
+        return effects
+    return effects.union(_solved_in_passes(tabulate(lookup(cells, large, "family_id", "semi"))))
 
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        issues = rows.dropna(subset=list(FITTED))
-        ids = pd.factorize(pd.concat([rows["item_id"], rows["other"]]))[0].reshape(2, -1)
-        nodes = np.unique([2 * ids[0], 2 * ids[1] + rows["is_hub"]], return_inverse=True)[1]
-        ends, own_node = nodes.reshape(2, -1), nodes.ravel()[issues.index]
-        effects = {}
-        for name in FITTED:
-            load = np.bincount(own_node, issues[name], nodes.max() + 1)
-            effects[name] = solvers.potentials(*ends, rows["weight"].to_numpy(), load)[own_node]
-        return issues[ISSUE].assign(**effects)
 
-    effects = network.groupBy("family_id").applyInPandas(solve, loads.schema)
-    return effects.withColumnsRenamed({v: f"{v}_effect" for v in FITTED})
+def _beyond_outlet(total: Column) -> Column:
+    """A cell's `total` less its part of its outlet's. An outlet has at most one cell per issue."""
+    outlet = Window.partitionBy(OUTLET)
+    return total - F.col("n") * F.sum(total).over(outlet) / F.sum("n").over(outlet)
 
 
-def _shared_outlets(cells: DataFrame) -> DataFrame:
-    """The links that stand in for outlets. They are summed where they arise, before a shuffle."""
-    carried = F.sort_array(F.collect_list(F.struct("item_id", "n"))).alias("carried")
-    outlets = cells.groupBy(OUTLET).agg(carried, F.sum("n").alias("n"))
-    alike = outlets.groupBy("family_id", "carried").agg(F.sum(1 / F.col("n")).alias("share"))
-    later = F.slice("carried", F.col("place") + 2, F.size("carried"))
+def _solved_in_tasks(cells: DataFrame) -> DataFrame:
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        issue, outlet = (pd.factorize(rows[key])[0] for key in ("item_id", "outlet_id"))
+        effects = rows.drop_duplicates("item_id")[ISSUE].copy()
+        outlet, weights = outlet + len(effects), rows["n"].to_numpy(float)
+        for name in FITTED:
+            loads = np.bincount(issue, rows[f"{name}_load"], outlet.max() + 1)
+            levels = solvers.potentials(issue, outlet, weights, loads)
+            effects[f"{name}_effect"] = levels[: len(effects)]
+        return effects
+
+    schema = cells.select(*ISSUE, *(F.col(v).alias(f"{v}_effect") for v in FITTED)).schema
+    return cells.drop(*FITTED).groupBy("family_id").applyInPandas(solve, schema)
+
+
+def _solved_in_passes(cells: DataFrame) -> DataFrame:
+    """Each issue holds its `effect` so far, the `load` that is left, and the `way` to go next."""
+    n = F.sum("n")
+
+    def start(name: str) -> Column:
+        load, scale = F.sum(f"{name}_load"), F.sum(F.col(name) ** 2 / F.col("n"))
+        return _fields(effect=F.lit(0.0), load=load, way=load / n, scale=scale).alias(name)
+
+    issues = tabulate(cells.groupBy(ISSUE).agg(n.alias("weight"), *map(start, FITTED)))
+    for _ in range(MAX_PASSES):
+        marked = issues.withColumn("is_open", F.greatest(*(_is_open(F.col(v)) for v in FITTED)))
+        ways = marked.where("is_open").select(*ISSUE, *(F.col(v).way.alias(v) for v in FITTED))
+        ways = tabulate(ways)
+        if ways.isEmpty():
+            return issues.select(*ISSUE, *(F.col(v).effect.alias(f"{v}_effect") for v in FITTED))
+        flows = (
+            lookup(cells.select(*OUTLET, "item_id", "n"), ways, ISSUE, "inner", hot_in=cells)
+            .withColumns({v: _beyond_outlet(F.col("n") * F.col(v)) for v in FITTED})
+            .groupBy(ISSUE)
+            .agg(*(F.sum(v).alias(f"{v}_flow") for v in FITTED))
+        )
+        stepped = tabulate(reduce(_with_step, FITTED, issues.join(flows, ISSUE, "left")))
+        discard(issues, ways)
+        issues = stepped
+    raise RuntimeError(f"The issues' effects did not converge in {MAX_PASSES} passes")
+
+
+def _with_step(issues: DataFrame, name: str) -> DataFrame:
+    """One step of conjugate gradients, given the load that going the whole way would explain."""
+    state, flow = F.col(name), F.col(f"{name}_flow")
+    length = F.try_divide(_unexplained(state), _of_title(state.way * flow))
+    length = F.coalesce(F.when(_is_open(state), length), F.lit(0.0))
+    effect, load = state.effect + length * state.way, state.load - length * or_zero(flow)
+    kept = or_zero(F.try_divide(_unexplained(state), F.col("before")))
     return (
-        alike.select("*", F.posexplode("carried").alias("place", "one"))
-        .withColumn("two", F.explode(later))
-        .groupBy("family_id", "one.item_id", F.col("two.item_id").alias("other"))
-        .agg(F.sum(F.col("share") * F.col("one.n") * F.col("two.n")).alias("weight"))
-        .withColumn("is_hub", F.lit(False))
+        issues.withColumn("before", _unexplained(state))
+        .withColumn(name, state.withField("effect", effect).withField("load", load))
+        .withColumn(name, state.withField("way", state.load / F.col("weight") + kept * state.way))
+        .drop("before", f"{name}_flow")
     )
 
 
+def _is_open(state: Column) -> Column:
+    return _unexplained(state) > TOLERANCE * _of_title(state.scale)
+
+
+def _unexplained(state: Column) -> Column:
+    return _of_title(state.load**2 / F.col("weight"))
+
+
+def _of_title(per_issue: Column) -> Column:
+    return F.sum(per_issue).over(Window.partitionBy("family_id"))
+
+
+def _fields(**values: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
 def _slopes(residuals: DataFrame) -> DataFrame:
     price, demand = (F.col(f"{v}_left") for v in FITTED)
     variation, slope = F.sum(price * price), F.col("slope")

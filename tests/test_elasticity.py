@@ -3,7 +3,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from kioskflow.models import elasticity
 from kioskflow.models.elasticity import price_elasticities
@@ -38,12 +37,24 @@ def by_least_squares(data_dir: str) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("issues_per_outlet", [6, 512])
-def test_slopes_equal_those_of_plain_least_squares(spark, monkeypatch, data_dir, issues_per_outlet):
-    monkeypatch.setattr(elasticity, "ISSUES_PER_OUTLET", issues_per_outlet)
+def test_slopes_equal_those_of_plain_least_squares(spark, data_dir):
     assert_same_rows(title_price_elasticity(spark, data_dir), by_least_squares(data_dir), 1e-7)
 
 
+def test_large_titles_get_the_same_slopes_without_meeting_in_a_task(spark, monkeypatch, messy_dir):
+    in_tasks, solve = [], elasticity._solved_in_tasks
+
+    def noting(cells):
+        in_tasks.extend(size for _, size in cells.groupBy("family_id").count().collect())
+        return solve(cells)
+
+    monkeypatch.setattr(elasticity, "CELLS_PER_TASK", 35)
+    monkeypatch.setattr(elasticity, "_solved_in_tasks", noting)
+    expected = by_least_squares(messy_dir)
+    assert_same_rows(title_price_elasticity(spark, messy_dir), expected, 1e-7)
+    assert max(in_tasks, default=0) <= 35 and len(in_tasks) < len(expected)
+
+
 def test_issues_that_are_linked_only_in_a_long_chain(spark, tmp_path):
     chance, first = random.Random(0), 2**62
     ledger = [
