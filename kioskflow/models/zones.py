@@ -6,7 +6,7 @@ many titles move after each. Such a step is kept if the next pass finds that it
 
 If it didn't, titles move only from some zones into the others. Taking several titles out of a zone
 saves at least the sum of what each would, and adding several costs at most that sum, so this step
-is sure to help. The search ends when no single move within the load limit is worth making.
+is as good as any single move. The search ends when a whole step is no longer worth taking.
 """
 
 import heapq
@@ -31,7 +31,7 @@ class ZoneRules:
     zones: int = 6
     # A zone may carry so many percent of the mean load, or the baseline's highest if that is more.
     load_percent: int = 110
-    # A move is worth making if it saves more than this share of all visits.
+    # A step is worth taking if it saves more than this share of all visits.
     min_saving: float = 0.0005
 
 
@@ -94,11 +94,14 @@ def _search(sacks: DataFrame, loads: np.ndarray, baseline: np.ndarray, rules: Zo
     while True:
         room = limit - _zone_loads(layout.zone_of, loads, rules.zones)
         best = (layout.savings * (loads[:, None] <= room)).max(initial=0)
-        if best <= rules.min_saving * layout.visits.sum():
+        visits = layout.visits.sum()
+        if best == 0:
             return layout
         tried = _measured(sacks, _moved(layout, loads, room, one_way=False), rules.zones)
-        if layout.visits.sum() - tried.visits.sum() < best:
+        if visits - tried.visits.sum() < best:
             tried = _measured(sacks, _moved(layout, loads, room, one_way=True), rules.zones)
+        if visits - tried.visits.sum() <= rules.min_saving * visits:
+            return layout
         layout = tried
 
 

@@ -19,7 +19,6 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kioskflow.operators.joins import lookup
 from kioskflow.sources.files import Location
