@@ -88,8 +88,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/kioskflow/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It names the application."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/kioskflow/{purpose}-{application}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -90,10 +90,11 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 
 def scratch_tables(spark: SparkSession) -> set[Path]:
-    """The working tables and checkpoints that lie in the shared folder just now."""
+    """The working tables and checkpoints that this application has in the shared folder."""
     shared = Path(shared_folder(spark).removeprefix("file:"))
     checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    return {*shared.glob("kioskflow/scratch-*"), *checkpoints.glob("rdd-*")}
+    tables = shared.glob(f"kioskflow/scratch-{spark.sparkContext.applicationId}-*")
+    return {*tables, *checkpoints.glob("rdd-*")}
 
 
 def _sort_key(row: Sequence) -> tuple:
