@@ -73,23 +73,19 @@ class KeyFilter:
     lowest: int | Decimal | None
     highest: int | Decimal | None
     bloom: BloomFilter | None
-    # Whether the wanted ids are clearly fewer than all that there are.
+    # False if the wanted ids were found to be nearly all that there are.
     is_selective: bool
 
     @classmethod
     def of(cls, wanted: DataFrame, key: str, among: DataFrame | None = None) -> "KeyFilter":
         """For the ids in column `key` of `wanted`, which should seldom repeat. Null is no id.
 
-        `among` is the table that they were picked from. Only its rows are counted.
+        `among` is the table that they were picked from. It is counted if the range has wide gaps.
         """
         ids = wanted.select(key)
-        others = ids.limit(0) if among is None else among.select(F.lit(None))
-        both = ids.withColumn("_picked", F.lit(True)).union(others.select("*", F.lit(False)))
-        lowest, highest, count, total = both.agg(
-            F.min(key), F.max(key), F.count(key), F.count_if(~F.col("_picked"))
-        ).first()
-        is_selective = among is None or total > TOLERANCE * count
+        lowest, highest, count = ids.agg(F.min(key), F.max(key), F.count(key)).first()
         is_sparse = count > 0 and highest - lowest >= TOLERANCE * count
+        is_selective = not is_sparse or among is None or among.count() > TOLERANCE * count
         bloom = BloomFilter.of(ids, count) if is_selective and is_sparse else None
         return cls(key, lowest, highest, bloom, is_selective)
 
