@@ -31,39 +31,81 @@ IDS_PER_BLOCK = 20
 # The bound on what is broadcast: 64 MB of bits.
 MAX_BLOCKS = 2**20
 
-# Ids that are too many for that are entered in runs of consecutive ones, of one of these lengths.
+# Ids that are too many for that are entered in runs of consecutive ones, which suits ids that are
+# issued in sequence, or set fewer bits each, which suits scattered ones.
 RUN_LENGTHS = [16**power for power in range(1, 16)]
+BITS_PER_RUN = [8, 4, 2, 1]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How ids are entered: as so many `runs` of `run_length`, each of which sets so many `bits`."""
+
+    runs: int
+    run_length: int = 1
+    bits: int = BLOCK_WORDS
+
+    @classmethod
+    def best_for(cls, ids: DataFrame, count: int, span: int) -> "Layout | None":
+        """That which lets the least of the `span` of the ids through. None if all let most."""
+        room, choices = MAX_BLOCKS * IDS_PER_BLOCK, []
+        if count <= room:
+            return cls(count)
+        estimates = (F.approx_count_distinct(_run_of(ids[0], each), 0.1) for each in RUN_LENGTHS)
+        for length, runs in [(1, count), *zip(RUN_LENGTHS, ids.agg(*estimates).first())]:
+            choices += [cls(runs, length, bits) for bits in BITS_PER_RUN]
+            if runs <= room:
+                break
+        best = min(choices, key=lambda choice: choice.share_passing(span))
+        return best if TOLERANCE * best.share_passing(span) < 1 else None
+
+    @property
+    def size(self) -> int:
+        """The number of blocks."""
+        return min(math.ceil(self.runs / IDS_PER_BLOCK), MAX_BLOCKS)
+
+    def share_passing(self, span: int) -> float:
+        """The share of `span` consecutive ids that lie in a run, or find all their bits set."""
+        in_runs = min(self.runs * self.run_length / span, 1)
+        bits_set = -math.expm1(-self.runs * self.bits / (self.size * BLOCK_WORDS * 64))
+        return in_runs + (1 - in_runs) * bits_set**self.bits
+
+    def places(self, key: Column) -> tuple[Column, dict[str, Column]]:
+        """The block of an id, and by the name of each word its bit there, or 0 if it has none."""
+        run, words_per_bit = _run_of(key, self.run_length), BLOCK_WORDS // self.bits
+        digest = F.xxhash64(run)
+        lane = F.shiftright(digest, 6 * BLOCK_WORDS).bitwiseAND(words_per_bit - 1)
+
+        def bit(word: int) -> Column:
+            is_used = lane == word % words_per_bit if words_per_bit > 1 else F.lit(True)
+            place = F.shiftright(digest, 6 * word).bitwiseAND(63).cast("int")
+            return F.call_function("shiftleft", is_used.cast("long"), place)
+
+        bits = {f"_word_{at}": bit(at) for at in range(BLOCK_WORDS)}
+        return F.pmod(F.hash(run), F.lit(self.size)), bits
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A table of up to `size` blocks of bits, for the runs of `run_length` ids that hold any."""
+    """A table of those blocks of a `layout` in which any bit is set."""
 
     blocks: DataFrame
-    size: int
-    run_length: int
+    layout: Layout
     id_type: DataType
 
     @classmethod
-    def of(cls, ids: DataFrame, count: int) -> "BloomFilter":
-        """For the one column of `ids`, which has at most `count` distinct values."""
-        (field,), run_length = ids.schema.fields, 1
-        key, room = F.col(field.name), MAX_BLOCKS * IDS_PER_BLOCK
-        if count > room:
-            runs = (F.approx_count_distinct(_run_of(key, length), 0.1) for length in RUN_LENGTHS)
-            choices = zip(RUN_LENGTHS, ids.agg(*runs).first(), strict=True)
-            run_length, count = next(choice for choice in choices if choice[1] <= room)
-        size = math.ceil(count / IDS_PER_BLOCK)
-        block, bits = _places(_run_of(key, run_length), size)
+    def of(cls, ids: DataFrame, layout: Layout) -> "BloomFilter":
+        """For the one column of `ids`."""
+        (field,) = ids.schema.fields
+        block, bits = layout.places(F.col(field.name))
         words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
         blocks = ids.dropna().groupBy(block.alias("_block")).agg(*words)
-        return cls(tabulate(blocks), size, run_length, field.dataType)
+        return cls(tabulate(blocks), layout, field.dataType)
 
     def apply(self, rows: DataFrame, key: str) -> DataFrame:
         # Equal numbers hash alike only if they are of one type.
-        run = _run_of(F.col(key).try_cast(self.id_type), self.run_length)
-        block, bits = _places(run, self.size)
-        tests = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+        block, bits = self.layout.places(F.col(key).try_cast(self.id_type))
+        tests = (F.col(word).bitwiseAND(bit) == bit for word, bit in bits.items())
         return rows.join(F.broadcast(self.blocks), [block == F.col("_block"), *tests], "semi")
 
 
@@ -86,8 +128,10 @@ class KeyFilter:
         lowest, highest, count = ids.agg(F.min(key), F.max(key), F.count(key)).first()
         is_sparse = count > 0 and highest - lowest >= TOLERANCE * count
         is_selective = not is_sparse or among is None or among.count() > TOLERANCE * count
-        bloom = BloomFilter.of(ids, count) if is_selective and is_sparse else None
-        return cls(key, lowest, highest, bloom, is_selective)
+        layout = None
+        if is_selective and is_sparse:
+            layout = Layout.best_for(ids, count, span=int(highest - lowest) + 1)
+        return cls(key, lowest, highest, layout and BloomFilter.of(ids, layout), is_selective)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The `rows` that may have a wanted id, each as often as it occurs. Nothing is shuffled."""
@@ -102,14 +146,3 @@ def named_by(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 def _run_of(key: Column, length: int) -> Column:
     return key if length == 1 else F.call_function("div", key, F.lit(length))
-
-
-def _places(run: Column, size: int) -> tuple[Column, dict[str, Column]]:
-    """The block of a run of ids, and its bit by the name of each word."""
-    digest, one = F.xxhash64(run), F.lit(1).cast("long")
-
-    def bit(word: int) -> Column:
-        place = F.shiftright(digest, 6 * word).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", one, place)
-
-    return F.pmod(F.hash(run), F.lit(size)), {f"_word_{at}": bit(at) for at in range(BLOCK_WORDS)}

@@ -59,11 +59,32 @@ def test_more_ids_than_the_bound_allows_are_entered_in_runs(spark, monkeypatch):
 
     found = KeyFilter.of(everything.where(is_wanted), "id")
 
-    assert found.bloom.blocks.count() <= 20 and found.bloom.run_length == 256
+    assert found.bloom.blocks.count() <= 20 and found.bloom.layout.run_length == 256
     kept, passed = found.apply(everything).agg(F.count_if(is_wanted), F.count("*")).first()
     assert kept == 50_003 and passed < 1.05 * kept
 
 
+@pytest.mark.parametrize(("excess", "bits", "leak"), [(2, 8, 0.01), (4, 4, 0.06), (20, 1, 0.57)])
+def test_more_scattered_ids_than_the_bound_allows_set_fewer_bits(
+    spark, monkeypatch, excess, bits, leak
+):
+    monkeypatch.setattr(key_filters, "MAX_BLOCKS", 100)
+    count = excess * 100 * key_filters.IDS_PER_BLOCK
+    is_wanted = (F.col("id") < count).alias("is_wanted")
+    everything = spark.range(count + 100_000).select(is_wanted, F.xxhash64("id").alias("id"))
+
+    found = KeyFilter.of(everything.where("is_wanted"), "id")
+
+    assert found.bloom.blocks.count() == 100 and found.bloom.layout.bits == bits
+    kept, passed = found.apply(everything).agg(F.count_if("is_wanted"), F.count("*")).first()
+    assert kept == count and passed - kept < leak * 100_000
+
+
+def test_no_bits_are_built_where_nearly_all_would_be_set(spark, monkeypatch):
+    monkeypatch.setattr(key_filters, "MAX_BLOCKS", 2)
+    assert KeyFilter.of(spark.range(0, 1_000_000, 10), "id").bloom is None
+
+
 @pytest.fixture(scope="module")
 def shuffled_dir(spark, sample_dir, tmp_path_factory) -> str:
     """The sample tables with shipment and sack ids that say nothing of their dates."""
@@ -101,6 +122,17 @@ def test_the_filter_comes_before_any_shuffle_and_changes_no_result(
     assert_same_rows(filtered, job(spark, shuffled_dir, period=JUNE))
 
 
+def test_an_overfull_filter_still_spares_most_lines_and_loses_none(
+    spark, monkeypatch, shuffled_dir
+):
+    tables = Tables.from_parquet(spark, shuffled_dir)
+    roomy, tight = Dispatch(tables, JUNE), Dispatch(tables, JUNE)
+    expected = roomy.line_shares()
+    monkeypatch.setattr(key_filters, "MAX_BLOCKS", roomy.sent.count() // 80)
+    assert tight.sack_lines.count() < tables.sack_lines.count() / 4
+    assert_same_rows(tight.line_shares(), expected)
+
+
 def test_a_sack_that_spans_two_months_is_shared_over_all_its_lines(spark):
     shipments = [(1, *[None] * 6, "2024-06-03"), (500, *[None] * 6, "2024-06-04")]
     shipments += [(other, *[None] * 6, "2024-03-01") for other in range(2, 9)]
