@@ -20,6 +20,9 @@ from kioskflow.rules import ForecastRules
 from kioskflow.sources.tables import Tables
 from kioskflow.sources.workspace import tabulate
 
+# An outlet's figures are held and searched in shelves of about so many titles at most.
+TITLES_PER_SHELF = 1024
+
 
 def _is_own_history() -> Column:
     """Deliveries to locked or unidentified outlets count for their region, but for no pair."""
@@ -154,24 +157,38 @@ class Demand:
     ) -> DataFrame:
         """The grid, or that of some `outlets` and `titles`, as `with_history` would give it.
 
-        Each outlet takes its figures, at most one set per title of the catalogue, into the pairing,
-        so the grid itself is never shuffled. Outlets that are equal in the column `together` end up
-        in one task, and the result then has the `SALT` that a window needs to make use of that.
+        Each outlet takes its figures into the pairing, so the grid itself is never shuffled. One
+        with very many titles takes them in several shelves, each of which is paired with its own
+        part of the catalogue. Outlets that are equal in the column `together` end up in one task,
+        and the result then has the `SALT` that a window needs to make use of that.
         """
-        history = self.history()
+        history, keys, is_on_shelf = self.history(), self.outlet_keys, F.lit(True)
+        outlets = self.open_outlets() if outlets is None else outlets
         figures = F.struct(*(name for name in history.columns if name not in self.pair_keys))
+        if self._wide_outlets is not None:
+            shelves = F.coalesce("shelves", F.lit(1))
+            shelf = F.pmod(F.xxhash64("family_id"), shelves)
+            each_shelf = F.explode(F.sequence(F.lit(0), shelves - 1))
+            history = lookup(history, self._wide_outlets, keys).withColumn("shelf", shelf)
+            outlets = lookup(outlets, self._wide_outlets, keys).withColumn("shelf", each_shelf)
+            keys, is_on_shelf = [*keys, "shelf"], F.col("shelf") == shelf
         by_title = F.map_from_entries(F.collect_list(F.struct("family_id", figures)))
-        packed = history.groupBy(*self.outlet_keys).agg(by_title.alias("history"))
-        outlets = self.open_outlets() if outlets is None else outlets
         pairs = fan_out_join(
-            outlets.join(packed, self.outlet_keys, "left"),
+            outlets.join(history.groupBy(*keys).agg(by_title.alias("history")), keys, "left"),
             self.active_titles() if titles is None else titles,
             self.region_keys,
             salt_by=together or "outlet_id",
             keep_salt=together is not None,
         )
-        own = pairs.withColumn("history", F.col("history")[F.col("family_id")])
-        return _with_cold_starts(own.select("*", "history.*").drop("history"))
+        own = pairs.where(is_on_shelf).withColumn("history", F.col("history")[F.col("family_id")])
+        return _with_cold_starts(own.select("*", "history.*").drop("history", "shelf", "shelves"))
+
+    @cached_property
+    def _wide_outlets(self) -> DataFrame | None:
+        """The outlets whose history takes several `shelves`, if there are any."""
+        shelves = F.ceil(F.count("*") / TITLES_PER_SHELF).alias("shelves")
+        wide = self.history().groupBy(*self.outlet_keys).agg(shelves).where("shelves > 1")
+        return None if wide.isEmpty() else tabulate(wide)
 
 
 def _with_cold_starts(pairs: DataFrame) -> DataFrame:
