@@ -2,9 +2,11 @@
 
 A match is known by its interval of suffix ranks in the text and that of its mirror image in the
 reversed text. A step in one index narrows the interval in the other by the number of smaller
-symbols that it passed over. Every operation takes arrays, so that many matches grow in step.
+symbols that it passed over. Steps take arrays, so that many matches grow together. A single long
+match can instead be located in both suffix arrays at once.
 """
 
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
 import numpy as np
@@ -34,10 +36,11 @@ class BidirectionalIndex:
 
     def __init__(self, symbols: np.ndarray) -> None:
         text, mirrored = np.append(symbols, 0), np.append(symbols[::-1], 0)
-        self.positions = suffix_array(text)
+        self.positions, mirrored_positions = suffix_array(text), suffix_array(mirrored)
+        self._sorted = {RIGHT: (text, self.positions), LEFT: (mirrored, mirrored_positions)}
         self._sides = {
             LEFT: _Transform(text[self.positions - 1]),
-            RIGHT: _Transform(mirrored[suffix_array(mirrored) - 1]),
+            RIGHT: _Transform(mirrored[mirrored_positions - 1]),
         }
 
     def empty_matches(self, count: int) -> Matches:
@@ -52,6 +55,17 @@ class BidirectionalIndex:
         origins, symbols, longer = self._sides[direction].branches(matches.facing(direction))
         return origins, symbols, longer.facing(direction)
 
+    def locate(self, pattern: np.ndarray) -> Matches:
+        """The one match that steps over all the symbols of `pattern` would lead to."""
+        rank, size = _interval(*self._sorted[RIGHT], pattern)
+        return Matches(rank, _interval(*self._sorted[LEFT], pattern[::-1])[0], size)
+
+    def distance_to_fork(self, match: Matches, length: int, direction: int) -> int:
+        """For how many symbols the several occurrences of one match of `length` go on alike."""
+        (text, positions), rank = self._sorted[direction], match.facing(-direction).rank
+        first, last = positions[[rank, rank + match.size - 1]] + length
+        return _common_length(text[first:], text[last:])
+
 
 class _Transform:
     """A Burrows-Wheeler transform as a wavelet matrix.
@@ -88,6 +102,21 @@ class _Transform:
         return origins, symbols, matches._replace(rank=matches.rank + self._offsets[symbols])
 
 
+def _interval(text: np.ndarray, positions: np.ndarray, pattern: np.ndarray) -> tuple[int, int]:
+    """The first rank and the number of the suffixes that begin with `pattern`."""
+
+    def excess(start: int) -> int:
+        same = _common_length(text[start:], pattern)
+        return 0 if same == len(pattern) else text[start + same] - pattern[same]
+
+    first = bisect_left(positions, 0, key=excess)
+    return first, bisect_right(positions, 0, first, key=excess) - first
+
+
+def _common_length(one: np.ndarray, other: np.ndarray) -> int:
+    return np.append(one[: len(other)] != other[: len(one)], True).argmax()
+
+
 def _split(matches: Matches, level: BitVector) -> tuple[Matches, Matches]:
     """The occurrences with a zero and with a one on this level, as they lie on the next."""
     rank, other, size = matches

@@ -3,6 +3,9 @@
 One edit leaves one half of a word intact. A scheme matches that half exactly, from the middle out
 to the delimiter. Then it turns round and crosses the other half, where it tries each symbol that
 the index offers as the one error. So the search only branches where few words are left.
+
+A step costs about the same for one search as for hundreds. So once only a few searches of very long
+words remain, each leaps over the stretch in which it has no choice to make.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,22 +17,26 @@ from kioskflow.llm.spelling.bidirectional import LEFT, BidirectionalIndex, Match
 
 DELIMITER, FIRST_LETTER = 1, 2
 
+# Searches leap when they have taken so many steps for each of them that is left.
+STEPS_PER_LEAP = 32
+
 
 class _Walks(NamedTuple):
     """Searches under way: for which word, the place of its next symbol, and what has matched."""
 
     word: np.ndarray
     place: np.ndarray
+    length: np.ndarray
     matches: Matches
 
     def take(self, rows: np.ndarray) -> "_Walks":
-        return _Walks(self.word[rows], self.place[rows], self.matches.take(rows))
+        return _Walks(self.word[rows], self.place[rows], self.length[rows], self.matches.take(rows))
 
     @staticmethod
     def joined(parts: Sequence["_Walks"]) -> "_Walks":
-        words, places, matches = zip(*parts, strict=True)
-        fields = map(np.concatenate, zip(*matches, strict=True))
-        return _Walks(np.concatenate(words), np.concatenate(places), Matches(*fields))
+        *columns, matches = zip(*parts, strict=True)
+        fields = map(np.hstack, zip(*matches, strict=True))
+        return _Walks(*map(np.hstack, columns), Matches(*fields))
 
 
 class VocabularyIndex:
@@ -53,7 +60,7 @@ class VocabularyIndex:
         """
         middles = self._delimiters[words] + 1 + self.lengths[words] // 2
         first_places, nothing = middles - (direction == LEFT), self._index.empty_matches(len(words))
-        start = _Walks(np.arange(len(words)), first_places - direction, nothing)
+        start = _Walks(np.arange(len(words)), first_places - direction, 0 * words, nothing)
         halves = self._to_delimiter(start, -direction)
         turned = halves._replace(place=first_places[halves.word])
         found = self._to_delimiter(_Walks.joined([*self._errors(turned, direction)]), direction)
@@ -62,11 +69,13 @@ class VocabularyIndex:
 
     def _to_delimiter(self, walks: _Walks, direction: int) -> _Walks:
         """The walks that match the rest of their word exactly, and the delimiter beyond it."""
-        arrived = [walks.take(slice(0))]
+        arrived, steps = [walks.take(slice(0))], 0
         while len(walks.word):
+            if (steps := steps + 1) > STEPS_PER_LEAP * len(walks.word):
+                walks, steps = self._leap(walks, direction, stop_at_forks=False), 0
             symbols = self._text[walks.place]
             matches = self._index.extend(walks.matches, symbols, direction)
-            walks = _Walks(walks.word, walks.place + direction, matches)
+            walks = _Walks(walks.word, walks.place + direction, walks.length + 1, matches)
             if (at_end := symbols == DELIMITER).any():
                 arrived.append(walks.take((matches.size > 0) & at_end))
             walks = walks.take((matches.size > 0) & ~at_end)
@@ -75,13 +84,31 @@ class VocabularyIndex:
     def _errors(self, walks: _Walks, direction: int) -> Iterator[_Walks]:
         """Follow each word, and branch off wherever another has a different letter."""
         yield walks.take(slice(0))
+        steps = 0
         # A match that occurs only once is the word itself.
         while len((walks := walks.take(walks.matches.size > 1)).word):
+            if (steps := steps + 1) > STEPS_PER_LEAP * len(walks.word):
+                walks, steps = self._leap(walks, direction, stop_at_forks=True), 0
             origins, symbols, matches = self._index.branches(walks.matches, direction)
-            inserted = _Walks(walks.word[origins], walks.place[origins], matches)
+            lengths = walks.length[origins] + 1
+            inserted = _Walks(walks.word[origins], walks.place[origins], lengths, matches)
             passed = inserted._replace(place=inserted.place + direction)
             own = self._text[inserted.place]
             is_error = (symbols != own) & (symbols >= FIRST_LETTER)
             yield inserted.take(is_error)
             yield passed.take(is_error & (own != DELIMITER))
             walks = passed.take((symbols == own) & (own != DELIMITER))
+
+    def _leap(self, walks: _Walks, direction: int, *, stop_at_forks: bool) -> _Walks:
+        """Take each walk to its word's delimiter, or only as far as no other word parts from it."""
+        landed = []
+        for word, place, length, match in map(walks.take, range(len(walks.word))):
+            ahead = self._text[place::direction]
+            distance = np.argmax(ahead == DELIMITER)
+            if stop_at_forks:
+                distance = min(distance, self._index.distance_to_fork(match, length, direction))
+            so_far = self._text[self._index.positions[match.rank] :][:length]
+            pattern = np.append(so_far[::direction], ahead[:distance])[::direction]
+            longer = self._index.locate(pattern)
+            landed.append(_Walks(word, place + direction * distance, len(pattern), longer))
+        return _Walks.joined(landed)

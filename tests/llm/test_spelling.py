@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kioskflow.llm.spelling import variants
+from kioskflow.llm.spelling import search, variants
 from kioskflow.llm.spelling.bidirectional import LEFT, RIGHT, BidirectionalIndex
 from kioskflow.llm.spelling.search import VocabularyIndex
 from kioskflow.llm.spelling.variants import group_variants, word_occurrences
@@ -56,19 +57,37 @@ def test_a_match_grows_at_either_end(text, steps):
         match = index.extend(match, np.array([ord(letter) - 96]), LEFT if side == "<" else RIGHT)
         found = index.positions[match.rank[0] :][: match.size[0]]
         assert sorted(found) == [at for at in range(len(text)) if text.startswith(pattern, at)]
+        at_once = index.locate(np.array([ord(letter) - 96 for letter in pattern]))
+        assert at_once == match.take(0) if len(found) else at_once.size == 0
 
 
+@pytest.mark.parametrize("steps_per_leap", [0, search.STEPS_PER_LEAP])
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("abé", min_size=1, max_size=5), min_size=1, max_size=40, unique=True))
-def test_the_two_schemes_find_every_word_one_edit_on(words):
+def test_the_two_schemes_find_every_word_one_edit_on(steps_per_leap, words):
     index, found = VocabularyIndex(words), set()
     for direction in (LEFT, RIGHT):
-        pairs = list(zip(*index.one_edit_on(np.arange(len(words)), direction)))
+        with patch.object(search, "STEPS_PER_LEAP", steps_per_leap):
+            pairs = list(zip(*index.one_edit_on(np.arange(len(words)), direction)))
         assert len(set(pairs)) == len(pairs)
         found |= {(words[one], words[other]) for one, other in pairs}
     assert found == {(a, b) for a in words for b in words if is_near(a, b) and len(a) <= len(b)}
 
 
+@pytest.mark.parametrize("period", [1, 2, 50_000])
+def test_very_long_words_are_searched_whole_in_few_steps(period):
+    word = ("ac" + "".join(random.Random(0).choices("acgt", k=period)))[:period] * (50_000 // period)
+    early, late = f"{word[:900]}x{word[901:]}", f"{word[:-900]}x{word[-900:]}"
+    index = VocabularyIndex([word, early, late, f"y{word[1:-1]}y", f"{word[:-3]}zaz"])
+    with (
+        patch.object(index._index, "extend", wraps=index._index.extend) as extend,
+        patch.object(index._index, "branches", wraps=index._index.branches) as branches,
+    ):
+        found = [list(zip(*index.one_edit_on(np.arange(5), way))) for way in (LEFT, RIGHT)]
+    assert sorted(found[0]) == [(0, 1), (1, 0)] and found[1] == [(0, 2)]
+    assert extend.call_count + branches.call_count < 2000
+
+
 def test_worked_example_with_ties_chains_and_odd_rows(spark):
     long = "ab" * 1500
     counts = {"letters": 125, "leters": 25, "letirs": 5, "litters": 26, "lettres": 9}
