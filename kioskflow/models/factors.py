@@ -8,6 +8,8 @@ balances it exactly, which can only improve the fit of the outlets themselves.
 
 Grouping keeps the chains by which titles are connected. The number of passes therefore does not
 grow with the length of these chains, as it would if outlets and titles were rescaled in turn.
+But any grouping leads to the same fit, so a region whose table would outgrow a task gets coarser
+groups, and pays for them in passes.
 """
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import all_present
+from kioskflow.models.networks import network_components
 from kioskflow.models.solvers import balancing_step, components, extrapolate
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import PAIR
@@ -28,6 +31,9 @@ TITLE = ["region_id", "family_id"]
 # Outlets with one best seller are dealt into this many groups. More groups take fewer passes.
 LOTS = 256
 
+# The most cells that a region's table may have, unless it has more titles than that.
+MAX_CELLS = 2**21
+
 
 def fitted_rates(demand: Demand, *, tolerance: float = 1e-10, max_passes: int = 1000) -> DataFrame:
     """The grid with rates whose sums over `observed` pairs match for every outlet and title.
@@ -38,7 +44,10 @@ def fitted_rates(demand: Demand, *, tolerance: float = 1e-10, max_passes: int =
     is_observed = F.col("outlet_rate") > 0
     observed = demand.history().where(is_observed).select(*PAIR, "outlet_rate")
     titles = tabulate(_starting_strengths(observed))
-    pairs = tabulate(_grouped(observed, titles))
+    led = tabulate(_with_best_sellers(observed, titles))
+    links = tabulate(led.groupBy(*TITLE, "best_seller").agg(F.count("*").alias("pairs")))
+    pairs = tabulate(_grouped(led, links))
+    discard(led)
     for _ in range(max_passes):
         pending = titles.where(F.col("error") > tolerance)
         if pending.isEmpty():
@@ -50,12 +59,13 @@ def fitted_rates(demand: Demand, *, tolerance: float = 1e-10, max_passes: int =
     else:
         raise RuntimeError(f"The factors did not converge in {max_passes} passes")
 
+    networks = network_components(links, "region_id", "family_id", "best_seller", MAX_CELLS)
     sizes = (
-        _with_sizes(pairs, titles)
+        lookup(_with_sizes(pairs, titles), networks, TITLE)
         .groupBy(*OUTLET)
         .agg(F.max("log_size").alias("log_size"), F.max("component").alias("outlet_component"))
     )
-    strengths = titles.select(*TITLE, "log_strength", "component")
+    strengths = titles.select(*TITLE, "log_strength").join(networks, TITLE)
     grid = demand.filled_grid(
         demand.open_outlets().join(sizes, OUTLET, "left"),
         demand.active_titles().join(strengths, TITLE, "left"),
@@ -74,30 +84,46 @@ def _starting_strengths(observed: DataFrame) -> DataFrame:
     return observed.groupBy(*TITLE).agg(
         F.sum("outlet_rate").alias("total"),
         F.log(F.avg("outlet_rate")).alias("log_strength"),
-        F.lit(0).cast("long").alias("component"),
         F.lit(float("inf")).alias("error"),
         nothing.alias("tried"),
         nothing.alias("steps"),
     )
 
 
-def _grouped(observed: DataFrame, titles: DataFrame) -> DataFrame:
-    """The pairs with their outlet's total and group. An outlet has at most one pair per title."""
+def _with_best_sellers(observed: DataFrame, titles: DataFrame) -> DataFrame:
+    """The pairs with their outlet's total and best seller. An outlet has one per title at most."""
     outlet = Window.partitionBy(*OUTLET)
     return lookup(observed, titles.select(*TITLE, "total"), TITLE).select(
         *PAIR,
         F.sum("outlet_rate").over(outlet).alias("outlet_total"),
         F.max(F.struct("total", "family_id")).over(outlet)["family_id"].alias("best_seller"),
-        F.pmod(F.xxhash64("outlet_id"), F.lit(LOTS)).alias("lot"),
     )
 
 
+def _grouped(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs with the finest `group` that keeps their region's table within `MAX_CELLS`.
+
+    A link between a title and a best seller takes a cell in each lot. If even one lot is too many,
+    several best sellers share a group, which takes a cell for each title.
+    """
+    lots = F.least(F.floor(MAX_CELLS / F.count("*")), F.lit(LOTS))
+    fits = F.sum(F.least("pairs", F.lit(LOTS))) <= MAX_CELLS
+    room = links.groupBy("region_id").agg(
+        F.when(fits, LOTS).otherwise(lots).alias("lots"),
+        F.greatest(F.floor(MAX_CELLS / F.count_distinct("family_id")), F.lit(1)).alias("groups"),
+    )
+    own = F.xxhash64("best_seller", F.pmod(F.xxhash64("outlet_id"), "lots"))
+    group = F.when(F.col("lots") > 0, own).otherwise(F.pmod(F.xxhash64("best_seller"), "groups"))
+    sized = lookup(pairs, tabulate(room), "region_id")
+    return sized.select(*PAIR, "outlet_total", group.alias("group"))
+
+
 def _with_sizes(pairs: DataFrame, titles: DataFrame) -> DataFrame:
     """Add the `log_size` with which the outlet's fitted rates add up to its total."""
     outlet, strength = Window.partitionBy(*OUTLET), F.col("log_strength")
     relative_total = F.sum(F.exp(strength - F.col("top"))).over(outlet)
     return (
-        lookup(pairs, titles.select(*TITLE, strength, "component"), TITLE, "inner")
+        lookup(pairs, titles.select(*TITLE, strength), TITLE, "inner")
         .withColumn("top", F.max(strength).over(outlet))
         .withColumn("log_size", F.log(F.col("outlet_total") / relative_total) - F.col("top"))
     )
@@ -107,10 +133,9 @@ def _improve(titles: DataFrame, pairs: DataFrame) -> DataFrame:
     """The `titles` after one pass over their outlets, with an estimate of the `error` left."""
 
     def take_step(region: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
-        place = pd.Index(region["family_id"]).get_indexer
-        title, best_seller = place(cells["family_id"]), place(cells["best_seller"])
-        group = cells.groupby(["best_seller", "lot"]).ngroup().to_numpy()
-        component = components(len(region), title, best_seller)
+        title = pd.Index(region["family_id"]).get_indexer(cells["family_id"])
+        _, first_cell, group, _ = np.unique_all(cells["group"].to_numpy())
+        component = components(len(region), title, title[first_cell][group])
         totals, current = region["total"].to_numpy(), region["log_strength"].to_numpy()
         step = balancing_step(group, title, cells["fitted"].to_numpy(), totals, component)
 
@@ -120,7 +145,6 @@ def _improve(titles: DataFrame, pairs: DataFrame) -> DataFrame:
         recent = slice(tried.shape[1] - remembered, None)
         return region.assign(
             log_strength=better,
-            component=component,
             error=max(np.ptp(step), np.ptp(better - current)),
             tried=tried[:, recent].tolist(),
             steps=steps[:, recent].tolist(),
@@ -128,7 +152,7 @@ def _improve(titles: DataFrame, pairs: DataFrame) -> DataFrame:
 
     cells = (
         _with_sizes(pairs, titles)
-        .groupBy(*TITLE, "best_seller", "lot")
+        .groupBy(*TITLE, "group")
         .agg(F.sum(F.exp(F.col("log_size") + F.col("log_strength"))).alias("fitted"))
     )
     by_region = titles.groupBy("region_id").cogroup(cells.groupBy("region_id"))

@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import timestamp
+from kioskflow.models import factors
 from kioskflow.models.anomalies import implausible_bookings
 from kioskflow.models.censored import demand_rates
 from kioskflow.models.cold_start import cold_start_rates
 from kioskflow.models.factors import fitted_rates
 from kioskflow.models.margins import profitable_orders
+from kioskflow.models.networks import network_components
 from kioskflow.models.outcomes import DeliveryOutcomes
 from kioskflow.models.segments import segment_outlets
 from kioskflow.operators.retail.deliveries import DELIVERY, PAIR, complete_deliveries
@@ -196,6 +198,41 @@ def test_outlets_summed_into_few_groups_get_the_same_factors(spark, monkeypatch)
         fitted_rates(demand, max_passes=1)
 
 
+@pytest.mark.parametrize("max_cells", [30, 120])
+def test_a_region_too_large_for_a_task_gets_a_smaller_table_and_the_same_factors(
+    spark, monkeypatch, max_cells
+):
+    chance, cells, grouped = random.Random(0), [], factors._grouped
+    rates = {(n, m): chance.randint(1, 9) for n in range(99) for m in chance.sample(range(12), 7)}
+    demand = demand_with_rates(spark, rates | {(99, 98): 3, (99, 99): 1})
+
+    def noting(*arguments):
+        pairs = grouped(*arguments)
+        cells.append(pairs.select("family_id", "group").distinct().count())
+        return pairs
+
+    monkeypatch.setattr(factors, "_grouped", noting)
+    expected = rows_of(fitted_rates(demand))
+    monkeypatch.setattr(factors, "MAX_CELLS", max_cells)
+    assert_same_rows(fitted_rates(demand), expected)
+    assert cells[1] <= max_cells < cells[0]
+
+
+@pytest.mark.parametrize(("kind", "base"), [("bigint", 2**62), ("decimal(19,0)", 10**19 - 99)])
+def test_components_are_found_from_parts_of_the_links(spark, kind, base):
+    dense = [(1, one, other) for one in range(60) for other in range(one % 3, one, 3)]
+    chain = [(2, one, one + 1) for one in range(9)]
+    links = [(net, base + one, base + other) for net, one, other in [*dense, *chain, (2, 50, 50)]]
+    odd = [(1, None, base), (None, base, base + 1), links[0]]
+    table = frame(spark, f"net {kind}, one {kind}, other {kind}", links + odd)
+
+    found = network_components(table, "net", "one", "other", links_per_task=10)
+
+    expected = [*((1, n, n % 3) for n in range(60)), *((2, n, 0) for n in range(10)), (2, 50, 50)]
+    assert_same_rows(found, [(net, base + node, base + lowest) for net, node, lowest in expected])
+    assert network_components(table.limit(0), "net", "one", "other", 10).isEmpty()
+
+
 def steady_ledger(outlets: int, families: int) -> list:
     """Deliveries before and in the window, of which each outlet and title sells a fixed share."""
     chance = random.Random(0)
