@@ -76,7 +76,8 @@ def test_the_two_schemes_find_every_word_one_edit_on(steps_per_leap, words):
 
 @pytest.mark.parametrize("period", [1, 2, 50_000])
 def test_very_long_words_are_searched_whole_in_few_steps(period):
-    word = ("ac" + "".join(random.Random(0).choices("acgt", k=period)))[:period] * (50_000 // period)
+    letters = "ac" + "".join(random.Random(0).choices("acgt", k=period))
+    word = letters[:period] * (50_000 // period)
     early, late = f"{word[:900]}x{word[901:]}", f"{word[:-900]}x{word[-900:]}"
     index = VocabularyIndex([word, early, late, f"y{word[1:-1]}y", f"{word[:-3]}zaz"])
     with (
