@@ -4,7 +4,7 @@ Equal windows have equal anchors at equal distances from their starts (see `anch
 suffixes at anchors need sorting, and those of different anchors never need to meet:
 
 1. Texts are cut into overlapping pieces, and the hashes of all anchors are counted. The stretches
-   of anchors that occur once go no further.
+   of anchors that occur once go no further, and a piece that has no others stays where it is.
 2. The other stretches are shuffled by anchor. Their suffixes are sorted from the anchor onwards,
    and once more from the anchor backwards. Two windows are equal if they share enough in both
    orders.
@@ -30,6 +30,7 @@ from kioskflow.llm.core.spans import DOCUMENT, document_key, packed_key, with_sp
 from kioskflow.llm.core.texts import flat_bytes
 from kioskflow.llm.dedup.anchors import anchor_length, earlier_copies, find_stretches
 from kioskflow.llm.dedup.suffix_sort import sort_suffixes
+from kioskflow.operators.key_filters import KeyFilter
 from kioskflow.sources.workspace import ScratchScope, tabulate
 
 # A piece is the `content` of a document from byte `origin` on. Each window lies in one piece.
@@ -128,12 +129,20 @@ def _shared_stretches(pieces: DataFrame, stretches: SaltedTable, sort_rows: int)
     piece, distinct = packed_key(*PIECE).alias("piece"), F.collect_set(wanted)
     listed = F.when(F.count("*") > F.size(distinct), F.concat(distinct, distinct))
     lists = tabulate(shared.groupBy(piece).agg(listed.otherwise(distinct).alias("wanted")))
-    joined = pieces.select(piece, "content").dropDuplicates(["piece"]).join(lists, "piece")
+    contents = _likely_listed(pieces.select(piece, "content"), lists)
+    joined = contents.dropDuplicates(["piece"]).join(lists, "piece")
     schema = f"{PIECE_TYPE}, content binary, lead int, anchor long, part long, in_parts boolean"
     unpacked = joined.select("piece.*", "content", "wanted").toDF(*PIECE, "content", "wanted")
     return map_chunks(unpacked, "content", _cut_out, schema, CHUNK_BYTES)
 
 
+def _likely_listed(pieces: DataFrame, lists: DataFrame) -> DataFrame:
+    """The `pieces` that have a list and few others, found without a shuffle."""
+    digest = F.xxhash64("piece")
+    listed = KeyFilter.of(lists.withColumn("digest", digest), "digest")
+    return listed.apply(pieces.withColumn("digest", digest)).drop("digest")
+
+
 def _describe_stretches(pieces: pa.RecordBatch, window: int, anchor: int, seed: int) -> Columns:
     """Each stretch's anchor hash and place.
 

@@ -63,6 +63,20 @@ def test_each_window_lies_in_one_stretch_and_equal_ones_anchor_alike(texts, wind
     ]
 
 
+def test_only_pieces_with_a_shared_anchor_are_shuffled(spark, monkeypatch):
+    rng, moved, likely_listed = random.Random(2), [], substrings._likely_listed
+    texts = ["".join(rng.choices("abcdefgh", k=400)) for _ in range(100)]
+
+    def noting(pieces, lists):
+        passed = likely_listed(pieces, lists)
+        moved.append(passed.count())
+        return passed
+
+    monkeypatch.setattr(substrings, "_likely_listed", noting)
+    assert_exact(spark, [*enumerate(texts), (None, texts[0]), (7, texts[1][100:])], 200)
+    assert moved == [4]
+
+
 def test_copies_passages_and_odd_rows(spark):
     rng = random.Random(1)
     page, passage, twice, halved = (prose(rng, 90) for _ in range(4))
