@@ -1,12 +1,13 @@
 """A period's dispatch work, stored so that reports under any class limits need nothing else.
 
 Limits only decide which product an issue class is counted under. The work is therefore stored per
-shipment, issue and class, with the copies and weight by which the class will be judged.
+reported line and class, with the copies and weight by which the class will be judged.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,8 @@ from kioskflow.functions import segments
 from kioskflow.functions.text import name_key
 from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.operators.dispatch.paperwork import PAGE_COLUMNS
-from kioskflow.operators.dispatch.workload import (
-    SEGMENT,
-    additive_measures,
-    final_measures,
-    pages_per_form,
-)
+from kioskflow.operators.dispatch.workload import SEGMENT, final_measures, line_measures, line_pages
+from kioskflow.operators.hot_keys import in_bounded_tasks
 from kioskflow.periods import Period
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.stored import StoredTable
@@ -54,10 +51,9 @@ class WorkloadCube:
         dispatch = Dispatch(tables, self._period, self._rules)
         lines = dispatch.reported_lines(run_date, product=F.struct("qty", "min_weight_g"))
         issue_class = "retail", "item_id", "product.qty", "product.min_weight_g"
-        work = (
-            lines.withColumn("suffix_key", name_key("suffix"))
-            .groupBy("sort_type", "sort_mode", *DETAILS, *issue_class)
-            .agg(*additive_measures(), *pages_per_form())
+        amounts = (value.alias(name) for name, value in (line_measures() | line_pages()).items())
+        work = lines.withColumn("suffix_key", name_key("suffix")).select(
+            "sort_type", "sort_mode", *DETAILS, *issue_class, *amounts
         )
         StoredTable(self._spark, self._path, work.schema.toNullable().toDDL()).replace(work)
 
@@ -73,14 +69,48 @@ class WorkloadCube:
             product = segments.product(replace(self._rules, **setting)).alias("product")
             return F.struct(*(F.lit(value).alias(name) for name, value in setting.items()), product)
 
-        level = F.col("level")
-        shown = {c: F.when(level == name, F.col(c)) for name, own in LEVELS.items() for c in own}
+        requests = F.array(*(request(*pair) for pair in sorted(set(limits))))
+        work = StoredTable.open(self._spark, self._path).read()
+        broad, parts = sorted(set(levels) - {"shipment"}), []
+        if "shipment" in levels:
+            parts.append(_by_shipment(work, requests))
+        if broad or not parts:
+            parts.append(_at_broad_levels(work, requests, broad))
+        return reduce(DataFrame.union, map(self._totals, parts))
+
+    def _totals(self, work: DataFrame) -> DataFrame:
         return (
-            StoredTable.open(self._spark, self._path)
-            .read()
-            .select("*", F.inline(F.array(*(request(*pair) for pair in sorted(set(limits))))))
-            .withColumn("level", F.explode(F.lit(sorted(set(levels)))))
-            .withColumns(shown)
-            .groupBy("leaflet_max_g", "large_run_min", level, *SEGMENT, *DETAILS)
+            work.select("*", F.inline("requests"))
+            .groupBy("leaflet_max_g", "large_run_min", "level", *SEGMENT, *DETAILS)
             .agg(*final_measures(self._rules), *(F.sum(name).alias(name) for name in PAGE_COLUMNS))
         )
+
+
+def _by_shipment(work: DataFrame, requests: Column) -> DataFrame:
+    """The lines at level `shipment`. They move once, however many requests there are."""
+    hidden = {c: F.lit(None).cast(work.schema[c].dataType) for c in DETAILS if c != "shipment_id"}
+    lines = in_bounded_tasks(work, ["shipment_id"], ["item_id"])
+    return lines.withColumns({"requests": requests, "level": F.lit("shipment"), **hidden})
+
+
+def _at_broad_levels(work: DataFrame, requests: Column, levels: list[str]) -> DataFrame:
+    """The work at levels that span shipments, as rows of sums and rows that only name an issue.
+
+    Sums per issue would be nearly as many as the lines. Kept apart, the sums are few and the
+    issues narrow, and both shrink before they are repeated for each level and request.
+    """
+    keys = ["sort_type", "sort_mode", *(column for name in levels for column in LEVELS[name])]
+    totals = (F.sum(name).alias(name) for name in [*line_measures(), *PAGE_COLUMNS])
+    sums = work.groupBy(*keys, requests.alias("requests")).agg(*totals)
+    classes = work.select(*keys, "item_id", "retail", "qty", "min_weight_g").distinct()
+    issues = classes.select(*keys, "item_id", requests.alias("requests"))
+
+    def shown(name: str, column: str) -> Column:
+        value = F.col(column) if name in levels else F.lit(None).cast(work.schema[column].dataType)
+        return F.when(F.col("level") == name, value)
+
+    return (
+        sums.unionByName(issues, allowMissingColumns=True)
+        .withColumn("level", F.explode(F.lit(levels)))
+        .withColumns({c: shown(name, c) for name, own in LEVELS.items() for c in own})
+    )

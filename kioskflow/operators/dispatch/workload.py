@@ -25,27 +25,37 @@ PICK_MEASURES = ["pack_picks", "packs", "loose_picks", "loose_copies", "pack_equ
 
 
 def _with_repeats(value: Column) -> Column:
-    return F.sum(value * F.col("repeats"))
+    return value * F.col("repeats")
 
 
 def _allocated_pages(column: str) -> Column:
     return _with_repeats(F.col(column) * F.col("manifest_share"))
 
 
+def line_measures() -> dict[str, Column]:
+    """What one reported line adds to each measure, its repeats included."""
+    return {
+        "manifests": _with_repeats(F.col("manifest_share")),
+        "shipments": _with_repeats(F.col("shipment_share")),
+        "sacks": _with_repeats(F.col("sack_share")),
+        **{name: _with_repeats(F.col(name)) for name in [*PICK_MEASURES, "line_sleeve_kg"]},
+        "paper_pages": _allocated_pages("total_pages"),
+        "checked_qty": F.col("checked_qty"),
+    }
+
+
+def line_pages() -> dict[str, Column]:
+    """The pages of each form that fall to one reported line, its repeats included."""
+    return {column: _allocated_pages(column) for column in PAGE_COLUMNS}
+
+
 def additive_measures() -> list[Column]:
     """Sums over reported lines, which can be summed further."""
-    return [
-        _with_repeats(F.col("manifest_share")).alias("manifests"),
-        _with_repeats(F.col("shipment_share")).alias("shipments"),
-        _with_repeats(F.col("sack_share")).alias("sacks"),
-        *(_with_repeats(F.col(name)).alias(name) for name in [*PICK_MEASURES, "line_sleeve_kg"]),
-        _allocated_pages("total_pages").alias("paper_pages"),
-        F.sum("checked_qty").alias("checked_qty"),
-    ]
+    return [F.sum(value).alias(name) for name, value in line_measures().items()]
 
 
 def pages_per_form() -> list[Column]:
-    return [_allocated_pages(column).alias(column) for column in PAGE_COLUMNS]
+    return [F.sum(pages).alias(name) for name, pages in line_pages().items()]
 
 
 def _per_issue(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 The estimate only decides how work is shared out. Every row is processed whatever it says.
 """
 
+import math
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -25,6 +26,9 @@ HOT_ID_SAMPLE = 0.001
 # An id that is at most so many times too large gets so many salts, and a hotter one all there are.
 FEW_SALTS = 64
 
+# Rows that are shuffled before they are summed go to tasks of about so many.
+ROWS_PER_TASK = 400_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -53,6 +57,28 @@ def has_hot_group(table: DataFrame, keys: Sequence[str]) -> bool:
     return not _large_groups(_sampled(table), keys).isEmpty()
 
 
+def in_bounded_tasks(
+    rows: DataFrame, keys: Sequence[str], finer: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """Deal `rows` out by `keys`, about `ROWS_PER_TASK` to a task, for sums over very many groups.
+
+    Spark sums within each input partition before it shuffles. Where groups are nearly as many as
+    rows that saves nothing, and the task holds its whole partition in a hash table. After this
+    shuffle, the aggregates and windows that have `keys` among theirs need no other.
+
+    If one value of `keys` would overfill a task, rows are also dealt by the `finer` columns and by
+    the partition that they come from, and Spark shuffles their sums once more. Sizes are estimated
+    from `rows` or, if those are costly to compute, from a table `like` them.
+    """
+    sizes = _sampled(rows if like is None else like).groupBy(*keys).agg(F.sum(ROWS).alias(ROWS))
+    total, largest = sizes.agg(F.sum(ROWS), F.max(ROWS)).first()
+    if total is None or total <= ROWS_PER_TASK:
+        return rows
+    tasks = max(math.ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    apart = [*finer, F.spark_partition_id()] if largest > ROWS_PER_TASK else []
+    return rows.repartition(tasks, *keys, *apart)
+
+
 def with_one_salt(rows: DataFrame, salts: Column) -> DataFrame:
     """Give each row one of its `salts`.
 
