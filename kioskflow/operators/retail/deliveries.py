@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import day_of
 from kioskflow.functions.numbers import DEMAND, QUANTITY, all_present
+from kioskflow.operators.hot_keys import in_bounded_tasks
 from kioskflow.periods import Periods
 from kioskflow.rules import ForecastRules
 
@@ -28,8 +29,21 @@ def complete_bookings(ledger: DataFrame) -> DataFrame:
     return confirmed(ledger).where(all_present(*DELIVERY))
 
 
+def dealt_by_pair(bookings: DataFrame) -> DataFrame:
+    """Bookings in tasks of a bounded size, those of an outlet and title together if they fit."""
+    return in_bounded_tasks(bookings, PAIR, DELIVERY[len(PAIR) :])
+
+
 def net_bookings(bookings: DataFrame, *more: Column, runs: Sequence[str] = ()) -> DataFrame:
-    """One row per delivery and run, with copies `received` and `sold` and any `more` aggregates."""
+    """One row per delivery and run, with copies `received` and `sold` and any `more` aggregates.
+
+    Most deliveries have only one or two bookings, so these are shuffled first and summed after.
+    """
+    return net_as_dealt(dealt_by_pair(bookings), *more, runs=runs)
+
+
+def net_as_dealt(bookings: DataFrame, *more: Column, runs: Sequence[str] = ()) -> DataFrame:
+    """Like `net_bookings`, but summing begins in the tasks that have the bookings now."""
     return bookings.groupBy(*runs, *DELIVERY).agg(
         F.sum("received").cast(QUANTITY).alias("received"),
         (-F.sum("sold_signed")).cast(QUANTITY).alias("sold"),

@@ -20,7 +20,7 @@ from kioskflow.functions.numbers import DEMAND, QUANTITY
 from kioskflow.operators.retail.deliveries import (
     DELIVERY,
     complete_bookings,
-    net_bookings,
+    net_as_dealt,
     supply_place,
     with_demand,
 )
@@ -95,7 +95,7 @@ def _net_from(bookings: DataFrame, first: int) -> DataFrame:
     marked = bookings.withColumn("checksum", F.shiftright(checksum, 32))
     blanked = marked.withColumns({key: F.when(wanted, F.col(key)) for key in DELIVERY})
     totals = F.count("*").alias("bookings"), F.sum("checksum").alias("checksum")
-    return tabulate(net_bookings(blanked, *totals, runs=["batch"]))
+    return tabulate(net_as_dealt(blanked, *totals, runs=["batch"]))
 
 
 def _contents(netted: DataFrame, spans: Sequence[str]) -> list[str | None]:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from kioskflow.functions.dates import timestamp
 from kioskflow.functions.numbers import QUANTITY, all_present
 from kioskflow.operators.joins import lookup
-from kioskflow.operators.retail.deliveries import PAIR, confirmed, net_bookings, with_demand
+from kioskflow.operators.retail.deliveries import (
+    PAIR,
+    confirmed,
+    dealt_by_pair,
+    net_as_dealt,
+    with_demand,
+)
 from kioskflow.operators.retail.demand import Demand
 from kioskflow.operators.retail.forecast import RANKED_SCHEMA, Forecast
 from kioskflow.periods import PeriodSeries, history_window
@@ -43,8 +49,10 @@ class Releases:
         """
         windows = PeriodSeries("run_date", {each: history_window(each) for each in run_dates})
         ledger = tables.retail_ledger.where(all_present("region_id"))
-        seen = windows.select(confirmed(ledger), "supply_ts").where(_booked_by(F.col("run_date")))
-        deliveries = with_demand(net_bookings(seen, runs=windows.keys), rules.sellout_uplift)
+        # Bookings move before they are repeated for each run that sees them.
+        bookings = dealt_by_pair(windows.span.select(confirmed(ledger), "supply_ts"))
+        seen = windows.select(bookings, "supply_ts").where(_booked_by(F.col("run_date")))
+        deliveries = with_demand(net_as_dealt(seen, runs=windows.keys), rules.sellout_uplift)
         demand = Demand(deliveries, tables.outlets, windows.keys)
         prices = _prices_by_run(ledger, list(windows.periods))
         forecast = Forecast(tables, windows, rules, demand=demand, prices=prices)

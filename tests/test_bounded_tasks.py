@@ -43,3 +43,8 @@ def test_no_task_is_overfilled_even_by_one_key(spark, small_tasks, key, detail):
 def test_the_cube_does_not_move_a_shipments_lines_once_per_request(spark, small_tasks, messy_dir):
     keys = in_small_tasks(spark, "workload_cube_store", messy_dir)
     assert not any({"leaflet_max_g", "shipment_id", "item_id"} <= set(each) for each in keys)
+
+
+def test_releases_net_bookings_only_after_they_are_dealt_out(spark, small_tasks, messy_dir):
+    keys = in_small_tasks(spark, "released_order_compliance", messy_dir)
+    assert not any({"outlet_id", "item_id"} <= set(each) for each in keys)
