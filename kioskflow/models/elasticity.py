@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.functions.numbers import or_zero
 from kioskflow.models import solvers
+from kioskflow.operators.hot_keys import in_bounded_tasks
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import complete_bookings, net_bookings, with_demand
 from kioskflow.rules import ForecastRules
@@ -62,7 +63,8 @@ def _with_residuals(deliveries: DataFrame) -> DataFrame:
 def _issue_effects(deliveries: DataFrame) -> DataFrame:
     """Effects that account for each issue's `load`: its excess over the means of its outlets."""
     sums = (F.sum(v).alias(v) for v in FITTED)
-    cells = deliveries.groupBy(*OUTLET, "item_id").agg(F.count("*").alias("n"), *sums)
+    dealt = in_bounded_tasks(deliveries, OUTLET, ["item_id"])
+    cells = dealt.groupBy(*OUTLET, "item_id").agg(F.count("*").alias("n"), *sums)
     cells = tabulate(cells.withColumns({f"{v}_load": _beyond_outlet(F.col(v)) for v in FITTED}))
     large = tabulate(cells.groupBy("family_id").count().where(F.col("count") > CELLS_PER_TASK))
     effects = _solved_in_tasks(lookup(cells, large, "family_id", "anti"))

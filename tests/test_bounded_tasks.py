@@ -48,3 +48,11 @@ def test_the_cube_does_not_move_a_shipments_lines_once_per_request(spark, small_
 def test_releases_net_bookings_only_after_they_are_dealt_out(spark, small_tasks, messy_dir):
     keys = in_small_tasks(spark, "released_order_compliance", messy_dir)
     assert not any({"outlet_id", "item_id"} <= set(each) for each in keys)
+
+
+def test_elasticities_are_the_same_from_cells_summed_in_small_tasks(spark, request, messy_dir):
+    expected = JOBS["title_price_elasticity"](spark, messy_dir)
+    request.getfixturevalue("small_tasks")
+    with plans_run(spark) as plans:
+        assert_same_rows(JOBS["title_price_elasticity"](spark, messy_dir), expected, 1e-6)
+    assert not any({"outlet_id", "item_id"} <= set(each) for each in shuffle_keys("".join(plans)))
