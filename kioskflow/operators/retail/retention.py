@@ -5,6 +5,7 @@ history therefore has one row per stretch of runs in which an order stood. Stret
 the run that ended them, so a run rewrites only those that are still open.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from kioskflow.operators.retail.deliveries import PAIR
 from kioskflow.operators.retail.forecast import Forecast
+from kioskflow.operators.retail.titles import highest_prices
 from kioskflow.periods import history_window
 from kioskflow.rules import ForecastRules
 from kioskflow.sources import catalog
 from kioskflow.sources.stored import StoredTable
 from kioskflow.sources.tables import Tables
-from kioskflow.sources.workspace import ScratchScope, freeing_shuffles
+from kioskflow.sources.workspace import ScratchScope, freeing_shuffles, tabulate
 
 STILL_OPEN = 0
 
@@ -44,6 +46,18 @@ class RetainedForecast:
                 catalog.publish(run, self._name, self._folder, batch=run_date.toordinal())
             self._settle()
 
+    def publish_each(
+        self, tables: Tables, run_dates: Iterable[date], rules: ForecastRules = ForecastRules()
+    ) -> None:
+        """`publish` the runs in order. Prices are the same for all, so they are sought once."""
+        newest = self._settle()
+        pending = sorted(each for each in run_dates if newest is None or newest < each)
+        with ScratchScope():
+            if len(pending) > 1 and tables.prices is None:
+                tables = tables.replacing(prices=tabulate(highest_prices(tables.retail_ledger)))
+            for run_date in pending:
+                self.publish(tables, run_date, rules)
+
     def history(self) -> DataFrame:
         """Each order with the run date that it was `valid_from`, and the first that it was not."""
         stretches = StoredTable.open(self._spark, self._history_path).read()

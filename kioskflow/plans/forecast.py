@@ -110,8 +110,7 @@ def forecast_retention(
     """
     tables = open_tables(spark, data_dir)
     retained = RetainedForecast(spark, table, store or new_folder(spark, "retained-forecast"))
-    for run_date in sorted(run_dates):
-        retained.publish(tables, run_date)
+    retained.publish_each(tables, run_dates)
     return retained.history()
 
 

@@ -8,9 +8,17 @@ import pytest
 
 from kioskflow.operators.retail.forecast import Forecast
 from kioskflow.operators.retail.retention import RetainedForecast
+from kioskflow.plans.forecast import forecast_retention
 from kioskflow.sources import catalog
 from kioskflow.sources.workspace import tabulate
-from tests.support import assert_same_rows, frame, scratch_tables, stop_at_commit, tables_of
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plans_run,
+    scratch_tables,
+    stop_at_commit,
+    tables_of,
+)
 
 MAY, JUNE, JULY, AUGUST = (date(2024, month, 20) for month in range(5, 9))
 
@@ -94,3 +102,11 @@ def test_what_others_have_put_in_the_store_is_left_alone(tmp_path, publish):
     foreign = shutil.copytree(own, own.with_name("write=of-another-application"))
     publish(JUNE)
     assert foreign.exists() and not own.exists()
+
+
+def test_a_series_of_runs_searches_the_ledger_for_prices_once(spark, messy_dir, tmp_path):
+    before = scratch_tables(spark)
+    with plans_run(spark) as plans:
+        forecast_retention(spark, messy_dir, run_dates=[MAY, JUNE], store=str(tmp_path))
+    assert sum("max(retail_price" in plan for plan in plans) == 1
+    assert not scratch_tables(spark) - before
