@@ -17,6 +17,7 @@ from kioskflow.functions.numbers import or_zero
 from kioskflow.operators.dispatch.lines import Dispatch
 from kioskflow.operators.dispatch.paperwork import PAGE_COLUMNS
 from kioskflow.operators.dispatch.shipments import with_tags
+from kioskflow.operators.hot_keys import in_bounded_tasks
 from kioskflow.rules import DispatchRules
 
 SEGMENT = ["sort_type", "product", "sort_mode"]
@@ -93,7 +94,9 @@ def pages_by_form(lines: DataFrame) -> DataFrame:
 def by_shipment(dispatch: Dispatch, run_date: date) -> DataFrame:
     """The measures per shipment and product. Waybill texts are added after the lines are summed."""
     keys = ["shipment_id", "product", "sort_type"]
-    totals = summarise(dispatch.reported_lines(run_date), keys, dispatch.rules)
+    lines = dispatch.reported_lines(run_date)
+    lines = in_bounded_tasks(lines, ["shipment_id"], ["item_id"], like=dispatch.sack_lines)
+    totals = summarise(lines, keys, dispatch.rules)
     waybills = with_tags(dispatch.sent, dispatch.rules)
     labels = ["product", "shipment_no", "sort_type", "sort_mode", "suffix", "pickup"]
     measures = totals.columns[len(keys) :]

@@ -13,10 +13,12 @@ from kioskflow.operators.hot_keys import (
     with_every_salt,
     with_one_salt,
 )
+from kioskflow.sources.schemas import WIDE_ID
 from kioskflow.sources.workspace import stored_bytes, tabulate
 
 BROADCAST_BYTES = 10 * 2**20
 FAN_OUT_SALTS = 512
+KEY_HASH = "_key_hash"
 
 
 def lookup(
@@ -39,6 +41,9 @@ def lookup(
     Spark goes by compressed size, however, and overlooks a mass of identical rows. When joining
     raw rows to a large table, name the table they come from as `hot_in`: the ids that are hot
     there are then salted. This changes where rows are joined, never the result.
+
+    Ids of 19 digits are slow to compare. Their hash is made the first key, so that the join's sorts
+    look at the ids themselves only where it ties.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
@@ -49,10 +54,17 @@ def lookup(
     if salts is not None:
         rows, other = with_one_salt(rows, salts), with_every_salt(other, salts)
         keys.append(SALT)
+    if wide := [key for key in keys if _is_wide(rows, key) and _is_wide(other, key)]:
+        rows, other = (side.withColumn(KEY_HASH, F.hash(*wide)) for side in (rows, other))
+        keys.insert(0, KEY_HASH)
     theirs = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` <=> `{theirs[key]}`" for key in keys))
     joined = rows.join(other.withColumnsRenamed(theirs), condition, how)
-    return joined.drop(SALT, *theirs.values())
+    return joined.drop(SALT, KEY_HASH, *theirs.values())
+
+
+def _is_wide(rows: DataFrame, key: str) -> bool:
+    return any(field.name == key and field.dataType == WIDE_ID for field in rows.schema)
 
 
 def lookup_small(

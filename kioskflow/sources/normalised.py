@@ -18,6 +18,7 @@ from kioskflow.sources.schemas import (
     with_ids_of,
 )
 from kioskflow.sources.tables import Tables
+from kioskflow.sources.workspace import tabulate_until_exit
 
 # The source tables, with the columns that they must have. `sales` may also have `booked_ts`.
 SOURCE_SCHEMAS = {
@@ -134,7 +135,9 @@ class _Source:
         )
 
     def sack_lines(self) -> DataFrame:
-        return self._joined(self._load("sack_line"), "sack", "sack_id", "shipment_id", how="inner")
+        """Written out, since a report reads them three times and theirs is the largest join."""
+        lines = self._joined(self._load("sack_line"), "sack", "sack_id", "shipment_id", how="inner")
+        return tabulate_until_exit(lines)
 
     def weight_checks(self) -> DataFrame:
         header = ("check_id", "sack_id", "checked_ts")

@@ -126,6 +126,15 @@ def tabulate(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataF
     return table
 
 
+def tabulate_until_exit(rows: DataFrame) -> DataFrame:
+    """Like `tabulate`, for a table that must outlast any `ScratchScope` that happens to be open."""
+    outer = _open_scope.set(None)
+    try:
+        return tabulate(rows)
+    finally:
+        _open_scope.reset(outer)
+
+
 def discard(*tables: DataFrame) -> None:
     """Free results of `tabulate` or `materialize` now. Any other DataFrame is left alone."""
     for table in tables:

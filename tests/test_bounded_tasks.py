@@ -56,3 +56,8 @@ def test_elasticities_are_the_same_from_cells_summed_in_small_tasks(spark, reque
     with plans_run(spark) as plans:
         assert_same_rows(JOBS["title_price_elasticity"](spark, messy_dir), expected, 1e-6)
     assert not any({"outlet_id", "item_id"} <= set(each) for each in shuffle_keys("".join(plans)))
+
+
+def test_work_by_shipment_moves_lines_but_none_of_their_sums(spark, small_tasks, messy_dir):
+    keys = in_small_tasks(spark, "workload_by_shipment", messy_dir)
+    assert not any({"shipment_id", "product"} <= set(each) for each in keys)

@@ -1,16 +1,20 @@
 """Jobs that store, sketch or stream keep ids of 19 digits apart, as the two main reports do."""
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from kioskflow.operators.joins import lookup
 from kioskflow.plans.registry import JOBS
 from kioskflow.rules import DispatchRules
 from kioskflow.sources.layers import Journal
+from kioskflow.sources.normalised import from_normalised
 from kioskflow.sources.schemas import SCHEMAS, WIDE_ID, SchemaError
 from kioskflow.sources.stored import StoredTable
-from tests.support import assert_same_rows, frame, run_sql
+from kioskflow.sources.workspace import ScratchScope
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, run_sql, settings
 from tests.test_jobs_match_sql import STATEMENTS
 
 TOP = Decimal(10**19)
@@ -56,3 +60,25 @@ def test_a_reopened_table_has_the_ids_that_it_was_first_given(spark, tmp_path):
     assert_same_rows(journal.matching(wide.where(F.col("a_id") == TOP - 1), 1), [(TOP - 1,)])
     with pytest.raises(SchemaError, match="a_id is bigint"):
         stored.append(spark.range(1).toDF("a_id"))
+
+
+def test_a_large_join_sorts_wide_ids_by_their_hash_and_matches_them_exactly(spark):
+    rows = frame(spark, "a_id decimal(19,0)", [(TOP - 1,), (TOP - 2,), (None,)])
+    other = frame(spark, "a_id decimal(19,0), n int", [(TOP - 1, 1), (TOP - 3, 3), (None, 0)])
+    with settings(spark, AS_IF_LARGE):
+        joined = lookup(rows, other, "a_id", match_nulls=True)
+        first_keys = re.findall(r"Sort \[.*?(\w+)#", plan_of(joined))
+        assert_same_rows(joined, [(TOP - 1, 1), (TOP - 2, None), (None, 0)])
+    assert first_keys == ["_key_hash", "_other__key_hash"]
+
+
+def test_sack_lines_are_joined_to_their_sacks_once_and_outlast_a_scope(spark):
+    packed = [(TOP - 1, 5, 2), (TOP - 2, 5, 3)]
+    source = {
+        "sack": frame(spark, "sack_id decimal(19,0), shipment_id long", [(TOP - 1, 7)]),
+        "sack_line": frame(spark, "sack_id decimal(19,0), item_id long, qty int", packed),
+    }
+    with ScratchScope():
+        lines = from_normalised(source.get).sack_lines
+    assert "Join" not in plan_of(lines)
+    assert_same_rows(lines, [(TOP - 1, 7, 5, 2)])
