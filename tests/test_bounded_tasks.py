@@ -58,6 +58,11 @@ def test_elasticities_are_the_same_from_cells_summed_in_small_tasks(spark, reque
     assert not any({"outlet_id", "item_id"} <= set(each) for each in shuffle_keys("".join(plans)))
 
 
+def test_the_sweep_does_not_move_deliveries_once_per_shift(spark, small_tasks, messy_dir):
+    keys = in_small_tasks(spark, "forecast_shift_sweep", messy_dir)
+    assert not any({"outlet_id", "item_id"} <= set(each) for each in keys)
+
+
 def test_work_by_shipment_moves_lines_but_none_of_their_sums(spark, small_tasks, messy_dir):
     keys = in_small_tasks(spark, "workload_by_shipment", messy_dir)
     assert not any({"shipment_id", "product"} <= set(each) for each in keys)
