@@ -63,6 +63,15 @@ def test_the_sweep_does_not_move_deliveries_once_per_shift(spark, small_tasks, m
     assert not any({"outlet_id", "item_id"} <= set(each) for each in keys)
 
 
+def test_quantiles_count_the_same_deliveries_in_small_tasks(spark, request, messy_dir):
+    exact = "family_id", "deliveries", "below_target"
+    expected = JOBS["sell_through_quantiles"](spark, messy_dir)
+    request.getfixturevalue("small_tasks")
+    found = JOBS["sell_through_quantiles"](spark, messy_dir)
+    assert shuffle_keys(plan_of(found)) == [["family_id"], ["region_id", "outlet_id", "family_id"]]
+    assert_same_rows(found.select(*exact), expected.select(*exact))
+
+
 def test_work_by_shipment_moves_lines_but_none_of_their_sums(spark, small_tasks, messy_dir):
     keys = in_small_tasks(spark, "workload_by_shipment", messy_dir)
     assert not any({"shipment_id", "product"} <= set(each) for each in keys)
