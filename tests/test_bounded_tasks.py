@@ -72,6 +72,11 @@ def test_quantiles_count_the_same_deliveries_in_small_tasks(spark, request, mess
     assert_same_rows(found.select(*exact), expected.select(*exact))
 
 
+def test_streaks_are_found_in_the_tasks_that_net_their_bookings(spark, small_tasks, messy_dir):
+    keys = in_small_tasks(spark, "sellout_streaks", messy_dir)
+    assert {tuple(each) for each in keys} == {("region_id", "outlet_id", "family_id")}
+
+
 def test_work_by_shipment_moves_lines_but_none_of_their_sums(spark, small_tasks, messy_dir):
     keys = in_small_tasks(spark, "workload_by_shipment", messy_dir)
     assert not any({"shipment_id", "product"} <= set(each) for each in keys)
