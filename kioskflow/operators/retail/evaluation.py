@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kioskflow.functions.dates import cycle_of
 from kioskflow.functions.numbers import all_present, or_zero
+from kioskflow.operators.hot_keys import in_bounded_tasks
 from kioskflow.operators.joins import lookup
 from kioskflow.operators.retail.deliveries import PAIR, window_deliveries, with_demand
 from kioskflow.operators.retail.demand import Demand
@@ -20,8 +21,12 @@ from kioskflow.sources.tables import Tables
 def order_stability(
     tables: Tables, run_date: date, shifts: Sequence[int], rules: ForecastRules = ForecastRules()
 ) -> DataFrame:
-    """The range of each pair's order over shifted history windows, all computed in one pass."""
-    orders = Forecast(tables, shifted_windows(run_date, shifts), rules).listed_orders()
+    """The range of each pair's order over shifted history windows, all computed in one pass.
+
+    The orders are a whole grid for each window, so their number decides how many tasks sum them.
+    """
+    windows = shifted_windows(run_date, shifts)
+    orders = in_bounded_tasks(Forecast(tables, windows, rules).listed_orders(), PAIR, windows.keys)
     return orders.groupBy(*PAIR).agg(
         F.count("*").alias("runs"),
         F.count_if("cold_start").alias("cold_start_runs"),

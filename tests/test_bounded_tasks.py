@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kioskflow.operators import hot_keys
+from kioskflow.operators.retail.evaluation import order_stability
+from kioskflow.plans.defaults import RUN_DATE
 from kioskflow.plans.registry import JOBS
-from tests.support import assert_same_rows, plan_of, plans_run, run_sql
+from tests.support import assert_same_rows, plan_of, plans_run, run_sql, tables_of
 from tests.test_jobs_match_sql import STATEMENTS
 
 
@@ -63,6 +65,20 @@ def test_the_sweep_does_not_move_deliveries_once_per_shift(spark, small_tasks, m
     assert not any({"outlet_id", "item_id"} <= set(each) for each in keys)
 
 
+def test_the_sweep_sums_a_grid_far_larger_than_its_ledger_in_small_tasks(spark, small_tasks):
+    ids = range(40)
+    tables = tables_of(
+        spark,
+        retail_ledger=[(1, each, each, each, "2024-10-01", 10, -7, 50, 1) for each in ids],
+        outlets=[{"outlet_id": each} for each in ids],
+        families=[{"family_id": each} for each in ids],
+    )
+    found = order_stability(tables, RUN_DATE, [0, 1, 2])
+    tasks = found.select(F.spark_partition_id().alias("task"), "runs").groupBy("task").sum("runs")
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 40 * 40 * 3 and max(sizes) <= 500
+
+
 def test_quantiles_count_the_same_deliveries_in_small_tasks(spark, request, messy_dir):
     exact = "family_id", "deliveries", "below_target"
     expected = JOBS["sell_through_quantiles"](spark, messy_dir)
